@@ -8,9 +8,10 @@ from fieldcost.functions.times import DAY, seconds_between
 from fieldcost.operators.history import KIND_OF_WORK, first_visits, timed_visits
 from fieldcost.operators.recalls import job_family
 from fieldcost.scale.components import connected_components
+from fieldcost.scale.groups import Groups, within_groups
 from fieldcost.scale.joins import look_up
-from fieldcost.scale.ordered import previous_row, scan_in_order, total_before
-from fieldcost.scale.staging import stage
+from fieldcost.scale.ordered import previous_row, total_before
+from fieldcost.scale.staging import stage, stage_if_large
 
 CALL_OUT_TYPES = ("REACTIVE", "EMERGENCY", "RECALL")
 
@@ -20,17 +21,16 @@ def repeat_site_callouts(history: DataFrame, within_days: int = 14) -> DataFrame
     fault = ["site_name", "customer_name", "job_category"]
     order = ["time_on_site", "row_id"]
     details = history.select("job_number", "job_type", *fault, *order)
-    call_outs = stage(
-        first_visits(details).where(F.col("job_type").isin(*CALL_OUT_TYPES)).dropna(subset=fault)
-    )
+    call_outs = first_visits(details).where(F.col("job_type").isin(*CALL_OUT_TYPES)).dropna(subset=fault)
     continues = seconds_between("last.time_on_site", "time_on_site") <= within_days * DAY
-    marked = stage(
-        scan_in_order(call_outs, fault, order, last=previous_row("time_on_site"))
-        .withColumn("opens", (~or_false(continues)).cast("int"))
-        .drop("last")
-    )
+
+    def count_runs(jobs: DataFrame, faults: Groups) -> DataFrame:
+        following = faults.scan(jobs, order, last=previous_row("time_on_site"))
+        marked = following.withColumn("opens", (~or_false(continues)).cast("int"))
+        return faults.scan(marked, order, opened=total_before("opens"))
+
     return (
-        scan_in_order(marked, fault, order, opened=total_before("opens"))
+        within_groups(stage_if_large(call_outs), fault, count_runs)
         .groupBy(*fault, (F.col("opened") + F.col("opens")).alias("run"))
         .agg(
             F.min_by("job_number", F.struct(*order)).alias("first_job"),
@@ -95,33 +95,34 @@ def unusual_visit_lengths(history: DataFrame, spreads: float = 6, least_visits:
     """Visits more than `spreads` median absolute deviations from the median of their kind."""
     visits = stage(timed_visits(history).select("row_id", "engineer", *KIND_OF_WORK, "on_site_seconds"))
     lengths = visits.groupBy(*KIND_OF_WORK, "on_site_seconds").agg(F.count("*").alias("visits"))
-    medians = stage(_exact_median(lengths, F.col("on_site_seconds"), "median_seconds"))
     deviation = F.col("on_site_seconds") - F.col("median_seconds")
-    centred = look_up(lengths, medians.where(F.col("all_visits") >= least_visits), KIND_OF_WORK, "inner")
-    spread = _exact_median(stage(centred.drop("all_visits")), F.abs(deviation), "spread_seconds")
-    norms = look_up(spread.drop("all_visits"), medians.drop("all_visits"), KIND_OF_WORK)
-    return (
-        look_up(visits, norms.where(F.col("spread_seconds") > 0), KIND_OF_WORK, "inner")
+
+    def find_norms(histogram: DataFrame, kinds: Groups) -> DataFrame:
+        sized = kinds.totals(histogram, [], all_visits=F.sum("visits"))
+        centred = _with_median(sized, kinds, F.col("on_site_seconds"), "median_seconds")
+        return _with_median(centred, kinds, F.abs(deviation), "spread_seconds")
+
+    unusual = (
+        within_groups(stage_if_large(lengths), KIND_OF_WORK, find_norms, "on_site_seconds")
+        .where((F.col("all_visits") >= least_visits) & (F.col("spread_seconds") > 0))
         .where(F.abs(deviation) > spreads * F.col("spread_seconds"))
-        .select(*visits.columns, "median_seconds", "spread_seconds")
-        .withColumn("score", deviation / F.col("spread_seconds"))
+    )
+    return look_up(visits, unusual, [*KIND_OF_WORK, "on_site_seconds"], "inner").select(
+        *visits.columns,
+        "median_seconds",
+        "spread_seconds",
+        (deviation / F.col("spread_seconds")).alias("score"),
     )
 
 
-def _exact_median(lengths: DataFrame, value: Column, name: str) -> DataFrame:
-    """Per kind of work, the median of `value` over a histogram of `visits` by length.
+def _with_median(histogram: DataFrame, kinds: Groups, value: Column, name: str) -> DataFrame:
+    """Add the exact median of `value` over a histogram of `visits` by length.
 
     The middle visits are found by a running count, so no kind's values are held in memory.
     """
-    counted = scan_in_order(lengths, KIND_OF_WORK, [value, "on_site_seconds"], below=total_before("visits"))
-    sizes = lengths.groupBy(*KIND_OF_WORK).agg(F.sum("visits").alias("all_visits"))
-    half = F.col("all_visits") / 2
-    return (
-        look_up(counted, sizes, KIND_OF_WORK)
-        .where(half.between(F.col("below"), F.col("below") + F.col("visits")))
-        .groupBy(*KIND_OF_WORK, "all_visits")
-        .agg(F.avg(value).alias(name))
-    )
+    counted = kinds.scan(histogram, [value, "on_site_seconds"], below=total_before("visits"))
+    holds_middle = (F.col("all_visits") / 2).between(F.col("below"), F.col("below") + F.col("visits"))
+    return kinds.totals(counted, [], **{name: F.avg(F.when(holds_middle, value))})
 
 
 def _real(number: str) -> Column:

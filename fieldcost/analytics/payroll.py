@@ -13,9 +13,9 @@ from fieldcost.operators.costing import COSTING_COLUMNS, Costing, cost_shifts
 from fieldcost.operators.history import visit_history
 from fieldcost.operators.ledgers import SHIFT_LEDGER_INPUTS
 from fieldcost.operators.wages import with_wages
-from fieldcost.scale.joins import look_up
-from fieldcost.scale.ordered import position, scan_in_order, total_before
-from fieldcost.scale.staging import stage
+from fieldcost.scale.groups import Groups, within_groups
+from fieldcost.scale.ordered import position, total_before
+from fieldcost.scale.staging import stage_if_large
 from fieldcost.settings import DEFAULT_POLICY, PayPolicy
 
 
@@ -50,7 +50,7 @@ def restatements(
         visit_history(received, *SHIFT_LEDGER_INPUTS).withColumn("batch_id", F.lit(side))
         for side, received in sides.items()
     )
-    visits = paid.unionByName(final).select(*COSTING_COLUMNS)
+    visits = stage_if_large(paid.unionByName(final).select(*COSTING_COLUMNS))
     closed = F.col("pay_month") < pay_month(wall_clock(paid_at))
     gross = F.col("total_pay") + F.col("bonus")
     return (
@@ -124,8 +124,7 @@ def policy_change_cost(shifts: DataFrame, current: PayPolicy, proposed: PayPolic
 
 def league_table(shifts: DataFrame) -> DataFrame:
     """Engineers ranked by profit within each pay month and roster, with last month's rank."""
-    league = ["pay_month", "shift_type"]
-    results = stage(
+    results = (
         shifts.where((F.col("role") == "Engineer") & F.col("pay_month").isNotNull())
         .groupBy("pay_month", "engineer", "shift_type")
         .agg(
@@ -135,15 +134,12 @@ def league_table(shifts: DataFrame) -> DataFrame:
             F.sum("bonus").alias("bonus"),
         )
     )
-    levels = results.groupBy(*league, "total_profit").agg(F.count("*").alias("level_size"))
-    ranks = scan_in_order(levels, league, [-pence("total_profit")], ahead=total_before("level_size"))
     month = F.to_date(F.concat("pay_month", F.lit("-01")))
     # An engineer has one row per month, so the calendar bounds this window.
     by_month = Window.partitionBy("engineer").orderBy("pay_month")
     follows_on = F.lag(month).over(by_month) == F.add_months(month, -1)
     return (
-        look_up(results, ranks, [*league, "total_profit"])
-        .withColumn("profit_rank", F.col("ahead") + 1)
+        within_groups(stage_if_large(results), ["pay_month", "shift_type"], _rank, "engineer")
         .select(
             "pay_month",
             "engineer",
@@ -166,12 +162,15 @@ def audit_sample(shifts: DataFrame, one_in: int = 50, seed: int = 0) -> DataFram
     """
     stratum = ["pay_month", "regime"]
     columns = ["shift_id", "engineer", "business_date", *stratum, "total_pay"]
-    population = stage(shifts.select(*columns))
-    sizes = population.groupBy(*stratum).agg(F.count("*").alias("stratum_shifts"))
-    lottery = [F.xxhash64(F.lit(seed), "shift_id"), "shift_id"]
+
+    def draw(population: DataFrame, strata: Groups) -> DataFrame:
+        lottery = [F.xxhash64(F.lit(seed), "shift_id"), "shift_id"]
+        sized = strata.totals(population, [], stratum_shifts=F.count("*"))
+        return strata.scan(sized, lottery, drawn=position())
+
     quota = F.ceil(F.col("stratum_shifts") / one_in)
     return (
-        look_up(scan_in_order(population, stratum, lottery, drawn=position()), sizes, stratum)
+        within_groups(stage_if_large(shifts.select(*columns)), stratum, draw, "shift_id")
         .where(F.col("drawn") <= quota)
         .select(*columns, "stratum_shifts", (F.col("stratum_shifts") / quota).alias("weight"))
     )
@@ -187,3 +186,8 @@ def report_totals(report: DataFrame) -> DataFrame:
         sum_money("total_profit").alias("total_profit"),
         or_zero(F.sum("bonus")).alias("bonus"),
     )
+
+
+def _rank(results: DataFrame, leagues: Groups) -> DataFrame:
+    placed = leagues.scan(results, [-pence("total_profit"), "engineer"], place=position())
+    return leagues.totals(placed, ["total_profit"], profit_rank=F.min("place"))

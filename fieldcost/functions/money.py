@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from fieldcost.functions.columns import ColumnOrName, as_column, or_zero
 
-_NUMBER = r"^-?(?:\d+(?:\.\d*)?|\.\d+)$"
 _EXACT_AMOUNT = "decimal(25,15)"
 # Noise below this fraction of a penny is ignored. A power of two keeps whole and half pence exact.
 _PENNY_GRID = 2**20
@@ -22,7 +21,7 @@ _PENNY_GRID = 2**20
 def parse_money(text: ColumnOrName) -> Column:
     """Read an amount after deleting all but digits, '.' and '-'; null if no number is left."""
     digits = F.regexp_replace(text, r"[^0-9.\-]+", "")
-    return F.regexp_substr(digits, F.lit(_NUMBER)).cast("double") + 0.0
+    return F.nullif(digits, F.lit("")).try_cast("double") + 0.0
 
 
 def as_fraction(setting: float) -> Fraction:
@@ -101,10 +100,3 @@ def exact_difference(left: ColumnOrName, right: ColumnOrName) -> Column:
 def sum_money(amount: ColumnOrName) -> Column:
     """Aggregate: exact total of amounts in whole pence; 0 if all are null."""
     return pounds(or_zero(F.sum(pence(amount))))
-
-
-def sum_unrounded(amount: ColumnOrName) -> Column:
-    """Aggregate: like `sum_money`, keeping fractions of a penny down to a millionth."""
-    whole_pence = pence(amount)
-    millionths = F.rint((as_column(amount) * 100 - whole_pence) * 1e6)
-    return pounds(or_zero(F.sum(whole_pence) + F.sum(millionths) / 1e6))

@@ -6,18 +6,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from fieldcost.functions.columns import ColumnOrName, as_column
-from fieldcost.functions.text import strip
 
 HOUR = 3600
 DAY = 24 * HOUR
 
-# day/month/year with an optional hour:mm[:ss]. The last branch swallows any other text.
-_DAY_FIRST = r"(?s)\A(?:(\d\d?)/(\d\d?)/((?!0000)\d{4})( \d\d?:\d\d(?::\d\d)?)?|.*)\z"
+# Padded day/month/year with an optional hour:mm[:ss]. The last branch swallows any other text.
+_DAY_FIRST = (
+    r"(?s)\A\p{IsWhite_Space}*+(?:"
+    r"(\d\d?)/(\d\d?)/((?!0000)\d{4})( \d\d?:\d\d(?::\d\d)?)?\p{IsWhite_Space}*+"
+    r"|.*)\z"
+)
 
 
 def parse_time(text: ColumnOrName) -> Column:
     """Read day-first text such as '6/10/2025 7:30'; null for other formats or impossible times."""
-    year_first = F.regexp_replace(strip(text), _DAY_FIRST, "$3-$2-$1$4")
+    year_first = F.regexp_replace(text, _DAY_FIRST, "$3-$2-$1$4")
     return F.nullif(year_first, F.lit("--")).try_cast("timestamp_ntz")
 
 

@@ -12,13 +12,7 @@ from fieldcost.inbox.reports import (
     visit_layouts,
     visit_report_of_files,
 )
-from fieldcost.operators.layout import (
-    PARTS_REPORT,
-    VISIT_REPORT,
-    VISIT_REPORT_MAIN,
-    ReportColumn,
-    display_text,
-)
+from fieldcost.operators.layout import PARTS_REPORT, VISIT_REPORT, VISIT_REPORT_MAIN, ReportColumn
 from fieldcost.scale.joins import look_up
 from fieldcost.settings import DEFAULT_POLICY, PayPolicy
 from fieldcost.sources.csv_exports import CsvScan, scan_csv_files
@@ -96,7 +90,7 @@ def _lines(report: DataFrame, columns: tuple[ReportColumn, ...], extras: Column
     def cell(column: ReportColumn) -> Column:
         if column.name in is_text:
             return _csv_cell(F.col(column.name))
-        return F.coalesce(display_text(report, column.name), F.lit(""))
+        return F.coalesce(F.col(column.name).cast("string"), F.lit(""))
 
     line = _join_cells(columns, cell, extras)
     return report.select(F.col("batch_id").alias("file_name"), "line_no", line.alias("csv_line"))

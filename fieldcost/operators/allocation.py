@@ -3,63 +3,47 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldcost.functions.columns import or_zero
+from fieldcost.functions.columns import at_least, or_zero
 from fieldcost.functions.money import prorate
 from fieldcost.operators.steps import Steps
-from fieldcost.scale.joins import look_up
+from fieldcost.scale.groups import Groups
 
-JOB_KEY = ("job_number", "batch_id")
 SHARED_AMOUNTS = ("material_cost", "material_sell", "labour", "total_sell")
 
 
-def allocate_job_value(visits: DataFrame, steps: Steps | None = None) -> DataFrame:
+def allocate_job_value(visits: DataFrame, families: Groups, steps: Steps | None = None) -> DataFrame:
     """Scale each visit's amounts, which are the whole job's, by its `share` of the time on site.
 
     Only engineers with positive time on a job with positive time take part. Assistants get
     nothing if a lead attended. A visit without an engineer on such a job has no share and no
-    amounts. Each row is rounded alone, so the pence need not add back up to the job's.
+    amounts. Each row is rounded alone, so the pence need not add back up to `job_price`.
 
-    `visits` are priced, with `on_site_seconds` and `assisting`. They are read twice.
+    `visits` are priced, and have `on_site_seconds` and `assisting`.
     """
     steps = steps or Steps()
-    earns = F.when(F.col("assisting"), F.col("_assistant_earns")).otherwise(F.col("_lead_earns"))
-    seconds = F.when(earns, F.col("on_site_seconds")).when(~earns, 0)
-    weighed = look_up(visits, _entitlements(visits), [*JOB_KEY, "engineer"]).withColumn(
-        "_seconds", seconds
+    seconds, assisting = F.col("on_site_seconds"), F.col("assisting")
+    takes_part = F.col("engineer").isNotNull() & (F.col("_own_seconds") > 0)
+    by_engineer = families.totals(visits, ["job_number", "engineer"], _own_seconds=F.sum(seconds))
+    by_job = families.totals(
+        by_engineer,
+        ["job_number"],
+        _job_seconds=F.sum(seconds),
+        _lead_seconds=F.sum(F.when(takes_part & ~assisting, seconds)),
+        _has_lead=F.bool_or(~assisting),
     )
+
+    earning = (
+        F.when(F.isnull("job_number") | (F.col("_job_seconds") <= 0), 0)
+        .when(takes_part & ~(assisting & F.col("_has_lead")), seconds)
+        .when(F.col("engineer").isNotNull(), 0)
+    )
+    pool = F.when(F.col("_lead_seconds") > 0, F.col("_lead_seconds")).otherwise(at_least("_job_seconds", 1))
     shared = {
-        name: F.when(steps.sharing, prorate(or_zero(name), "_seconds", "_pool")).otherwise(
-            F.col(name)
-        )
+        name: F.when(steps.sharing, prorate(or_zero(name), "_earning", "_pool")).otherwise(F.col(name))
         for name in SHARED_AMOUNTS
     }
-    return weighed.withColumns({"share": F.col("_seconds") / F.col("_pool"), **shared}).drop(
-        "_lead_earns", "_assistant_earns", "_seconds", "_pool"
-    )
-
-
-def _entitlements(visits: DataFrame) -> DataFrame:
-    """Per job and engineer: whether their time earns a share, and the seconds it is a share of."""
-    leads = ~F.col("assisting")
-    attendance = visits.groupBy(*JOB_KEY, "engineer").agg(
-        F.sum("on_site_seconds").alias("seconds"),
-        F.sum(F.when(leads, F.col("on_site_seconds"))).alias("lead_seconds"),
-    )
-    takes_part = F.col("engineer").isNotNull() & (F.col("seconds") > 0)
-    jobs = attendance.groupBy(*JOB_KEY).agg(
-        F.sum("seconds").alias("job_seconds"),
-        F.sum(F.when(takes_part, F.col("lead_seconds"))).alias("job_lead_seconds"),
-        F.bool_or(F.col("lead_seconds").isNotNull()).alias("has_lead"),
-    )
-    has_time = F.col("job_number").isNotNull() & (F.col("job_seconds") > 0)
-    earns = F.when(~has_time, False).when(F.col("engineer").isNotNull(), takes_part)
-    pool = F.when(F.col("job_lead_seconds") > 0, F.col("job_lead_seconds")).otherwise(
-        F.greatest("job_seconds", F.lit(1))
-    )
-    return look_up(attendance, jobs, JOB_KEY).select(
-        *JOB_KEY,
-        "engineer",
-        earns.alias("_lead_earns"),
-        (earns & ~F.col("has_lead")).alias("_assistant_earns"),
-        pool.alias("_pool"),
+    return (
+        by_job.withColumns({"_earning": earning, "_pool": pool, "job_price": F.col("total_sell")})
+        .withColumns({"share": F.col("_earning") / F.col("_pool"), **shared})
+        .drop("_own_seconds", "_job_seconds", "_lead_seconds", "_has_lead", "_earning", "_pool")
     )

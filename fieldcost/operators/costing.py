@@ -15,23 +15,16 @@ from fieldcost.operators.profit import (
     with_profit,
     with_visit_profit,
 )
-from fieldcost.operators.recalls import with_recall_blame
-from fieldcost.operators.roster import (
-    STANDING,
-    assisting_on,
-    with_pay_terms,
-    with_roles,
-    with_standing,
-)
-from fieldcost.operators.shifts import SHIFT_KEY, roll_up_shifts
+from fieldcost.operators.recalls import FAMILY_KEY, with_family, with_recall_blame
+from fieldcost.operators.roster import with_assisting, with_pay_terms, with_roles
+from fieldcost.operators.shifts import roll_up_shifts, with_shift_totals
 from fieldcost.operators.steps import Steps
 from fieldcost.operators.timeline import walk_timelines
 from fieldcost.operators.wages import with_paid_hours, with_wages
-from fieldcost.scale.joins import look_up
-from fieldcost.scale.staging import stage
+from fieldcost.scale.groups import Groups, within_groups
 from fieldcost.settings import DEFAULT_POLICY, PayPolicy
 
-# What costing reads of a cleaned visit.
+# What costing reads of a cleaned visit. Other columns ride along, so drop the unwanted ones first.
 COSTING_COLUMNS = (
     "row_id",
     "batch_id",
@@ -43,21 +36,21 @@ COSTING_COLUMNS = (
 )
 
 
-def prepare_visits(
-    visits: DataFrame,
+def share_out_jobs(
+    cleaned: DataFrame,
     roster: DataFrame,
     policy: PayPolicy = DEFAULT_POLICY,
     steps: Steps | None = None,
-    number_lines: bool = False,
+    number_by_file: bool = False,
 ) -> DataFrame:
-    """Date and price cleaned visits, mark those that are `assisting`, and stage the result.
+    """Date and price cleaned visits, give each its share of its job, and blame the recalls."""
 
-    Job totals, shift totals and recalls all start from these rows, so the parsing and the
-    timeline sort are paid for once. Other columns ride along: drop the unwanted ones first.
-    """
-    timeline = walk_timelines(visits, policy, steps, number_lines)
-    marked = with_standing(timeline, roster).withColumn("assisting", assisting_on("business_date"))
-    return stage(price_visits(marked, steps).drop("price_rule", *STANDING))
+    def settle(visits: DataFrame, families: Groups) -> DataFrame:
+        return allocate_job_value(with_recall_blame(visits, families), families, steps)
+
+    timeline = walk_timelines(cleaned, policy, steps, number_by_file)
+    priced = price_visits(with_assisting(timeline, roster), steps)
+    return within_groups(with_family(priced), FAMILY_KEY, settle, measure=with_family(cleaned))
 
 
 def cost_shifts(shifts: DataFrame, policy: PayPolicy = DEFAULT_POLICY) -> DataFrame:
@@ -73,36 +66,33 @@ def cost_shifts(shifts: DataFrame, policy: PayPolicy = DEFAULT_POLICY) -> DataFr
 
 @dataclass(frozen=True)
 class Costing:
-    """The costing of cleaned visits. Visits with different `batch_id`s never affect each other."""
+    """The costing of cleaned visits. Visits with different `batch_id`s never affect each other.
+
+    The visits are shuffled three times: by engineer, by job family, and by shift.
+    """
 
     cleaned: DataFrame
     roster: DataFrame
     rate_changes: DataFrame
     policy: PayPolicy = DEFAULT_POLICY
     steps: Steps | None = None
-    number_lines: bool = False
+    number_by_file: bool = False
 
     @cached_property
     def shifts(self) -> DataFrame:
         """One row per shift, with every shift measure and the worker's role."""
-        shifts = roll_up_shifts(self._allocated, **turnover_totals())
-        on_terms = with_roles(with_pay_terms(shifts, self.roster, self.rate_changes))
-        return cost_shifts(on_terms, self.policy)
+        return self._cost(roll_up_shifts(self._shared_out, **turnover_totals()))
 
     @cached_property
     def visits(self) -> DataFrame:
         """One row per visit, with its share of the job, its profit and its shift's measures."""
-        return with_visit_profit(look_up(self._allocated, self.shifts.drop("assisting"), SHIFT_KEY))
-
-    @cached_property
-    def visits_with_recalls(self) -> DataFrame:
-        """`visits`, with `engineer_recall`."""
-        return with_recall_blame(self.visits, self._prepared)
+        in_shifts = with_shift_totals(self._shared_out, self.cleaned, **turnover_totals())
+        return with_visit_profit(self._cost(in_shifts))
 
     @cached_property
-    def _prepared(self) -> DataFrame:
-        return prepare_visits(self.cleaned, self.roster, self.policy, self.steps, self.number_lines)
+    def _shared_out(self) -> DataFrame:
+        return share_out_jobs(self.cleaned, self.roster, self.policy, self.steps, self.number_by_file)
 
-    @cached_property
-    def _allocated(self) -> DataFrame:
-        return allocate_job_value(self._prepared, self.steps)
+    def _cost(self, shifts: DataFrame) -> DataFrame:
+        on_terms = with_pay_terms(shifts, self.roster, self.rate_changes)
+        return cost_shifts(with_roles(on_terms), self.policy)

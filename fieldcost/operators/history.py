@@ -14,9 +14,9 @@ from fieldcost.operators.cleaning import (
     type_visits,
 )
 from fieldcost.operators.parts import PART_LINE_COLUMNS, PART_TEXT, clean_part_lines
+from fieldcost.scale.groups import Groups, within_groups
 from fieldcost.scale.joins import first_per_key, last_per_key, look_up
-from fieldcost.scale.ordered import next_row, position, previous_row, scan_in_order
-from fieldcost.scale.staging import stage
+from fieldcost.scale.ordered import next_row, position, previous_row
 
 # Neither a visit nor a parts list has an id of its own. Nulls are equal in both keys.
 VISIT_KEY = ("time_on_site", "job_number", "engineer")
@@ -93,20 +93,7 @@ def first_visits(history: DataFrame, key: str = "job_number") -> DataFrame:
 def visit_versions(lines: DataFrame) -> DataFrame:
     """Each visit's first line and every line that changed it, dated by arrival."""
     updates = visit_updates(lines).select(*_ARRIVAL_ORDER, *VISIT_KEY, *TRACKED_COLUMNS)
-    compared = scan_in_order(updates, VISIT_KEY, _ARRIVAL_ORDER, was=previous_row(*TRACKED_COLUMNS))
-    is_first = F.col("was").isNull()
-    differing = [
-        F.when(~is_first & ~F.equal_null(name, f"was.{name}"), name) for name in TRACKED_COLUMNS
-    ]
-    changes = stage(
-        compared.withColumn("changed", F.concat_ws(",", *differing))
-        .where(is_first | (F.col("changed") != ""))
-        .drop("was")
-    )
-    versions = scan_in_order(
-        changes, VISIT_KEY, _ARRIVAL_ORDER, version_no=position(), then=next_row("received_at")
-    )
-    return versions.select(
+    return within_groups(updates, VISIT_KEY, _number_changes).select(
         "row_id",
         "job_number",
         "engineer",
@@ -119,6 +106,18 @@ def visit_versions(lines: DataFrame) -> DataFrame:
     )
 
 
+def _number_changes(updates: DataFrame, visits: Groups) -> DataFrame:
+    compared = visits.scan(updates, _ARRIVAL_ORDER, was=previous_row(*TRACKED_COLUMNS))
+    is_first = F.col("was").isNull()
+    differing = [F.when(~F.equal_null(name, f"was.{name}"), name) for name in TRACKED_COLUMNS]
+    changes = (
+        compared.withColumn("changed", F.when(is_first, "").otherwise(F.concat_ws(",", *differing)))
+        .where(is_first | (F.col("changed") != ""))
+        .drop("was")
+    )
+    return visits.scan(changes, _ARRIVAL_ORDER, version_no=position(), then=next_row("received_at"))
+
+
 def part_updates(lines: DataFrame) -> DataFrame:
     """Raw part lines, cleaned, with the job trimmed and empty text as null."""
     text = {"job_id": strip_to_null("job_id"), **{name: empty_to_null(name) for name in PART_TEXT}}

@@ -7,7 +7,6 @@ from fieldcost.functions.columns import or_zero
 from fieldcost.functions.money import to_penny
 from fieldcost.operators.cleaning import VISIT_AMOUNTS, VISIT_TIMES
 from fieldcost.operators.costing import COSTING_COLUMNS, Costing
-from fieldcost.operators.recalls import job_family
 from fieldcost.operators.shifts import roll_up_shifts
 from fieldcost.operators.timeline import walk_timelines
 from fieldcost.settings import DEFAULT_POLICY, PayPolicy
@@ -61,8 +60,6 @@ def costed_visits(
 ) -> DataFrame:
     """The visit ledger: each visit's share of its job, its cost and profit, and recall blame."""
     visits = as_one_export(history).select(*COSTING_COLUMNS, *_DESCRIPTIONS)
-    costed = Costing(visits, roster, rate_changes, policy).visits_with_recalls
+    costed = Costing(visits, roster, rate_changes, policy).visits
     revenue = to_penny(or_zero("labour") + or_zero("material_sell"))
-    return costed.withColumns({"family": job_family(), "revenue": revenue}).select(
-        *VISIT_LEDGER_COLUMNS
-    )
+    return costed.withColumn("revenue", revenue).select(*VISIT_LEDGER_COLUMNS)

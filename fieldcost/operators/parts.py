@@ -8,7 +8,8 @@ from fieldcost.functions.money import parse_money, round_money
 from fieldcost.functions.text import strip
 from fieldcost.functions.times import parse_time
 from fieldcost.operators.layout import PARTS_REPORT
-from fieldcost.scale.ordered import scan_in_order, total_before
+from fieldcost.scale.groups import scan_in_order
+from fieldcost.scale.ordered import total_before
 
 PART_TEXT = ("site", "part_number", "part_description", "engineer")
 PART_LINE_COLUMNS = (

@@ -4,19 +4,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldcost.functions.columns import or_zero
-from fieldcost.functions.money import divide_pence, pence, rounded_percent, sum_unrounded, to_penny
+from fieldcost.functions.money import divide_pence, pence, rounded_percent, to_penny
 from fieldcost.functions.times import HOUR
 from fieldcost.operators.roster import assisting_on
 from fieldcost.settings import DEFAULT_POLICY, PayPolicy
 
+# A shift's turnover columns, and the amounts of its visits that they total.
+_TURNOVER = {"part_cost": "material_cost", "part_sell": "material_sell", "labour_turnover": "labour"}
+
 
 def turnover_totals() -> dict[str, Column]:
-    """The aggregates of allocated visits that `with_profit` needs on each shift."""
-    return {
-        "part_cost": sum_unrounded("material_cost"),
-        "part_sell": sum_unrounded("material_sell"),
-        "labour_turnover": sum_unrounded("labour"),
-    }
+    """The aggregates of a shift's visits that `with_profit` needs.
+
+    They are in whole millionths of a pound, because amounts that could not be shared out keep
+    their fractions of a penny.
+    """
+    return {f"_{name}": F.sum(F.rint(or_zero(amount) * 1e6)) for name, amount in _TURNOVER.items()}
 
 
 def with_overhead(shifts: DataFrame, policy: PayPolicy = DEFAULT_POLICY) -> DataFrame:
@@ -54,7 +57,8 @@ def with_profit(shifts: DataFrame) -> DataFrame:
     labour, sell = F.col("labour_turnover"), F.col("part_sell")
     wages, parts = F.col("wage_pension_ni"), sell - F.col("part_cost")
     return (
-        shifts.withColumns(
+        shifts.withColumns({name: F.col(f"_{name}") / 1e6 for name in _TURNOVER})
+        .withColumns(
             {
                 "parts_profit": to_penny(parts),
                 "total_cost": to_penny(wages + F.col("overhead")),

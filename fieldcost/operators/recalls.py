@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 
 from fieldcost.functions.columns import nulls_last
 from fieldcost.functions.text import is_label, strip
-from fieldcost.scale.ordered import last_known_before, scan_in_order
+from fieldcost.scale.groups import Groups
+from fieldcost.scale.ordered import last_known_before
+
+FAMILY_KEY = ("family", "batch_id")
 
 # Where jobs come in their family if they have no suffix, or one that is not a whole number.
 _NO_SUFFIX = -1
@@ -17,37 +20,26 @@ def job_family() -> Column:
     return F.substring_index(strip("job_number"), "/", 1)
 
 
-def family_seq() -> Column:
-    """The job's place in its family, from what follows the first '/'."""
-    suffix = strip(F.regexp_extract("job_number", r"(?s)/(.*)", 1))
-    return (
+def with_family(visits: DataFrame) -> DataFrame:
+    """Add `family`, and the job's place in it, `family_seq`, from what follows the first '/'."""
+    suffix = strip(F.substr("job_number", F.instr("job_number", "/") + 1))
+    place = (
         F.when(~F.col("job_number").contains("/") | (suffix == ""), _NO_SUFFIX)
         .when(suffix.rlike(r"\A[+-]?\d{1,18}\z"), suffix.try_cast("long"))
-        .when(suffix.isNotNull(), _ODD_SUFFIX)
+        .when(F.col("job_number").isNotNull(), _ODD_SUFFIX)
     )
+    return visits.withColumns({"family": job_family(), "family_seq": place})
 
 
-def with_recall_blame(visits: DataFrame, staged: DataFrame | None = None) -> DataFrame:
+def with_recall_blame(visits: DataFrame, families: Groups) -> DataFrame:
     """Add `engineer_recall` to each lead visit that is a recall.
 
     Blame falls on the nearest named lead before it in the same family and file, even one on the
     same job or the same person. Assistants neither take blame nor pass it on.
-
-    The visits are read twice, unless `staged` has the same visits in a form cheaper to read.
     """
-    is_lead_on_job = ~F.col("assisting") & F.col("job_number").isNotNull()
-    leads = (visits if staged is None else staged).where(is_lead_on_job).select(
-        "row_id",
-        "batch_id",
-        "engineer",
-        "job_travel",
-        job_family().alias("family"),
-        family_seq().alias("family_seq"),
-        is_label("job_type", "RECALL").alias("is_recall"),
-    )
+    leads = ~F.col("assisting") & F.col("family").isNotNull()
     order = ["family_seq", *nulls_last("engineer", "job_travel"), "row_id"]
-    blamed = scan_in_order(
-        leads, ["family", "batch_id"], order, engineer_recall=last_known_before("engineer")
+    last_lead = last_known_before(F.when(leads, F.col("engineer")))
+    return families.scan(visits, order, engineer_recall=last_lead).withColumn(
+        "engineer_recall", F.when(leads & is_label("job_type", "RECALL"), F.col("engineer_recall"))
     )
-    recalls = blamed.where("is_recall").select("row_id", "batch_id", "engineer_recall")
-    return visits.join(recalls, ["row_id", "batch_id"], "left")

@@ -10,7 +10,7 @@ from fieldcost.scale.joins import last_per_key, look_up
 from fieldcost.sources.schemas import ROSTER_FLAGS
 
 _RATES = ("weekday_rate", "weekend_rate")
-STANDING = (*ROSTER_FLAGS, "promoted_on", "base_role")
+_STANDING = (*ROSTER_FLAGS, "promoted_on", "base_role")
 
 
 def load_roster(workers: DataFrame) -> DataFrame:
@@ -77,10 +77,22 @@ def rate_periods(roster: DataFrame, rate_changes: DataFrame) -> DataFrame:
 
 def with_standing(rows: DataFrame, roster: DataFrame) -> DataFrame:
     """Add each row's engineer's flags, promotion date and base role."""
-    standing = roster.select(F.col("worker").alias("engineer"), *STANDING)
+    standing = roster.select(F.col("worker").alias("engineer"), *_STANDING)
     return _default_unlisted(look_up(rows, standing, ["engineer"]))
 
 
+def with_assisting(visits: DataFrame, roster: DataFrame) -> DataFrame:
+    """Add only `assisting`, as of `business_date`, for which the assistants' rows are enough."""
+    assistants = roster.where("is_assistant").select(
+        F.col("worker").alias("engineer"), "is_assistant", "promoted_on"
+    )
+    return (
+        look_up(visits, assistants, ["engineer"])
+        .withColumn("assisting", or_false(assisting_on("business_date")))
+        .drop("is_assistant", "promoted_on")
+    )
+
+
 def with_pay_terms(shifts: DataFrame, roster: DataFrame, rate_changes: DataFrame) -> DataFrame:
     """Like `with_standing`, and add the `hourly_rate` in force on the day each shift starts.
 
@@ -89,7 +101,7 @@ def with_pay_terms(shifts: DataFrame, roster: DataFrame, rate_changes: DataFrame
     """
     listed = roster.select(
         "worker",
-        *STANDING,
+        *_STANDING,
         F.col("weekday_rate").alias("_base_weekday"),
         F.coalesce("weekend_rate", "weekday_rate").alias("_base_weekend"),
     )

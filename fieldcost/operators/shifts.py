@@ -7,25 +7,45 @@ from fieldcost.functions.columns import at_least, or_zero
 from fieldcost.functions.pay_periods import pay_month
 from fieldcost.functions.text import is_label
 from fieldcost.functions.times import HOUR, rounded_hours, seconds_between
-from fieldcost.scale.joins import look_up
+from fieldcost.operators.timeline import TIMELINE_KEY
+from fieldcost.scale.groups import Groups, within_groups
 
 # Nulls are equal, so a worker's undated visits in a file form one shift.
-SHIFT_KEY = ("engineer", "business_date", "batch_id")
+SHIFT_KEY = (*TIMELINE_KEY, "business_date")
 
 
 def roll_up_shifts(timeline: DataFrame, **totals: Column) -> DataFrame:
     """One row per shift, with its bounds, hours and pay month, and any further `totals`."""
-    shifts = timeline.groupBy(*SHIFT_KEY).agg(
-        _shift_id(),
-        F.count("*").alias("visits"),
-        F.min("job_travel").alias("shift_start"),
-        F.min("time_on_site").alias("first_on_site"),
-        F.max("time_off_site").alias("last_off_site"),
-        F.max("home_time").alias("shift_end"),
-        F.sum("on_site_seconds").alias("shift_on_site_seconds"),
-        F.bool_and(is_label("job_type", "OFFICE VISIT")).alias("office_only"),
-        *[total.alias(name) for name, total in totals.items()],
-    )
+    aggregates = [total.alias(name) for name, total in (_shift_totals() | totals).items()]
+    return _with_hours(timeline.groupBy(*SHIFT_KEY).agg(*aggregates))
+
+
+def with_shift_totals(timeline: DataFrame, measure: DataFrame | None = None, **totals: Column) -> DataFrame:
+    """Give each visit the columns that `roll_up_shifts` gives its shift.
+
+    `measure` may be the visits before their timelines were walked: see `within_groups`.
+    """
+
+    def total_up(visits: DataFrame, timelines: Groups) -> DataFrame:
+        return timelines.totals(visits, ["business_date"], **_shift_totals(), **totals)
+
+    return _with_hours(within_groups(timeline, TIMELINE_KEY, total_up, measure=measure))
+
+
+def _shift_totals() -> dict[str, Column]:
+    return {
+        "shift_id": F.max_by("row_id", "line_no"),
+        "visits": F.count("*"),
+        "shift_start": F.min("job_travel"),
+        "first_on_site": F.min("time_on_site"),
+        "last_off_site": F.max("time_off_site"),
+        "shift_end": F.max("home_time"),
+        "shift_on_site_seconds": F.sum("on_site_seconds"),
+        "office_only": F.bool_and(is_label("job_type", "OFFICE VISIT")),
+    }
+
+
+def _with_hours(shifts: DataFrame) -> DataFrame:
     door_to_door = at_least(seconds_between("shift_start", "shift_end"), 0)
     first_to_last = or_zero(seconds_between("first_on_site", "last_off_site"))
     return shifts.withColumns(
@@ -36,13 +56,3 @@ def roll_up_shifts(timeline: DataFrame, **totals: Column) -> DataFrame:
             "pay_month": pay_month("shift_start"),
         }
     )
-
-
-def with_shift_id(timeline: DataFrame) -> DataFrame:
-    """Give each visit the id of its shift. Reads `timeline` twice."""
-    return look_up(timeline, timeline.groupBy(*SHIFT_KEY).agg(_shift_id()), SHIFT_KEY)
-
-
-def _shift_id() -> Column:
-    # The row_id of the last visit. A shift's travel times are all known or all null.
-    return F.max(F.struct("job_travel", "row_id"))["row_id"].alias("shift_id")

@@ -6,15 +6,18 @@ from pyspark.sql import functions as F
 from fieldcost.functions.columns import nulls_last, or_zero
 from fieldcost.functions.times import seconds_between, to_seconds
 from fieldcost.operators.steps import Steps
-from fieldcost.scale.ordered import next_row, position, previous_row, scan_in_order
+from fieldcost.scale.groups import scan_in_order
+from fieldcost.scale.ordered import next_row, position, previous_row
 from fieldcost.settings import DEFAULT_POLICY, PayPolicy
 
+TIMELINE_KEY = ("engineer", "batch_id")
+
 
 def walk_timelines(
     visits: DataFrame,
     policy: PayPolicy = DEFAULT_POLICY,
     steps: Steps | None = None,
-    number_lines: bool = False,
+    number_by_file: bool = False,
 ) -> DataFrame:
     """Fill `home_time`, and add `business_date` and `on_site_seconds`, file by file.
 
@@ -22,20 +25,21 @@ def walk_timelines(
     follows. A visit begun at night after less than a rest belongs to the day before. Visits
     without an engineer have no neighbours.
 
-    A report lists the timelines one after another, so `number_lines` gets `line_no` from the
-    same sort.
+    `line_no` counts along each timeline. A report lists a file's timelines one after another,
+    so with `number_by_file` the same sort numbers the whole report.
     """
     steps = steps or Steps()
-    neighbours = {
+    along = {
         "_before": previous_row("engineer", "time_off_site"),
         "_after": next_row("engineer", "job_travel"),
+        "line_no": position(),
     }
-    if number_lines:
+    if number_by_file:
         order = [*nulls_last("engineer", "job_travel"), "row_id"]
-        walked = scan_in_order(visits, ["batch_id"], order, line_no=position(), **neighbours)
+        walked = scan_in_order(visits, ["batch_id"], order, **along)
     else:
         order = [*nulls_last("job_travel"), "row_id"]
-        walked = scan_in_order(visits, ["engineer", "batch_id"], order, **neighbours)
+        walked = scan_in_order(visits, TIMELINE_KEY, order, **along)
 
     engineer, rest = F.col("engineer"), to_seconds(policy.rest_hours)
     rests_after = (F.col("_after.engineer") == engineer) & (
@@ -53,7 +57,7 @@ def walk_timelines(
             "business_date": F.date_sub(F.to_date("job_travel"), days_back),
             "on_site_seconds": on_site_seconds(),
         }
-    ).drop(*neighbours)
+    ).drop("_before", "_after")
 
 
 def on_site_seconds() -> Column:

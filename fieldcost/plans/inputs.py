@@ -1,5 +1,6 @@
 """The inputs that jobs start from."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -8,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fieldcost.operators.cleaning import clean_visits
 from fieldcost.operators.history import part_history, visit_history
 from fieldcost.operators.roster import load_roster
+from fieldcost.scale.staging import stage_if_large
 from fieldcost.sources.tables import read_table
 
 
@@ -51,3 +53,7 @@ class Inputs:
     def history(self, *columns: str) -> DataFrame:
         """The current visits over all exports, with their keys and the named columns."""
         return visit_history(self.visit_lines, *columns)
+
+    def history_for_shifts(self, columns: Sequence[str]) -> DataFrame:
+        """The same, computed once, since forming shifts reads a large history more than once."""
+        return stage_if_large(self.history(*columns).drop("received_at", "status"))

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldcost.analytics import jobs, profitability
-from fieldcost.operators.allocation import allocate_job_value
-from fieldcost.operators.costing import COSTING_COLUMNS, prepare_visits
+from fieldcost.operators.costing import COSTING_COLUMNS, share_out_jobs
 from fieldcost.operators.history import KIND_OF_WORK
 from fieldcost.operators.ledgers import VISIT_LEDGER_INPUTS, costed_visits
 from fieldcost.plans.inputs import Inputs
@@ -34,8 +33,7 @@ def recall_scorecard(spark: SparkSession, data_dir: str, policy: PayPolicy = DEF
 def revenue_reconciliation(spark: SparkSession, data_dir: str, policy: PayPolicy = DEFAULT_POLICY) -> DataFrame:
     """Each job's shared-out revenue against its price, export by export."""
     inputs = Inputs(spark, data_dir)
-    prepared = prepare_visits(inputs.visits.select(*COSTING_COLUMNS), inputs.roster, policy)
-    allocated = allocate_job_value(prepared.withColumn("job_price", prepared.total_sell))
+    allocated = share_out_jobs(inputs.visits.select(*COSTING_COLUMNS), inputs.roster, policy)
     return profitability.revenue_reconciliation(allocated)
 
 
@@ -57,5 +55,5 @@ def unusual_visit_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ledger(inputs: Inputs, policy: PayPolicy) -> DataFrame:
-    history = inputs.history(*VISIT_LEDGER_INPUTS)
+    history = inputs.history_for_shifts(VISIT_LEDGER_INPUTS)
     return costed_visits(history, inputs.roster, inputs.rate_changes, policy)

@@ -75,12 +75,12 @@ def payroll_audit_sample(
 
 
 def _costed_shifts(inputs: Inputs, policy: PayPolicy) -> DataFrame:
-    history = inputs.history(*SHIFT_LEDGER_INPUTS)
+    history = inputs.history_for_shifts(SHIFT_LEDGER_INPUTS)
     return costed_shifts(history, inputs.roster, inputs.rate_changes, policy)
 
 
 def _waged_shifts(inputs: Inputs, policy: PayPolicy) -> DataFrame:
     """Wages do not depend on revenue, so jobs need not be shared out for them."""
-    shifts = timesheet(inputs.history(*TIMESHEET_INPUTS), policy)
+    shifts = timesheet(inputs.history_for_shifts(TIMESHEET_INPUTS), policy)
     on_terms = with_pay_terms(shifts, inputs.roster, inputs.rate_changes)
     return with_wages(with_paid_hours(on_terms, policy), policy)

@@ -2,17 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldcost.operators import allocation, pricing
+from fieldcost.operators import pricing
 from fieldcost.operators.allocation import SHARED_AMOUNTS
 from fieldcost.operators.cleaning import VISIT_AMOUNTS, VISIT_TEXT, VISIT_TIMES
-from fieldcost.operators.costing import COSTING_COLUMNS, Costing, prepare_visits
+from fieldcost.operators.costing import COSTING_COLUMNS, Costing, share_out_jobs
 from fieldcost.operators.layout import VISIT_REPORT
-from fieldcost.operators.recalls import family_seq, job_family, with_recall_blame
-from fieldcost.operators.roster import with_roles, with_standing
-from fieldcost.operators.shifts import with_shift_id
+from fieldcost.operators.recalls import FAMILY_KEY, with_family, with_recall_blame
+from fieldcost.operators.roster import with_assisting, with_roles, with_standing
+from fieldcost.operators.shifts import with_shift_totals
 from fieldcost.operators.timeline import walk_timelines
 from fieldcost.operators.visit_report import build_visit_report
 from fieldcost.plans.inputs import Inputs
+from fieldcost.scale.groups import within_groups
 from fieldcost.scale.staging import scratch_folder, stage
 from fieldcost.settings import DEFAULT_POLICY, PayPolicy
 from fieldcost.sources.csv_reports import write_reports
@@ -43,15 +44,16 @@ def price_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_shifts(spark: SparkSession, data_dir: str, policy: PayPolicy = DEFAULT_POLICY) -> DataFrame:
     """Fill missing home times, date night work to its business day and name each visit's shift."""
-    timeline = walk_timelines(Inputs(spark, data_dir).visits, policy).select(
-        *_VISIT, "engineer", "job_travel", "home_time", "business_date", "on_site_seconds"
+    visits = Inputs(spark, data_dir).visits.select(*_VISIT, "engineer", "job_type", *VISIT_TIMES)
+    return with_shift_totals(walk_timelines(visits, policy), visits).select(
+        *_VISIT, "engineer", "job_travel", "home_time", "business_date", "on_site_seconds", "shift_id"
     )
-    return with_shift_id(stage(timeline))
 
 
 def assign_roles(spark: SparkSession, data_dir: str, policy: PayPolicy = DEFAULT_POLICY) -> DataFrame:
     """Label each visit with the worker's standing that day."""
-    return _visits_with_roles(Inputs(spark, data_dir), policy).select(
+    inputs = Inputs(spark, data_dir)
+    return with_roles(with_standing(walk_timelines(inputs.visits, policy), inputs.roster)).select(
         *_VISIT, "engineer", "business_date", "assisting", "role", "shift_type"
     )
 
@@ -59,21 +61,18 @@ def assign_roles(spark: SparkSession, data_dir: str, policy: PayPolicy = DEFAULT
 def allocate_job_value(spark: SparkSession, data_dir: str, policy: PayPolicy = DEFAULT_POLICY) -> DataFrame:
     """Split each job's revenue and materials among its visits by time on site."""
     inputs = Inputs(spark, data_dir)
-    prepared = prepare_visits(inputs.visits.select(*COSTING_COLUMNS), inputs.roster, policy)
-    return allocation.allocate_job_value(prepared).select(
+    return share_out_jobs(inputs.visits.select(*COSTING_COLUMNS), inputs.roster, policy).select(
         *_VISIT, "job_number", "engineer", "share", *SHARED_AMOUNTS
     )
 
 
 def attribute_recalls(spark: SparkSession, data_dir: str, policy: PayPolicy = DEFAULT_POLICY) -> DataFrame:
     """Order each job family, and blame every recall on the lead who came before it."""
-    visits = stage(
-        _visits_with_roles(Inputs(spark, data_dir), policy).select(
-            *_VISIT, "engineer", "job_number", "job_type", "job_travel", "assisting"
-        )
-    )
-    return with_recall_blame(visits).select(
-        *_VISIT, "engineer", job_family().alias("family"), family_seq().alias("family_seq"), "engineer_recall"
+    inputs = Inputs(spark, data_dir)
+    visits = with_family(inputs.visits).select(*_VISIT, "engineer", "family", "family_seq", "job_type", *VISIT_TIMES)
+    dated = with_assisting(walk_timelines(visits, policy), inputs.roster)
+    return within_groups(dated, FAMILY_KEY, with_recall_blame, measure=visits).select(
+        *_VISIT, "engineer", "family", "family_seq", "engineer_recall"
     )
 
 
@@ -84,7 +83,3 @@ def visit_profit(spark: SparkSession, data_dir: str, policy: PayPolicy = DEFAULT
     return costing.visits.select(
         *_VISIT, "shift_id", "row_cost", "labour_profit_per_job", "parts_profit_per_job", "profit_per_job"
     )
-
-
-def _visits_with_roles(inputs: Inputs, policy: PayPolicy) -> DataFrame:
-    return with_roles(with_standing(walk_timelines(inputs.visits, policy), inputs.roster))

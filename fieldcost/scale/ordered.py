@@ -1,37 +1,20 @@
-"""Ordered window calculations over groups of any size.
+"""Calculations along an order, in a form that can be carried from one slice of rows to the next."""
 
-A plain window sorts each group in one task, which stalls when a single file, engineer or job
-holds much of the table. `scan_in_order` cuts such groups into slices of neighbouring rows,
-runs the window within each slice, and carries one summary value from slice to slice.
-"""
-
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fieldcost.functions.columns import ColumnOrName, as_column, or_zero
-from fieldcost.scale.joins import look_up
-from fieldcost.scale.staging import stage
-
-# Session settings. Groups are cut into slices of at least about SLICE_ROWS rows. An input
-# estimated at no more than SMALL_BYTES fits any task, so it is not searched for large groups.
-SLICE_ROWS = "spark.fieldcost.sliceRows"
-SMALL_BYTES = "spark.fieldcost.smallInputBytes"
-_DEFAULTS = {SLICE_ROWS: 50_000, SMALL_BYTES: 4 << 20}
-
-# Bounds the fences and slice summaries that are sent to every task. Slices grow beyond it.
-MAX_FENCES = 16_384
-_SAMPLES_PER_SLICE = 16
 
 
 @dataclass(frozen=True)
-class Step:
+class Running:
     """One calculation along the order.
 
-    `across` is the window function. It runs over the rows of a slice, and again over the
-    `summary` of each slice in the group; `combine` makes the answer out of the two results.
+    `across` is the window function. Where a group is cut into slices, it runs over the rows of
+    each slice and again over the slices' `summary` values, and `combine` joins the two results.
     """
 
     value: Column
@@ -40,148 +23,38 @@ class Step:
     combine: Callable[[Column, Column], Column] = F.coalesce
 
 
-def previous_row(*columns: ColumnOrName) -> Step:
+def previous_row(*columns: ColumnOrName) -> Running:
     """A struct of the columns of the row before; null on a group's first row."""
-    return Step(F.struct(*columns), lambda value, window: F.lag(value).over(window), F.max_by)
+    return Running(F.struct(*columns), lambda value, window: F.lag(value).over(window), F.max_by)
 
 
-def next_row(*columns: ColumnOrName) -> Step:
+def next_row(*columns: ColumnOrName) -> Running:
     """A struct of the columns of the row after; null on a group's last row."""
-    return Step(F.struct(*columns), lambda value, window: F.lead(value).over(window), F.min_by)
+    return Running(F.struct(*columns), lambda value, window: F.lead(value).over(window), F.min_by)
 
 
-def last_known_before(column: ColumnOrName) -> Step:
+def last_known_before(column: ColumnOrName) -> Running:
     """The nearest non-null value on an earlier row, else null."""
-    return Step(
+    return Running(
         as_column(column),
         lambda value, window: F.last(value, ignorenulls=True).over(_earlier(window)),
-        lambda value, place: F.max_by(value, F.when(value.isNotNull(), place)),
+        lambda value, rank: F.max_by(value, F.when(value.isNotNull(), rank)),
     )
 
 
-def total_before(column: ColumnOrName) -> Step:
-    """The sum over all earlier rows; 0 on a group's first row."""
-    return Step(
+def total_before(column: ColumnOrName, start: int = 0) -> Running:
+    """`start` plus the sum over all earlier rows."""
+    return Running(
         as_column(column),
-        lambda value, window: or_zero(F.sum(value).over(_earlier(window))),
-        lambda value, place: F.sum(value),
-        lambda within, carried: within + or_zero(carried),
+        lambda value, window: or_zero(F.sum(value).over(_earlier(window))) + start,
+        lambda value, rank: F.sum(value),
+        lambda within, carried: within + or_zero(carried - start),
     )
 
 
-def position() -> Step:
+def position() -> Running:
     """The row's number in its group, from 1."""
-    return Step(
-        F.lit(1),
-        lambda value, window: or_zero(F.sum(value).over(_earlier(window))) + 1,
-        lambda value, place: F.sum(value),
-        lambda within, carried: within + or_zero(carried - 1),
-    )
-
-
-def scan_in_order(
-    rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], **steps: Step
-) -> DataFrame:
-    """Add a column for each step, worked out within the `by` groups in ascending `order`.
-
-    `order` must leave no ties within a group. An empty `by` makes the whole table one group.
-    A large input is read up to three times, twice for a few columns only, so stage it first if
-    it is costly to compute.
-    """
-    order = [as_column(key) for key in order]
-    group = F.struct(*(by or [F.lit(0)]))
-    rank = F.struct(*[key.alias(f"key_{index}") for index, key in enumerate(order)])
-    place = F.struct(group.alias("group"), rank.alias("rank"))
-
-    fences = None if _is_small(rows) else _choose_fences(rows.select(place.alias("place")))
-    if fences is None:
-        window = Window.partitionBy(*by).orderBy(*order)
-        return rows.withColumns({name: s.across(s.value, window) for name, s in steps.items()})
-
-    sliced = fences.assign_slices(rows.withColumn("_place", place))
-    summaries = (
-        sliced.where(fences.cuts_group())
-        .groupBy(*by, "_slice")
-        .agg(*[s.summary(s.value, rank).alias(name) for name, s in steps.items()])
-    )
-    slice_order = Window.partitionBy(*by).orderBy("_slice")
-    carried = summaries.select(
-        *by,
-        "_slice",
-        F.struct(*[s.across(F.col(n), slice_order).alias(n) for n, s in steps.items()]).alias(
-            "_carried"
-        ),
-    )
-    row_order = Window.partitionBy(*by, "_slice").orderBy(*order)
-    within = sliced.drop("_place").withColumns(
-        {name: s.across(s.value, row_order) for name, s in steps.items()}
-    )
-    # Each fence borders two slices, so `carried` has at most 2 * MAX_FENCES rows.
-    return (
-        look_up(within, F.broadcast(carried), [*by, "_slice"])
-        .withColumns({n: s.combine(F.col(n), F.col(f"_carried.{n}")) for n, s in steps.items()})
-        .drop("_slice", "_carried")
-    )
-
-
-@dataclass(frozen=True)
-class _Fences:
-    """The sorted places at which large groups are cut, as an array of `count` elements."""
-
-    places: Column
-    count: int
-
-    def assign_slices(self, rows: DataFrame) -> DataFrame:
-        """Add `_slice`, the number of fences up to the row's `_place`, by binary search."""
-        rows = rows.withColumn("_slice", F.lit(0))
-        for bit in reversed(range(self.count.bit_length())):
-            further = F.col("_slice") + (1 << bit)
-            passed = F.get(self.places, further - 1) <= F.col("_place")
-            rows = rows.withColumn("_slice", F.when(passed, further).otherwise(F.col("_slice")))
-        return rows
-
-    def cuts_group(self) -> Column:
-        """Whether a fence on either side of the row's slice lies in the row's own group."""
-        below, above = (F.get(self.places, F.col("_slice") + offset) for offset in (-1, 0))
-        group = F.col("_place.group")
-        return below["group"].eqNullSafe(group) | above["group"].eqNullSafe(group)
-
-
-def _choose_fences(places: DataFrame) -> _Fences | None:
-    """Fence off every few sampled rows of each group; None if no group is that large.
-
-    The sample only decides where the cuts fall. Any cuts give the same results.
-    """
-    spark = places.sparkSession
-    rate = min(1.0, _SAMPLES_PER_SLICE / _setting(places, SLICE_ROWS))
-    sample = stage(places.sample(rate, seed=1))
-
-    tasks = max(
-        int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
-    )
-    wanted = min(4 * tasks, MAX_FENCES // 2) * _SAMPLES_PER_SLICE
-    thinned = sample.sample(min(1.0, wanted / max(sample.count(), 1)), seed=2)
-    number = F.row_number().over(Window.partitionBy("place.group").orderBy("place.rank"))
-    fences = stage(
-        thinned.withColumn("number", number)
-        .where(F.col("number") % _SAMPLES_PER_SLICE == 0)
-        .select("place")
-        .limit(MAX_FENCES)
-    )
-    count = fences.count()
-    if count == 0:
-        return None
-    return _Fences(fences.agg(F.sort_array(F.collect_list("place"))).scalar(), count)
-
-
-def _is_small(rows: DataFrame) -> bool:
-    """Judge by the size estimate that Spark itself chooses broadcast joins by."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= _setting(rows, SMALL_BYTES)
-
-
-def _setting(rows: DataFrame, name: str) -> int:
-    return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))
+    return total_before(F.lit(1), start=1)
 
 
 def _earlier(window: WindowSpec) -> WindowSpec:

@@ -5,6 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fieldcost.scale.skew import is_small
 from fieldcost.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -28,6 +29,11 @@ def stage(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def stage_if_large(rows: DataFrame) -> DataFrame:
+    """Stage costly rows that are about to be searched for hot groups. Small ones never are."""
+    return rows if is_small(rows) else stage(rows)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
