@@ -66,19 +66,10 @@ def prorate(amount: ColumnOrName, part: ColumnOrName, whole: ColumnOrName) -> Co
     """
     amount, part, whole = as_column(amount), as_column(part), as_column(whole)
     estimate = amount * 100 * part / whole
-    half = F.rint(estimate - 0.5) + 0.5
-    product = amount.try_cast(_EXACT_AMOUNT) * part.try_cast("decimal(12,0)")
-    product_at_half = (
-        (half / 100).try_cast("decimal(16,3)") * whole.cast("decimal(19,0)")
-    ).try_cast("decimal(38,15)")
-    settled = (
-        F.when(F.abs(estimate - half) > 1e-3, estimate)
-        .when(product == product_at_half, half)
-        .when(product > product_at_half, half + 0.5)
-        .when(product < product_at_half, half - 0.5)
-        .otherwise(estimate)
-    )
-    return pounds(F.rint(settled))
+    nearest = F.rint(estimate)
+    exact = F.bround(amount.try_cast(_EXACT_AMOUNT) * part.try_cast("decimal(12,0)") / whole, 2)
+    too_close_to_call = F.abs(estimate - nearest) > 0.499
+    return F.coalesce(F.when(too_close_to_call, exact.cast("double")), pounds(nearest))
 
 
 def round_money(amount: ColumnOrName) -> Column:
@@ -89,12 +80,9 @@ def round_money(amount: ColumnOrName) -> Column:
 def exact_difference(left: ColumnOrName, right: ColumnOrName) -> Column:
     """left - right as decimals would give it, unrounded."""
     left, right = as_column(left), as_column(right)
-    left_pence, right_pence = pence(left), pence(right)
-    in_whole_pence = (left_pence / 100 == left) & (right_pence / 100 == right)
-    in_decimals = (left.try_cast(_EXACT_AMOUNT) - right.try_cast(_EXACT_AMOUNT)).cast("double")
-    return F.when(in_whole_pence, pounds(left_pence - right_pence)).otherwise(
-        F.coalesce(in_decimals, left - right)
-    )
+    has_fractions = (pence(left) / 100 != left) | (pence(right) / 100 != right)
+    exact = (left.try_cast(_EXACT_AMOUNT) - right.try_cast(_EXACT_AMOUNT)).cast("double")
+    return F.coalesce(F.when(has_fractions, exact), pounds(pence(left - right)))
 
 
 def sum_money(amount: ColumnOrName) -> Column:

@@ -4,11 +4,13 @@ Where a file's columns lie, and which steps its header allows, is worked out onc
 travels with its records as data. So one job costs all files, however many layouts they have.
 """
 
-from collections.abc import Mapping
+import json
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldcost.functions.columns import or_zero
 from fieldcost.functions.text import strip
 from fieldcost.inbox.routing import reportable_files
 from fieldcost.operators.layout import PARTS_REPORT, VISIT_REPORT, ReportColumn
@@ -27,20 +29,20 @@ def visit_layouts(routed: DataFrame) -> DataFrame:
     column that the file's report has, and `extra_places` are those of the unknown columns.
     """
     has_shifts = F.col("verdict") == "accepted"
-
-    def is_shown(column: ReportColumn) -> Column:
-        if column.name in VISIT_HEADERS:
-            return F.array_contains("header", column.header)
-        return F.lit(True) if column.standard else has_shifts
-
-    derived = [column for column in VISIT_REPORT if column.name not in VISIT_HEADERS]
-    replaced = F.when(has_shifts, F.lit([c.header for c in derived])).otherwise(
-        F.lit([c.header for c in derived if c.standard])
-    )
+    measures = [column for column in VISIT_REPORT if column.name not in VISIT_HEADERS]
+    standard = [column for column in measures if column.standard]
+    measures_shown = F.when(has_shifts, _bits(measures)).otherwise(_bits(standard))
+    replaced = F.when(has_shifts, _texts(c.header for c in measures)).otherwise(_texts(c.header for c in standard))
     unknown = F.array_except(F.sequence(F.lit(1), F.array_size("header")), "places")
     return (
         reportable_files(routed, "visits")
-        .withColumns({"places": _places(VISIT_HEADERS), "shown": _bits(map(is_shown, VISIT_REPORT))})
+        .withColumns(
+            {
+                "places": _places(VISIT_HEADERS),
+                "shown": _shown(VISIT_REPORT, VISIT_HEADERS) + measures_shown,
+                "has_agreed_price": F.array_contains("header", VISIT_HEADERS["job_ref_1"]),
+            }
+        )
         .withColumn(
             "extra_places",
             F.filter(unknown, lambda at: ~F.array_contains(replaced, F.element_at("header", at))),
@@ -51,11 +53,10 @@ def visit_layouts(routed: DataFrame) -> DataFrame:
 def parts_layouts(routed: DataFrame) -> DataFrame:
     """Like `visit_layouts`, for parts files. Their headers are trimmed, and unknown ones dropped."""
     exported_as = {TYPED_NAMES.get(name, name): header for name, header in PART_HEADERS.items()}
-    shown = _bits(F.array_contains("header", exported_as[column.name]) for column in PARTS_REPORT)
     return (
         reportable_files(routed, "parts")
         .withColumn("header", F.transform("header", lambda name: strip(name)))
-        .withColumns({"places": _places(PART_HEADERS), "shown": shown})
+        .withColumns({"places": _places(PART_HEADERS), "shown": _shown(PARTS_REPORT, exported_as)})
     )
 
 
@@ -70,14 +71,10 @@ def visit_report_of_files(
 
     Rows also carry their file's `shown`, and the cells of its unknown columns as `extras`.
     """
-    records = scan.records(layouts.select("file_name", "modified_at", "places", "shown", "extra_places", "header"))
+    carry = ["shown", "has_agreed_price"]
+    records = scan.records(layouts, "modified_at", "places", "extra_places", *carry)
     extras = F.transform("extra_places", lambda at: cell_value(F.try_element_at("cells", at)))
-    lines = records.select(
-        *_bound_columns(VISIT_HEADERS),
-        "shown",
-        extras.alias("extras"),
-        F.array_contains("header", VISIT_HEADERS["job_ref_1"]).alias("has_agreed_price"),
-    )
+    lines = records.select(*_bound_columns(VISIT_HEADERS), extras.alias("extras"), *carry)
     has_total = shows(VISIT_REPORT, "total_sell")
     has_shifts = shows(VISIT_REPORT, "pay_month")
     steps = Steps(
@@ -86,13 +83,12 @@ def visit_report_of_files(
         sharing=has_total & has_shifts & shows(VISIT_REPORT, "job_number"),
         shifts=has_shifts,
     )
-    carry = ["shown", "extras", "has_agreed_price"]
-    return build_visit_report(lines, roster, rate_changes, policy, steps, carry).drop("has_agreed_price")
+    return build_visit_report(lines, roster, rate_changes, policy, steps, [*carry, "extras"])
 
 
 def parts_report_of_files(scan: CsvScan, layouts: DataFrame) -> DataFrame:
     """Each file's parts report, with its `shown`. A price whose column is absent is null, not 0."""
-    records = scan.records(layouts.select("file_name", "modified_at", "places", "shown"))
+    records = scan.records(layouts, "modified_at", "places", "shown")
     report = build_parts_report(records.select(*_bound_columns(PART_HEADERS), "shown"))
     return report.withColumns(
         {name: F.when(shows(PARTS_REPORT, name), F.col(name)) for name in ("part_cost", "part_sell")}
@@ -105,14 +101,25 @@ def shows(report: tuple[ReportColumn, ...], name: str) -> Column:
     return F.expr(f"getbit(shown, {bit}) = 1")
 
 
-def _bits(conditions) -> Column:
-    return sum(F.shiftleft(met.cast("long"), bit) for bit, met in enumerate(conditions))
+def _shown(report: tuple[ReportColumn, ...], exported_as: Mapping[str, str]) -> Column:
+    """The bits of the exported report columns that are in the file's header."""
+    bit_of = {exported_as[c.name]: 1 << bit for bit, c in enumerate(report) if c.name in exported_as}
+    bits = F.from_json(F.lit(json.dumps(bit_of)), "map<string, bigint>")
+    return F.aggregate(F.array_distinct("header"), F.lit(0).cast("long"), lambda total, name: total + or_zero(bits[name]))
+
+
+def _bits(columns: Iterable[ReportColumn]) -> int:
+    return sum(1 << VISIT_REPORT.index(column) for column in columns)
+
+
+def _texts(values: Iterable[str]) -> Column:
+    return F.lit(list(values))
 
 
 def _places(headers: Mapping[str, str]) -> Column:
     """Where each header first occurs, counting from 1; 0 if it is absent."""
     return F.transform(
-        F.lit(list(headers.values())), lambda name: F.array_position("header", name).cast("int")
+        _texts(headers.values()), lambda name: F.array_position("header", name).cast("int")
     )
 
 

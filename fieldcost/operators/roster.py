@@ -52,27 +52,7 @@ def rate_periods(roster: DataFrame, rate_changes: DataFrame) -> DataFrame:
     Period 0 has the roster's rates. Of two changes on one date, the one entered last wins. A
     missing weekday rate is 0, and a missing weekend rate is the weekday rate.
     """
-    changes = last_per_key(_named(rate_changes), ["worker", "effective_on"], ["change_id"]).select(
-        "worker",
-        F.col("effective_on").alias("valid_from"),
-        *[_finite(rate).alias(rate) for rate in _RATES],
-    )
-    opening = (
-        roster.select("worker", *_RATES)
-        .unionByName(_named(rate_changes).select("worker"), allowMissingColumns=True)
-        .groupBy("worker")
-        .agg(*[F.max(rate).alias(rate) for rate in _RATES])
-    )
-    # A worker has at most one period per date, so the calendar bounds this window.
-    in_order = Window.partitionBy("worker").orderBy(F.asc_nulls_first("valid_from"))
-    return opening.unionByName(changes, allowMissingColumns=True).select(
-        "worker",
-        (F.row_number().over(in_order) - 1).alias("period_no"),
-        "valid_from",
-        F.lead("valid_from").over(in_order).alias("valid_to"),
-        or_zero("weekday_rate").alias("weekday_rate"),
-        F.coalesce("weekend_rate", or_zero("weekday_rate")).alias("weekend_rate"),
-    )
+    return _terms_over_time(roster, rate_changes).select("worker", "period_no", "valid_from", "valid_to", *_RATES)
 
 
 def with_standing(rows: DataFrame, roster: DataFrame) -> DataFrame:
@@ -99,13 +79,7 @@ def with_pay_terms(shifts: DataFrame, roster: DataFrame, rate_changes: DataFrame
     `rate_from` is the date of the change behind that rate, and `base_rate` what the rate would
     be without any change. An undated shift is paid at the opening weekday rate.
     """
-    listed = roster.select(
-        "worker",
-        *_STANDING,
-        F.col("weekday_rate").alias("_base_weekday"),
-        F.coalesce("weekend_rate", "weekday_rate").alias("_base_weekend"),
-    )
-    terms = rate_periods(roster, rate_changes).join(listed, "worker", "left")
+    terms = _terms_over_time(roster, rate_changes)
     day = F.to_date("shift_start")
     has_begun = F.col("valid_from").isNull() | (F.col("valid_from") <= day)
     has_ended = or_false(F.col("valid_to") <= day)
@@ -147,6 +121,40 @@ def assisting_on(day: ColumnOrName) -> Column:
     return F.col("is_assistant") & ~or_false(as_column(day) >= F.col("promoted_on"))
 
 
+def _terms_over_time(roster: DataFrame, rate_changes: DataFrame) -> DataFrame:
+    """The rate periods, each with the worker's standing and opening rates as well."""
+    # Every change also stands for a blank opening period, which a roster entry then outranks.
+    dates = F.explode(F.array(F.lit(None), "effective_on"))
+    changes = _named(rate_changes).withColumn("valid_from", dates).select(
+        "worker",
+        "valid_from",
+        "change_id",
+        *[F.when(F.isnotnull("valid_from"), _finite(rate)).alias(rate) for rate in _RATES],
+    )
+    listed = roster.select("worker", "entries", *_RATES, F.struct(*_STANDING).alias("standing"))
+    entries = listed.unionByName(changes, allowMissingColumns=True)
+    weekday = or_zero("weekday_rate")
+    weekend = F.coalesce("weekend_rate", weekday)
+    # A worker has at most one period per date, so the calendar bounds this window.
+    in_order = Window.partitionBy("worker").orderBy(F.asc_nulls_first("valid_from"))
+    return (
+        last_per_key(entries, ["worker", "valid_from"], ["entries", "change_id"])
+        .select(
+            "worker",
+            (F.row_number().over(in_order) - 1).alias("period_no"),
+            "valid_from",
+            F.lead("valid_from").over(in_order).alias("valid_to"),
+            weekday.alias("weekday_rate"),
+            weekend.alias("weekend_rate"),
+            F.first(weekday).over(in_order).alias("_base_weekday"),
+            F.first(weekend).over(in_order).alias("_base_weekend"),
+            F.first("standing").over(in_order).alias("standing"),
+        )
+        .select("*", "standing.*")
+        .drop("standing")
+    )
+
+
 def _rate_of_the_day(weekday_rate: str, weekend_rate: str) -> Column:
     return or_zero(F.when(F.col("weekend"), F.col(weekend_rate)).otherwise(F.col(weekday_rate)))
 

@@ -10,7 +10,7 @@ from fieldcost.operators.cleaning import clean_visits
 from fieldcost.operators.history import part_history, visit_history
 from fieldcost.operators.roster import load_roster
 from fieldcost.scale.staging import stage_if_large
-from fieldcost.sources.tables import read_table
+from fieldcost.sources.tables import read_lines, read_table
 
 
 @dataclass(frozen=True)
@@ -23,12 +23,12 @@ class Inputs:
     @cached_property
     def visit_lines(self) -> DataFrame:
         """The raw lines of the visit exports."""
-        return read_table(self.spark, self.data_dir, "visit_rows")
+        return read_lines(self.spark, self.data_dir, "visit_rows")
 
     @cached_property
     def part_lines(self) -> DataFrame:
         """The raw lines of the parts exports."""
-        return read_table(self.spark, self.data_dir, "part_lines")
+        return read_lines(self.spark, self.data_dir, "part_lines")
 
     @cached_property
     def roster(self) -> DataFrame:

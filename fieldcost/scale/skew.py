@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from fieldcost.functions.columns import ColumnOrName
 
-# Session settings. A group of fewer than HOT_ROWS rows is never split. An input estimated at no
-# more than SMALL_BYTES fits any task whole, so it is not searched for hot groups.
+# Session settings. A group of fewer than HOT_ROWS rows is never split. Inputs of no more
+# than SMALL_BYTES on disk are not searched for hot groups.
 HOT_ROWS = "spark.fieldcost.hotGroupRows"
 SMALL_BYTES = "spark.fieldcost.smallInputBytes"
-_DEFAULTS = {HOT_ROWS: 50_000, SMALL_BYTES: 8 << 20}
+_DEFAULTS = {HOT_ROWS: 50_000, SMALL_BYTES: 16 << 20}
 
 _SAMPLES_PER_HOT_GROUP = 50
 _MOST_TASKS = 8192
@@ -62,9 +62,13 @@ def one_in(stride: int, *identity: ColumnOrName) -> Column:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether the rows fit one task, by the estimate that Spark chooses broadcast joins by."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= _setting(rows, SMALL_BYTES)
+    """Whether all the tables that the rows come from would together fit one task with ease.
+
+    Sources of unknown size count as large.
+    """
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (sources.apply(n).computeStats().sizeInBytes() for n in range(sources.size()))
+    return sum(int(str(size)) for size in sizes) <= _setting(rows, SMALL_BYTES)
 
 
 def _setting(rows: DataFrame, name: str) -> int:

@@ -28,25 +28,25 @@ class CsvScan:
     """
 
     files: DataFrame
-    _blocks: DataFrame
     _records: DataFrame
 
-    def records(self, files: DataFrame) -> DataFrame:
+    def records(self, files: DataFrame, *columns: str) -> DataFrame:
         """The `record_no` and raw `cells` of the data records of some readable files.
 
-        `files` has a `file_name`; its other columns are copied to each record.
+        `files` are rows of `self.files`, perhaps with added columns. Those named in `columns`
+        are copied to each record.
         """
-        blocks = self._blocks.join(files, "file_name")
+        blocks = files.select("file_name", *columns, F.inline("blocks"))
         return (
             look_up(self._records, blocks, _BLOCK, "inner")
             .withColumn("record_no", F.col("records_before") + F.col("number"))
             .where(F.col("record_no") > 0)
-            .select(*files.columns, "record_no", "cells")
+            .select("file_name", *columns, "record_no", "cells")
         )
 
     def cells(self) -> DataFrame:
         """One row for each data record and header column of the readable files."""
-        records = self.records(self.files.where(F.isnull("problem")).select("file_name", "header"))
+        records = self.records(self.files.where(F.isnull("problem")), "header")
         bound = F.posexplode(F.arrays_zip("header", "cells")).alias("index", "pair")
         return records.select("file_name", "record_no", bound).select(
             "file_name",
@@ -63,15 +63,19 @@ def scan_csv_files(listing: DataFrame, folder: str, block_bytes: int = BLOCK_BYT
     read = partial(file_tasks.read_records, location=folder)
     records = stage(in_tasks(spread(blocks, *_BLOCK), read, file_tasks.RECORDS))
 
-    counts = records.groupBy(*_BLOCK).agg(
-        F.count("cells").alias("records"), F.max(F.array_size("cells")).alias("widest")
-    )
-    blocks = counts.join(records.where(F.col("number") == 0), _BLOCK)
-    contents = blocks.groupBy("file_name").agg(
-        F.min_by("cells", "block").alias("header"),
-        (F.sum("records") - 1).alias("records"),
-        F.max("widest").alias("widest"),
-        F.min("problem").alias("problem"),
+    # Each block's first row also sums the block up, so the other records are not read again here.
+    records_before = or_zero(F.sum("records").over(_earlier_blocks()))
+    contents = (
+        records.where(F.col("number") == 0)
+        .withColumn("records_before", records_before)
+        .groupBy("file_name")
+        .agg(
+            F.min_by("cells", "block").alias("header"),
+            (F.sum("records") - 1).alias("records"),
+            F.max("widest").alias("widest"),
+            F.min("problem").alias("problem"),
+            F.collect_list(F.struct("block", "records_before")).alias("blocks"),
+        )
     )
     problem = (
         F.when(~is_csv(), "not a CSV file")
@@ -85,8 +89,7 @@ def scan_csv_files(listing: DataFrame, folder: str, block_bytes: int = BLOCK_BYT
         .withColumns({n: F.when(F.isnull("problem"), F.col(n)) for n in ("header", "records")})
         .drop("widest")
     )
-    offsets = counts.select(*_BLOCK, or_zero(F.sum("records").over(_earlier_blocks())).alias("records_before"))
-    return CsvScan(stage(files), offsets, records.drop("problem"))
+    return CsvScan(stage(files), records.select(*_BLOCK, "number", "cells"))
 
 
 def is_csv() -> Column:
@@ -117,6 +120,8 @@ def _with_quote_state(blocks: DataFrame, folder: str) -> DataFrame:
     state is then the last settled one, flipped once for each flipping block since.
     """
     followed = blocks.where(F.col("end") < F.col("size"))
+    if followed.isEmpty():
+        return blocks.withColumn("in_quotes", F.lit(False))
     probe = partial(file_tasks.find_quote_states, location=folder)
     states = in_tasks(spread(followed, *_BLOCK), probe, file_tasks.QUOTE_STATES)
 

@@ -31,6 +31,15 @@ _CLOSED = re.compile(rb'(?:[^"]++|(?<![^,\n])"[^"]*+(?:""[^"]*+)*+"|(?<=[^,\n])"
 _LONE_CR = re.compile(r"\r(?!\n)")
 _HIDDEN_CR = chr(0xDC0D)
 _LONGEST_CELL = 2**31 - 1
+_RECORDS_PER_BATCH = 10_000
+# Errors that are the file's own. Any other fails the task, so that Spark tries it again.
+_PROBLEMS = {
+    EOFError: "unclosed quote",
+    csv.Error: "unclosed quote",
+    UnicodeDecodeError: "not UTF-8",
+    FileNotFoundError: "gone before it could be read",
+    PermissionError: "no permission to read",
+}
 
 QUOTE_STATES = pa.schema(
     {"file_name": pa.string(), "block": pa.int64(), "opens": pa.bool_(), "stays_open": pa.bool_()}
@@ -41,6 +50,8 @@ RECORDS = pa.schema(
         "block": pa.int64(),
         "number": pa.int64(),
         "cells": pa.list_(pa.string()),
+        "records": pa.int64(),
+        "widest": pa.int64(),
         "problem": pa.string(),
     }
 )
@@ -99,7 +110,7 @@ def find_quote_states(blocks: Batches, location: str) -> Batches:
             with folder.open(block["file_name"]) as stream:
                 end = _seek_line(stream, block["end"])
                 text = stream.read(end - _seek_line(stream, block["start"]))
-        except OSError:
+        except (FileNotFoundError, PermissionError):
             # The failure is reported when the block's records are read.
             text = b""
         states = {"opens": not _CLOSED.fullmatch(text), "stays_open": not _CLOSED.fullmatch(b'"' + text)}
@@ -107,7 +118,10 @@ def find_quote_states(blocks: Batches, location: str) -> Batches:
 
 
 def read_records(blocks: Batches, location: str) -> Batches:
-    """The records that begin in each block, numbered from 0, or one row naming its problem."""
+    """The records that begin in each block, numbered from 0, or one row naming its problem.
+
+    Each row also tells how many `records` its block has, and the cell count of the `widest`.
+    """
     csv.field_size_limit(_LONGEST_CELL)
     folder = SharedFolder(location)
     for block in _rows(blocks):
@@ -115,17 +129,18 @@ def read_records(blocks: Batches, location: str) -> Batches:
         try:
             with folder.open(block["file_name"]) as stream:
                 records = _parse_block(stream, block["start"], block["end"], block["in_quotes"])
-        except EOFError:
-            records, problem = [None], "unclosed quote"
-        except UnicodeDecodeError:
-            records, problem = [None], "not UTF-8"
-        except (FileNotFoundError, PermissionError):
-            records, problem = [None], "cannot be opened"
-        count = len(records)
-        yield from pa.table(
-            [[block["file_name"]] * count, [block["block"]] * count, range(count), records, [problem] * count],
-            schema=RECORDS,
-        ).to_batches(10_000)
+        except tuple(_PROBLEMS) as error:
+            records, problem = [[]], _PROBLEMS[type(error)]
+        summary = {
+            "file_name": block["file_name"],
+            "block": block["block"],
+            "records": len(records),
+            "widest": max(map(len, records), default=0),
+            "problem": problem,
+        }
+        columns = {name: [value] * len(records) for name, value in summary.items()}
+        columns.update(number=range(len(records)), cells=records)
+        yield from pa.table(columns, RECORDS).to_batches(_RECORDS_PER_BATCH)
 
 
 def write_files(pieces: Batches, locations: Sequence[str]) -> Batches:

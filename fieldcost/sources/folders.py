@@ -55,3 +55,15 @@ class Folder:
 
     def _child(self, name: str):
         return self._new_path(self._location, name)
+
+
+def row_group_sizes(spark: SparkSession, uri: str) -> list[int]:
+    """The number of rows in each row group of a Parquet file, from its footer."""
+    java, parquet = spark._jvm, spark._jvm.org.apache.parquet.hadoop
+    path = java.org.apache.hadoop.fs.Path(java.java.net.URI(uri))
+    file = parquet.util.HadoopInputFile.fromPath(path, spark._jsc.hadoopConfiguration())
+    reader = parquet.ParquetFileReader.open(file)
+    try:
+        return [group.getRowCount() for group in reader.getRowGroups()]
+    finally:
+        reader.close()

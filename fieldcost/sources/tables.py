@@ -4,15 +4,33 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldcost.sources.folders import Folder
+from fieldcost.sources.folders import Folder, row_group_sizes
 from fieldcost.sources.schemas import TABLE_COLUMNS
 
+_LEAST_LINES_PER_TASK = 10_000
+
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read `<data_dir>/<table>.parquet`, a file or a folder."""
     return conform(spark.read.parquet(_table_path(data_dir, table)), table)
 
 
+def read_lines(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Read a table of export lines, so that their text can be parsed on all cores.
+
+    A Parquet row group is read by one task, and parsing costs several times more than reading.
+    So the lines are dealt out again if, and only if, there are too few row groups to go round.
+    """
+    lines = read_table(spark, data_dir, table)
+    cores = spark.sparkContext.defaultParallelism
+    files = lines.inputFiles()
+    if len(files) >= cores / 2:
+        return lines
+    row_groups = [rows for file in files for rows in row_group_sizes(spark, file)]
+    tasks = min(cores, sum(row_groups) // _LEAST_LINES_PER_TASK)
+    return lines.repartition(tasks, "row_id") if tasks > 2 * len(row_groups) else lines
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, table: str, files_per_batch: int = 10_000
 ) -> DataFrame:
