@@ -1,6 +1,9 @@
 """The firm's pay, overhead and bonus constants."""
 
+import json
 from dataclasses import dataclass
+from pathlib import Path
+from typing import Self
 
 
 @dataclass(frozen=True)
@@ -39,5 +42,13 @@ class PayPolicy:
     # Pairs of the least combined margin, in percent, and the bonus it earns.
     bonus_tiers: tuple[tuple[float, int], ...] = ((25, 20), (35, 50), (50, 100))
 
+    @classmethod
+    def from_file(cls, path: str) -> Self:
+        """Read the settings that differ from the defaults from a JSON object."""
+        changes = json.loads(Path(path).read_text(encoding="utf-8"))
+        if "bonus_tiers" in changes:
+            changes["bonus_tiers"] = tuple(map(tuple, changes["bonus_tiers"]))
+        return cls(**changes)
+
 
 DEFAULT_POLICY = PayPolicy()
