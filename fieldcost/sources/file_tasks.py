@@ -192,13 +192,13 @@ def _chunks(pieces: Batches) -> Iterator[tuple[str, pa.Buffer]]:
 
 def _seek_line(stream: BufferedReader, offset: int) -> int:
     """Go to the first line that starts at or after `offset`, and return its position."""
+    stream.seek(0)
+    mark = len(_BYTE_ORDER_MARK)
+    if offset <= mark and stream.read(mark) == _BYTE_ORDER_MARK:
+        return mark
+    stream.seek(max(offset - 1, 0))
     if offset > 0:
-        stream.seek(offset - 1)
         stream.readline()
-    else:
-        stream.seek(0)
-        if stream.read(len(_BYTE_ORDER_MARK)) != _BYTE_ORDER_MARK:
-            stream.seek(0)
     return stream.tell()
 
 
