@@ -15,7 +15,7 @@ from fieldcost.inbox.reports import (
 from fieldcost.operators.layout import PARTS_REPORT, VISIT_REPORT, VISIT_REPORT_MAIN, ReportColumn
 from fieldcost.scale.joins import look_up
 from fieldcost.settings import DEFAULT_POLICY, PayPolicy
-from fieldcost.sources.csv_exports import CsvScan, scan_csv_files
+from fieldcost.sources.csv_exports import CsvScan, describe_csv_files
 from fieldcost.sources.files import write_files
 
 # A longer report continues in further files, so that a spreadsheet can open each of them and no
@@ -44,19 +44,19 @@ def report_lines(
 
 
 def paginate(headers: DataFrame, lines: DataFrame, page_lines: int = PAGE_LINES) -> DataFrame:
-    """The lines of each published file, named in `report_name`, with its header as line 0."""
+    """The lines of each published file, named in `published_as`, with its header as line 0."""
     page = F.ceil(F.col("line_no") / page_lines)
     page_name = F.when(
-        page > 1, F.regexp_replace("report_name", r"\.csv\z", F.format_string("_page%06d.csv", page))
-    ).otherwise(F.col("report_name"))
-    columns = ["file_name", "report_name", "line_no", "csv_line"]
+        page > 1, F.regexp_replace("published_as", r"\.csv\z", F.format_string("_page%06d.csv", page))
+    ).otherwise(F.col("published_as"))
+    columns = ["file_name", "published_as", "line_no", "csv_line"]
     first_headers = headers.withColumns({"line_no": F.lit(0), "csv_line": F.col("header")})
     opens_page = (page > 1) & ((F.col("line_no") - 1) % page_lines == 0)
     line = F.struct("line_no", "csv_line")
     header = F.struct(F.lit(0).cast("long").alias("line_no"), F.col("header").alias("csv_line"))
     body = look_up(lines, headers, ["file_name"], "inner").select(
         "file_name",
-        page_name.alias("report_name"),
+        page_name.alias("published_as"),
         F.inline(F.when(opens_page, F.array(header, line)).otherwise(F.array(line))),
     )
     return first_headers.select(*columns).unionByName(body)
@@ -65,7 +65,7 @@ def paginate(headers: DataFrame, lines: DataFrame, page_lines: int = PAGE_LINES)
 def publish(pages: DataFrame, destinations: Sequence[str]) -> DataFrame:
     """Write the paginated reports to every destination, creating it; list the files written."""
     pieces = pages.select(
-        F.col("report_name").alias("file_name"),
+        F.col("published_as").alias("file_name"),
         F.col("line_no").alias("piece_no"),
         F.concat("csv_line", F.lit("\n")).alias("text"),
     )
@@ -74,14 +74,14 @@ def publish(pages: DataFrame, destinations: Sequence[str]) -> DataFrame:
 
 def count_published(written: DataFrame, destination: str) -> DataFrame:
     """Read the written files back from one destination, and count each report's data `records`."""
-    report_name = F.regexp_replace("file_name", _PAGE_SUFFIX, "").alias("report_name")
-    found = scan_csv_files(written, destination).files
-    return found.groupBy(report_name).agg(F.sum("records").alias("records"))
+    published_as = F.regexp_replace("file_name", _PAGE_SUFFIX, "").alias("published_as")
+    found = describe_csv_files(written, destination)
+    return found.groupBy(published_as).agg(F.sum("records").alias("records"))
 
 
 def _headers(layouts: DataFrame, columns: tuple[ReportColumn, ...], extras: Column | None = None) -> DataFrame:
     header = _join_cells(columns, lambda column: F.lit(column.header), extras)
-    return layouts.select("file_name", "report_name", header.alias("header"))
+    return layouts.select("file_name", "published_as", header.alias("header"))
 
 
 def _lines(report: DataFrame, columns: tuple[ReportColumn, ...], extras: Column | None = None) -> DataFrame:

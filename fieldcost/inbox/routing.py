@@ -1,6 +1,6 @@
 """Deciding what each waiting file is, and how far it can be costed."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldcost.sources.csv_exports import is_csv
@@ -8,6 +8,8 @@ from fieldcost.sources.csv_exports import is_csv
 _NEEDED_FOR_REPORT = ("Engineer", "Job Travel")
 _NEEDED_FOR_SHIFTS = ("Home Time", "Material Cost", "Material Sell")
 _NEEDED_WITH_SHIFTS = ("Time on Site", "Time off Site")
+# In bytes. It leaves room for a number and a page within the usual limit of 255.
+_LONGEST_NAME = 240
 
 
 def route_files(files: DataFrame) -> DataFrame:
@@ -43,6 +45,25 @@ def route_files(files: DataFrame) -> DataFrame:
     )
 
 
+def with_published_names(routed: DataFrame, taken: DataFrame | None = None) -> DataFrame:
+    """Add `published_as`, the file name for each report: its `report_name` wherever that will do.
+
+    Exports that differ only in the case of '.csv' and arrive in the same second share a report
+    name, so all but the first are numbered, counting on from the `report_name`s already `taken`.
+    A name too long for a file system is cut short around a hash of itself.
+    """
+    named = routed.select("file_name", "report_name").dropna()
+    if taken is not None:
+        named = named.unionByName(taken.select("report_name").dropna(), allowMissingColumns=True)
+    twin = F.row_number().over(Window.partitionBy("report_name").orderBy("file_name"))
+    stem = F.when(
+        F.octet_length("report_name") > _LONGEST_NAME,
+        F.concat(F.left("report_name", F.lit(40)), F.sha1("report_name")),
+    ).otherwise(_stem("report_name"))
+    published_as = F.concat(F.concat_ws("_", stem, F.when(twin > 1, twin)), F.lit(".csv"))
+    return routed.join(named.select("file_name", published_as.alias("published_as")).dropna(), "file_name", "left")
+
+
 def failed_files(routed: DataFrame) -> DataFrame:
     """The name and `problem` of each file that is unreadable or rejected."""
     return routed.where(F.col("verdict").isin("unreadable", "rejected")).select("file_name", "problem")
@@ -61,7 +82,10 @@ def _lacks(headers: tuple[str, ...]) -> Column:
     return F.array_size(_missing(headers)) > 0
 
 
+def _stem(name: str) -> Column:
+    return F.left(name, F.length(name) - len(".csv"))
+
+
 def _report_name() -> Column:
-    stem = F.left("file_name", F.length("file_name") - len(".csv"))
     stamp = F.translate(F.left(F.col("modified_at").cast("string"), F.lit(19)), " -:", "_")
-    return F.concat(stem, F.lit("_clean_"), stamp, F.lit(".csv"))
+    return F.concat(_stem("file_name"), F.lit("_clean_"), stamp, F.lit(".csv"))

@@ -14,9 +14,9 @@ from fieldcost.scale.staging import stage
 def suggest_job_category(history: DataFrame, parts: DataFrame, learn_before: date) -> DataFrame:
     """Learn from categorised jobs before a date, and suggest a category for every other job.
 
-    Each part number and each word of a description is a clue. A clue votes for a category with
-    the square of the share of its jobs that had that category, so clues common to all trades
-    hardly count. A job without known clues gets the most common category.
+    Each part number and each word of a description is a clue. A clue votes for the category it
+    was seen with most, by the square of that category's share of its jobs, so clues common to
+    all trades hardly count. A job without known clues gets the most common category.
     """
     is_example = F.col("job_category").isNotNull() & (F.col("time_on_site") < wall_clock(learn_before))
     jobs = first_visits(history.select("job_number", "time_on_site", "row_id", "job_category")).select(
@@ -24,12 +24,19 @@ def suggest_job_category(history: DataFrame, parts: DataFrame, learn_before: dat
     )
     clues = stage(look_up(_clues(parts), jobs, ["job_number"], "inner"))
 
-    seen = clues.where("is_example").groupBy("clue", F.col("job_category").alias("category")).count()
-    totals = seen.groupBy("clue").agg(F.sum("count").alias("clue_jobs"))
-    share = F.col("count") / (F.col("clue_jobs") + 1)
+    share = F.max("count") / (F.sum("count") + 1)
     # Whole-number votes add up alike in any order. The clue that all jobs have only breaks ties.
     weight = F.when(F.col("clue") == "", 1e6).otherwise(1e9)
-    votes = look_up(seen, totals, ["clue"]).select("clue", "category", F.rint(share * share * weight).alias("vote"))
+    votes = (
+        clues.where("is_example")
+        .groupBy("clue", "job_category")
+        .count()
+        .groupBy("clue")
+        .agg(
+            F.max(F.struct("count", "job_category"))["job_category"].alias("category"),
+            F.rint(share * share * weight).alias("vote"),
+        )
+    )
     return (
         look_up(clues.where("NOT is_example"), votes, ["clue"])
         .groupBy("job_number", "job_category", "category")

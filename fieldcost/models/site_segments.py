@@ -10,7 +10,7 @@ from fieldcost.operators.history import plausible_visits
 from fieldcost.scale.staging import stage
 
 _SITE = ("customer_name", "site_name")
-_SITES_PER_TASK = 100_000
+_SITES_PER_TASK = 25_000
 
 
 def segment_sites(history: DataFrame, segments: int = 5, starts: int = 3) -> DataFrame:

@@ -6,7 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from fieldcost.operators.allocation import allocate_job_value
-from fieldcost.operators.cleaning import VISIT_AMOUNTS, VISIT_TIMES
+from fieldcost.operators.cleaning import VISIT_AMOUNTS
 from fieldcost.operators.pricing import price_visits
 from fieldcost.operators.profit import (
     turnover_totals,
@@ -19,21 +19,13 @@ from fieldcost.operators.recalls import FAMILY_KEY, with_family, with_recall_bla
 from fieldcost.operators.roster import with_assisting, with_pay_terms, with_roles
 from fieldcost.operators.shifts import roll_up_shifts, with_shift_totals
 from fieldcost.operators.steps import Steps
-from fieldcost.operators.timeline import walk_timelines
+from fieldcost.operators.timeline import TIMELINE_COLUMNS, walk_timelines
 from fieldcost.operators.wages import with_paid_hours, with_wages
 from fieldcost.scale.groups import Groups, within_groups
 from fieldcost.settings import DEFAULT_POLICY, PayPolicy
 
 # What costing reads of a cleaned visit. Other columns ride along, so drop the unwanted ones first.
-COSTING_COLUMNS = (
-    "row_id",
-    "batch_id",
-    "job_number",
-    "job_type",
-    "engineer",
-    *VISIT_TIMES,
-    *VISIT_AMOUNTS,
-)
+COSTING_COLUMNS = (*TIMELINE_COLUMNS, "job_number", *VISIT_AMOUNTS)
 
 
 def share_out_jobs(

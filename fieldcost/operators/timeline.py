@@ -5,12 +5,15 @@ from pyspark.sql import functions as F
 
 from fieldcost.functions.columns import nulls_last, or_zero
 from fieldcost.functions.times import seconds_between, to_seconds
+from fieldcost.operators.cleaning import VISIT_TIMES
 from fieldcost.operators.steps import Steps
 from fieldcost.scale.groups import scan_in_order
 from fieldcost.scale.ordered import next_row, position, previous_row
 from fieldcost.settings import DEFAULT_POLICY, PayPolicy
 
 TIMELINE_KEY = ("engineer", "batch_id")
+# What timelines and shifts read of a cleaned visit.
+TIMELINE_COLUMNS = ("row_id", *TIMELINE_KEY, "job_type", *VISIT_TIMES)
 
 
 def walk_timelines(

@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fieldcost.inbox.publishing import paginate, report_lines
 from fieldcost.inbox.reports import parts_layouts, parts_report_of_files, visit_layouts, visit_report_of_files
-from fieldcost.inbox.routing import failed_files, route_files
+from fieldcost.inbox.routing import failed_files, route_files, with_published_names
 from fieldcost.notices import warn_about
 from fieldcost.operators.allocation import SHARED_AMOUNTS
 from fieldcost.operators.layout import PARTS_REPORT
 from fieldcost.plans.inputs import Inputs
-from fieldcost.scale.staging import scratch_folder
+from fieldcost.scale.staging import scratch_folder, stage
 from fieldcost.settings import DEFAULT_POLICY, PayPolicy
-from fieldcost.sources.csv_exports import CsvScan, scan_csv_files
+from fieldcost.sources.csv_exports import CsvScan, describe_csv_files, scan_csv_files
 from fieldcost.sources.files import unpack_files
 from fieldcost.sources.tables import read_table
 from fieldcost.streaming.inbox import InboxIngest
@@ -26,19 +26,18 @@ def ingest_inbox(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, policy: PayPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Publish each file's report to `reports` and `mirror`, and say what became of every file."""
-    inputs, files = Inputs(spark, data_dir), read_table(spark, data_dir, "inbox_files")
-    inbox, state_dir = scratch_folder(spark, "inbox"), scratch_folder(spark, "inbox-state")
+    inputs, (listing, inbox) = Inputs(spark, data_dir), _unpack(spark, data_dir)
     out_dir = out_dir or scratch_folder(spark, "reports")
     ingest = InboxIngest(
         spark,
         inbox,
         f"{out_dir}/reports",
         f"{out_dir}/mirror",
-        state_dir,
+        scratch_folder(spark, "inbox-state"),
         inputs.roster,
         inputs.rate_changes,
         policy,
-        arrivals=unpack_files(files, inbox),
+        arrivals=listing,
     )
     return ingest.drain().select("file_name", "outcome", "report_name", "rows_in", "rows_out", "mirror_rows")
 
@@ -52,7 +51,7 @@ def scan_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_export_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each file can be costed fully, partly or not at all."""
-    _, routed = _scan(spark, data_dir)
+    routed = route_files(describe_csv_files(*_unpack(spark, data_dir)))
     return routed.select("file_name", "kind", "verdict", "missing_headers", "records")
 
 
@@ -89,10 +88,15 @@ def inbox_parts_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_layout(spark: SparkSession, data_dir: str, policy: PayPolicy = DEFAULT_POLICY) -> DataFrame:
     """Every line of every report exactly as it is published, with the header as line 0."""
     inputs, (scan, routed) = Inputs(spark, data_dir), _scan(spark, data_dir)
-    return paginate(*report_lines(scan, routed, inputs.roster, inputs.rate_changes, policy))
+    named = stage(with_published_names(routed))
+    return paginate(*report_lines(scan, named, inputs.roster, inputs.rate_changes, policy))
 
 
-def _scan(spark: SparkSession, data_dir: str) -> tuple[CsvScan, DataFrame]:
+def _unpack(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
     folder = scratch_folder(spark, "inbox")
-    scan = scan_csv_files(unpack_files(read_table(spark, data_dir, "inbox_files"), folder), folder)
+    return unpack_files(read_table(spark, data_dir, "inbox_files"), folder), folder
+
+
+def _scan(spark: SparkSession, data_dir: str) -> tuple[CsvScan, DataFrame]:
+    scan = scan_csv_files(*_unpack(spark, data_dir))
     return scan, route_files(scan.files)

@@ -8,7 +8,7 @@ from fieldcost.operators.costing import COSTING_COLUMNS, Costing
 from fieldcost.operators.pay_calendar import build_pay_calendar
 from fieldcost.operators.profit import with_overhead
 from fieldcost.operators.shifts import roll_up_shifts
-from fieldcost.operators.timeline import walk_timelines
+from fieldcost.operators.timeline import TIMELINE_COLUMNS, walk_timelines
 from fieldcost.operators.wages import extra_quarters, subcontractor_charge, with_paid_hours, with_wages
 from fieldcost.plans.inputs import Inputs
 from fieldcost.scale.joins import having_keys
@@ -115,7 +115,7 @@ def shift_bonus(spark: SparkSession, data_dir: str, policy: PayPolicy = DEFAULT_
 
 
 def _shifts(visits: DataFrame, policy: PayPolicy) -> DataFrame:
-    return roll_up_shifts(walk_timelines(visits, policy))
+    return roll_up_shifts(walk_timelines(visits.select(*TIMELINE_COLUMNS), policy))
 
 
 def _shifts_with_standing(inputs: Inputs, policy: PayPolicy) -> DataFrame:

@@ -10,7 +10,7 @@ from fieldcost.operators.layout import VISIT_REPORT
 from fieldcost.operators.recalls import FAMILY_KEY, with_family, with_recall_blame
 from fieldcost.operators.roster import with_assisting, with_roles, with_standing
 from fieldcost.operators.shifts import with_shift_totals
-from fieldcost.operators.timeline import walk_timelines
+from fieldcost.operators.timeline import TIMELINE_COLUMNS, walk_timelines
 from fieldcost.operators.visit_report import build_visit_report
 from fieldcost.plans.inputs import Inputs
 from fieldcost.scale.groups import within_groups
@@ -44,7 +44,7 @@ def price_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_shifts(spark: SparkSession, data_dir: str, policy: PayPolicy = DEFAULT_POLICY) -> DataFrame:
     """Fill missing home times, date night work to its business day and name each visit's shift."""
-    visits = Inputs(spark, data_dir).visits.select(*_VISIT, "engineer", "job_type", *VISIT_TIMES)
+    visits = Inputs(spark, data_dir).visits.select(*TIMELINE_COLUMNS)
     return with_shift_totals(walk_timelines(visits, policy), visits).select(
         *_VISIT, "engineer", "job_travel", "home_time", "business_date", "on_site_seconds", "shift_id"
     )
@@ -53,7 +53,8 @@ def assign_shifts(spark: SparkSession, data_dir: str, policy: PayPolicy = DEFAUL
 def assign_roles(spark: SparkSession, data_dir: str, policy: PayPolicy = DEFAULT_POLICY) -> DataFrame:
     """Label each visit with the worker's standing that day."""
     inputs = Inputs(spark, data_dir)
-    return with_roles(with_standing(walk_timelines(inputs.visits, policy), inputs.roster)).select(
+    timeline = walk_timelines(inputs.visits.select(*TIMELINE_COLUMNS), policy)
+    return with_roles(with_standing(timeline, inputs.roster)).select(
         *_VISIT, "engineer", "business_date", "assisting", "role", "shift_type"
     )
 
@@ -69,7 +70,7 @@ def allocate_job_value(spark: SparkSession, data_dir: str, policy: PayPolicy = D
 def attribute_recalls(spark: SparkSession, data_dir: str, policy: PayPolicy = DEFAULT_POLICY) -> DataFrame:
     """Order each job family, and blame every recall on the lead who came before it."""
     inputs = Inputs(spark, data_dir)
-    visits = with_family(inputs.visits).select(*_VISIT, "engineer", "family", "family_seq", "job_type", *VISIT_TIMES)
+    visits = with_family(inputs.visits).select(*TIMELINE_COLUMNS, "family", "family_seq")
     dated = with_assisting(walk_timelines(visits, policy), inputs.roster)
     return within_groups(dated, FAMILY_KEY, with_recall_blame, measure=visits).select(
         *_VISIT, "engineer", "family", "family_seq", "engineer_recall"

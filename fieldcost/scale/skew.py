@@ -62,13 +62,15 @@ def one_in(stride: int, *identity: ColumnOrName) -> Column:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether all the tables that the rows come from would together fit one task with ease.
+    """Whether all the tables that the rows come from would together fit one task with ease."""
+    return source_bytes(rows) <= _setting(rows, SMALL_BYTES)
 
-    Sources of unknown size count as large.
-    """
+
+def source_bytes(rows: DataFrame) -> int:
+    """The size of the tables that the rows come from. One of unknown size counts as huge."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     sizes = (sources.apply(n).computeStats().sizeInBytes() for n in range(sources.size()))
-    return sum(int(str(size)) for size in sizes) <= _setting(rows, SMALL_BYTES)
+    return sum(int(str(size)) for size in sizes)
 
 
 def _setting(rows: DataFrame, name: str) -> int:

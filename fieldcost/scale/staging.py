@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,12 +13,7 @@ from fieldcost.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new folder that every executor can reach. It is removed when the application ends."""
-    folder = Folder(spark, f"{_shared_root(spark)}/fieldcost-{purpose}-{uuid.uuid4().hex}")
-    folder.create_temporary()
-    return folder.path
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def stage(rows: DataFrame) -> DataFrame:
@@ -34,6 +32,26 @@ def stage_if_large(rows: DataFrame) -> DataFrame:
     return rows if is_small(rows) else stage(rows)
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Make a new folder that every executor can reach.
+
+    It is removed at the end of the enclosing `scratch_scope`, or else of the application.
+    """
+    folder = Folder(spark, f"{_shared_root(spark)}/fieldcost-{purpose}-{uuid.uuid4().hex}")
+    remove = folder.create_temporary()
+    if scope := _scope.get():
+        scope.callback(remove)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch space taken within the block, so that a long-running job stays small."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

@@ -6,26 +6,23 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldcost.functions.columns import or_zero
+from fieldcost.functions.columns import or_false, or_zero
 from fieldcost.scale.joins import look_up
 from fieldcost.scale.staging import stage
 from fieldcost.sources import file_tasks
-from fieldcost.sources.files import in_tasks, spread
+from fieldcost.sources.files import in_tasks
 
 BLOCK_BYTES = 16 << 20
 # What exports write in a cell for "nothing".
 NULL_CELLS = ("", "NA", "N/A", "n/a", "#N/A", "NULL", "null", "NaN", "nan", "None")
 
 _BLOCK = ["file_name", "block"]
+_BYTES_PER_TASK = 128 << 20
 
 
 @dataclass(frozen=True)
 class CsvScan:
-    """The parsed content of some CSV files.
-
-    `files` is their listing with `header`, the number of data `records`, and the `problem` that
-    makes a file unreadable, in which case the other two are null.
-    """
+    """The parsed content of some CSV files, and their `files` as `describe_csv_files` has them."""
 
     files: DataFrame
     _records: DataFrame
@@ -59,15 +56,71 @@ class CsvScan:
 
 def scan_csv_files(listing: DataFrame, folder: str, block_bytes: int = BLOCK_BYTES) -> CsvScan:
     """Parse those of the listed files, given by `file_name` and `size`, that are named *.csv."""
-    blocks = _with_quote_state(_cut_into_blocks(listing.where(is_csv()), block_bytes), folder)
+    records = stage(_parse_blocks(listing, folder, block_bytes))
+    return CsvScan(stage(_describe(listing, records)), records.select(*_BLOCK, "number", "cells"))
+
+
+def describe_csv_files(listing: DataFrame, folder: str) -> DataFrame:
+    """Add each file's `header` and number of data `records`, or the `problem` with reading it."""
+    return _describe(listing, _parse_blocks(listing, folder, BLOCK_BYTES))
+
+
+def is_csv() -> Column:
+    """Whether `file_name` ends in '.csv', in any case."""
+    return F.col("file_name").rlike(r"(?i)\.csv\z")
+
+
+def cell_value(cell: Column) -> Column:
+    """The cell's text, or null if it is one of the ways of writing nothing."""
+    return F.when(F.find_in_set(cell, F.lit(",".join(NULL_CELLS))) == 0, cell)
+
+
+def _parse_blocks(listing: DataFrame, folder: str, block_bytes: int) -> DataFrame:
+    files = listing.where(is_csv() & (F.col("size") > 0))
+    all_bytes, largest = files.agg(or_zero(F.sum("size")), or_zero(F.max("size"))).first()
+    # The count is fixed here, as adaptive execution would go by the tiny rows that name the blocks.
+    tasks = max(listing.sparkSession.sparkContext.defaultParallelism, all_bytes // _BYTES_PER_TASK)
+
+    numbers = F.sequence(F.lit(0), F.floor((F.col("size") - 1) / block_bytes))
+    start = F.col("block") * block_bytes
+    blocks = files.select("file_name", "size", F.explode(numbers).alias("block")).withColumns(
+        {"start": start, "end": F.least(start + block_bytes, "size")}
+    )
+    if largest > block_bytes:
+        followed = blocks.where(F.col("end") < F.col("size")).repartition(tasks, *_BLOCK)
+        blocks = blocks.join(_quote_states(followed, folder), _BLOCK, "left")
     read = partial(file_tasks.read_records, location=folder)
-    records = stage(in_tasks(spread(blocks, *_BLOCK), read, file_tasks.RECORDS))
+    return in_tasks(blocks.repartition(tasks, *_BLOCK), read, file_tasks.RECORDS)
+
+
+def _quote_states(blocks: DataFrame, folder: str) -> DataFrame:
+    """For the block after each of these, `in_quotes`: whether it begins inside a quoted cell.
+
+    That depends on all the text before it. So each block is first tried both ways, which shows
+    whether it keeps the state, flips it, or settles it whatever it was. The state is then the
+    last settled one, flipped once for each flipping block since.
+    """
+    probe = partial(file_tasks.find_quote_states, location=folder)
+    opens, stays_open, flipped = F.col("opens"), F.col("stays_open"), F.col("flipped")
+    so_far = Window.partitionBy("file_name").orderBy("block")
+    settled = F.last(F.when(opens == stays_open, opens != flipped), ignorenulls=True).over(so_far)
+    return (
+        in_tasks(blocks, probe, file_tasks.QUOTE_STATES)
+        .withColumn("flipped", F.count_if(opens & ~stays_open).over(so_far) % 2 == 1)
+        .select(
+            "file_name",
+            (F.col("block") + 1).alias("block"),
+            (or_false(settled) != flipped).alias("in_quotes"),
+        )
+    )
+
 
-    # Each block's first row also sums the block up, so the other records are not read again here.
-    records_before = or_zero(F.sum("records").over(_earlier_blocks()))
+def _describe(listing: DataFrame, records: DataFrame) -> DataFrame:
+    """Sum each file up from the first rows of its blocks."""
+    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     contents = (
         records.where(F.col("number") == 0)
-        .withColumn("records_before", records_before)
+        .withColumn("records_before", or_zero(F.sum("records").over(earlier)))
         .groupBy("file_name")
         .agg(
             F.min_by("cells", "block").alias("header"),
@@ -83,59 +136,9 @@ def scan_csv_files(listing: DataFrame, folder: str, block_bytes: int = BLOCK_BYT
         .when(F.isnull("header"), "no header")
         .when(F.col("widest") > F.array_size("header"), "a record is longer than the header")
     )
-    files = (
+    return (
         listing.join(contents, "file_name", "left")
         .withColumn("problem", problem)
         .withColumns({n: F.when(F.isnull("problem"), F.col(n)) for n in ("header", "records")})
         .drop("widest")
     )
-    return CsvScan(stage(files), records.select(*_BLOCK, "number", "cells"))
-
-
-def is_csv() -> Column:
-    """Whether `file_name` ends in '.csv', in any case."""
-    return F.col("file_name").rlike(r"(?i)\.csv\z")
-
-
-def cell_value(cell: Column) -> Column:
-    """The cell's text, or null if it is one of the ways of writing nothing."""
-    return F.when(~cell.isin(*NULL_CELLS), cell)
-
-
-def _cut_into_blocks(listing: DataFrame, block_bytes: int) -> DataFrame:
-    last_block = F.floor((F.col("size") - 1) / block_bytes)
-    start = F.col("block") * block_bytes
-    return (
-        listing.where(F.col("size") > 0)
-        .withColumn("block", F.explode(F.sequence(F.lit(0), last_block)))
-        .select(*_BLOCK, "size", start.alias("start"), F.least(start + block_bytes, "size").alias("end"))
-    )
-
-
-def _with_quote_state(blocks: DataFrame, folder: str) -> DataFrame:
-    """Add `in_quotes`: whether the block's first line lies inside a quoted cell.
-
-    That depends on all the text before it. So every block but a file's last is first tried both
-    ways, which shows whether it keeps the state, flips it, or settles it whatever it was. The
-    state is then the last settled one, flipped once for each flipping block since.
-    """
-    followed = blocks.where(F.col("end") < F.col("size"))
-    if followed.isEmpty():
-        return blocks.withColumn("in_quotes", F.lit(False))
-    probe = partial(file_tasks.find_quote_states, location=folder)
-    states = in_tasks(spread(followed, *_BLOCK), probe, file_tasks.QUOTE_STATES)
-
-    opens, stays_open = F.col("opens"), F.col("stays_open")
-    so_far = Window.partitionBy("file_name").orderBy("block")
-    flipped = F.count_if(opens & ~stays_open).over(so_far) % 2 == 1
-    settled = F.last(F.when(opens == stays_open, opens != F.col("flipped")), True).over(so_far)
-    following = states.withColumn("flipped", flipped).select(
-        "file_name",
-        (F.col("block") + 1).alias("block"),
-        (F.coalesce(settled, F.lit(False)) != F.col("flipped")).alias("in_quotes"),
-    )
-    return blocks.join(following, _BLOCK, "left").fillna({"in_quotes": False})
-
-
-def _earlier_blocks():
-    return Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)

@@ -128,7 +128,7 @@ def read_records(blocks: Batches, location: str) -> Batches:
         problem = None
         try:
             with folder.open(block["file_name"]) as stream:
-                records = _parse_block(stream, block["start"], block["end"], block["in_quotes"])
+                records = _parse_block(stream, block["start"], block["end"], block.get("in_quotes"))
         except tuple(_PROBLEMS) as error:
             records, problem = [[]], _PROBLEMS[type(error)]
         summary = {

@@ -1,6 +1,7 @@
 """Folder housekeeping on any file system that Spark can write to."""
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -15,13 +16,22 @@ class Folder:
         self._location = self._files.makeQualified(location)
         self.path = self._location.toString()
 
-    def create_temporary(self) -> None:
-        """Create the folder, which must be new, and have it removed when the application ends."""
+    def create_temporary(self) -> Callable[[], None]:
+        """Create the folder, which must be new, and return a function that removes it again.
+
+        If that is never called, the folder is removed when the application ends.
+        """
         if self._files.exists(self._location):
             raise FileExistsError(self.path)
         self._files.mkdirs(self._location)
         self._files.deleteOnExit(self._location)
 
+        def remove() -> None:
+            self._files.cancelDeleteOnExit(self._location)
+            self._files.delete(self._location, True)
+
+        return remove
+
     def exists(self) -> bool:
         """Whether there is a folder, rather than a file or nothing, at this path."""
         return self._files.isDirectory(self._location)

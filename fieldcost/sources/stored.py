@@ -3,6 +3,7 @@
 import json
 import uuid
 from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,19 +18,31 @@ UNDATED = "undated"
 _PART = "stored_part"
 
 
-def by_month(moment: ColumnOrName) -> Column:
+@dataclass(frozen=True)
+class Partitioning:
+    """The `label` of each row's partition.
+
+    With `gather`, rows are shuffled by label before they are written. That is worth it where
+    there are so many partitions that every task would write a sliver of each.
+    """
+
+    label: Column
+    gather: bool = False
+
+
+def by_month(moment: ColumnOrName) -> Partitioning:
     """Partition by the calendar month of a date or time."""
     return by_label(month_label(moment))
 
 
-def by_label(month: ColumnOrName) -> Column:
+def by_label(month: ColumnOrName) -> Partitioning:
     """Partition by a 'YYYY-MM' label."""
-    return F.coalesce(month, F.lit(UNDATED))
+    return Partitioning(F.coalesce(month, F.lit(UNDATED)))
 
 
-def by_hash(key: str, buckets: int) -> Column:
+def by_hash(key: str, buckets: int) -> Partitioning:
     """Partition into a fixed number of buckets, for keys that have no date."""
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("string")
+    return Partitioning(F.pmod(F.xxhash64(key), F.lit(buckets)).cast("string"), gather=True)
 
 
 class StoredTable:
@@ -40,10 +53,10 @@ class StoredTable:
     which overwriting in place cannot promise. Nothing is deleted: see `unused_folders`.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition: Column):
+    def __init__(self, spark: SparkSession, path: str, partitioning: Partitioning):
         self._spark = spark
         self._path = path.rstrip("/")
-        self._partition = partition
+        self._partitioning = partitioning
         self._versions = Folder(spark, f"{self._path}/versions")
         self._latest = 0
 
@@ -61,20 +74,22 @@ class StoredTable:
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that the rows belong in. The calendar or the bucket count bounds them."""
-        return rows.agg(F.collect_set(self._partition)).first()[0]
+        return rows.agg(F.collect_set(self._partitioning.label)).first()[0]
 
     def replace(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
         """Make `rows` the whole table, or replace only `partitions` by their share of `rows`."""
         version = self._current_version()
         kept = {}
-        labelled = rows.withColumn(_PART, self._partition)
+        labelled = rows.withColumn(_PART, self._partitioning.label)
         if partitions is not None:
             labelled = labelled.where(F.col(_PART).isin(list(partitions)))
             stored = version["partitions"] if version else {}
             kept = {name: folder for name, folder in stored.items() if name not in partitions}
+        if self._partitioning.gather:
+            labelled = labelled.hint("rebalance", _PART)
 
         folder = f"data/{uuid.uuid4().hex}"
-        labelled.hint("rebalance", _PART).write.partitionBy(_PART).parquet(f"{self._path}/{folder}")
+        labelled.write.partitionBy(_PART).parquet(f"{self._path}/{folder}")
         written = {
             name.removeprefix(f"{_PART}="): f"{folder}/{name}"
             for name in Folder(self._spark, f"{self._path}/{folder}").names()
@@ -83,12 +98,13 @@ class StoredTable:
         listing = {"schema": rows.schema.jsonValue(), "partitions": kept | written}
         self._versions.add_text(_version_name(self._latest + 1), json.dumps(listing))
 
-    def merge(self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> list[str]:
+    def merge(self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame], partitions: list[str] | None = None) -> list[str]:
         """Rewrite the partitions that `rows` touch as `reduce(stored and new rows)`; list them.
 
         If `reduce` ignores repeated rows, then merging the same rows twice changes nothing.
+        Passing `partitions` that include all those touched saves a pass over the rows.
         """
-        partitions = self.partitions_of(rows)
+        partitions = self.partitions_of(rows) if partitions is None else partitions
         self.replace(reduce(self.read_like(rows, partitions).unionByName(rows)), partitions)
         return partitions
 

@@ -4,10 +4,12 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fieldcost.scale.skew import source_bytes
 from fieldcost.sources.folders import Folder, row_group_sizes
 from fieldcost.sources.schemas import TABLE_COLUMNS
 
 _LEAST_LINES_PER_TASK = 10_000
+_ROW_GROUP_BYTES = 128 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -23,8 +25,7 @@ def read_lines(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """
     lines = read_table(spark, data_dir, table)
     cores = spark.sparkContext.defaultParallelism
-    files = lines.inputFiles()
-    if len(files) >= cores / 2:
+    if source_bytes(lines) > cores * _ROW_GROUP_BYTES or len(files := lines.inputFiles()) >= cores / 2:
         return lines
     row_groups = [rows for file in files for rows in row_group_sizes(spark, file)]
     tasks = min(cores, sum(row_groups) // _LEAST_LINES_PER_TASK)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldcost.functions.times import week_start
+from fieldcost.functions.times import parse_time, week_start
 from fieldcost.operators.history import (
     PARTS_LIST_KEY,
     latest_updates,
@@ -14,7 +14,7 @@ from fieldcost.operators.history import (
 )
 from fieldcost.operators.parts import PART_LINE_COLUMNS
 from fieldcost.scale.joins import look_up
-from fieldcost.scale.staging import stage
+from fieldcost.scale.staging import scratch_scope, stage
 from fieldcost.sources.stored import StoredTable, by_month
 
 
@@ -27,11 +27,10 @@ class VisitHistory:
     def __init__(self, spark: SparkSession, path: str):
         self._table = StoredTable(spark, path, by_month("time_on_site"))
 
-    def load(self, lines: DataFrame) -> DataFrame:
-        """Merge in raw visit lines, and return them as typed updates."""
-        updates = stage(visit_updates(lines))
-        self._table.merge(updates, latest_updates)
-        return updates
+    def load(self, lines: DataFrame) -> None:
+        """Merge in raw visit lines."""
+        months = self._table.partitions_of(lines.select(parse_time("time_on_site").alias("time_on_site")))
+        self._table.merge(visit_updates(lines), latest_updates, months)
 
     def read(self) -> DataFrame:
         """The current visits."""
@@ -49,6 +48,7 @@ class PartHistory:
         # By the month in which the week starts, so that no week straddles two partitions.
         self._table = StoredTable(spark, path, by_month(week_start("visit_start")))
 
+    @scratch_scope()
     def load(self, lines: DataFrame) -> list[str]:
         """Merge in raw part lines, and return the months that they touch."""
         updates = stage(part_updates(lines)).withColumn("is_current", F.lit(True))

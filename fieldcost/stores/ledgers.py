@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fieldcost.analytics.payroll import monthly_payroll
 from fieldcost.operators.ledgers import SHIFT_LEDGER_COLUMNS, costed_shifts
+from fieldcost.scale.staging import scratch_scope
 from fieldcost.settings import DEFAULT_POLICY, PayPolicy
 from fieldcost.sources.stored import StoredTable, by_label
 from fieldcost.stores.history import VisitHistory
@@ -26,6 +27,7 @@ class ShiftLedger:
         self._shifts = StoredTable(spark, f"{path}/shifts", by_label("pay_month"))
         self._terms = (roster, rate_changes, policy)
 
+    @scratch_scope()
     def load(self, lines: DataFrame) -> None:
         """Merge in raw visit lines and restate the ledger in one step.
 

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fieldcost.inbox.publishing import PAGE_LINES, count_published, paginate, publish, report_lines
-from fieldcost.inbox.routing import failed_files, route_files
+from fieldcost.inbox.routing import failed_files, route_files, with_published_names
 from fieldcost.notices import warn_about
-from fieldcost.scale.joins import having_keys, lacking_keys
-from fieldcost.scale.staging import stage
+from fieldcost.scale.joins import having_keys, lacking_keys, look_up
+from fieldcost.scale.staging import scratch_scope, stage
 from fieldcost.settings import DEFAULT_POLICY, PayPolicy
 from fieldcost.sources.csv_exports import scan_csv_files
 from fieldcost.sources.files import archive_files, with_modified_at
@@ -21,7 +21,7 @@ from fieldcost.streaming.drop_folder import watch_folder
 _IDENTITY = ("file_name", "size", "modified_ns")
 _JOURNAL = """
     file_name string, size bigint, modified_ns bigint, modified_at timestamp_ntz,
-    outcome string, problem string, report_name string,
+    outcome string, problem string, report_name string, published_as string,
     rows_in bigint, rows_out bigint, mirror_rows bigint
 """
 
@@ -73,8 +73,9 @@ class InboxIngest:
 
     def journal(self) -> DataFrame:
         """What became of every file seen so far: its outcome, report, row counts and problem."""
-        return self._journal_table().read_like(self.spark.createDataFrame([], _JOURNAL))
+        return self._journal_table().read_like(self._blank_journal())
 
+    @scratch_scope()
     def process(self, listing: DataFrame) -> None:
         """Publish the listed files that are not yet in the journal, and retire the published."""
         listing = stage(self._with_arrival_time(listing))
@@ -92,20 +93,23 @@ class InboxIngest:
     def _publish(self, waiting: DataFrame) -> DataFrame:
         """Write the reports of the files, and return their journal entries."""
         scan = scan_csv_files(waiting, self.inbox)
-        routed = route_files(scan.files)
+        routed = stage(with_published_names(route_files(scan.files), self.journal()))
         warn_about(failed_files(routed), "left in the inbox")
-        headers, lines = report_lines(scan, routed, self.roster, self.rate_changes, self.policy)
-        written = publish(paginate(headers, lines, self.page_lines), [self.destination, self.mirror])
 
         is_published = F.col("report_name").isNotNull()
         outcome = F.when(is_published, "published").when(F.col("verdict") == "ignored", "ignored")
         entries = routed.withColumns(
             {"outcome": outcome.otherwise("failed"), "rows_in": F.when(is_published, F.col("records"))}
         )
-        for count, folder in {"rows_out": self.destination, "mirror_rows": self.mirror}.items():
-            found = count_published(written, folder).withColumnRenamed("records", count)
-            entries = entries.join(found, "report_name", "left")
-        return entries.select(*self.journal().columns)
+        if not routed.where(is_published).isEmpty():
+            folders = {"rows_out": self.destination, "mirror_rows": self.mirror}
+            headers, lines = report_lines(scan, routed, self.roster, self.rate_changes, self.policy)
+            written = publish(paginate(headers, lines, self.page_lines), list(folders.values()))
+            for count, folder in folders.items():
+                found = count_published(written, folder).withColumnRenamed("records", count)
+                entries = look_up(entries, found, ["published_as"])
+        blank = self._blank_journal()
+        return blank.unionByName(entries, allowMissingColumns=True).select(*blank.columns)
 
     def _with_arrival_time(self, listing: DataFrame) -> DataFrame:
         timed = with_modified_at(listing, self.time_zone)
@@ -116,5 +120,8 @@ class InboxIngest:
             *_IDENTITY, F.coalesce("recorded_at", "modified_at").alias("modified_at")
         )
 
+    def _blank_journal(self) -> DataFrame:
+        return self.spark.createDataFrame([], _JOURNAL).limit(0)
+
     def _journal_table(self) -> StoredTable:
         return StoredTable(self.spark, f"{self.state_dir}/journal", by_month("modified_at"))

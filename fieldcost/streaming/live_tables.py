@@ -14,13 +14,13 @@ from fieldcost.analytics.parts import weekly_usage
 from fieldcost.functions.text import is_label, strip, strip_to_null
 from fieldcost.functions.times import parse_time
 from fieldcost.operators.cleaning import UNUSED_COLUMNS, clean_visits
-from fieldcost.operators.ledgers import timesheet
+from fieldcost.operators.ledgers import TIMESHEET_INPUTS, timesheet
 from fieldcost.operators.parts import clean_part_lines
 from fieldcost.operators.visit_report import build_visit_report
 from fieldcost.scale.joins import having_keys, look_up
-from fieldcost.scale.staging import stage
+from fieldcost.scale.staging import scratch_scope, stage
 from fieldcost.settings import DEFAULT_POLICY, PayPolicy
-from fieldcost.sources.stored import StoredTable, by_hash, by_month
+from fieldcost.sources.stored import Partitioning, StoredTable, by_hash, by_month
 from fieldcost.stores.history import PartHistory, VisitHistory
 
 # Tables without a date in their key are hashed into buckets, and a batch rewrites the buckets it
@@ -45,11 +45,16 @@ class LiveTable(ABC):
 
         No watermark is set, because an export that is weeks late still counts.
         """
+
+        def apply_batch(batch: DataFrame, _number: int) -> None:
+            with scratch_scope():
+                self.apply(batch)
+
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         (
             self.events(*streams)
             .writeStream.outputMode("update")
-            .foreachBatch(lambda batch, _: self.apply(batch))
+            .foreachBatch(apply_batch)
             .option("checkpointLocation", f"{self._path}/checkpoint")
             .trigger(**trigger)
             .start()
@@ -58,7 +63,7 @@ class LiveTable(ABC):
 
     def events(self, lines: DataFrame) -> DataFrame:
         """The stream whose micro-batches go to `apply`."""
-        return lines
+        return lines.drop(*UNUSED_COLUMNS)
 
     @abstractmethod
     def apply(self, batch: DataFrame) -> None:
@@ -68,8 +73,8 @@ class LiveTable(ABC):
     def read(self) -> DataFrame:
         """The current result."""
 
-    def _table(self, name: str, partition: Column) -> StoredTable:
-        return StoredTable(self._spark, f"{self._path}/{name}", partition)
+    def _table(self, name: str, partitioning: Partitioning) -> StoredTable:
+        return StoredTable(self._spark, f"{self._path}/{name}", partitioning)
 
 
 class LiveVisitReports(LiveTable):
@@ -89,9 +94,6 @@ class LiveVisitReports(LiveTable):
         self._reports = self._table("reports", by_hash("batch_id", buckets))
         self._terms = (roster, rate_changes, policy)
 
-    def events(self, lines: DataFrame) -> DataFrame:
-        return lines.drop(*UNUSED_COLUMNS)
-
     def apply(self, batch: DataFrame) -> None:
         exports = stage(batch.select("batch_id").distinct())
         buckets = self._lines.upsert(batch, ["row_id"])
@@ -118,8 +120,10 @@ class LiveTimesheet(LiveTable):
         self._policy = policy
 
     def apply(self, batch: DataFrame) -> None:
-        engineers = self._history.load(batch).select("engineer")
-        shifts = timesheet(having_keys(self._history.read(), engineers), self._policy)
+        self._history.load(batch)
+        engineers = stage(batch.select(strip_to_null("engineer").alias("engineer")).distinct())
+        visits = self._history.read().select("row_id", "engineer", *TIMESHEET_INPUTS)
+        shifts = timesheet(having_keys(visits, engineers), self._policy)
         self._shifts.replace_keys(engineers, shifts.select(*TIMESHEET_COLUMNS))
 
     def read(self) -> DataFrame:

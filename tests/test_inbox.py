@@ -48,6 +48,9 @@ def export(without=(), lines=2, **changes) -> str:
 FILES = {
     "full.csv": export(Van='"A",\nB', Bonus="stale", **{" Engineer": "NA"}),
     "no lines.csv": export(lines=0),
+    "twin.csv": export(),
+    "twin.CSV": export(),
+    "long" * 62 + ".csv": export(),
     "cancelled.csv": export(status="Cancelled"),
     "no status.csv": export(["Status"], status="Cancelled"),
     "no job.csv": export(["Job Number"]),
@@ -131,6 +134,12 @@ def test_unknown_columns_pass_through_before_the_tail(journal, folder):
     assert (last["Home Time"], last["Labour"]) == ("2025-06-03 11:00:00", "480.0")
 
 
+def test_exports_with_one_report_name_do_not_overwrite_each_other(journal):
+    assert journal["twin.CSV"].report_name == journal["twin.csv"].report_name
+    assert journal["twin.CSV"].published_as == f"twin{STAMP}.csv"
+    assert journal["twin.csv"].published_as == f"twin{STAMP}_2.csv"
+
+
 def test_report_without_rows_is_just_a_header(journal, folder):
     assert read_report(folder, "cancelled") == read_report(folder, "no lines") == (FULL_HEADER, [])
 

@@ -18,7 +18,7 @@ from fieldcost.scale.intervals import overlaps_among, overlaps_between
 from fieldcost.scale.joins import look_up
 from fieldcost.scale.ordered import last_known_before, next_row, position, previous_row, total_before
 from fieldcost.scale.skew import SMALL_BYTES, find_hot_groups
-from fieldcost.scale.staging import CHECKPOINT_SETTING, stage
+from fieldcost.scale.staging import CHECKPOINT_SETTING, scratch_scope, stage
 
 
 def plan_of(rows, capsys) -> str:
@@ -111,10 +111,17 @@ def test_timesheet_reads_only_the_columns_it_needs(spark, samples, capsys):
         assert unread not in plan
 
 
-def test_staged_rows_go_to_the_shared_folder(spark):
-    [file, *_] = stage(spark.range(3)).inputFiles()
+def test_staged_rows_lie_in_the_shared_folder_until_their_scope_ends(spark):
+    def staged_file() -> Path:
+        return Path(stage(spark.range(3)).inputFiles()[0].removeprefix("file:"))
+
+    lasting = staged_file()
+    with scratch_scope():
+        passing = staged_file()
+        assert passing.exists()
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    assert Path(file.removeprefix("file:")).is_relative_to(shared.removeprefix("file:"))
+    assert lasting.is_relative_to(shared.removeprefix("file:"))
+    assert (lasting.exists(), passing.exists()) == (True, False)
 
 
 @pytest.fixture(scope="module")
