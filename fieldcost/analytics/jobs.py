@@ -21,7 +21,9 @@ def repeat_site_callouts(history: DataFrame, within_days: int = 14) -> DataFrame
     fault = ["site_name", "customer_name", "job_category"]
     order = ["time_on_site", "row_id"]
     details = history.select("job_number", "job_type", *fault, *order)
-    call_outs = first_visits(details).where(F.col("job_type").isin(*CALL_OUT_TYPES)).dropna(subset=fault)
+    call_outs = (
+        first_visits(details).where(F.col("job_type").isin(*CALL_OUT_TYPES)).dropna(subset=fault)
+    )
     continues = seconds_between("last.time_on_site", "time_on_site") <= within_days * DAY
 
     def count_runs(jobs: DataFrame, faults: Groups) -> DataFrame:
@@ -59,12 +61,11 @@ def linked_job_cases(history: DataFrame) -> DataFrame:
     Families are the nodes. Those that share a quote or order are each linked to the least of
     them, so a number shared by n families makes n links, not every pair.
     """
+    customer = F.col("customer_name")
+    order_number = F.when(customer.isNotNull(), _real("customer_order_number"))
     ties = F.array(
-        F.struct(F.lit(None).cast("string").alias("customer"), _real("quote_number").alias("number")),
-        F.struct(
-            F.col("customer_name").alias("customer"),
-            F.when(F.col("customer_name").isNotNull(), _real("customer_order_number")).alias("number"),
-        ),
+        F.struct(F.lit(None).alias("customer"), _real("quote_number").alias("number")),
+        F.struct(customer.alias("customer"), order_number.alias("number")),
     )
     visits = stage(
         history.dropna(subset="job_number")
@@ -78,9 +79,8 @@ def linked_job_cases(history: DataFrame) -> DataFrame:
     components = connected_components(links).withColumnRenamed("node", "family")
 
     jobs = visits.groupBy("job_number", "family").agg(F.sum("visits").alias("visits"))
-    members = stage(
-        look_up(jobs, components, ["family"]).withColumn("component", F.coalesce("component", "family"))
-    )
+    component = F.coalesce("component", "family")
+    members = stage(look_up(jobs, components, ["family"]).withColumn("component", component))
     cases = members.groupBy("component").agg(
         F.min("job_number").alias("case_id"),
         F.count("*").alias("case_jobs"),
@@ -91,9 +91,13 @@ def linked_job_cases(history: DataFrame) -> DataFrame:
     )
 
 
-def unusual_visit_lengths(history: DataFrame, spreads: float = 6, least_visits: int = 20) -> DataFrame:
+def unusual_visit_lengths(
+    history: DataFrame, spreads: float = 6, least_visits: int = 20
+) -> DataFrame:
     """Visits more than `spreads` median absolute deviations from the median of their kind."""
-    visits = stage(timed_visits(history).select("row_id", "engineer", *KIND_OF_WORK, "on_site_seconds"))
+    visits = stage(
+        timed_visits(history).select("row_id", "engineer", *KIND_OF_WORK, "on_site_seconds")
+    )
     lengths = visits.groupBy(*KIND_OF_WORK, "on_site_seconds").agg(F.count("*").alias("visits"))
     deviation = F.col("on_site_seconds") - F.col("median_seconds")
 
@@ -121,7 +125,8 @@ def _with_median(histogram: DataFrame, kinds: Groups, value: Column, name: str)
     The middle visits are found by a running count, so no kind's values are held in memory.
     """
     counted = kinds.scan(histogram, [value, "on_site_seconds"], below=total_before("visits"))
-    holds_middle = (F.col("all_visits") / 2).between(F.col("below"), F.col("below") + F.col("visits"))
+    below = F.col("below")
+    holds_middle = (F.col("all_visits") / 2).between(below, below + F.col("visits"))
     return kinds.totals(counted, [], **{name: F.avg(F.when(holds_middle, value))})
 
 

@@ -14,10 +14,12 @@ from fieldcost.operators.history import visit_history
 from fieldcost.operators.ledgers import SHIFT_LEDGER_INPUTS
 from fieldcost.operators.wages import with_wages
 from fieldcost.scale.groups import Groups, within_groups
-from fieldcost.scale.ordered import position, total_before
+from fieldcost.scale.ordered import position
 from fieldcost.scale.staging import stage_if_large
 from fieldcost.settings import DEFAULT_POLICY, PayPolicy
 
+_FORM_SHIFTS = ("rest_hours", "night_ends_hour")
+
 
 def monthly_payroll(shifts: DataFrame) -> DataFrame:
     """Each worker's hours, wages, bonus and employer cost per pay month of the shift ledger."""
@@ -86,7 +88,9 @@ def unpaid_shifts(shifts: DataFrame) -> DataFrame:
 
 def pay_rise_cost(shifts: DataFrame, policy: PayPolicy = DEFAULT_POLICY) -> DataFrame:
     """What rate changes add to each worker's month: shifts with wages, repriced at base rates."""
-    actual = shifts.withColumnsRenamed({"total_pay": "actual_pay", "wage_pension_ni": "actual_cost"})
+    actual = shifts.withColumnsRenamed(
+        {"total_pay": "actual_pay", "wage_pension_ni": "actual_cost"}
+    )
     both = with_wages(actual.withColumn("hourly_rate", F.col("base_rate")), policy)
     return (
         both.groupBy("engineer", "pay_month")
@@ -103,7 +107,7 @@ def pay_rise_cost(shifts: DataFrame, policy: PayPolicy = DEFAULT_POLICY) -> Data
 
 def policy_change_cost(shifts: DataFrame, current: PayPolicy, proposed: PayPolicy) -> DataFrame:
     """Compare shifts costed under the `current` policy with the same shifts under `proposed`."""
-    if (current.rest_hours, current.night_ends_hour) != (proposed.rest_hours, proposed.night_ends_hour):
+    if any(getattr(current, name) != getattr(proposed, name) for name in _FORM_SHIFTS):
         raise ValueError("a policy that forms other shifts cannot be compared shift by shift")
     now = {"total_pay": "pay_now", "total_profit": "profit_now", "bonus": "bonus_now"}
     return (

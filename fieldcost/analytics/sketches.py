@@ -65,7 +65,9 @@ def reach_estimates(summaries: DataFrame) -> DataFrame:
 def frequent_parts(lines: DataFrame, least_share: float = 0.0045) -> DataFrame:
     """The parts estimated to be on at least `least_share` of the raw part lines, in one pass."""
     most_possible = min(int(2 / least_share), _TRACKED_PARTS)
-    top = F.call_function("approx_top_k", F.col("part_number"), F.lit(most_possible), F.lit(_TRACKED_PARTS))
+    top = F.call_function(
+        "approx_top_k", F.col("part_number"), F.lit(most_possible), F.lit(_TRACKED_PARTS)
+    )
     return (
         lines.select(strip("part_number").alias("part_number"))
         .where(F.col("part_number") != "")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldcost.functions.columns import at_least, or_zero
+from fieldcost.functions.columns import at_least, or_false, or_zero
 from fieldcost.functions.text import strip_to_null
 from fieldcost.functions.times import DAY, HOUR, seconds_between, to_seconds, week_start
 from fieldcost.operators.cleaning import is_cancelled, is_future, last_day_of_visit, type_visits
@@ -19,7 +19,9 @@ from fieldcost.scale.staging import stage
 from fieldcost.settings import DEFAULT_POLICY, PayPolicy
 
 
-def rolling_weekly_hours(shifts: DataFrame, weeks: int = 4, long_week_hours: float = 45) -> DataFrame:
+def rolling_weekly_hours(
+    shifts: DataFrame, weeks: int = 4, long_week_hours: float = 45
+) -> DataFrame:
     """Each worker's hours per week, idle weeks included, with a trailing average over `weeks`.
 
     The windows see one row per worker and week, so the calendar bounds them.
@@ -27,7 +29,10 @@ def rolling_weekly_hours(shifts: DataFrame, weeks: int = 4, long_week_hours: flo
     worked = (
         shifts.dropna(subset=["engineer", "business_date"])
         .groupBy("engineer", week_start("business_date").alias("worked_week"))
-        .agg(F.count("*").alias("shifts"), F.sum(F.rint(F.col("shift_hours") * 100)).alias("hundredths"))
+        .agg(
+            F.count("*").alias("shifts"),
+            F.sum(F.rint(F.col("shift_hours") * 100)).alias("hundredths"),
+        )
     )
     next_worked = F.lead("worked_week").over(Window.partitionBy("engineer").orderBy("worked_week"))
     days_covered = F.coalesce(F.datediff(next_worked, "worked_week"), F.lit(7))
@@ -117,15 +122,17 @@ def peak_engineers_on_site(history: DataFrame) -> DataFrame:
     Arrivals and departures are netted per second before they are summed up in order, so no
     window holds more rows than a day has seconds.
     """
-    day = F.explode(F.array_distinct(F.array(F.to_date("time_on_site"), F.to_date("time_off_site"))))
+    days = F.array_distinct(F.array(F.to_date("time_on_site"), F.to_date("time_off_site")))
     midnight = F.col("calendar_date").cast("timestamp_ntz")
     arrives = at_least(seconds_between(midnight, "time_on_site"), 0)
     leaves = F.least(seconds_between(midnight, "time_off_site"), F.lit(DAY))
     movements = (
         plausible_visits(history.dropna(subset="engineer"))
-        .withColumn("calendar_date", day)
+        .withColumn("calendar_date", F.explode(days))
         .where(leaves > 0)
-        .select("calendar_date", "engineer", F.inline(F.array(_move(arrives, 1), _move(leaves, -1))))
+        .select(
+            "calendar_date", "engineer", F.inline(F.array(_move(arrives, 1), _move(leaves, -1)))
+        )
         .groupBy("calendar_date", "engineer", "second")
         .agg(F.sum("change").alias("change"))
     )
@@ -134,7 +141,9 @@ def peak_engineers_on_site(history: DataFrame) -> DataFrame:
     open_visits = F.sum("change").over(own_day)
     comes_or_goes = (open_visits > 0).cast("int") - (open_visits > F.col("change")).cast("int")
     by_second = (
-        movements.withColumns({"heads": comes_or_goes, "is_first": F.row_number().over(own_day) == 1})
+        movements.withColumns(
+            {"heads": comes_or_goes, "is_first": F.row_number().over(own_day) == 1}
+        )
         .groupBy("calendar_date", "second")
         .agg(F.sum("heads").alias("heads"), F.count_if("is_first").alias("newcomers"))
     )
@@ -154,9 +163,9 @@ def peak_engineers_on_site(history: DataFrame) -> DataFrame:
 
 def overlapping_visits(history: DataFrame) -> DataFrame:
     """Each pair of one engineer's visits that share some time on site."""
-    pairs = overlaps_among(_on_site_periods(history, ["engineer"], "job_number"), ["engineer"], "row_id")
-    same_job = F.coalesce(F.col("outer.job_number") == F.col("inner.job_number"), F.lit(False))
-    return pairs.select(
+    periods = _on_site_periods(history, ["engineer"], "job_number")
+    same_job = or_false(F.col("outer.job_number") == F.col("inner.job_number"))
+    return overlaps_among(periods, ["engineer"], "row_id").select(
         F.col("outer.row_id").alias("first_row_id"),
         F.col("inner.row_id").alias("second_row_id"),
         "engineer",
@@ -183,7 +192,9 @@ def crew_networks(history: DataFrame) -> DataFrame:
     """Each engineer's network: everyone they are linked to, however indirectly, by meetings."""
     history = stage(history)
     links = stage(_meetings(history).select("engineer_a", "engineer_b").distinct().toDF("a", "b"))
-    partners = links.select(F.explode(F.array("a", "b")).alias("engineer")).groupBy("engineer").count()
+    partners = (
+        links.select(F.explode(F.array("a", "b")).alias("engineer")).groupBy("engineer").count()
+    )
     components = connected_components(links).withColumnRenamed("node", "engineer")
     members = stage(
         history.select("engineer")

@@ -32,14 +32,18 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="fieldcost", description="Shift, payroll and job costing.")
+    parser = argparse.ArgumentParser(
+        prog="fieldcost", description="Shift, payroll and job costing."
+    )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     drain = commands.add_parser("drain", help="Publish a report for each export in a drop folder.")
     drain.add_argument("inbox")
     drain.add_argument("destination")
     drain.add_argument("mirror")
-    drain.add_argument("--state-dir", required=True, help="where the journal and checkpoint are kept")
+    drain.add_argument(
+        "--state-dir", required=True, help="where the journal and checkpoint are kept"
+    )
     drain.add_argument("--data-dir", required=True, help="holds workers and rate_changes")
     drain.add_argument("--archive", help="where published exports go (default: INBOX/retired)")
     drain.add_argument("--time-zone", default="UTC", help="for the files' modification times")
@@ -50,10 +54,14 @@ def _parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         run = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         run.add_argument("data_dir", help="the folder of input tables")
-        run.add_argument("--save", metavar="FOLDER", help="write the result to a new Parquet folder")
+        run.add_argument(
+            "--save", metavar="FOLDER", help="write the result to a new Parquet folder"
+        )
         for setting in _settings_of(job):
             style = _OPTION_STYLES.get(setting.annotation, {})
-            run.add_argument(f"--{setting.name.replace('_', '-')}", default=setting.default, **style)
+            run.add_argument(
+                f"--{setting.name.replace('_', '-')}", default=setting.default, **style
+            )
         run.set_defaults(command=_run_job, job=job)
     return parser
 

@@ -47,7 +47,8 @@ def paginate(headers: DataFrame, lines: DataFrame, page_lines: int = PAGE_LINES)
     """The lines of each published file, named in `published_as`, with its header as line 0."""
     page = F.ceil(F.col("line_no") / page_lines)
     page_name = F.when(
-        page > 1, F.regexp_replace("published_as", r"\.csv\z", F.format_string("_page%06d.csv", page))
+        page > 1,
+        F.regexp_replace("published_as", r"\.csv\z", F.format_string("_page%06d.csv", page)),
     ).otherwise(F.col("published_as"))
     columns = ["file_name", "published_as", "line_no", "csv_line"]
     first_headers = headers.withColumns({"line_no": F.lit(0), "csv_line": F.col("header")})
@@ -79,12 +80,16 @@ def count_published(written: DataFrame, destination: str) -> DataFrame:
     return found.groupBy(published_as).agg(F.sum("records").alias("records"))
 
 
-def _headers(layouts: DataFrame, columns: tuple[ReportColumn, ...], extras: Column | None = None) -> DataFrame:
+def _headers(
+    layouts: DataFrame, columns: tuple[ReportColumn, ...], extras: Column | None = None
+) -> DataFrame:
     header = _join_cells(columns, lambda column: F.lit(column.header), extras)
     return layouts.select("file_name", "published_as", header.alias("header"))
 
 
-def _lines(report: DataFrame, columns: tuple[ReportColumn, ...], extras: Column | None = None) -> DataFrame:
+def _lines(
+    report: DataFrame, columns: tuple[ReportColumn, ...], extras: Column | None = None
+) -> DataFrame:
     is_text = {name for name, kind in report.dtypes if kind == "string"}
 
     def cell(column: ReportColumn) -> Column:

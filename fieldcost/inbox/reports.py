@@ -32,7 +32,8 @@ def visit_layouts(routed: DataFrame) -> DataFrame:
     measures = [column for column in VISIT_REPORT if column.name not in VISIT_HEADERS]
     standard = [column for column in measures if column.standard]
     measures_shown = F.when(has_shifts, _bits(measures)).otherwise(_bits(standard))
-    replaced = F.when(has_shifts, _texts(c.header for c in measures)).otherwise(_texts(c.header for c in standard))
+    all_headers, standard_headers = (F.lit([c.header for c in cs]) for cs in (measures, standard))
+    replaced = F.when(has_shifts, all_headers).otherwise(standard_headers)
     unknown = F.array_except(F.sequence(F.lit(1), F.array_size("header")), "places")
     return (
         reportable_files(routed, "visits")
@@ -51,7 +52,7 @@ def visit_layouts(routed: DataFrame) -> DataFrame:
 
 
 def parts_layouts(routed: DataFrame) -> DataFrame:
-    """Like `visit_layouts`, for parts files. Their headers are trimmed, and unknown ones dropped."""
+    """Like `visit_layouts`, for parts files. Headers are trimmed, and unknown ones dropped."""
     exported_as = {TYPED_NAMES.get(name, name): header for name, header in PART_HEADERS.items()}
     return (
         reportable_files(routed, "parts")
@@ -91,7 +92,10 @@ def parts_report_of_files(scan: CsvScan, layouts: DataFrame) -> DataFrame:
     records = scan.records(layouts, "modified_at", "places", "shown")
     report = build_parts_report(records.select(*_bound_columns(PART_HEADERS), "shown"))
     return report.withColumns(
-        {name: F.when(shows(PARTS_REPORT, name), F.col(name)) for name in ("part_cost", "part_sell")}
+        {
+            name: F.when(shows(PARTS_REPORT, name), F.col(name))
+            for name in ("part_cost", "part_sell")
+        }
     )
 
 
@@ -103,23 +107,25 @@ def shows(report: tuple[ReportColumn, ...], name: str) -> Column:
 
 def _shown(report: tuple[ReportColumn, ...], exported_as: Mapping[str, str]) -> Column:
     """The bits of the exported report columns that are in the file's header."""
-    bit_of = {exported_as[c.name]: 1 << bit for bit, c in enumerate(report) if c.name in exported_as}
+    bit_of = {
+        exported_as[c.name]: 1 << bit for bit, c in enumerate(report) if c.name in exported_as
+    }
     bits = F.from_json(F.lit(json.dumps(bit_of)), "map<string, bigint>")
-    return F.aggregate(F.array_distinct("header"), F.lit(0).cast("long"), lambda total, name: total + or_zero(bits[name]))
+    return F.aggregate(
+        F.array_distinct("header"),
+        F.lit(0).cast("long"),
+        lambda total, name: total + or_zero(bits[name]),
+    )
 
 
 def _bits(columns: Iterable[ReportColumn]) -> int:
     return sum(1 << VISIT_REPORT.index(column) for column in columns)
 
 
-def _texts(values: Iterable[str]) -> Column:
-    return F.lit(list(values))
-
-
 def _places(headers: Mapping[str, str]) -> Column:
     """Where each header first occurs, counting from 1; 0 if it is absent."""
     return F.transform(
-        _texts(headers.values()), lambda name: F.array_position("header", name).cast("int")
+        F.lit(list(headers.values())), lambda name: F.array_position("header", name).cast("int")
     )
 
 

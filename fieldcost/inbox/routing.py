@@ -30,7 +30,7 @@ def route_files(files: DataFrame) -> DataFrame:
     )
     missing = _missing(_NEEDED_FOR_REPORT + _NEEDED_FOR_SHIFTS + _NEEDED_WITH_SHIFTS)
     missing_headers = F.when(is_parts, "").otherwise(F.array_join(missing, ","))
-    lacks_headers = F.concat(F.lit("lacks "), "missing_headers")
+    rejection = F.when(F.col("verdict") == "rejected", F.concat(F.lit("lacks "), "missing_headers"))
     return files.withColumns(
         {
             "kind": F.when(is_parts, "parts").otherwise("visits"),
@@ -40,7 +40,7 @@ def route_files(files: DataFrame) -> DataFrame:
     ).withColumns(
         {
             "report_name": F.when(F.col("verdict").isin("accepted", "no_shifts"), _report_name()),
-            "problem": F.when(F.col("verdict") == "rejected", lacks_headers).otherwise(F.col("problem")),
+            "problem": F.coalesce("problem", rejection),
         }
     )
 
@@ -61,12 +61,14 @@ def with_published_names(routed: DataFrame, taken: DataFrame | None = None) -> D
         F.concat(F.left("report_name", F.lit(40)), F.sha1("report_name")),
     ).otherwise(_stem("report_name"))
     published_as = F.concat(F.concat_ws("_", stem, F.when(twin > 1, twin)), F.lit(".csv"))
-    return routed.join(named.select("file_name", published_as.alias("published_as")).dropna(), "file_name", "left")
+    names = named.select("file_name", published_as.alias("published_as"))
+    return routed.join(names, "file_name", "left")
 
 
 def failed_files(routed: DataFrame) -> DataFrame:
     """The name and `problem` of each file that is unreadable or rejected."""
-    return routed.where(F.col("verdict").isin("unreadable", "rejected")).select("file_name", "problem")
+    has_failed = F.col("verdict").isin("unreadable", "rejected")
+    return routed.where(has_failed).select("file_name", "problem")
 
 
 def reportable_files(routed: DataFrame, kind: str) -> DataFrame:

@@ -13,7 +13,7 @@ from fieldcost.scale.staging import stage
 
 @dataclass(frozen=True)
 class GroupEffects:
-    """An overall `mean`, plus a table of effects for each feature. Null is a value like any other."""
+    """An overall `mean`, plus a table of effects for each feature. Null is a value too."""
 
     mean: float
     effects: Mapping[str, DataFrame]
@@ -41,7 +41,8 @@ def fit_group_effects(
         )
     )
     observed, weight = F.col("outcome"), F.col("exposure")
-    mean = cells.agg(or_zero(F.try_divide(repeatable_sum(observed), repeatable_sum(weight)))).first()[0]
+    overall = F.try_divide(repeatable_sum(observed), repeatable_sum(weight))
+    mean = cells.agg(or_zero(overall)).first()[0]
     model = GroupEffects(mean, {})
     for feature, prior in priors.items():
         unexplained = repeatable_sum(observed - weight * F.col("estimate"))

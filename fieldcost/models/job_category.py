@@ -18,10 +18,10 @@ def suggest_job_category(history: DataFrame, parts: DataFrame, learn_before: dat
     was seen with most, by the square of that category's share of its jobs, so clues common to
     all trades hardly count. A job without known clues gets the most common category.
     """
-    is_example = F.col("job_category").isNotNull() & (F.col("time_on_site") < wall_clock(learn_before))
-    jobs = first_visits(history.select("job_number", "time_on_site", "row_id", "job_category")).select(
-        "job_number", "job_category", is_example.alias("is_example")
-    )
+    is_past = F.col("time_on_site") < wall_clock(learn_before)
+    is_example = is_past & F.col("job_category").isNotNull()
+    firsts = first_visits(history.select("job_number", "time_on_site", "row_id", "job_category"))
+    jobs = firsts.select("job_number", "job_category", is_example.alias("is_example"))
     clues = stage(look_up(_clues(parts), jobs, ["job_number"], "inner"))
 
     share = F.max("count") / (F.sum("count") + 1)
@@ -48,7 +48,8 @@ def suggest_job_category(history: DataFrame, parts: DataFrame, learn_before: dat
 
 def _clues(parts: DataFrame) -> DataFrame:
     """The distinct clues of each job, among them an empty one that every job has."""
-    words = F.regexp_extract_all(F.lower(F.coalesce("part_description", F.lit(""))), F.lit(r"\p{L}+"), 0)
+    description = F.lower(F.coalesce("part_description", F.lit("")))
+    words = F.regexp_extract_all(description, F.lit(r"\p{L}+"), 0)
     number = F.concat(F.lit("#"), "part_number")
     return (
         parts.dropna(subset="job_id")

@@ -35,7 +35,8 @@ def engineer_pace(history: DataFrame, penalty: float = 5, common_kinds: int = 25
         compared = stage(look_up(cells, refitted, KIND_OF_WORK))
         if compared.where(F.abs(F.col("effect") - F.col("kind_effect")) > _SETTLED).isEmpty():
             break
-        cells = compared.withColumn("kind_effect", F.coalesce("effect", "kind_effect")).drop("effect")
+        updated = F.coalesce("effect", "kind_effect")
+        cells = compared.withColumn("kind_effect", updated).drop("effect")
     return engineers.select("engineer", "visits", F.exp("effect").alias("pace"))
 
 
@@ -47,7 +48,10 @@ def _centred_cells(history: DataFrame, common_kinds: int) -> DataFrame:
     cells = stage(
         plausible_visits(history.dropna(subset="engineer"))
         .groupBy("engineer", *KIND_OF_WORK)
-        .agg(F.count("*").alias("visits"), F.sum(F.log(F.col("on_site_seconds") / HOUR)).alias("total"))
+        .agg(
+            F.count("*").alias("visits"),
+            F.sum(F.log(F.col("on_site_seconds") / HOUR)).alias("total"),
+        )
     )
     numbered = (
         cells.groupBy(*KIND_OF_WORK)
@@ -76,7 +80,9 @@ def _fit_common_kinds(cells: DataFrame, penalty: float) -> DataFrame:
         F.sum(F.col("total") - explained).alias("unexplained"),
         F.collect_list(F.when(is_common, F.struct("kind", "visits", "total"))).alias("mix"),
     )
-    counts = F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda k: or_zero(F.col("counts")[k]))
+    counts = F.transform(
+        F.sequence(F.lit(0), F.lit(size - 1)), lambda k: or_zero(F.col("counts")[k])
+    )
     equations = (
         engineers.withColumn("counts", F.map_from_arrays("mix.kind", "mix.visits"))
         .withColumn("terms", array_to_vector(F.concat(counts, F.array("unexplained"))))

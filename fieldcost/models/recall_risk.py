@@ -41,10 +41,12 @@ def predict_recall_risk(history: DataFrame, learn_before: date, within_days: int
 
 
 def _families(history: DataFrame, window: int) -> DataFrame:
-    """Each family's first visit that is no recall, with its first recall within `window` seconds."""
+    """Each family's first visit that is no recall, and when one followed within `window`."""
     visits = stage(
         history.dropna(subset=["job_number", "time_on_site"])
-        .withColumns({"family": job_family(), "used_materials": or_false(F.col("material_cost") > 0)})
+        .withColumns(
+            {"family": job_family(), "used_materials": or_false(F.col("material_cost") > 0)}
+        )
         .select("family", "row_id", "time_on_site", *_PRIORS)
     )
     is_recall = F.col("job_type").eqNullSafe("RECALL")

@@ -34,7 +34,8 @@ def segment_sites(history: DataFrame, segments: int = 5, starts: int = 3) -> Dat
 
     profiled = sites.withColumn("features", profile)
     # Seeds pick starting points by position, so every site is given a position that never varies.
-    arranged = profiled.repartition(2 + count // _SITES_PER_TASK, *_SITE).sortWithinPartitions(*_SITE)
+    tasks = 2 + count // _SITES_PER_TASK
+    arranged = profiled.repartition(tasks, *_SITE).sortWithinPartitions(*_SITE)
     training = arranged.select("features").persist()
     try:
         kmeans = KMeans(k=segments, maxIter=50, tol=1e-2, predictionCol="segment")
@@ -50,7 +51,9 @@ def _standard_profile(sites: DataFrame) -> tuple[int, Column]:
     figures = [F.log("visits"), F.col("mean_hours"), F.col("ppm_share"), F.col("recall_share")]
     moments = [F.struct(F.round(F.avg(x), 10), F.round(F.stddev_pop(x), 10)) for x in figures]
     count, *scales = sites.agg(F.count("*"), *moments).first()
-    scaled = [(x - mean) / spread if spread else F.lit(0.0) for x, (mean, spread) in zip(figures, scales)]
+    scaled = [
+        (x - mean) / spread if spread else F.lit(0.0) for x, (mean, spread) in zip(figures, scales)
+    ]
     return count, array_to_vector(F.array(*scaled))
 
 

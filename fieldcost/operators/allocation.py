@@ -1,6 +1,6 @@
 """Sharing each job's value among the visits that worked on it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldcost.functions.columns import at_least, or_zero
@@ -11,7 +11,9 @@ from fieldcost.scale.groups import Groups
 SHARED_AMOUNTS = ("material_cost", "material_sell", "labour", "total_sell")
 
 
-def allocate_job_value(visits: DataFrame, families: Groups, steps: Steps | None = None) -> DataFrame:
+def allocate_job_value(
+    visits: DataFrame, families: Groups, steps: Steps | None = None
+) -> DataFrame:
     """Scale each visit's amounts, which are the whole job's, by its `share` of the time on site.
 
     Only engineers with positive time on a job with positive time take part. Assistants get
@@ -37,11 +39,14 @@ def allocate_job_value(visits: DataFrame, families: Groups, steps: Steps | None
         .when(takes_part & ~(assisting & F.col("_has_lead")), seconds)
         .when(F.col("engineer").isNotNull(), 0)
     )
-    pool = F.when(F.col("_lead_seconds") > 0, F.col("_lead_seconds")).otherwise(at_least("_job_seconds", 1))
-    shared = {
-        name: F.when(steps.sharing, prorate(or_zero(name), "_earning", "_pool")).otherwise(F.col(name))
-        for name in SHARED_AMOUNTS
-    }
+    lead_seconds = F.col("_lead_seconds")
+    pool = F.when(lead_seconds > 0, lead_seconds).otherwise(at_least("_job_seconds", 1))
+
+    def share_of(amount: Column) -> Column:
+        scaled = prorate(or_zero(amount), "_earning", "_pool")
+        return F.when(steps.sharing, scaled).otherwise(amount)
+
+    shared = {name: share_of(F.col(name)) for name in SHARED_AMOUNTS}
     return (
         by_job.withColumns({"_earning": earning, "_pool": pool, "job_price": F.col("total_sell")})
         .withColumns({"share": F.col("_earning") / F.col("_pool"), **shared})

@@ -83,7 +83,9 @@ class Costing:
 
     @cached_property
     def _shared_out(self) -> DataFrame:
-        return share_out_jobs(self.cleaned, self.roster, self.policy, self.steps, self.number_by_file)
+        return share_out_jobs(
+            self.cleaned, self.roster, self.policy, self.steps, self.number_by_file
+        )
 
     def _cost(self, shifts: DataFrame) -> DataFrame:
         on_terms = with_pay_terms(shifts, self.roster, self.rate_changes)

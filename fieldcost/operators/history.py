@@ -87,7 +87,9 @@ def plausible_visits(history: DataFrame) -> DataFrame:
 
 def first_visits(history: DataFrame, key: str = "job_number") -> DataFrame:
     """The earliest visit with a known arrival for each job, or each value of another `key`."""
-    return first_per_key(history.dropna(subset=[key, "time_on_site"]), [key], ["time_on_site", "row_id"])
+    return first_per_key(
+        history.dropna(subset=[key, "time_on_site"]), [key], ["time_on_site", "row_id"]
+    )
 
 
 def visit_versions(lines: DataFrame) -> DataFrame:

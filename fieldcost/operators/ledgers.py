@@ -36,7 +36,9 @@ def as_one_export(history: DataFrame) -> DataFrame:
     return history.withColumn("batch_id", F.lit(""))
 
 
-def timesheet(history: DataFrame, policy: PayPolicy = DEFAULT_POLICY, **totals: Column) -> DataFrame:
+def timesheet(
+    history: DataFrame, policy: PayPolicy = DEFAULT_POLICY, **totals: Column
+) -> DataFrame:
     """The firm's shifts with their times only, which needs no roster and no job totals."""
     return roll_up_shifts(walk_timelines(as_one_export(history), policy), **totals)
 

@@ -10,7 +10,11 @@ from fieldcost.operators.roster import assisting_on
 from fieldcost.settings import DEFAULT_POLICY, PayPolicy
 
 # A shift's turnover columns, and the amounts of its visits that they total.
-_TURNOVER = {"part_cost": "material_cost", "part_sell": "material_sell", "labour_turnover": "labour"}
+_TURNOVER = {
+    "part_cost": "material_cost",
+    "part_sell": "material_sell",
+    "labour_turnover": "labour",
+}
 
 
 def turnover_totals() -> dict[str, Column]:

@@ -52,7 +52,9 @@ def rate_periods(roster: DataFrame, rate_changes: DataFrame) -> DataFrame:
     Period 0 has the roster's rates. Of two changes on one date, the one entered last wins. A
     missing weekday rate is 0, and a missing weekend rate is the weekday rate.
     """
-    return _terms_over_time(roster, rate_changes).select("worker", "period_no", "valid_from", "valid_to", *_RATES)
+    return _terms_over_time(roster, rate_changes).select(
+        "worker", "period_no", "valid_from", "valid_to", *_RATES
+    )
 
 
 def with_standing(rows: DataFrame, roster: DataFrame) -> DataFrame:

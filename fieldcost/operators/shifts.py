@@ -20,7 +20,9 @@ def roll_up_shifts(timeline: DataFrame, **totals: Column) -> DataFrame:
     return _with_hours(timeline.groupBy(*SHIFT_KEY).agg(*aggregates))
 
 
-def with_shift_totals(timeline: DataFrame, measure: DataFrame | None = None, **totals: Column) -> DataFrame:
+def with_shift_totals(
+    timeline: DataFrame, measure: DataFrame | None = None, **totals: Column
+) -> DataFrame:
     """Give each visit the columns that `roll_up_shifts` gives its shift.
 
     `measure` may be the visits before their timelines were walked: see `within_groups`.

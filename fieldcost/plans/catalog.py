@@ -19,7 +19,9 @@ from fieldcost.plans import (
     workforce,
 )
 
-_AREAS = (inbox, visits, shifts, parts, quality, ledgers, payroll, workforce, jobs, streams, estimates)
+_AREAS = (
+    inbox, visits, shifts, parts, quality, ledgers, payroll, workforce, jobs, streams, estimates
+)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job

@@ -5,7 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldcost.analytics import sketches
-from fieldcost.models import daily_hours, job_category, pace, recall_risk, site_segments, visit_hours
+from fieldcost.models import (
+    daily_hours,
+    job_category,
+    pace,
+    recall_risk,
+    site_segments,
+    visit_hours,
+)
 from fieldcost.operators.history import KIND_OF_WORK
 from fieldcost.plans.inputs import Inputs
 from fieldcost.scale.staging import scratch_folder
@@ -18,7 +25,9 @@ def approx_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.time_quantiles(history)
 
 
-def approx_monthly_reach(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def approx_monthly_reach(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Store a small summary per pay month, and estimate distinct jobs, sites and customers."""
     summaries = StoredTable(spark, out_dir or scratch_folder(spark, "reach"), by_label("pay_month"))
     summaries.replace(sketches.reach_summaries(Inputs(spark, data_dir).visits))
@@ -35,31 +44,43 @@ def engineer_pace(spark: SparkSession, data_dir: str) -> DataFrame:
     return pace.engineer_pace(Inputs(spark, data_dir).history("time_off_site", *KIND_OF_WORK))
 
 
-def predict_visit_hours(spark: SparkSession, data_dir: str, learn_before: date = date(2026, 1, 5)) -> DataFrame:
+def predict_visit_hours(
+    spark: SparkSession, data_dir: str, learn_before: date = date(2026, 1, 5)
+) -> DataFrame:
     """Predicted beside actual hours, for scheduling and quoting."""
     history = Inputs(spark, data_dir).history("time_off_site", *KIND_OF_WORK)
     return visit_hours.predict_visit_hours(history, learn_before)
 
 
-def predict_recall_risk(spark: SparkSession, data_dir: str, learn_before: date = date(2025, 12, 8)) -> DataFrame:
+def predict_recall_risk(
+    spark: SparkSession, data_dir: str, learn_before: date = date(2025, 12, 8)
+) -> DataFrame:
     """Each newly attended job's risk of a recall within three weeks, to target quality checks."""
     history = Inputs(spark, data_dir).history("material_cost", *KIND_OF_WORK)
     return recall_risk.predict_recall_risk(history, learn_before)
 
 
-def forecast_daily_hours(spark: SparkSession, data_dir: str, first_day: date = date(2026, 1, 12)) -> DataFrame:
+def forecast_daily_hours(
+    spark: SparkSession, data_dir: str, first_day: date = date(2026, 1, 12)
+) -> DataFrame:
     """Each trade's daily on-site hours two weeks ahead, for staffing."""
     history = Inputs(spark, data_dir).history("job_category", "time_off_site")
     return daily_hours.forecast_daily_hours(history, first_day)
 
 
-def suggest_job_category(spark: SparkSession, data_dir: str, learn_before: date = date(2026, 1, 5)) -> DataFrame:
+def suggest_job_category(
+    spark: SparkSession, data_dir: str, learn_before: date = date(2026, 1, 5)
+) -> DataFrame:
     """The trade that each new or uncategorised job's parts point to."""
     inputs = Inputs(spark, data_dir)
-    return job_category.suggest_job_category(inputs.history("job_category"), inputs.parts, learn_before)
+    return job_category.suggest_job_category(
+        inputs.history("job_category"), inputs.parts, learn_before
+    )
 
 
 def segment_sites(spark: SparkSession, data_dir: str, segments: int = 5) -> DataFrame:
     """Customer sites grouped into service profiles, for pricing."""
-    history = Inputs(spark, data_dir).history("customer_name", "site_name", "job_type", "time_off_site")
+    history = Inputs(spark, data_dir).history(
+        "customer_name", "site_name", "job_type", "time_off_site"
+    )
     return site_segments.segment_sites(history, segments)

@@ -6,7 +6,12 @@ To work on a real drop folder, use `fieldcost.streaming.inbox.InboxIngest`.
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldcost.inbox.publishing import paginate, report_lines
-from fieldcost.inbox.reports import parts_layouts, parts_report_of_files, visit_layouts, visit_report_of_files
+from fieldcost.inbox.reports import (
+    parts_layouts,
+    parts_report_of_files,
+    visit_layouts,
+    visit_report_of_files,
+)
 from fieldcost.inbox.routing import failed_files, route_files, with_published_names
 from fieldcost.notices import warn_about
 from fieldcost.operators.allocation import SHARED_AMOUNTS
@@ -23,7 +28,10 @@ _IN_FILE_TERMS = {"batch_id": "file_name", "row_id": "record_no"}
 
 
 def ingest_inbox(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, policy: PayPolicy = DEFAULT_POLICY
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    policy: PayPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Publish each file's report to `reports` and `mirror`, and say what became of every file."""
     inputs, (listing, inbox) = Inputs(spark, data_dir), _unpack(spark, data_dir)
@@ -39,7 +47,9 @@ def ingest_inbox(
         policy,
         arrivals=listing,
     )
-    return ingest.drain().select("file_name", "outcome", "report_name", "rows_in", "rows_out", "mirror_rows")
+    return ingest.drain().select(
+        "file_name", "outcome", "report_name", "rows_in", "rows_out", "mirror_rows"
+    )
 
 
 def scan_exports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,11 +65,15 @@ def check_export_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     return routed.select("file_name", "kind", "verdict", "missing_headers", "records")
 
 
-def partial_schema_report(spark: SparkSession, data_dir: str, policy: PayPolicy = DEFAULT_POLICY) -> DataFrame:
+def partial_schema_report(
+    spark: SparkSession, data_dir: str, policy: PayPolicy = DEFAULT_POLICY
+) -> DataFrame:
     """The main figures of each visit file's report, as far as its columns allow."""
     inputs, (scan, routed) = Inputs(spark, data_dir), _scan(spark, data_dir)
     warn_about(failed_files(routed.where("kind = 'visits'")), "not costed")
-    report = visit_report_of_files(scan, visit_layouts(routed), inputs.roster, inputs.rate_changes, policy)
+    report = visit_report_of_files(
+        scan, visit_layouts(routed), inputs.roster, inputs.rate_changes, policy
+    )
     return report.withColumnsRenamed(_IN_FILE_TERMS).select(
         "file_name",
         "record_no",
@@ -82,10 +96,14 @@ def inbox_parts_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each parts file's report, whatever headers it has."""
     scan, routed = _scan(spark, data_dir)
     report = parts_report_of_files(scan, parts_layouts(routed)).withColumnsRenamed(_IN_FILE_TERMS)
-    return report.select("file_name", "record_no", "unit_no", "line_no", *[c.name for c in PARTS_REPORT])
+    return report.select(
+        "file_name", "record_no", "unit_no", "line_no", *[c.name for c in PARTS_REPORT]
+    )
 
 
-def report_layout(spark: SparkSession, data_dir: str, policy: PayPolicy = DEFAULT_POLICY) -> DataFrame:
+def report_layout(
+    spark: SparkSession, data_dir: str, policy: PayPolicy = DEFAULT_POLICY
+) -> DataFrame:
     """Every line of every report exactly as it is published, with the header as line 0."""
     inputs, (scan, routed) = Inputs(spark, data_dir), _scan(spark, data_dir)
     named = stage(with_published_names(routed))

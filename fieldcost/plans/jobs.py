@@ -10,27 +10,37 @@ from fieldcost.plans.inputs import Inputs
 from fieldcost.settings import DEFAULT_POLICY, PayPolicy
 
 
-def job_profitability(spark: SparkSession, data_dir: str, policy: PayPolicy = DEFAULT_POLICY) -> DataFrame:
+def job_profitability(
+    spark: SparkSession, data_dir: str, policy: PayPolicy = DEFAULT_POLICY
+) -> DataFrame:
     """Each job's revenue, costs, profit and margin over all its visits and exports."""
     return profitability.job_profitability(_ledger(Inputs(spark, data_dir), policy))
 
 
-def customer_site_profit(spark: SparkSession, data_dir: str, policy: PayPolicy = DEFAULT_POLICY) -> DataFrame:
+def customer_site_profit(
+    spark: SparkSession, data_dir: str, policy: PayPolicy = DEFAULT_POLICY
+) -> DataFrame:
     """Profit by site, by customer and for the whole firm."""
     return profitability.customer_site_profit(_ledger(Inputs(spark, data_dir), policy))
 
 
-def work_mix_margins(spark: SparkSession, data_dir: str, policy: PayPolicy = DEFAULT_POLICY) -> DataFrame:
+def work_mix_margins(
+    spark: SparkSession, data_dir: str, policy: PayPolicy = DEFAULT_POLICY
+) -> DataFrame:
     """Margins by pay month, job type and trade, with all subtotals."""
     return profitability.work_mix_margins(_ledger(Inputs(spark, data_dir), policy))
 
 
-def recall_scorecard(spark: SparkSession, data_dir: str, policy: PayPolicy = DEFAULT_POLICY) -> DataFrame:
+def recall_scorecard(
+    spark: SparkSession, data_dir: str, policy: PayPolicy = DEFAULT_POLICY
+) -> DataFrame:
     """How often each lead engineer's work is recalled, and what that costs."""
     return profitability.recall_scorecard(_ledger(Inputs(spark, data_dir), policy))
 
 
-def revenue_reconciliation(spark: SparkSession, data_dir: str, policy: PayPolicy = DEFAULT_POLICY) -> DataFrame:
+def revenue_reconciliation(
+    spark: SparkSession, data_dir: str, policy: PayPolicy = DEFAULT_POLICY
+) -> DataFrame:
     """Each job's shared-out revenue against its price, export by export."""
     inputs = Inputs(spark, data_dir)
     allocated = share_out_jobs(inputs.visits.select(*COSTING_COLUMNS), inputs.roster, policy)
@@ -45,13 +55,17 @@ def repeat_site_callouts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linked_job_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Call-outs, their quotes, follow-on work and recalls, chained into whole cases."""
-    history = Inputs(spark, data_dir).history("quote_number", "customer_order_number", "customer_name")
+    history = Inputs(spark, data_dir).history(
+        "quote_number", "customer_order_number", "customer_name"
+    )
     return jobs.linked_job_cases(history)
 
 
 def unusual_visit_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits far longer or shorter than is usual for their kind of work."""
-    return jobs.unusual_visit_lengths(Inputs(spark, data_dir).history("time_off_site", *KIND_OF_WORK))
+    return jobs.unusual_visit_lengths(
+        Inputs(spark, data_dir).history("time_off_site", *KIND_OF_WORK)
+    )
 
 
 def _ledger(inputs: Inputs, policy: PayPolicy) -> DataFrame:

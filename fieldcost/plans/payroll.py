@@ -6,7 +6,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldcost.analytics import payroll
-from fieldcost.operators.ledgers import SHIFT_LEDGER_INPUTS, TIMESHEET_INPUTS, costed_shifts, timesheet
+from fieldcost.operators.ledgers import (
+    SHIFT_LEDGER_INPUTS,
+    TIMESHEET_INPUTS,
+    costed_shifts,
+    timesheet,
+)
 from fieldcost.operators.roster import with_pay_terms
 from fieldcost.operators.wages import with_paid_hours, with_wages
 from fieldcost.plans.inputs import Inputs
@@ -38,31 +43,47 @@ def monthly_payroll(
 
 
 def payroll_restatements(
-    spark: SparkSession, data_dir: str, policy: PayPolicy = DEFAULT_POLICY, paid_at: datetime = LAST_PAY_RUN
+    spark: SparkSession,
+    data_dir: str,
+    policy: PayPolicy = DEFAULT_POLICY,
+    paid_at: datetime = LAST_PAY_RUN,
 ) -> DataFrame:
     """Back pay and clawbacks that late and corrected visits cause in months already paid."""
     inputs = Inputs(spark, data_dir)
-    return payroll.restatements(inputs.visit_lines, inputs.roster, inputs.rate_changes, paid_at, policy)
+    return payroll.restatements(
+        inputs.visit_lines, inputs.roster, inputs.rate_changes, paid_at, policy
+    )
 
 
-def unpaid_shifts(spark: SparkSession, data_dir: str, policy: PayPolicy = DEFAULT_POLICY) -> DataFrame:
+def unpaid_shifts(
+    spark: SparkSession, data_dir: str, policy: PayPolicy = DEFAULT_POLICY
+) -> DataFrame:
     """Shifts that were worked yet pay nothing, with the cause."""
     return payroll.unpaid_shifts(_waged_shifts(Inputs(spark, data_dir), policy))
 
 
-def pay_rise_cost(spark: SparkSession, data_dir: str, policy: PayPolicy = DEFAULT_POLICY) -> DataFrame:
+def pay_rise_cost(
+    spark: SparkSession, data_dir: str, policy: PayPolicy = DEFAULT_POLICY
+) -> DataFrame:
     """What dated pay changes cost per worker and pay month, against base rates."""
     return payroll.pay_rise_cost(_waged_shifts(Inputs(spark, data_dir), policy), policy)
 
 
 def policy_change_cost(
-    spark: SparkSession, data_dir: str, policy: PayPolicy = DEFAULT_POLICY, proposed: PayPolicy = PROPOSED_POLICY
+    spark: SparkSession,
+    data_dir: str,
+    policy: PayPolicy = DEFAULT_POLICY,
+    proposed: PayPolicy = PROPOSED_POLICY,
 ) -> DataFrame:
     """Pay, profit and bonus per pay month, as they are and under proposed settings."""
-    return payroll.policy_change_cost(_costed_shifts(Inputs(spark, data_dir), policy), policy, proposed)
+    return payroll.policy_change_cost(
+        _costed_shifts(Inputs(spark, data_dir), policy), policy, proposed
+    )
 
 
-def engineer_league_table(spark: SparkSession, data_dir: str, policy: PayPolicy = DEFAULT_POLICY) -> DataFrame:
+def engineer_league_table(
+    spark: SparkSession, data_dir: str, policy: PayPolicy = DEFAULT_POLICY
+) -> DataFrame:
     """Engineers ranked by profit in each pay month, day and night rosters apart."""
     return payroll.league_table(_costed_shifts(Inputs(spark, data_dir), policy))
 

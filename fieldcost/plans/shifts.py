@@ -9,7 +9,12 @@ from fieldcost.operators.pay_calendar import build_pay_calendar
 from fieldcost.operators.profit import with_overhead
 from fieldcost.operators.shifts import roll_up_shifts
 from fieldcost.operators.timeline import TIMELINE_COLUMNS, walk_timelines
-from fieldcost.operators.wages import extra_quarters, subcontractor_charge, with_paid_hours, with_wages
+from fieldcost.operators.wages import (
+    extra_quarters,
+    subcontractor_charge,
+    with_paid_hours,
+    with_wages,
+)
 from fieldcost.plans.inputs import Inputs
 from fieldcost.scale.joins import having_keys
 from fieldcost.settings import DEFAULT_POLICY, PayPolicy
@@ -35,7 +40,9 @@ def pay_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_pay_calendar(Inputs(spark, data_dir).visits)
 
 
-def shift_rollup(spark: SparkSession, data_dir: str, policy: PayPolicy = DEFAULT_POLICY) -> DataFrame:
+def shift_rollup(
+    spark: SparkSession, data_dir: str, policy: PayPolicy = DEFAULT_POLICY
+) -> DataFrame:
     """The timesheet of each export: every shift's first and last times, hours and pay month."""
     return _shifts(Inputs(spark, data_dir).visits, policy).select(
         *_SHIFT,
@@ -58,13 +65,17 @@ def rate_as_of(spark: SparkSession, data_dir: str, policy: PayPolicy = DEFAULT_P
     return shifts.select(*_SHIFT, "weekend", "hourly_rate", "rate_from")
 
 
-def shift_paid_hours(spark: SparkSession, data_dir: str, policy: PayPolicy = DEFAULT_POLICY) -> DataFrame:
+def shift_paid_hours(
+    spark: SparkSession, data_dir: str, policy: PayPolicy = DEFAULT_POLICY
+) -> DataFrame:
     """Each shift's pay regime, and its basic, overtime and paid driving hours."""
     shifts = with_paid_hours(_shifts_with_standing(Inputs(spark, data_dir), policy), policy)
     return shifts.select(*_SHIFT, "regime", "basic_hours", "overtime_hours", "drive_hours")
 
 
-def subcontractor_pay(spark: SparkSession, data_dir: str, policy: PayPolicy = DEFAULT_POLICY) -> DataFrame:
+def subcontractor_pay(
+    spark: SparkSession, data_dir: str, policy: PayPolicy = DEFAULT_POLICY
+) -> DataFrame:
     """What subcontractors charge for each of their shifts."""
     inputs = Inputs(spark, data_dir)
     subcontractors = inputs.roster.where("is_subcontractor").select("worker").toDF("engineer")
@@ -78,7 +89,9 @@ def subcontractor_pay(spark: SparkSession, data_dir: str, policy: PayPolicy = DE
     )
 
 
-def shift_wages(spark: SparkSession, data_dir: str, policy: PayPolicy = DEFAULT_POLICY) -> DataFrame:
+def shift_wages(
+    spark: SparkSession, data_dir: str, policy: PayPolicy = DEFAULT_POLICY
+) -> DataFrame:
     """Each shift's wages, and their cost to the employer."""
     shifts = with_paid_hours(_shifts_with_terms(Inputs(spark, data_dir), policy), policy)
     return with_wages(shifts, policy).select(
@@ -86,13 +99,17 @@ def shift_wages(spark: SparkSession, data_dir: str, policy: PayPolicy = DEFAULT_
     )
 
 
-def shift_overhead(spark: SparkSession, data_dir: str, policy: PayPolicy = DEFAULT_POLICY) -> DataFrame:
+def shift_overhead(
+    spark: SparkSession, data_dir: str, policy: PayPolicy = DEFAULT_POLICY
+) -> DataFrame:
     """The overhead that each shift bears, in all and per hour on site."""
     shifts = with_overhead(_shifts_with_standing(Inputs(spark, data_dir), policy), policy)
     return shifts.select(*_SHIFT, "office_only", "overhead", "overhead_per_job")
 
 
-def shift_profit(spark: SparkSession, data_dir: str, policy: PayPolicy = DEFAULT_POLICY) -> DataFrame:
+def shift_profit(
+    spark: SparkSession, data_dir: str, policy: PayPolicy = DEFAULT_POLICY
+) -> DataFrame:
     """Each shift's turnover, cost, profit and margins."""
     return _costed_shifts(Inputs(spark, data_dir), policy).select(
         *_SHIFT,
@@ -108,7 +125,9 @@ def shift_profit(spark: SparkSession, data_dir: str, policy: PayPolicy = DEFAULT
     )
 
 
-def shift_bonus(spark: SparkSession, data_dir: str, policy: PayPolicy = DEFAULT_POLICY) -> DataFrame:
+def shift_bonus(
+    spark: SparkSession, data_dir: str, policy: PayPolicy = DEFAULT_POLICY
+) -> DataFrame:
     """The bonus or deduction that each shift's margin earns."""
     shifts = _costed_shifts(Inputs(spark, data_dir), policy)
     return shifts.select(*_SHIFT, "combined_margin", "exempt", "bonus")

@@ -21,7 +21,10 @@ from fieldcost.streaming.live_tables import (
 
 
 def stream_visit_reports(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, policy: PayPolicy = DEFAULT_POLICY
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    policy: PayPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Keep a stored visit report for each export, and return the totals of each."""
     inputs = Inputs(spark, data_dir)
@@ -32,7 +35,10 @@ def stream_visit_reports(
 
 
 def stream_shift_timesheet(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, policy: PayPolicy = DEFAULT_POLICY
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    policy: PayPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Keep a live timesheet as visits, corrections and cancellations come in."""
     timesheet = LiveTimesheet(spark, out_dir or scratch_folder(spark, "live-timesheet"), policy)
@@ -40,7 +46,9 @@ def stream_shift_timesheet(
     return timesheet.read()
 
 
-def stream_customer_activity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_customer_activity(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Count each customer's visits and recalls over seven-day periods, re-sent lines once."""
     activity = LiveCustomerActivity(spark, out_dir or scratch_folder(spark, "live-activity"))
     activity.follow(stream_table(spark, data_dir, "visit_rows"))
@@ -61,8 +69,12 @@ def stream_part_usage(spark: SparkSession, data_dir: str, out_dir: str | None =
     return usage.read()
 
 
-def stream_unmatched_parts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_unmatched_parts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """List part lines for which no visit by that engineer on that job arrives within a day."""
     unmatched = LiveUnmatchedParts(spark, out_dir or scratch_folder(spark, "live-unmatched"))
-    unmatched.follow(stream_table(spark, data_dir, "part_lines"), stream_table(spark, data_dir, "visit_rows"))
+    unmatched.follow(
+        stream_table(spark, data_dir, "part_lines"), stream_table(spark, data_dir, "visit_rows")
+    )
     return unmatched.read()

@@ -22,12 +22,19 @@ _VISIT = ("row_id", "batch_id")
 
 
 def visit_report(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, policy: PayPolicy = DEFAULT_POLICY
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    policy: PayPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Cost every visit export, and write one CSV report for each."""
     inputs = Inputs(spark, data_dir)
-    report = stage(build_visit_report(inputs.visit_lines, inputs.roster, inputs.rate_changes, policy))
-    write_reports(report, inputs.visit_lines, VISIT_REPORT, out_dir or scratch_folder(spark, "reports"))
+    report = stage(
+        build_visit_report(inputs.visit_lines, inputs.roster, inputs.rate_changes, policy)
+    )
+    write_reports(
+        report, inputs.visit_lines, VISIT_REPORT, out_dir or scratch_folder(spark, "reports")
+    )
     return report
 
 
@@ -39,18 +46,30 @@ def clean_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the planned-maintenance and quote rules, and derive each line's labour value."""
     priced = pricing.price_visits(Inputs(spark, data_dir).visits)
-    return priced.select(*_VISIT, "price_rule", "material_cost", "material_sell", "total_sell", "labour")
+    return priced.select(
+        *_VISIT, "price_rule", "material_cost", "material_sell", "total_sell", "labour"
+    )
 
 
-def assign_shifts(spark: SparkSession, data_dir: str, policy: PayPolicy = DEFAULT_POLICY) -> DataFrame:
+def assign_shifts(
+    spark: SparkSession, data_dir: str, policy: PayPolicy = DEFAULT_POLICY
+) -> DataFrame:
     """Fill missing home times, date night work to its business day and name each visit's shift."""
     visits = Inputs(spark, data_dir).visits.select(*TIMELINE_COLUMNS)
     return with_shift_totals(walk_timelines(visits, policy), visits).select(
-        *_VISIT, "engineer", "job_travel", "home_time", "business_date", "on_site_seconds", "shift_id"
+        *_VISIT,
+        "engineer",
+        "job_travel",
+        "home_time",
+        "business_date",
+        "on_site_seconds",
+        "shift_id",
     )
 
 
-def assign_roles(spark: SparkSession, data_dir: str, policy: PayPolicy = DEFAULT_POLICY) -> DataFrame:
+def assign_roles(
+    spark: SparkSession, data_dir: str, policy: PayPolicy = DEFAULT_POLICY
+) -> DataFrame:
     """Label each visit with the worker's standing that day."""
     inputs = Inputs(spark, data_dir)
     timeline = walk_timelines(inputs.visits.select(*TIMELINE_COLUMNS), policy)
@@ -59,7 +78,9 @@ def assign_roles(spark: SparkSession, data_dir: str, policy: PayPolicy = DEFAULT
     )
 
 
-def allocate_job_value(spark: SparkSession, data_dir: str, policy: PayPolicy = DEFAULT_POLICY) -> DataFrame:
+def allocate_job_value(
+    spark: SparkSession, data_dir: str, policy: PayPolicy = DEFAULT_POLICY
+) -> DataFrame:
     """Split each job's revenue and materials among its visits by time on site."""
     inputs = Inputs(spark, data_dir)
     return share_out_jobs(inputs.visits.select(*COSTING_COLUMNS), inputs.roster, policy).select(
@@ -67,7 +88,9 @@ def allocate_job_value(spark: SparkSession, data_dir: str, policy: PayPolicy = D
     )
 
 
-def attribute_recalls(spark: SparkSession, data_dir: str, policy: PayPolicy = DEFAULT_POLICY) -> DataFrame:
+def attribute_recalls(
+    spark: SparkSession, data_dir: str, policy: PayPolicy = DEFAULT_POLICY
+) -> DataFrame:
     """Order each job family, and blame every recall on the lead who came before it."""
     inputs = Inputs(spark, data_dir)
     visits = with_family(inputs.visits).select(*TIMELINE_COLUMNS, "family", "family_seq")
@@ -77,10 +100,19 @@ def attribute_recalls(spark: SparkSession, data_dir: str, policy: PayPolicy = DE
     )
 
 
-def visit_profit(spark: SparkSession, data_dir: str, policy: PayPolicy = DEFAULT_POLICY) -> DataFrame:
+def visit_profit(
+    spark: SparkSession, data_dir: str, policy: PayPolicy = DEFAULT_POLICY
+) -> DataFrame:
     """Spread each shift's cost over its visits, and give each visit its profit."""
     inputs = Inputs(spark, data_dir)
-    costing = Costing(inputs.visits.select(*COSTING_COLUMNS), inputs.roster, inputs.rate_changes, policy)
+    costing = Costing(
+        inputs.visits.select(*COSTING_COLUMNS), inputs.roster, inputs.rate_changes, policy
+    )
     return costing.visits.select(
-        *_VISIT, "shift_id", "row_cost", "labour_profit_per_job", "parts_profit_per_job", "profit_per_job"
+        *_VISIT,
+        "shift_id",
+        "row_cost",
+        "labour_profit_per_job",
+        "parts_profit_per_job",
+        "profit_per_job",
     )

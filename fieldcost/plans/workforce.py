@@ -8,25 +8,35 @@ from fieldcost.plans.inputs import Inputs
 from fieldcost.settings import DEFAULT_POLICY, PayPolicy
 
 
-def rolling_weekly_hours(spark: SparkSession, data_dir: str, policy: PayPolicy = DEFAULT_POLICY) -> DataFrame:
+def rolling_weekly_hours(
+    spark: SparkSession, data_dir: str, policy: PayPolicy = DEFAULT_POLICY
+) -> DataFrame:
     """Each worker's weekly hours and four-week average, to spot sustained overwork."""
     history = Inputs(spark, data_dir).history_for_shifts(TIMESHEET_INPUTS)
     return workforce.rolling_weekly_hours(timesheet(history, policy))
 
 
-def short_rests(spark: SparkSession, data_dir: str, policy: PayPolicy = DEFAULT_POLICY) -> DataFrame:
+def short_rests(
+    spark: SparkSession, data_dir: str, policy: PayPolicy = DEFAULT_POLICY
+) -> DataFrame:
     """Shifts begun too soon after the worker's previous one."""
     history = Inputs(spark, data_dir).history_for_shifts(TIMESHEET_INPUTS)
     return workforce.short_rests(timesheet(history, policy), policy)
 
 
-def time_utilisation(spark: SparkSession, data_dir: str, policy: PayPolicy = DEFAULT_POLICY) -> DataFrame:
+def time_utilisation(
+    spark: SparkSession, data_dir: str, policy: PayPolicy = DEFAULT_POLICY
+) -> DataFrame:
     """Each worker's paid hours against time on site, travelling and driving home."""
     inputs = Inputs(spark, data_dir)
-    return workforce.time_utilisation(inputs.history_for_shifts(TIMESHEET_INPUTS), inputs.roster, policy)
+    return workforce.time_utilisation(
+        inputs.history_for_shifts(TIMESHEET_INPUTS), inputs.roster, policy
+    )
 
 
-def forward_bookings(spark: SparkSession, data_dir: str, policy: PayPolicy = DEFAULT_POLICY) -> DataFrame:
+def forward_bookings(
+    spark: SparkSession, data_dir: str, policy: PayPolicy = DEFAULT_POLICY
+) -> DataFrame:
     """The work booked ahead in each export, which the visit report leaves out."""
     return workforce.forward_bookings(Inputs(spark, data_dir).visit_lines, policy)
 

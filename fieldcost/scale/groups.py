@@ -98,21 +98,29 @@ class _SplitGroups:
         return look_up(rows, summed, keys)
 
     def scan(self, rows: DataFrame, order: Sequence[ColumnOrName], **values: Running) -> DataFrame:
-        rank = F.struct(*[as_column(key).alias(f"key_{n}") for n, key in enumerate([_HASH, *order])])
+        rank = F.struct(
+            *[as_column(key).alias(f"key_{n}") for n, key in enumerate([_HASH, *order])]
+        )
         sliced = self._cut_into_slices(stage(rows), rank)
         keys = ["_slice", *self.by]
 
-        summaries = sliced.groupBy(*keys).agg(*[v.summary(v.value, rank).alias(n) for n, v in values.items()])
+        summaries = sliced.groupBy(*keys).agg(
+            *[v.summary(v.value, rank).alias(n) for n, v in values.items()]
+        )
         slices_in_order = Window.partitionBy(*self.by).orderBy("_slice")
         carries = [v.across(F.col(n), slices_in_order).alias(n) for n, v in values.items()]
         # Slices and hot groups are both bounded by the number of tasks, and so is this table.
         carried = F.broadcast(summaries.select(*keys, F.struct(*carries).alias("_carried")))
 
         rows_in_order = Window.partitionBy(*keys).orderBy(*order)
-        within = sliced.withColumns({n: v.across(v.value, rows_in_order) for n, v in values.items()})
+        within = sliced.withColumns(
+            {n: v.across(v.value, rows_in_order) for n, v in values.items()}
+        )
         return (
             look_up(within, carried, keys)
-            .withColumns({n: v.combine(F.col(n), F.col(f"_carried.{n}")) for n, v in values.items()})
+            .withColumns(
+                {n: v.combine(F.col(n), F.col(f"_carried.{n}")) for n, v in values.items()}
+            )
             .drop("_slice", "_carried")
         )
 
@@ -124,7 +132,9 @@ class _SplitGroups:
             F.sequence(F.lit(1), F.lit((1 << depth) - 1)),
             lambda n: F.get("sample", (n / (1 << depth) * F.array_size("sample")).cast("int")),
         )
-        sample = rows.where(one_in(stride, rank)).agg(F.sort_array(F.collect_list(rank)).alias("sample"))
+        sample = rows.where(one_in(stride, rank)).agg(
+            F.sort_array(F.collect_list(rank)).alias("sample")
+        )
         fences = stage(sample.select(spaced.alias("fences"))).scalar()
 
         # A binary search for the number of fences at or before the row.

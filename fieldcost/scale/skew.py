@@ -20,7 +20,7 @@ _MOST_TASKS = 8192
 
 @dataclass(frozen=True)
 class HotGroups:
-    """The `hashes` of the hot groups' keys, about how many `rows` they hold, and the `tasks` at hand."""
+    """The `hashes` of the groups' keys, about how many `rows` they hold, and the `tasks` to use."""
 
     hashes: tuple[int, ...]
     rows: int

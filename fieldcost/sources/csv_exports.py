@@ -117,7 +117,9 @@ def _quote_states(blocks: DataFrame, folder: str) -> DataFrame:
 
 def _describe(listing: DataFrame, records: DataFrame) -> DataFrame:
     """Sum each file up from the first rows of its blocks."""
-    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = (
+        Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    )
     contents = (
         records.where(F.col("number") == 0)
         .withColumn("records_before", or_zero(F.sum("records").over(earlier)))

@@ -113,7 +113,10 @@ def find_quote_states(blocks: Batches, location: str) -> Batches:
         except (FileNotFoundError, PermissionError):
             # The failure is reported when the block's records are read.
             text = b""
-        states = {"opens": not _CLOSED.fullmatch(text), "stays_open": not _CLOSED.fullmatch(b'"' + text)}
+        states = {
+            "opens": not _CLOSED.fullmatch(text),
+            "stays_open": not _CLOSED.fullmatch(b'"' + text),
+        }
         yield pa.RecordBatch.from_pylist([block | states], QUOTE_STATES)
 
 

@@ -98,7 +98,12 @@ class StoredTable:
         listing = {"schema": rows.schema.jsonValue(), "partitions": kept | written}
         self._versions.add_text(_version_name(self._latest + 1), json.dumps(listing))
 
-    def merge(self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame], partitions: list[str] | None = None) -> list[str]:
+    def merge(
+        self,
+        rows: DataFrame,
+        reduce: Callable[[DataFrame], DataFrame],
+        partitions: list[str] | None = None,
+    ) -> list[str]:
         """Rewrite the partitions that `rows` touch as `reduce(stored and new rows)`; list them.
 
         If `reduce` ignores repeated rows, then merging the same rows twice changes nothing.

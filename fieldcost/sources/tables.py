@@ -25,7 +25,10 @@ def read_lines(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """
     lines = read_table(spark, data_dir, table)
     cores = spark.sparkContext.defaultParallelism
-    if source_bytes(lines) > cores * _ROW_GROUP_BYTES or len(files := lines.inputFiles()) >= cores / 2:
+    if source_bytes(lines) > cores * _ROW_GROUP_BYTES:
+        return lines
+    files = lines.inputFiles()
+    if 2 * len(files) >= cores:
         return lines
     row_groups = [rows for file in files for rows in row_group_sizes(spark, file)]
     tasks = min(cores, sum(row_groups) // _LEAST_LINES_PER_TASK)

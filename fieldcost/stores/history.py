@@ -29,8 +29,8 @@ class VisitHistory:
 
     def load(self, lines: DataFrame) -> None:
         """Merge in raw visit lines."""
-        months = self._table.partitions_of(lines.select(parse_time("time_on_site").alias("time_on_site")))
-        self._table.merge(visit_updates(lines), latest_updates, months)
+        times = lines.select(parse_time("time_on_site").alias("time_on_site"))
+        self._table.merge(visit_updates(lines), latest_updates, self._table.partitions_of(times))
 
     def read(self) -> DataFrame:
         """The current visits."""

@@ -48,11 +48,14 @@ class _ListingReader(SimpleDataSourceStreamReader):
 
     def read(self, start: dict):
         files = self._files_after(start["reached"])
-        digest = start["digest"] if start["reached"] else hashlib.sha256(repr(files).encode()).hexdigest()
-        if not start["reached"] and digest == start["digest"]:
-            return iter(()), start
+        digest = start["digest"]
+        if not start["reached"]:
+            digest = hashlib.sha256(repr(files).encode()).hexdigest()
+            if digest == start["digest"]:
+                return iter(()), start
         reached = files[self._page - 1][0] if len(files) > self._page else None
-        return iter(files[: self._page]), {"batch": start["batch"] + 1, "digest": digest, "reached": reached}
+        end = {"batch": start["batch"] + 1, "digest": digest, "reached": reached}
+        return iter(files[: self._page]), end
 
     def readBetweenOffsets(self, start: dict, end: dict):
         files = self._files_after(start["reached"])

@@ -99,7 +99,10 @@ class InboxIngest:
         is_published = F.col("report_name").isNotNull()
         outcome = F.when(is_published, "published").when(F.col("verdict") == "ignored", "ignored")
         entries = routed.withColumns(
-            {"outcome": outcome.otherwise("failed"), "rows_in": F.when(is_published, F.col("records"))}
+            {
+                "outcome": outcome.otherwise("failed"),
+                "rows_in": F.when(is_published, F.col("records")),
+            }
         )
         if not routed.where(is_published).isEmpty():
             folders = {"rows_out": self.destination, "mirror_rows": self.mirror}

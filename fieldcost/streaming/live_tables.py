@@ -243,7 +243,9 @@ class LiveUnmatchedParts(LiveTable):
 
     def events(self, part_lines: DataFrame, visit_lines: DataFrame) -> DataFrame:
         """Both streams as one; the visits are the events without a `row_id`."""
-        parts = clean_part_lines(part_lines).withColumn("job_id", strip("job_id")).select(*self._LINE)
+        parts = (
+            clean_part_lines(part_lines).withColumn("job_id", strip("job_id")).select(*self._LINE)
+        )
         visits = clean_visits(visit_lines).select(
             strip_to_null("job_number").alias("job_id"), "engineer", "received_at"
         )
@@ -263,7 +265,7 @@ class LiveUnmatchedParts(LiveTable):
             F.col("received_at").alias("visit_at"),
             F.explode(self._days_around()).alias("day"),
         )
-        within_a_day = F.abs(F.col("received_at") - F.col("visit_at")) <= F.expr("INTERVAL 24 HOURS")
+        within_a_day = F.expr("abs(received_at - visit_at) <= INTERVAL 24 HOURS")
         dated = pending.withColumn("day", F.to_date("received_at"))
         unmatched = look_up(dated, arrivals, [*self._PAIR, "day"], "left_anti", within_a_day)
         self._unmatched.replace(unmatched.select(*self._LINE), months)

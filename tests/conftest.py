@@ -17,7 +17,6 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Europe/London",
         "spark.driver.memory": "6g",
-        "spark.sql.codegen.cache.maxEntries": "4000",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)

@@ -29,7 +29,17 @@ JOBS = [
     "",
     None,
 ]
-JOB_TYPES = ["Reactive", "Emergency", " recall", "Recall", "ppm", "Quoted\t", "Office Visit", "", None]
+JOB_TYPES = [
+    "Reactive",
+    "Emergency",
+    " recall",
+    "Recall",
+    "ppm",
+    "Quoted\t",
+    "Office Visit",
+    "",
+    None,
+]
 AMOUNTS = [
     *"0 0.01 0.05 1.005 1.015 2.675 100.01 £1,234.55 (50.00) 1.234,56 -7.25 -0 .5 90. 5000".split(),
     *["POA", "1.2.3", "12-3", "-", ".", "", " ", None],
@@ -39,11 +49,21 @@ BAD_TIMES = [
     *["25/10/2025 10:00:60", "25/10/2025  10:00", "01/01/0000", "TBC", "", " ", None, None],
     *["26/10/2025", "25/10/2024 09:00", "25/10/2055 09:00"],
 ]
-QUANTITIES = [*"1 2 3 0 -1 2.9 +4 1e1 .5 5. 1,000 box 2m 1d NaN Infinity 1e19 1e-9".split(), " 6 ", "", None]
+QUANTITIES = [
+    *"1 2 3 0 -1 2.9 +4 1e1 .5 5. 1,000 box 2m 1d NaN Infinity 1e19 1e-9".split(),
+    " 6 ",
+    "",
+    None,
+]
 RATES = [None, 0.0, 12.5, 15.01, 17.335, 20.0, float("nan"), float("inf")]
 # Each span has a weekend and the close of a pay month; the first two have a clock change.
 SPANS = [datetime(2025, 3, 28), datetime(2025, 10, 24), datetime(2025, 12, 27)]
-ARRIVALS = [datetime(2025, 10, 27, 18), datetime(2026, 1, 4, 12), datetime(2026, 1, 5), datetime(2026, 1, 31, 23)]
+ARRIVALS = [
+    datetime(2025, 10, 27, 18),
+    datetime(2026, 1, 4, 12),
+    datetime(2026, 1, 5),
+    datetime(2026, 1, 31, 23),
+]
 
 
 def write_odd_tables(sample_dir: Path, folder: Path, seed: int = 1) -> str:
@@ -89,7 +109,9 @@ def _time_text(pick: random.Random, moment: datetime) -> str | None:
 def _visit_line(pick: random.Random) -> dict:
     travel = pick.choice(SPANS) + timedelta(minutes=30 * pick.randrange(48 * 6))
     arrived = travel + timedelta(minutes=pick.choice([0, 30, 30, 60, -30]))
-    left = arrived + timedelta(minutes=pick.choice([-60, 0, 0.3, 30, 60, 60, 75, 76, 120, 570, 960, 1800]))
+    left = arrived + timedelta(
+        minutes=pick.choice([-60, 0, 0.3, 30, 60, 60, 75, 76, 120, 570, 960, 1800])
+    )
     home = left + timedelta(minutes=pick.choice([0, 18.9, 60, -30]))
     return {
         **_arrival(pick),
@@ -97,7 +119,9 @@ def _visit_line(pick: random.Random) -> dict:
         "quote_number": pick.choice([None] * 30 + ["TBC", f" QT{pick.randrange(30)}"]),
         "customer_order_number": pick.choice([None] * 20 + ["TBC", "", "01", "1", "QT1"]),
         "job_type": pick.choice(JOB_TYPES),
-        "status": pick.choice(["Completed"] * 6 + [f" cancelled{NBSP}", "Cancelled late", "", None]),
+        "status": pick.choice(
+            ["Completed"] * 6 + [f" cancelled{NBSP}", "Cancelled late", "", None]
+        ),
         "job_category": pick.choice(["Plumbing", " plumbing", "Heating", "", None]),
         "customer_name": pick.choice(["Acme", "Acme ", "acme", "", None]),
         "site_name": pick.choice(["Mill", "Mill", 'The "Yard",\nEast', " ", None]),
@@ -106,7 +130,10 @@ def _visit_line(pick: random.Random) -> dict:
         "time_on_site": _time_text(pick, arrived),
         "time_off_site": _time_text(pick, left),
         "home_time": pick.choice([None, _time_text(pick, home)]),
-        **{name: pick.choice(AMOUNTS) for name in ("material_cost", "material_sell", "total_sell", "job_ref_1")},
+        **{
+            name: pick.choice(AMOUNTS)
+            for name in ("material_cost", "material_sell", "total_sell", "job_ref_1")
+        },
         "job_ref_2": pick.choice([None, ""]),
     }
 
@@ -140,7 +167,9 @@ def _worker(pick: random.Random, name: str) -> dict:
         "weekday_rate": pick.choice(RATES),
         "weekend_rate": pick.choice(RATES),
         "promoted_on": pick.choice([None, _day(pick)]),
-        **{flag: pick.random() < (0.4 if flag == "is_assistant" else 0.15) for flag in ROSTER_FLAGS},
+        **{
+            flag: pick.random() < (0.4 if flag == "is_assistant" else 0.15) for flag in ROSTER_FLAGS
+        },
     }
 
 

@@ -15,9 +15,20 @@ def test_help_lists_every_job(capsys):
 
 
 def test_job_runs_with_settings_from_a_file(spark, tmp_path):
-    data_dir = write_tables(tmp_path, visit_rows=[visit("Ann", "03/06/2025", "8:00 - - 9:00")], workers=[worker("Ann")])
+    data_dir = write_tables(
+        tmp_path, visit_rows=[visit("Ann", "03/06/2025", "8:00 - - 9:00")], workers=[worker("Ann")]
+    )
     (tmp_path / "policy.json").write_text('{"basic_day_hours": 7.5, "bonus_tiers": [[10, 5]]}')
-    main(["shift_wages", data_dir, "--policy", f"{tmp_path}/policy.json", "--save", f"{tmp_path}/wages"])
+    main(
+        [
+            "shift_wages",
+            data_dir,
+            "--policy",
+            f"{tmp_path}/policy.json",
+            "--save",
+            f"{tmp_path}/wages",
+        ]
+    )
     assert pq.read_table(tmp_path / "wages")["total_pay"].to_pylist() == [150]
 
 
@@ -25,5 +36,14 @@ def test_drain_reports_outcomes(spark, tmp_path, capsys):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "notes.txt").write_text("not an export")
     folders = [f"{tmp_path}/{name}" for name in ("in", "first", "second")]
-    main(["drain", *folders, "--state-dir", f"{tmp_path}/state", "--data-dir", write_tables(tmp_path)])
+    main(
+        [
+            "drain",
+            *folders,
+            "--state-dir",
+            f"{tmp_path}/state",
+            "--data-dir",
+            write_tables(tmp_path),
+        ]
+    )
     assert "ignored" in capsys.readouterr().out

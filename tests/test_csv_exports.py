@@ -43,7 +43,9 @@ def cells_by_brute_force(files: dict[str, str]) -> list[tuple]:
         header, *records = (name.lower().endswith(".csv") and records_by_brute_force(text)) or [[]]
         for record_no, record in enumerate(records, 1):
             for column_no, (title, cell) in enumerate(zip(header, record + [""] * len(header)), 1):
-                cells.append((name, record_no, column_no, title, None if cell in NULL_CELLS else cell))
+                cells.append(
+                    (name, record_no, column_no, title, None if cell in NULL_CELLS else cell)
+                )
     return sorted(cells)
 
 
@@ -56,7 +58,24 @@ def scan_of(spark, folder: Path, files: dict[str, str | bytes], **options):
 @pytest.mark.parametrize("block_bytes", [1, 7, 40, 1 << 20])
 def test_any_text_in_any_blocks_reads_as_it_does_whole(spark, tmp_path, block_bytes):
     pick = random.Random(block_bytes)
-    pieces = ['"', '"', '""', ",", ',"', "\n", "\n", "\r\n", "\r", "a", " ", "é", "\\", "NA", "007", BOM]
+    pieces = [
+        '"',
+        '"',
+        '""',
+        ",",
+        ',"',
+        "\n",
+        "\n",
+        "\r\n",
+        "\r",
+        "a",
+        " ",
+        "é",
+        "\\",
+        "NA",
+        "007",
+        BOM,
+    ]
     openings = ["", "\n\n", "a,b,c,d,e\n", f'{BOM}"a\n",a,,NA, e\r\n', "a,b,c,d,e,f,g\n"]
     files = {
         f"{number}.csv": pick.choice(openings) + "".join(pick.choices(pieces, k=pick.randrange(50)))
@@ -64,19 +83,36 @@ def test_any_text_in_any_blocks_reads_as_it_does_whole(spark, tmp_path, block_by
     }
     expected = cells_by_brute_force(files)
     assert len({name for name, *_ in expected}) > 50
-    assert sorted(scan_of(spark, tmp_path, files, block_bytes=block_bytes).cells().collect()) == expected
+    assert (
+        sorted(scan_of(spark, tmp_path, files, block_bytes=block_bytes).cells().collect())
+        == expected
+    )
 
 
 def test_sample_exports_read_as_they_do_by_brute_force(spark, samples, caplog):
-    files = {row["file_name"]: row["file_text"] for row in read_rows(samples / "sf0.01", "inbox_files")}
-    assert sorted(scan_exports(spark, str(samples / "sf0.01")).collect()) == cells_by_brute_force(files)
+    files = {
+        row["file_name"]: row["file_text"] for row in read_rows(samples / "sf0.01", "inbox_files")
+    }
+    assert sorted(scan_exports(spark, str(samples / "sf0.01")).collect()) == cells_by_brute_force(
+        files
+    )
     for name, text in files.items():
-        assert (name in caplog.text) == (name.lower().endswith(".csv") and not records_by_brute_force(text))
+        assert (name in caplog.text) == (
+            name.lower().endswith(".csv") and not records_by_brute_force(text)
+        )
 
 
 def test_every_file_is_accounted_for_whatever_its_name(spark, tmp_path):
-    readable = dict.fromkeys(["_a.csv", ".b.CSV", "c [1] {x,y}*.csv", "d:e %20#.csv", "é.csv"], "h\n1\n")
-    files = {"empty.csv": "", "open.csv": 'h\n"1', "long.csv": "h\n1,2", "latin.csv": b"h\n\xe9", "x.txt": "h"}
+    readable = dict.fromkeys(
+        ["_a.csv", ".b.CSV", "c [1] {x,y}*.csv", "d:e %20#.csv", "é.csv"], "h\n1\n"
+    )
+    files = {
+        "empty.csv": "",
+        "open.csv": 'h\n"1',
+        "long.csv": "h\n1,2",
+        "latin.csv": b"h\n\xe9",
+        "x.txt": "h",
+    }
     (tmp_path / "folder.csv").mkdir()
     found = scan_of(spark, tmp_path, {**readable, **files, "head.csv": "h"}).files.collect()
     assert {row.file_name: (row.records, row.problem) for row in found} == {

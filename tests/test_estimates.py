@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 from fieldcost.analytics.payroll import audit_sample
+from fieldcost.analytics.sketches import frequent_parts
 from fieldcost.models.pace import engineer_pace
 from fieldcost.models.recall_risk import predict_recall_risk
 from fieldcost.models.visit_hours import predict_visit_hours
@@ -33,16 +34,26 @@ def plausible_visits(data_dir: str) -> pd.DataFrame:
 
 
 def test_quantiles_are_within_half_a_percent_of_rank(spark, data_dir):
-    history = stated_result("merge_visit_history", data_dir).to_pandas().fillna({"job_category": ""})
-    spans = {"travel": history.time_on_site - history.job_travel, "on_site": history.time_off_site - history.time_on_site}
+    history = (
+        stated_result("merge_visit_history", data_dir).to_pandas().fillna({"job_category": ""})
+    )
+    spans = {
+        "travel": history.time_on_site - history.job_travel,
+        "on_site": history.time_off_site - history.time_on_site,
+    }
     found = estimates.approx_time_quantiles(spark, data_dir).collect()
     assert len(found) == 2 * history.job_category.nunique()
     for row in found:
-        seconds = spans[row.measure][history.job_category == (row.job_category or "")].dt.total_seconds()
+        seconds = (
+            spans[row.measure][history.job_category == (row.job_category or "")].dt.total_seconds()
+        )
         values = sorted(seconds[seconds > 0])
         assert row.visits == len(values)
         for estimate, share in ((row.p50, 0.5), (row.p90, 0.9), (row.p99, 0.99)):
-            low, high = math.floor((share - 0.005) * row.visits), math.ceil((share + 0.005) * row.visits)
+            low, high = (
+                math.floor((share - 0.005) * row.visits),
+                math.ceil((share + 0.005) * row.visits),
+            )
             assert values[max(low, 1) - 1] <= estimate <= values[high - 1]
 
 
@@ -53,7 +64,9 @@ def test_reach_is_within_a_few_percent(spark, odd_dir):
     names = names.mask(names == "")
     groups = {"all": names, **dict(list(names.groupby(lines.job_travel.dt.date.map(months))))}
     found = estimates.approx_monthly_reach(spark, odd_dir).collect()
-    assert {row.pay_month: row.total_lines for row in found} == {month: len(g) for month, g in groups.items()}
+    assert {row.pay_month: row.total_lines for row in found} == {
+        month: len(g) for month, g in groups.items()
+    }
     for row in found:
         group = groups[row.pay_month]
         sites = len(group[["customer_name", "site_name"]].dropna().drop_duplicates())
@@ -62,16 +75,21 @@ def test_reach_is_within_a_few_percent(spark, odd_dir):
 
 
 def test_frequent_parts_are_found_among_many_one_offs(spark):
-    part = "CASE WHEN id % 200 = 0 THEN ' A' WHEN id % 3 = 1 THEN 'B' WHEN id % 300 = 2 THEN 'rare' ELSE string(id) END"
-    found = estimates.sketches.frequent_parts(spark.range(600_000).selectExpr(f"{part} AS part_number")).collect()
-    assert {row.part_number: row.estimated_lines for row in found} == pytest.approx({"A": 3000, "B": 199_000}, abs=600)
+    part = """CASE WHEN id % 200 = 0 THEN ' A' WHEN id % 3 = 1 THEN 'B'
+                   WHEN id % 300 = 2 THEN 'rare' ELSE string(id) END"""
+    found = frequent_parts(spark.range(600_000).selectExpr(f"{part} AS part_number")).collect()
+    assert {row.part_number: row.estimated_lines for row in found} == pytest.approx(
+        {"A": 3000, "B": 199_000}, abs=600
+    )
     assert {row.total_lines for row in found} == {600_000}
 
 
 def test_audit_sample_is_sized_weighted_fair_and_repeatable(spark, data_dir):
     stated = stated_result("shift_ledger", data_dir)
     ledger, sample = stated.to_pandas(), payroll_audit_sample(spark, data_dir).toPandas()
-    sizes, drawn = (rows.groupby(["pay_month", "regime"], dropna=False) for rows in (ledger, sample))
+    sizes, drawn = (
+        rows.groupby(["pay_month", "regime"], dropna=False) for rows in (ledger, sample)
+    )
     assert list(drawn.size()) == list(np.ceil(sizes.size() / 50))
     assert list(drawn.weight.sum()) == pytest.approx(list(sizes.size()))
     assert len(sample.merge(ledger)) == sample.shift_id.nunique() == len(sample)
@@ -79,7 +97,9 @@ def test_audit_sample_is_sized_weighted_fair_and_repeatable(spark, data_dir):
         middle = ledger[name].median()
         share = np.average(sample[name] < middle, weights=sample.weight)
         assert abs(share - (ledger[name] < middle).mean()) < 2.5 / math.sqrt(len(sample))
-    reordered = stated.select(list(sample.columns.intersection(ledger.columns))).sort_by("total_pay")
+    reordered = stated.select(list(sample.columns.intersection(ledger.columns))).sort_by(
+        "total_pay"
+    )
     again = audit_sample(spark.createDataFrame(reordered).repartition(5))
     assert {row.shift_id for row in again.collect()} == set(sample.shift_id)
 
@@ -87,7 +107,12 @@ def test_audit_sample_is_sized_weighted_fair_and_repeatable(spark, data_dir):
 def pace_by_dense_ridge(visits: pd.DataFrame) -> dict[str, float]:
     visits = visits.dropna(subset="engineer")
     engineers = pd.get_dummies(visits.engineer)
-    design = np.hstack([engineers, pd.get_dummies(visits.job_type.map(repr) + visits.job_category.map(repr))]) * 1.0
+    design = (
+        np.hstack(
+            [engineers, pd.get_dummies(visits.job_type.map(repr) + visits.job_category.map(repr))]
+        )
+        * 1.0
+    )
     centred = np.log(visits.hours) - np.log(visits.hours).mean()
     effects = np.linalg.solve(design.T @ design + 5 * np.eye(design.shape[1]), design.T @ centred)
     return dict(zip(engineers.columns, np.exp(effects)))
@@ -107,15 +132,27 @@ def test_pace_is_the_same_with_more_kinds_than_are_solved_at_once(spark, odd_dir
 def test_visit_hours_beat_the_median(spark, data_dir, visits):
     is_past = visits.time_on_site < "2026-01-05"
     found = estimates.predict_visit_hours(spark, data_dir).toPandas()
-    assert dict(zip(found.row_id, found.actual_hours)) == dict(zip(visits.row_id[~is_past], visits.hours[~is_past]))
+    assert dict(zip(found.row_id, found.actual_hours)) == dict(
+        zip(visits.row_id[~is_past], visits.hours[~is_past])
+    )
     baseline = (found.actual_hours - visits.hours[is_past].median()).abs().mean()
     assert (found.actual_hours - found.predicted_hours).abs().mean() < 0.8 * baseline
 
 
 def test_recall_risk_ranks_recalled_jobs_higher(spark, data_dir):
-    history = stated_result("merge_visit_history", data_dir).to_pandas().dropna(subset=["job_number", "time_on_site"])
-    history = history.assign(family=history.job_number.str.split("/").str[0]).sort_values(["time_on_site", "row_id"])
-    firsts = history[history.job_type != "RECALL"].drop_duplicates("family").query("time_on_site >= '2025-12-08'")
+    history = (
+        stated_result("merge_visit_history", data_dir)
+        .to_pandas()
+        .dropna(subset=["job_number", "time_on_site"])
+    )
+    history = history.assign(family=history.job_number.str.split("/").str[0]).sort_values(
+        ["time_on_site", "row_id"]
+    )
+    firsts = (
+        history[history.job_type != "RECALL"]
+        .drop_duplicates("family")
+        .query("time_on_site >= '2025-12-08'")
+    )
     pairs = firsts.merge(history[history.job_type == "RECALL"], on="family")
     delay = (pairs.time_on_site_y - pairs.time_on_site_x).dt.total_seconds()
 
@@ -124,15 +161,23 @@ def test_recall_risk_ranks_recalled_jobs_higher(spark, data_dir):
     assert set(found.family[found.recalled]) == set(pairs.family[delay.between(1, 21 * 86_400)])
     assert found.risk.between(0, 1).all()
     mature = found[found.row_id.isin(firsts.row_id[firsts.time_on_site < "2026-01-05"])]
-    wins = np.sign(np.subtract.outer(mature.risk[mature.recalled].values, mature.risk[~mature.recalled].values))
+    wins = np.sign(
+        np.subtract.outer(mature.risk[mature.recalled].values, mature.risk[~mature.recalled].values)
+    )
     assert (wins.mean() + 1) / 2 > 0.62
 
 
-@pytest.mark.parametrize(("model", "score"), [(predict_visit_hours, "predicted_hours"), (predict_recall_risk, "risk")])
+@pytest.mark.parametrize(
+    ("model", "score"), [(predict_visit_hours, "predicted_hours"), (predict_recall_risk, "risk")]
+)
 def test_scores_ignore_other_later_visits_and_the_order_of_rows(spark, odd_dir, model, score):
     history, cutoff = Inputs(spark, odd_dir).history(), datetime(2025, 12, 8)
-    thinned = history.where("time_on_site < '2025-12-08' OR job_type IS DISTINCT FROM 'RECALL'").repartition(3)
-    whole, part = (dict(model(rows, cutoff).select("row_id", score).collect()) for rows in (history, thinned))
+    thinned = history.where(
+        "time_on_site < '2025-12-08' OR job_type IS DISTINCT FROM 'RECALL'"
+    ).repartition(3)
+    whole, part = (
+        dict(model(rows, cutoff).select("row_id", score).collect()) for rows in (history, thinned)
+    )
     assert part
     assert part.items() <= whole.items()
 
@@ -145,11 +190,18 @@ def test_forecast_beats_the_daily_average(spark, data_dir, visits):
     baseline = found.job_category.map(past.groupby("job_category").hours.sum() / days)
     assert len(found) == 14 * past.job_category.nunique()
     assert found.actual_hours.sum() == pytest.approx(visits.hours.sum() - past.hours.sum())
-    assert (found.forecast_hours - found.actual_hours).abs().sum() < 0.8 * (baseline - found.actual_hours).abs().sum()
+    assert (
+        (found.forecast_hours - found.actual_hours).abs().sum()
+        < 0.8 * (baseline - found.actual_hours).abs().sum()
+    )
 
 
 def test_suggested_categories_are_mostly_right(spark, data_dir):
-    history = stated_result("merge_visit_history", data_dir).to_pandas().dropna(subset=["job_number", "time_on_site"])
+    history = (
+        stated_result("merge_visit_history", data_dir)
+        .to_pandas()
+        .dropna(subset=["job_number", "time_on_site"])
+    )
     firsts = history.sort_values(["time_on_site", "row_id"]).drop_duplicates("job_number")
     wanted = firsts.job_number[firsts.job_category.isna() | (firsts.time_on_site >= "2026-01-05")]
     with_parts = stated_result("merge_part_history", data_dir)["job_id"].to_pylist()
@@ -162,7 +214,10 @@ def test_suggested_categories_are_mostly_right(spark, data_dir):
 
 def test_segments_are_compact_and_repeatable(spark, data_dir, visits):
     site = ["customer_name", "site_name"]
-    sites, again = (estimates.segment_sites(spark, data_dir).toPandas().set_index(site).sort_index() for _ in range(2))
+    sites, again = (
+        estimates.segment_sites(spark, data_dir).toPandas().set_index(site).sort_index()
+        for _ in range(2)
+    )
     assert sites.equals(again)
     assert sites.mean_hours.to_dict() == pytest.approx(visits.groupby(site).hours.mean().to_dict())
     figures = sites.drop(columns="segment").assign(visits=np.log(sites.visits))

@@ -8,7 +8,14 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from fieldcost.functions.money import exact_difference, parse_money, prorate, round_money, sum_money, to_penny
+from fieldcost.functions.money import (
+    exact_difference,
+    parse_money,
+    prorate,
+    round_money,
+    sum_money,
+    to_penny,
+)
 from fieldcost.functions.pay_periods import pay_month, pay_period_end, pay_period_start
 from fieldcost.functions.text import WHITE_SPACE, fingerprint, strip
 from fieldcost.functions.times import parse_time, rounded_hours, seconds_between
@@ -45,8 +52,22 @@ def test_times_are_read_day_first_or_not_at_all(evaluate):
         "1/1/0001": "0001-01-01 00:00:00",
     }
     unreadable = [
-        *["29/02/2025", "13/13/2025", "1/1/0000", "1/1/25", "2025-01-01", "1/1/2025 7", "1/1/2025 7:5"],
-        *["1/1/2025 24:00", "1/1/2025 7:60", "1/1/2025 7:30:60", "1/1/2025  7:30", "1/1/2025 7:30Z"],
+        *[
+            "29/02/2025",
+            "13/13/2025",
+            "1/1/0000",
+            "1/1/25",
+            "2025-01-01",
+            "1/1/2025 7",
+            "1/1/2025 7:5",
+        ],
+        *[
+            "1/1/2025 24:00",
+            "1/1/2025 7:60",
+            "1/1/2025 7:30:60",
+            "1/1/2025  7:30",
+            "1/1/2025 7:30Z",
+        ],
         *["1/1/2025\nx", "١/١/٢٠٢٥", "", None],
     ]
     found = evaluate("t string", [*readable, *unreadable], parse_time("t").cast("string"))
@@ -60,11 +81,24 @@ def test_differences_ignore_clock_changes(evaluate):
 
 
 def test_hours_take_halves_to_even(evaluate):
-    assert evaluate("s long", [18, 54, -54, 5700], rounded_hours(F.col("s"))) == [0, 0.02, -0.02, 1.58]
+    assert evaluate("s long", [18, 54, -54, 5700], rounded_hours(F.col("s"))) == [
+        0,
+        0.02,
+        -0.02,
+        1.58,
+    ]
 
 
 def test_amounts_keep_only_digits_points_and_minus_signs(evaluate):
-    readable = {"£1,234.50": 1234.5, "(50.00)": 50, "-£5": -5, ".5": 0.5, "90.": 90, "1.234,56": 1.23456, "1e3": 13}
+    readable = {
+        "£1,234.50": 1234.5,
+        "(50.00)": 50,
+        "-£5": -5,
+        ".5": 0.5,
+        "90.": 90,
+        "1.234,56": 1.23456,
+        "1e3": 13,
+    }
     unreadable = ["", "POA", "1.2.3", "12-3", "-", ".", "--1", "NaN", None]
     found = evaluate("t string", [*readable, *unreadable], parse_money("t"))
     assert found == [*readable.values(), *[None] * len(unreadable)]
@@ -72,23 +106,42 @@ def test_amounts_keep_only_digits_points_and_minus_signs(evaluate):
 
 def test_money_is_rounded_as_its_decimal_would_be(evaluate):
     amounts = [1.005, 1.015, 2.675, -1.015, 7.499, 0.005000001, 1e22]
-    assert evaluate("a double", amounts, round_money("a")) == [1.0, 1.02, 2.68, -1.02, 7.5, 0.01, 1e22]
+    assert evaluate("a double", amounts, round_money("a")) == [
+        1.0,
+        1.02,
+        2.68,
+        -1.02,
+        7.5,
+        0.01,
+        1e22,
+    ]
 
 
 def test_prorate_equals_rational_arithmetic(evaluate):
     pick = random.Random(1)
     cases = [
-        (pick.randint(-10**8, 10**8) / 10 ** pick.choice([2, 3, 5]), pick.randint(-3, 9) * 600, whole)
+        (
+            pick.randint(-10**8, 10**8) / 10 ** pick.choice([2, 3, 5]),
+            pick.randint(-3, 9) * 600,
+            whole,
+        )
         for whole in [1200, 2400, 3600, 7, 86_400_000]
         for _ in range(1000)
     ]
-    expected = [float(round(Fraction(str(amount)) * part / whole, 2)) for amount, part, whole in cases]
+    expected = [
+        float(round(Fraction(str(amount)) * part / whole, 2)) for amount, part, whole in cases
+    ]
     assert evaluate("a double, p long, w long", cases, prorate("a", "p", "w")) == expected
 
 
 def test_differences_are_those_of_decimals(evaluate):
     pairs = [(0.3, 0.1), (1.23456, 0.1), (1100.1, 1100.1), (1e22, 1.001)]
-    assert evaluate("a double, b double", pairs, exact_difference("a", "b")) == [0.2, 1.13456, 0, 1e22]
+    assert evaluate("a double, b double", pairs, exact_difference("a", "b")) == [
+        0.2,
+        1.13456,
+        0,
+        1e22,
+    ]
 
 
 def test_no_amount_is_negative_zero(evaluate):

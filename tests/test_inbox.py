@@ -39,7 +39,9 @@ def export(without=(), lines=2, **changes) -> str:
     """CSV text of a visit export with the same line several times."""
     cells = {**LINE, **{VISIT_HEADERS.get(name, name): value for name, value in changes.items()}}
     text = io.StringIO()
-    writer = csv.DictWriter(text, [name for name in cells if name not in without], extrasaction="ignore")
+    writer = csv.DictWriter(
+        text, [name for name in cells if name not in without], extrasaction="ignore"
+    )
     writer.writeheader()
     writer.writerows([cells] * lines)
     return text.getvalue()
@@ -65,7 +67,12 @@ FILES = {
     "empty.csv": "",
     "notes.txt": "hello",
 }
-UNPUBLISHED = {"no engineer.csv": "failed", "no arrival.csv": "failed", "empty.csv": "failed", "notes.txt": "ignored"}
+UNPUBLISHED = {
+    "no engineer.csv": "failed",
+    "no arrival.csv": "failed",
+    "empty.csv": "failed",
+    "notes.txt": "ignored",
+}
 
 
 def drop(folder: Path, files: dict[str, str]) -> None:
@@ -78,7 +85,9 @@ def drop(folder: Path, files: dict[str, str]) -> None:
 def ingest_at(spark, folder: Path, **options) -> InboxIngest:
     inputs = Inputs(spark, write_tables(folder / "tables", workers=[worker("Ann")]))
     places = [str(folder / name) for name in ("inbox", "first", "second", "state")]
-    return InboxIngest(spark, *places, inputs.roster, inputs.rate_changes, time_zone="Europe/London", **options)
+    return InboxIngest(
+        spark, *places, inputs.roster, inputs.rate_changes, time_zone="Europe/London", **options
+    )
 
 
 def read_report(folder: Path, stem: str, page: str = "") -> tuple[list[str], list[dict]]:
@@ -103,7 +112,10 @@ def journal(spark, folder):
 
 
 def test_every_file_has_an_outcome(journal):
-    assert {name: row.outcome for name, row in journal.items()} == dict.fromkeys(FILES, "published") | UNPUBLISHED
+    assert (
+        {name: row.outcome for name, row in journal.items()}
+        == dict.fromkeys(FILES, "published") | UNPUBLISHED
+    )
     assert journal["no engineer.csv"].problem == "lacks Engineer,Time off Site"
     assert journal["no home.CSV"].report_name == f"no home{STAMP}.csv"
 
@@ -167,7 +179,9 @@ def test_steps_are_skipped_where_their_columns_are_missing(journal, folder, stem
 
 
 def test_long_report_continues_on_pages_with_their_own_header(journal, folder):
-    pages = [read_report(folder, "Parts REQUIRED", page) for page in ("", "_page000002", "_page000003")]
+    pages = [
+        read_report(folder, "Parts REQUIRED", page) for page in ("", "_page000002", "_page000003")
+    ]
     unit = {"JobID": "007", "Part Sell": "0.0"}
     assert pages == [(["JobID", "Part Sell"], [unit] * count) for count in (3, 3, 1)]
 
@@ -190,7 +204,10 @@ def test_failed_write_loses_no_file_and_failed_retirement_only_warns(spark, tmp_
 
     (tmp_path / "second").unlink()
     entries = ingest_at(spark, tmp_path, archive=str(tmp_path / "archive")).drain()
-    assert sorted(entries.select("file_name", "mirror_rows").collect()) == [("a.csv", 2), ("b.csv", None)]
+    assert sorted(entries.select("file_name", "mirror_rows").collect()) == [
+        ("a.csv", 2),
+        ("b.csv", None),
+    ]
     assert list(contents(tmp_path / "first")) == [f"a{STAMP}.csv"]
     assert "could not be retired: a.csv" in caplog.text
 
@@ -228,7 +245,9 @@ def test_verdicts_name_the_missing_headers(spark, tmp_path):
         (jobs.inbox_parts_report, "parts_report", "part_lines", PART_HEADERS, " required.csv"),
     ],
 )
-def test_report_from_files_equals_report_from_tables(spark, odd_dir, tmp_path, job, stated, table, headers, suffix):
+def test_report_from_files_equals_report_from_tables(
+    spark, odd_dir, tmp_path, job, stated, table, headers, suffix
+):
     lines, texts, record_numbers = [], {}, {}
     for row in read_rows(odd_dir, table):
         name = row["batch_id"] + suffix
@@ -239,11 +258,15 @@ def test_report_from_files_equals_report_from_tables(spark, odd_dir, tmp_path, j
     files = []
     for name, records in texts.items():
         csv.writer(text := io.StringIO()).writerows(records)
-        files.append({"file_name": name, "file_text": text.getvalue(), "modified_at": datetime(2025, 12, 29)})
+        files.append(
+            {"file_name": name, "file_text": text.getvalue(), "modified_at": datetime(2025, 12, 29)}
+        )
     policy = {name: read_rows(odd_dir, name) for name in ("workers", "rate_changes")}
     data_dir = write_tables(tmp_path, inbox_files=files, **policy, **{table: lines})
 
     found, expected = job(spark, data_dir).toArrow(), stated_result(stated, data_dir)
     numbers = [record_numbers[row_id] for row_id in expected["row_id"].to_pylist()]
-    expected = expected.append_column("record_no", [numbers]).rename_columns({"batch_id": "file_name"})
+    expected = expected.append_column("record_no", [numbers]).rename_columns(
+        {"batch_id": "file_name"}
+    )
     assert_same_rows(found, expected.select(found.column_names))

@@ -41,8 +41,28 @@ def test_job_filter_trims_and_renumbers(spark):
 
 
 def test_quantities(spark):
-    whole = {"2.9": 2, "+4": 4, " 7 ": 7, "1.5e2": 150, "2." + "9" * 30: 2, str(2**63 - 1): 2**63 - 1}
-    unusable = [None, "", "0", "-3", ".9", "1,000", "2m", "2d", "inf", str(2**63), "1e999999999", "1e-999999999"]
+    whole = {
+        "2.9": 2,
+        "+4": 4,
+        " 7 ": 7,
+        "1.5e2": 150,
+        "2." + "9" * 30: 2,
+        str(2**63 - 1): 2**63 - 1,
+    }
+    unusable = [
+        None,
+        "",
+        "0",
+        "-3",
+        ".9",
+        "1,000",
+        "2m",
+        "2d",
+        "inf",
+        str(2**63),
+        "1e999999999",
+        "1e-999999999",
+    ]
     lines = frame(spark, "part_lines", [{"quantity": text} for text in [*whole, *unusable]])
     assert column(clean_part_lines(lines), "quantity") == [*whole.values(), *[1] * len(unusable)]
 
@@ -56,13 +76,19 @@ def test_large_quantities_are_numbered_without_gaps(spark):
 
 
 def basket_lines(baskets):
-    return [{"job_id": str(job), "part_number": part} for job, parts in enumerate(baskets) for part in parts]
+    return [
+        {"job_id": str(job), "part_number": part}
+        for job, parts in enumerate(baskets)
+        for part in parts
+    ]
 
 
 @pytest.mark.parametrize("least", [1, 2, 4])
 def test_pairs_equal_counting_every_pair(spark, least):
     pick = random.Random(least)
-    baskets = [sorted(pick.sample("abcdefghijklmnop", pick.choice([1, 2, 3, 5, 12]))) for _ in range(25)]
+    baskets = [
+        sorted(pick.sample("abcdefghijklmnop", pick.choice([1, 2, 3, 5, 12]))) for _ in range(25)
+    ]
     counts = Counter(pair for basket in baskets for pair in itertools.combinations(basket, 2))
     found = used_together(part_history(frame(spark, "part_lines", basket_lines(baskets))), least)
     assert {(row.part_a, row.part_b): row.together for row in found.collect()} == {

@@ -16,7 +16,13 @@ from fieldcost.scale.components import connected_components
 from fieldcost.scale.groups import scan_in_order, within_groups
 from fieldcost.scale.intervals import overlaps_among, overlaps_between
 from fieldcost.scale.joins import look_up
-from fieldcost.scale.ordered import last_known_before, next_row, position, previous_row, total_before
+from fieldcost.scale.ordered import (
+    last_known_before,
+    next_row,
+    position,
+    previous_row,
+    total_before,
+)
 from fieldcost.scale.skew import SMALL_BYTES, find_hot_groups
 from fieldcost.scale.staging import CHECKPOINT_SETTING, scratch_scope, stage
 
@@ -42,8 +48,13 @@ def third_on_one_key(spark, rows: int):
 def test_running_values_and_totals_equal_brute_force(request, route):
     pick = random.Random(1)
     keys = ["hot"] * 20 + [None] * 15 + [str(number) for number in range(40)]
-    rows = [(pick.choice(keys), pick.randrange(5), n, pick.choice([None] * 30 + [1, 5, -2])) for n in range(900)]
-    table = request.getfixturevalue(route).createDataFrame(rows, "key string, at int, row_id long, value long")
+    rows = [
+        (pick.choice(keys), pick.randrange(5), n, pick.choice([None] * 30 + [1, 5, -2]))
+        for n in range(900)
+    ]
+    table = request.getfixturevalue(route).createDataFrame(
+        rows, "key string, at int, row_id long, value long"
+    )
     assert (find_hot_groups(table, ["key"], "row_id") is None) == (route == "spark")
 
     def work(part, groups):
@@ -62,7 +73,9 @@ def test_running_values_and_totals_equal_brute_force(request, route):
         _, times, ids, values = zip(*sorted(row for row in rows if row[0] == key))
         for n, (before, after) in enumerate(zip([None, *ids], [*ids[1:], None])):
             known = [None, *filter(None, values[:n])]
-            expected.append((ids[n], times.count(times[n]), n + 1, before, after, sum(known[1:]), known[-1]))
+            expected.append(
+                (ids[n], times.count(times[n]), n + 1, before, after, sum(known[1:]), known[-1])
+            )
     found = within_groups(table, ["key"], work).select(
         "row_id", "ties", "number", "before.row_id", "after.row_id", "total", "known"
     )
@@ -72,9 +85,15 @@ def test_running_values_and_totals_equal_brute_force(request, route):
 def test_no_task_gets_a_hot_group_whole(spark):
     session = session_with(
         spark,
-        {SMALL_BYTES: 0, "spark.sql.shuffle.partitions": 32, "spark.sql.adaptive.coalescePartitions.enabled": False},
+        {
+            SMALL_BYTES: 0,
+            "spark.sql.shuffle.partitions": 32,
+            "spark.sql.adaptive.coalescePartitions.enabled": False,
+        },
+    )
+    numbered = scan_in_order(
+        third_on_one_key(session, 600_000), ["key"], ["row_id"], number=position()
     )
-    numbered = scan_in_order(third_on_one_key(session, 600_000), ["key"], ["row_id"], number=position())
     per_task = numbered.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("number")).collect()
     assert max(number for _, _, number in per_task) == 200_000
     assert max(rows for _, rows, _ in per_task) < 40_000
@@ -98,9 +117,14 @@ def test_spark_can_split_a_lookup_of_group_totals(spark, capsys):
 
 def test_visit_report_shuffles_its_visits_three_times_and_stays_in_the_jvm(spark, samples, capsys):
     inputs = Inputs(spark, str(samples / "sf0.001"))
-    plan = plan_of(build_visit_report(inputs.visit_lines, inputs.roster, inputs.rate_changes), capsys)
+    plan = plan_of(
+        build_visit_report(inputs.visit_lines, inputs.roster, inputs.rate_changes), capsys
+    )
     assert plan.count("FileScan parquet [row_id") == 1
-    assert plan.count("Exchange hashpartitioning") - plan.count("Exchange hashpartitioning(worker") == 3
+    assert (
+        plan.count("Exchange hashpartitioning") - plan.count("Exchange hashpartitioning(worker")
+        == 3
+    )
     for unwanted in ("Python", "SinglePartition", "NestedLoop", "Cartesian"):
         assert unwanted not in plan
 
@@ -129,11 +153,18 @@ def periods():
     pick = random.Random(2)
     starts = [datetime(1969, 12, 1) + timedelta(hours=pick.randrange(2000)) for _ in range(300)]
     lengths = [0.01, 1, 2, 4, 30, 511, 512, 513, 24 * 365 * 50]
-    return [(pick.choice("ab"), n, start, start + timedelta(hours=pick.choice(lengths))) for n, start in enumerate(starts)]
+    return [
+        (pick.choice("ab"), n, start, start + timedelta(hours=pick.choice(lengths)))
+        for n, start in enumerate(starts)
+    ]
 
 
 def overlaps_by_brute_force(pairs) -> list:
-    shared = ((a, b, (min(a[3], b[3]) - max(a[2], b[2])).total_seconds()) for a, b in pairs if a[0] == b[0])
+    shared = (
+        (a, b, (min(a[3], b[3]) - max(a[2], b[2])).total_seconds())
+        for a, b in pairs
+        if a[0] == b[0]
+    )
     return sorted((a[1], b[1], seconds) for a, b, seconds in shared if seconds > 0)
 
 
@@ -150,7 +181,9 @@ def test_overlaps_within_one_table(spark, periods):
 
 def test_overlaps_between_two_tables(spark, periods):
     left, right = periods[:200], periods[100:]
-    found = overlaps_between(spark.createDataFrame(left, PERIOD), spark.createDataFrame(right, PERIOD), ["key"])
+    found = overlaps_between(
+        spark.createDataFrame(left, PERIOD), spark.createDataFrame(right, PERIOD), ["key"]
+    )
     assert sorted(found.select("left.id", "right.id", "overlap_seconds").collect()) == (
         overlaps_by_brute_force(itertools.product(left, right))
     )
@@ -158,8 +191,15 @@ def test_overlaps_between_two_tables(spark, periods):
 
 def test_components_of_a_chain_a_star_and_a_ring(spark):
     chain, star, ring = range(150), range(1000, 1500), [2000, 2001, 2002]
-    links = [*itertools.pairwise(chain), *[(1200, leaf) for leaf in star], *itertools.pairwise(ring * 2), (9999, 9999)]
+    links = [
+        *itertools.pairwise(chain),
+        *[(1200, leaf) for leaf in star],
+        *itertools.pairwise(ring * 2),
+        (9999, 9999),
+    ]
     members = defaultdict(list)
-    for node, component in sorted(connected_components(spark.createDataFrame(links, ["a", "b"])).collect()):
+    for node, component in sorted(
+        connected_components(spark.createDataFrame(links, ["a", "b"])).collect()
+    ):
         members[component].append(node)
     assert list(members.values()) == [list(chain), list(star), ring]

@@ -11,7 +11,15 @@ from fieldcost.sources.stored import StoredTable, by_label
 from fieldcost.stores.backfill import by_arrival
 from fieldcost.stores.history import PartHistory, VisitHistory
 from fieldcost.stores.ledgers import Payroll, ShiftLedger
-from tests.builders import assert_same_rows, column, frame, stated_result, visit, worker, write_tables
+from tests.builders import (
+    assert_same_rows,
+    column,
+    frame,
+    stated_result,
+    visit,
+    worker,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -37,7 +45,11 @@ def test_failed_update_changes_nothing(spark, table, tmp_path):
     failing = months(spark, ("2025-01", 4)).withColumn("row_id", F.raise_error("lost").cast("long"))
     with pytest.raises(Exception, match="lost"):
         table.replace(failing)
-    assert column(StoredTable(spark, str(tmp_path), by_label("month")).read(), "row_id") == [1, 2, 3]
+    assert column(StoredTable(spark, str(tmp_path), by_label("month")).read(), "row_id") == [
+        1,
+        2,
+        3,
+    ]
 
 
 def test_emptied_table_keeps_its_columns(spark, table):
@@ -51,15 +63,22 @@ def test_unwritten_table_cannot_be_read(spark, tmp_path):
 
 
 def test_backfill_puts_each_line_in_one_load(spark):
-    lines = frame(spark, "part_lines", [{"received_at": datetime(2025, 1, day)} for day in range(1, 8)])
+    lines = frame(
+        spark, "part_lines", [{"received_at": datetime(2025, 1, day)} for day in range(1, 8)]
+    )
     assert [column(load, "row_id") for load in by_arrival(lines, 3)] == [[1, 2], [3, 4], [5, 6, 7]]
 
 
 @pytest.mark.parametrize(
     ("store", "source", "stated"),
-    [(VisitHistory, "visit_lines", "merge_visit_history"), (PartHistory, "part_lines", "merge_part_history")],
+    [
+        (VisitHistory, "visit_lines", "merge_visit_history"),
+        (PartHistory, "part_lines", "merge_part_history"),
+    ],
 )
-def test_history_is_the_same_after_scattered_and_repeated_loads(spark, odd_dir, tmp_path, store, source, stated):
+def test_history_is_the_same_after_scattered_and_repeated_loads(
+    spark, odd_dir, tmp_path, store, source, stated
+):
     lines = getattr(Inputs(spark, odd_dir), source)
     for piece in (2, 0, 2, 1):
         store(spark, str(tmp_path)).load(lines.where(F.pmod("row_id", F.lit(3)) == piece))
@@ -67,7 +86,10 @@ def test_history_is_the_same_after_scattered_and_repeated_loads(spark, odd_dir,
 
 
 def test_later_load_restates_and_removes_shifts(spark, tmp_path):
-    lines = [visit(name, "03/06/2025", "8:00 8:00 9:00 10:00", total_sell="100") for name in ("Ann", "Bo")]
+    lines = [
+        visit(name, "03/06/2025", "8:00 8:00 9:00 10:00", total_sell="100")
+        for name in ("Ann", "Bo")
+    ]
     lines.append({**lines[1], "status": "Cancelled", "received_at": datetime(2025, 8, 1)})
     inputs = Inputs(spark, write_tables(tmp_path, visit_rows=lines, workers=[worker("Ann")]))
     ledger = ShiftLedger(spark, str(tmp_path / "ledger"), inputs.roster, inputs.rate_changes)
@@ -82,5 +104,7 @@ def test_rerunning_a_pay_month_leaves_the_others_alone(spark, samples, tmp_path)
     payroll = Payroll(spark, str(tmp_path))
     payroll.run(shifts.withColumn("bonus", F.lit(0)))
     payroll.run(shifts.withColumn("bonus", F.lit(1)), ["2025-11"])
-    assert payroll.read().where("bonus > 0").select("pay_month").distinct().collect() == [("2025-11",)]
+    assert payroll.read().where("bonus > 0").select("pay_month").distinct().collect() == [
+        ("2025-11",)
+    ]
     assert payroll.read().agg(F.sum("shifts")).first()[0] == shifts.count()

@@ -12,8 +12,18 @@ from fieldcost.sources.tables import conform
 from tests.builders import frame, visit, worker, write_tables
 
 TUESDAY, SATURDAY = "03/06/2025", "28/06/2025"
-REPAIR = {"job_type": "Reactive", "material_cost": "100", "material_sell": "150", "total_sell": "750"}
-QUOTE = {"job_type": "Quoted", "material_cost": "120", "material_sell": "200", "total_sell": "£1,200.00"}
+REPAIR = {
+    "job_type": "Reactive",
+    "material_cost": "100",
+    "material_sell": "150",
+    "total_sell": "750",
+}
+QUOTE = {
+    "job_type": "Quoted",
+    "material_cost": "120",
+    "material_sell": "200",
+    "total_sell": "£1,200.00",
+}
 LINES = [
     visit("LEAD", TUESDAY, "07:30 08:00 12:00 -", "J100", **REPAIR, site_name=' "Mill",\nEast '),
     visit("LEAD", TUESDAY, "12:00 12:30 17:30 18:30", "J101", job_type="PPM", job_ref_1="£600.00"),
@@ -89,7 +99,12 @@ def report(spark, out_dir, tmp_path_factory):
     """Three exports with the same lines, which must not affect each other."""
     lines = [{**line, "batch_id": name} for name in ("a.csv", "b.csv", "c.csv") for line in LINES]
     data_dir = write_tables(tmp_path_factory.mktemp("data"), visit_rows=lines, **POLICY_TABLES)
-    return visit_report(spark, data_dir, str(out_dir)).where("batch_id = 'a.csv'").sort("line_no").collect()
+    return (
+        visit_report(spark, data_dir, str(out_dir))
+        .where("batch_id = 'a.csv'")
+        .sort("line_no")
+        .collect()
+    )
 
 
 @pytest.mark.parametrize("name", EXPECTED)
@@ -109,7 +124,11 @@ def test_rerun_replaces_only_the_reports_of_its_exports(spark, report, out_dir,
     lines = [{**LINES[0], "batch_id": "b.csv"}, {**LINES[5], "batch_id": "c.csv"}]
     visit_report(spark, write_tables(tmp_path, visit_rows=lines, **POLICY_TABLES), str(out_dir))
     reports = [published(out_dir, name) for name in ("a.csv", "b.csv", "c.csv")]
-    assert [(len(header), len(records)) for header, records in reports] == [(50, 5), (50, 1), (50, 0)]
+    assert [(len(header), len(records)) for header, records in reports] == [
+        (50, 5),
+        (50, 1),
+        (50, 0),
+    ]
 
 
 def test_missing_columns_are_named(spark):
