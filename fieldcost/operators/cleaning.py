@@ -52,6 +52,11 @@ def type_visits(lines: DataFrame) -> DataFrame:
     )
 
 
+def per_export(visits: DataFrame, *keys: str) -> list[str]:
+    """Grouping keys that keep exports apart. Visits without a `batch_id` count as one export."""
+    return [*keys, "batch_id"] if "batch_id" in visits.columns else list(keys)
+
+
 def is_cancelled() -> Column:
     """Whether the line's status says so. A line without a status is not cancelled."""
     return is_label("status", "CANCELLED")

@@ -6,7 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from fieldcost.operators.allocation import allocate_job_value
-from fieldcost.operators.cleaning import VISIT_AMOUNTS
+from fieldcost.operators.cleaning import VISIT_AMOUNTS, per_export
 from fieldcost.operators.pricing import price_visits
 from fieldcost.operators.profit import (
     turnover_totals,
@@ -15,7 +15,7 @@ from fieldcost.operators.profit import (
     with_profit,
     with_visit_profit,
 )
-from fieldcost.operators.recalls import FAMILY_KEY, with_family, with_recall_blame
+from fieldcost.operators.recalls import with_family, with_recall_blame
 from fieldcost.operators.roster import with_assisting, with_pay_terms, with_roles
 from fieldcost.operators.shifts import roll_up_shifts, with_shift_totals
 from fieldcost.operators.steps import Steps
@@ -42,7 +42,8 @@ def share_out_jobs(
 
     timeline = walk_timelines(cleaned, policy, steps, number_by_file)
     priced = price_visits(with_assisting(timeline, roster), steps)
-    return within_groups(with_family(priced), FAMILY_KEY, settle, measure=with_family(cleaned))
+    by_family = per_export(cleaned, "family")
+    return within_groups(with_family(priced), by_family, settle, measure=with_family(cleaned))
 
 
 def cost_shifts(shifts: DataFrame, policy: PayPolicy = DEFAULT_POLICY) -> DataFrame:

@@ -1,21 +1,23 @@
-"""Firm-wide ledgers: the merged history costed as if it were one export."""
+"""Firm-wide ledgers: the merged history costed as if it were one export.
+
+The history has no `batch_id`, so its timelines, shifts and jobs reach across the files.
+"""
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from fieldcost.functions.columns import or_zero
 from fieldcost.functions.money import to_penny
 from fieldcost.operators.cleaning import VISIT_AMOUNTS, VISIT_TIMES
-from fieldcost.operators.costing import COSTING_COLUMNS, Costing
+from fieldcost.operators.costing import Costing
 from fieldcost.operators.shifts import roll_up_shifts
 from fieldcost.operators.timeline import walk_timelines
 from fieldcost.settings import DEFAULT_POLICY, PayPolicy
 
-# What each result reads of the history, besides a visit's key and row_id.
+_IDENTITY = ("row_id", "job_number", "engineer")
+# What each result reads of the history besides those.
 TIMESHEET_INPUTS = ("job_type", *VISIT_TIMES)
 SHIFT_LEDGER_INPUTS = (*TIMESHEET_INPUTS, *VISIT_AMOUNTS)
-_DESCRIPTIONS = ("job_category", "customer_name", "site_name")
-VISIT_LEDGER_INPUTS = (*SHIFT_LEDGER_INPUTS, *_DESCRIPTIONS)
+VISIT_LEDGER_INPUTS = (*SHIFT_LEDGER_INPUTS, "job_category", "customer_name", "site_name")
 
 SHIFT_LEDGER_COLUMNS = """
     shift_id engineer business_date pay_month role shift_type regime visits
@@ -31,16 +33,11 @@ VISIT_LEDGER_COLUMNS = """
 """.split()
 
 
-def as_one_export(history: DataFrame) -> DataFrame:
-    """Give all visits one `batch_id`, so that timelines, shifts and jobs reach across files."""
-    return history.withColumn("batch_id", F.lit(""))
-
-
 def timesheet(
     history: DataFrame, policy: PayPolicy = DEFAULT_POLICY, **totals: Column
 ) -> DataFrame:
     """The firm's shifts with their times only, which needs no roster and no job totals."""
-    return roll_up_shifts(walk_timelines(as_one_export(history), policy), **totals)
+    return roll_up_shifts(walk_timelines(history, policy), **totals)
 
 
 def costed_shifts(
@@ -50,7 +47,7 @@ def costed_shifts(
     policy: PayPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
     """The firm's shifts with every measure, the workers' flags and their rates."""
-    visits = as_one_export(history).select(*COSTING_COLUMNS)
+    visits = history.select(*_IDENTITY, *SHIFT_LEDGER_INPUTS)
     return Costing(visits, roster, rate_changes, policy).shifts
 
 
@@ -61,7 +58,7 @@ def costed_visits(
     policy: PayPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
     """The visit ledger: each visit's share of its job, its cost and profit, and recall blame."""
-    visits = as_one_export(history).select(*COSTING_COLUMNS, *_DESCRIPTIONS)
+    visits = history.select(*_IDENTITY, *VISIT_LEDGER_INPUTS)
     costed = Costing(visits, roster, rate_changes, policy).visits
     revenue = to_penny(or_zero("labour") + or_zero("material_sell"))
     return costed.withColumn("revenue", revenue).select(*VISIT_LEDGER_COLUMNS)

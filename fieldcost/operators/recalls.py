@@ -8,8 +8,6 @@ from fieldcost.functions.text import is_label, strip
 from fieldcost.scale.groups import Groups
 from fieldcost.scale.ordered import last_known_before
 
-FAMILY_KEY = ("family", "batch_id")
-
 # Where jobs come in their family if they have no suffix, or one that is not a whole number.
 _NO_SUFFIX = -1
 _ODD_SUFFIX = 9999

@@ -7,17 +7,19 @@ from fieldcost.functions.columns import at_least, or_zero
 from fieldcost.functions.pay_periods import pay_month
 from fieldcost.functions.text import is_label
 from fieldcost.functions.times import HOUR, rounded_hours, seconds_between
-from fieldcost.operators.timeline import TIMELINE_KEY
+from fieldcost.operators.cleaning import per_export
 from fieldcost.scale.groups import Groups, within_groups
 
-# Nulls are equal, so a worker's undated visits in a file form one shift.
-SHIFT_KEY = (*TIMELINE_KEY, "business_date")
-
 
 def roll_up_shifts(timeline: DataFrame, **totals: Column) -> DataFrame:
-    """One row per shift, with its bounds, hours and pay month, and any further `totals`."""
+    """One row per shift, with its bounds, hours and pay month, and any further `totals`.
+
+    A shift is an engineer's visits on one business date. Nulls are equal, so a worker's undated
+    visits form one shift too.
+    """
+    shift = per_export(timeline, "engineer", "business_date")
     aggregates = [total.alias(name) for name, total in (_shift_totals() | totals).items()]
-    return _with_hours(timeline.groupBy(*SHIFT_KEY).agg(*aggregates))
+    return _with_hours(timeline.groupBy(*shift).agg(*aggregates))
 
 
 def with_shift_totals(
@@ -31,7 +33,8 @@ def with_shift_totals(
     def total_up(visits: DataFrame, timelines: Groups) -> DataFrame:
         return timelines.totals(visits, ["business_date"], **_shift_totals(), **totals)
 
-    return _with_hours(within_groups(timeline, TIMELINE_KEY, total_up, measure=measure))
+    by_engineer = per_export(timeline, "engineer")
+    return _with_hours(within_groups(timeline, by_engineer, total_up, measure=measure))
 
 
 def _shift_totals() -> dict[str, Column]:

@@ -5,15 +5,14 @@ from pyspark.sql import functions as F
 
 from fieldcost.functions.columns import nulls_last, or_zero
 from fieldcost.functions.times import seconds_between, to_seconds
-from fieldcost.operators.cleaning import VISIT_TIMES
+from fieldcost.operators.cleaning import VISIT_TIMES, per_export
 from fieldcost.operators.steps import Steps
 from fieldcost.scale.groups import scan_in_order
 from fieldcost.scale.ordered import next_row, position, previous_row
 from fieldcost.settings import DEFAULT_POLICY, PayPolicy
 
-TIMELINE_KEY = ("engineer", "batch_id")
 # What timelines and shifts read of a cleaned visit.
-TIMELINE_COLUMNS = ("row_id", *TIMELINE_KEY, "job_type", *VISIT_TIMES)
+TIMELINE_COLUMNS = ("row_id", "batch_id", "engineer", "job_type", *VISIT_TIMES)
 
 
 def walk_timelines(
@@ -42,7 +41,7 @@ def walk_timelines(
         walked = scan_in_order(visits, ["batch_id"], order, **along)
     else:
         order = [*nulls_last("job_travel"), "row_id"]
-        walked = scan_in_order(visits, TIMELINE_KEY, order, **along)
+        walked = scan_in_order(visits, per_export(visits, "engineer"), order, **along)
 
     engineer, rest = F.col("engineer"), to_seconds(policy.rest_hours)
     rests_after = (F.col("_after.engineer") == engineer) & (

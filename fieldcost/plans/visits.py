@@ -7,7 +7,7 @@ from fieldcost.operators.allocation import SHARED_AMOUNTS
 from fieldcost.operators.cleaning import VISIT_AMOUNTS, VISIT_TEXT, VISIT_TIMES
 from fieldcost.operators.costing import COSTING_COLUMNS, Costing, share_out_jobs
 from fieldcost.operators.layout import VISIT_REPORT
-from fieldcost.operators.recalls import FAMILY_KEY, with_family, with_recall_blame
+from fieldcost.operators.recalls import with_family, with_recall_blame
 from fieldcost.operators.roster import with_assisting, with_roles, with_standing
 from fieldcost.operators.shifts import with_shift_totals
 from fieldcost.operators.timeline import TIMELINE_COLUMNS, walk_timelines
@@ -95,7 +95,7 @@ def attribute_recalls(
     inputs = Inputs(spark, data_dir)
     visits = with_family(inputs.visits).select(*TIMELINE_COLUMNS, "family", "family_seq")
     dated = with_assisting(walk_timelines(visits, policy), inputs.roster)
-    return within_groups(dated, FAMILY_KEY, with_recall_blame, measure=visits).select(
+    return within_groups(dated, ["family", "batch_id"], with_recall_blame, measure=visits).select(
         *_VISIT, "engineer", "family", "family_seq", "engineer_recall"
     )
 

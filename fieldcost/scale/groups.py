@@ -48,12 +48,12 @@ def within_groups(
     hot = find_hot_groups(rows if measure is None else measure, by, unique)
     rows = rows.withColumn(_HASH, group_hash(by))
     if hot is None:
-        return work(rows.repartition(_HASH), _WholeGroups(by)).drop(_HASH)
+        return work(rows.repartition(*by), _WholeGroups(by)).drop(_HASH)
 
     if measure is not None:
         rows = stage(rows)
     is_hot = F.col(_HASH).isin(*hot.hashes)
-    ordinary = work(rows.where(~is_hot).repartition(_HASH), _WholeGroups(by))
+    ordinary = work(rows.where(~is_hot).repartition(*by), _WholeGroups(by))
     return ordinary.unionByName(work(rows.where(is_hot), _SplitGroups(by, hot))).drop(_HASH)
 
 

@@ -59,9 +59,10 @@ class Folder:
         if self.holds(name) or not self._files.rename(draft, self._child(name)):
             raise FileExistsError(f"{self.path}/{name}")
 
-    def names(self) -> list[str]:
-        """The names of the folder's entries."""
-        return [entry.getPath().getName() for entry in self._files.listStatus(self._location)]
+    def subfolders(self) -> list[str]:
+        """The names of the folders directly in this one."""
+        entries = self._files.listStatus(self._location)
+        return [entry.getPath().getName() for entry in entries if entry.isDirectory()]
 
     def _child(self, name: str):
         return self._new_path(self._location, name)

@@ -3,7 +3,6 @@
 import json
 import uuid
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,153 +10,178 @@ from pyspark.sql.types import StructType
 
 from fieldcost.functions.columns import ColumnOrName
 from fieldcost.functions.times import month_label
-from fieldcost.scale.joins import lacking_keys
+from fieldcost.scale.joins import having_keys, last_per_key
 from fieldcost.sources.folders import Folder
 
 UNDATED = "undated"
-_PART = "stored_part"
+_MONTH = "stored_month"
 
 
-@dataclass(frozen=True)
-class Partitioning:
-    """The `label` of each row's partition.
-
-    With `gather`, rows are shuffled by label before they are written. That is worth it where
-    there are so many partitions that every task would write a sliver of each.
-    """
-
-    label: Column
-    gather: bool = False
-
-
-def by_month(moment: ColumnOrName) -> Partitioning:
+def by_month(moment: ColumnOrName) -> Column:
     """Partition by the calendar month of a date or time."""
     return by_label(month_label(moment))
 
 
-def by_label(month: ColumnOrName) -> Partitioning:
+def by_label(month: ColumnOrName) -> Column:
     """Partition by a 'YYYY-MM' label."""
-    return Partitioning(F.coalesce(month, F.lit(UNDATED)))
-
-
-def by_hash(key: str, buckets: int) -> Partitioning:
-    """Partition into a fixed number of buckets, for keys that have no date."""
-    return Partitioning(F.pmod(F.xxhash64(key), F.lit(buckets)).cast("string"), gather=True)
+    return F.coalesce(month, F.lit(UNDATED))
 
 
 class StoredTable:
-    """A partitioned table at `path`, with one writer at a time.
+    """A table at `path`, partitioned by the label `month`, with one writer at a time.
 
-    An update writes the partitions it touches to a new folder, then adds a numbered version
-    file that says where every partition now lies. Readers see all of an update or none of it,
-    which overwriting in place cannot promise. Nothing is deleted: see `unused_folders`.
+    An update writes to a new folder, then adds a numbered version file that lists the folders of
+    every month. Readers see all of an update or none of it, which overwriting in place cannot
+    promise. Nothing is deleted: see `unused_folders`.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partitioning: Partitioning):
+    def __init__(self, spark: SparkSession, path: str, month: Column | None = None):
         self._spark = spark
         self._path = path.rstrip("/")
-        self._partitioning = partitioning
+        self._month = F.lit(UNDATED) if month is None else month
         self._versions = Folder(spark, f"{self._path}/versions")
-        self._latest = 0
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The table's current rows, or those of some partitions."""
-        version = self._current_version()
-        if version is None:
+    def version(self) -> int:
+        """The number of updates so far."""
+        # Versions are numbered without gaps, so doubling strides find the last in a few probes.
+        latest, stride = 0, 1
+        while stride:
+            if self._versions.holds(_version_file(latest + stride)):
+                latest, stride = latest + stride, stride * 2
+            else:
+                stride //= 2
+        return latest
+
+    def read(self, months: Collection[str] | None = None) -> DataFrame:
+        """The table's rows, or those of some months."""
+        listing = self._listing(self.version())
+        if "schema" not in listing:
             raise FileNotFoundError(f"nothing has been stored at {self._path}")
         paths = [
             f"{self._path}/{folder}"
-            for partition, folder in version["partitions"].items()
-            if partitions is None or partition in partitions
+            for month, folders in listing["months"].items()
+            if months is None or month in months
+            for folder in folders
         ]
-        return self._spark.read.schema(StructType.fromJson(version["schema"])).parquet(*paths)
-
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that the rows belong in. The calendar or the bucket count bounds them."""
-        return rows.agg(F.collect_set(self._partitioning.label)).first()[0]
-
-    def replace(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
-        """Make `rows` the whole table, or replace only `partitions` by their share of `rows`."""
-        version = self._current_version()
-        kept = {}
-        labelled = rows.withColumn(_PART, self._partitioning.label)
-        if partitions is not None:
-            labelled = labelled.where(F.col(_PART).isin(list(partitions)))
-            stored = version["partitions"] if version else {}
-            kept = {name: folder for name, folder in stored.items() if name not in partitions}
-        if self._partitioning.gather:
-            labelled = labelled.hint("rebalance", _PART)
-
-        folder = f"data/{uuid.uuid4().hex}"
-        labelled.write.partitionBy(_PART).parquet(f"{self._path}/{folder}")
-        written = {
-            name.removeprefix(f"{_PART}="): f"{folder}/{name}"
-            for name in Folder(self._spark, f"{self._path}/{folder}").names()
-            if name.startswith(_PART)
-        }
-        listing = {"schema": rows.schema.jsonValue(), "partitions": kept | written}
-        self._versions.add_text(_version_name(self._latest + 1), json.dumps(listing))
-
-    def merge(
-        self,
-        rows: DataFrame,
-        reduce: Callable[[DataFrame], DataFrame],
-        partitions: list[str] | None = None,
-    ) -> list[str]:
-        """Rewrite the partitions that `rows` touch as `reduce(stored and new rows)`; list them.
-
-        If `reduce` ignores repeated rows, then merging the same rows twice changes nothing.
-        Passing `partitions` that include all those touched saves a pass over the rows.
-        """
-        partitions = self.partitions_of(rows) if partitions is None else partitions
-        self.replace(reduce(self.read_like(rows, partitions).unionByName(rows)), partitions)
-        return partitions
-
-    def upsert(self, rows: DataFrame, key: Sequence[str]) -> list[str]:
-        """Add `rows` in place of stored rows with the same key, which must not change partition."""
-        partitions = self.partitions_of(rows)
-        self._replace_within(partitions, rows.select(*key), rows)
-        return partitions
-
-    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
-        """Put `rows` in place of all that is stored under `keys`, which decide the partition."""
-        self._replace_within(self.partitions_of(keys), keys, rows)
-
-    def read_like(self, rows: DataFrame, partitions: Collection[str] | None = None) -> DataFrame:
-        """Like `read`, but a table not yet written is empty, with the columns of `rows`."""
-        return rows.limit(0) if self._current_version() is None else self.read(partitions)
+        return self._spark.read.schema(StructType.fromJson(listing["schema"])).parquet(*paths)
+
+    def replace(self, rows: DataFrame, months: Collection[str] | None = None) -> None:
+        """Make `rows` the whole table, or replace only `months` by their share of `rows`."""
+        if months is not None:
+            rows = rows.where(self._month.isin(list(months)))
+        self._update(rows, lambda month: months is not None and month not in months)
+
+    def append(self, rows: DataFrame) -> list[str]:
+        """Add the rows, and return the months that they fall in."""
+        return self._update(rows, lambda month: True)
+
+    def months_of(self, rows: DataFrame) -> list[str]:
+        """The months that the rows would fall in."""
+        return rows.agg(F.collect_set(self._month)).first()[0]
+
+    def folders(self) -> dict[str, list[str]]:
+        """The folders that hold each month, relative to the table."""
+        return self._listing(self.version())["months"]
 
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned data, which can be expired while no job uses the table."""
-        version = self._current_version()
-        if version is None:
-            return []
-        in_use = set(version["partitions"].values())
-        folders = (
+        in_use = {folder for folders in self.folders().values() for folder in folders}
+        present = {
             f"data/{update}/{name}"
-            for update in Folder(self._spark, f"{self._path}/data").names()
-            for name in Folder(self._spark, f"{self._path}/data/{update}").names()
-            if name != "_SUCCESS"
-        )
-        return sorted(f"{self._path}/{folder}" for folder in folders if folder not in in_use)
+            for update in self._names_in("data")
+            for name in self._names_in(f"data/{update}")
+        }
+        return sorted(f"{self._path}/{folder}" for folder in present - in_use)
 
-    def _replace_within(self, partitions: list[str], keys: DataFrame, rows: DataFrame) -> None:
-        others = lacking_keys(self.read_like(rows, partitions), keys)
-        self.replace(others.unionByName(rows), partitions)
+    def _update(self, rows: DataFrame, keeps: Callable[[str], bool]) -> list[str]:
+        version, update = self.version(), f"data/{uuid.uuid4().hex}"
+        labelled = rows.withColumn(_MONTH, self._month)
+        labelled.write.partitionBy(_MONTH).parquet(f"{self._path}/{update}")
 
-    def _current_version(self) -> dict | None:
-        # Versions are numbered without gaps, so doubling strides find the last in a few probes.
-        stride = 1
-        while stride:
-            if self._versions.holds(_version_name(self._latest + stride)):
-                self._latest += stride
-                stride *= 2
-            else:
-                stride //= 2
-        if self._latest == 0:
-            return None
-        return json.loads(self._versions.read_text(_version_name(self._latest)))
+        months = {m: folders for m, folders in self._listing(version)["months"].items() if keeps(m)}
+        written = [name.removeprefix(f"{_MONTH}=") for name in self._names_in(update)]
+        for month in written:
+            months.setdefault(month, []).append(f"{update}/{_MONTH}={month}")
+        listing = {"schema": rows.schema.jsonValue(), "months": months}
+        self._versions.add_text(_version_file(version + 1), json.dumps(listing))
+        return written
+
+    def _listing(self, version: int) -> dict:
+        if version == 0:
+            return {"months": {}}
+        return json.loads(self._versions.read_text(_version_file(version)))
+
+    def _names_in(self, folder: str) -> list[str]:
+        return Folder(self._spark, f"{self._path}/{folder}").subfolders()
+
+
+class MergedTable:
+    """A stored table that holds `reduce` of all the rows ever merged into it.
+
+    Rewriting a month for every late row would cost far more than the load itself. So a load is
+    only appended, and months with several loads are reduced when they are read. A month is
+    rewritten once it has more than `most_loads`.
+
+    `reduce` must work month by month, and ignore both repeated rows and the order of loads.
+    Merging the same rows twice then changes nothing.
+    """
+
+    def __init__(
+        self, stored: StoredTable, reduce: Callable[[DataFrame], DataFrame], most_loads: int = 16
+    ):
+        self.stored = stored
+        self._reduce = reduce
+        self._most_loads = most_loads
+
+    def merge(self, reduced: DataFrame) -> list[str]:
+        """Add rows that are already reduced among themselves, and return their months."""
+        months = self.stored.append(reduced)
+        self.compact(self._most_loads)
+        return months
+
+    def compact(self, most_loads: int = 1) -> None:
+        """Rewrite the months that have more loads than this in their reduced form."""
+        if crowded := [m for m, loads in self.stored.folders().items() if len(loads) > most_loads]:
+            self.stored.replace(self._reduce(self.stored.read(crowded)), crowded)
+
+    def read(
+        self, months: Collection[str] | None = None, keys: DataFrame | None = None
+    ) -> DataFrame:
+        """The current rows, or those in `months` and with `keys`, by which `reduce` must group."""
+
+        def rows_of(chosen: set[str]) -> DataFrame:
+            rows = self.stored.read(chosen if months is None else chosen.intersection(months))
+            return rows if keys is None else having_keys(rows, keys)
+
+        folders = self.stored.folders()
+        unreduced = {month for month, loads in folders.items() if len(loads) > 1}
+        settled = rows_of(folders.keys() - unreduced)
+        return settled.unionByName(self._reduce(rows_of(unreduced))) if unreduced else settled
+
+
+class KeyedTable:
+    """A merged table in which the latest row for each `key` counts. The key decides the month."""
+
+    def __init__(self, stored: StoredTable, key: Sequence[str]):
+        self._key = key
+        self._table = MergedTable(stored, self._latest)
+
+    def upsert(self, rows: DataFrame, scope: DataFrame | None = None) -> None:
+        """Add or replace rows, and delete any other stored rows that match `scope`."""
+        version = self._table.stored.version()
+        changes = rows.withColumns({"_version": F.lit(version), "_present": F.lit(True)})
+        if scope is not None and version > 0:
+            deletions = self.read(scope).select(*self._key, F.lit(version).alias("_version"))
+            changes = self._latest(changes.unionByName(deletions, allowMissingColumns=True))
+        self._table.merge(changes)
+
+    def read(self, scope: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those that match `scope`, a table of some of the key's columns."""
+        return self._table.read(keys=scope).where("_present").drop("_version", "_present")
+
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        return last_per_key(changes, self._key, ["_version", "_present"])
 
 
-def _version_name(number: int) -> str:
+def _version_file(number: int) -> str:
     return f"{number:010d}.json"

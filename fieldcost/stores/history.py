@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldcost.functions.times import parse_time, week_start
+from fieldcost.functions.times import week_start
 from fieldcost.operators.history import (
     PARTS_LIST_KEY,
     latest_updates,
@@ -14,27 +14,22 @@ from fieldcost.operators.history import (
 )
 from fieldcost.operators.parts import PART_LINE_COLUMNS
 from fieldcost.scale.joins import look_up
-from fieldcost.scale.staging import scratch_scope, stage
-from fieldcost.sources.stored import StoredTable, by_month
+from fieldcost.sources.stored import MergedTable, StoredTable, by_month
 
 
 class VisitHistory:
-    """The newest line of every visit, cancellations included.
-
-    A visit's time on site is part of its identity, so a load rewrites only the months it names.
-    """
+    """The newest line of every visit. Cancellations are kept, so no older line can undo them."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = StoredTable(spark, path, by_month("time_on_site"))
+        self.table = MergedTable(StoredTable(spark, path, by_month("time_on_site")), latest_updates)
 
     def load(self, lines: DataFrame) -> None:
         """Merge in raw visit lines."""
-        times = lines.select(parse_time("time_on_site").alias("time_on_site"))
-        self._table.merge(visit_updates(lines), latest_updates, self._table.partitions_of(times))
+        self.table.merge(latest_updates(visit_updates(lines)))
 
-    def read(self) -> DataFrame:
-        """The current visits."""
-        return standing_visits(self._table.read())
+    def read(self, engineers: DataFrame | None = None) -> DataFrame:
+        """The current visits, of everyone or of those in a table with the one column `engineer`."""
+        return standing_visits(self.table.read(keys=engineers))
 
 
 class PartHistory:
@@ -46,23 +41,24 @@ class PartHistory:
 
     def __init__(self, spark: SparkSession, path: str):
         # By the month in which the week starts, so that no week straddles two partitions.
-        self._table = StoredTable(spark, path, by_month(week_start("visit_start")))
+        stored = StoredTable(spark, path, by_month(week_start("visit_start")))
+        self.table = MergedTable(
+            stored, lambda lines: _mark_current(lines.drop("is_current").distinct())
+        )
 
-    @scratch_scope()
     def load(self, lines: DataFrame) -> list[str]:
         """Merge in raw part lines, and return the months that they touch."""
-        updates = stage(part_updates(lines)).withColumn("is_current", F.lit(True))
-        return self._table.merge(updates, _mark_current)
+        return self.table.merge(_mark_current(part_updates(lines)))
 
     def read(self, months: list[str] | None = None) -> DataFrame:
         """The current part lines, of all weeks or of those that start in some months."""
-        return self._table.read(months).where("is_current").select(*PART_LINE_COLUMNS)
+        return self.table.read(months).where("is_current").select(*PART_LINE_COLUMNS)
 
 
-def _mark_current(lines: DataFrame) -> DataFrame:
-    winners = winning_files(lines).withColumnRenamed("batch_id", "winner")
+def _mark_current(updates: DataFrame) -> DataFrame:
+    winners = winning_files(updates).withColumnRenamed("batch_id", "winner")
     return (
-        look_up(lines.drop("is_current").distinct(), winners, PARTS_LIST_KEY)
+        look_up(updates, winners, PARTS_LIST_KEY)
         .withColumn("is_current", F.col("batch_id") == F.col("winner"))
         .drop("winner")
     )

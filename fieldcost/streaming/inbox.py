@@ -14,7 +14,7 @@ from fieldcost.scale.staging import scratch_scope, stage
 from fieldcost.settings import DEFAULT_POLICY, PayPolicy
 from fieldcost.sources.csv_exports import scan_csv_files
 from fieldcost.sources.files import archive_files, with_modified_at
-from fieldcost.sources.stored import StoredTable, by_month
+from fieldcost.sources.stored import MergedTable, StoredTable, by_month
 from fieldcost.streaming.drop_folder import watch_folder
 
 # A file that is dropped again with another size or time is a new file.
@@ -73,7 +73,8 @@ class InboxIngest:
 
     def journal(self) -> DataFrame:
         """What became of every file seen so far: its outcome, report, row counts and problem."""
-        return self._journal_table().read_like(self._blank_journal())
+        table = self._journal_table()
+        return table.read() if table.stored.version() else self._blank_journal()
 
     @scratch_scope()
     def process(self, listing: DataFrame) -> None:
@@ -83,7 +84,7 @@ class InboxIngest:
             return
         waiting = lacking_keys(listing, self.journal().select(*_IDENTITY))
         if not waiting.isEmpty():
-            self._journal_table().merge(stage(self._publish(waiting)), lambda entries: entries)
+            self._journal_table().merge(self._publish(waiting))
 
         published = self.journal().where(F.col("outcome") == "published").select(*_IDENTITY)
         archive = self.archive or f"{self.inbox}/retired"
@@ -126,5 +127,6 @@ class InboxIngest:
     def _blank_journal(self) -> DataFrame:
         return self.spark.createDataFrame([], _JOURNAL).limit(0)
 
-    def _journal_table(self) -> StoredTable:
-        return StoredTable(self.spark, f"{self.state_dir}/journal", by_month("modified_at"))
+    def _journal_table(self) -> MergedTable:
+        stored = StoredTable(self.spark, f"{self.state_dir}/journal", by_month("modified_at"))
+        return MergedTable(stored, lambda entries: entries.distinct())

@@ -18,15 +18,11 @@ from fieldcost.operators.ledgers import TIMESHEET_INPUTS, timesheet
 from fieldcost.operators.parts import clean_part_lines
 from fieldcost.operators.visit_report import build_visit_report
 from fieldcost.scale.joins import having_keys, look_up
-from fieldcost.scale.staging import scratch_scope, stage
+from fieldcost.scale.staging import scratch_scope, stage, stage_if_large
 from fieldcost.settings import DEFAULT_POLICY, PayPolicy
-from fieldcost.sources.stored import Partitioning, StoredTable, by_hash, by_month
+from fieldcost.sources.stored import KeyedTable, MergedTable, StoredTable, by_month
 from fieldcost.stores.history import PartHistory, VisitHistory
 
-# Tables without a date in their key are hashed into buckets, and a batch rewrites the buckets it
-# touches. The number is fixed for a table's life: allow one per few gigabytes.
-DEFAULT_BUCKETS = 8
-
 TIMESHEET_COLUMNS = """
     engineer business_date visits shift_start last_off_site shift_end
     on_site_hours shift_hours pay_month
@@ -73,8 +69,9 @@ class LiveTable(ABC):
     def read(self) -> DataFrame:
         """The current result."""
 
-    def _table(self, name: str, partitioning: Partitioning) -> StoredTable:
-        return StoredTable(self._spark, f"{self._path}/{name}", partitioning)
+    def _table(self, name: str, dated_by: str | None = None) -> StoredTable:
+        month = by_month(dated_by) if dated_by else None
+        return StoredTable(self._spark, f"{self._path}/{name}", month)
 
 
 class LiveVisitReports(LiveTable):
@@ -87,44 +84,43 @@ class LiveVisitReports(LiveTable):
         roster: DataFrame,
         rate_changes: DataFrame,
         policy: PayPolicy = DEFAULT_POLICY,
-        buckets: int = DEFAULT_BUCKETS,
     ):
         super().__init__(spark, path)
-        self._lines = self._table("lines", by_hash("batch_id", buckets))
-        self._reports = self._table("reports", by_hash("batch_id", buckets))
+        self._lines = MergedTable(
+            self._table("lines", "received_at"), lambda lines: lines.distinct()
+        )
+        self._reports = KeyedTable(self._table("reports", "received_at"), ["row_id"])
         self._terms = (roster, rate_changes, policy)
 
     def apply(self, batch: DataFrame) -> None:
+        self._lines.merge(batch)
         exports = stage(batch.select("batch_id").distinct())
-        buckets = self._lines.upsert(batch, ["row_id"])
-        whole_exports = having_keys(self._lines.read(buckets), exports)
-        self._reports.replace_keys(exports, build_visit_report(whole_exports, *self._terms))
+        # Two narrow columns tell in which months these exports have lines to be read in full.
+        months = self._lines.stored.months_of(having_keys(self._lines.stored.read(), exports))
+        lines = stage_if_large(self._lines.read(months, exports))
+        self._reports.upsert(build_visit_report(lines, *self._terms, carry=["received_at"]))
 
     def read(self) -> DataFrame:
-        return self._reports.read()
+        return self._reports.read().drop("received_at")
 
 
 class LiveTimesheet(LiveTable):
     """The firm's shifts. A line can move its neighbours, so its engineer's are all redone."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        policy: PayPolicy = DEFAULT_POLICY,
-        buckets: int = DEFAULT_BUCKETS,
-    ):
+    def __init__(self, spark: SparkSession, path: str, policy: PayPolicy = DEFAULT_POLICY):
         super().__init__(spark, path)
         self._history = VisitHistory(spark, f"{path}/history")
-        self._shifts = self._table("shifts", by_hash("engineer", buckets))
+        self._shifts = KeyedTable(
+            self._table("shifts", "business_date"), ["engineer", "business_date"]
+        )
         self._policy = policy
 
     def apply(self, batch: DataFrame) -> None:
         self._history.load(batch)
         engineers = stage(batch.select(strip_to_null("engineer").alias("engineer")).distinct())
-        visits = self._history.read().select("row_id", "engineer", *TIMESHEET_INPUTS)
-        shifts = timesheet(having_keys(visits, engineers), self._policy)
-        self._shifts.replace_keys(engineers, shifts.select(*TIMESHEET_COLUMNS))
+        visits = self._history.read(engineers).select("row_id", "engineer", *TIMESHEET_INPUTS)
+        shifts = timesheet(stage_if_large(visits), self._policy)
+        self._shifts.upsert(shifts.select(*TIMESHEET_COLUMNS), scope=engineers)
 
     def read(self) -> DataFrame:
         return self._shifts.read()
@@ -133,12 +129,12 @@ class LiveTimesheet(LiveTable):
 class LiveCustomerActivity(LiveTable):
     """Each customer's distinct visits and recalls in every period of `days` days."""
 
-    _VISIT = ("time_on_site", "customer_name", "job_number", "engineer")
+    _VISIT = ("day", "time_on_site", "customer_name", "job_number", "engineer")
 
     def __init__(self, spark: SparkSession, path: str, days: int = 7):
         super().__init__(spark, path)
-        self._visits = self._table("visits", by_month("time_on_site"))
-        self._daily = self._table("daily", by_month("day"))
+        self._visits = MergedTable(self._table("visits", "day"), self._distinct_visits)
+        self._daily = KeyedTable(self._table("daily", "day"), ["day", "customer_name"])
         self._days = days
 
     def events(self, lines: DataFrame) -> DataFrame:
@@ -146,17 +142,18 @@ class LiveCustomerActivity(LiveTable):
             clean_visits(lines)
             .withColumns({name: strip_to_null(name) for name in ("customer_name", "job_number")})
             .dropna(subset=["customer_name", "time_on_site"])
+            .withColumn("day", F.to_date("time_on_site"))
             .select(*self._VISIT, is_label("job_type", "RECALL").alias("is_recall"))
         )
 
     def apply(self, batch: DataFrame) -> None:
-        months = self._visits.merge(stage(self._distinct_visits(batch)), self._distinct_visits)
-        daily = (
-            self._visits.read(months)
-            .groupBy("customer_name", F.to_date("time_on_site").alias("day"))
+        visits = stage(self._distinct_visits(batch))
+        months = self._visits.merge(visits)
+        self._daily.upsert(
+            self._visits.read(months, visits.select("day", "customer_name"))
+            .groupBy("day", "customer_name")
             .agg(F.count("*").alias("visits"), F.count_if("is_recall").alias("recalls"))
         )
-        self._daily.replace(daily, months)
 
     def read(self) -> DataFrame:
         starts = F.sequence(F.date_sub("day", self._days - 1), "day")
@@ -177,9 +174,9 @@ class LiveJobBoard(LiveTable):
     The stream's own state holds one row per job, and hands on the jobs that a batch changed.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self._board = self._table("board", by_hash("job_number", buckets))
+        self._board = KeyedTable(self._table("board"), ["job_number"])
 
     def events(self, lines: DataFrame) -> DataFrame:
         newest = F.max(
@@ -203,7 +200,7 @@ class LiveJobBoard(LiveTable):
         )
 
     def apply(self, batch: DataFrame) -> None:
-        self._board.upsert(stage(batch), ["job_number"])
+        self._board.upsert(batch)
 
     def read(self) -> DataFrame:
         return self._board.read()
@@ -215,7 +212,7 @@ class LivePartUsage(LiveTable):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         self._history = PartHistory(spark, f"{path}/history")
-        self._usage = self._table("usage", by_month("week_start"))
+        self._usage = self._table("usage", "week_start")
 
     def apply(self, batch: DataFrame) -> None:
         months = self._history.load(batch)
@@ -238,8 +235,8 @@ class LiveUnmatchedParts(LiveTable):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self._arrivals = self._table("arrivals", by_month("received_at"))
-        self._unmatched = self._table("unmatched", by_month("received_at"))
+        self._arrivals = MergedTable(self._table("arrivals", "received_at"), self._first_and_last)
+        self._unmatched = self._table("unmatched", "received_at")
 
     def events(self, part_lines: DataFrame, visit_lines: DataFrame) -> DataFrame:
         """Both streams as one; the visits are the events without a `row_id`."""
@@ -254,13 +251,14 @@ class LiveUnmatchedParts(LiveTable):
     def apply(self, batch: DataFrame) -> None:
         batch = stage(batch)
         visits = batch.where(F.isnull("row_id")).select(*self._PAIR, "received_at")
-        self._arrivals.merge(visits, self._first_and_last)
+        self._arrivals.merge(self._first_and_last(visits))
 
-        lines = batch.dropna(subset="row_id")
         nearby = batch.select(F.explode(self._days_around()).alias("received_at"))
-        months = self._unmatched.partitions_of(nearby)
-        pending = self._unmatched.read_like(lines, months).unionByName(lines).distinct()
-        arrivals = self._arrivals.read().select(
+        months = self._unmatched.months_of(nearby)
+        pending = batch.dropna(subset="row_id")
+        if self._unmatched.version():
+            pending = pending.unionByName(self._unmatched.read(months)).distinct()
+        arrivals = self._arrivals.read(months).select(
             *self._PAIR,
             F.col("received_at").alias("visit_at"),
             F.explode(self._days_around()).alias("day"),

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldcost.plans.inputs import Inputs
-from fieldcost.sources.stored import StoredTable, by_label
+from fieldcost.sources.stored import KeyedTable, MergedTable, StoredTable, by_label
 from fieldcost.stores.backfill import by_arrival
 from fieldcost.stores.history import PartHistory, VisitHistory
 from fieldcost.stores.ledgers import Payroll, ShiftLedger
@@ -62,6 +62,28 @@ def test_unwritten_table_cannot_be_read(spark, tmp_path):
         StoredTable(spark, str(tmp_path), by_label("month")).read()
 
 
+def test_loads_are_appended_until_their_month_is_crowded(spark, table):
+    merged = MergedTable(table, lambda rows: rows.distinct(), most_loads=3)
+    loads_of_january = []
+    for row_id in (1, 4, 4, 5):
+        merged.merge(months(spark, ("2025-01", row_id)))
+        loads_of_january.append(len(table.folders()["2025-01"]))
+    assert loads_of_january == [2, 3, 1, 2]
+    assert column(merged.read(), "row_id") == [1, 2, 3, 4, 5]
+    assert column(merged.read(["2025-02"]), "row_id") == [2]
+
+
+def test_upsert_replaces_by_key_and_deletes_within_its_scope(spark, tmp_path):
+    def rows(*values):
+        return spark.createDataFrame(list(values), "team string, day int, hours int")
+
+    keyed = KeyedTable(StoredTable(spark, str(tmp_path)), ["team", "day"])
+    keyed.upsert(rows(("a", 1, 1), (None, 1, 2), (None, 2, 3), (None, 3, 4)))
+    keyed.upsert(rows((None, 2, 5)), scope=rows((None, 0, 0)).select("team"))
+    keyed.upsert(rows((None, 3, 6)))
+    assert column(keyed.read(), "hours", "hours") == [1, 5, 6]
+
+
 def test_backfill_puts_each_line_in_one_load(spark):
     lines = frame(
         spark, "part_lines", [{"received_at": datetime(2025, 1, day)} for day in range(1, 8)]
