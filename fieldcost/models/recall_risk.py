@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldcost.functions.columns import or_false
+from fieldcost.functions.columns import at_least, or_false
 from fieldcost.functions.times import DAY, seconds_between, wall_clock
 from fieldcost.models.effects import fit_group_effects
 from fieldcost.operators.history import first_visits
@@ -15,6 +15,8 @@ from fieldcost.scale.staging import stage
 
 # The number of fully observed jobs at which a group's own record counts for half.
 _PRIORS = {"job_category": 20, "used_materials": 100, "job_type": 300, "engineer": 80}
+# Effects that add up can fall below zero, but no job is free of risk.
+_LEAST_RELATIVE_RISK = 0.05
 
 
 def predict_recall_risk(history: DataFrame, learn_before: date, within_days: int = 21) -> DataFrame:
@@ -36,7 +38,7 @@ def predict_recall_risk(history: DataFrame, learn_before: date, within_days: int
         "family",
         "row_id",
         F.col("recalled_at").isNotNull().alias("recalled"),
-        F.least(F.greatest("estimate", F.lit(0.0)), F.lit(1.0)).alias("risk"),
+        F.least(at_least("estimate", model.mean * _LEAST_RELATIVE_RISK), F.lit(1.0)).alias("risk"),
     )
 
 
