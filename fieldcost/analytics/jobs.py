@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldcost.functions.columns import or_false
-from fieldcost.functions.times import DAY, seconds_between
+from fieldcost.functions.times import DAY, month_label, seconds_between
 from fieldcost.operators.history import KIND_OF_WORK, first_visits, timed_visits
 from fieldcost.operators.recalls import job_family
 from fieldcost.scale.components import connected_components
-from fieldcost.scale.groups import Groups, within_groups
+from fieldcost.scale.groups import Groups, with_group_totals, within_groups
 from fieldcost.scale.joins import look_up
 from fieldcost.scale.ordered import previous_row, total_before
 from fieldcost.scale.staging import stage, stage_if_large
@@ -55,6 +55,34 @@ def repeat_site_callouts(history: DataFrame, within_days: int = 14) -> DataFrame
     )
 
 
+def first_time_fix_rate(history: DataFrame) -> DataFrame:
+    """Per trade and month, the share of call-outs that were fixed at the first attendance.
+
+    A call-out is a job family whose first visit is reactive or an emergency. It was fixed first
+    time if it has no recall, and none of its visits began a day or more after the first.
+    """
+    first = F.min_by(F.struct(*KIND_OF_WORK), F.struct("time_on_site", "row_id"))
+    recalled, revisited = F.col("recalled"), seconds_between("first_at", "last_at") >= DAY
+    return (
+        history.dropna(subset=["job_number", "time_on_site"])
+        .groupBy(job_family().alias("family"))
+        .agg(
+            first.alias("first"),
+            F.min("time_on_site").alias("first_at"),
+            F.max("time_on_site").alias("last_at"),
+            F.bool_or(F.col("job_type").eqNullSafe("RECALL")).alias("recalled"),
+        )
+        .where(F.col("first.job_type").isin("REACTIVE", "EMERGENCY"))
+        .groupBy("first.job_category", month_label("first_at").alias("month"))
+        .agg(
+            F.count("*").alias("call_outs"),
+            F.count_if(recalled).alias("recalled"),
+            F.count_if(revisited & ~recalled).alias("revisited"),
+            (F.count_if(~revisited & ~recalled) / F.count("*")).alias("fix_rate"),
+        )
+    )
+
+
 def linked_job_cases(history: DataFrame) -> DataFrame:
     """Each job's case: all jobs reachable through shared families, quotes and customer orders.
 
@@ -79,15 +107,15 @@ def linked_job_cases(history: DataFrame) -> DataFrame:
     components = connected_components(links).withColumnRenamed("node", "family")
 
     jobs = visits.groupBy("job_number", "family").agg(F.sum("visits").alias("visits"))
-    component = F.coalesce("component", "family")
-    members = stage(look_up(jobs, components, ["family"]).withColumn("component", component))
-    cases = members.groupBy("component").agg(
-        F.min("job_number").alias("case_id"),
-        F.count("*").alias("case_jobs"),
-        F.sum("visits").alias("case_visits"),
-    )
-    return look_up(members, cases, ["component"]).select(
-        "job_number", "case_id", "case_jobs", "case_visits"
+    members = look_up(jobs, components, ["family"])
+    cases = {
+        "case_id": F.min("job_number"),
+        "case_jobs": F.count("*"),
+        "case_visits": F.sum("visits"),
+    }
+    labelled = stage_if_large(members.withColumn("component", F.coalesce("component", "family")))
+    return with_group_totals(labelled, ["component"], "job_number", **cases).select(
+        "job_number", *cases
     )
 
 

@@ -86,6 +86,27 @@ def unpaid_shifts(shifts: DataFrame) -> DataFrame:
     )
 
 
+def shifts_paid_twice(shifts: DataFrame) -> DataFrame:
+    """The workers' days that are paid in the reports of more than one export.
+
+    Exports overlap and are sent again, and each is costed by itself. `excess_pay` is what paying
+    every report would add to paying only the one that pays most.
+    """
+    return (
+        shifts.dropna(subset=["engineer", "business_date"])
+        .withColumn("paying_export", F.when(F.col("total_pay") > 0, F.col("batch_id")))
+        .groupBy("engineer", "business_date")
+        .agg(
+            F.count("paying_export").alias("exports"),
+            F.min("paying_export").alias("first_batch_id"),
+            F.max("paying_export").alias("last_batch_id"),
+            sum_money("total_pay").alias("total_pay"),
+            to_penny(sum_money("total_pay") - F.max("total_pay")).alias("excess_pay"),
+        )
+        .where(F.col("exports") > 1)
+    )
+
+
 def pay_rise_cost(shifts: DataFrame, policy: PayPolicy = DEFAULT_POLICY) -> DataFrame:
     """What rate changes add to each worker's month: shifts with wages, repriced at base rates."""
     actual = shifts.withColumnsRenamed(

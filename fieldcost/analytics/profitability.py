@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldcost.functions.columns import or_zero, percent_of
-from fieldcost.functions.money import exact_difference, sum_money
+from fieldcost.functions.money import exact_difference, sum_money, to_penny
 from fieldcost.functions.times import HOUR
 from fieldcost.scale.joins import look_up
 from fieldcost.scale.staging import stage
@@ -110,6 +110,28 @@ def revenue_reconciliation(allocated: DataFrame) -> DataFrame:
     )
 
 
+def cost_reconciliation(visits: DataFrame) -> DataFrame:
+    """Per pay month, why the cost of the shifts differs from the cost spread over their visits.
+
+    `idle_cost` is that of shifts without time on site, which falls on no job. What is left of
+    the difference is `rounding`. `visits` carry their shifts' measures.
+    """
+    is_summary = F.col("row_id") == F.col("shift_id")
+    is_idle = is_summary & (F.col("on_site_hours") <= 0)
+    left_over = F.col("shift_cost") - F.col("job_cost") - F.col("idle_cost")
+    return (
+        visits.groupBy("pay_month")
+        .agg(
+            F.count_if(is_summary).alias("shifts"),
+            F.count_if(is_idle).alias("idle_shifts"),
+            sum_money(F.when(is_summary, F.col("total_cost"))).alias("shift_cost"),
+            sum_money("row_cost").alias("job_cost"),
+            sum_money(F.when(is_idle, F.col("total_cost"))).alias("idle_cost"),
+        )
+        .withColumn("rounding", to_penny(left_over))
+    )
+
+
 def recall_scorecard(ledger: DataFrame) -> DataFrame:
     """For each lead engineer: the jobs they led, the recalls blamed on them and their cost.
 

@@ -13,9 +13,9 @@ from fieldcost.operators.roster import with_standing
 from fieldcost.operators.timeline import on_site_seconds
 from fieldcost.operators.wages import with_paid_hours
 from fieldcost.scale.components import connected_components
+from fieldcost.scale.groups import with_group_totals
 from fieldcost.scale.intervals import overlaps_among
-from fieldcost.scale.joins import look_up
-from fieldcost.scale.staging import stage
+from fieldcost.scale.staging import stage, stage_if_large
 from fieldcost.settings import DEFAULT_POLICY, PayPolicy
 
 
@@ -196,7 +196,7 @@ def crew_networks(history: DataFrame) -> DataFrame:
         links.select(F.explode(F.array("a", "b")).alias("engineer")).groupBy("engineer").count()
     )
     components = connected_components(links).withColumnRenamed("node", "engineer")
-    members = stage(
+    members = stage_if_large(
         history.select("engineer")
         .dropna()
         .distinct()
@@ -208,11 +208,9 @@ def crew_networks(history: DataFrame) -> DataFrame:
             or_zero("count").alias("partners"),
         )
     )
-    networks = members.groupBy("component").agg(
-        F.min("engineer").alias("network"), F.count("*").alias("network_size")
-    )
-    return look_up(members, networks, ["component"]).select(
-        "engineer", "network", "network_size", "partners"
+    networks = {"network": F.min("engineer"), "network_size": F.count("*")}
+    return with_group_totals(members, ["component"], "engineer", **networks).select(
+        "engineer", *networks, "partners"
     )
 
 

@@ -20,7 +20,7 @@ from fieldcost.sources.files import write_files
 
 # A longer report continues in further files, so that a spreadsheet can open each of them and no
 # task has to write a huge report alone.
-PAGE_LINES = 1_000_000
+PAGE_LINES = 250_000
 _PAGE_SUFFIX = r"_page\d+(?=\.csv\z)"
 
 

@@ -29,7 +29,7 @@ def segment_sites(history: DataFrame, segments: int = 5, starts: int = 3) -> Dat
         )
     )
     count, profile = _standard_profile(sites)
-    if count == 0:
+    if profile is None:
         return sites.withColumn("segment", F.lit(0))
 
     profiled = sites.withColumn("features", profile)
@@ -46,11 +46,16 @@ def segment_sites(history: DataFrame, segments: int = 5, starts: int = 3) -> Dat
     return best.transform(profiled).drop("features")
 
 
-def _standard_profile(sites: DataFrame) -> tuple[int, Column]:
-    """The number of sites, and their four figures as a vector scaled to mean 0 and variance 1."""
+def _standard_profile(sites: DataFrame) -> tuple[int, Column | None]:
+    """The number of sites, and their four figures as a vector scaled to mean 0 and variance 1.
+
+    There is no vector if no two sites differ.
+    """
     figures = [F.log("visits"), F.col("mean_hours"), F.col("ppm_share"), F.col("recall_share")]
     moments = [F.struct(F.round(F.avg(x), 10), F.round(F.stddev_pop(x), 10)) for x in figures]
     count, *scales = sites.agg(F.count("*"), *moments).first()
+    if not any(spread for _, spread in scales):
+        return count, None
     scaled = [
         (x - mean) / spread if spread else F.lit(0.0) for x, (mean, spread) in zip(figures, scales)
     ]

@@ -14,8 +14,8 @@ from fieldcost.operators.cleaning import (
     type_visits,
 )
 from fieldcost.operators.parts import PART_LINE_COLUMNS, PART_TEXT, clean_part_lines
-from fieldcost.scale.groups import Groups, within_groups
-from fieldcost.scale.joins import first_per_key, last_per_key, look_up
+from fieldcost.scale.groups import Groups, with_group_totals, within_groups
+from fieldcost.scale.joins import first_per_key, last_per_key
 from fieldcost.scale.ordered import next_row, position, previous_row
 
 # Neither a visit nor a parts list has an id of its own. Nulls are equal in both keys.
@@ -126,14 +126,16 @@ def part_updates(lines: DataFrame) -> DataFrame:
     return clean_part_lines(lines).withColumns(text).select(*PART_LINE_COLUMNS, "received_at")
 
 
-def winning_files(updates: DataFrame) -> DataFrame:
-    """For each parts list, the `batch_id` of the file that sent it last."""
-    newest = F.max(F.struct(*_ARRIVAL_ORDER, "batch_id"))["batch_id"]
-    return updates.groupBy(*PARTS_LIST_KEY).agg(newest.alias("batch_id"))
+def mark_current_lists(updates: DataFrame) -> DataFrame:
+    """Add `is_current`: whether the line is from the file that sent its parts list last."""
+    newest_file = F.max_by("batch_id", F.struct(*_ARRIVAL_ORDER))
+    return (
+        with_group_totals(updates, PARTS_LIST_KEY, newest_file=newest_file)
+        .withColumn("is_current", F.col("batch_id") == F.col("newest_file"))
+        .drop("newest_file")
+    )
 
 
 def part_history(lines: DataFrame) -> DataFrame:
-    """The current part lines over all the raw lines: each list as its winning file has it."""
-    updates = part_updates(lines)
-    current = look_up(updates, winning_files(updates), [*PARTS_LIST_KEY, "batch_id"], "left_semi")
-    return current.select(*PART_LINE_COLUMNS)
+    """The current part lines over all the raw lines. A newer list replaces an older one whole."""
+    return mark_current_lists(part_updates(lines)).where("is_current").select(*PART_LINE_COLUMNS)

@@ -40,24 +40,23 @@ def timesheet(
     return roll_up_shifts(walk_timelines(history, policy), **totals)
 
 
-def costed_shifts(
+def history_costing(
     history: DataFrame,
     roster: DataFrame,
     rate_changes: DataFrame,
     policy: PayPolicy = DEFAULT_POLICY,
-) -> DataFrame:
-    """The firm's shifts with every measure, the workers' flags and their rates."""
-    visits = history.select(*_IDENTITY, *SHIFT_LEDGER_INPUTS)
-    return Costing(visits, roster, rate_changes, policy).shifts
+) -> Costing:
+    """The costing of the whole firm, without the visits' descriptions."""
+    return Costing(history.select(*_IDENTITY, *SHIFT_LEDGER_INPUTS), roster, rate_changes, policy)
 
 
-def costed_visits(
+def build_visit_ledger(
     history: DataFrame,
     roster: DataFrame,
     rate_changes: DataFrame,
     policy: PayPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
-    """The visit ledger: each visit's share of its job, its cost and profit, and recall blame."""
+    """Each visit with its descriptions, its share of its job, cost, profit and recall blame."""
     visits = history.select(*_IDENTITY, *VISIT_LEDGER_INPUTS)
     costed = Costing(visits, roster, rate_changes, policy).visits
     revenue = to_penny(or_zero("labour") + or_zero("material_sell"))

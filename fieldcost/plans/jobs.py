@@ -5,7 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from fieldcost.analytics import jobs, profitability
 from fieldcost.operators.costing import COSTING_COLUMNS, share_out_jobs
 from fieldcost.operators.history import KIND_OF_WORK
-from fieldcost.operators.ledgers import VISIT_LEDGER_INPUTS, costed_visits
+from fieldcost.operators.ledgers import (
+    SHIFT_LEDGER_INPUTS,
+    VISIT_LEDGER_INPUTS,
+    build_visit_ledger,
+    history_costing,
+)
 from fieldcost.plans.inputs import Inputs
 from fieldcost.settings import DEFAULT_POLICY, PayPolicy
 
@@ -47,6 +52,21 @@ def revenue_reconciliation(
     return profitability.revenue_reconciliation(allocated)
 
 
+def cost_reconciliation(
+    spark: SparkSession, data_dir: str, policy: PayPolicy = DEFAULT_POLICY
+) -> DataFrame:
+    """The cost of each pay month's shifts against the part of it that reaches a job."""
+    inputs = Inputs(spark, data_dir)
+    history = inputs.history_for_shifts(SHIFT_LEDGER_INPUTS)
+    costing = history_costing(history, inputs.roster, inputs.rate_changes, policy)
+    return profitability.cost_reconciliation(costing.visits)
+
+
+def first_time_fix_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each trade's call-outs that needed no return visit, month by month."""
+    return jobs.first_time_fix_rate(Inputs(spark, data_dir).history(*KIND_OF_WORK))
+
+
 def repeat_site_callouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of call-outs to one site for one trade, which point to faults never fixed."""
     history = Inputs(spark, data_dir).history("customer_name", "site_name", *KIND_OF_WORK)
@@ -70,4 +90,4 @@ def unusual_visit_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _ledger(inputs: Inputs, policy: PayPolicy) -> DataFrame:
     history = inputs.history_for_shifts(VISIT_LEDGER_INPUTS)
-    return costed_visits(history, inputs.roster, inputs.rate_changes, policy)
+    return build_visit_ledger(history, inputs.roster, inputs.rate_changes, policy)

@@ -9,7 +9,7 @@ from fieldcost.analytics import payroll
 from fieldcost.operators.ledgers import (
     SHIFT_LEDGER_INPUTS,
     TIMESHEET_INPUTS,
-    costed_shifts,
+    history_costing,
     timesheet,
 )
 from fieldcost.operators.roster import with_pay_terms
@@ -97,7 +97,7 @@ def payroll_audit_sample(
 
 def _costed_shifts(inputs: Inputs, policy: PayPolicy) -> DataFrame:
     history = inputs.history_for_shifts(SHIFT_LEDGER_INPUTS)
-    return costed_shifts(history, inputs.roster, inputs.rate_changes, policy)
+    return history_costing(history, inputs.roster, inputs.rate_changes, policy).shifts
 
 
 def _waged_shifts(inputs: Inputs, policy: PayPolicy) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fieldcost.analytics import payroll
 from fieldcost.notices import warn_about
 from fieldcost.operators import roster
 from fieldcost.operators.costing import COSTING_COLUMNS, Costing
@@ -93,12 +94,18 @@ def shift_wages(
     spark: SparkSession, data_dir: str, policy: PayPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Each shift's wages, and their cost to the employer."""
-    shifts = with_paid_hours(_shifts_with_terms(Inputs(spark, data_dir), policy), policy)
-    return with_wages(shifts, policy).select(
+    return _shifts_with_wages(Inputs(spark, data_dir), policy).select(
         *_SHIFT, "day_basic_wage", "day_overtime_wage", "total_pay", "wage_pension_ni"
     )
 
 
+def shifts_paid_twice(
+    spark: SparkSession, data_dir: str, policy: PayPolicy = DEFAULT_POLICY
+) -> DataFrame:
+    """Days for which the reports of several exports each pay the same worker."""
+    return payroll.shifts_paid_twice(_shifts_with_wages(Inputs(spark, data_dir), policy))
+
+
 def shift_overhead(
     spark: SparkSession, data_dir: str, policy: PayPolicy = DEFAULT_POLICY
 ) -> DataFrame:
@@ -145,6 +152,10 @@ def _shifts_with_terms(inputs: Inputs, policy: PayPolicy) -> DataFrame:
     return roster.with_pay_terms(_shifts(inputs.visits, policy), inputs.roster, inputs.rate_changes)
 
 
+def _shifts_with_wages(inputs: Inputs, policy: PayPolicy) -> DataFrame:
+    return with_wages(with_paid_hours(_shifts_with_terms(inputs, policy), policy), policy)
+
+
 def _costed_shifts(inputs: Inputs, policy: PayPolicy) -> DataFrame:
     visits = inputs.visits.select(*COSTING_COLUMNS)
     return Costing(visits, inputs.roster, inputs.rate_changes, policy).shifts

@@ -20,7 +20,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = stage(_distinct_links(links))
     merges: list[DataFrame] = []
     while not merges or not links.isEmpty():
-        merges.append(stage(_merge_targets(links, seed=len(merges))))
+        merges.append(_merge_targets(links, seed=len(merges)))
         links = stage(_distinct_links(_relabel(_relabel(links, "a", merges[-1]), "b", merges[-1])))
 
     components = merges.pop()

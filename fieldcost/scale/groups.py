@@ -58,18 +58,21 @@ def within_groups(
 
 
 def scan_in_order(
-    rows: DataFrame,
-    by: Sequence[str],
-    order: Sequence[ColumnOrName],
-    measure: DataFrame | None = None,
-    **values: Running,
+    rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], **values: Running
 ) -> DataFrame:
     """Add running values within the `by` groups. See `Groups.scan` and `within_groups`."""
     return within_groups(
-        rows, by, lambda part, groups: groups.scan(part, order, **values), order[-1], measure
+        rows, by, lambda part, groups: groups.scan(part, order, **values), order[-1]
     )
 
 
+def with_group_totals(
+    rows: DataFrame, by: Sequence[str], unique: ColumnOrName = "row_id", **totals: Column
+) -> DataFrame:
+    """Add aggregates over the `by` groups. See `Groups.totals` and `within_groups`."""
+    return within_groups(rows, by, lambda part, groups: groups.totals(part, [], **totals), unique)
+
+
 @dataclass(frozen=True)
 class _WholeGroups:
     """Plain windows. They sort by the hash first, which is quicker to compare than the keys."""

@@ -44,7 +44,9 @@ def stream_table(
     if not Folder(spark, path).exists():
         # The file source takes a folder or a pattern, so a lone file is named by a pattern.
         path = re.sub(r"t$", "[t]", path)
-    return conform(reader.option("maxFilesPerTrigger", files_per_batch).parquet(path), table)
+    # By default, a file more than a week older than the newest would be passed over.
+    reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return conform(reader.parquet(path), table)
 
 
 def conform(rows: DataFrame, table: str) -> DataFrame:

@@ -1,19 +1,16 @@
 """The stored visit and parts histories. Loads may come in any order, and any may be repeated."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fieldcost.functions.times import week_start
 from fieldcost.operators.history import (
-    PARTS_LIST_KEY,
     latest_updates,
+    mark_current_lists,
     part_updates,
     standing_visits,
     visit_updates,
-    winning_files,
 )
 from fieldcost.operators.parts import PART_LINE_COLUMNS
-from fieldcost.scale.joins import look_up
 from fieldcost.sources.stored import MergedTable, StoredTable, by_month
 
 
@@ -43,22 +40,13 @@ class PartHistory:
         # By the month in which the week starts, so that no week straddles two partitions.
         stored = StoredTable(spark, path, by_month(week_start("visit_start")))
         self.table = MergedTable(
-            stored, lambda lines: _mark_current(lines.drop("is_current").distinct())
+            stored, lambda lines: mark_current_lists(lines.drop("is_current").distinct())
         )
 
     def load(self, lines: DataFrame) -> list[str]:
         """Merge in raw part lines, and return the months that they touch."""
-        return self.table.merge(_mark_current(part_updates(lines)))
+        return self.table.merge(mark_current_lists(part_updates(lines)))
 
     def read(self, months: list[str] | None = None) -> DataFrame:
         """The current part lines, of all weeks or of those that start in some months."""
         return self.table.read(months).where("is_current").select(*PART_LINE_COLUMNS)
-
-
-def _mark_current(updates: DataFrame) -> DataFrame:
-    winners = winning_files(updates).withColumnRenamed("batch_id", "winner")
-    return (
-        look_up(updates, winners, PARTS_LIST_KEY)
-        .withColumn("is_current", F.col("batch_id") == F.col("winner"))
-        .drop("winner")
-    )

@@ -5,8 +5,8 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldcost.analytics.payroll import monthly_payroll
-from fieldcost.operators.ledgers import SHIFT_LEDGER_COLUMNS, costed_shifts
-from fieldcost.scale.staging import scratch_scope
+from fieldcost.operators.ledgers import SHIFT_LEDGER_COLUMNS, history_costing
+from fieldcost.scale.staging import scratch_scope, stage_if_large
 from fieldcost.settings import DEFAULT_POLICY, PayPolicy
 from fieldcost.sources.stored import StoredTable, by_label
 from fieldcost.stores.history import VisitHistory
@@ -35,7 +35,7 @@ class ShiftLedger:
         shift that ever worked on it, so a load's reach is not confined to its own weeks.
         """
         self._history.load(lines)
-        shifts = costed_shifts(self._history.read(), *self._terms)
+        shifts = history_costing(stage_if_large(self._history.read()), *self._terms).shifts
         self._shifts.replace(shifts.select(*SHIFT_LEDGER_COLUMNS))
 
     def read(self) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import hashlib
 import sys
+import uuid
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -37,29 +38,34 @@ class _DropFolder(DataSource):
 
 
 class _ListingReader(SimpleDataSourceStreamReader):
-    """An offset holds a digest of the listing being gone through, and the last name reached."""
+    """Goes through the listing in name order, a page at a time.
+
+    An offset describes its own page: the names beyond `after` up to `last`, either being null
+    for no limit, and a `digest` of the listing as it was at the first page. Its `id` makes it
+    differ from any earlier offset, so that every run goes through the folder at least once.
+    """
 
     def __init__(self, folder: str, page: int):
         self._folder = folder
         self._page = page
 
     def initialOffset(self) -> dict:
-        return {"batch": 0, "digest": None, "reached": None}
+        return {"digest": None, "last": None}
 
     def read(self, start: dict):
-        files = self._files_after(start["reached"])
-        digest = start["digest"]
-        if not start["reached"]:
+        after, digest = start["last"], start["digest"]
+        files = self._files_after(after)
+        if after is None:
             digest = hashlib.sha256(repr(files).encode()).hexdigest()
             if digest == start["digest"]:
                 return iter(()), start
-        reached = files[self._page - 1][0] if len(files) > self._page else None
-        end = {"batch": start["batch"] + 1, "digest": digest, "reached": reached}
+        last = files[self._page - 1][0] if len(files) > self._page else None
+        end = {"id": uuid.uuid4().hex, "digest": digest, "after": after, "last": last}
         return iter(files[: self._page]), end
 
     def readBetweenOffsets(self, start: dict, end: dict):
-        files = self._files_after(start["reached"])
-        return iter([file for file in files if not end["reached"] or file[0] <= end["reached"]])
+        files = self._files_after(end["after"])
+        return iter([file for file in files if end["last"] is None or file[0] <= end["last"]])
 
     def _files_after(self, name: str | None) -> list[tuple[str, int, int]]:
         files = SharedFolder(self._folder).files()

@@ -15,7 +15,7 @@ from fieldcost.models.visit_hours import predict_visit_hours
 from fieldcost.plans import estimates
 from fieldcost.plans.inputs import Inputs
 from fieldcost.plans.payroll import payroll_audit_sample
-from tests.builders import stated_result
+from tests.builders import stated_result, visit, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -227,3 +227,21 @@ def test_segments_are_compact_and_repeatable(spark, data_dir, visits):
     assert list(centres.index) == [0, 1, 2, 3, 4]
     assert (distances.argmin(axis=1) == sites.segment).mean() > 0.97
     assert distances[range(len(sites)), sites.segment].sum() < 0.45 * (profiles.values**2).sum()
+
+
+@pytest.mark.parametrize("lengths", [[], [1, 1], [1, 2, 1], [1, 2, 3, 4, 4]])
+def test_few_distinct_sites_get_a_segment_each(spark, tmp_path, lengths):
+    lines = [
+        visit(
+            "Ann",
+            "03/06/2025",
+            f"- 0:00 {hours}:00",
+            str(n),
+            customer_name="Acme",
+            site_name=str(n),
+        )
+        for n, hours in enumerate(lengths)
+    ]
+    sites = estimates.segment_sites(spark, write_tables(tmp_path, visit_rows=lines)).collect()
+    assert len(sites) == len(lengths)
+    assert len({site.segment for site in sites}) == len(set(lengths))
