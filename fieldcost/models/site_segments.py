@@ -38,7 +38,8 @@ def segment_sites(history: DataFrame, segments: int = 5, starts: int = 3) -> Dat
     arranged = profiled.repartition(tasks, *_SITE).sortWithinPartitions(*_SITE)
     training = arranged.select("features").persist()
     try:
-        kmeans = KMeans(k=segments, maxIter=50, tol=1e-2, predictionCol="segment")
+        # The default solver fails when there are fewer distinct profiles than segments.
+        kmeans = KMeans(k=segments, maxIter=50, tol=1e-2, solver="row", predictionCol="segment")
         fits = [kmeans.setSeed(seed).fit(training) for seed in range(starts)]
     finally:
         training.unpersist()

@@ -21,6 +21,7 @@ from fieldcost.scale.staging import scratch_folder, stage
 from fieldcost.settings import DEFAULT_POLICY, PayPolicy
 from fieldcost.sources.csv_exports import CsvScan, describe_csv_files, scan_csv_files
 from fieldcost.sources.files import unpack_files
+from fieldcost.sources.stored import StoredTable
 from fieldcost.sources.tables import read_table
 from fieldcost.streaming.inbox import InboxIngest
 
@@ -66,11 +67,16 @@ def check_export_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def partial_schema_report(
-    spark: SparkSession, data_dir: str, policy: PayPolicy = DEFAULT_POLICY
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    policy: PayPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
-    """The main figures of each visit file's report, as far as its columns allow."""
+    """Cost each visit file as far as its columns allow, and store why any could not be costed."""
     inputs, (scan, routed) = Inputs(spark, data_dir), _scan(spark, data_dir)
-    warn_about(failed_files(routed.where("kind = 'visits'")), "not costed")
+    failures = StoredTable(spark, out_dir or scratch_folder(spark, "not-costed"))
+    failures.replace(failed_files(routed.where("kind = 'visits'")))
+    warn_about(failures.read(), "not costed")
     report = visit_report_of_files(
         scan, visit_layouts(routed), inputs.roster, inputs.rate_changes, policy
     )

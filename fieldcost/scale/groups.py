@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fieldcost.functions.columns import ColumnOrName, as_column
@@ -51,7 +51,7 @@ def within_groups(
         return work(rows.repartition(*by), _WholeGroups(by)).drop(_HASH)
 
     if measure is not None:
-        rows = stage(rows)
+        rows = stage(rows, 3 * hot.rows_per_task)
     is_hot = F.col(_HASH).isin(*hot.hashes)
     ordinary = work(rows.where(~is_hot).repartition(*by), _WholeGroups(by))
     return ordinary.unionByName(work(rows.where(is_hot), _SplitGroups(by, hot))).drop(_HASH)
@@ -84,8 +84,7 @@ class _WholeGroups:
         return rows.withColumns({name: total.over(window) for name, total in totals.items()})
 
     def scan(self, rows: DataFrame, order: Sequence[ColumnOrName], **values: Running) -> DataFrame:
-        window = Window.partitionBy(_HASH, *self.by).orderBy(*order)
-        return rows.withColumns({name: v.across(v.value, window) for name, v in values.items()})
+        return _run(rows, values, Window.partitionBy(_HASH, *self.by).orderBy(*order))
 
 
 @dataclass(frozen=True)
@@ -96,54 +95,53 @@ class _SplitGroups:
     hot: HotGroups
 
     def totals(self, rows: DataFrame, per: Sequence[str], **totals: Column) -> DataFrame:
-        rows, keys = stage(rows), [*self.by, *per]
+        rows, keys = stage(rows, self.hot.rows_per_task), [*self.by, *per]
         summed = rows.groupBy(*keys).agg(*[total.alias(name) for name, total in totals.items()])
         return look_up(rows, summed, keys)
 
     def scan(self, rows: DataFrame, order: Sequence[ColumnOrName], **values: Running) -> DataFrame:
-        rank = F.struct(
-            *[as_column(key).alias(f"key_{n}") for n, key in enumerate([_HASH, *order])]
-        )
-        sliced = self._cut_into_slices(stage(rows), rank)
-        keys = ["_slice", *self.by]
-
-        summaries = sliced.groupBy(*keys).agg(
-            *[v.summary(v.value, rank).alias(n) for n, v in values.items()]
-        )
-        slices_in_order = Window.partitionBy(*self.by).orderBy("_slice")
-        carries = [v.across(F.col(n), slices_in_order).alias(n) for n, v in values.items()]
+        sort_keys = [as_column(key).alias(f"key_{n}") for n, key in enumerate([_HASH, *order])]
+        rank, keys = F.struct(*sort_keys), ["_slice", *self.by]
+        sliced = self._cut_into_slices(stage(rows, self.hot.rows_per_task), rank)
+        dealt = sliced.repartitionById(self.hot.tasks, "_slice")
+        within = _run(dealt, values, Window.partitionBy(*keys).orderBy(*order))
         # Slices and hot groups are both bounded by the number of tasks, and so is this table.
-        carried = F.broadcast(summaries.select(*keys, F.struct(*carries).alias("_carried")))
-
-        rows_in_order = Window.partitionBy(*keys).orderBy(*order)
-        within = sliced.withColumns(
-            {n: v.across(v.value, rows_in_order) for n, v in values.items()}
-        )
-        return (
-            look_up(within, carried, keys)
-            .withColumns(
-                {n: v.combine(F.col(n), F.col(f"_carried.{n}")) for n, v in values.items()}
-            )
-            .drop("_slice", "_carried")
-        )
+        carried = F.broadcast(self._carry_over(sliced, rank, values))
+        whole = {n: value.combine(F.col(n), F.col(f"_carried.{n}")) for n, value in values.items()}
+        return look_up(within, carried, keys).withColumns(whole).drop("_slice", "_carried")
 
     def _cut_into_slices(self, rows: DataFrame, rank: Column) -> DataFrame:
-        """Add `_slice`, which rises with `rank` and changes at fences drawn from a sample."""
+        """Add `_slice`: the number of fences at or before the row, found by binary search."""
         depth = (2 * self.hot.tasks).bit_length()
-        stride = max(1, self.hot.rows // (_SAMPLES_PER_SLICE << depth))
-        spaced = F.transform(
-            F.sequence(F.lit(1), F.lit((1 << depth) - 1)),
-            lambda n: F.get("sample", (n / (1 << depth) * F.array_size("sample")).cast("int")),
-        )
-        sample = rows.where(one_in(stride, rank)).agg(
-            F.sort_array(F.collect_list(rank)).alias("sample")
-        )
-        fences = stage(sample.select(spaced.alias("fences"))).scalar()
-
-        # A binary search for the number of fences at or before the row.
+        fences = self._fences(rows, rank, slices=1 << depth)
         rows = rows.withColumns({"_rank": rank, "_slice": F.lit(0)})
         for bit in reversed(range(depth)):
             further = F.col("_slice") + (1 << bit)
             is_past = F.get(fences, further - 1) <= F.col("_rank")
             rows = rows.withColumn("_slice", F.when(is_past, further).otherwise(F.col("_slice")))
         return rows.drop("_rank")
+
+    def _fences(self, rows: DataFrame, rank: Column, slices: int) -> Column:
+        """A sorted array of the ranks that cut the rows evenly, from a few samples per slice."""
+        stride = max(1, self.hot.rows // (_SAMPLES_PER_SLICE * slices))
+        sample = rows.where(one_in(stride, rank)).agg(F.sort_array(F.collect_list(rank)))
+        evenly_spaced = F.transform(
+            F.sequence(F.lit(1), F.lit(slices - 1)),
+            lambda fence: F.get("ranks", (fence / slices * F.array_size("ranks")).cast("int")),
+        )
+        return stage(sample.toDF("ranks").select(evenly_spaced.alias("fences"))).scalar()
+
+    def _carry_over(self, sliced: DataFrame, rank: Column, values: dict[str, Running]) -> DataFrame:
+        """For each slice of each group, what its other slices contribute to the running values."""
+        summaries = [value.summary(value.source, rank).alias(n) for n, value in values.items()]
+        in_order = Window.partitionBy(*self.by).orderBy("_slice")
+        carried = [value.across(F.col(n), in_order).alias(n) for n, value in values.items()]
+        return (
+            sliced.groupBy("_slice", *self.by)
+            .agg(*summaries)
+            .select("_slice", *self.by, F.struct(*carried).alias("_carried"))
+        )
+
+
+def _run(rows: DataFrame, values: dict[str, Running], window: WindowSpec) -> DataFrame:
+    return rows.withColumns({n: value.across(value.source, window) for n, value in values.items()})

@@ -11,13 +11,13 @@ from fieldcost.functions.columns import ColumnOrName, as_column, or_zero
 
 @dataclass(frozen=True)
 class Running:
-    """One calculation along the order.
+    """One calculation on the column `source` along the order.
 
     `across` is the window function. Where a group is cut into slices, it runs over the rows of
     each slice and again over the slices' `summary` values, and `combine` joins the two results.
     """
 
-    value: Column
+    source: Column
     across: Callable[[Column, WindowSpec], Column]
     summary: Callable[[Column, Column], Column]
     combine: Callable[[Column, Column], Column] = F.coalesce

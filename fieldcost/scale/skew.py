@@ -26,6 +26,11 @@ class HotGroups:
     rows: int
     tasks: int
 
+    @property
+    def rows_per_task(self) -> int:
+        """An even share of the hot rows."""
+        return self.rows // self.tasks + 1
+
 
 def find_hot_groups(rows: DataFrame, by: Sequence[str], unique: ColumnOrName) -> HotGroups | None:
     """The groups that each hold more than one task's fair share of the rows, if there are any.
@@ -41,11 +46,16 @@ def find_hot_groups(rows: DataFrame, by: Sequence[str], unique: ColumnOrName) ->
     least_rows = _setting(rows, HOT_ROWS)
     stride = max(1, least_rows // _SAMPLES_PER_HOT_GROUP)
 
-    sample = rows.where(one_in(stride, *by, unique)).select(group_hash(by).alias("hash"))
+    # Leaving parsed keys out of the draw lets it run before the parsing.
+    text_keys = [name for name, kind in rows.dtypes if name in by and kind == "string"]
+    sample = rows.where(one_in(stride, *text_keys, unique)).select(group_hash(by).alias("hash"))
     sizes = dict(sample.rollup("hash").count().orderBy(F.desc("count")).take(tasks + 1))
     fair_share = max(sizes.pop(None, 0) / tasks, least_rows / stride)
     hot = {key: size for key, size in sizes.items() if size > fair_share}
-    return HotGroups(tuple(hot), stride * sum(hot.values()), tasks) if hot else None
+    if not hot:
+        return None
+    hot_rows = stride * sum(hot.values())
+    return HotGroups(tuple(hot), hot_rows, min(tasks, 2 * hot_rows // least_rows))
 
 
 def group_hash(by: Sequence[str]) -> Column:

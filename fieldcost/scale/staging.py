@@ -16,14 +16,15 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, rows_per_file: int = 0) -> DataFrame:
     """Compute the rows once, into a Parquet table in shared scratch space, and read that.
 
     The copy survives the loss of any executor. Unlike a checkpoint, it lets each reader scan
-    only its own columns, and gives the optimizer a true size to choose joins by.
+    only its own columns, and gives the optimizer a true size to choose joins by. Readers are split
+    by bytes, so rows that may compress very well need a limit of `rows_per_file`.
     """
     path = f"{scratch_folder(rows.sparkSession, 'stage')}/rows"
-    rows.write.parquet(path)
+    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
