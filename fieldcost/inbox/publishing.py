@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldcost.inbox.reports import (
+    has,
     parts_layouts,
     parts_report_of_files,
-    shows,
     visit_layouts,
     visit_report_of_files,
 )
@@ -104,8 +104,8 @@ def _lines(
 def _join_cells(
     columns: tuple[ReportColumn, ...], cell: Callable[[ReportColumn], Column], extras: Column | None
 ) -> Column:
-    """One CSV record of the columns that the row's file shows, with its unknown columns."""
-    cells = [F.when(shows(columns, column.name), cell(column)) for column in columns]
+    """One CSV record of the columns that the row's report has, with its unknown columns."""
+    cells = [F.when(has(column.name), cell(column)) for column in columns]
     if extras is not None:
         cells.insert(len(VISIT_REPORT_MAIN), F.transform(extras, _csv_cell))
     # A record of one empty cell is written in quotes, or it would be skipped as an empty line.

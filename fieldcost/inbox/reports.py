@@ -1,63 +1,61 @@
 """The visit and parts reports of scanned files, each bound to its own header.
 
-Where a file's columns lie, and which steps its header allows, is worked out once per file and
-travels with its records as data. So one job costs all files, however many layouts they have.
+Where a file's columns lie, and which it lacks, is worked out once per file and travels with its
+records as data. So one job costs all files, however many layouts they have.
 """
 
-import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldcost.functions.columns import or_zero
 from fieldcost.functions.text import strip
 from fieldcost.inbox.routing import reportable_files
-from fieldcost.operators.layout import PARTS_REPORT, VISIT_REPORT, ReportColumn
-from fieldcost.operators.parts import TYPED_NAMES, build_parts_report
+from fieldcost.operators.cleaning import UNUSED_COLUMNS
+from fieldcost.operators.layout import VISIT_REPORT
+from fieldcost.operators.parts import PRICES, TYPED_NAMES, build_parts_report
 from fieldcost.operators.steps import Steps
 from fieldcost.operators.visit_report import build_visit_report
 from fieldcost.settings import DEFAULT_POLICY, PayPolicy
 from fieldcost.sources.csv_exports import CsvScan, cell_value
 from fieldcost.sources.schemas import PART_HEADERS, VISIT_HEADERS
 
+_MEASURES = [column for column in VISIT_REPORT if column.name not in VISIT_HEADERS]
+
 
 def visit_layouts(routed: DataFrame) -> DataFrame:
     """The visit files that get a report, with what their headers imply.
 
-    `places` holds each known column's place in the header, `shown` has a bit for each report
-    column that the file's report has, and `extra_places` are those of the unknown columns.
+    `places` holds each known column's place in the header, and `extra_places` those of the
+    unknown columns that pass through. One that has a measure's header gives way to the measure.
+    `absent` names the columns that the file lacks or that its report must leave out.
     """
-    has_shifts = F.col("verdict") == "accepted"
-    measures = [column for column in VISIT_REPORT if column.name not in VISIT_HEADERS]
-    standard = [column for column in measures if column.standard]
-    measures_shown = F.when(has_shifts, _bits(measures)).otherwise(_bits(standard))
-    all_headers, standard_headers = (F.lit([c.header for c in cs]) for cs in (measures, standard))
-    replaced = F.when(has_shifts, all_headers).otherwise(standard_headers)
+    no_shifts = F.col("verdict") == "no_shifts"
+    lacking = F.array_except(_lacking(list(VISIT_HEADERS)), F.lit(list(UNUSED_COLUMNS)))
+    needing_shifts = F.lit([column.name for column in _MEASURES if not column.standard])
+    absent = F.when(no_shifts, F.concat(lacking, needing_shifts)).otherwise(lacking)
+
+    def passes_through(place: Column) -> Column:
+        header = F.element_at("header", place)
+        is_standard = header.isin([column.header for column in _MEASURES if column.standard])
+        is_optional = header.isin([column.header for column in _MEASURES if not column.standard])
+        return ~is_standard & (no_shifts | ~is_optional)
+
     unknown = F.array_except(F.sequence(F.lit(1), F.array_size("header")), "places")
     return (
         reportable_files(routed, "visits")
-        .withColumns(
-            {
-                "places": _places(VISIT_HEADERS),
-                "shown": _shown(VISIT_REPORT, VISIT_HEADERS) + measures_shown,
-                "has_agreed_price": F.array_contains("header", VISIT_HEADERS["job_ref_1"]),
-            }
-        )
-        .withColumn(
-            "extra_places",
-            F.filter(unknown, lambda at: ~F.array_contains(replaced, F.element_at("header", at))),
-        )
+        .withColumn("places", _places(VISIT_HEADERS))
+        .withColumns({"absent": absent, "extra_places": F.filter(unknown, passes_through)})
     )
 
 
 def parts_layouts(routed: DataFrame) -> DataFrame:
     """Like `visit_layouts`, for parts files. Headers are trimmed, and unknown ones dropped."""
-    exported_as = {TYPED_NAMES.get(name, name): header for name, header in PART_HEADERS.items()}
     return (
         reportable_files(routed, "parts")
-        .withColumn("header", F.transform("header", lambda name: strip(name)))
-        .withColumns({"places": _places(PART_HEADERS), "shown": _shown(PARTS_REPORT, exported_as)})
+        .withColumn("header", F.transform("header", strip))
+        .withColumn("places", _places(PART_HEADERS))
+        .withColumn("absent", _lacking([TYPED_NAMES.get(name, name) for name in PART_HEADERS]))
     )
 
 
@@ -70,63 +68,41 @@ def visit_report_of_files(
 ) -> DataFrame:
     """Each file's visit report, skipping the steps whose columns it lacks.
 
-    Rows also carry their file's `shown`, and the cells of its unknown columns as `extras`.
+    Rows also carry their file's `absent`, and the cells of its unknown columns as `extras`.
     """
-    carry = ["shown", "has_agreed_price"]
-    records = scan.records(layouts, "modified_at", "places", "extra_places", *carry)
+    records = scan.records(layouts, "modified_at", "places", "extra_places", "absent")
     extras = F.transform("extra_places", lambda at: cell_value(F.try_element_at("cells", at)))
-    lines = records.select(*_bound_columns(VISIT_HEADERS), extras.alias("extras"), *carry)
-    has_total = shows(VISIT_REPORT, "total_sell")
-    has_shifts = shows(VISIT_REPORT, "pay_month")
+    lines = records.select(*_bound_columns(VISIT_HEADERS), extras.alias("extras"), "absent")
     steps = Steps(
-        ppm_fallback=has_total & F.col("has_agreed_price"),
-        labour=has_total & shows(VISIT_REPORT, "material_sell"),
-        sharing=has_total & has_shifts & shows(VISIT_REPORT, "job_number"),
-        shifts=has_shifts,
+        ppm_fallback=has("total_sell") & has("job_ref_1"),
+        labour=has("total_sell") & has("material_sell"),
+        sharing=has("total_sell") & has("job_number") & has("pay_month"),
+        shifts=has("pay_month"),
     )
-    return build_visit_report(lines, roster, rate_changes, policy, steps, [*carry, "extras"])
+    return build_visit_report(lines, roster, rate_changes, policy, steps, ["absent", "extras"])
 
 
 def parts_report_of_files(scan: CsvScan, layouts: DataFrame) -> DataFrame:
-    """Each file's parts report, with its `shown`. A price whose column is absent is null, not 0."""
-    records = scan.records(layouts, "modified_at", "places", "shown")
-    report = build_parts_report(records.select(*_bound_columns(PART_HEADERS), "shown"))
-    return report.withColumns(
-        {
-            name: F.when(shows(PARTS_REPORT, name), F.col(name))
-            for name in ("part_cost", "part_sell")
-        }
-    )
-
+    """Each file's parts report, with its `absent`. A price without a column is null, not 0."""
+    records = scan.records(layouts, "modified_at", "places", "absent")
+    report = build_parts_report(records.select(*_bound_columns(PART_HEADERS), "absent"))
+    return report.withColumns({name: F.when(has(name), F.col(name)) for name in PRICES})
 
-def shows(report: tuple[ReportColumn, ...], name: str) -> Column:
-    """Whether the row's `shown` includes the named column of that report."""
-    bit = [column.name for column in report].index(name)
-    return F.expr(f"getbit(shown, {bit}) = 1")
 
-
-def _shown(report: tuple[ReportColumn, ...], exported_as: Mapping[str, str]) -> Column:
-    """The bits of the exported report columns that are in the file's header."""
-    bit_of = {
-        exported_as[c.name]: 1 << bit for bit, c in enumerate(report) if c.name in exported_as
-    }
-    bits = F.from_json(F.lit(json.dumps(bit_of)), "map<string, bigint>")
-    return F.aggregate(
-        F.array_distinct("header"),
-        F.lit(0).cast("long"),
-        lambda total, name: total + or_zero(bits[name]),
-    )
+def has(name: str) -> Column:
+    """Whether the named column is not among the row's `absent` ones."""
+    return F.expr(f"NOT array_contains(absent, '{name}')")
 
 
-def _bits(columns: Iterable[ReportColumn]) -> int:
-    return sum(1 << VISIT_REPORT.index(column) for column in columns)
+def _places(headers: Mapping[str, str]) -> Column:
+    """Where each header first occurs, counting from 1; 0 if it does not."""
+    wanted = F.lit(list(headers.values()))
+    return F.transform(wanted, lambda name: F.array_position("header", name).cast("int"))
 
 
-def _places(headers: Mapping[str, str]) -> Column:
-    """Where each header first occurs, counting from 1; 0 if it is absent."""
-    return F.transform(
-        F.lit(list(headers.values())), lambda name: F.array_position("header", name).cast("int")
-    )
+def _lacking(names: list[str]) -> Column:
+    """Those of the names, which go with `places`, that have no place."""
+    return F.filter(F.lit(names), lambda _, index: F.get("places", index) == 0)
 
 
 def _bound_columns(headers: Mapping[str, str]) -> list[Column]:

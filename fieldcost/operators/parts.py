@@ -12,6 +12,7 @@ from fieldcost.scale.groups import scan_in_order
 from fieldcost.scale.ordered import total_before
 
 PART_TEXT = ("site", "part_number", "part_description", "engineer")
+PRICES = ("part_cost", "part_sell")
 PART_LINE_COLUMNS = (
     "row_id",
     "batch_id",
@@ -20,8 +21,7 @@ PART_LINE_COLUMNS = (
     "visit_end",
     *PART_TEXT,
     "quantity",
-    "part_cost",
-    "part_sell",
+    *PRICES,
 )
 PARTS_REPORT_COLUMNS = ("batch_id", "line_no", "row_id", "unit_no", *[c.name for c in PARTS_REPORT])
 # Exported columns that take a new name once they are typed.
@@ -32,7 +32,6 @@ TYPED_NAMES = {
     "unit_sell": "part_sell",
 }
 
-_PRICES = ("part_cost", "part_sell")
 _QUANTITY = r"\A[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\z"
 _UNITS_PER_LOT = 10_000
 
@@ -46,11 +45,11 @@ def clean_part_lines(lines: DataFrame) -> DataFrame:
     }
     return (
         with_columns_once(lines.withColumnsRenamed(TYPED_NAMES), parsed)
-        .withColumns({name: or_zero(parse_money(name)) for name in _PRICES})
+        .withColumns({name: or_zero(parse_money(name)) for name in PRICES})
         .withColumns(
             {
                 "quantity": _whole_quantity(F.col("quantity")),
-                **{name: round_money(name) for name in _PRICES},
+                **{name: round_money(name) for name in PRICES},
                 **{name: strip(name) for name in PART_TEXT},
             }
         )

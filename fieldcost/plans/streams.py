@@ -9,7 +9,7 @@ from fieldcost.analytics.payroll import report_totals
 from fieldcost.plans.inputs import Inputs
 from fieldcost.scale.staging import scratch_folder
 from fieldcost.settings import DEFAULT_POLICY, PayPolicy
-from fieldcost.sources.tables import stream_table
+from fieldcost.sources.tables import stream_lines
 from fieldcost.streaming.live_tables import (
     LiveCustomerActivity,
     LiveJobBoard,
@@ -30,7 +30,7 @@ def stream_visit_reports(
     inputs = Inputs(spark, data_dir)
     path = out_dir or scratch_folder(spark, "live-reports")
     reports = LiveVisitReports(spark, path, inputs.roster, inputs.rate_changes, policy)
-    reports.follow(stream_table(spark, data_dir, "visit_rows"))
+    reports.follow(stream_lines(spark, data_dir, "visit_rows"))
     return report_totals(reports.read())
 
 
@@ -42,7 +42,7 @@ def stream_shift_timesheet(
 ) -> DataFrame:
     """Keep a live timesheet as visits, corrections and cancellations come in."""
     timesheet = LiveTimesheet(spark, out_dir or scratch_folder(spark, "live-timesheet"), policy)
-    timesheet.follow(stream_table(spark, data_dir, "visit_rows"))
+    timesheet.follow(stream_lines(spark, data_dir, "visit_rows"))
     return timesheet.read()
 
 
@@ -51,21 +51,21 @@ def stream_customer_activity(
 ) -> DataFrame:
     """Count each customer's visits and recalls over seven-day periods, re-sent lines once."""
     activity = LiveCustomerActivity(spark, out_dir or scratch_folder(spark, "live-activity"))
-    activity.follow(stream_table(spark, data_dir, "visit_rows"))
+    activity.follow(stream_lines(spark, data_dir, "visit_rows"))
     return activity.read()
 
 
 def stream_job_status(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep a live board of each job's latest status and engineer."""
     board = LiveJobBoard(spark, out_dir or scratch_folder(spark, "live-board"))
-    board.follow(stream_table(spark, data_dir, "visit_rows"))
+    board.follow(stream_lines(spark, data_dir, "visit_rows"))
     return board.read()
 
 
 def stream_part_usage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep each part's weekly usage, taking back lines that a newer list replaces."""
     usage = LivePartUsage(spark, out_dir or scratch_folder(spark, "live-usage"))
-    usage.follow(stream_table(spark, data_dir, "part_lines"))
+    usage.follow(stream_lines(spark, data_dir, "part_lines"))
     return usage.read()
 
 
@@ -75,6 +75,6 @@ def stream_unmatched_parts(
     """List part lines for which no visit by that engineer on that job arrives within a day."""
     unmatched = LiveUnmatchedParts(spark, out_dir or scratch_folder(spark, "live-unmatched"))
     unmatched.follow(
-        stream_table(spark, data_dir, "part_lines"), stream_table(spark, data_dir, "visit_rows")
+        stream_lines(spark, data_dir, "part_lines"), stream_lines(spark, data_dir, "visit_rows")
     )
     return unmatched.read()

@@ -11,7 +11,7 @@ import sys
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
-from io import BufferedReader
+from io import BufferedReader, BytesIO, StringIO
 from itertools import groupby
 
 import pyarrow as pa
@@ -30,12 +30,12 @@ _CLOSED = re.compile(rb'(?:[^"]++|(?<![^,\n])"[^"]*+(?:""[^"]*+)*+"|(?<=[^,\n])"
 # The csv module would end a record at a lone CR, so one is hidden as a code that UTF-8 never holds.
 _LONE_CR = re.compile(r"\r(?!\n)")
 _HIDDEN_CR = chr(0xDC0D)
+# Spark cannot hold a longer string.
 _LONGEST_CELL = 2**31 - 1
 _RECORDS_PER_BATCH = 10_000
 # Errors that are the file's own. Any other fails the task, so that Spark tries it again.
 _PROBLEMS = {
     EOFError: "unclosed quote",
-    csv.Error: "unclosed quote",
     UnicodeDecodeError: "not UTF-8",
     FileNotFoundError: "gone before it could be read",
     PermissionError: "no permission to read",
@@ -108,8 +108,7 @@ def find_quote_states(blocks: Batches, location: str) -> Batches:
     for block in _rows(blocks):
         try:
             with folder.open(block["file_name"]) as stream:
-                end = _seek_line(stream, block["end"])
-                text = stream.read(end - _seek_line(stream, block["start"]))
+                text = _read_lines(stream, block["start"], block["end"])
         except (FileNotFoundError, PermissionError):
             # The failure is reported when the block's records are read.
             text = b""
@@ -205,28 +204,36 @@ def _seek_line(stream: BufferedReader, offset: int) -> int:
     return stream.tell()
 
 
-def _parse_block(stream: BufferedReader, start: int, end: int, in_quotes: bool) -> list[list[str]]:
+def _read_lines(stream: BufferedReader, start: int, end: int) -> bytes:
+    """The whole lines that start within the range of offsets."""
+    return stream.read(_seek_line(stream, end) - _seek_line(stream, start))
+
+
+def _rest_of_record(lines: Iterator[bytes]) -> bytes | None:
+    """From inside a quoted cell, take lines to the end of the record; None if it does not end."""
+    taken = bytearray()
+    for line in lines:
+        taken += line
+        if _CLOSED.fullmatch(b'"' + line):
+            return bytes(taken)
+        if len(taken) > _LONGEST_CELL:
+            break
+    return None
+
+
+def _parse_block(stream: BufferedReader, start: int, end: int, in_quotes: bool) -> list[tuple]:
     """Parse the records whose first line starts in the block; the last may run on beyond it."""
-    position = _seek_line(stream, start)
-    while in_quotes and position < end and (line := stream.readline()):
-        position += len(line)
-        in_quotes = not _CLOSED.fullmatch(b'"' + line)
-
-    def lines() -> Iterator[str]:
-        nonlocal position, hides_cr
-        for line in stream:
-            position += len(line)
-            text = line.decode()
-            if text.count("\r") > text.endswith("\r\n"):
-                text, hides_cr = _LONE_CR.sub(_HIDDEN_CR, text), True
-            yield text
-        raise EOFError
-
-    records, hides_cr = [], False
-    reader = csv.reader(lines())
-    while position < end:
-        if record := next(reader):
-            records.append(record)
-    if hides_cr:
-        return [[cell.replace(_HIDDEN_CR, "\r") for cell in record] for record in records]
-    return records
+    block = BytesIO(_read_lines(stream, start, end))
+    if in_quotes:
+        _rest_of_record(block)
+    content = block.read()
+    if not _CLOSED.fullmatch(content):
+        if (rest := _rest_of_record(stream)) is None:
+            raise EOFError
+        content += rest
+
+    text, lone_crs = _LONE_CR.subn(_HIDDEN_CR, content.decode())
+    records = filter(None, csv.reader(StringIO(text, newline="\n")))
+    if lone_crs:
+        records = ([cell.replace(_HIDDEN_CR, "\r") for cell in record] for record in records)
+    return list(map(tuple, records))

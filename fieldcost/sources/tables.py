@@ -1,7 +1,5 @@
 """The Parquet input tables, as batches or streams, checked against their schemas."""
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldcost.scale.skew import source_bytes
@@ -18,35 +16,25 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read a table of export lines, so that their text can be parsed on all cores.
-
-    A Parquet row group is read by one task, and parsing costs several times more than reading.
-    So the lines are dealt out again if, and only if, there are too few row groups to go round.
-    """
+    """Read a table of export lines, so that their text can be parsed on all cores."""
     lines = read_table(spark, data_dir, table)
-    cores = spark.sparkContext.defaultParallelism
-    if source_bytes(lines) > cores * _ROW_GROUP_BYTES:
-        return lines
-    files = lines.inputFiles()
-    if 2 * len(files) >= cores:
-        return lines
-    row_groups = [rows for file in files for rows in row_group_sizes(spark, file)]
-    tasks = min(cores, sum(row_groups) // _LEAST_LINES_PER_TASK)
-    return lines.repartition(tasks, "row_id") if tasks > 2 * len(row_groups) else lines
+    return _spread(lines, stored_as=lines)
 
 
-def stream_table(
+def stream_lines(
     spark: SparkSession, data_dir: str, table: str, files_per_batch: int = 10_000
 ) -> DataFrame:
-    """Read the same table as a stream, taking at most `files_per_batch` new files at a time."""
+    """Read the same lines as a stream, taking at most `files_per_batch` new files at a time."""
     path = _table_path(data_dir, table)
-    reader = spark.readStream.schema(spark.read.parquet(path).schema)
-    if not Folder(spark, path).exists():
-        # The file source takes a folder or a pattern, so a lone file is named by a pattern.
-        path = re.sub(r"t$", "[t]", path)
+    stored = spark.read.parquet(path)
     # By default, a file more than a week older than the newest would be passed over.
-    reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    return conform(reader.parquet(path), table)
+    reader = spark.readStream.schema(stored.schema).options(
+        maxFilesPerTrigger=files_per_batch, maxFileAge="36500d"
+    )
+    if Folder(spark, path).exists():
+        return conform(reader.parquet(path), table)
+    # The file source takes a folder or a pattern, so a lone file is named by a pattern.
+    return _spread(conform(reader.parquet(f"{path[:-1]}[{path[-1]}]"), table), stored)
 
 
 def conform(rows: DataFrame, table: str) -> DataFrame:
@@ -58,5 +46,22 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
     return rows.selectExpr(*[f"CAST({name} AS {kind}) AS {name}" for name, kind in columns.items()])
 
 
+def _spread(lines: DataFrame, stored_as: DataFrame) -> DataFrame:
+    """Deal the lines out again if, and only if, their files have too few row groups for the cores.
+
+    A Parquet row group is read by one task, and parsing costs several times more than reading.
+    """
+    spark = lines.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if source_bytes(stored_as) > cores * _ROW_GROUP_BYTES:
+        return lines
+    files = stored_as.inputFiles()
+    if 2 * len(files) >= cores:
+        return lines
+    row_groups = [rows for file in files for rows in row_group_sizes(spark, file)]
+    tasks = min(cores, sum(row_groups) // _LEAST_LINES_PER_TASK)
+    return lines.repartition(tasks, "row_id") if tasks > 2 * len(row_groups) else lines
+
+
 def _table_path(data_dir: str, table: str) -> str:
     return f"{data_dir.rstrip('/')}/{table}.parquet"
