@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldcost.functions.columns import or_zero, percent_of, with_columns_once
+from fieldcost.functions.columns import or_zero, percent_of
 from fieldcost.functions.money import pence, sum_money, to_penny
 from fieldcost.functions.pay_periods import pay_month
 from fieldcost.functions.times import sum_hours, wall_clock
@@ -13,6 +13,7 @@ from fieldcost.operators.costing import COSTING_COLUMNS, Costing, cost_shifts
 from fieldcost.operators.history import visit_history
 from fieldcost.operators.ledgers import SHIFT_LEDGER_INPUTS
 from fieldcost.operators.wages import with_wages
+from fieldcost.scale.codegen import with_columns_once
 from fieldcost.scale.groups import Groups, within_groups
 from fieldcost.scale.ordered import position
 from fieldcost.scale.staging import stage_if_large

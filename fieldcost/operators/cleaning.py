@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldcost.functions.columns import or_false, with_columns_once
+from fieldcost.functions.columns import or_false
 from fieldcost.functions.money import parse_money
 from fieldcost.functions.text import is_label, strip_to_null
 from fieldcost.functions.times import parse_time
+from fieldcost.scale.codegen import with_columns_once
 
 VISIT_TEXT = (
     "job_number",

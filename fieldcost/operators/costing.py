@@ -21,6 +21,7 @@ from fieldcost.operators.shifts import roll_up_shifts, with_shift_totals
 from fieldcost.operators.steps import Steps
 from fieldcost.operators.timeline import TIMELINE_COLUMNS, walk_timelines
 from fieldcost.operators.wages import with_paid_hours, with_wages
+from fieldcost.scale.codegen import compiled_apart
 from fieldcost.scale.groups import Groups, within_groups
 from fieldcost.settings import DEFAULT_POLICY, PayPolicy
 
@@ -49,11 +50,14 @@ def share_out_jobs(
 def cost_shifts(shifts: DataFrame, policy: PayPolicy = DEFAULT_POLICY) -> DataFrame:
     """Add hours, wages, overhead, profit and bonus to shifts with turnover and pay terms."""
     return (
-        shifts.transform(with_paid_hours, policy)
+        compiled_apart(shifts)
+        .transform(with_paid_hours, policy)
         .transform(with_wages, policy)
+        .transform(compiled_apart)
         .transform(with_overhead, policy)
         .transform(with_profit)
         .transform(with_bonus, policy)
+        .transform(compiled_apart)
     )
 
 

@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldcost.functions.columns import at_least, nulls_last, or_zero, with_columns_once
+from fieldcost.functions.columns import at_least, nulls_last, or_zero
 from fieldcost.functions.money import parse_money, round_money
 from fieldcost.functions.text import strip
 from fieldcost.functions.times import parse_time
 from fieldcost.operators.layout import PARTS_REPORT
+from fieldcost.scale.codegen import with_columns_once
 from fieldcost.scale.groups import scan_in_order
 from fieldcost.scale.ordered import total_before
 
