@@ -1,12 +1,13 @@
-"""Patterns in the work itself: repeat call-outs, whole cases and unusual visits."""
+"""Patterns in the work itself: repeat call-outs, unpriced jobs, whole cases, unusual visits."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldcost.functions.columns import or_false
-from fieldcost.functions.times import DAY, month_label, seconds_between
+from fieldcost.functions.columns import at_least, or_false, or_zero
+from fieldcost.functions.times import DAY, HOUR, month_label, seconds_between
 from fieldcost.operators.history import KIND_OF_WORK, first_visits, timed_visits
 from fieldcost.operators.recalls import job_family
+from fieldcost.operators.timeline import on_site_seconds
 from fieldcost.scale.components import connected_components
 from fieldcost.scale.groups import Groups, with_group_totals, within_groups
 from fieldcost.scale.joins import look_up
@@ -83,6 +84,30 @@ def first_time_fix_rate(history: DataFrame) -> DataFrame:
     )
 
 
+def unpriced_jobs(history: DataFrame) -> DataFrame:
+    """Chargeable jobs that took time on site, but that no visit gives a price to invoice.
+
+    Recalls and office visits are never charged. `material_cost` is what the parts cost the firm.
+    """
+    is_planned = F.col("job_type").eqNullSafe("PPM")
+    is_priced = (or_zero("total_sell") != 0) | (is_planned & (or_zero("job_ref_1") != 0))
+    return (
+        history.dropna(subset="job_number")
+        .where(~or_false(F.col("job_type").isin("RECALL", "OFFICE VISIT")))
+        .groupBy("job_number")
+        .agg(
+            F.min("customer_name").alias("customer_name"),
+            F.count("*").alias("visits"),
+            (F.sum(at_least(on_site_seconds(), 0)) / HOUR).alias("on_site_hours"),
+            F.max(or_zero("material_cost")).alias("material_cost"),
+            F.max("time_off_site").alias("last_off_site"),
+            F.bool_or(is_priced).alias("is_priced"),
+        )
+        .where(~F.col("is_priced") & (F.col("on_site_hours") > 0))
+        .drop("is_priced")
+    )
+
+
 def linked_job_cases(history: DataFrame) -> DataFrame:
     """Each job's case: all jobs reachable through shared families, quotes and customer orders.
 

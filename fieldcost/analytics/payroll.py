@@ -9,9 +9,7 @@ from fieldcost.functions.columns import or_zero, percent_of
 from fieldcost.functions.money import pence, sum_money, to_penny
 from fieldcost.functions.pay_periods import pay_month
 from fieldcost.functions.times import sum_hours, wall_clock
-from fieldcost.operators.costing import COSTING_COLUMNS, Costing, cost_shifts
-from fieldcost.operators.history import visit_history
-from fieldcost.operators.ledgers import SHIFT_LEDGER_INPUTS
+from fieldcost.operators.costing import cost_shifts
 from fieldcost.operators.wages import with_wages
 from fieldcost.scale.codegen import with_columns_once
 from fieldcost.scale.groups import Groups, within_groups
@@ -37,32 +35,27 @@ def monthly_payroll(shifts: DataFrame) -> DataFrame:
     )
 
 
-def restatements(
-    lines: DataFrame,
-    roster: DataFrame,
-    rate_changes: DataFrame,
-    paid_at: datetime,
-    policy: PayPolicy = DEFAULT_POLICY,
-) -> DataFrame:
-    """Back pay and clawbacks, from lines received since `paid_at`, in the months closed by then.
+def restatements(paid: DataFrame, final: DataFrame, paid_at: datetime) -> DataFrame:
+    """Back pay and clawbacks in the pay months that had closed by `paid_at`.
 
-    The history as it was then and as it is now are costed side by side, as two exports.
+    `paid` is the shift ledger as it stood then, and `final` the ledger as it is now.
     """
-    sides = {"paid": lines.where(F.col("received_at") < wall_clock(paid_at)), "final": lines}
-    paid, final = (
-        visit_history(received, *SHIFT_LEDGER_INPUTS).withColumn("batch_id", F.lit(side))
-        for side, received in sides.items()
-    )
-    visits = stage_if_large(paid.unionByName(final).select(*COSTING_COLUMNS))
     closed = F.col("pay_month") < pay_month(wall_clock(paid_at))
-    gross = F.col("total_pay") + F.col("bonus")
+
+    def gross_pay(shifts: DataFrame, side: str) -> DataFrame:
+        gross = (F.col("total_pay") + F.col("bonus")).alias(side)
+        return shifts.select("engineer", "pay_month", gross)
+
     return (
-        Costing(visits, roster, rate_changes, policy)
-        .shifts.where(F.col("engineer").isNotNull() & closed)
+        gross_pay(paid, "paid")
+        .unionByName(gross_pay(final, "final"), allowMissingColumns=True)
+        .where(F.col("engineer").isNotNull() & closed)
         .groupBy("engineer", "pay_month")
         .agg(
-            *[F.count_if(F.col("batch_id") == side).alias(f"{side}_shifts") for side in sides],
-            *[sum_money(F.when(F.col("batch_id") == s, gross)).alias(f"{s}_gross") for s in sides],
+            F.count("paid").alias("paid_shifts"),
+            F.count("final").alias("final_shifts"),
+            sum_money("paid").alias("paid_gross"),
+            sum_money("final").alias("final_gross"),
         )
         .where(F.col("final_gross") != F.col("paid_gross"))
         .withColumn("adjustment", to_penny(F.col("final_gross") - F.col("paid_gross")))

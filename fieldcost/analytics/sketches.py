@@ -1,6 +1,6 @@
 """Estimates from small, mergeable summaries, where exact answers would need a large shuffle."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldcost.functions.pay_periods import pay_month
@@ -57,7 +57,7 @@ def reach_estimates(summaries: DataFrame) -> DataFrame:
         .groupBy("pay_month")
         .agg(
             F.sum("total_lines").alias("total_lines"),
-            *[F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in _REACH],
+            *[_steady_estimate(F.hll_union_agg(name)).alias(name) for name in _REACH],
         )
     )
 
@@ -75,3 +75,12 @@ def frequent_parts(lines: DataFrame, least_share: float = 0.0045) -> DataFrame:
         .select(F.inline("top").alias("part_number", "estimated_lines"), "total_lines")
         .where(F.col("estimated_lines") >= least_share * F.col("total_lines"))
     )
+
+
+def _steady_estimate(sketch: Column) -> Column:
+    """The sketch's count, which depends only on the values in it.
+
+    A sketch prefers an estimate that it kept up as values arrived, and that varies with their
+    order. A union with itself makes it go by its registers instead.
+    """
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))

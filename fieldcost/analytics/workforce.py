@@ -79,11 +79,11 @@ def short_rests(shifts: DataFrame, policy: PayPolicy = DEFAULT_POLICY) -> DataFr
 
 
 def time_utilisation(
-    history: DataFrame, roster: DataFrame, policy: PayPolicy = DEFAULT_POLICY
+    updates: DataFrame, roster: DataFrame, policy: PayPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Each worker's paid hours per pay month against time on site, travelling and driving home."""
     travel = F.sum(at_least(seconds_between("job_travel", "time_on_site"), 0))
-    shifts = timesheet(history.dropna(subset="engineer"), policy, travel_seconds=travel)
+    shifts = timesheet(updates.dropna(subset="engineer"), policy, travel_seconds=travel)
     on_site = F.sum("shift_on_site_seconds")
     home_drive = F.sum(at_least(seconds_between("last_off_site", "shift_end"), 0))
     paid = F.sum(F.col("basic_seconds") + F.col("overtime_seconds") + F.col("drive_seconds"))

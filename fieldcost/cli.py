@@ -45,6 +45,7 @@ def _parser() -> argparse.ArgumentParser:
         "--state-dir", required=True, help="where the journal and checkpoint are kept"
     )
     drain.add_argument("--data-dir", required=True, help="holds workers and rate_changes")
+    drain.add_argument("--load-into", metavar="DATA_DIR", help="also fill the raw tables there")
     drain.add_argument("--archive", help="where published exports go (default: INBOX/retired)")
     drain.add_argument("--time-zone", default="UTC", help="for the files' modification times")
     drain.add_argument("--every", metavar="INTERVAL", help="keep watching, e.g. '5 minutes'")
@@ -93,6 +94,7 @@ def _drain(spark: SparkSession, options: argparse.Namespace) -> None:
         options.policy,
         options.archive,
         options.time_zone,
+        load_into=options.load_into,
     )
     if options.every:
         ingest.start(options.every).awaitTermination()

@@ -16,11 +16,9 @@ from fieldcost.operators.layout import PARTS_REPORT, VISIT_REPORT, VISIT_REPORT_
 from fieldcost.scale.joins import look_up
 from fieldcost.settings import DEFAULT_POLICY, PayPolicy
 from fieldcost.sources.csv_exports import CsvScan, describe_csv_files
+from fieldcost.sources.csv_reports import PAGE_LINES
 from fieldcost.sources.files import write_files
 
-# A longer report continues in further files, so that a spreadsheet can open each of them and no
-# task has to write a huge report alone.
-PAGE_LINES = 250_000
 _PAGE_SUFFIX = r"_page\d+(?=\.csv\z)"
 
 

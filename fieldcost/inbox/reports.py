@@ -9,6 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldcost.functions.columns import ColumnOrName, as_column
 from fieldcost.functions.text import strip
 from fieldcost.inbox.routing import reportable_files
 from fieldcost.operators.cleaning import UNUSED_COLUMNS
@@ -72,7 +73,7 @@ def visit_report_of_files(
     """
     records = scan.records(layouts, "modified_at", "places", "extra_places", "absent")
     extras = F.transform("extra_places", lambda at: cell_value(F.try_element_at("cells", at)))
-    lines = records.select(*_bound_columns(VISIT_HEADERS), extras.alias("extras"), "absent")
+    lines = records.select(*bound_columns(VISIT_HEADERS), extras.alias("extras"), "absent")
     steps = Steps(
         ppm_fallback=has("total_sell") & has("job_ref_1"),
         labour=has("total_sell") & has("material_sell"),
@@ -85,10 +86,27 @@ def visit_report_of_files(
 def parts_report_of_files(scan: CsvScan, layouts: DataFrame) -> DataFrame:
     """Each file's parts report, with its `absent`. A price without a column is null, not 0."""
     records = scan.records(layouts, "modified_at", "places", "absent")
-    report = build_parts_report(records.select(*_bound_columns(PART_HEADERS), "absent"))
+    report = build_parts_report(records.select(*bound_columns(PART_HEADERS), "absent"))
     return report.withColumns({name: F.when(has(name), F.col(name)) for name in PRICES})
 
 
+def bound_columns(
+    headers: Mapping[str, str],
+    row_id: ColumnOrName = "record_no",
+    batch_id: ColumnOrName = "file_name",
+) -> list[Column]:
+    """A record as a row of the raw table that has these headers."""
+    return [
+        as_column(row_id).alias("row_id"),
+        as_column(batch_id).alias("batch_id"),
+        F.col("modified_at").alias("received_at"),
+        *[
+            cell_value(F.expr(f"get(cells, places[{index}] - 1)")).alias(name)
+            for index, name in enumerate(headers)
+        ],
+    ]
+
+
 def has(name: str) -> Column:
     """Whether the named column is not among the row's `absent` ones."""
     return F.expr(f"NOT array_contains(absent, '{name}')")
@@ -103,16 +121,3 @@ def _places(headers: Mapping[str, str]) -> Column:
 def _lacking(names: list[str]) -> Column:
     """Those of the names, which go with `places`, that have no place."""
     return F.filter(F.lit(names), lambda _, index: F.get("places", index) == 0)
-
-
-def _bound_columns(headers: Mapping[str, str]) -> list[Column]:
-    """A record as a row of the raw table that has these headers."""
-    return [
-        F.col("record_no").alias("row_id"),
-        F.col("file_name").alias("batch_id"),
-        F.col("modified_at").alias("received_at"),
-        *[
-            cell_value(F.expr(f"get(cells, places[{index}] - 1)")).alias(name)
-            for index, name in enumerate(headers)
-        ],
-    ]

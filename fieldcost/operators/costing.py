@@ -1,7 +1,8 @@
 """The costing steps in their proper order, from cleaned visits to costed shifts and visits."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -22,31 +23,13 @@ from fieldcost.operators.steps import Steps
 from fieldcost.operators.timeline import TIMELINE_COLUMNS, walk_timelines
 from fieldcost.operators.wages import with_paid_hours, with_wages
 from fieldcost.scale.codegen import compiled_apart
-from fieldcost.scale.groups import Groups, within_groups
+from fieldcost.scale.groups import Grouping, Groups, Work, with_one_shuffle, within_groups
 from fieldcost.settings import DEFAULT_POLICY, PayPolicy
 
 # What costing reads of a cleaned visit. Other columns ride along, so drop the unwanted ones first.
 COSTING_COLUMNS = (*TIMELINE_COLUMNS, "job_number", *VISIT_AMOUNTS)
 
 
-def share_out_jobs(
-    cleaned: DataFrame,
-    roster: DataFrame,
-    policy: PayPolicy = DEFAULT_POLICY,
-    steps: Steps | None = None,
-    number_by_file: bool = False,
-) -> DataFrame:
-    """Date and price cleaned visits, give each its share of its job, and blame the recalls."""
-
-    def settle(visits: DataFrame, families: Groups) -> DataFrame:
-        return allocate_job_value(with_recall_blame(visits, families), families, steps)
-
-    timeline = walk_timelines(cleaned, policy, steps, number_by_file)
-    priced = price_visits(with_assisting(timeline, roster), steps)
-    by_family = per_export(cleaned, "family")
-    return within_groups(with_family(priced), by_family, settle, measure=with_family(cleaned))
-
-
 def cost_shifts(shifts: DataFrame, policy: PayPolicy = DEFAULT_POLICY) -> DataFrame:
     """Add hours, wages, overhead, profit and bonus to shifts with turnover and pay terms."""
     return (
@@ -65,33 +48,62 @@ def cost_shifts(shifts: DataFrame, policy: PayPolicy = DEFAULT_POLICY) -> DataFr
 class Costing:
     """The costing of cleaned visits. Visits with different `batch_id`s never affect each other.
 
-    The visits are shuffled three times: by engineer, by job family, and by shift.
+    The visits are grouped three times: by engineer, by job family, and by shift. For an export
+    that fits a task, one shuffle serves all three.
     """
 
     cleaned: DataFrame
     roster: DataFrame
-    rate_changes: DataFrame
     policy: PayPolicy = DEFAULT_POLICY
     steps: Steps | None = None
     number_by_file: bool = False
 
-    @cached_property
-    def shifts(self) -> DataFrame:
+    def shares(self) -> DataFrame:
+        """One row per visit, dated and priced, with its share of its job."""
+        return self._by_export(partial(self._settle_jobs, settle=self._share_out))
+
+    def recalls(self) -> DataFrame:
+        """One row per visit, with its place in its job family and the blame if it is a recall."""
+        return self._by_export(partial(self._settle_jobs, settle=with_recall_blame))
+
+    def shifts(self, rate_changes: DataFrame) -> DataFrame:
         """One row per shift, with every shift measure and the worker's role."""
-        return self._cost(roll_up_shifts(self._shared_out, **turnover_totals()))
 
-    @cached_property
-    def visits(self) -> DataFrame:
+        def roll_up(visits: DataFrame, grouping: Grouping) -> DataFrame:
+            settled = self._settle_jobs(visits, grouping, self._share_out)
+            return roll_up_shifts(settled, **turnover_totals())
+
+        return self._cost(self._by_export(roll_up), rate_changes)
+
+    def visits(self, rate_changes: DataFrame, blame_recalls: bool = True) -> DataFrame:
         """One row per visit, with its share of the job, its profit and its shift's measures."""
-        in_shifts = with_shift_totals(self._shared_out, self.cleaned, **turnover_totals())
-        return with_visit_profit(self._cost(in_shifts))
 
-    @cached_property
-    def _shared_out(self) -> DataFrame:
-        return share_out_jobs(
-            self.cleaned, self.roster, self.policy, self.steps, self.number_by_file
-        )
+        def settle(visits: DataFrame, families: Groups) -> DataFrame:
+            blamed = with_recall_blame(visits, families) if blame_recalls else visits
+            return self._share_out(blamed, families)
+
+        def total_up(visits: DataFrame, grouping: Grouping) -> DataFrame:
+            settled = self._settle_jobs(visits, grouping, settle)
+            return with_shift_totals(settled, visits, grouping, **turnover_totals())
+
+        return with_visit_profit(self._cost(self._by_export(total_up), rate_changes))
+
+    def _by_export(self, work: Callable[[DataFrame, Grouping], DataFrame]) -> DataFrame:
+        if export := per_export(self.cleaned):
+            return with_one_shuffle(self.cleaned, export, work)
+        return work(self.cleaned, within_groups)
+
+    def _settle_jobs(self, visits: DataFrame, grouping: Grouping, settle: Work) -> DataFrame:
+        """Date the visits and tell leads from assistants, then `settle` each job family."""
+        dated = with_family(with_assisting(self._timelines(visits, grouping), self.roster))
+        return grouping(dated, per_export(visits, "family"), settle, measure=with_family(visits))
+
+    def _timelines(self, visits: DataFrame, grouping: Grouping) -> DataFrame:
+        return walk_timelines(visits, self.policy, self.steps, self.number_by_file, grouping)
+
+    def _share_out(self, visits: DataFrame, families: Groups) -> DataFrame:
+        return allocate_job_value(price_visits(visits, self.steps), families, self.steps)
 
-    def _cost(self, shifts: DataFrame) -> DataFrame:
-        on_terms = with_pay_terms(shifts, self.roster, self.rate_changes)
+    def _cost(self, shifts: DataFrame, rate_changes: DataFrame) -> DataFrame:
+        on_terms = with_pay_terms(shifts, self.roster, rate_changes)
         return cost_shifts(with_roles(on_terms), self.policy)

@@ -1,5 +1,7 @@
 """Merging overlapping, late and corrected exports into one current history."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,13 +39,12 @@ TRACKED_COLUMNS = (
 LONGEST_PLAUSIBLE_SECONDS = 16 * HOUR
 
 _ARRIVAL_ORDER = ("received_at", "row_id")
-_LABELS = ("job_type", "job_category")
 
 
 def visit_updates(lines: DataFrame) -> DataFrame:
     """Raw lines as updates to visits: typed, with tidy text, cancellations in, bookings out."""
     text = {name: strip_to_null(name) for name in VISIT_TEXT if name != "engineer"}
-    text.update({name: F.upper(text[name]) for name in _LABELS})
+    text.update({name: F.upper(text[name]) for name in KIND_OF_WORK})
     return (
         type_visits(lines)
         .where(~is_future())
@@ -68,9 +69,12 @@ def visit_history(lines: DataFrame, *columns: str) -> DataFrame:
     Naming the `columns` wanted besides a visit's key and `row_id` keeps the rest unread.
     """
     updates = visit_updates(lines)
-    if columns:
-        updates = updates.select(*dict.fromkeys([*_ARRIVAL_ORDER, *VISIT_KEY, "status", *columns]))
-    return standing_visits(latest_updates(updates))
+    return standing_visits(latest_updates(narrowed(updates, columns) if columns else updates))
+
+
+def narrowed(updates: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The updates with only the named columns, and those that it takes to merge them."""
+    return updates.select(*dict.fromkeys([*_ARRIVAL_ORDER, *VISIT_KEY, "status", *columns]))
 
 
 def timed_visits(history: DataFrame) -> DataFrame:

@@ -1,24 +1,24 @@
 """Firm-wide ledgers: the merged history costed as if it were one export.
 
-The history has no `batch_id`, so its timelines, shifts and jobs reach across the files.
+These functions start from `updates`, as `history.visit_updates` gives them or as they are stored,
+and merge them on the way. Updates have no `batch_id`, so timelines, shifts and jobs reach across
+the files.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 
 from fieldcost.functions.columns import or_zero
 from fieldcost.functions.money import to_penny
 from fieldcost.operators.cleaning import VISIT_AMOUNTS, VISIT_TIMES
 from fieldcost.operators.costing import Costing
+from fieldcost.operators.history import latest_updates, narrowed, standing_visits
 from fieldcost.operators.shifts import roll_up_shifts
 from fieldcost.operators.timeline import walk_timelines
+from fieldcost.scale.groups import Grouping, with_one_shuffle
 from fieldcost.settings import DEFAULT_POLICY, PayPolicy
 
-_IDENTITY = ("row_id", "job_number", "engineer")
-# What each result reads of the history besides those.
-TIMESHEET_INPUTS = ("job_type", *VISIT_TIMES)
-SHIFT_LEDGER_INPUTS = (*TIMESHEET_INPUTS, *VISIT_AMOUNTS)
-VISIT_LEDGER_INPUTS = (*SHIFT_LEDGER_INPUTS, "job_category", "customer_name", "site_name")
-
 SHIFT_LEDGER_COLUMNS = """
     shift_id engineer business_date pay_month role shift_type regime visits
     shift_start last_off_site shift_end
@@ -32,32 +32,54 @@ VISIT_LEDGER_COLUMNS = """
     material_cost material_sell labour revenue row_cost profit_per_job engineer_recall
 """.split()
 
+# What each result reads of an update besides its key.
+_TIMESHEET_INPUTS = ("job_type", *VISIT_TIMES)
+_SHIFT_LEDGER_INPUTS = (*_TIMESHEET_INPUTS, *VISIT_AMOUNTS)
+_VISIT_LEDGER_INPUTS = (*_SHIFT_LEDGER_INPUTS, "job_category", "customer_name", "site_name")
+
 
 def timesheet(
-    history: DataFrame, policy: PayPolicy = DEFAULT_POLICY, **totals: Column
+    updates: DataFrame, policy: PayPolicy = DEFAULT_POLICY, **totals: Column
 ) -> DataFrame:
     """The firm's shifts with their times only, which needs no roster and no job totals."""
-    return roll_up_shifts(walk_timelines(history, policy), **totals)
+    return roll_up_shifts(_merged_timelines(narrowed(updates, _TIMESHEET_INPUTS), policy), **totals)
 
 
-def history_costing(
-    history: DataFrame,
-    roster: DataFrame,
-    rate_changes: DataFrame,
-    policy: PayPolicy = DEFAULT_POLICY,
+def firm_costing(
+    updates: DataFrame, roster: DataFrame, policy: PayPolicy = DEFAULT_POLICY
 ) -> Costing:
     """The costing of the whole firm, without the visits' descriptions."""
-    return Costing(history.select(*_IDENTITY, *SHIFT_LEDGER_INPUTS), roster, rate_changes, policy)
+    return _MergingCosting(narrowed(updates, _SHIFT_LEDGER_INPUTS), roster, policy)
 
 
 def build_visit_ledger(
-    history: DataFrame,
+    updates: DataFrame,
     roster: DataFrame,
     rate_changes: DataFrame,
     policy: PayPolicy = DEFAULT_POLICY,
+    blame_recalls: bool = True,
 ) -> DataFrame:
-    """Each visit with its descriptions, its share of its job, cost, profit and recall blame."""
-    visits = history.select(*_IDENTITY, *VISIT_LEDGER_INPUTS)
-    costed = Costing(visits, roster, rate_changes, policy).visits
+    """Each visit with its descriptions, its share of its job, its cost and its profit.
+
+    Without `blame_recalls`, `engineer_recall` is left out and job families need no ordering.
+    """
+    costing = _MergingCosting(narrowed(updates, _VISIT_LEDGER_INPUTS), roster, policy)
     revenue = to_penny(or_zero("labour") + or_zero("material_sell"))
-    return costed.withColumn("revenue", revenue).select(*VISIT_LEDGER_COLUMNS)
+    columns = [name for name in VISIT_LEDGER_COLUMNS if blame_recalls or name != "engineer_recall"]
+    visits = costing.visits(rate_changes, blame_recalls)
+    return visits.withColumn("revenue", revenue).select(*columns)
+
+
+class _MergingCosting(Costing):
+    def _timelines(self, visits: DataFrame, grouping: Grouping) -> DataFrame:
+        return _merged_timelines(visits, self.policy)
+
+
+def _merged_timelines(updates: DataFrame, policy: PayPolicy) -> DataFrame:
+    """The engineer is part of a visit's key, so merging and walking need only one shuffle."""
+
+    def merge_and_walk(rows: DataFrame, grouping: Grouping) -> DataFrame:
+        history = standing_visits(latest_updates(rows)).drop("received_at", "status")
+        return walk_timelines(history, policy, grouping=partial(grouping, measure=rows))
+
+    return with_one_shuffle(updates, ["engineer"], merge_and_walk)

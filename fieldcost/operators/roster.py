@@ -46,6 +46,34 @@ def repeated_names(roster: DataFrame) -> DataFrame:
     return roster.where(F.col("entries") > 1).select("worker", "entries")
 
 
+def roster_conflicts(roster: DataFrame, rate_changes: DataFrame) -> DataFrame:
+    """One row per worker and `conflict`: entries that costing settles by precedence, in silence."""
+    rates = F.struct(*[_finite(rate).alias(rate) for rate in _RATES])
+    changes = (
+        _named(rate_changes)
+        .groupBy("worker", "effective_on")
+        .agg((F.min(rates) != F.max(rates)).alias("disagree"))
+        .groupBy("worker")
+        .agg(F.bool_or("disagree").alias("changes_disagree"))
+    )
+    subcontractor, special = F.col("is_subcontractor"), F.col("is_special_overhead")
+    paid_by_the_hour = ~(subcontractor | special | F.col("is_management"))
+    on_employee_terms = F.col("is_ten_hour") | F.col("is_on_site_pay") | F.col("is_management")
+    conflicts = {
+        "entered_twice": F.col("entries") > 1,
+        "no_base_rate": paid_by_the_hour & (or_zero("weekday_rate") <= 0),
+        "promoted_but_never_assistant": F.isnotnull("promoted_on") & ~F.col("is_assistant"),
+        "subcontractor_on_employee_terms": subcontractor & on_employee_terms,
+        "special_and_zero_overhead": special & F.col("is_zero_overhead"),
+        "change_for_unlisted_name": F.isnull("entries"),
+        "changes_disagree": F.col("changes_disagree"),
+    }
+    found = F.array_compact(F.array(*[F.when(holds, name) for name, holds in conflicts.items()]))
+    return roster.join(changes, "worker", "full").select(
+        "worker", F.explode(found).alias("conflict")
+    )
+
+
 def rate_periods(roster: DataFrame, rate_changes: DataFrame) -> DataFrame:
     """Each worker's unbroken run of rates, from `valid_from` up to but excluding `valid_to`.
 

@@ -8,7 +8,7 @@ from fieldcost.functions.pay_periods import pay_month
 from fieldcost.functions.text import is_label
 from fieldcost.functions.times import HOUR, rounded_hours, seconds_between
 from fieldcost.operators.cleaning import per_export
-from fieldcost.scale.groups import Groups, within_groups
+from fieldcost.scale.groups import Grouping, Groups, within_groups
 
 
 def roll_up_shifts(timeline: DataFrame, **totals: Column) -> DataFrame:
@@ -23,7 +23,10 @@ def roll_up_shifts(timeline: DataFrame, **totals: Column) -> DataFrame:
 
 
 def with_shift_totals(
-    timeline: DataFrame, measure: DataFrame | None = None, **totals: Column
+    timeline: DataFrame,
+    measure: DataFrame | None = None,
+    grouping: Grouping = within_groups,
+    **totals: Column,
 ) -> DataFrame:
     """Give each visit the columns that `roll_up_shifts` gives its shift.
 
@@ -34,7 +37,7 @@ def with_shift_totals(
         return timelines.totals(visits, ["business_date"], **_shift_totals(), **totals)
 
     by_engineer = per_export(timeline, "engineer")
-    return _with_hours(within_groups(timeline, by_engineer, total_up, measure=measure))
+    return _with_hours(grouping(timeline, by_engineer, total_up, measure=measure))
 
 
 def _shift_totals() -> dict[str, Column]:

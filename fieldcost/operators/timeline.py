@@ -7,7 +7,7 @@ from fieldcost.functions.columns import nulls_last, or_zero
 from fieldcost.functions.times import seconds_between, to_seconds
 from fieldcost.operators.cleaning import VISIT_TIMES, per_export
 from fieldcost.operators.steps import Steps
-from fieldcost.scale.groups import scan_in_order
+from fieldcost.scale.groups import Grouping, Groups, within_groups
 from fieldcost.scale.ordered import next_row, position, previous_row
 from fieldcost.settings import DEFAULT_POLICY, PayPolicy
 
@@ -20,6 +20,7 @@ def walk_timelines(
     policy: PayPolicy = DEFAULT_POLICY,
     steps: Steps | None = None,
     number_by_file: bool = False,
+    grouping: Grouping = within_groups,
 ) -> DataFrame:
     """Fill `home_time`, and add `business_date` and `on_site_seconds`, file by file.
 
@@ -31,18 +32,21 @@ def walk_timelines(
     so with `number_by_file` the same sort numbers the whole report.
     """
     steps = steps or Steps()
-    along = {
-        "_before": previous_row("engineer", "time_off_site"),
-        "_after": next_row("engineer", "job_travel"),
-        "line_no": position(),
-    }
     if number_by_file:
-        order = [*nulls_last("engineer", "job_travel"), "row_id"]
-        walked = scan_in_order(visits, ["batch_id"], order, **along)
+        timeline, order = ["batch_id"], nulls_last("engineer", "job_travel")
     else:
-        order = [*nulls_last("job_travel"), "row_id"]
-        walked = scan_in_order(visits, per_export(visits, "engineer"), order, **along)
+        timeline, order = per_export(visits, "engineer"), nulls_last("job_travel")
 
+    def walk(rows: DataFrame, timelines: Groups) -> DataFrame:
+        return timelines.scan(
+            rows,
+            [*order, "row_id"],
+            _before=previous_row("engineer", "time_off_site"),
+            _after=next_row("engineer", "job_travel"),
+            line_no=position(),
+        )
+
+    walked = grouping(visits, timeline, walk)
     engineer, rest = F.col("engineer"), to_seconds(policy.rest_hours)
     rests_after = (F.col("_after.engineer") == engineer) & (
         seconds_between("time_off_site", "_after.job_travel") > rest

@@ -38,7 +38,7 @@ def build_visit_report(
     cleaned = clean_visits(lines).select(
         "row_id", "batch_id", *VISIT_TEXT, *VISIT_TIMES, *VISIT_AMOUNTS, *carry
     )
-    costing = Costing(cleaned, roster, rate_changes, policy, steps, number_by_file=True)
+    costing = Costing(cleaned, roster, policy, steps, number_by_file=True)
     shown_if = {
         Scope.SHIFT_VISITS: steps.shifts,
         Scope.SHIFT_SUMMARY: steps.shifts & (F.col("row_id") == F.col("shift_id")),
@@ -49,4 +49,4 @@ def build_visit_report(
         else c.name
         for c in VISIT_REPORT
     ]
-    return costing.visits.select("batch_id", "line_no", "row_id", *columns, *carry)
+    return costing.visits(rate_changes).select("batch_id", "line_no", "row_id", *columns, *carry)

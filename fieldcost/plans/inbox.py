@@ -5,6 +5,7 @@ To work on a real drop folder, use `fieldcost.streaming.inbox.InboxIngest`.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fieldcost.inbox.loading import ExportLoader
 from fieldcost.inbox.publishing import paginate, report_lines
 from fieldcost.inbox.reports import (
     parts_layouts,
@@ -53,6 +54,12 @@ def ingest_inbox(
     )
 
 
+def load_exports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Add the accepted files' lines to the raw tables, each once, and list the ids they got."""
+    loader = ExportLoader(spark, out_dir or scratch_folder(spark, "tables"))
+    return loader.load(*_scan(spark, data_dir))
+
+
 def scan_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell of every readable export, as text, bound to its own file's header."""
     scan, routed = _scan(spark, data_dir)

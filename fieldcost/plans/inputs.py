@@ -1,34 +1,41 @@
 """The inputs that jobs start from."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fieldcost.functions.times import wall_clock
 from fieldcost.operators.cleaning import clean_visits
-from fieldcost.operators.history import part_history, visit_history
+from fieldcost.operators.costing import COSTING_COLUMNS, Costing
+from fieldcost.operators.history import part_history, visit_history, visit_updates
+from fieldcost.operators.ledgers import firm_costing
 from fieldcost.operators.roster import load_roster
-from fieldcost.scale.staging import stage_if_large
+from fieldcost.settings import PayPolicy
 from fieldcost.sources.tables import read_lines, read_table
 
 
 @dataclass(frozen=True)
 class Inputs:
-    """The tables in `data_dir`, and their cleaned forms. A table is opened only if it is used."""
+    """The tables in `data_dir`, and their cleaned forms. A table is opened only if it is used.
+
+    With `received_before`, the exports are taken as they stood at that time.
+    """
 
     spark: SparkSession
     data_dir: str
+    received_before: datetime | None = None
 
     @cached_property
     def visit_lines(self) -> DataFrame:
         """The raw lines of the visit exports."""
-        return read_lines(self.spark, self.data_dir, "visit_rows")
+        return self._lines("visit_rows")
 
     @cached_property
     def part_lines(self) -> DataFrame:
         """The raw lines of the parts exports."""
-        return read_lines(self.spark, self.data_dir, "part_lines")
+        return self._lines("part_lines")
 
     @cached_property
     def roster(self) -> DataFrame:
@@ -45,6 +52,11 @@ class Inputs:
         """The cleaned visits of each export."""
         return clean_visits(self.visit_lines)
 
+    @cached_property
+    def updates(self) -> DataFrame:
+        """The lines of all visit exports, as updates to the firm's visits."""
+        return visit_updates(self.visit_lines)
+
     @cached_property
     def parts(self) -> DataFrame:
         """The current part lines over all exports."""
@@ -54,6 +66,16 @@ class Inputs:
         """The current visits over all exports, with their keys and the named columns."""
         return visit_history(self.visit_lines, *columns)
 
-    def history_for_shifts(self, columns: Sequence[str]) -> DataFrame:
-        """The same, computed once, since forming shifts reads a large history more than once."""
-        return stage_if_large(self.history(*columns).drop("received_at", "status"))
+    def export_costing(self, policy: PayPolicy) -> Costing:
+        """The costing of each export by itself."""
+        return Costing(self.visits.select(*COSTING_COLUMNS), self.roster, policy)
+
+    def firm_costing(self, policy: PayPolicy) -> Costing:
+        """The costing of the current visits over all exports."""
+        return firm_costing(self.updates, self.roster, policy)
+
+    def _lines(self, table: str) -> DataFrame:
+        lines = read_lines(self.spark, self.data_dir, table)
+        if self.received_before is None:
+            return lines
+        return lines.where(lines.received_at < wall_clock(self.received_before))

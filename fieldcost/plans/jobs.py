@@ -3,14 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldcost.analytics import jobs, profitability
-from fieldcost.operators.costing import COSTING_COLUMNS, share_out_jobs
+from fieldcost.operators.cleaning import VISIT_AMOUNTS
 from fieldcost.operators.history import KIND_OF_WORK
-from fieldcost.operators.ledgers import (
-    SHIFT_LEDGER_INPUTS,
-    VISIT_LEDGER_INPUTS,
-    build_visit_ledger,
-    history_costing,
-)
+from fieldcost.operators.ledgers import build_visit_ledger
 from fieldcost.plans.inputs import Inputs
 from fieldcost.settings import DEFAULT_POLICY, PayPolicy
 
@@ -40,16 +35,16 @@ def recall_scorecard(
     spark: SparkSession, data_dir: str, policy: PayPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """How often each lead engineer's work is recalled, and what that costs."""
-    return profitability.recall_scorecard(_ledger(Inputs(spark, data_dir), policy))
+    ledger = _ledger(Inputs(spark, data_dir), policy, blame_recalls=True)
+    return profitability.recall_scorecard(ledger)
 
 
 def revenue_reconciliation(
     spark: SparkSession, data_dir: str, policy: PayPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Each job's shared-out revenue against its price, export by export."""
-    inputs = Inputs(spark, data_dir)
-    allocated = share_out_jobs(inputs.visits.select(*COSTING_COLUMNS), inputs.roster, policy)
-    return profitability.revenue_reconciliation(allocated)
+    shares = Inputs(spark, data_dir).export_costing(policy).shares()
+    return profitability.revenue_reconciliation(shares)
 
 
 def cost_reconciliation(
@@ -57,9 +52,8 @@ def cost_reconciliation(
 ) -> DataFrame:
     """The cost of each pay month's shifts against the part of it that reaches a job."""
     inputs = Inputs(spark, data_dir)
-    history = inputs.history_for_shifts(SHIFT_LEDGER_INPUTS)
-    costing = history_costing(history, inputs.roster, inputs.rate_changes, policy)
-    return profitability.cost_reconciliation(costing.visits)
+    visits = inputs.firm_costing(policy).visits(inputs.rate_changes, blame_recalls=False)
+    return profitability.cost_reconciliation(visits)
 
 
 def first_time_fix_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,6 +61,12 @@ def first_time_fix_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.first_time_fix_rate(Inputs(spark, data_dir).history(*KIND_OF_WORK))
 
 
+def unpriced_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chargeable jobs that were worked on but have no price, and so would never be invoiced."""
+    columns = ("job_type", "customer_name", "time_off_site", *VISIT_AMOUNTS)
+    return jobs.unpriced_jobs(Inputs(spark, data_dir).history(*columns))
+
+
 def repeat_site_callouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of call-outs to one site for one trade, which point to faults never fixed."""
     history = Inputs(spark, data_dir).history("customer_name", "site_name", *KIND_OF_WORK)
@@ -88,6 +88,7 @@ def unusual_visit_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _ledger(inputs: Inputs, policy: PayPolicy) -> DataFrame:
-    history = inputs.history_for_shifts(VISIT_LEDGER_INPUTS)
-    return build_visit_ledger(history, inputs.roster, inputs.rate_changes, policy)
+def _ledger(inputs: Inputs, policy: PayPolicy, blame_recalls: bool = False) -> DataFrame:
+    return build_visit_ledger(
+        inputs.updates, inputs.roster, inputs.rate_changes, policy, blame_recalls
+    )

@@ -6,12 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldcost.analytics import payroll
-from fieldcost.operators.ledgers import (
-    SHIFT_LEDGER_INPUTS,
-    TIMESHEET_INPUTS,
-    history_costing,
-    timesheet,
-)
+from fieldcost.operators.ledgers import timesheet
 from fieldcost.operators.roster import with_pay_terms
 from fieldcost.operators.wages import with_paid_hours, with_wages
 from fieldcost.plans.inputs import Inputs
@@ -49,10 +44,8 @@ def payroll_restatements(
     paid_at: datetime = LAST_PAY_RUN,
 ) -> DataFrame:
     """Back pay and clawbacks that late and corrected visits cause in months already paid."""
-    inputs = Inputs(spark, data_dir)
-    return payroll.restatements(
-        inputs.visit_lines, inputs.roster, inputs.rate_changes, paid_at, policy
-    )
+    paid = _costed_shifts(Inputs(spark, data_dir, received_before=paid_at), policy)
+    return payroll.restatements(paid, _costed_shifts(Inputs(spark, data_dir), policy), paid_at)
 
 
 def unpaid_shifts(
@@ -96,12 +89,11 @@ def payroll_audit_sample(
 
 
 def _costed_shifts(inputs: Inputs, policy: PayPolicy) -> DataFrame:
-    history = inputs.history_for_shifts(SHIFT_LEDGER_INPUTS)
-    return history_costing(history, inputs.roster, inputs.rate_changes, policy).shifts
+    return inputs.firm_costing(policy).shifts(inputs.rate_changes)
 
 
 def _waged_shifts(inputs: Inputs, policy: PayPolicy) -> DataFrame:
     """Wages do not depend on revenue, so jobs need not be shared out for them."""
-    shifts = timesheet(inputs.history_for_shifts(TIMESHEET_INPUTS), policy)
+    shifts = timesheet(inputs.updates, policy)
     on_terms = with_pay_terms(shifts, inputs.roster, inputs.rate_changes)
     return with_wages(with_paid_hours(on_terms, policy), policy)

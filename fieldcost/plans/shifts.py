@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from fieldcost.analytics import payroll
 from fieldcost.notices import warn_about
 from fieldcost.operators import roster
-from fieldcost.operators.costing import COSTING_COLUMNS, Costing
 from fieldcost.operators.pay_calendar import build_pay_calendar
 from fieldcost.operators.profit import with_overhead
 from fieldcost.operators.shifts import roll_up_shifts
@@ -157,5 +156,4 @@ def _shifts_with_wages(inputs: Inputs, policy: PayPolicy) -> DataFrame:
 
 
 def _costed_shifts(inputs: Inputs, policy: PayPolicy) -> DataFrame:
-    visits = inputs.visits.select(*COSTING_COLUMNS)
-    return Costing(visits, inputs.roster, inputs.rate_changes, policy).shifts
+    return inputs.export_costing(policy).shifts(inputs.rate_changes)

@@ -5,15 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from fieldcost.operators import pricing
 from fieldcost.operators.allocation import SHARED_AMOUNTS
 from fieldcost.operators.cleaning import VISIT_AMOUNTS, VISIT_TEXT, VISIT_TIMES
-from fieldcost.operators.costing import COSTING_COLUMNS, Costing, share_out_jobs
+from fieldcost.operators.costing import Costing
 from fieldcost.operators.layout import VISIT_REPORT
-from fieldcost.operators.recalls import with_family, with_recall_blame
-from fieldcost.operators.roster import with_assisting, with_roles, with_standing
+from fieldcost.operators.roster import with_roles, with_standing
 from fieldcost.operators.shifts import with_shift_totals
 from fieldcost.operators.timeline import TIMELINE_COLUMNS, walk_timelines
 from fieldcost.operators.visit_report import build_visit_report
 from fieldcost.plans.inputs import Inputs
-from fieldcost.scale.groups import within_groups
 from fieldcost.scale.staging import scratch_folder, stage
 from fieldcost.settings import DEFAULT_POLICY, PayPolicy
 from fieldcost.sources.csv_reports import write_reports
@@ -82,10 +80,8 @@ def allocate_job_value(
     spark: SparkSession, data_dir: str, policy: PayPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Split each job's revenue and materials among its visits by time on site."""
-    inputs = Inputs(spark, data_dir)
-    return share_out_jobs(inputs.visits.select(*COSTING_COLUMNS), inputs.roster, policy).select(
-        *_VISIT, "job_number", "engineer", "share", *SHARED_AMOUNTS
-    )
+    shares = Inputs(spark, data_dir).export_costing(policy).shares()
+    return shares.select(*_VISIT, "job_number", "engineer", "share", *SHARED_AMOUNTS)
 
 
 def attribute_recalls(
@@ -93,11 +89,8 @@ def attribute_recalls(
 ) -> DataFrame:
     """Order each job family, and blame every recall on the lead who came before it."""
     inputs = Inputs(spark, data_dir)
-    visits = with_family(inputs.visits).select(*TIMELINE_COLUMNS, "family", "family_seq")
-    dated = with_assisting(walk_timelines(visits, policy), inputs.roster)
-    return within_groups(dated, ["family", "batch_id"], with_recall_blame, measure=visits).select(
-        *_VISIT, "engineer", "family", "family_seq", "engineer_recall"
-    )
+    costing = Costing(inputs.visits.select(*TIMELINE_COLUMNS, "job_number"), inputs.roster, policy)
+    return costing.recalls().select(*_VISIT, "engineer", "family", "family_seq", "engineer_recall")
 
 
 def visit_profit(
@@ -105,10 +98,8 @@ def visit_profit(
 ) -> DataFrame:
     """Spread each shift's cost over its visits, and give each visit its profit."""
     inputs = Inputs(spark, data_dir)
-    costing = Costing(
-        inputs.visits.select(*COSTING_COLUMNS), inputs.roster, inputs.rate_changes, policy
-    )
-    return costing.visits.select(
+    visits = inputs.export_costing(policy).visits(inputs.rate_changes, blame_recalls=False)
+    return visits.select(
         *_VISIT,
         "shift_id",
         "row_cost",

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldcost.analytics import workforce
-from fieldcost.operators.ledgers import TIMESHEET_INPUTS, timesheet
+from fieldcost.operators.ledgers import timesheet
 from fieldcost.plans.inputs import Inputs
 from fieldcost.settings import DEFAULT_POLICY, PayPolicy
 
@@ -12,16 +12,14 @@ def rolling_weekly_hours(
     spark: SparkSession, data_dir: str, policy: PayPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Each worker's weekly hours and four-week average, to spot sustained overwork."""
-    history = Inputs(spark, data_dir).history_for_shifts(TIMESHEET_INPUTS)
-    return workforce.rolling_weekly_hours(timesheet(history, policy))
+    return workforce.rolling_weekly_hours(timesheet(Inputs(spark, data_dir).updates, policy))
 
 
 def short_rests(
     spark: SparkSession, data_dir: str, policy: PayPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Shifts begun too soon after the worker's previous one."""
-    history = Inputs(spark, data_dir).history_for_shifts(TIMESHEET_INPUTS)
-    return workforce.short_rests(timesheet(history, policy), policy)
+    return workforce.short_rests(timesheet(Inputs(spark, data_dir).updates, policy), policy)
 
 
 def time_utilisation(
@@ -29,9 +27,7 @@ def time_utilisation(
 ) -> DataFrame:
     """Each worker's paid hours against time on site, travelling and driving home."""
     inputs = Inputs(spark, data_dir)
-    return workforce.time_utilisation(
-        inputs.history_for_shifts(TIMESHEET_INPUTS), inputs.roster, policy
-    )
+    return workforce.time_utilisation(inputs.updates, inputs.roster, policy)
 
 
 def forward_bookings(

@@ -1,21 +1,31 @@
 """Connected components by repeated contraction."""
 
-from pyspark.sql import Column, DataFrame
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldcost.scale.joins import look_up
 from fieldcost.scale.staging import stage
 
+# Tasks carry `_offer_hubs` with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Label the nodes of the undirected links (`a`, `b`) as (`node`, `component`).
 
     A component is labelled with one of its nodes. Nodes linked only to themselves are left out.
 
-    In each pass, every node merges into the neighbour, or itself, with the least hash. Fresh
-    hashes shrink any graph by a steady factor per pass, even a long chain, so passes are few
-    and each is cheaper than the last. Finished components drop out. See Bögeholz, Brand and
-    Todor, "In-database connected component analysis" (2020).
+    In each pass, every node merges into the node with the least hash that it can reach within
+    one batch of links, which includes all its neighbours. Fresh hashes shrink any graph by a
+    steady factor per pass, even a long chain, so passes are few and each is cheaper than the
+    last. Finished components drop out. See Bögeholz, Brand and Todor, "In-database connected
+    component analysis" (2020).
     """
     links = stage(_distinct_links(links))
     merges: list[DataFrame] = []
@@ -35,13 +45,39 @@ def _distinct_links(links: DataFrame) -> DataFrame:
 
 
 def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
-    def ticket(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node"))
-
-    offers = links.select(
-        F.explode(F.array("a", "b")).alias("node"), F.least(ticket("a"), ticket("b")).alias("best")
+    node_type = links.schema["a"].dataType.simpleString()
+    hashes = {f"{end}_hash": F.xxhash64(F.lit(seed), end) for end in ("a", "b")}
+    return stage(
+        links.withColumns(hashes)
+        .mapInArrow(_offer_hubs, f"node {node_type}, hub {node_type}, hash bigint")
+        .groupBy("node")
+        .agg(F.min_by("hub", "hash").alias("component"))
     )
-    return offers.groupBy("node").agg(F.min("best")["node"].alias("component"))
+
+
+def _offer_hubs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each node of each batch, the node with the least hash that the batch connects it to."""
+    for links in batches:
+        ends = pa.concat_arrays([links["a"], links["b"]])
+        hashes = np.concatenate([links["a_hash"], links["b_hash"]])
+        by_hash = hashes.argsort()
+        # Encoding the ends in this order numbers the nodes by their hashes.
+        encoded = ends.take(by_hash).dictionary_encode()
+        nodes, numbers = encoded.dictionary, encoded.indices.to_numpy()[by_hash.argsort()]
+        node_hashes = np.empty(len(nodes), np.int64)
+        node_hashes[numbers] = hashes
+        hubs = _least_connected(len(nodes), *np.split(numbers, 2))
+        yield pa.record_batch({"node": nodes, "hub": nodes.take(hubs), "hash": node_hashes[hubs]})
+
+
+def _least_connected(nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of the nodes, numbered from 0, the least one that the links connect it to."""
+    least = np.arange(nodes)
+    while (least[a] != least[b]).any():
+        np.minimum.at(least, np.maximum(least[a], least[b]), np.minimum(least[a], least[b]))
+        while (least != least[least]).any():
+            least = least[least]
+    return least
 
 
 def _relabel(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:

@@ -33,10 +33,15 @@ class Groups(Protocol):
         """Add running values along the ascending `order`, whose last key is unique in a group."""
 
 
+Work = Callable[[DataFrame, Groups], DataFrame]
+# `within_groups`, or a function that stands in for it.
+Grouping = Callable[..., DataFrame]
+
+
 def within_groups(
     rows: DataFrame,
     by: Sequence[str],
-    work: Callable[[DataFrame, Groups], DataFrame],
+    work: Work,
     unique: ColumnOrName = "row_id",
     measure: DataFrame | None = None,
 ) -> DataFrame:
@@ -46,15 +51,30 @@ def within_groups(
     compute, pass as `measure` a cheaper table with the same keys: they are then computed once.
     """
     hot = find_hot_groups(rows if measure is None else measure, by, unique)
-    rows = rows.withColumn(_HASH, group_hash(by))
     if hot is None:
-        return work(rows.repartition(*by), _WholeGroups(by)).drop(_HASH)
+        return _in_place(rows.repartition(*by), by, work)
 
     if measure is not None:
         rows = stage(rows, 3 * hot.rows_per_task)
-    is_hot = F.col(_HASH).isin(*hot.hashes)
-    ordinary = work(rows.where(~is_hot).repartition(*by), _WholeGroups(by))
-    return ordinary.unionByName(work(rows.where(is_hot), _SplitGroups(by, hot))).drop(_HASH)
+    is_hot = group_hash(by).isin(*hot.hashes)
+    ordinary = _in_place(rows.where(~is_hot).repartition(*by), by, work)
+    return ordinary.unionByName(work(rows.where(is_hot), _SplitGroups(by, hot)))
+
+
+def with_one_shuffle(
+    rows: DataFrame, by: Sequence[str], steps: Callable[[DataFrame, Grouping], DataFrame]
+) -> DataFrame:
+    """Apply `steps` that group the rows in several ways, each of which subdivides the `by` groups.
+
+    An ordinary group is moved once, and all the steps run where it lands. Only the rows of hot
+    groups are shuffled anew for each step.
+    """
+    hot = find_hot_groups(rows, by, "row_id")
+    if hot is None:
+        return steps(rows.repartition(*by), _in_place)
+    is_hot = group_hash(by).isin(*hot.hashes)
+    ordinary = steps(rows.where(~is_hot).repartition(*by), _in_place)
+    return ordinary.unionByName(steps(rows.where(is_hot), within_groups))
 
 
 def scan_in_order(
@@ -73,6 +93,13 @@ def with_group_totals(
     return within_groups(rows, by, lambda part, groups: groups.totals(part, [], **totals), unique)
 
 
+def _in_place(
+    rows: DataFrame, by: Sequence[str], work: Work, measure: DataFrame | None = None
+) -> DataFrame:
+    """Apply `work` to groups that are known to fit a task, so that there is nothing to measure."""
+    return work(rows.withColumn(_HASH, group_hash(by)), _WholeGroups(by)).drop(_HASH)
+
+
 @dataclass(frozen=True)
 class _WholeGroups:
     """Plain windows. They sort by the hash first, which is quicker to compare than the keys."""
@@ -100,8 +127,9 @@ class _SplitGroups:
         return look_up(rows, summed, keys)
 
     def scan(self, rows: DataFrame, order: Sequence[ColumnOrName], **values: Running) -> DataFrame:
-        sort_keys = [as_column(key).alias(f"key_{n}") for n, key in enumerate([_HASH, *order])]
-        rank, keys = F.struct(*sort_keys), ["_slice", *self.by]
+        sort_keys = [group_hash(self.by), *map(as_column, order)]
+        rank = F.struct(*[key.alias(f"key_{n}") for n, key in enumerate(sort_keys)])
+        keys = ["_slice", *self.by]
         sliced = self._cut_into_slices(stage(rows, self.hot.rows_per_task), rank)
         dealt = sliced.repartitionById(self.hot.tasks, "_slice")
         within = _run(dealt, values, Window.partitionBy(*keys).orderBy(*order))

@@ -12,10 +12,14 @@ from fieldcost.functions.columns import ColumnOrName
 # than SMALL_BYTES on disk are not searched for hot groups.
 HOT_ROWS = "spark.fieldcost.hotGroupRows"
 SMALL_BYTES = "spark.fieldcost.smallInputBytes"
-_DEFAULTS = {HOT_ROWS: 50_000, SMALL_BYTES: 16 << 20}
+_DEFAULTS = {HOT_ROWS: 50_000, SMALL_BYTES: 8 << 20}
 
 _SAMPLES_PER_HOT_GROUP = 50
+# A cluster that grows on demand may have hardly any cores when a job is planned.
+_LEAST_CORES = 8
 _MOST_TASKS = 8192
+# A task is full at this many times HOT_ROWS.
+_FULL_TASK = 20
 
 
 @dataclass(frozen=True)
@@ -41,17 +45,20 @@ def find_hot_groups(rows: DataFrame, by: Sequence[str], unique: ColumnOrName) ->
     if is_small(rows):
         return None
     spark = rows.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tasks = min(max(partitions, spark.sparkContext.defaultParallelism), _MOST_TASKS)
+    cores = max(spark.sparkContext.defaultParallelism, _LEAST_CORES)
+    most_tasks = min(max(int(spark.conf.get("spark.sql.shuffle.partitions")), cores), _MOST_TASKS)
     least_rows = _setting(rows, HOT_ROWS)
     stride = max(1, least_rows // _SAMPLES_PER_HOT_GROUP)
 
     # Leaving parsed keys out of the draw lets it run before the parsing.
     text_keys = [name for name, kind in rows.dtypes if name in by and kind == "string"]
     sample = rows.where(one_in(stride, *text_keys, unique)).select(group_hash(by).alias("hash"))
-    sizes = dict(sample.rollup("hash").count().orderBy(F.desc("count")).take(tasks + 1))
-    fair_share = max(sizes.pop(None, 0) / tasks, least_rows / stride)
-    hot = {key: size for key, size in sizes.items() if size > fair_share}
+    sizes = dict(sample.rollup("hash").count().orderBy(F.desc("count")).take(most_tasks + 1))
+    all_rows = stride * sizes.pop(None, 0)
+    # Spark merges small partitions, so a modest table gets fewer tasks than the setting allows.
+    tasks = min(most_tasks, max(cores, all_rows // (_FULL_TASK * least_rows)))
+    fair_share = max(all_rows / tasks, least_rows)
+    hot = {key: size for key, size in sizes.items() if stride * size > fair_share}
     if not hot:
         return None
     hot_rows = stride * sum(hot.values())

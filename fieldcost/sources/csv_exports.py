@@ -62,7 +62,7 @@ def scan_csv_files(listing: DataFrame, folder: str, block_bytes: int = BLOCK_BYT
 
 def describe_csv_files(listing: DataFrame, folder: str) -> DataFrame:
     """Add each file's `header` and number of data `records`, or the `problem` with reading it."""
-    return _describe(listing, _parse_blocks(listing, folder, BLOCK_BYTES))
+    return _describe(listing, _parse_blocks(listing, folder, BLOCK_BYTES, summary_only=True))
 
 
 def is_csv() -> Column:
@@ -75,7 +75,9 @@ def cell_value(cell: Column) -> Column:
     return F.when(F.find_in_set(cell, F.lit(",".join(NULL_CELLS))) == 0, cell)
 
 
-def _parse_blocks(listing: DataFrame, folder: str, block_bytes: int) -> DataFrame:
+def _parse_blocks(
+    listing: DataFrame, folder: str, block_bytes: int, summary_only: bool = False
+) -> DataFrame:
     files = listing.where(is_csv() & (F.col("size") > 0))
     all_bytes, largest = files.agg(or_zero(F.sum("size")), or_zero(F.max("size"))).first()
     # The count is fixed here, as adaptive execution would go by the tiny rows that name the blocks.
@@ -89,7 +91,7 @@ def _parse_blocks(listing: DataFrame, folder: str, block_bytes: int) -> DataFram
     if largest > block_bytes:
         followed = blocks.where(F.col("end") < F.col("size")).repartition(tasks, *_BLOCK)
         blocks = blocks.join(_quote_states(followed, folder), _BLOCK, "left")
-    read = partial(file_tasks.read_records, location=folder)
+    read = partial(file_tasks.read_records, location=folder, summary_only=summary_only)
     return in_tasks(blocks.repartition(tasks, *_BLOCK), read, file_tasks.RECORDS)
 
 

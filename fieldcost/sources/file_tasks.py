@@ -119,10 +119,11 @@ def find_quote_states(blocks: Batches, location: str) -> Batches:
         yield pa.RecordBatch.from_pylist([block | states], QUOTE_STATES)
 
 
-def read_records(blocks: Batches, location: str) -> Batches:
+def read_records(blocks: Batches, location: str, summary_only: bool = False) -> Batches:
     """The records that begin in each block, numbered from 0, or one row naming its problem.
 
-    Each row also tells how many `records` its block has, and the cell count of the `widest`.
+    Each row also tells how many `records` its block has, and the cell count of the `widest`. With
+    `summary_only`, a block is parsed in full, but only its first row is handed to Spark.
     """
     csv.field_size_limit(_LONGEST_CELL)
     folder = SharedFolder(location)
@@ -140,6 +141,8 @@ def read_records(blocks: Batches, location: str) -> Batches:
             "widest": max(map(len, records), default=0),
             "problem": problem,
         }
+        if summary_only:
+            records = records[:1]
         columns = {name: [value] * len(records) for name, value in summary.items()}
         columns.update(number=range(len(records)), cells=records)
         yield from pa.table(columns, RECORDS).to_batches(_RECORDS_PER_BATCH)

@@ -10,9 +10,14 @@ _LEAST_LINES_PER_TASK = 10_000
 _ROW_GROUP_BYTES = 128 << 20
 
 
+def table_path(data_dir: str, table: str) -> str:
+    """Where the table lies, as a file or a folder."""
+    return f"{data_dir.rstrip('/')}/{table}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read `<data_dir>/<table>.parquet`, a file or a folder."""
-    return conform(spark.read.parquet(_table_path(data_dir, table)), table)
+    """Read one of the input tables."""
+    return conform(spark.read.parquet(table_path(data_dir, table)), table)
 
 
 def read_lines(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -25,7 +30,7 @@ def stream_lines(
     spark: SparkSession, data_dir: str, table: str, files_per_batch: int = 10_000
 ) -> DataFrame:
     """Read the same lines as a stream, taking at most `files_per_batch` new files at a time."""
-    path = _table_path(data_dir, table)
+    path = table_path(data_dir, table)
     stored = spark.read.parquet(path)
     # By default, a file more than a week older than the newest would be passed over.
     reader = spark.readStream.schema(stored.schema).options(
@@ -61,7 +66,3 @@ def _spread(lines: DataFrame, stored_as: DataFrame) -> DataFrame:
     row_groups = [rows for file in files for rows in row_group_sizes(spark, file)]
     tasks = min(cores, sum(row_groups) // _LEAST_LINES_PER_TASK)
     return lines.repartition(tasks, "row_id") if tasks > 2 * len(row_groups) else lines
-
-
-def _table_path(data_dir: str, table: str) -> str:
-    return f"{data_dir.rstrip('/')}/{table}.parquet"

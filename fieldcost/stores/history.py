@@ -24,9 +24,13 @@ class VisitHistory:
         """Merge in raw visit lines."""
         self.table.merge(latest_updates(visit_updates(lines)))
 
-    def read(self, engineers: DataFrame | None = None) -> DataFrame:
-        """The current visits, of everyone or of those in a table with the one column `engineer`."""
-        return standing_visits(self.table.read(keys=engineers))
+    def read(self) -> DataFrame:
+        """The current visits."""
+        return standing_visits(self.table.read())
+
+    def updates(self) -> DataFrame:
+        """The rows as they are stored, for the timesheet and ledgers, which merge them anyway."""
+        return self.table.stored.read()
 
 
 class PartHistory:

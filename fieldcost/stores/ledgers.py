@@ -5,8 +5,8 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldcost.analytics.payroll import monthly_payroll
-from fieldcost.operators.ledgers import SHIFT_LEDGER_COLUMNS, history_costing
-from fieldcost.scale.staging import scratch_scope, stage_if_large
+from fieldcost.operators.ledgers import SHIFT_LEDGER_COLUMNS, firm_costing
+from fieldcost.scale.staging import scratch_scope
 from fieldcost.settings import DEFAULT_POLICY, PayPolicy
 from fieldcost.sources.stored import StoredTable, by_label
 from fieldcost.stores.history import VisitHistory
@@ -25,7 +25,9 @@ class ShiftLedger:
     ):
         self._history = VisitHistory(spark, f"{path}/history")
         self._shifts = StoredTable(spark, f"{path}/shifts", by_label("pay_month"))
-        self._terms = (roster, rate_changes, policy)
+        self._roster = roster
+        self._rate_changes = rate_changes
+        self._policy = policy
 
     @scratch_scope()
     def load(self, lines: DataFrame) -> None:
@@ -35,8 +37,8 @@ class ShiftLedger:
         shift that ever worked on it, so a load's reach is not confined to its own weeks.
         """
         self._history.load(lines)
-        shifts = history_costing(stage_if_large(self._history.read()), *self._terms).shifts
-        self._shifts.replace(shifts.select(*SHIFT_LEDGER_COLUMNS))
+        costing = firm_costing(self._history.updates(), self._roster, self._policy)
+        self._shifts.replace(costing.shifts(self._rate_changes).select(*SHIFT_LEDGER_COLUMNS))
 
     def read(self) -> DataFrame:
         """The current shifts."""

@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fieldcost.inbox.publishing import PAGE_LINES, count_published, paginate, publish, report_lines
+from fieldcost.inbox.loading import ExportLoader
+from fieldcost.inbox.publishing import count_published, paginate, publish, report_lines
 from fieldcost.inbox.routing import failed_files, route_files, with_published_names
 from fieldcost.notices import warn_about
 from fieldcost.scale.joins import having_keys, lacking_keys, look_up
 from fieldcost.scale.staging import scratch_scope, stage
 from fieldcost.settings import DEFAULT_POLICY, PayPolicy
 from fieldcost.sources.csv_exports import scan_csv_files
+from fieldcost.sources.csv_reports import PAGE_LINES
 from fieldcost.sources.files import archive_files, with_modified_at
 from fieldcost.sources.stored import MergedTable, StoredTable, by_month
 from fieldcost.streaming.drop_folder import watch_folder
@@ -36,6 +38,8 @@ class InboxIngest:
 
     A file's modification time, on the clocks of `time_zone`, is "today" for its report. Where
     copying has lost those times, `arrivals` gives each `file_name` its `modified_at` instead.
+
+    With `load_into`, the exports' lines are also added to the raw tables in that folder.
     """
 
     spark: SparkSession
@@ -51,6 +55,7 @@ class InboxIngest:
     arrivals: DataFrame | None = None
     files_per_batch: int = 100_000
     page_lines: int = PAGE_LINES
+    load_into: str | None = None
 
     def drain(self) -> DataFrame:
         """Work until no file is waiting, and return the journal."""
@@ -96,6 +101,8 @@ class InboxIngest:
         scan = scan_csv_files(waiting, self.inbox)
         routed = stage(with_published_names(route_files(scan.files), self.journal()))
         warn_about(failed_files(routed), "left in the inbox")
+        if self.load_into:
+            ExportLoader(self.spark, self.load_into).load(scan, routed)
 
         is_published = F.col("report_name").isNotNull()
         outcome = F.when(is_published, "published").when(F.col("verdict") == "ignored", "ignored")

@@ -14,7 +14,7 @@ from fieldcost.analytics.parts import weekly_usage
 from fieldcost.functions.text import is_label, strip, strip_to_null
 from fieldcost.functions.times import parse_time
 from fieldcost.operators.cleaning import UNUSED_COLUMNS, clean_visits
-from fieldcost.operators.ledgers import TIMESHEET_INPUTS, timesheet
+from fieldcost.operators.ledgers import timesheet
 from fieldcost.operators.parts import clean_part_lines
 from fieldcost.operators.visit_report import build_visit_report
 from fieldcost.scale.joins import having_keys, look_up
@@ -118,8 +118,7 @@ class LiveTimesheet(LiveTable):
     def apply(self, batch: DataFrame) -> None:
         self._history.load(batch)
         engineers = stage(batch.select(strip_to_null("engineer").alias("engineer")).distinct())
-        visits = self._history.read(engineers).select("row_id", "engineer", *TIMESHEET_INPUTS)
-        shifts = timesheet(stage_if_large(visits), self._policy)
+        shifts = timesheet(having_keys(self._history.updates(), engineers), self._policy)
         self._shifts.upsert(shifts.select(*TIMESHEET_COLUMNS), scope=engineers)
 
     def read(self) -> DataFrame:

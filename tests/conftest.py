@@ -44,3 +44,10 @@ def samples() -> Path:
 def odd_dir(samples, tmp_path_factory) -> str:
     """The smallest sample tables, with many awkward rows added."""
     return write_odd_tables(samples / "sf0.001", tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="module")
+def selected_cases(request) -> list[dict]:
+    """The parameters of the module's tests that are going to run."""
+    items = [item for item in request.session.items if item.module is request.module]
+    return [item.callspec.params for item in items]

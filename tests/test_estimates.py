@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from fieldcost.analytics.payroll import audit_sample
-from fieldcost.analytics.sketches import frequent_parts
+from fieldcost.analytics.sketches import frequent_parts, reach_estimates, reach_summaries
 from fieldcost.models.pace import engineer_pace
 from fieldcost.models.recall_risk import predict_recall_risk
 from fieldcost.models.visit_hours import predict_visit_hours
@@ -74,6 +74,21 @@ def test_reach_is_within_a_few_percent(spark, odd_dir):
         assert (row.jobs, row.sites, row.customers) == pytest.approx(exact, rel=0.03)
 
 
+def test_reach_ignores_repeats_and_the_order_of_rows(spark):
+    lines = spark.range(21_000, numPartitions=1).selectExpr(
+        "make_timestamp_ntz(2025, least(1 + id % 4, 2), 10, 8, 0, 0) AS job_travel",
+        "string(id) AS job_number",
+        "string(id % 3500) AS customer_name",
+        "string(id % 7000) AS site_name",
+    )
+    once, repeated = (
+        sorted(reach_estimates(reach_summaries(rows)).drop("total_lines").collect())
+        for rows in (lines, lines.union(lines).repartition(17))
+    )
+    assert once == repeated
+    assert [row.jobs for row in once] == pytest.approx([5250, 15_750, 21_000], rel=0.02)
+
+
 def test_frequent_parts_are_found_among_many_one_offs(spark):
     part = """CASE WHEN id % 200 = 0 THEN ' A' WHEN id % 3 = 1 THEN 'B'
                    WHEN id % 300 = 2 THEN 'rare' ELSE string(id) END"""

@@ -3,6 +3,7 @@
 import csv
 import io
 import os
+from collections import Counter
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -108,7 +109,8 @@ def folder(tmp_path_factory):
 @pytest.fixture(scope="module")
 def journal(spark, folder):
     drop(folder, FILES)
-    return {row.file_name: row for row in ingest_at(spark, folder, page_lines=3).drain().collect()}
+    ingest = ingest_at(spark, folder, page_lines=3, load_into=str(folder / "loaded"))
+    return {row.file_name: row for row in ingest.drain().collect()}
 
 
 def test_every_file_has_an_outcome(journal):
@@ -138,6 +140,13 @@ def test_mirror_is_identical_and_only_published_files_are_retired(journal, folde
     assert {file.name for file in folder.glob("inbox/retired/*/*")} == FILES.keys() - UNPUBLISHED
 
 
+def test_exports_with_shifts_are_also_loaded_into_the_raw_tables(journal, folder):
+    lines = read_rows(folder / "loaded", "visit_rows") + read_rows(folder / "loaded", "part_lines")
+    left_out = {*UNPUBLISHED, "no home.CSV", "no sell.csv", "no lines.csv"}
+    expected = {name: journal[name].rows_in for name in FILES.keys() - left_out}
+    assert Counter(line["batch_id"].split("@")[0] for line in lines) == expected
+
+
 def test_unknown_columns_pass_through_before_the_tail(journal, folder):
     header, [_, last] = read_report(folder, "full")
     main = len(VISIT_REPORT_MAIN)

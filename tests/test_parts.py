@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from fieldcost.analytics.parts import used_together
 from fieldcost.operators.history import part_history
+from fieldcost.operators.layout import ReportColumn
 from fieldcost.operators.parts import build_parts_report, clean_part_lines
 from fieldcost.plans.parts import parts_report
+from fieldcost.sources.csv_reports import write_reports
 from tests.builders import column, frame, write_tables
 
 CELLS = ("job_id", "visit_start_date", "part_number", "quantity", "unit_cost", "unit_sell")
@@ -35,6 +37,20 @@ def test_report_has_one_line_per_unit_in_visit_order(spark, tmp_path):
     ]
 
 
+def test_report_is_one_file_unless_it_outgrows_a_page(spark, tmp_path):
+    lengths = {"long": 25, "full": 10, "short": 9}
+    lines = [(name, n, str(n)) for name, length in lengths.items() for n in range(length, 0, -1)]
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    report = session.createDataFrame(lines, "batch_id string, line_no long, text string")
+    write_reports(report, report, [ReportColumn("text", "Line")], str(tmp_path), page_lines=10)
+    for name, length in lengths.items():
+        pages = sorted(tmp_path.glob(f"batch_id={name}/*.csv"))
+        numbers = [str(n + 1) for n in range(length)]
+        expected = [["Line", *numbers[first : first + 10]] for first in range(0, length, 10)]
+        assert [page.read_text().split() for page in pages] == expected
+
+
 def test_job_filter_trims_and_renumbers(spark):
     report = build_parts_report(frame(spark, "part_lines", LINES), require_job=True)
     assert sorted(report.select("line_no", "job_id").collect()) == [(1, "J1"), (2, "J1"), (3, "J3")]

@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from fieldcost.operators.ledgers import timesheet
 from fieldcost.operators.visit_report import build_visit_report
 from fieldcost.plans import shifts
 from fieldcost.plans.inputs import Inputs
@@ -25,6 +26,7 @@ from fieldcost.scale.ordered import (
 )
 from fieldcost.scale.skew import SMALL_BYTES, find_hot_groups
 from fieldcost.scale.staging import CHECKPOINT_SETTING, scratch_scope, stage
+from tests.builders import assert_same_rows, stated_result
 
 
 def plan_of(rows, capsys) -> str:
@@ -115,20 +117,31 @@ def test_spark_can_split_a_lookup_of_group_totals(spark, capsys):
     assert "skew=true" in plan_of(joined, capsys)
 
 
-def test_visit_report_shuffles_its_visits_three_times_and_stays_in_the_jvm(spark, samples, capsys):
+def shuffles_of_visits(plan: str) -> int:
+    return plan.count("Exchange hashpartitioning") - plan.count("Exchange hashpartitioning(worker")
+
+
+def test_visit_report_shuffles_its_visits_once_and_stays_in_the_jvm(spark, samples, capsys):
     inputs = Inputs(spark, str(samples / "sf0.001"))
-    plan = plan_of(
-        build_visit_report(inputs.visit_lines, inputs.roster, inputs.rate_changes), capsys
-    )
-    assert plan.count("FileScan parquet [row_id") == 1
-    assert (
-        plan.count("Exchange hashpartitioning") - plan.count("Exchange hashpartitioning(worker")
-        == 3
-    )
+    report = build_visit_report(inputs.visit_lines, inputs.roster, inputs.rate_changes)
+    plan = plan_of(report, capsys)
+    assert plan.count("FileScan parquet [row_id") == shuffles_of_visits(plan) == 1
     for unwanted in ("Python", "SinglePartition", "NestedLoop", "Cartesian"):
         assert unwanted not in plan
 
 
+def test_firm_timesheet_merges_walks_and_totals_in_one_shuffle(spark, samples, capsys):
+    updates = Inputs(spark, str(samples / "sf0.001")).updates
+    assert shuffles_of_visits(plan_of(timesheet(updates), capsys)) == 1
+
+
+def test_costing_is_the_same_when_the_roster_is_too_large_to_broadcast(spark, odd_dir, capsys):
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": -1})
+    costed = shifts.shift_profit(session, odd_dir)
+    assert_same_rows(costed.toArrow(), stated_result("shift_profit", odd_dir))
+    assert "Broadcast" not in plan_of(costed, capsys)
+
+
 def test_timesheet_reads_only_the_columns_it_needs(spark, samples, capsys):
     plan = plan_of(shifts.shift_rollup(spark, str(samples / "sf0.001")), capsys)
     for unread in ("job_ref_2", "total_sell", "site_name", "job_number"):
@@ -189,7 +202,9 @@ def test_overlaps_between_two_tables(spark, periods):
     )
 
 
-def test_components_of_a_chain_a_star_and_a_ring(spark):
+@pytest.mark.parametrize("links_per_batch", [1, 50, 10_000])
+def test_components_of_a_chain_a_star_and_a_ring(spark, links_per_batch):
+    session = session_with(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": links_per_batch})
     chain, star, ring = range(150), range(1000, 1500), [2000, 2001, 2002]
     links = [
         *itertools.pairwise(chain),
@@ -197,9 +212,8 @@ def test_components_of_a_chain_a_star_and_a_ring(spark):
         *itertools.pairwise(ring * 2),
         (9999, 9999),
     ]
+    found = connected_components(session.createDataFrame(links, ["a", "b"]))
     members = defaultdict(list)
-    for node, component in sorted(
-        connected_components(spark.createDataFrame(links, ["a", "b"])).collect()
-    ):
+    for node, component in sorted(found.collect()):
         members[component].append(node)
     assert list(members.values()) == [list(chain), list(star), ring]
