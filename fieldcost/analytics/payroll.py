@@ -11,7 +11,7 @@ from fieldcost.functions.pay_periods import pay_month
 from fieldcost.functions.times import sum_hours, wall_clock
 from fieldcost.operators.costing import cost_shifts
 from fieldcost.operators.wages import with_wages
-from fieldcost.scale.codegen import with_columns_once
+from fieldcost.scale.codegen import compiled_apart, with_columns_once
 from fieldcost.scale.groups import Groups, within_groups
 from fieldcost.scale.ordered import position
 from fieldcost.scale.staging import stage_if_large
@@ -103,7 +103,7 @@ def shifts_paid_twice(shifts: DataFrame) -> DataFrame:
 
 def pay_rise_cost(shifts: DataFrame, policy: PayPolicy = DEFAULT_POLICY) -> DataFrame:
     """What rate changes add to each worker's month: shifts with wages, repriced at base rates."""
-    actual = shifts.withColumnsRenamed(
+    actual = compiled_apart(shifts).withColumnsRenamed(
         {"total_pay": "actual_pay", "wage_pension_ni": "actual_cost"}
     )
     both = with_wages(actual.withColumn("hourly_rate", F.col("base_rate")), policy)

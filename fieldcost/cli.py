@@ -14,13 +14,21 @@ from fieldcost.session import build_session
 from fieldcost.settings import DEFAULT_POLICY, PayPolicy
 from fieldcost.streaming.inbox import InboxIngest
 
+
+def _policy_file(path: str) -> PayPolicy:
+    try:
+        return PayPolicy.from_file(path)
+    except (OSError, TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(error) from error
+
+
 # How an option is read, by the type of the job parameter that it sets. Others are text.
 _OPTION_STYLES = {
     bool: {"action": "store_true"},
     int: {"type": int},
     date: {"type": date.fromisoformat},
     datetime: {"type": datetime.fromisoformat},
-    PayPolicy: {"type": PayPolicy.from_file, "metavar": "JSON_FILE"},
+    PayPolicy: {"type": _policy_file, "metavar": "JSON_FILE"},
 }
 
 

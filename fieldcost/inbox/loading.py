@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldcost.functions.columns import or_zero
-from fieldcost.inbox.reports import bound_columns, parts_layouts, visit_layouts
+from fieldcost.inbox.reports import as_raw_lines, parts_layouts, visit_layouts
 from fieldcost.scale.groups import scan_in_order
 from fieldcost.scale.joins import lacking_keys, look_up
 from fieldcost.scale.ordered import total_before
@@ -72,7 +72,8 @@ class ExportLoader:
     ) -> None:
         records = scan.records(layouts, "modified_at", "places", "batch_id", "first_row_id")
         row_id = F.col("first_row_id") + F.col("record_no") - 1
-        lines = records.select(*bound_columns(headers, row_id, "batch_id"))
+        as_registered = {"record_no": row_id, "file_name": F.col("batch_id")}
+        lines = as_raw_lines(records.withColumns(as_registered), headers)
         path = table_path(self._data_dir, table)
         if Folder(self._spark, path).exists():
             least_id = layouts.agg(F.min("first_row_id")).first()[0]

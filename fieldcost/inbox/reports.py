@@ -9,7 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldcost.functions.columns import ColumnOrName, as_column
+from fieldcost.functions.columns import ColumnOrName
 from fieldcost.functions.text import strip
 from fieldcost.inbox.routing import reportable_files
 from fieldcost.operators.cleaning import UNUSED_COLUMNS
@@ -17,6 +17,7 @@ from fieldcost.operators.layout import VISIT_REPORT
 from fieldcost.operators.parts import PRICES, TYPED_NAMES, build_parts_report
 from fieldcost.operators.steps import Steps
 from fieldcost.operators.visit_report import build_visit_report
+from fieldcost.scale.codegen import compiled_apart
 from fieldcost.settings import DEFAULT_POLICY, PayPolicy
 from fieldcost.sources.csv_exports import CsvScan, cell_value
 from fieldcost.sources.schemas import PART_HEADERS, VISIT_HEADERS
@@ -73,7 +74,7 @@ def visit_report_of_files(
     """
     records = scan.records(layouts, "modified_at", "places", "extra_places", "absent")
     extras = F.transform("extra_places", lambda at: cell_value(F.try_element_at("cells", at)))
-    lines = records.select(*bound_columns(VISIT_HEADERS), extras.alias("extras"), "absent")
+    lines = as_raw_lines(records, VISIT_HEADERS, extras.alias("extras"), "absent")
     steps = Steps(
         ppm_fallback=has("total_sell") & has("job_ref_1"),
         labour=has("total_sell") & has("material_sell"),
@@ -86,25 +87,20 @@ def visit_report_of_files(
 def parts_report_of_files(scan: CsvScan, layouts: DataFrame) -> DataFrame:
     """Each file's parts report, with its `absent`. A price without a column is null, not 0."""
     records = scan.records(layouts, "modified_at", "places", "absent")
-    report = build_parts_report(records.select(*bound_columns(PART_HEADERS), "absent"))
+    report = build_parts_report(as_raw_lines(records, PART_HEADERS, "absent"))
     return report.withColumns({name: F.when(has(name), F.col(name)) for name in PRICES})
 
 
-def bound_columns(
-    headers: Mapping[str, str],
-    row_id: ColumnOrName = "record_no",
-    batch_id: ColumnOrName = "file_name",
-) -> list[Column]:
-    """A record as a row of the raw table that has these headers."""
-    return [
-        as_column(row_id).alias("row_id"),
-        as_column(batch_id).alias("batch_id"),
+def as_raw_lines(records: DataFrame, headers: Mapping[str, str], *carry: ColumnOrName) -> DataFrame:
+    """Records with their file's `places`, as rows of the raw table that has these headers."""
+    cells = {name: F.expr(f"get(cells, places[{index}] - 1)") for index, name in enumerate(headers)}
+    return compiled_apart(records.withColumns(cells)).select(
+        F.col("record_no").alias("row_id"),
+        F.col("file_name").alias("batch_id"),
         F.col("modified_at").alias("received_at"),
-        *[
-            cell_value(F.expr(f"get(cells, places[{index}] - 1)")).alias(name)
-            for index, name in enumerate(headers)
-        ],
-    ]
+        *[cell_value(F.col(name)).alias(name) for name in headers],
+        *carry,
+    )
 
 
 def has(name: str) -> Column:

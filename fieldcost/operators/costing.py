@@ -88,6 +88,10 @@ class Costing:
 
         return with_visit_profit(self._cost(self._by_export(total_up), rate_changes))
 
+    def timelines(self, visits: DataFrame, grouping: Grouping) -> DataFrame:
+        """The first step of every result: some of the visits, walked engineer by engineer."""
+        return walk_timelines(visits, self.policy, self.steps, self.number_by_file, grouping)
+
     def _by_export(self, work: Callable[[DataFrame, Grouping], DataFrame]) -> DataFrame:
         if export := per_export(self.cleaned):
             return with_one_shuffle(self.cleaned, export, work)
@@ -95,12 +99,9 @@ class Costing:
 
     def _settle_jobs(self, visits: DataFrame, grouping: Grouping, settle: Work) -> DataFrame:
         """Date the visits and tell leads from assistants, then `settle` each job family."""
-        dated = with_family(with_assisting(self._timelines(visits, grouping), self.roster))
+        dated = with_family(with_assisting(self.timelines(visits, grouping), self.roster))
         return grouping(dated, per_export(visits, "family"), settle, measure=with_family(visits))
 
-    def _timelines(self, visits: DataFrame, grouping: Grouping) -> DataFrame:
-        return walk_timelines(visits, self.policy, self.steps, self.number_by_file, grouping)
-
     def _share_out(self, visits: DataFrame, families: Groups) -> DataFrame:
         return allocate_job_value(price_visits(visits, self.steps), families, self.steps)
 

@@ -71,7 +71,9 @@ def build_visit_ledger(
 
 
 class _MergingCosting(Costing):
-    def _timelines(self, visits: DataFrame, grouping: Grouping) -> DataFrame:
+    """A costing that starts from updates, where a plain one starts from cleaned visits."""
+
+    def timelines(self, visits: DataFrame, grouping: Grouping) -> DataFrame:
         return _merged_timelines(visits, self.policy)
 
 

@@ -50,9 +50,10 @@ def find_hot_groups(rows: DataFrame, by: Sequence[str], unique: ColumnOrName) ->
     least_rows = _setting(rows, HOT_ROWS)
     stride = max(1, least_rows // _SAMPLES_PER_HOT_GROUP)
 
-    # Leaving parsed keys out of the draw lets it run before the parsing.
-    text_keys = [name for name, kind in rows.dtypes if name in by and kind == "string"]
-    sample = rows.where(one_in(stride, *text_keys, unique)).select(group_hash(by).alias("hash"))
+    # Leaving the keys out of the draw lets it run before they are trimmed or parsed. The file's
+    # name goes in, since the records of CSV files are all numbered from 1.
+    identity = [unique, "batch_id"] if "batch_id" in by else [unique]
+    sample = rows.where(one_in(stride, *identity)).select(group_hash(by).alias("hash"))
     sizes = dict(sample.rollup("hash").count().orderBy(F.desc("count")).take(most_tasks + 1))
     all_rows = stride * sizes.pop(None, 0)
     # Spark merges small partitions, so a modest table gets fewer tasks than the setting allows.

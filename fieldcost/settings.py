@@ -1,7 +1,8 @@
 """The firm's pay, overhead and bonus constants."""
 
 import json
-from dataclasses import dataclass
+import math
+from dataclasses import dataclass, fields
 from pathlib import Path
 from typing import Self
 
@@ -42,6 +43,13 @@ class PayPolicy:
     # Pairs of the least combined margin, in percent, and the bonus it earns.
     bonus_tiers: tuple[tuple[float, int], ...] = ((25, 20), (35, 50), (50, 100))
 
+    def __post_init__(self) -> None:
+        for name in (field.name for field in fields(self) if field.type is float):
+            if not 0 <= getattr(self, name) < math.inf:
+                raise ValueError(f"{name} must be a finite number of at least 0")
+        if self.night_ends_hour not in range(24):
+            raise ValueError("night_ends_hour must be a whole hour from 0 to 23")
+
     @classmethod
     def from_file(cls, path: str) -> Self:
         """Read the settings that differ from the defaults from a JSON object."""

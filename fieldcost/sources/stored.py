@@ -3,6 +3,7 @@
 import json
 import uuid
 from collections.abc import Callable, Collection, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,13 @@ def by_label(month: ColumnOrName) -> Column:
     return F.coalesce(month, F.lit(UNDATED))
 
 
+class Load(NamedTuple):
+    """The `rows` of one load, read back from where they were stored, and their `months`."""
+
+    rows: DataFrame
+    months: list[str]
+
+
 class StoredTable:
     """A table at `path`, partitioned by the label `month`, with one writer at a time.
 
@@ -57,13 +65,13 @@ class StoredTable:
         listing = self._listing(self.version())
         if "schema" not in listing:
             raise FileNotFoundError(f"nothing has been stored at {self._path}")
-        paths = [
-            f"{self._path}/{folder}"
+        chosen = [
+            folder
             for month, folders in listing["months"].items()
             if months is None or month in months
             for folder in folders
         ]
-        return self._spark.read.schema(StructType.fromJson(listing["schema"])).parquet(*paths)
+        return self._read_folders(chosen, StructType.fromJson(listing["schema"]))
 
     def replace(self, rows: DataFrame, months: Collection[str] | None = None) -> None:
         """Make `rows` the whole table, or replace only `months` by their share of `rows`."""
@@ -71,9 +79,10 @@ class StoredTable:
             rows = rows.where(self._month.isin(list(months)))
         self._update(rows, lambda month: months is not None and month not in months)
 
-    def append(self, rows: DataFrame) -> list[str]:
-        """Add the rows, and return the months that they fall in."""
-        return self._update(rows, lambda month: True)
+    def append(self, rows: DataFrame) -> Load:
+        """Add the rows."""
+        written = self._update(rows, lambda month: True)
+        return Load(self._read_folders(written.values(), rows.schema), list(written))
 
     def months_of(self, rows: DataFrame) -> list[str]:
         """The months that the rows would fall in."""
@@ -93,19 +102,24 @@ class StoredTable:
         }
         return sorted(f"{self._path}/{folder}" for folder in present - in_use)
 
-    def _update(self, rows: DataFrame, keeps: Callable[[str], bool]) -> list[str]:
+    def _update(self, rows: DataFrame, keeps: Callable[[str], bool]) -> dict[str, str]:
+        """Add the rows to the months that it `keeps`, and return the new folder of each month."""
         version, update = self.version(), f"data/{uuid.uuid4().hex}"
         labelled = rows.withColumn(_MONTH, self._month)
         labelled.write.partitionBy(_MONTH).parquet(f"{self._path}/{update}")
 
         months = {m: folders for m, folders in self._listing(version)["months"].items() if keeps(m)}
-        written = [name.removeprefix(f"{_MONTH}=") for name in self._names_in(update)]
-        for month in written:
-            months.setdefault(month, []).append(f"{update}/{_MONTH}={month}")
+        written = {name.partition("=")[2]: f"{update}/{name}" for name in self._names_in(update)}
+        for month, folder in written.items():
+            months.setdefault(month, []).append(folder)
         listing = {"schema": rows.schema.jsonValue(), "months": months}
         self._versions.add_text(_version_file(version + 1), json.dumps(listing))
         return written
 
+    def _read_folders(self, folders: Collection[str], schema: StructType) -> DataFrame:
+        paths = [f"{self._path}/{folder}" for folder in folders]
+        return self._spark.read.schema(schema).parquet(*paths)
+
     def _listing(self, version: int) -> dict:
         if version == 0:
             return {"months": {}}
@@ -133,11 +147,11 @@ class MergedTable:
         self._reduce = reduce
         self._most_loads = most_loads
 
-    def merge(self, reduced: DataFrame) -> list[str]:
-        """Add rows that are already reduced among themselves, and return their months."""
-        months = self.stored.append(reduced)
+    def merge(self, reduced: DataFrame) -> Load:
+        """Add rows that are already reduced among themselves."""
+        load = self.stored.append(reduced)
         self.compact(self._most_loads)
-        return months
+        return load
 
     def compact(self, most_loads: int = 1) -> None:
         """Rewrite the months that have more loads than this in their reduced form."""

@@ -11,7 +11,7 @@ from fieldcost.operators.history import (
     visit_updates,
 )
 from fieldcost.operators.parts import PART_LINE_COLUMNS
-from fieldcost.sources.stored import MergedTable, StoredTable, by_month
+from fieldcost.sources.stored import Load, MergedTable, StoredTable, by_month
 
 
 class VisitHistory:
@@ -20,9 +20,9 @@ class VisitHistory:
     def __init__(self, spark: SparkSession, path: str):
         self.table = MergedTable(StoredTable(spark, path, by_month("time_on_site")), latest_updates)
 
-    def load(self, lines: DataFrame) -> None:
+    def load(self, lines: DataFrame) -> Load:
         """Merge in raw visit lines."""
-        self.table.merge(latest_updates(visit_updates(lines)))
+        return self.table.merge(latest_updates(visit_updates(lines)))
 
     def read(self) -> DataFrame:
         """The current visits."""
@@ -47,8 +47,8 @@ class PartHistory:
             stored, lambda lines: mark_current_lists(lines.drop("is_current").distinct())
         )
 
-    def load(self, lines: DataFrame) -> list[str]:
-        """Merge in raw part lines, and return the months that they touch."""
+    def load(self, lines: DataFrame) -> Load:
+        """Merge in raw part lines."""
         return self.table.merge(mark_current_lists(part_updates(lines)))
 
     def read(self, months: list[str] | None = None) -> DataFrame:

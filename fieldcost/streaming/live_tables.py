@@ -18,7 +18,7 @@ from fieldcost.operators.ledgers import timesheet
 from fieldcost.operators.parts import clean_part_lines
 from fieldcost.operators.visit_report import build_visit_report
 from fieldcost.scale.joins import having_keys, look_up
-from fieldcost.scale.staging import scratch_scope, stage, stage_if_large
+from fieldcost.scale.staging import scratch_scope, stage
 from fieldcost.settings import DEFAULT_POLICY, PayPolicy
 from fieldcost.sources.stored import KeyedTable, MergedTable, StoredTable, by_month
 from fieldcost.stores.history import PartHistory, VisitHistory
@@ -93,11 +93,10 @@ class LiveVisitReports(LiveTable):
         self._terms = (roster, rate_changes, policy)
 
     def apply(self, batch: DataFrame) -> None:
-        self._lines.merge(batch)
-        exports = stage(batch.select("batch_id").distinct())
+        exports = stage(self._lines.merge(batch).rows.select("batch_id").distinct())
         # Two narrow columns tell in which months these exports have lines to be read in full.
         months = self._lines.stored.months_of(having_keys(self._lines.stored.read(), exports))
-        lines = stage_if_large(self._lines.read(months, exports))
+        lines = self._lines.read(months, exports)
         self._reports.upsert(build_visit_report(lines, *self._terms, carry=["received_at"]))
 
     def read(self) -> DataFrame:
@@ -116,8 +115,7 @@ class LiveTimesheet(LiveTable):
         self._policy = policy
 
     def apply(self, batch: DataFrame) -> None:
-        self._history.load(batch)
-        engineers = stage(batch.select(strip_to_null("engineer").alias("engineer")).distinct())
+        engineers = stage(self._history.load(batch).rows.select("engineer").distinct())
         shifts = timesheet(having_keys(self._history.updates(), engineers), self._policy)
         self._shifts.upsert(shifts.select(*TIMESHEET_COLUMNS), scope=engineers)
 
@@ -146,8 +144,7 @@ class LiveCustomerActivity(LiveTable):
         )
 
     def apply(self, batch: DataFrame) -> None:
-        visits = stage(self._distinct_visits(batch))
-        months = self._visits.merge(visits)
+        visits, months = self._visits.merge(self._distinct_visits(batch))
         self._daily.upsert(
             self._visits.read(months, visits.select("day", "customer_name"))
             .groupBy("day", "customer_name")
@@ -214,7 +211,7 @@ class LivePartUsage(LiveTable):
         self._usage = self._table("usage", "week_start")
 
     def apply(self, batch: DataFrame) -> None:
-        months = self._history.load(batch)
+        months = self._history.load(batch).months
         self._usage.replace(weekly_usage(self._history.read(months)), months)
 
     def read(self) -> DataFrame:

@@ -19,31 +19,25 @@ def test_job_runs_with_settings_from_a_file(spark, tmp_path):
         tmp_path, visit_rows=[visit("Ann", "03/06/2025", "8:00 - - 9:00")], workers=[worker("Ann")]
     )
     (tmp_path / "policy.json").write_text('{"basic_day_hours": 7.5, "bonus_tiers": [[10, 5]]}')
-    main(
-        [
-            "shift_wages",
-            data_dir,
-            "--policy",
-            f"{tmp_path}/policy.json",
-            "--save",
-            f"{tmp_path}/wages",
-        ]
-    )
+    options = ["--policy", f"{tmp_path}/policy.json", "--save", f"{tmp_path}/wages"]
+    main(["shift_wages", data_dir, *options])
     assert pq.read_table(tmp_path / "wages")["total_pay"].to_pylist() == [150]
 
 
+@pytest.mark.parametrize(
+    "setting", ['"pension_rate": -1', '"rest_hours": NaN', '"night_ends_hour": 6.5', '"typo": 1']
+)
+def test_impossible_setting_is_refused_by_name(tmp_path, capsys, setting):
+    (tmp_path / "policy.json").write_text(f"{{{setting}}}")
+    with pytest.raises(SystemExit):
+        main(["shift_wages", str(tmp_path), "--policy", f"{tmp_path}/policy.json"])
+    assert setting.split('"')[1] in capsys.readouterr().err
+
+
 def test_drain_reports_outcomes(spark, tmp_path, capsys):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "notes.txt").write_text("not an export")
     folders = [f"{tmp_path}/{name}" for name in ("in", "first", "second")]
-    main(
-        [
-            "drain",
-            *folders,
-            "--state-dir",
-            f"{tmp_path}/state",
-            "--data-dir",
-            write_tables(tmp_path),
-        ]
-    )
+    options = ["--state-dir", f"{tmp_path}/state", "--data-dir", write_tables(tmp_path)]
+    main(["drain", *folders, *options])
     assert "ignored" in capsys.readouterr().out

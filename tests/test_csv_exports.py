@@ -58,24 +58,8 @@ def scan_of(spark, folder: Path, files: dict[str, str | bytes], **options):
 @pytest.mark.parametrize("block_bytes", [1, 7, 40, 1 << 20])
 def test_any_text_in_any_blocks_reads_as_it_does_whole(spark, tmp_path, block_bytes):
     pick = random.Random(block_bytes)
-    pieces = [
-        '"',
-        '"',
-        '""',
-        ",",
-        ',"',
-        "\n",
-        "\n",
-        "\r\n",
-        "\r",
-        "a",
-        " ",
-        "é",
-        "\\",
-        "NA",
-        "007",
-        BOM,
-    ]
+    punctuation = ['"', '"', '""', ",", ',"', "\n", "\n", "\r\n", "\r"]
+    pieces = [*punctuation, "a", " ", "é", "\\", "NA", "007", BOM]
     openings = ["", "\n\n", "a,b,c,d,e\n", f'{BOM}"a\n",a,,NA, e\r\n', "a,b,c,d,e,f,g\n"]
     files = {
         f"{number}.csv": pick.choice(openings) + "".join(pick.choices(pieces, k=pick.randrange(50)))
@@ -83,23 +67,17 @@ def test_any_text_in_any_blocks_reads_as_it_does_whole(spark, tmp_path, block_by
     }
     expected = cells_by_brute_force(files)
     assert len({name for name, *_ in expected}) > 50
-    assert (
-        sorted(scan_of(spark, tmp_path, files, block_bytes=block_bytes).cells().collect())
-        == expected
-    )
+    found = scan_of(spark, tmp_path, files, block_bytes=block_bytes).cells()
+    assert sorted(found.collect()) == expected
 
 
 def test_sample_exports_read_as_they_do_by_brute_force(spark, samples, caplog):
-    files = {
-        row["file_name"]: row["file_text"] for row in read_rows(samples / "sf0.01", "inbox_files")
-    }
-    assert sorted(scan_exports(spark, str(samples / "sf0.01")).collect()) == cells_by_brute_force(
-        files
-    )
+    data_dir = str(samples / "sf0.01")
+    files = {row["file_name"]: row["file_text"] for row in read_rows(data_dir, "inbox_files")}
+    assert sorted(scan_exports(spark, data_dir).collect()) == cells_by_brute_force(files)
     for name, text in files.items():
-        assert (name in caplog.text) == (
-            name.lower().endswith(".csv") and not records_by_brute_force(text)
-        )
+        is_unreadable = name.lower().endswith(".csv") and not records_by_brute_force(text)
+        assert (name in caplog.text) == is_unreadable
 
 
 def test_every_file_is_accounted_for_whatever_its_name(spark, tmp_path):

@@ -23,6 +23,18 @@ def data_dir(samples):
     return str(samples / "sf0.01")
 
 
+@pytest.fixture(scope="module")
+def history(data_dir) -> pd.DataFrame:
+    return stated_result("merge_visit_history", data_dir).to_pandas()
+
+
+@pytest.fixture(scope="module")
+def job_visits(history) -> pd.DataFrame:
+    """The visits with a job and an arrival time, in order."""
+    known = history.dropna(subset=["job_number", "time_on_site"])
+    return known.sort_values(["time_on_site", "row_id"])
+
+
 @pytest.fixture(scope="module")
 def visits(data_dir) -> pd.DataFrame:
     return plausible_visits(data_dir)
@@ -33,27 +45,21 @@ def plausible_visits(data_dir: str) -> pd.DataFrame:
     return timed.assign(hours=timed.on_site_seconds / 3600).query("hours <= 16")
 
 
-def test_quantiles_are_within_half_a_percent_of_rank(spark, data_dir):
-    history = (
-        stated_result("merge_visit_history", data_dir).to_pandas().fillna({"job_category": ""})
-    )
+def test_quantiles_are_within_half_a_percent_of_rank(spark, data_dir, history):
+    trades = history.job_category.fillna("")
     spans = {
         "travel": history.time_on_site - history.job_travel,
         "on_site": history.time_off_site - history.time_on_site,
     }
     found = estimates.approx_time_quantiles(spark, data_dir).collect()
-    assert len(found) == 2 * history.job_category.nunique()
+    assert len(found) == 2 * trades.nunique()
     for row in found:
-        seconds = (
-            spans[row.measure][history.job_category == (row.job_category or "")].dt.total_seconds()
-        )
+        seconds = spans[row.measure][trades == (row.job_category or "")].dt.total_seconds()
         values = sorted(seconds[seconds > 0])
         assert row.visits == len(values)
         for estimate, share in ((row.p50, 0.5), (row.p90, 0.9), (row.p99, 0.99)):
-            low, high = (
-                math.floor((share - 0.005) * row.visits),
-                math.ceil((share + 0.005) * row.visits),
-            )
+            low = math.floor((share - 0.005) * row.visits)
+            high = math.ceil((share + 0.005) * row.visits)
             assert values[max(low, 1) - 1] <= estimate <= values[high - 1]
 
 
@@ -64,9 +70,8 @@ def test_reach_is_within_a_few_percent(spark, odd_dir):
     names = names.mask(names == "")
     groups = {"all": names, **dict(list(names.groupby(lines.job_travel.dt.date.map(months))))}
     found = estimates.approx_monthly_reach(spark, odd_dir).collect()
-    assert {row.pay_month: row.total_lines for row in found} == {
-        month: len(g) for month, g in groups.items()
-    }
+    sizes = {month: len(group) for month, group in groups.items()}
+    assert {row.pay_month: row.total_lines for row in found} == sizes
     for row in found:
         group = groups[row.pay_month]
         sites = len(group[["customer_name", "site_name"]].dropna().drop_duplicates())
@@ -112,9 +117,8 @@ def test_audit_sample_is_sized_weighted_fair_and_repeatable(spark, data_dir):
         middle = ledger[name].median()
         share = np.average(sample[name] < middle, weights=sample.weight)
         assert abs(share - (ledger[name] < middle).mean()) < 2.5 / math.sqrt(len(sample))
-    reordered = stated.select(list(sample.columns.intersection(ledger.columns))).sort_by(
-        "total_pay"
-    )
+    shown = list(sample.columns.intersection(ledger.columns))
+    reordered = stated.select(shown).sort_by("total_pay")
     again = audit_sample(spark.createDataFrame(reordered).repartition(5))
     assert {row.shift_id for row in again.collect()} == set(sample.shift_id)
 
@@ -122,12 +126,8 @@ def test_audit_sample_is_sized_weighted_fair_and_repeatable(spark, data_dir):
 def pace_by_dense_ridge(visits: pd.DataFrame) -> dict[str, float]:
     visits = visits.dropna(subset="engineer")
     engineers = pd.get_dummies(visits.engineer)
-    design = (
-        np.hstack(
-            [engineers, pd.get_dummies(visits.job_type.map(repr) + visits.job_category.map(repr))]
-        )
-        * 1.0
-    )
+    kinds = pd.get_dummies(visits.job_type.map(repr) + visits.job_category.map(repr))
+    design = np.hstack([engineers, kinds]).astype(float)
     centred = np.log(visits.hours) - np.log(visits.hours).mean()
     effects = np.linalg.solve(design.T @ design + 5 * np.eye(design.shape[1]), design.T @ centred)
     return dict(zip(engineers.columns, np.exp(effects)))
@@ -154,15 +154,8 @@ def test_visit_hours_beat_the_median(spark, data_dir, visits):
     assert (found.actual_hours - found.predicted_hours).abs().mean() < 0.8 * baseline
 
 
-def test_recall_risk_ranks_recalled_jobs_higher(spark, data_dir):
-    history = (
-        stated_result("merge_visit_history", data_dir)
-        .to_pandas()
-        .dropna(subset=["job_number", "time_on_site"])
-    )
-    history = history.assign(family=history.job_number.str.split("/").str[0]).sort_values(
-        ["time_on_site", "row_id"]
-    )
+def test_recall_risk_ranks_recalled_jobs_higher(spark, data_dir, job_visits):
+    history = job_visits.assign(family=job_visits.job_number.str.split("/").str[0])
     firsts = (
         history[history.job_type != "RECALL"]
         .drop_duplicates("family")
@@ -205,19 +198,12 @@ def test_forecast_beats_the_daily_average(spark, data_dir, visits):
     baseline = found.job_category.map(past.groupby("job_category").hours.sum() / days)
     assert len(found) == 14 * past.job_category.nunique()
     assert found.actual_hours.sum() == pytest.approx(visits.hours.sum() - past.hours.sum())
-    assert (
-        (found.forecast_hours - found.actual_hours).abs().sum()
-        < 0.8 * (baseline - found.actual_hours).abs().sum()
-    )
+    error = (found.forecast_hours - found.actual_hours).abs().sum()
+    assert error < 0.8 * (baseline - found.actual_hours).abs().sum()
 
 
-def test_suggested_categories_are_mostly_right(spark, data_dir):
-    history = (
-        stated_result("merge_visit_history", data_dir)
-        .to_pandas()
-        .dropna(subset=["job_number", "time_on_site"])
-    )
-    firsts = history.sort_values(["time_on_site", "row_id"]).drop_duplicates("job_number")
+def test_suggested_categories_are_mostly_right(spark, data_dir, job_visits):
+    firsts = job_visits.drop_duplicates("job_number")
     wanted = firsts.job_number[firsts.job_category.isna() | (firsts.time_on_site >= "2026-01-05")]
     with_parts = stated_result("merge_part_history", data_dir)["job_id"].to_pylist()
     found = estimates.suggest_job_category(spark, data_dir).toPandas()
@@ -247,15 +233,8 @@ def test_segments_are_compact_and_repeatable(spark, data_dir, visits):
 @pytest.mark.parametrize("lengths", [[], [1, 1], [1, 2, 1], [1, 2, 3, 4, 4]])
 def test_few_distinct_sites_get_a_segment_each(spark, tmp_path, lengths):
     lines = [
-        visit(
-            "Ann",
-            "03/06/2025",
-            f"- 0:00 {hours}:00",
-            str(n),
-            customer_name="Acme",
-            site_name=str(n),
-        )
-        for n, hours in enumerate(lengths)
+        visit("Ann", "03/06/2025", f"- 0:00 {hours}:00", site, customer_name="Acme", site_name=site)
+        for site, hours in zip("01234", lengths)
     ]
     sites = estimates.segment_sites(spark, write_tables(tmp_path, visit_rows=lines)).collect()
     assert len(sites) == len(lengths)

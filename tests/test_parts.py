@@ -65,20 +65,8 @@ def test_quantities(spark):
         "2." + "9" * 30: 2,
         str(2**63 - 1): 2**63 - 1,
     }
-    unusable = [
-        None,
-        "",
-        "0",
-        "-3",
-        ".9",
-        "1,000",
-        "2m",
-        "2d",
-        "inf",
-        str(2**63),
-        "1e999999999",
-        "1e-999999999",
-    ]
+    out_of_range = ["0", "-3", ".9", str(2**63), "1e999999999", "1e-999999999"]
+    unusable = [None, "", "1,000", "2m", "2d", "inf", *out_of_range]
     lines = frame(spark, "part_lines", [{"quantity": text} for text in [*whole, *unusable]])
     assert column(clean_part_lines(lines), "quantity") == [*whole.values(), *[1] * len(unusable)]
 

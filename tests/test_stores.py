@@ -45,11 +45,13 @@ def test_failed_update_changes_nothing(spark, table, tmp_path):
     failing = months(spark, ("2025-01", 4)).withColumn("row_id", F.raise_error("lost").cast("long"))
     with pytest.raises(Exception, match="lost"):
         table.replace(failing)
-    assert column(StoredTable(spark, str(tmp_path), by_label("month")).read(), "row_id") == [
-        1,
-        2,
-        3,
-    ]
+    reopened = StoredTable(spark, str(tmp_path), by_label("month"))
+    assert column(reopened.read(), "row_id") == [1, 2, 3]
+
+
+def test_append_hands_back_only_its_own_rows(spark, table):
+    load = table.append(months(spark, ("2025-01", 4), (None, 5)))
+    assert (column(load.rows, "row_id"), sorted(load.months)) == ([4, 5], ["2025-01", "undated"])
 
 
 def test_emptied_table_keeps_its_columns(spark, table):
@@ -126,7 +128,5 @@ def test_rerunning_a_pay_month_leaves_the_others_alone(spark, samples, tmp_path)
     payroll = Payroll(spark, str(tmp_path))
     payroll.run(shifts.withColumn("bonus", F.lit(0)))
     payroll.run(shifts.withColumn("bonus", F.lit(1)), ["2025-11"])
-    assert payroll.read().where("bonus > 0").select("pay_month").distinct().collect() == [
-        ("2025-11",)
-    ]
+    assert {row.pay_month for row in payroll.read().where("bonus > 0").collect()} == {"2025-11"}
     assert payroll.read().agg(F.sum("shifts")).first()[0] == shifts.count()
