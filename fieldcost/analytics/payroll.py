@@ -195,6 +195,16 @@ def audit_sample(shifts: DataFrame, one_in: int = 50, seed: int = 0) -> DataFram
     )
 
 
+def ledger_totals(shifts: DataFrame) -> DataFrame:
+    """One line of control totals for each pay month of the shift ledger."""
+    return shifts.groupBy("pay_month").agg(
+        F.count("*").alias("shifts"),
+        F.sum("visits").alias("visits"),
+        sum_money("total_pay").alias("total_pay"),
+        sum_money("total_profit").alias("total_profit"),
+    )
+
+
 def report_totals(report: DataFrame) -> DataFrame:
     """One line of totals for each export's visit report."""
     return report.groupBy("batch_id").agg(

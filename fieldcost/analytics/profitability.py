@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fieldcost.functions.columns import or_zero, percent_of
 from fieldcost.functions.money import exact_difference, sum_money, to_penny
 from fieldcost.functions.times import HOUR
+from fieldcost.operators.shifts import is_shift_summary
 from fieldcost.scale.joins import look_up
 from fieldcost.scale.staging import stage
 
@@ -116,7 +117,7 @@ def cost_reconciliation(visits: DataFrame) -> DataFrame:
     `idle_cost` is that of shifts without time on site, which falls on no job. What is left of
     the difference is `rounding`. `visits` carry their shifts' measures.
     """
-    is_summary = F.col("row_id") == F.col("shift_id")
+    is_summary = is_shift_summary()
     is_idle = is_summary & (F.col("on_site_hours") <= 0)
     left_over = F.col("shift_cost") - F.col("job_cost") - F.col("idle_cost")
     return (

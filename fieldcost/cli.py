@@ -8,10 +8,13 @@ from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
+from fieldcost.inbox.routing import route_files
 from fieldcost.plans.catalog import JOBS
 from fieldcost.plans.inputs import Inputs
 from fieldcost.session import build_session
 from fieldcost.settings import DEFAULT_POLICY, PayPolicy
+from fieldcost.sources.csv_exports import describe_csv_files
+from fieldcost.sources.files import list_files
 from fieldcost.streaming.inbox import InboxIngest
 
 
@@ -60,6 +63,11 @@ def _parser() -> argparse.ArgumentParser:
     drain.add_argument("--policy", default=DEFAULT_POLICY, **_OPTION_STYLES[PayPolicy])
     drain.set_defaults(command=_drain)
 
+    check = commands.add_parser("check", help="Say what `drain` would make of each waiting file.")
+    check.add_argument("inbox")
+    check.add_argument("--rows", type=int, default=100, help="how many files to show")
+    check.set_defaults(command=_check)
+
     for name, job in JOBS.items():
         run = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         run.add_argument("data_dir", help="the folder of input tables")
@@ -89,6 +97,12 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
         result.show()
 
 
+def _check(spark: SparkSession, options: argparse.Namespace) -> None:
+    routed = route_files(describe_csv_files(list_files(spark, options.inbox), options.inbox))
+    verdicts = routed.select("file_name", "kind", "verdict", "records", "problem")
+    verdicts.orderBy(routed.problem.isNull(), "file_name").show(options.rows, truncate=False)
+
+
 def _drain(spark: SparkSession, options: argparse.Namespace) -> None:
     inputs = Inputs(spark, options.data_dir)
     ingest = InboxIngest(

@@ -52,22 +52,20 @@ def firm_costing(
     return _MergingCosting(narrowed(updates, _SHIFT_LEDGER_INPUTS), roster, policy)
 
 
-def build_visit_ledger(
+def costed_visits(
     updates: DataFrame,
     roster: DataFrame,
     rate_changes: DataFrame,
     policy: PayPolicy = DEFAULT_POLICY,
     blame_recalls: bool = True,
 ) -> DataFrame:
-    """Each visit with its descriptions, its share of its job, its cost and its profit.
+    """Each visit with the `VISIT_LEDGER_COLUMNS`, and the `SHIFT_LEDGER_COLUMNS` of its shift.
 
     Without `blame_recalls`, `engineer_recall` is left out and job families need no ordering.
     """
     costing = _MergingCosting(narrowed(updates, _VISIT_LEDGER_INPUTS), roster, policy)
     revenue = to_penny(or_zero("labour") + or_zero("material_sell"))
-    columns = [name for name in VISIT_LEDGER_COLUMNS if blame_recalls or name != "engineer_recall"]
-    visits = costing.visits(rate_changes, blame_recalls)
-    return visits.withColumn("revenue", revenue).select(*columns)
+    return costing.visits(rate_changes, blame_recalls).withColumn("revenue", revenue)
 
 
 class _MergingCosting(Costing):

@@ -40,6 +40,11 @@ def with_shift_totals(
     return _with_hours(grouping(timeline, by_engineer, total_up, measure=measure))
 
 
+def is_shift_summary() -> Column:
+    """Whether a visit with its shift's totals is the shift's last, and so stands for it."""
+    return F.col("row_id") == F.col("shift_id")
+
+
 def _shift_totals() -> dict[str, Column]:
     return {
         "shift_id": F.max_by("row_id", "line_no"),

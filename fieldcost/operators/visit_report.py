@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fieldcost.operators.cleaning import VISIT_AMOUNTS, VISIT_TEXT, VISIT_TIMES, clean_visits
 from fieldcost.operators.costing import Costing
 from fieldcost.operators.layout import VISIT_REPORT, Scope
+from fieldcost.operators.shifts import is_shift_summary
 from fieldcost.operators.steps import Steps
 from fieldcost.settings import DEFAULT_POLICY, PayPolicy
 
@@ -41,7 +42,7 @@ def build_visit_report(
     costing = Costing(cleaned, roster, policy, steps, number_by_file=True)
     shown_if = {
         Scope.SHIFT_VISITS: steps.shifts,
-        Scope.SHIFT_SUMMARY: steps.shifts & (F.col("row_id") == F.col("shift_id")),
+        Scope.SHIFT_SUMMARY: steps.shifts & is_shift_summary(),
     }
     columns = [
         F.when(shown_if[c.scope], F.col(_SHOWN_AS.get(c.name, c.name))).alias(c.name)

@@ -14,14 +14,14 @@ from fieldcost.models import (
     visit_hours,
 )
 from fieldcost.operators.history import KIND_OF_WORK
-from fieldcost.plans.inputs import Inputs
+from fieldcost.plans.inputs import open_inputs
 from fieldcost.scale.staging import scratch_folder
 from fieldcost.sources.stored import StoredTable, by_label
 
 
 def approx_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and worst-case travel and on-site times for each trade."""
-    history = Inputs(spark, data_dir).history("job_category", "job_travel", "time_off_site")
+    history = open_inputs(spark, data_dir).history("job_category", "job_travel", "time_off_site")
     return sketches.time_quantiles(history)
 
 
@@ -30,25 +30,25 @@ def approx_monthly_reach(
 ) -> DataFrame:
     """Store a small summary per pay month, and estimate distinct jobs, sites and customers."""
     summaries = StoredTable(spark, out_dir or scratch_folder(spark, "reach"), by_label("pay_month"))
-    summaries.replace(sketches.reach_summaries(Inputs(spark, data_dir).visits))
+    summaries.replace(sketches.reach_summaries(open_inputs(spark, data_dir).visits))
     return sketches.reach_estimates(summaries.read())
 
 
 def approx_frequent_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parts that dominate the parts exports."""
-    return sketches.frequent_parts(Inputs(spark, data_dir).part_lines)
+    return sketches.frequent_parts(open_inputs(spark, data_dir).part_lines)
 
 
 def engineer_pace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each engineer's speed, allowing for the mix of work they get."""
-    return pace.engineer_pace(Inputs(spark, data_dir).history("time_off_site", *KIND_OF_WORK))
+    return pace.engineer_pace(open_inputs(spark, data_dir).history("time_off_site", *KIND_OF_WORK))
 
 
 def predict_visit_hours(
     spark: SparkSession, data_dir: str, learn_before: date = date(2026, 1, 5)
 ) -> DataFrame:
     """Predicted beside actual hours, for scheduling and quoting."""
-    history = Inputs(spark, data_dir).history("time_off_site", *KIND_OF_WORK)
+    history = open_inputs(spark, data_dir).history("time_off_site", *KIND_OF_WORK)
     return visit_hours.predict_visit_hours(history, learn_before)
 
 
@@ -56,7 +56,7 @@ def predict_recall_risk(
     spark: SparkSession, data_dir: str, learn_before: date = date(2025, 12, 8)
 ) -> DataFrame:
     """Each newly attended job's risk of a recall within three weeks, to target quality checks."""
-    history = Inputs(spark, data_dir).history("material_cost", *KIND_OF_WORK)
+    history = open_inputs(spark, data_dir).history("material_cost", *KIND_OF_WORK)
     return recall_risk.predict_recall_risk(history, learn_before)
 
 
@@ -64,7 +64,7 @@ def forecast_daily_hours(
     spark: SparkSession, data_dir: str, first_day: date = date(2026, 1, 12)
 ) -> DataFrame:
     """Each trade's daily on-site hours two weeks ahead, for staffing."""
-    history = Inputs(spark, data_dir).history("job_category", "time_off_site")
+    history = open_inputs(spark, data_dir).history("job_category", "time_off_site")
     return daily_hours.forecast_daily_hours(history, first_day)
 
 
@@ -72,7 +72,7 @@ def suggest_job_category(
     spark: SparkSession, data_dir: str, learn_before: date = date(2026, 1, 5)
 ) -> DataFrame:
     """The trade that each new or uncategorised job's parts point to."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return job_category.suggest_job_category(
         inputs.history("job_category"), inputs.parts, learn_before
     )
@@ -80,7 +80,7 @@ def suggest_job_category(
 
 def segment_sites(spark: SparkSession, data_dir: str, segments: int = 5) -> DataFrame:
     """Customer sites grouped into service profiles, for pricing."""
-    history = Inputs(spark, data_dir).history(
+    history = open_inputs(spark, data_dir).history(
         "customer_name", "site_name", "job_type", "time_off_site"
     )
     return site_segments.segment_sites(history, segments)

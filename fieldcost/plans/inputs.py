@@ -1,4 +1,4 @@
-"""The inputs that jobs start from."""
+"""The inputs that jobs start from: raw tables, or a warehouse that was built from them."""
 
 from dataclasses import dataclass
 from datetime import datetime
@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from fieldcost.functions.times import wall_clock
 from fieldcost.operators.cleaning import clean_visits
 from fieldcost.operators.costing import COSTING_COLUMNS, Costing
-from fieldcost.operators.history import part_history, visit_history, visit_updates
-from fieldcost.operators.ledgers import firm_costing
+from fieldcost.operators.history import narrowed, part_history, visit_history, visit_updates
+from fieldcost.operators.ledgers import costed_visits, firm_costing, timesheet
 from fieldcost.operators.roster import load_roster
 from fieldcost.settings import PayPolicy
 from fieldcost.sources.tables import read_lines, read_table
+from fieldcost.stores.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
@@ -74,8 +75,71 @@ class Inputs:
         """The costing of the current visits over all exports."""
         return firm_costing(self.updates, self.roster, policy)
 
+    def timesheet(self, policy: PayPolicy) -> DataFrame:
+        """The firm's shifts, with at least their times and hours."""
+        return timesheet(self.updates, policy)
+
+    def shift_ledger(self, policy: PayPolicy) -> DataFrame:
+        """The firm's shifts, with at least the columns of the shift ledger."""
+        return self.firm_costing(policy).shifts(self.rate_changes)
+
+    def visit_ledger(self, policy: PayPolicy, blame_recalls: bool = False) -> DataFrame:
+        """Likewise for visits. `engineer_recall` is there for sure only with `blame_recalls`."""
+        return costed_visits(self.updates, self.roster, self.rate_changes, policy, blame_recalls)
+
     def _lines(self, table: str) -> DataFrame:
         lines = read_lines(self.spark, self.data_dir, table)
         if self.received_before is None:
             return lines
         return lines.where(lines.received_at < wall_clock(self.received_before))
+
+
+class WarehouseInputs(Inputs):
+    """What a warehouse has stored. Under another policy, its history is costed afresh."""
+
+    @cached_property
+    def _stored(self) -> Warehouse:
+        return Warehouse(self.spark, self.data_dir)
+
+    @cached_property
+    def roster(self) -> DataFrame:
+        return self._stored.roster.read()
+
+    @cached_property
+    def rate_changes(self) -> DataFrame:
+        return self._stored.rate_changes.read()
+
+    @cached_property
+    def updates(self) -> DataFrame:
+        return self._stored.visits.updates()
+
+    @cached_property
+    def parts(self) -> DataFrame:
+        return self._stored.parts.read()
+
+    def history(self, *columns: str) -> DataFrame:
+        visits = self._stored.visits.read()
+        return narrowed(visits, columns) if columns else visits
+
+    def timesheet(self, policy: PayPolicy) -> DataFrame:
+        if self._stored.is_costed_under(policy):
+            return self._stored.shift_ledger()
+        return super().timesheet(policy)
+
+    def shift_ledger(self, policy: PayPolicy) -> DataFrame:
+        if self._stored.is_costed_under(policy):
+            return self._stored.shift_ledger()
+        return super().shift_ledger(policy)
+
+    def visit_ledger(self, policy: PayPolicy, blame_recalls: bool = False) -> DataFrame:
+        if self._stored.is_costed_under(policy):
+            return self._stored.visit_ledger()
+        return super().visit_ledger(policy, blame_recalls)
+
+    def _lines(self, table: str) -> DataFrame:
+        raise ValueError(f"this job needs the raw table {table}, which a warehouse does not keep")
+
+
+def open_inputs(spark: SparkSession, data_dir: str) -> Inputs:
+    """The inputs in a folder that holds either the raw tables or a warehouse."""
+    return (WarehouseInputs if Warehouse.is_at(spark, data_dir) else Inputs)(spark, data_dir)

@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fieldcost.analytics import jobs, profitability
 from fieldcost.operators.cleaning import VISIT_AMOUNTS
 from fieldcost.operators.history import KIND_OF_WORK
-from fieldcost.operators.ledgers import build_visit_ledger
-from fieldcost.plans.inputs import Inputs
+from fieldcost.plans.inputs import open_inputs
 from fieldcost.settings import DEFAULT_POLICY, PayPolicy
 
 
@@ -14,28 +13,28 @@ def job_profitability(
     spark: SparkSession, data_dir: str, policy: PayPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Each job's revenue, costs, profit and margin over all its visits and exports."""
-    return profitability.job_profitability(_ledger(Inputs(spark, data_dir), policy))
+    return profitability.job_profitability(open_inputs(spark, data_dir).visit_ledger(policy))
 
 
 def customer_site_profit(
     spark: SparkSession, data_dir: str, policy: PayPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Profit by site, by customer and for the whole firm."""
-    return profitability.customer_site_profit(_ledger(Inputs(spark, data_dir), policy))
+    return profitability.customer_site_profit(open_inputs(spark, data_dir).visit_ledger(policy))
 
 
 def work_mix_margins(
     spark: SparkSession, data_dir: str, policy: PayPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Margins by pay month, job type and trade, with all subtotals."""
-    return profitability.work_mix_margins(_ledger(Inputs(spark, data_dir), policy))
+    return profitability.work_mix_margins(open_inputs(spark, data_dir).visit_ledger(policy))
 
 
 def recall_scorecard(
     spark: SparkSession, data_dir: str, policy: PayPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """How often each lead engineer's work is recalled, and what that costs."""
-    ledger = _ledger(Inputs(spark, data_dir), policy, blame_recalls=True)
+    ledger = open_inputs(spark, data_dir).visit_ledger(policy, blame_recalls=True)
     return profitability.recall_scorecard(ledger)
 
 
@@ -43,7 +42,7 @@ def revenue_reconciliation(
     spark: SparkSession, data_dir: str, policy: PayPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Each job's shared-out revenue against its price, export by export."""
-    shares = Inputs(spark, data_dir).export_costing(policy).shares()
+    shares = open_inputs(spark, data_dir).export_costing(policy).shares()
     return profitability.revenue_reconciliation(shares)
 
 
@@ -51,31 +50,31 @@ def cost_reconciliation(
     spark: SparkSession, data_dir: str, policy: PayPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """The cost of each pay month's shifts against the part of it that reaches a job."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     visits = inputs.firm_costing(policy).visits(inputs.rate_changes, blame_recalls=False)
     return profitability.cost_reconciliation(visits)
 
 
 def first_time_fix_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each trade's call-outs that needed no return visit, month by month."""
-    return jobs.first_time_fix_rate(Inputs(spark, data_dir).history(*KIND_OF_WORK))
+    return jobs.first_time_fix_rate(open_inputs(spark, data_dir).history(*KIND_OF_WORK))
 
 
 def unpriced_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chargeable jobs that were worked on but have no price, and so would never be invoiced."""
     columns = ("job_type", "customer_name", "time_off_site", *VISIT_AMOUNTS)
-    return jobs.unpriced_jobs(Inputs(spark, data_dir).history(*columns))
+    return jobs.unpriced_jobs(open_inputs(spark, data_dir).history(*columns))
 
 
 def repeat_site_callouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of call-outs to one site for one trade, which point to faults never fixed."""
-    history = Inputs(spark, data_dir).history("customer_name", "site_name", *KIND_OF_WORK)
+    history = open_inputs(spark, data_dir).history("customer_name", "site_name", *KIND_OF_WORK)
     return jobs.repeat_site_callouts(history)
 
 
 def linked_job_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Call-outs, their quotes, follow-on work and recalls, chained into whole cases."""
-    history = Inputs(spark, data_dir).history(
+    history = open_inputs(spark, data_dir).history(
         "quote_number", "customer_order_number", "customer_name"
     )
     return jobs.linked_job_cases(history)
@@ -84,11 +83,5 @@ def linked_job_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 def unusual_visit_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits far longer or shorter than is usual for their kind of work."""
     return jobs.unusual_visit_lengths(
-        Inputs(spark, data_dir).history("time_off_site", *KIND_OF_WORK)
-    )
-
-
-def _ledger(inputs: Inputs, policy: PayPolicy, blame_recalls: bool = False) -> DataFrame:
-    return build_visit_ledger(
-        inputs.updates, inputs.roster, inputs.rate_changes, policy, blame_recalls
+        open_inputs(spark, data_dir).history("time_off_site", *KIND_OF_WORK)
     )

@@ -9,7 +9,7 @@ from fieldcost.analytics import payroll
 from fieldcost.operators.ledgers import timesheet
 from fieldcost.operators.roster import with_pay_terms
 from fieldcost.operators.wages import with_paid_hours, with_wages
-from fieldcost.plans.inputs import Inputs
+from fieldcost.plans.inputs import Inputs, open_inputs
 from fieldcost.scale.staging import scratch_folder
 from fieldcost.settings import DEFAULT_POLICY, PayPolicy
 from fieldcost.stores.ledgers import Payroll
@@ -33,7 +33,7 @@ def monthly_payroll(
 ) -> DataFrame:
     """Store each worker's pay for all pay months, or rerun one 'YYYY-MM' and keep the others."""
     table = Payroll(spark, out_dir or scratch_folder(spark, "payroll"))
-    table.run(_costed_shifts(Inputs(spark, data_dir), policy), [pay_month] if pay_month else None)
+    table.run(open_inputs(spark, data_dir).shift_ledger(policy), [pay_month] if pay_month else None)
     return table.read()
 
 
@@ -44,22 +44,22 @@ def payroll_restatements(
     paid_at: datetime = LAST_PAY_RUN,
 ) -> DataFrame:
     """Back pay and clawbacks that late and corrected visits cause in months already paid."""
-    paid = _costed_shifts(Inputs(spark, data_dir, received_before=paid_at), policy)
-    return payroll.restatements(paid, _costed_shifts(Inputs(spark, data_dir), policy), paid_at)
+    paid = Inputs(spark, data_dir, received_before=paid_at).shift_ledger(policy)
+    return payroll.restatements(paid, Inputs(spark, data_dir).shift_ledger(policy), paid_at)
 
 
 def unpaid_shifts(
     spark: SparkSession, data_dir: str, policy: PayPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Shifts that were worked yet pay nothing, with the cause."""
-    return payroll.unpaid_shifts(_waged_shifts(Inputs(spark, data_dir), policy))
+    return payroll.unpaid_shifts(_waged_shifts(open_inputs(spark, data_dir), policy))
 
 
 def pay_rise_cost(
     spark: SparkSession, data_dir: str, policy: PayPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """What dated pay changes cost per worker and pay month, against base rates."""
-    return payroll.pay_rise_cost(_waged_shifts(Inputs(spark, data_dir), policy), policy)
+    return payroll.pay_rise_cost(_waged_shifts(open_inputs(spark, data_dir), policy), policy)
 
 
 def policy_change_cost(
@@ -69,27 +69,23 @@ def policy_change_cost(
     proposed: PayPolicy = PROPOSED_POLICY,
 ) -> DataFrame:
     """Pay, profit and bonus per pay month, as they are and under proposed settings."""
-    return payroll.policy_change_cost(
-        _costed_shifts(Inputs(spark, data_dir), policy), policy, proposed
-    )
+    inputs = open_inputs(spark, data_dir)
+    shifts = inputs.firm_costing(policy).shifts(inputs.rate_changes)
+    return payroll.policy_change_cost(shifts, policy, proposed)
 
 
 def engineer_league_table(
     spark: SparkSession, data_dir: str, policy: PayPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Engineers ranked by profit in each pay month, day and night rosters apart."""
-    return payroll.league_table(_costed_shifts(Inputs(spark, data_dir), policy))
+    return payroll.league_table(open_inputs(spark, data_dir).shift_ledger(policy))
 
 
 def payroll_audit_sample(
     spark: SparkSession, data_dir: str, policy: PayPolicy = DEFAULT_POLICY, seed: int = 0
 ) -> DataFrame:
     """A repeatable, weighted sample of shifts from every pay month and regime, to check by hand."""
-    return payroll.audit_sample(_waged_shifts(Inputs(spark, data_dir), policy), seed=seed)
-
-
-def _costed_shifts(inputs: Inputs, policy: PayPolicy) -> DataFrame:
-    return inputs.firm_costing(policy).shifts(inputs.rate_changes)
+    return payroll.audit_sample(_waged_shifts(open_inputs(spark, data_dir), policy), seed=seed)
 
 
 def _waged_shifts(inputs: Inputs, policy: PayPolicy) -> DataFrame:

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldcost.analytics import workforce
-from fieldcost.operators.ledgers import timesheet
-from fieldcost.plans.inputs import Inputs
+from fieldcost.plans.inputs import open_inputs
 from fieldcost.settings import DEFAULT_POLICY, PayPolicy
 
 
@@ -12,21 +11,21 @@ def rolling_weekly_hours(
     spark: SparkSession, data_dir: str, policy: PayPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Each worker's weekly hours and four-week average, to spot sustained overwork."""
-    return workforce.rolling_weekly_hours(timesheet(Inputs(spark, data_dir).updates, policy))
+    return workforce.rolling_weekly_hours(open_inputs(spark, data_dir).timesheet(policy))
 
 
 def short_rests(
     spark: SparkSession, data_dir: str, policy: PayPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Shifts begun too soon after the worker's previous one."""
-    return workforce.short_rests(timesheet(Inputs(spark, data_dir).updates, policy), policy)
+    return workforce.short_rests(open_inputs(spark, data_dir).timesheet(policy), policy)
 
 
 def time_utilisation(
     spark: SparkSession, data_dir: str, policy: PayPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Each worker's paid hours against time on site, travelling and driving home."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return workforce.time_utilisation(inputs.updates, inputs.roster, policy)
 
 
@@ -34,24 +33,25 @@ def forward_bookings(
     spark: SparkSession, data_dir: str, policy: PayPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """The work booked ahead in each export, which the visit report leaves out."""
-    return workforce.forward_bookings(Inputs(spark, data_dir).visit_lines, policy)
+    return workforce.forward_bookings(open_inputs(spark, data_dir).visit_lines, policy)
 
 
 def peak_engineers_on_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most engineers on site at once on each day, for capacity planning."""
-    return workforce.peak_engineers_on_site(Inputs(spark, data_dir).history("time_off_site"))
+    return workforce.peak_engineers_on_site(open_inputs(spark, data_dir).history("time_off_site"))
 
 
 def overlapping_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Engineers booked on two visits at once, which counts their hours twice."""
-    return workforce.overlapping_visits(Inputs(spark, data_dir).history("time_off_site"))
+    return workforce.overlapping_visits(open_inputs(spark, data_dir).history("time_off_site"))
 
 
 def crew_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who works alongside whom, and for how long."""
-    return workforce.crew_pairs(Inputs(spark, data_dir).history("site_name", "time_off_site"))
+    return workforce.crew_pairs(open_inputs(spark, data_dir).history("site_name", "time_off_site"))
 
 
 def crew_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The working teams: engineers linked, directly or through others, by time together."""
-    return workforce.crew_networks(Inputs(spark, data_dir).history("site_name", "time_off_site"))
+    history = open_inputs(spark, data_dir).history("site_name", "time_off_site")
+    return workforce.crew_networks(history)

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from fieldcost.functions.times import HOUR, epoch_seconds, seconds_between
 
-# Time is cut into cells of two sizes. A period is filed under the fine cells it touches, or under
-# coarse ones if it is longer than a coarse cell, so a mistyped year does not flood the join.
+# Time is cut into cells of three sizes: two hours, three weeks and fifteen years. A period is filed
+# under the largest that it outlasts, so a mistyped year or a placeholder cannot flood the join.
 _FINE_CELL = 2 * HOUR
-_COARSE_CELL = 512 * HOUR
+_COARSE_CELLS = (_FINE_CELL << 8, _FINE_CELL << 16)
 
 
 def starting_within(outer: DataFrame, inner: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -21,15 +21,20 @@ def starting_within(outer: DataFrame, inner: DataFrame, keys: Sequence[str]) ->
     `overlap_end` and `overlap_seconds` of the two. Null keys match nothing.
 
     Two periods overlap exactly when one starts during the other. A start lies in one cell of
-    each size, so every pair is found once and only near neighbours are ever compared.
+    each size, so every pair is found once and only near neighbours are ever compared. `outer`
+    is read twice.
     """
-    is_long = seconds_between("start", "end") > _COARSE_CELL
-    size = F.when(is_long, _COARSE_CELL).otherwise(_FINE_CELL)
+    length = seconds_between("start", "end")
+    longest = outer.agg(F.max(length)).first()[0] or 0
+    sizes = [_FINE_CELL, *[cell for cell in _COARSE_CELLS if cell < longest]]
+    size = F.lit(_FINE_CELL)
+    for cell in sizes[1:]:
+        size = F.when(length > cell, cell).otherwise(size)
     covered = F.sequence(_cell(epoch_seconds("start"), size), _cell(epoch_seconds("end") - 1, size))
     filed = outer.select(
         *keys, size.alias("_size"), F.explode(covered).alias("_cell"), _packed(outer, keys, "outer")
     )
-    probes = inner.withColumn("_size", F.explode(F.lit([_FINE_CELL, _COARSE_CELL]))).select(
+    probes = inner.withColumn("_size", F.explode(F.lit(sizes))).select(
         *keys,
         "_size",
         _cell(epoch_seconds("start"), F.col("_size")).alias("_cell"),

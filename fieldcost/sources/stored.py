@@ -73,11 +73,17 @@ class StoredTable:
         ]
         return self._read_folders(chosen, StructType.fromJson(listing["schema"]))
 
-    def replace(self, rows: DataFrame, months: Collection[str] | None = None) -> None:
+    def note(self) -> str | None:
+        """What the writer noted with the last update, if anything."""
+        return self._listing(self.version()).get("note")
+
+    def replace(
+        self, rows: DataFrame, months: Collection[str] | None = None, note: str | None = None
+    ) -> None:
         """Make `rows` the whole table, or replace only `months` by their share of `rows`."""
         if months is not None:
             rows = rows.where(self._month.isin(list(months)))
-        self._update(rows, lambda month: months is not None and month not in months)
+        self._update(rows, lambda month: months is not None and month not in months, note)
 
     def append(self, rows: DataFrame) -> Load:
         """Add the rows."""
@@ -102,7 +108,9 @@ class StoredTable:
         }
         return sorted(f"{self._path}/{folder}" for folder in present - in_use)
 
-    def _update(self, rows: DataFrame, keeps: Callable[[str], bool]) -> dict[str, str]:
+    def _update(
+        self, rows: DataFrame, keeps: Callable[[str], bool], note: str | None = None
+    ) -> dict[str, str]:
         """Add the rows to the months that it `keeps`, and return the new folder of each month."""
         version, update = self.version(), f"data/{uuid.uuid4().hex}"
         labelled = rows.withColumn(_MONTH, self._month)
@@ -112,7 +120,7 @@ class StoredTable:
         written = {name.partition("=")[2]: f"{update}/{name}" for name in self._names_in(update)}
         for month, folder in written.items():
             months.setdefault(month, []).append(folder)
-        listing = {"schema": rows.schema.jsonValue(), "months": months}
+        listing = {"schema": rows.schema.jsonValue(), "months": months, "note": note}
         self._versions.add_text(_version_file(version + 1), json.dumps(listing))
         return written
 

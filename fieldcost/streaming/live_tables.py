@@ -18,10 +18,11 @@ from fieldcost.operators.ledgers import timesheet
 from fieldcost.operators.parts import clean_part_lines
 from fieldcost.operators.visit_report import build_visit_report
 from fieldcost.scale.joins import having_keys, look_up
-from fieldcost.scale.staging import scratch_scope, stage
+from fieldcost.scale.staging import stage
 from fieldcost.settings import DEFAULT_POLICY, PayPolicy
 from fieldcost.sources.stored import KeyedTable, MergedTable, StoredTable, by_month
 from fieldcost.stores.history import PartHistory, VisitHistory
+from fieldcost.streaming.batches import for_each_batch
 
 TIMESHEET_COLUMNS = """
     engineer business_date visits shift_start last_off_site shift_end
@@ -41,21 +42,7 @@ class LiveTable(ABC):
 
         No watermark is set, because an export that is weeks late still counts.
         """
-
-        def apply_batch(batch: DataFrame, _number: int) -> None:
-            with scratch_scope():
-                self.apply(batch)
-
-        trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        (
-            self.events(*streams)
-            .writeStream.outputMode("update")
-            .foreachBatch(apply_batch)
-            .option("checkpointLocation", f"{self._path}/checkpoint")
-            .trigger(**trigger)
-            .start()
-            .awaitTermination()
-        )
+        for_each_batch(self.events(*streams), self.apply, f"{self._path}/checkpoint", interval)
 
     def events(self, lines: DataFrame) -> DataFrame:
         """The stream whose micro-batches go to `apply`."""

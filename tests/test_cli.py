@@ -41,3 +41,10 @@ def test_drain_reports_outcomes(spark, tmp_path, capsys):
     options = ["--state-dir", f"{tmp_path}/state", "--data-dir", write_tables(tmp_path)]
     main(["drain", *folders, *options])
     assert "ignored" in capsys.readouterr().out
+
+
+def test_check_names_the_problem_and_leaves_the_file(spark, tmp_path, capsys):
+    (tmp_path / "visits.csv").write_text("Engineer,Home Time\n")
+    main(["check", str(tmp_path)])
+    assert "lacks Job Travel" in capsys.readouterr().out
+    assert [file.name for file in tmp_path.iterdir()] == ["visits.csv"]

@@ -165,7 +165,7 @@ def test_staged_rows_lie_in_the_shared_folder_until_their_scope_ends(spark):
 def periods():
     pick = random.Random(2)
     starts = [datetime(1969, 12, 1) + timedelta(hours=pick.randrange(2000)) for _ in range(300)]
-    lengths = [0.01, 1, 2, 4, 30, 511, 512, 513, 24 * 365 * 50]
+    lengths = [0.01, 1, 2, 4, 30, 511, 512, 513, 131_072, 131_073, 24 * 365 * 50, 24 * 365 * 8000]
     return [
         (pick.choice("ab"), n, start, start + timedelta(hours=pick.choice(lengths)))
         for n, start in enumerate(starts)
@@ -184,7 +184,9 @@ def overlaps_by_brute_force(pairs) -> list:
 PERIOD = "key string, id long, start timestamp_ntz, end timestamp_ntz"
 
 
-def test_overlaps_within_one_table(spark, periods):
+@pytest.mark.parametrize("longest_days", [10, 100, 10**7])
+def test_overlaps_within_one_table(spark, periods, longest_days):
+    periods = [period for period in periods if (period[3] - period[2]).days < longest_days]
     in_order = sorted(periods, key=lambda period: (period[2], period[1]))
     found = overlaps_among(spark.createDataFrame(periods, PERIOD), ["key"], "id")
     assert sorted(found.select("outer.id", "inner.id", "overlap_seconds").collect()) == (
