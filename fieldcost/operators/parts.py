@@ -35,6 +35,7 @@ TYPED_NAMES = {
 
 _QUANTITY = r"\A[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\z"
 _UNITS_PER_LOT = 10_000
+_UNITS_PER_TASK = 5_000_000
 
 
 def clean_part_lines(lines: DataFrame) -> DataFrame:
@@ -42,7 +43,7 @@ def clean_part_lines(lines: DataFrame) -> DataFrame:
     parsed = {
         "visit_start": parse_time("visit_start"),
         "visit_end": parse_time("visit_end"),
-        "quantity": F.regexp_substr(strip("quantity"), F.lit(_QUANTITY)),
+        "quantity": _quantity_text(),
     }
     return (
         with_columns_once(lines.withColumnsRenamed(TYPED_NAMES), parsed)
@@ -62,33 +63,44 @@ def build_parts_report(lines: DataFrame, require_job: bool = False) -> DataFrame
 
     Prices are repeated on every unit. `require_job` keeps only lines booked to a job.
     """
-    cleaned = clean_part_lines(lines)
     if require_job:
-        cleaned = cleaned.withColumn("job_id", strip("job_id")).where(F.col("job_id") != "")
+        lines = lines.withColumn("job_id", strip("job_id")).where(F.col("job_id") != "")
+    cleaned = clean_part_lines(lines)
+    numbers = lines.select(_quantity_text().alias("text"))
+    quantities = numbers.select(_whole_quantity(F.col("text")).alias("quantity"))
     # Lines are sorted, not units: a line's first number follows from the quantities before it.
     order = [*nulls_last("visit_start"), "row_id"]
     numbered = scan_in_order(cleaned, ["batch_id"], order, _units_before=total_before("quantity"))
     return (
-        expand_units(numbered)
+        expand_units(numbered, measure=quantities)
         .withColumn("line_no", F.col("_units_before") + F.col("unit_no"))
         .drop("_units_before")
     )
 
 
-def expand_units(lines: DataFrame) -> DataFrame:
+def expand_units(lines: DataFrame, measure: DataFrame | None = None) -> DataFrame:
     """Repeat each line `quantity` times, with `unit_no` from 1.
 
-    Lines are cut into lots that are spread over the tasks first, so no quantity is too large
-    for one task or one array.
+    Large quantities are cut into lots that are spread over the tasks first, so none is too large
+    for one task or one array. `measure` may be a cheaper table with the same quantities.
     """
+    quantity = F.col("quantity").cast("double")
+    measured = lines if measure is None else measure
+    largest, units = measured.agg(or_zero(F.max(quantity)), F.sum(quantity)).first()
+
     first_units = F.sequence(F.lit(1), "quantity", F.lit(_UNITS_PER_LOT))
     lots = lines.withColumn("_first_unit", F.explode(first_units))
+    if largest > _UNITS_PER_LOT:
+        tasks = max(lines.sparkSession.sparkContext.defaultParallelism, units // _UNITS_PER_TASK)
+        lots = lots.repartition(int(tasks), "row_id", "_first_unit")
     last_unit = F.least(F.col("_first_unit") + (_UNITS_PER_LOT - 1), "quantity")
-    return (
-        lots.repartition("row_id", "_first_unit")
-        .withColumn("unit_no", F.explode(F.sequence("_first_unit", last_unit)))
-        .drop("_first_unit", "quantity")
-    )
+    expanded = lots.withColumn("unit_no", F.explode(F.sequence("_first_unit", last_unit)))
+    return expanded.drop("_first_unit", "quantity")
+
+
+def _quantity_text() -> Column:
+    """The raw quantity if it is written as a decimal number, else null."""
+    return F.regexp_substr(strip("quantity"), F.lit(_QUANTITY))
 
 
 def _whole_quantity(number: Column) -> Column:

@@ -18,6 +18,8 @@ NULL_CELLS = ("", "NA", "N/A", "n/a", "#N/A", "NULL", "null", "NaN", "nan", "Non
 
 _BLOCK = ["file_name", "block"]
 _BYTES_PER_TASK = 128 << 20
+# Blocks shrink to this size if there would otherwise be too few to occupy the cores.
+_SMALL_BLOCK_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -80,8 +82,13 @@ def _parse_blocks(
 ) -> DataFrame:
     files = listing.where(is_csv() & (F.col("size") > 0))
     all_bytes, largest = files.agg(or_zero(F.sum("size")), or_zero(F.max("size"))).first()
-    # The count is fixed here, as adaptive execution would go by the tiny rows that name the blocks.
     tasks = max(listing.sparkSession.sparkContext.defaultParallelism, all_bytes // _BYTES_PER_TASK)
+    block_bytes = min(block_bytes, max(all_bytes // tasks, _SMALL_BLOCK_BYTES))
+
+    def dealt(work: DataFrame) -> DataFrame:
+        # Left to itself, Spark would size the tasks by the tiny rows that name the blocks.
+        turn = F.pmod(F.hash("file_name") + F.col("block"), F.lit(tasks))
+        return work.repartitionById(tasks, turn.cast("int"))
 
     numbers = F.sequence(F.lit(0), F.floor((F.col("size") - 1) / block_bytes))
     start = F.col("block") * block_bytes
@@ -89,10 +96,10 @@ def _parse_blocks(
         {"start": start, "end": F.least(start + block_bytes, "size")}
     )
     if largest > block_bytes:
-        followed = blocks.where(F.col("end") < F.col("size")).repartition(tasks, *_BLOCK)
+        followed = dealt(blocks.where(F.col("end") < F.col("size")))
         blocks = blocks.join(_quote_states(followed, folder), _BLOCK, "left")
     read = partial(file_tasks.read_records, location=folder, summary_only=summary_only)
-    return in_tasks(blocks.repartition(tasks, *_BLOCK), read, file_tasks.RECORDS)
+    return in_tasks(dealt(blocks), read, file_tasks.RECORDS)
 
 
 def _quote_states(blocks: DataFrame, folder: str) -> DataFrame:

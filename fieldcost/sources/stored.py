@@ -16,11 +16,15 @@ from fieldcost.sources.folders import Folder
 
 UNDATED = "undated"
 _MONTH = "stored_month"
+_LIKELY_YEARS = (1990, 2099)
 
 
 def by_month(moment: ColumnOrName) -> Column:
-    """Partition by the calendar month of a date or time."""
-    return by_label(month_label(moment))
+    """Partition by the calendar month of a date or time.
+
+    Absurd years go with the undated rows, or every typing error would get a folder of its own.
+    """
+    return by_label(F.when(F.year(moment).between(*_LIKELY_YEARS), month_label(moment)))
 
 
 def by_label(month: ColumnOrName) -> Column:

@@ -8,7 +8,7 @@ import pytest
 from fieldcost.plans.inbox import scan_exports
 from fieldcost.sources.csv_exports import NULL_CELLS, scan_csv_files
 from fieldcost.sources.files import list_files
-from tests.builders import read_rows
+from tests.builders import read_rows, write_tables
 
 BOM = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
@@ -104,5 +104,17 @@ def test_every_file_is_accounted_for_whatever_its_name(spark, tmp_path):
     }
 
 
+def test_large_file_is_parsed_on_every_core(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", cores)
+    text = "note\n" + f'"{"x" * 1000}\n"\n' * 1100 * cores
+    data_dir = write_tables(tmp_path, inbox_files=[{"file_name": "a.csv", "file_text": text}])
+    cells = scan_exports(session, data_dir)
+    assert cells.count() == 1100 * cores
+    # Each parsing task stages one file, and the description of the export takes another.
+    assert len(cells.inputFiles()) > cores
+
+
 def test_empty_folder_gives_no_rows(spark, tmp_path):
     assert scan_of(spark, tmp_path, {}).cells().collect() == []

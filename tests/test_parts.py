@@ -79,6 +79,13 @@ def test_large_quantities_are_numbered_without_gaps(spark):
     assert units.first() == (260_004, 260_004, 260_004, 250_001)
 
 
+def test_huge_quantity_is_spread_over_the_tasks(spark):
+    units = build_parts_report(frame(spark, "part_lines", [{"quantity": "2e7"}]))
+    per_task = [count for _, count in units.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 20_000_000
+    assert max(per_task) < 6_000_000
+
+
 def basket_lines(baskets):
     return [
         {"job_id": str(job), "part_number": part}
