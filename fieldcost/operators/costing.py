@@ -89,7 +89,7 @@ class Costing:
         return with_visit_profit(self._cost(self._by_export(total_up), rate_changes))
 
     def timelines(self, visits: DataFrame, grouping: Grouping) -> DataFrame:
-        """The first step of every result: some of the visits, walked engineer by engineer."""
+        """The visits with their business dates. Every result starts from this step."""
         return walk_timelines(visits, self.policy, self.steps, self.number_by_file, grouping)
 
     def _by_export(self, work: Callable[[DataFrame, Grouping], DataFrame]) -> DataFrame:

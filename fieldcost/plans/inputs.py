@@ -84,7 +84,7 @@ class Inputs:
         return self.firm_costing(policy).shifts(self.rate_changes)
 
     def visit_ledger(self, policy: PayPolicy, blame_recalls: bool = False) -> DataFrame:
-        """Likewise for visits. `engineer_recall` is there for sure only with `blame_recalls`."""
+        """The firm's costed visits. Ask to `blame_recalls` if `engineer_recall` is needed."""
         return costed_visits(self.updates, self.roster, self.rate_changes, policy, blame_recalls)
 
     def _lines(self, table: str) -> DataFrame:

@@ -55,7 +55,7 @@ def within_groups(
         return _in_place(rows.repartition(*by), by, work)
 
     if measure is not None:
-        rows = stage(rows, 3 * hot.rows_per_task)
+        rows = stage(rows, hot.fair_share)
     is_hot = group_hash(by).isin(*hot.hashes)
     ordinary = _in_place(rows.where(~is_hot).repartition(*by), by, work)
     return ordinary.unionByName(work(rows.where(is_hot), _SplitGroups(by, hot)))

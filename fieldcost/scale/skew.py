@@ -24,11 +24,15 @@ _FULL_TASK = 20
 
 @dataclass(frozen=True)
 class HotGroups:
-    """The `hashes` of the groups' keys, about how many `rows` they hold, and the `tasks` to use."""
+    """The `hashes` of the groups' keys, about how many `rows` they hold, and the `tasks` to use.
+
+    Each of the groups has more rows than one task's `fair_share` of the whole table.
+    """
 
     hashes: tuple[int, ...]
     rows: int
     tasks: int
+    fair_share: int
 
     @property
     def rows_per_task(self) -> int:
@@ -58,12 +62,12 @@ def find_hot_groups(rows: DataFrame, by: Sequence[str], unique: ColumnOrName) ->
     all_rows = stride * sizes.pop(None, 0)
     # Spark merges small partitions, so a modest table gets fewer tasks than the setting allows.
     tasks = min(most_tasks, max(cores, all_rows // (_FULL_TASK * least_rows)))
-    fair_share = max(all_rows / tasks, least_rows)
+    fair_share = max(all_rows // tasks, least_rows)
     hot = {key: size for key, size in sizes.items() if stride * size > fair_share}
     if not hot:
         return None
     hot_rows = stride * sum(hot.values())
-    return HotGroups(tuple(hot), hot_rows, min(tasks, 2 * hot_rows // least_rows))
+    return HotGroups(tuple(hot), hot_rows, min(tasks, 2 * hot_rows // least_rows), fair_share)
 
 
 def group_hash(by: Sequence[str]) -> Column:

@@ -13,6 +13,11 @@ from fieldcost.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Scratch tables are short-lived, so writing them fast matters more than keeping them small.
+_SCRATCH_OPTIONS = {
+    "parquet.enable.dictionary": False,
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
+}
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -24,7 +29,7 @@ def stage(rows: DataFrame, rows_per_file: int = 0) -> DataFrame:
     by bytes, so rows that may compress very well need a limit of `rows_per_file`.
     """
     path = f"{scratch_folder(rows.sparkSession, 'stage')}/rows"
-    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+    rows.write.options(maxRecordsPerFile=rows_per_file, **_SCRATCH_OPTIONS).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
