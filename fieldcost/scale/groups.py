@@ -20,7 +20,7 @@ from fieldcost.scale.skew import HotGroups, find_hot_groups, group_hash, one_in
 from fieldcost.scale.staging import stage
 
 _HASH = "_group"
-_SAMPLES_PER_SLICE = 8
+_SAMPLES_PER_SLICE = 64
 
 
 class Groups(Protocol):
@@ -140,24 +140,28 @@ class _SplitGroups:
 
     def _cut_into_slices(self, rows: DataFrame, rank: Column) -> DataFrame:
         """Add `_slice`: the number of fences at or before the row, found by binary search."""
-        depth = (2 * self.hot.tasks).bit_length()
-        fences = self._fences(rows, rank, slices=1 << depth)
-        rows = rows.withColumns({"_rank": rank, "_slice": F.lit(0)})
-        for bit in reversed(range(depth)):
-            further = F.col("_slice") + (1 << bit)
-            is_past = F.get(fences, further - 1) <= F.col("_rank")
-            rows = rows.withColumn("_slice", F.when(is_past, further).otherwise(F.col("_slice")))
-        return rows.drop("_rank")
+        fences = self._fences(rows, rank, slices=self.hot.tasks)
+
+        def advance(passed: Column, step: Column) -> Column:
+            is_past = F.get(fences, passed + step - 1) <= F.col("_rank")
+            return F.when(is_past, passed + step).otherwise(passed)
+
+        steps = F.lit([1 << bit for bit in reversed(range(self.hot.tasks.bit_length()))])
+        ranked = rows.withColumn("_rank", rank)
+        return ranked.withColumn("_slice", F.aggregate(steps, F.lit(0), advance)).drop("_rank")
 
     def _fences(self, rows: DataFrame, rank: Column, slices: int) -> Column:
-        """A sorted array of the ranks that cut the rows evenly, from a few samples per slice."""
+        """A sorted array of the ranks that cut the rows evenly, from a sample of bounded size."""
         stride = max(1, self.hot.rows // (_SAMPLES_PER_SLICE * slices))
         sample = rows.where(one_in(stride, rank)).agg(F.sort_array(F.collect_list(rank)))
         evenly_spaced = F.transform(
             F.sequence(F.lit(1), F.lit(slices - 1)),
             lambda fence: F.get("ranks", (fence / slices * F.array_size("ranks")).cast("int")),
         )
-        return stage(sample.toDF("ranks").select(evenly_spaced.alias("fences"))).scalar()
+        fences = sample.toDF("ranks").select(evenly_spaced.alias("fences"))
+        # JSON turns the fences into a literal of their own type, whatever the sort keys are.
+        text = fences.select(F.to_json("fences")).first()[0]
+        return F.from_json(F.lit(text), fences.schema["fences"].dataType)
 
     def _carry_over(self, sliced: DataFrame, rank: Column, values: dict[str, Running]) -> DataFrame:
         """For each slice of each group, what its other slices contribute to the running values."""

@@ -84,7 +84,11 @@ def test_running_values_and_totals_equal_brute_force(request, route):
     assert sorted(found.collect()) == sorted(expected)
 
 
-def test_no_task_gets_a_hot_group_whole(spark):
+@pytest.mark.parametrize(
+    "sort_key",
+    ["row_id", "sha1(string(row_id))", "timestampadd(SECOND, -row_id, TIMESTAMP_NTZ '2025-04-01')"],
+)
+def test_no_task_gets_a_hot_group_whole(spark, sort_key):
     session = session_with(
         spark,
         {
@@ -94,7 +98,7 @@ def test_no_task_gets_a_hot_group_whole(spark):
         },
     )
     numbered = scan_in_order(
-        third_on_one_key(session, 600_000), ["key"], ["row_id"], number=position()
+        third_on_one_key(session, 600_000), ["key"], [F.expr(sort_key), "row_id"], number=position()
     )
     per_task = numbered.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("number")).collect()
     assert max(number for _, _, number in per_task) == 200_000
