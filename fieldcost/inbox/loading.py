@@ -14,7 +14,7 @@ from fieldcost.scale.staging import stage
 from fieldcost.sources.csv_exports import CsvScan
 from fieldcost.sources.folders import Folder
 from fieldcost.sources.schemas import PART_HEADERS, VISIT_HEADERS
-from fieldcost.sources.stored import StoredTable, by_month
+from fieldcost.sources.stored import MergedTable, StoredTable, by_month
 from fieldcost.sources.tables import table_path
 
 # A file that is dropped again with another size or time is a new export.
@@ -32,7 +32,8 @@ class ExportLoader:
     def __init__(self, spark: SparkSession, data_dir: str):
         self._spark = spark
         self._data_dir = data_dir
-        self._register = StoredTable(spark, f"{data_dir}/loaded_exports", by_month("modified_at"))
+        stored = StoredTable(spark, f"{data_dir}/loaded_exports", by_month("modified_at"))
+        self._register = MergedTable(stored, lambda entries: entries.distinct())
 
     def load(self, scan: CsvScan, routed: DataFrame) -> DataFrame:
         """Load the accepted files, and list them with their `batch_id` and range of `row_id`s.
@@ -49,7 +50,7 @@ class ExportLoader:
 
     def _reserve_row_ids(self, files: DataFrame) -> None:
         taken = 0
-        if self._register.version():
+        if self._register.stored.version():
             known = self._register.read()
             files = lacking_keys(files, known.select(*_IDENTITY))
             taken = known.agg(or_zero(F.max("last_row_id"))).first()[0]
@@ -57,7 +58,7 @@ class ExportLoader:
             files, ["kind"], ["modified_at", "file_name"], before=total_before("records", taken)
         )
         first_row_id = F.col("before") + 1
-        self._register.append(
+        self._register.merge(
             numbered.select(
                 *_IDENTITY,
                 # A name may be used again, and each export must still be costed by itself.
