@@ -59,7 +59,7 @@ def _parser() -> argparse.ArgumentParser:
     drain.add_argument("--load-into", metavar="DATA_DIR", help="also fill the raw tables there")
     drain.add_argument("--archive", help="where published exports go (default: INBOX/retired)")
     drain.add_argument("--time-zone", default="UTC", help="for the files' modification times")
-    drain.add_argument("--every", metavar="INTERVAL", help="keep watching, e.g. '5 minutes'")
+    drain.add_argument("--every", type=float, metavar="SECONDS", help="keep looking, this often")
     drain.add_argument("--policy", default=DEFAULT_POLICY, **_OPTION_STYLES[PayPolicy])
     drain.set_defaults(command=_drain)
 
@@ -119,6 +119,6 @@ def _drain(spark: SparkSession, options: argparse.Namespace) -> None:
         load_into=options.load_into,
     )
     if options.every:
-        ingest.start(options.every).awaitTermination()
+        ingest.watch(options.every)
     else:
         ingest.drain().groupBy("outcome").count().show()

@@ -41,6 +41,7 @@ _PROBLEMS = {
     PermissionError: "no permission to read",
 }
 
+LISTED = pa.schema({"file_name": pa.string(), "size": pa.int64(), "modified_ns": pa.int64()})
 QUOTE_STATES = pa.schema(
     {"file_name": pa.string(), "block": pa.int64(), "opens": pa.bool_(), "stays_open": pa.bool_()}
 )
@@ -75,9 +76,10 @@ class SharedFolder:
         entries = self._files.get_file_info(fs.FileSelector(self._root))
         return sorted((entry for entry in entries if entry.is_file), key=lambda e: e.base_name)
 
-    def describe(self, name: str) -> fs.FileInfo:
-        """The kind, size and time of one entry, which need not exist."""
-        return self._files.get_file_info(f"{self._root}/{name}")
+    def still_holds(self, file: dict) -> bool:
+        """Whether a listed file is there, with the size and time that it was listed with."""
+        found = self._files.get_file_info(f"{self._root}/{file['file_name']}")
+        return (found.size, found.mtime_ns) == (file["size"], file["modified_ns"])
 
     def open(self, name: str) -> BufferedReader:
         """Open a file for reading from any position."""
@@ -102,6 +104,13 @@ class SharedFolder:
         self._files.move(f"{self._root}/{name}", f"{target._root}/{name}")
 
 
+def unchanged_files(files: Batches, location: str) -> Batches:
+    """The listed files that have neither gone nor changed since."""
+    folder = SharedFolder(location)
+    for batch in files:
+        yield pa.RecordBatch.from_pylist([*filter(folder.still_holds, batch.to_pylist())], LISTED)
+
+
 def find_quote_states(blocks: Batches, location: str) -> Batches:
     """For each block, whether it ends inside quotes: begun outside them, and begun inside."""
     folder = SharedFolder(location)
@@ -174,8 +183,7 @@ def archive_files(files: Batches, location: str, archive: str) -> Batches:
     for file in _rows(files):
         name = file["file_name"]
         try:
-            found = folder.describe(name)
-            if (found.size, found.mtime_ns) == (file["size"], file["modified_ns"]):
+            if folder.still_holds(file):
                 folder.move(name, SharedFolder(f"{archive}/{file['shelf']}"))
         except OSError as error:
             failures.append({"file_name": name, "problem": str(error)})

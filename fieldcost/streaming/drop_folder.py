@@ -1,72 +1,37 @@
-"""A streaming source that lists a drop folder whenever its content changes."""
+"""A stream of the files that appear in a drop folder."""
 
-import hashlib
-import sys
-import uuid
-
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.datasource import DataSource, SimpleDataSourceStreamReader
-
-from fieldcost.sources.file_tasks import SharedFolder
-from fieldcost.sources.files import LISTING
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def watch_folder(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """A stream of the folder's listing, in batches, repeated after every change to the folder.
-
-    Spark's file source offers each path once, and never an empty or hidden file. A drop folder
-    needs every file accounted for, including a corrected one that takes an old name. The
-    consumer must therefore skip the files that it has already dealt with.
-    """
-    spark.dataSource.register(_DropFolder)
-    return spark.readStream.format(_DropFolder.name()).load(folder=folder, page=files_per_batch)
 
+from fieldcost.sources.files import LISTING, FileEntry, as_listing, file_entries
 
-class _DropFolder(DataSource):
-    @classmethod
-    def name(cls) -> str:
-        return "fieldcost_drop_folder"
 
-    def schema(self) -> str:
-        return LISTING
+class DropFolderQueue:
+    """Notes new files in listings under `queue`, which Spark's file source then streams.
 
-    def simpleStreamReader(self, schema) -> SimpleDataSourceStreamReader:
-        return _ListingReader(self.options["folder"], int(self.options["page"]))
-
-
-class _ListingReader(SimpleDataSourceStreamReader):
-    """Goes through the listing in name order, a page at a time.
-
-    An offset describes its own page: the names beyond `after` up to `last`, either being null
-    for no limit, and a `digest` of the listing as it was at the first page. Its `id` makes it
-    differ from any earlier offset, so that every run goes through the folder at least once.
+    Streaming the drop folder itself would offer each path once, and never an empty or hidden file.
+    Every file must be accounted for, including a corrected one that takes an old name. A new queue
+    object notes all waiting files again, so the consumer must skip those it has dealt with.
     """
 
-    def __init__(self, folder: str, page: int):
+    def __init__(self, spark: SparkSession, folder: str, queue: str, files_per_batch: int):
+        self._spark = spark
         self._folder = folder
-        self._page = page
-
-    def initialOffset(self) -> dict:
-        return {"digest": None, "last": None}
-
-    def read(self, start: dict):
-        after, digest = start["last"], start["digest"]
-        files = self._files_after(after)
-        if after is None:
-            digest = hashlib.sha256(repr(files).encode()).hexdigest()
-            if digest == start["digest"]:
-                return iter(()), start
-        last = files[self._page - 1][0] if len(files) > self._page else None
-        end = {"id": uuid.uuid4().hex, "digest": digest, "after": after, "last": last}
-        return iter(files[: self._page]), end
-
-    def readBetweenOffsets(self, start: dict, end: dict):
-        files = self._files_after(end["after"])
-        return iter([file for file in files if end["last"] is None or file[0] <= end["last"]])
-
-    def _files_after(self, name: str | None) -> list[tuple[str, int, int]]:
-        files = SharedFolder(self._folder).files()
-        return [(f.base_name, f.size, f.mtime_ns) for f in files if f.base_name > (name or "")]
+        self._queue = queue
+        self._files_per_batch = files_per_batch
+        self._noted: set[FileEntry] = set()
+
+    def note_new_files(self) -> bool:
+        """Queue the files that have come or changed since the last look; say if there were any."""
+        present = file_entries(self._folder)
+        new = [entry for entry in present if entry not in self._noted]
+        if new:
+            pages = 1 + (len(new) - 1) // self._files_per_batch
+            writer = as_listing(self._spark, new).coalesce(pages).write.mode("append")
+            writer.option("maxRecordsPerFile", self._files_per_batch).parquet(self._queue)
+        self._noted = set(present)
+        return bool(new)
+
+    def stream(self) -> DataFrame:
+        """The queued files, at most `files_per_batch` at a time."""
+        reader = self._spark.readStream.schema(LISTING).option("maxFilesPerTrigger", 1)
+        return reader.parquet(self._queue)

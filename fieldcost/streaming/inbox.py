@@ -1,23 +1,25 @@
 """Draining a drop folder of CSV exports into published reports."""
 
+import time
 from dataclasses import dataclass
+from typing import NoReturn
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from fieldcost.inbox.loading import ExportLoader
 from fieldcost.inbox.publishing import count_published, paginate, publish, report_lines
 from fieldcost.inbox.routing import failed_files, route_files, with_published_names
 from fieldcost.notices import warn_about
 from fieldcost.scale.joins import having_keys, lacking_keys, look_up
-from fieldcost.scale.staging import scratch_scope, stage
+from fieldcost.scale.staging import stage
 from fieldcost.settings import DEFAULT_POLICY, PayPolicy
 from fieldcost.sources.csv_exports import scan_csv_files
 from fieldcost.sources.csv_reports import PAGE_LINES
-from fieldcost.sources.files import archive_files, with_modified_at
+from fieldcost.sources.files import archive_files, unchanged_files, with_modified_at
 from fieldcost.sources.stored import MergedTable, StoredTable, by_month
-from fieldcost.streaming.drop_folder import watch_folder
+from fieldcost.streaming.batches import for_each_batch
+from fieldcost.streaming.drop_folder import DropFolderQueue
 
 # A file that is dropped again with another size or time is a new file.
 _IDENTITY = ("file_name", "size", "modified_ns")
@@ -59,32 +61,35 @@ class InboxIngest:
 
     def drain(self) -> DataFrame:
         """Work until no file is waiting, and return the journal."""
-        query = self.start("0 seconds")
-        try:
-            query.processAllAvailable()
-        finally:
-            query.stop()
+        self._work_off(self._queue())
         return self.journal()
 
-    def start(self, interval: str = "1 minute") -> StreamingQuery:
-        """Keep watching the inbox, looking for changes once per `interval`."""
-        return (
-            watch_folder(self.spark, self.inbox, self.files_per_batch)
-            .writeStream.foreachBatch(lambda listing, _: self.process(listing))
-            .option("checkpointLocation", f"{self.state_dir}/checkpoint")
-            .trigger(processingTime=interval)
-            .start()
-        )
+    def watch(self, pause_seconds: float = 60) -> NoReturn:
+        """Keep draining the inbox, with a pause whenever nothing new is waiting."""
+        queue = self._queue()
+        while True:
+            self._work_off(queue)
+            time.sleep(pause_seconds)
 
     def journal(self) -> DataFrame:
         """What became of every file seen so far: its outcome, report, row counts and problem."""
         table = self._journal_table()
         return table.read() if table.stored.version() else self._blank_journal()
 
-    @scratch_scope()
-    def process(self, listing: DataFrame) -> None:
-        """Publish the listed files that are not yet in the journal, and retire the published."""
-        listing = stage(self._with_arrival_time(listing))
+    def _queue(self) -> DropFolderQueue:
+        listings = f"{self.state_dir}/queue/listings"
+        return DropFolderQueue(self.spark, self.inbox, listings, self.files_per_batch)
+
+    def _work_off(self, queue: DropFolderQueue) -> None:
+        while queue.note_new_files():
+            for_each_batch(queue.stream(), self._process, f"{self.state_dir}/queue/checkpoint")
+
+    def _process(self, queued: DataFrame) -> None:
+        """Publish the queued files that are not yet in the journal, and retire the published.
+
+        A file that has changed since it was queued is skipped, since it is queued anew as it is.
+        """
+        listing = stage(self._with_arrival_time(unchanged_files(queued, self.inbox)))
         if listing.isEmpty():
             return
         waiting = lacking_keys(listing, self.journal().select(*_IDENTITY))

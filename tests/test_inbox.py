@@ -6,6 +6,7 @@ import os
 from collections import Counter
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
@@ -221,6 +222,35 @@ def test_failed_write_loses_no_file_and_failed_retirement_only_warns(spark, tmp_
     assert "could not be retired: a.csv" in caplog.text
 
 
+def test_file_replaced_while_the_job_was_down_is_published_only_as_it_is_now(spark, tmp_path):
+    drop(tmp_path, {"a.csv": export(lines=1), "withdrawn.csv": export()})
+    with patch("fieldcost.streaming.inbox.scan_csv_files", side_effect=OSError("stopped")):
+        with pytest.raises(Exception, match="stopped"):
+            ingest_at(spark, tmp_path).drain()
+
+    (tmp_path / "inbox" / "withdrawn.csv").unlink()
+    drop(tmp_path, {"a.csv": export(lines=3)})
+    entries = ingest_at(spark, tmp_path).drain().select("published_as", "rows_out")
+    assert entries.collect() == [(f"a{STAMP}.csv", 3)]
+
+
+def test_watching_takes_up_later_files_and_queues_each_once(spark, tmp_path):
+    later = [{"c.txt": ""}, {}]
+
+    def pause(_seconds):
+        if not later:
+            raise InterruptedError
+        drop(tmp_path, later.pop())
+
+    drop(tmp_path, {"a.txt": "", "b.txt": ""})
+    ingest = ingest_at(spark, tmp_path, files_per_batch=1)
+    with patch("fieldcost.streaming.inbox.time", sleep=pause), pytest.raises(InterruptedError):
+        ingest.watch()
+    queued = spark.read.parquet(str(tmp_path / "state/queue/listings"))
+    for table in (queued, ingest.journal()):
+        assert sorted(row.file_name for row in table.collect()) == ["a.txt", "b.txt", "c.txt"]
+
+
 def test_empty_inbox_is_left_alone_and_a_corrected_file_is_taken_up(spark, tmp_path):
     drop(tmp_path, {})
     ingest = ingest_at(spark, tmp_path)
