@@ -14,7 +14,7 @@ from fieldcost.operators.timeline import on_site_seconds
 from fieldcost.operators.wages import with_paid_hours
 from fieldcost.scale.components import connected_components
 from fieldcost.scale.groups import with_group_totals
-from fieldcost.scale.intervals import overlaps_among
+from fieldcost.scale.intervals import overlaps_among, stretches
 from fieldcost.scale.staging import stage, stage_if_large
 from fieldcost.settings import DEFAULT_POLICY, PayPolicy
 
@@ -163,7 +163,7 @@ def peak_engineers_on_site(history: DataFrame) -> DataFrame:
 
 def overlapping_visits(history: DataFrame) -> DataFrame:
     """Each pair of one engineer's visits that share some time on site."""
-    periods = _on_site_periods(history, ["engineer"], "job_number")
+    periods = stage(_on_site_periods(history, ["engineer"], "row_id", "job_number"))
     same_job = or_false(F.col("outer.job_number") == F.col("inner.job_number"))
     return overlaps_among(periods, ["engineer"], "row_id").select(
         F.col("outer.row_id").alias("first_row_id"),
@@ -180,8 +180,8 @@ def crew_pairs(history: DataFrame) -> DataFrame:
         _meetings(history)
         .groupBy("engineer_a", "engineer_b")
         .agg(
-            F.count("*").alias("meetings"),
-            F.sum("overlap_seconds").alias("shared_seconds"),
+            F.sum("meetings").alias("meetings"),
+            F.sum("shared_seconds").alias("shared_seconds"),
             F.count_distinct("job_number").alias("jobs"),
             F.max("overlap_end").alias("last_met"),
         )
@@ -215,19 +215,31 @@ def crew_networks(history: DataFrame) -> DataFrame:
 
 
 def _meetings(history: DataFrame) -> DataFrame:
+    """The stretches that two engineers spent at one place, with the `meetings` begun in each.
+
+    An engineer's own visits are laid flat first. However many of them overlap, two engineers then
+    give at most twice as many rows as they have visits, rather than one for each pair of visits.
+    """
     place = ["job_number", "site_name"]
-    periods = _on_site_periods(history.dropna(subset="engineer"), place, "engineer")
-    names = "outer.engineer", "inner.engineer"
-    return (
-        overlaps_among(periods, place, "row_id")
-        .where(F.col(names[0]) != F.col(names[1]))
-        .withColumns({"engineer_a": F.least(*names), "engineer_b": F.greatest(*names)})
+    attendance = [*place, "engineer"]
+    visits = stage_if_large(_on_site_periods(history, attendance))
+    outer, inner = F.col("outer"), F.col("inner")
+    visit_pairs = outer.depth * inner.depth
+    outer_new = F.when(outer.start == inner.start, outer.new).otherwise(0)
+    already_met = (outer.depth - outer_new) * (inner.depth - inner.new)
+    return overlaps_among(stage(stretches(visits, attendance)), place, "engineer").select(
+        F.least(outer.engineer, inner.engineer).alias("engineer_a"),
+        F.greatest(outer.engineer, inner.engineer).alias("engineer_b"),
+        "job_number",
+        "overlap_end",
+        (visit_pairs - already_met).alias("meetings"),
+        (visit_pairs * F.col("overlap_seconds")).alias("shared_seconds"),
     )
 
 
-def _on_site_periods(history: DataFrame, keys: list[str], detail: str) -> DataFrame:
+def _on_site_periods(history: DataFrame, keys: list[str], *details: str) -> DataFrame:
     period = F.col("time_on_site").alias("start"), F.col("time_off_site").alias("end")
-    return stage(timed_visits(history).dropna(subset=keys).select(*keys, "row_id", detail, *period))
+    return timed_visits(history).dropna(subset=keys).select(*keys, *details, *period)
 
 
 def _move(second: Column, change: int) -> Column:

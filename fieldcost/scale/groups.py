@@ -97,7 +97,7 @@ def _in_place(
     rows: DataFrame, by: Sequence[str], work: Work, measure: DataFrame | None = None
 ) -> DataFrame:
     """Apply `work` to groups that are known to fit a task, so that there is nothing to measure."""
-    return work(rows.withColumn(_HASH, group_hash(by)), _WholeGroups(by)).drop(_HASH)
+    return work(rows, _WholeGroups(by)).drop(_HASH)
 
 
 @dataclass(frozen=True)
@@ -108,10 +108,14 @@ class _WholeGroups:
 
     def totals(self, rows: DataFrame, per: Sequence[str], **totals: Column) -> DataFrame:
         window = Window.partitionBy(_HASH, *self.by, *per)
-        return rows.withColumns({name: total.over(window) for name, total in totals.items()})
+        columns = {name: total.over(window) for name, total in totals.items()}
+        return self._hashed(rows).withColumns(columns)
 
     def scan(self, rows: DataFrame, order: Sequence[ColumnOrName], **values: Running) -> DataFrame:
-        return _run(rows, values, Window.partitionBy(_HASH, *self.by).orderBy(*order))
+        return _run(self._hashed(rows), values, Window.partitionBy(_HASH, *self.by).orderBy(*order))
+
+    def _hashed(self, rows: DataFrame) -> DataFrame:
+        return rows if _HASH in rows.columns else rows.withColumn(_HASH, group_hash(self.by))
 
 
 @dataclass(frozen=True)

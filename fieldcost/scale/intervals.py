@@ -1,84 +1,95 @@
-"""Joining periods of time that overlap, without pairing everything that shares a key."""
+"""Joining periods of time that overlap, without pairing everything that shares a key.
+
+A period has the times `start` and `end`, the end being later and exclusive.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldcost.functions.times import HOUR, epoch_seconds, seconds_between
+from fieldcost.functions.times import DAY, HOUR, epoch_seconds, seconds_between
+from fieldcost.scale.groups import Groups, within_groups
+from fieldcost.scale.ordered import next_row, total_before
 
-# Time is cut into cells of three sizes: two hours, three weeks and fifteen years. A period is filed
-# under the largest that it outlasts, so a mistyped year or a placeholder cannot flood the join.
-_FINE_CELL = 2 * HOUR
-_COARSE_CELLS = (_FINE_CELL << 8, _FINE_CELL << 16)
+# Time is cut into cells of four sizes, so that short periods do not crowd a cell, and a mistyped
+# year does not cover thousands. Each size, in seconds, takes the periods beyond a certain length.
+_CELL_BEYOND_LENGTH = {0: 60, 300: 2 * HOUR, 21 * DAY: 21 * DAY, 5000 * DAY: 5000 * DAY}
 
 
-def starting_within(outer: DataFrame, inner: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Pair each `outer` period with the `inner` periods of equal keys that start during it.
+def overlaps_among(periods: DataFrame, keys: Sequence[str], unique: str) -> DataFrame:
+    """Each pair of overlapping periods with equal keys, once. Null keys match nothing.
 
-    Both inputs have the times `start` and `end`, the end being later and exclusive. The result
-    has the keys, the structs `outer` and `inner` with each side's other columns, and the
-    `overlap_end` and `overlap_seconds` of the two. Null keys match nothing.
+    The result has the keys, the structs `outer` and `inner` with each period's other columns, and
+    their `overlap_end` and `overlap_seconds`. `outer` is the first by start, then by `unique`.
 
     Two periods overlap exactly when one starts during the other. A start lies in one cell of
-    each size, so every pair is found once and only near neighbours are ever compared. `outer`
-    is read twice.
+    each size, so every pair is found once and only near neighbours are ever compared. `periods`
+    are read three times.
     """
-    length = seconds_between("start", "end")
-    longest = outer.agg(F.max(length)).first()[0] or 0
-    sizes = [_FINE_CELL, *[cell for cell in _COARSE_CELLS if cell < longest]]
-    size = F.lit(_FINE_CELL)
-    for cell in sizes[1:]:
-        size = F.when(length > cell, cell).otherwise(size)
+    size = F.lit(None)
+    for length, cell in _CELL_BEYOND_LENGTH.items():
+        size = F.when(seconds_between("start", "end") > length, cell).otherwise(size)
+    sizes_in_use = F.lit(periods.agg(F.collect_set(size)).first()[0]).cast("array<int>")
     covered = F.sequence(_cell(epoch_seconds("start"), size), _cell(epoch_seconds("end") - 1, size))
-    filed = outer.select(
-        *keys, size.alias("_size"), F.explode(covered).alias("_cell"), _packed(outer, keys, "outer")
+    period = F.struct(*[name for name in periods.columns if name not in keys])
+    filed = periods.select(
+        *keys, size.alias("_size"), F.explode(covered).alias("_cell"), period.alias("outer")
     )
-    probes = inner.withColumn("_size", F.explode(F.lit(sizes))).select(
+    probes = periods.withColumn("_size", F.explode(sizes_in_use)).select(
         *keys,
         "_size",
         _cell(epoch_seconds("start"), F.col("_size")).alias("_cell"),
-        _packed(inner, keys, "inner"),
+        period.alias("inner"),
     )
-    start = F.col("inner.start")
+    first, second = (F.struct(f"{side}.start", f"{side}.{unique}") for side in ("outer", "inner"))
     overlap_end = F.least("outer.end", "inner.end")
     return (
         filed.join(probes, [*keys, "_size", "_cell"])
-        .where((start >= F.col("outer.start")) & (start < F.col("outer.end")))
+        .where((F.col("inner.start") < F.col("outer.end")) & (first < second))
         .select(
             *keys,
             "outer",
             "inner",
             overlap_end.alias("overlap_end"),
-            seconds_between(start, overlap_end).alias("overlap_seconds"),
+            seconds_between("inner.start", overlap_end).alias("overlap_seconds"),
         )
     )
 
 
-def overlaps_among(periods: DataFrame, keys: Sequence[str], unique: str) -> DataFrame:
-    """Each overlapping pair of periods once; `outer` is the first by start, then by `unique`."""
-    first, second = (
-        F.struct(f"{side}.start", f"{side}.{unique}") for side in ("outer", "inner")
-    )
-    return starting_within(periods, periods, keys).where(first < second)
+def stretches(periods: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Cut the time that each key's periods cover at every start and end, so that nothing overlaps.
 
+    A stretch has the keys, a `start` and an `end`, the `depth` of periods that cover it, and how
+    many of those are `new`: begun at its start. There are at most two stretches per period.
+    """
+    change = F.col("new") - F.col("ended")
 
-def overlaps_between(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each overlapping pair once, as the keys, structs `left` and `right` and `overlap_seconds`."""
-    left_first = starting_within(left, right, keys).withColumnsRenamed(
-        {"outer": "left", "inner": "right"}
-    )
-    right_first = (
-        starting_within(right, left, keys)
-        .where(F.col("outer.start") < F.col("inner.start"))
-        .withColumnsRenamed({"outer": "right", "inner": "left"})
+    def cut(edges: DataFrame, groups: Groups) -> DataFrame:
+        moments = edges.groupBy(*keys, "at").agg(
+            F.count_if("opens").alias("new"), F.count_if(~F.col("opens")).alias("ended")
+        )
+        return groups.scan(moments, ["at"], open_before=total_before(change), next=next_row("at"))
+
+    return (
+        within_groups(both_ends(periods).select(*keys, "at", "opens"), keys, cut, unique="at")
+        .select(
+            *keys,
+            F.col("at").alias("start"),
+            F.col("next.at").alias("end"),
+            (F.col("open_before") + change).alias("depth"),
+            "new",
+        )
+        .where(F.col("depth") > 0)
     )
-    return left_first.unionByName(right_first)
 
 
-def _cell(seconds: Column, size: Column) -> Column:
-    return F.floor(seconds / size)
+def both_ends(periods: DataFrame) -> DataFrame:
+    """Each period twice: `at` its start, where it `opens`, and at its end, where it does not."""
+    opens = F.explode(F.lit([True, False]))
+    at = F.when(F.col("opens"), F.col("start")).otherwise(F.col("end"))
+    return periods.withColumn("opens", opens).withColumn("at", at)
 
 
-def _packed(periods: DataFrame, keys: Sequence[str], name: str) -> Column:
-    return F.struct(*[column for column in periods.columns if column not in keys]).alias(name)
+def _cell(seconds: Column, size: Column) -> Column:
+    return F.floor(seconds / size)

@@ -42,6 +42,16 @@ def last_known_before(column: ColumnOrName) -> Running:
     )
 
 
+def least_before(column: ColumnOrName) -> Running:
+    """The least non-null value on an earlier row, else null."""
+    return Running(
+        as_column(column),
+        lambda value, window: F.min(value).over(_earlier(window)),
+        lambda value, rank: F.min(value),
+        F.least,
+    )
+
+
 def total_before(column: ColumnOrName, start: int = 0) -> Running:
     """`start` plus the sum over all earlier rows."""
     return Running(

@@ -9,16 +9,21 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from fieldcost.analytics.parts import match_to_visits
+from fieldcost.analytics.workforce import crew_pairs
+from fieldcost.functions.times import DAY
 from fieldcost.operators.ledgers import timesheet
 from fieldcost.operators.visit_report import build_visit_report
 from fieldcost.plans import shifts
 from fieldcost.plans.inputs import Inputs
+from fieldcost.scale.best_overlap import best_overlaps
 from fieldcost.scale.components import connected_components
 from fieldcost.scale.groups import scan_in_order, within_groups
-from fieldcost.scale.intervals import overlaps_among, overlaps_between
+from fieldcost.scale.intervals import overlaps_among, stretches
 from fieldcost.scale.joins import look_up
 from fieldcost.scale.ordered import (
     last_known_before,
+    least_before,
     next_row,
     position,
     previous_row,
@@ -68,6 +73,7 @@ def test_running_values_and_totals_equal_brute_force(request, route):
             after=next_row("row_id"),
             total=total_before("value"),
             known=last_known_before("value"),
+            least=least_before("value"),
         )
 
     expected = []
@@ -75,11 +81,10 @@ def test_running_values_and_totals_equal_brute_force(request, route):
         _, times, ids, values = zip(*sorted(row for row in rows if row[0] == key))
         for n, (before, after) in enumerate(zip([None, *ids], [*ids[1:], None])):
             known = [None, *filter(None, values[:n])]
-            expected.append(
-                (ids[n], times.count(times[n]), n + 1, before, after, sum(known[1:]), known[-1])
-            )
+            running = sum(known[1:]), known[-1], min(known[1:], default=None)
+            expected.append((ids[n], times.count(times[n]), n + 1, before, after, *running))
     found = within_groups(table, ["key"], work).select(
-        "row_id", "ties", "number", "before.row_id", "after.row_id", "total", "known"
+        "row_id", "ties", "number", "before.row_id", "after.row_id", "total", "known", "least"
     )
     assert sorted(found.collect()) == sorted(expected)
 
@@ -198,16 +203,67 @@ def test_overlaps_within_one_table(spark, periods, longest_days):
     )
 
 
-def test_overlaps_between_two_tables(spark, periods):
+@pytest.mark.parametrize("route", ["spark", "splitting_spark"])
+def test_best_overlaps_between_two_tables(request, route, periods):
     left, right = periods[:200], periods[100:]
-    found = overlaps_between(
-        spark.createDataFrame(left, PERIOD), spark.createDataFrame(right, PERIOD), ["key"]
-    )
-    assert sorted(found.select("left.id", "right.id", "overlap_seconds").collect()) == (
-        overlaps_by_brute_force(itertools.product(left, right))
+    offers = defaultdict(list)
+    for period, candidate, seconds in overlaps_by_brute_force(itertools.product(left, right)):
+        offers[period].append((-seconds, candidate))
+    expected = [(n, min(found)[1], -min(found)[0], len(found)) for n, found in offers.items()]
+
+    _, _, start, end = periods[0]
+    unusable = [(None, -1, start, end), ("a", -2, end, start), ("a", -3, None, end)]
+    one_sided = [[("only left", -4, start, end)], [("only right", -4, start, end)]]
+    tables = [
+        request.getfixturevalue(route).createDataFrame(rows + unusable + lone, PERIOD)
+        for rows, lone in zip((left, right), one_sided)
+    ]
+    assert sorted(best_overlaps(*tables, ["key"]).collect()) == expected
+
+
+@pytest.mark.parametrize("route", ["spark", "splitting_spark"])
+def test_stretches_count_the_periods_that_cover_them(request, route, periods):
+    expected = []
+    for key in "ab":
+        spans = [(start, end) for own_key, _, start, end in periods if own_key == key]
+        for start, end in itertools.pairwise(sorted(set(itertools.chain(*spans)))):
+            if starts := [begun for begun, ended in spans if begun <= start < ended]:
+                expected.append((key, start, end, len(starts), starts.count(start)))
+    table = request.getfixturevalue(route).createDataFrame(periods, PERIOD)
+    assert sorted(stretches(table, ["key"]).collect()) == expected
+
+
+CROWD = 60_000
+
+
+def crowded_visits(spark, engineer):
+    """Visits to one place that begin a second apart and last a day, so that all of them overlap."""
+    return spark.range(CROWD).selectExpr(
+        "id AS row_id",
+        "'J1' AS job_number",
+        "'Depot' AS site_name",
+        f"{engineer} AS engineer",
+        "TIMESTAMP_NTZ '2025-06-02' + make_dt_interval(0, 0, 0, id) AS time_on_site",
+        "TIMESTAMP_NTZ '2025-06-03' + make_dt_interval(0, 0, 0, id) AS time_off_site",
     )
 
 
+def test_crowded_parts_and_visits_are_not_paired_up(spark):
+    """Pairing these would make 3.6 billion rows."""
+    visits = crowded_visits(spark, "'Ann'")
+    parts = visits.toDF("row_id", "job_id", "part_number", "engineer", "visit_start", "visit_end")
+    is_own_visit = F.col("part_row_id") == F.col("visit_row_id")
+    matches = match_to_visits(parts, visits).groupBy(is_own_visit, "overlap_seconds", "candidates")
+    assert matches.count().collect() == [(True, DAY, CROWD, CROWD)]
+
+
+def test_crowded_visits_of_two_engineers_are_not_paired_up(spark):
+    """Pairing these would make 900 million rows."""
+    [pair] = crew_pairs(crowded_visits(spark, "if(id % 2 = 0, 'Ann', 'Bob')")).collect()
+    shared = sum((CROWD - gap) * (DAY - gap) for gap in range(1, CROWD, 2))
+    assert (pair.meetings, pair.shared_seconds) == ((CROWD // 2) ** 2, shared)
+
+
 @pytest.mark.parametrize("links_per_batch", [1, 50, 10_000])
 def test_components_of_a_chain_a_star_and_a_ring(spark, links_per_batch):
     session = session_with(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": links_per_batch})
