@@ -1,9 +1,11 @@
-"""Patterns in the work itself: repeat call-outs, unpriced jobs, whole cases, unusual visits."""
+"""Patterns in the work itself: repeat call-outs, unbilled jobs, whole cases, unusual visits."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldcost.functions.columns import at_least, or_false, or_zero
+from fieldcost.functions.money import round_money, sum_money
+from fieldcost.functions.text import is_label
 from fieldcost.functions.times import DAY, HOUR, month_label, seconds_between
 from fieldcost.operators.history import KIND_OF_WORK, first_visits, timed_visits
 from fieldcost.operators.recalls import job_family
@@ -15,6 +17,7 @@ from fieldcost.scale.ordered import previous_row, total_before
 from fieldcost.scale.staging import stage, stage_if_large
 
 CALL_OUT_TYPES = ("REACTIVE", "EMERGENCY", "RECALL")
+UNCHARGED_TYPES = ("RECALL", "OFFICE VISIT")
 
 
 def repeat_site_callouts(history: DataFrame, within_days: int = 14) -> DataFrame:
@@ -92,8 +95,7 @@ def unpriced_jobs(history: DataFrame) -> DataFrame:
     is_planned = F.col("job_type").eqNullSafe("PPM")
     is_priced = (or_zero("total_sell") != 0) | (is_planned & (or_zero("job_ref_1") != 0))
     return (
-        history.dropna(subset="job_number")
-        .where(~or_false(F.col("job_type").isin("RECALL", "OFFICE VISIT")))
+        _chargeable(history)
         .groupBy("job_number")
         .agg(
             F.min("customer_name").alias("customer_name"),
@@ -108,6 +110,40 @@ def unpriced_jobs(history: DataFrame) -> DataFrame:
     )
 
 
+def uninvoiced_work(history: DataFrame, band_days: int = 30, last_band: int = 3) -> DataFrame:
+    """Per customer, the finished but uninvoiced jobs and their value, by how long they have waited.
+
+    A chargeable job counts if all its visits have the status Completed. It has waited from its last
+    departure to the newest report of any chargeable visit. `waited_days` is that time rounded
+    down to whole bands, the last of which is open-ended; it is null if no departure is known.
+    """
+    is_unpriced_plan = F.col("job_type").eqNullSafe("PPM") & (or_zero("total_sell") == 0)
+    price = F.when(is_unpriced_plan, F.col("job_ref_1")).otherwise(F.col("total_sell"))
+    jobs = stage(
+        _chargeable(history)
+        .groupBy("job_number")
+        .agg(
+            F.min("customer_name").alias("customer_name"),
+            F.max(or_zero(price)).alias("price"),
+            F.bool_and(is_label("status", "COMPLETED")).alias("is_waiting"),
+            F.to_date(F.max("time_off_site")).alias("finished_on"),
+            F.to_date(F.max("received_at")).alias("reported_on"),
+        )
+    )
+    waited = F.datediff(jobs.agg(F.max("reported_on")).scalar(), "finished_on")
+    band = F.when(waited >= last_band * band_days, last_band).otherwise(F.floor(waited / band_days))
+    return (
+        jobs.where("is_waiting")
+        .withColumn("waited_days", band * band_days)
+        .groupBy("customer_name", "waited_days")
+        .agg(
+            F.count("*").alias("jobs"),
+            sum_money(round_money("price")).alias("value"),
+            F.min("finished_on").alias("oldest_finish"),
+        )
+    )
+
+
 def linked_job_cases(history: DataFrame) -> DataFrame:
     """Each job's case: all jobs reachable through shared families, quotes and customer orders.
 
@@ -172,6 +208,11 @@ def unusual_visit_lengths(
     )
 
 
+def _chargeable(history: DataFrame) -> DataFrame:
+    is_free = or_false(F.col("job_type").isin(*UNCHARGED_TYPES))
+    return history.dropna(subset="job_number").where(~is_free)
+
+
 def _with_median(histogram: DataFrame, kinds: Groups, value: Column, name: str) -> DataFrame:
     """Add the exact median of `value` over a histogram of `visits` by length.
 

@@ -5,12 +5,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldcost.functions.columns import or_zero, percent_of
-from fieldcost.functions.money import pence, sum_money, to_penny
+from fieldcost.functions.columns import at_least, or_zero, percent_of
+from fieldcost.functions.money import pence, prorate, sum_money, to_penny
 from fieldcost.functions.pay_periods import pay_month
-from fieldcost.functions.times import sum_hours, wall_clock
+from fieldcost.functions.times import HOUR, seconds_between, sum_hours, wall_clock
 from fieldcost.operators.costing import cost_shifts
-from fieldcost.operators.wages import with_wages
+from fieldcost.operators.wages import draws_wage, with_paid_hours, with_wages
 from fieldcost.scale.codegen import compiled_apart, with_columns_once
 from fieldcost.scale.groups import Groups, within_groups
 from fieldcost.scale.ordered import position
@@ -71,8 +71,7 @@ def unpaid_shifts(shifts: DataFrame) -> DataFrame:
         .when(F.col("shift_end") <= F.col("shift_start"), "home_before_start")
         .otherwise("other")
     )
-    draws_wage = ~F.col("is_management") & ~F.col("is_special_overhead")
-    worked = shifts.where(draws_wage & (F.col("on_site_hours") > 0))
+    worked = shifts.where(draws_wage() & (F.col("on_site_hours") > 0))
     return (
         with_columns_once(worked, {"reason": F.when(F.col("total_pay") == 0, reason)})
         .dropna(subset="reason")
@@ -80,6 +79,43 @@ def unpaid_shifts(shifts: DataFrame) -> DataFrame:
     )
 
 
+def home_time_arrears(shifts: DataFrame, policy: PayPolicy = DEFAULT_POLICY) -> DataFrame:
+    """What is owed for the shifts that pay nothing only because they lack a home time.
+
+    `shifts` have their pay terms. Each is priced as if it had ended on leaving the last site, which
+    leaves out the drive home and so gives the least that is due.
+    """
+    unfinished = shifts.where(F.isnull("shift_end")).withColumn("shift_end", F.col("last_off_site"))
+    # The other regimes pay by time on site, with or without a home time.
+    weekdays = with_paid_hours(unfinished, policy).where(F.col("regime") == "weekday")
+    priced = with_wages(compiled_apart(weekdays), policy)
+    owed = {"owed_pay": F.col("total_pay"), "employer_cost": F.col("wage_pension_ni")}
+    shift = ("shift_id", "engineer", "business_date", "pay_month", "shift_start", "last_off_site")
+    return with_columns_once(priced, owed).where(F.col("owed_pay") > 0).select(*shift, *owed)
+
+
+def guaranteed_hours_cost(shifts: DataFrame) -> DataFrame:
+    """Per worker, pay month and regime, the hours paid only to reach a minimum, and their wages.
+
+    A weekday is topped up to the basic day, counting from door to door. Weekend and on-site work
+    is topped up to its retainer, counting time on site. Both are paid at the plain rate.
+    """
+    is_weekday = F.col("regime") == "weekday"
+    paid = F.col("basic_seconds") + F.when(is_weekday, 0).otherwise(F.col("overtime_seconds"))
+    door_to_door = seconds_between("shift_start", "shift_end")
+    worked = F.when(is_weekday, door_to_door).otherwise(F.col("shift_on_site_seconds"))
+    return (
+        shifts.withColumn("top_up", paid - at_least(worked, 0))
+        .where(draws_wage() & (F.col("top_up") > 0))
+        .groupBy("engineer", "pay_month", "regime")
+        .agg(
+            F.count("*").alias("short_shifts"),
+            (F.sum("top_up") / HOUR).alias("top_up_hours"),
+            sum_money(prorate("hourly_rate", "top_up", F.lit(HOUR))).alias("top_up_pay"),
+        )
+    )
+
+
 def shifts_paid_twice(shifts: DataFrame) -> DataFrame:
     """The workers' days that are paid in the reports of more than one export.
 

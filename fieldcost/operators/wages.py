@@ -58,7 +58,7 @@ def with_wages(shifts: DataFrame, policy: PayPolicy = DEFAULT_POLICY) -> DataFra
     Management and special-overhead workers draw no wage.
     """
     subcontracted = F.col("is_subcontractor")
-    unwaged = F.col("is_management") | F.col("is_special_overhead")
+    unwaged = ~draws_wage()
 
     factor = as_fraction(policy.weekday_overtime_factor)
     weight = F.when(F.col("regime") == "weekday", factor.numerator).otherwise(factor.denominator)
@@ -88,6 +88,11 @@ def with_wages(shifts: DataFrame, policy: PayPolicy = DEFAULT_POLICY) -> DataFra
     )
 
 
+def draws_wage() -> Column:
+    """Whether the worker is paid shift by shift."""
+    return ~(F.col("is_management") | F.col("is_special_overhead"))
+
+
 def extra_quarters() -> Column:
     """The quarter hours that a shift started on site after its first hour."""
     return at_least(F.ceil((F.col("shift_on_site_seconds") - HOUR) / _QUARTER_HOUR), 0)

@@ -66,6 +66,12 @@ def unpriced_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.unpriced_jobs(open_inputs(spark, data_dir).history(*columns))
 
 
+def uninvoiced_work(spark: SparkSession, data_dir: str, band_days: int = 30) -> DataFrame:
+    """Each customer's finished but uninvoiced jobs by age, so that the oldest are billed first."""
+    columns = ("job_type", "customer_name", "time_off_site", "total_sell", "job_ref_1")
+    return jobs.uninvoiced_work(open_inputs(spark, data_dir).history(*columns), band_days)
+
+
 def repeat_site_callouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of call-outs to one site for one trade, which point to faults never fixed."""
     history = open_inputs(spark, data_dir).history("customer_name", "site_name", *KIND_OF_WORK)

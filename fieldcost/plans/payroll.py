@@ -55,6 +55,20 @@ def unpaid_shifts(
     return payroll.unpaid_shifts(_waged_shifts(open_inputs(spark, data_dir), policy))
 
 
+def home_time_arrears(
+    spark: SparkSession, data_dir: str, policy: PayPolicy = DEFAULT_POLICY
+) -> DataFrame:
+    """The least pay that is owed for each weekday shift left unpaid for lack of a home time."""
+    return payroll.home_time_arrears(_shifts_on_terms(open_inputs(spark, data_dir), policy), policy)
+
+
+def guaranteed_hours_cost(
+    spark: SparkSession, data_dir: str, policy: PayPolicy = DEFAULT_POLICY
+) -> DataFrame:
+    """The hours that basic days and retainers pay for but that were not worked, and their cost."""
+    return payroll.guaranteed_hours_cost(_waged_shifts(open_inputs(spark, data_dir), policy))
+
+
 def pay_rise_cost(
     spark: SparkSession, data_dir: str, policy: PayPolicy = DEFAULT_POLICY
 ) -> DataFrame:
@@ -89,7 +103,9 @@ def payroll_audit_sample(
 
 
 def _waged_shifts(inputs: Inputs, policy: PayPolicy) -> DataFrame:
+    return with_wages(with_paid_hours(_shifts_on_terms(inputs, policy), policy), policy)
+
+
+def _shifts_on_terms(inputs: Inputs, policy: PayPolicy) -> DataFrame:
     """Wages do not depend on revenue, so jobs need not be shared out for them."""
-    shifts = timesheet(inputs.updates, policy)
-    on_terms = with_pay_terms(shifts, inputs.roster, inputs.rate_changes)
-    return with_wages(with_paid_hours(on_terms, policy), policy)
+    return with_pay_terms(timesheet(inputs.updates, policy), inputs.roster, inputs.rate_changes)
