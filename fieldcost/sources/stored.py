@@ -193,12 +193,26 @@ class KeyedTable:
         self._table = MergedTable(stored, self._latest)
 
     def upsert(self, rows: DataFrame, scope: DataFrame | None = None) -> None:
-        """Add or replace rows, and delete any other stored rows that match `scope`."""
+        """Add or replace rows, and delete any other stored rows that match `scope`.
+
+        Within a scope, rows that are already stored as they are do not get written again. Months
+        without a real change then gain no load, and need no compaction.
+        """
         version = self._table.stored.version()
-        changes = rows.withColumns({"_version": F.lit(version), "_present": F.lit(True)})
+
+        def as_changes(table: DataFrame, present: bool) -> DataFrame:
+            return table.withColumns({"_version": F.lit(version), "_present": F.lit(present)})
+
+        changes = as_changes(rows, True)
         if scope is not None and version > 0:
-            deletions = self.read(scope).select(*self._key, F.lit(version).alias("_version"))
-            changes = self._latest(changes.unionByName(deletions, allowMissingColumns=True))
+            changes = self._latest(
+                changes.unionByName(as_changes(self.read(scope), False))
+                .repartition(*self._key)
+                .groupBy(*rows.columns, "_version")
+                .agg(F.max("_present").alias("_present"), F.count("*").alias("_sides"))
+                .where(F.col("_sides") == 1)
+                .drop("_sides")
+            )
         self._table.merge(changes)
 
     def read(self, scope: DataFrame | None = None) -> DataFrame:

@@ -130,3 +130,18 @@ def test_rerunning_a_pay_month_leaves_the_others_alone(spark, samples, tmp_path)
     payroll.run(shifts.withColumn("bonus", F.lit(1)), ["2025-11"])
     assert {row.pay_month for row in payroll.read().where("bonus > 0").collect()} == {"2025-11"}
     assert payroll.read().agg(F.sum("shifts")).first()[0] == shifts.count()
+
+
+def test_upsert_within_a_scope_writes_only_the_months_that_changed(spark, tmp_path):
+    def hours(by_month_label: dict):
+        rows = [("Ann", month, worked) for month, worked in by_month_label.items()]
+        return spark.createDataFrame(rows, "name string, month string, hours double")
+
+    stored = StoredTable(spark, str(tmp_path), by_label("month"))
+    table = KeyedTable(stored, ["name", "month"])
+    table.upsert(hours({"2025-01": 8.0, "2025-02": None, "2025-03": 8.0, "2025-04": 8.0}))
+    revised = hours({"2025-01": 8.0, "2025-02": None, "2025-03": None, "2025-05": 8.0})
+    for _ in range(2):
+        table.upsert(revised, scope=revised.select("name"))
+        assert set(table.read().collect()) == set(revised.collect())
+        assert [len(loads) for _, loads in sorted(stored.folders().items())] == [1, 1, 2, 2, 1]
