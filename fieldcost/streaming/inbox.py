@@ -17,6 +17,7 @@ from fieldcost.settings import DEFAULT_POLICY, PayPolicy
 from fieldcost.sources.csv_exports import scan_csv_files
 from fieldcost.sources.csv_reports import PAGE_LINES
 from fieldcost.sources.files import archive_files, unchanged_files, with_modified_at
+from fieldcost.sources.folders import Folder
 from fieldcost.sources.stored import MergedTable, StoredTable, by_month
 from fieldcost.streaming.batches import for_each_batch
 from fieldcost.streaming.drop_folder import DropFolderQueue
@@ -59,6 +60,13 @@ class InboxIngest:
     page_lines: int = PAGE_LINES
     load_into: str | None = None
 
+    def __post_init__(self) -> None:
+        inbox, *outputs = (
+            Folder(self.spark, path).path for path in (self.inbox, self.destination, self.mirror)
+        )
+        if inbox in outputs:
+            raise ValueError("reports published to the inbox would be taken for new exports")
+
     def drain(self) -> DataFrame:
         """Work until no file is waiting, and return the journal."""
         self._work_off(self._queue())

@@ -4,6 +4,7 @@ import csv
 import io
 import os
 from collections import Counter
+from dataclasses import replace
 from datetime import UTC, datetime
 from pathlib import Path
 from unittest.mock import patch
@@ -251,6 +252,11 @@ def test_watching_takes_up_later_files_and_queues_each_once(spark, tmp_path):
         assert sorted(row.file_name for row in table.collect()) == ["a.txt", "b.txt", "c.txt"]
 
 
+def test_reports_may_not_be_published_to_the_inbox(spark, tmp_path):
+    with pytest.raises(ValueError, match="taken for new exports"):
+        replace(ingest_at(spark, tmp_path), mirror=f"file:{tmp_path}/inbox/")
+
+
 def test_empty_inbox_is_left_alone_and_a_corrected_file_is_taken_up(spark, tmp_path):
     drop(tmp_path, {})
     ingest = ingest_at(spark, tmp_path)
