@@ -13,7 +13,7 @@ from fieldcost.operators.roster import with_standing
 from fieldcost.operators.timeline import on_site_seconds
 from fieldcost.operators.wages import with_paid_hours
 from fieldcost.scale.components import connected_components
-from fieldcost.scale.groups import with_group_totals
+from fieldcost.scale.groups import Groups, with_group_totals, within_groups
 from fieldcost.scale.intervals import overlaps_among, stretches
 from fieldcost.scale.staging import stage, stage_if_large
 from fieldcost.settings import DEFAULT_POLICY, PayPolicy
@@ -219,15 +219,22 @@ def _meetings(history: DataFrame) -> DataFrame:
 
     An engineer's own visits are laid flat first. However many of them overlap, two engineers then
     give at most twice as many rows as they have visits, rather than one for each pair of visits.
+    Most places only ever see one engineer, and drop out before the join.
     """
     place = ["job_number", "site_name"]
-    attendance = [*place, "engineer"]
-    visits = stage_if_large(_on_site_periods(history, attendance))
+
+    def lay_flat(visits: DataFrame, places: Groups) -> DataFrame:
+        ranged = places.totals(visits, [], first=F.min("engineer"), last=F.max("engineer"))
+        shared = ranged.where(F.col("first") != F.col("last")).drop("first", "last")
+        return stretches(shared, places, ["engineer"])
+
+    periods = stage_if_large(_on_site_periods(history, [*place, "engineer"]))
+    present = stage(within_groups(periods, place, lay_flat, F.struct("engineer", "start")))
     outer, inner = F.col("outer"), F.col("inner")
     visit_pairs = outer.depth * inner.depth
     outer_new = F.when(outer.start == inner.start, outer.new).otherwise(0)
     already_met = (outer.depth - outer_new) * (inner.depth - inner.new)
-    return overlaps_among(stage(stretches(visits, attendance)), place, "engineer").select(
+    return overlaps_among(present, place, "engineer").select(
         F.least(outer.engineer, inner.engineer).alias("engineer_a"),
         F.greatest(outer.engineer, inner.engineer).alias("engineer_b"),
         "job_number",

@@ -11,10 +11,11 @@ from pyspark.sql import SparkSession
 from fieldcost.inbox.routing import route_files
 from fieldcost.plans.catalog import JOBS
 from fieldcost.plans.inputs import Inputs
-from fieldcost.session import build_session
+from fieldcost.session import build_session, size_shuffles
 from fieldcost.settings import DEFAULT_POLICY, PayPolicy
 from fieldcost.sources.csv_exports import describe_csv_files
 from fieldcost.sources.files import list_files
+from fieldcost.sources.folders import Folder
 from fieldcost.streaming.inbox import InboxIngest
 
 
@@ -90,6 +91,7 @@ def _settings_of(job: Callable) -> list[inspect.Parameter]:
 
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
     settings = {s.name: getattr(options, s.name) for s in _settings_of(options.job)}
+    size_shuffles(spark, Folder(spark, options.data_dir).size())
     result = options.job(spark, options.data_dir, **settings)
     if options.save:
         result.write.parquet(options.save)

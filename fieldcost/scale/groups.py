@@ -27,7 +27,7 @@ class Groups(Protocol):
     """The calculations that `within_groups` offers. Both routes give the same results."""
 
     def totals(self, rows: DataFrame, per: Sequence[str], **totals: Column) -> DataFrame:
-        """Add aggregates over the rows of the same group that are also equal in `per`."""
+        """Add bare aggregate functions over the group's rows that are also equal in `per`."""
 
     def scan(self, rows: DataFrame, order: Sequence[ColumnOrName], **values: Running) -> DataFrame:
         """Add running values along the ascending `order`, whose last key is unique in a group."""
@@ -97,7 +97,7 @@ def _in_place(
     rows: DataFrame, by: Sequence[str], work: Work, measure: DataFrame | None = None
 ) -> DataFrame:
     """Apply `work` to groups that are known to fit a task, so that there is nothing to measure."""
-    return work(rows, _WholeGroups(by)).drop(_HASH)
+    return work(rows.withColumn(_HASH, group_hash(by)), _WholeGroups(by)).drop(_HASH)
 
 
 @dataclass(frozen=True)
@@ -108,14 +108,10 @@ class _WholeGroups:
 
     def totals(self, rows: DataFrame, per: Sequence[str], **totals: Column) -> DataFrame:
         window = Window.partitionBy(_HASH, *self.by, *per)
-        columns = {name: total.over(window) for name, total in totals.items()}
-        return self._hashed(rows).withColumns(columns)
+        return rows.withColumns({name: total.over(window) for name, total in totals.items()})
 
     def scan(self, rows: DataFrame, order: Sequence[ColumnOrName], **values: Running) -> DataFrame:
-        return _run(self._hashed(rows), values, Window.partitionBy(_HASH, *self.by).orderBy(*order))
-
-    def _hashed(self, rows: DataFrame) -> DataFrame:
-        return rows if _HASH in rows.columns else rows.withColumn(_HASH, group_hash(self.by))
+        return _run(rows, values, Window.partitionBy(_HASH, *self.by).orderBy(*order))
 
 
 @dataclass(frozen=True)

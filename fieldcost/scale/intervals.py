@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldcost.functions.times import DAY, HOUR, epoch_seconds, seconds_between
-from fieldcost.scale.groups import Groups, within_groups
+from fieldcost.scale.groups import Groups
 from fieldcost.scale.ordered import next_row, total_before
 
 # Time is cut into cells of four sizes, so that short periods do not crowd a cell, and a mistyped
@@ -57,24 +57,21 @@ def overlaps_among(periods: DataFrame, keys: Sequence[str], unique: str) -> Data
     )
 
 
-def stretches(periods: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Cut the time that each key's periods cover at every start and end, so that nothing overlaps.
+def stretches(periods: DataFrame, groups: Groups, per: Sequence[str] = ()) -> DataFrame:
+    """Cut the time covered by each group's periods at every start and end, so nothing overlaps.
 
-    A stretch has the keys, a `start` and an `end`, the `depth` of periods that cover it, and how
+    Periods that differ in `per` are kept apart. They must have no other columns than those, their
+    group's keys and their times. A stretch also has the `depth` of periods that cover it, and how
     many of those are `new`: begun at its start. There are at most two stretches per period.
     """
+    owner = [name for name in periods.columns if name not in ("start", "end")]
+    counts = F.count_if("opens").alias("new"), F.count_if(~F.col("opens")).alias("ended")
+    moments = both_ends(periods).groupBy(*owner, "at").agg(*counts)
     change = F.col("new") - F.col("ended")
-
-    def cut(edges: DataFrame, groups: Groups) -> DataFrame:
-        moments = edges.groupBy(*keys, "at").agg(
-            F.count_if("opens").alias("new"), F.count_if(~F.col("opens")).alias("ended")
-        )
-        return groups.scan(moments, ["at"], open_before=total_before(change), next=next_row("at"))
-
     return (
-        within_groups(both_ends(periods).select(*keys, "at", "opens"), keys, cut, unique="at")
+        groups.scan(moments, [*per, "at"], open_before=total_before(change), next=next_row("at"))
         .select(
-            *keys,
+            *owner,
             F.col("at").alias("start"),
             F.col("next.at").alias("end"),
             (F.col("open_before") + change).alias("depth"),

@@ -19,6 +19,9 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
+_PARTITIONS = "spark.sql.shuffle.partitions"
+# Parquet of this size grows to a few hundred megabytes once it is unpacked for sorting.
+_INPUT_BYTES_PER_PARTITION = 64 << 20
 
 
 def build_session(
@@ -29,3 +32,13 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Give shuffles enough partitions for the input and the cores, unless the user chose a number.
+
+    Adaptive execution merges partitions that turn out small, but does not split a window's.
+    """
+    if spark.conf.get(_PARTITIONS, None) is None:
+        needed = input_bytes // _INPUT_BYTES_PER_PARTITION, spark.sparkContext.defaultParallelism
+        spark.conf.set(_PARTITIONS, max(int(spark.conf.get(_PARTITIONS)), *needed))

@@ -36,6 +36,10 @@ class Folder:
         """Whether there is a folder, rather than a file or nothing, at this path."""
         return self._files.isDirectory(self._location)
 
+    def size(self) -> int:
+        """The number of bytes in all the files at or below this path."""
+        return self._files.getContentSummary(self._location).getLength()
+
     def holds(self, name: str) -> bool:
         """Whether the folder has an entry with this name."""
         return self._files.exists(self._child(name))

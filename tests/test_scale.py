@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldcost.analytics.parts import match_to_visits
+from fieldcost.analytics.quality import unknown_workers
 from fieldcost.analytics.workforce import crew_pairs
 from fieldcost.functions.times import DAY
 from fieldcost.operators.ledgers import timesheet
@@ -31,6 +32,7 @@ from fieldcost.scale.ordered import (
 )
 from fieldcost.scale.skew import SMALL_BYTES, find_hot_groups
 from fieldcost.scale.staging import CHECKPOINT_SETTING, scratch_scope, stage
+from fieldcost.session import size_shuffles
 from tests.builders import assert_same_rows, stated_result
 
 
@@ -157,6 +159,25 @@ def test_timesheet_reads_only_the_columns_it_needs(spark, samples, capsys):
         assert unread not in plan
 
 
+def test_shuffles_are_sized_by_the_input_unless_the_user_chose(spark):
+    setting = "spark.sql.shuffle.partitions"
+    session = session_with(spark, {setting: 5})
+    size_shuffles(session, 1 << 40)
+    assert session.conf.get(setting) == "5"
+    session.conf.unset(setting)
+    size_shuffles(session, 1 << 40)
+    assert session.conf.get(setting) == "16384"
+
+
+def test_note_pasted_as_a_name_is_listed_without_being_compared(spark):
+    """Hashing every one-letter deletion of this note would read four terabytes."""
+    names = [("x" * 2_000_000, "a.csv"), ("anna", "a.csv")]
+    visits = spark.createDataFrame(names, ["engineer", "batch_id"])
+    found = unknown_workers(visits, spark.createDataFrame([("Ann",)], ["worker"]))
+    lengths = found.select(F.length("engineer"), "suggestion")
+    assert sorted(lengths.collect()) == [(4, "Ann"), (2_000_000, None)]
+
+
 def test_staged_rows_lie_in_the_shared_folder_until_their_scope_ends(spark):
     def staged_file() -> Path:
         return Path(stage(spark.range(3)).inputFiles()[0].removeprefix("file:"))
@@ -230,7 +251,7 @@ def test_stretches_count_the_periods_that_cover_them(request, route, periods):
             if starts := [begun for begun, ended in spans if begun <= start < ended]:
                 expected.append((key, start, end, len(starts), starts.count(start)))
     table = request.getfixturevalue(route).createDataFrame(periods, PERIOD)
-    assert sorted(stretches(table, ["key"]).collect()) == expected
+    assert sorted(within_groups(table.drop("id"), ["key"], stretches, "end").collect()) == expected
 
 
 CROWD = 60_000
