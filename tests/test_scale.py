@@ -224,6 +224,20 @@ def test_overlaps_within_one_table(spark, periods, longest_days):
     )
 
 
+def test_overlaps_of_periods_on_either_side_of_each_cell_size(spark):
+    pick = random.Random(3)
+    lengths = [limit + extra for limit in (1, 60, 300, 21 * DAY, 5000 * DAY) for extra in (0, 1)]
+    starts = [datetime(1970, 1, 1) + timedelta(seconds=pick.randint(-600, 600)) for _ in range(200)]
+    periods = [
+        ("a", n, start, start + timedelta(seconds=pick.choice(lengths)))
+        for n, start in enumerate(sorted(starts))
+    ]
+    found = overlaps_among(spark.createDataFrame(periods, PERIOD), ["key"], "id")
+    assert sorted(found.select("outer.id", "inner.id", "overlap_seconds").collect()) == (
+        overlaps_by_brute_force(itertools.combinations(periods, 2))
+    )
+
+
 @pytest.mark.parametrize("route", ["spark", "splitting_spark"])
 def test_best_overlaps_between_two_tables(request, route, periods):
     left, right = periods[:200], periods[100:]
