@@ -85,6 +85,12 @@ class SharedFolder:
         """Open a file for reading from any position."""
         return BufferedReader(self._files.open_input_file(f"{self._root}/{name}"), 1 << 20)
 
+    def mapped(self, name: str) -> pa.NativeFile:
+        """Map a file into memory. One in a remote store, which cannot be mapped, is just opened."""
+        if isinstance(self._files, fs.LocalFileSystem):
+            return pa.memory_map(f"{self._root}/{name}")
+        return self._files.open_input_file(f"{self._root}/{name}")
+
     @contextmanager
     def create(self, name: str) -> Iterator[pa.NativeFile]:
         """Write a file under a draft name first, so that it appears whole or not at all."""
