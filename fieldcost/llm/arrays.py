@@ -37,9 +37,12 @@ def split_words(texts: pa.Array | pa.ChunkedArray, trim: str = "") -> Words:
 
 
 def contiguous(texts: pa.Array | pa.ChunkedArray) -> pa.LargeStringArray:
-    """The texts in one array, with null as the empty string."""
+    """The texts in one new array, with null as the empty string.
+
+    Even a lone array is copied, because Arrow's `ascii_lower` misreads slices of large strings.
+    """
     texts = texts.cast(pa.large_string()).fill_null("")
-    return texts.combine_chunks() if isinstance(texts, pa.ChunkedArray) else texts
+    return pa.concat_arrays(texts.chunks if isinstance(texts, pa.ChunkedArray) else [texts])
 
 
 def slices_by_bytes(texts: pa.Array | pa.ChunkedArray, limit: int) -> Iterator[slice]:
