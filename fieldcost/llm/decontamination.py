@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldcost.llm.corpus import id_and_text, join_side, without_documents
-from fieldcost.llm.expressions import indices, let, plain_words, text_or_empty
+from fieldcost.llm.expressions import indices, item, let, plain_words, text_or_empty
 from fieldcost.scale.joins import look_up
 from fieldcost.scale.staging import stage
 
@@ -174,6 +174,6 @@ def _passage(words: Column, start: Column, length: Column) -> Column:
 
 def _runs(places: Column) -> Column:
     """The runs of consecutive numbers in a sorted array."""
-    starts = F.filter(places, lambda x, at: ~F.get(places, at - 1).eqNullSafe(x - 1))
-    lasts = F.filter(places, lambda x, at: ~F.get(places, at + 1).eqNullSafe(x + 1))
+    starts = F.filter(places, lambda x, at: ~item(places, at - 1).eqNullSafe(x - 1))
+    lasts = F.filter(places, lambda x, at: ~item(places, at + 1).eqNullSafe(x + 1))
     return F.zip_with(starts, lasts, lambda a, b: F.struct(a.alias("start"), (b + 1).alias("end")))

@@ -48,12 +48,20 @@ def indices(count: Column) -> Column:
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array())
 
 
+def item(array: Column, at: Column) -> Column:
+    """The element at an index from 0, or null beyond either end.
+
+    `get` does the same, but the optimizer takes its result for never null if no element is.
+    """
+    return F.when((at >= 0) & (at < F.size(array)), array[at])
+
+
 def running_totals(numbers: Column) -> Column:
     """Each element plus all those before it, in a logarithmic number of passes."""
 
     def add_earlier(totals: Column, doubling: Column) -> Column:
         gap = F.call_function("shiftleft", F.lit(1), doubling)
-        return F.transform(totals, lambda x, at: x + F.coalesce(F.get(totals, at - gap), F.lit(0)))
+        return F.transform(totals, lambda x, at: x + F.coalesce(item(totals, at - gap), F.lit(0)))
 
     def scan(values: Column) -> Column:
         passes = F.ceil(F.log2(F.size(values) + 1)).cast("int")

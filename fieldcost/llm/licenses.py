@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldcost.llm.corpus import id_and_text
-from fieldcost.llm.expressions import PLAIN_WORD, indices, let, plain_words
+from fieldcost.llm.expressions import PLAIN_WORD, indices, item, let, plain_words
 from fieldcost.llm.license_notices import NOTICES, Notice
 
 _INDEXED_WORDS = 2
@@ -103,7 +103,7 @@ def _votes(postings: Column, at: Column) -> Column:
 
 def _unanimous(votes: Column, templates: Column) -> Column:
     """Intersect the postings: keep the sorted votes that all of a notice's indexed words cast."""
-    return F.filter(votes, lambda vote, n: F.get(votes, n + templates[vote.notice].votes - 1) == vote)
+    return F.filter(votes, lambda vote, n: item(votes, n + templates[vote.notice].votes - 1) == vote)
 
 
 def _has_key_phrases(words: Column, start: Column, template: Column) -> Column:
@@ -120,7 +120,7 @@ def _has_key_phrases(words: Column, start: Column, template: Column) -> Column:
 def _match(words: Column, place: Column, template: Column, slack: int) -> Column:
     def weight_found(word: Column, offset: Column) -> Column:
         due = place.start + offset
-        near = F.exists(F.sequence(due - slack, due + slack), lambda at: F.get(words, at) == word)
+        near = F.exists(F.sequence(due - slack, due + slack), lambda at: item(words, at) == word)
         return F.when(near, template.weights[offset]).otherwise(0.0)
 
     def total(weights: Column) -> Column:

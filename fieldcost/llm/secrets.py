@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldcost.llm.corpus import id_and_text
-from fieldcost.llm.expressions import indices, let, running_totals
+from fieldcost.llm.expressions import indices, item, let, running_totals
 
 
 class Form(NamedTuple):
@@ -99,8 +99,8 @@ def peak_entropy(candidate: Column, alphabet: Column, window: int) -> Column:
 
     def slide(symbols: Column) -> Column:
         def step(state: Column, at: Column) -> Column:
-            entering, leaving = symbols[at], F.coalesce(F.get(symbols, at - window), F.lit(-1))
-            rising, falling = state.counts[entering], F.get(state.counts, leaving)
+            entering, leaving = symbols[at], F.coalesce(item(symbols, at - window), F.lit(-1))
+            rising, falling = state.counts[entering], item(state.counts, leaving)
             loss = F.coalesce(terms[falling] - terms[falling - 1], F.lit(0.0))
             change = F.when(entering != leaving, terms[rising + 1] - terms[rising] - loss)
             total = state.total + change.otherwise(0.0)
