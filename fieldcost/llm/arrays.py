@@ -27,7 +27,7 @@ class Words:
 
 
 def split_words(texts: pa.Array | pa.ChunkedArray, trim: str = "") -> Words:
-    """Lower the case of A to Z, split at ASCII white space, and take `trim` off each word's ends."""
+    """Lower the case of A to Z, split at ASCII white space, and strip `trim` from each word."""
     pieces = pc.ascii_split_whitespace(pc.ascii_lower(contiguous(texts)))
     words = pc.ascii_trim(pieces.flatten(), trim) if trim else pieces.flatten()
     present = pc.binary_length(words).to_numpy() > 0

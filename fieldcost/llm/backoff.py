@@ -38,7 +38,8 @@ class NGrams:
         ending = leading = np.full(len(self.tape), ROOT, np.int32)
         for length in range(1, order + 1):
             places = np.flatnonzero(leading >= 0)
-            codes, found = np.unique(self.code(leading[places], self.tape[places]), return_inverse=True)
+            codes = self.code(leading[places], self.tape[places])
+            codes, found = np.unique(codes, return_inverse=True)
             context, token = np.array(np.divmod(codes, self.end + 1), np.int32)
             suffix = np.empty(len(codes), np.int32)
             suffix[found] = ending[places]
@@ -47,7 +48,8 @@ class NGrams:
             first = len(self.hash)
             self.by_length.append(slice(first, first + len(codes)))
             self.hash = np.append(self.hash, extend_hash(self.hash[context], token_hashes[token]))
-            self.context, self.token = np.append(self.context, context), np.append(self.token, token)
+            self.context = np.append(self.context, context)
+            self.token = np.append(self.token, token)
             self.suffix, self.count = np.append(self.suffix, suffix), np.append(self.count, count)
             ending = np.full(len(self.tape), -1, np.int32)
             ending[places] = first + found
@@ -108,7 +110,7 @@ class Automaton:
         return weights[:, run_up:].ravel()[: len(tape)]
 
     def _advance(self, states: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-        """Move each state over its token, failing as often as it must. Returns the paths' weights."""
+        """Move each state over its token, failing as often as needed. Returns the weights."""
         weights, waiting = np.zeros(len(states)), np.arange(len(states))
         while len(waiting):
             state = states[waiting]

@@ -19,7 +19,7 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table `documents`. A lone small file, which one task would read, is dealt to all cores."""
+    """The table `documents`. A lone small file, which one task would read, is dealt out."""
     docs = read_table(spark, data_dir, "documents")
     if source_bytes(docs) <= _ROW_GROUP_BYTES and len(docs.inputFiles()) == 1:
         return docs.repartition(spark.sparkContext.defaultParallelism, "doc_id")
@@ -32,7 +32,7 @@ def id_and_text(docs: DataFrame) -> DataFrame:
 
 
 def text_bytes(docs: DataFrame) -> int:
-    """The size of all texts in UTF-8. Work is cut by this, since files may compress by any factor."""
+    """The size of all texts in UTF-8. Work is cut by this, as files compress by any factor."""
     return docs.agg(F.sum(F.octet_length(text_or_empty()))).first()[0] or 0
 
 

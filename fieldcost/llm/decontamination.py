@@ -37,7 +37,7 @@ def find_contamination(
     found = stage(_occurrences(docs, windows, window, gram))
     hits = found.where(F.col("window").isNotNull())
 
-    hit_words = F.transform(F.collect_set("span"), lambda span: F.sequence(span.start, span.end - 1))
+    hit_words = F.transform(F.collect_set("span"), lambda x: F.sequence(x.start, x.end - 1))
     covered = hits.groupBy(*_DOCUMENT).agg(
         F.sort_array(F.array_distinct(F.flatten(hit_words))).alias("hit")
     )
@@ -68,10 +68,10 @@ def _windows(benchmark: DataFrame, size: int) -> DataFrame:
     """Each item's windows, as words joined by spaces, with their `length` in words."""
 
     def cut(words: Column) -> Column:
-        length = F.least(F.size(words), F.lit(size))
+        n = F.least(F.size(words), F.lit(size))
         return F.transform(
-            indices(F.when(length > 0, F.size(words) - length + 1)),
-            lambda at: F.struct(_passage(words, at, length).alias("window"), length.alias("length")),
+            indices(F.when(n > 0, F.size(words) - n + 1)),
+            lambda at: F.struct(_passage(words, at, n).alias("window"), n.alias("length")),
         )
 
     return benchmark.select("item_id", F.inline(let(plain_words(text_or_empty()), cut)))
@@ -93,7 +93,7 @@ def _occurrences(docs: DataFrame, windows: DataFrame, size: int, gram: int) -> D
     origin = F.greatest(F.col("print.at") - (max(schemes.values()) - 1), F.lit(0))
     prints = (
         id_and_text(docs)
-        .select("doc_id", F.xxhash64("text").alias("text_hash"), plain_words(F.col("text")).alias("words"))
+        .withColumns({"text_hash": F.xxhash64("text"), "words": plain_words(F.col("text"))})
         .withColumn("prints", let(F.col("words"), all_fingerprints))
         .select(*_DOCUMENT, "words", F.posexplode_outer("prints").alias("number", "print"))
         .select(
@@ -163,7 +163,9 @@ def _fingerprints(words: Column, gram: int, spread: int) -> Column:
             return at + F.array_position(neighbours, F.array_min(neighbours)).cast("int") - 1
 
         places = F.array_distinct(F.transform(indices(F.size(hashes) - spread + 1), place_of_least))
-        return F.transform(places, lambda at: F.struct(hashes[at].alias("fingerprint"), at.alias("at")))
+        return F.transform(
+            places, lambda at: F.struct(hashes[at].alias("fingerprint"), at.alias("at"))
+        )
 
     return let(let(F.transform(words, lambda word: F.xxhash64(word)), gram_hashes), winnow)
 

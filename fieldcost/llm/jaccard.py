@@ -118,7 +118,7 @@ class _Join:
         )
 
     def in_blocks(self, seats: DataFrame) -> DataFrame:
-        """Deal each band's sets into blocks, the guests' last. Bands without a pair are left out."""
+        """Deal each band's sets into blocks, the guests' last. Bands without a pair go."""
         seats = seats.select(*_SEAT)
         roomy = F.lit(_SHINGLES_PER_BLOCK) / F.pow(F.lit(2), "band")
         capacity = F.least(F.greatest(roomy, F.lit(1)), F.lit(self._sets_per_block))
@@ -187,7 +187,8 @@ class _Join:
         )
         names = sets.groupBy("component").agg(F.min("least_id").alias("component_id"))
         has_set = F.col("set_key").isNotNull()
-        met = look_up(self._profiles.where(has_set), look_up(sets, names, ["component"]), ["set_key"])
+        named = look_up(sets, names, ["component"])
+        met = look_up(self._profiles.where(has_set), named, ["set_key"])
         alone = self._profiles.where(~has_set).withColumns(
             {"component_id": F.col("doc_id"), "n_links": F.lit(0)}
         )

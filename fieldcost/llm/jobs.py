@@ -31,8 +31,8 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document is taken from the benchmark, and a digest of the items it holds."""
-    found = find_contamination(read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
-    return found.select(
+    benchmark = read_table(spark, data_dir, "benchmark")
+    return find_contamination(read_documents(spark, data_dir), benchmark).select(
         "doc_id",
         "n_words",
         "n_hit",
@@ -65,7 +65,7 @@ def nearest_vectors(spark: SparkSession, data_dir: str, query_stride: int = 100)
 
 
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's licences and best match, and where it names one of the three main families."""
+    """Each document's licences and best match, and where it names one of the main families."""
 
     def labels(matches: str) -> Column:
         return _sorted_list(F.array_distinct(f"{matches}.label"))
@@ -106,13 +106,14 @@ def token_index(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each document holds secrets, with counts and a digest of those that have a known form."""
+    """Where each document holds secrets, with counts and a digest of those with a known form."""
 
     def of_kinds(kinds: Sequence[str]) -> Column:
         return F.filter("spans", lambda span: span.kind.isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x.kind, x.start, x.end)), ",")
+        shown = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(shown, ",")
 
     kinds = [form.kind for form in FORMS]
     return scan_secrets(read_documents(spark, data_dir)).select(
@@ -124,7 +125,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balanced_shards(spark: SparkSession, data_dir: str, shards: int = 24) -> DataFrame:
-    """Each document's shard and slot. Shards balance bytes, so none is foreseen for a larger count."""
+    """Each document's shard and slot. Bytes decide them, so there is no `grown_shard`."""
     return assign_shards(read_table(spark, data_dir, "documents"), shards).select(
         "doc_id",
         "size",

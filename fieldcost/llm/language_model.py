@@ -88,6 +88,7 @@ class _Scores(Tally):
         model = Automaton(grams, counts, add_one_total, lambda seen: self.smoothing * seen**0.75)
         scores = run_totals(model.traverse(), grams.lengths)
         word_counts = counts[grams.by_length[0]][grams.tape]
+        add_one_weights = np.log10((word_counts + 1) / add_one_total)
         return pa.table(
             {
                 "doc_id": ids,
@@ -95,7 +96,7 @@ class _Scores(Tally):
                 "n_tokens": grams.lengths,
                 "n_known": run_totals(word_counts > 0, grams.lengths, np.int64),
                 "train_tokens": np.full(len(ids), train_tokens, np.int64),
-                "base_score": run_totals(np.log10((word_counts + 1) / add_one_total), grams.lengths),
+                "base_score": run_totals(add_one_weights, grams.lengths),
                 "score": scores,
                 "perplexity": 10 ** (-scores / grams.lengths),
             }

@@ -71,10 +71,8 @@ def _index(notices: Sequence[Notice], slack: int) -> tuple[dict, list]:
         rarest = sorted(leading, key=lambda x: (idf[x[1]], len(x[1])))[-_INDEXED_WORDS:]
         for offset, word in rarest:
             postings[word].append({"notice": number, "offset": offset})
-        weights = [idf[word] for word in words]
-        templates.append(
-            dict(label=notice.label, votes=len(rarest), words=words, weights=weights, phrases=phrases)
-        )
+        wording = {"words": words, "weights": [idf[word] for word in words], "phrases": phrases}
+        templates.append({"label": notice.label, "votes": len(rarest), **wording})
     return postings, templates
 
 
@@ -103,15 +101,15 @@ def _votes(postings: Column, at: Column) -> Column:
 
 def _unanimous(votes: Column, templates: Column) -> Column:
     """Intersect the postings: keep the sorted votes that all of a notice's indexed words cast."""
-    return F.filter(votes, lambda vote, n: item(votes, n + templates[vote.notice].votes - 1) == vote)
+    return F.filter(votes, lambda x, n: item(votes, n + templates[x.notice].votes - 1) == x)
 
 
 def _has_key_phrases(words: Column, start: Column, template: Column) -> Column:
     def is_there(phrase: Column) -> Column:
-        due = start + phrase.offset
+        due, length = start + phrase.offset, F.size(phrase.words)
         return F.exists(
             F.sequence(due - phrase.slack, due + phrase.slack),
-            lambda at: F.when(at >= 0, F.slice(words, at + 1, F.size(phrase.words)) == phrase.words),
+            lambda at: F.when(at >= 0, F.slice(words, at + 1, length) == phrase.words),
         )
 
     return F.forall(template.phrases, is_there)

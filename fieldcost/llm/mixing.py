@@ -42,7 +42,8 @@ def plan_mix(
     targets = stage(_targets(_weighted(sources, weights), scale, max_copies))
 
     expected = F.coalesce(F.try_divide("target", "source_size"), F.lit(0)).cast(_EXACT)
-    lined_up = look_up(sized, targets, ["source"]).withColumn("draw", F.xxhash64(F.lit(seed), "doc_id"))
+    drawn = sized.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id"))
+    lined_up = look_up(drawn, targets, ["source"])
     order = ["size", "draw", "doc_id", "text_hash"]
     summed = with_totals_before(lined_up, order, {"before": expected}, within=["source"])
     offset = F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(10**9)) / 10**9
@@ -68,8 +69,11 @@ def mix_sources(
 
 
 def _identity() -> list[Column]:
-    values = F.col("doc_id").cast("long"), F.xxhash64(text_or_empty()), F.col("source").cast("string")
-    return [value.alias(name) for name, value in zip(_IDENTITY, values)]
+    return [
+        F.col("doc_id").cast("long").alias("doc_id"),
+        F.xxhash64(text_or_empty()).alias("text_hash"),
+        F.col("source").cast("string").alias("source"),
+    ]
 
 
 def _weighted(sources: DataFrame, weights: Weights) -> DataFrame:

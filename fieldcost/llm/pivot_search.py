@@ -37,8 +37,8 @@ def top_inner_products(
     """For each row where `is_query` holds, the `k` rows of other ids with the highest scores.
 
     `vectors` has `vec_id` and `embedding`. A component x counts as floor(`scale` * x), and a score
-    is the integer inner product. Returns `query_id`, `rank` from 1, `vec_id` and `score`; ties go to
-    the smaller id. Each block of queries meets each block of candidates in a task of its own.
+    is the integer inner product. Returns `query_id`, `rank` from 1, `vec_id` and `score`; ties go
+    to the smaller id. Each block of queries meets each block of candidates in a task of its own.
     Pivots are chosen from a sample of 1,024 rows, and affect only the speed.
 
     Rows take no part if the id or vector is null, or a component is null, not finite, or too large
@@ -62,8 +62,8 @@ def top_inner_products(
         partial(_search_tile, k), "query_id long, vec_id long, score long"
     )
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = found.select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
-    return ranked.where(F.col("rank") <= k)
+    ranked = found.withColumn("rank", F.row_number().over(best_first))
+    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
 def search(
@@ -81,7 +81,8 @@ def search(
         batch = batch[bounds[batch] >= floor]
         scores = np.clip(points[batch] @ query, _LONGS.min, _LONGS.max).astype(np.int64)
         good = scores >= floor
-        best_ids, best = _best(np.append(best_ids, ids[batch[good]]), np.append(best, scores[good]), k)
+        contenders = np.append(best_ids, ids[batch[good]]), np.append(best, scores[good])
+        best_ids, best = _best(*contenders, k)
         scored, floor = scored + len(batch), best[-1] if len(best) == k else floor
     return best_ids, best, scored
 

@@ -32,7 +32,8 @@ class CharacterClass(NamedTuple):
 FORMS = (
     Form(
         "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"""(?i)(password|passwd|secret|token|api_?key)"""
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         group=2,
         length=6,
     ),
@@ -166,7 +167,7 @@ def _matches(text: Column, pattern: str) -> Column:
     def locate(matches: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
         ends = running_totals(F.zip_with(gaps, matches, lambda a, b: F.length(a) + F.length(b)))
-        located = F.zip_with(matches, ends, lambda m, end: F.struct(m.alias("text"), end.alias("end")))
+        located = F.zip_with(matches, ends, lambda a, b: F.struct(a.alias("text"), b.alias("end")))
         return F.when(F.size(matches) > 0, located).otherwise(F.array())
 
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), locate)

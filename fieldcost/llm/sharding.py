@@ -34,8 +34,9 @@ def assign_shards(docs: DataFrame, shards: int, overhead: int = 8) -> DataFrame:
     total, largest = sized.agg(F.sum("size"), F.max("size")).first()
     small_groups = (
         sized.groupBy("text_hash")
-        .agg(F.min("doc_id").alias("first_id"), F.sum("size").alias("bytes"), F.count("*").alias("n"))
-        .where((F.col("n") > 1) & (F.col("bytes") <= (largest or 0)))
+        .agg(F.min("doc_id"), F.sum("size"), F.count("*"))
+        .toDF("text_hash", "first_id", "bytes", "copies")
+        .where((F.col("copies") > 1) & (F.col("bytes") <= (largest or 0)))
         .select("text_hash", "first_id")
     )
     placed = look_up(sized, small_groups, ["text_hash"]).select(
@@ -45,8 +46,8 @@ def assign_shards(docs: DataFrame, shards: int, overhead: int = 8) -> DataFrame:
     summed = with_totals_before(placed, ["place", "text_hash", "doc_id"], amounts)
     cut = stage(summed.withColumn("shard", _shard_of_midpoint(total or 1, shards)))
     firsts = cut.groupBy("shard").agg(F.min("rows_before").alias("first_row"))
-    slot = F.col("rows_before") - F.col("first_row")
-    return look_up(cut, stage(firsts), ["shard"]).select(*sized.columns, "shard", slot.alias("slot"))
+    slot = (F.col("rows_before") - F.col("first_row")).alias("slot")
+    return look_up(cut, stage(firsts), ["shard"]).select(*sized.columns, "shard", slot)
 
 
 def write_shards(docs: DataFrame, folder: str, shards: int) -> None:
@@ -56,7 +57,8 @@ def write_shards(docs: DataFrame, folder: str, shards: int) -> None:
     share the first of their slots.
     """
     identity = ["doc_id", "text_hash"]
-    places = assign_shards(docs, shards).groupBy(*identity, "shard").agg(F.min("slot").alias("slot"))
+    assigned = assign_shards(docs, shards)
+    places = assigned.groupBy(*identity, "shard").agg(F.min("slot").alias("slot"))
     rows = docs.select("doc_id", F.xxhash64(text_or_empty()), F.struct("*"))
     placed = look_up(rows.toDF(*identity, "document"), places, identity).drop(*identity)
     ordered = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")

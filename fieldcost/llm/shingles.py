@@ -14,7 +14,7 @@ from fieldcost.llm.tallies import Question, Tally
 
 @dataclass(frozen=True)
 class ShingleSets:
-    """The sorted, distinct 64-bit shingle `hashes` of several texts, end to end, and set `sizes`."""
+    """The sorted, distinct 64-bit shingle `hashes` of several texts, end to end, and `sizes`."""
 
     hashes: np.ndarray
     sizes: np.ndarray
@@ -108,9 +108,9 @@ class SetProfiles(Tally):
         least_overlap = -(-sizes * self.threshold.numerator // self.threshold.denominator)
         # A document's own shingles come first, and leave this much of its prefix to shared ones.
         needed = np.maximum(shared - least_overlap + 1, 0) * (sizes > 0)
-        open_to_match = np.flatnonzero((holders > 1) & (needed[doc] > 0))
-        doc, hub, rarity = doc[open_to_match], hub[open_to_match], np.frexp(holders[open_to_match])[1]
-        prefix = np.lexsort((hub, rarity, doc))[ranges(starts_of(shared * (needed > 0)), needed)]
+        eligible = np.flatnonzero((holders > 1) & (needed[doc] > 0))
+        doc, hub, (_, magnitude) = doc[eligible], hub[eligible], np.frexp(holders[eligible])
+        prefix = np.lexsort((hub, magnitude, doc))[ranges(starts_of(shared * (needed > 0)), needed)]
         prefix = prefix[np.lexsort((hub[prefix], doc[prefix]))]
         prefix = prefix[run_starts(doc[prefix], hub[prefix])]
         bounds = np.searchsorted(doc[prefix], np.arange(len(sizes) + 1))

@@ -141,7 +141,8 @@ def fit(
             output_squares += of_output @ of_output
             bias_squares += errors.sum() ** 2
             steps = rates[used] * of_buckets / np.sqrt(embedding_squares[used])
-            model.embeddings[used] = vectors - np.outer(steps, direction / np.linalg.norm(direction))
+            heading = direction / np.linalg.norm(direction)
+            model.embeddings[used] = vectors - np.outer(steps, heading)
             model.output -= np.outer(of_output / np.sqrt(output_squares), signs)
             model.bias -= errors.sum() / np.sqrt(bias_squares) * signs
     return model
@@ -152,7 +153,8 @@ def _lopsidedness(batches: list) -> np.ndarray:
     holders = np.zeros((1 << _BUCKET_BITS, 2), np.float32)
     for bags, used, truth in batches:
         text, bucket = bags.distinct()
-        holders[used] += np.bincount(2 * bucket + truth[text], minlength=2 * len(used)).reshape(-1, 2)
+        by_label = np.bincount(2 * bucket + truth[text], minlength=2 * len(used))
+        holders[used] += by_label.reshape(-1, 2)
     overall = holders.sum(axis=0, dtype=float) + 1
     holders += _PRIOR_TEXTS * overall / overall.sum()
     log_odds = np.log(holders[:, 1] / holders[:, 0] * overall[0] / overall[1])

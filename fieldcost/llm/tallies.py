@@ -153,7 +153,7 @@ def _reduce(tally: Tally, keys: np.ndarray, values: np.ndarray):
 
 
 def _pack(compressor: zstandard.ZstdCompressor, block: np.ndarray) -> bytes:
-    """Compress the first bytes of a row's numbers, then the second and so on, each by themselves."""
+    """Compress the first bytes of a row's numbers, then the second and so on, all apart."""
     rows, size = block.shape
     planes = np.ascontiguousarray(block).view(np.uint8).reshape(rows, size, 8).transpose(0, 2, 1)
     stream, parts = compressor.compressobj(size=block.nbytes), []

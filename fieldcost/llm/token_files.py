@@ -83,13 +83,16 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _write_part(location: str, definition: str, end_id: int, id_bytes: int, rows: Batches) -> Batches:
+def _write_part(
+    location: str, definition: str, end_id: int, id_bytes: int, rows: Batches
+) -> Batches:
     first = next(rows, None)
     if first is None:
         return
     # Spark already runs a task on every core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    folder, encoder, part = SharedFolder(location), Encoder(definition), TaskContext.get().partitionId()
+    folder, encoder = SharedFolder(location), Encoder(definition)
+    part = TaskContext.get().partitionId()
     n_documents = n_tokens = 0
     with (
         folder.create(_file(part, "tokens")) as tokens,

@@ -73,7 +73,8 @@ class Encoder:
         parts, lengths = [np.zeros(0, np.uint32)], []
         for start in range(0, len(texts), _TEXTS_PER_CALL):
             batch = texts[start : start + _TEXTS_PER_CALL].to_pylist()
-            ids = [x.ids for x in self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)]
+            encoded = self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
+            ids = [encoding.ids for encoding in encoded]
             parts.append(np.fromiter(chain.from_iterable(ids), np.uint32))
             lengths += map(len, ids)
         return np.concatenate(parts), np.array(lengths, np.int64)
@@ -118,4 +119,4 @@ def _buffers(strings: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _strings(data: np.ndarray, bounds: np.ndarray) -> pa.LargeStringArray:
-    return pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
+    return pa.LargeStringArray.from_buffers(len(bounds) - 1, *map(pa.py_buffer, [bounds, data]))

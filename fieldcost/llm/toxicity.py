@@ -28,16 +28,18 @@ def train_classifier(
     marked = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int") != 0).alias("toxic"))
     texts = id_and_text(docs).withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "text"))
     sized = texts.select("doc_id", "draw", F.octet_length("text").alias("bytes"))
-    eligible = stage(sized.where(F.col("bytes") <= bytes_per_label).join(marked, "doc_id").distinct())
+    labelled = sized.where(F.col("bytes") <= bytes_per_label).join(marked, "doc_id")
+    eligible = stage(labelled.distinct())
     toxic, clean = (
         eligible.where(F.col("toxic") == label).orderBy("draw").limit(texts_per_label)
         for label in (True, False)
     )
-    so_far = F.sum("bytes").over(Window.partitionBy("toxic").orderBy("draw"))
-    chosen = toxic.union(clean).withColumn("so_far", so_far).where(F.col("so_far") <= bytes_per_label)
+    fits = F.sum("bytes").over(Window.partitionBy("toxic").orderBy("draw")) <= bytes_per_label
+    chosen = toxic.union(clean).withColumn("fits", fits).where("fits")
     sample = texts.join(join_side(chosen), ["doc_id", "draw"]).dropDuplicates(["draw"])
     # The labels were drawn at different rates, so a second hash is needed to mix them.
-    table = sample.select(F.xxhash64("draw").alias("turn"), "text", "toxic").toArrow().sort_by("turn")
+    mixed = sample.select(F.xxhash64("draw").alias("turn"), "text", "toxic")
+    table = mixed.toArrow().sort_by("turn")
     return fit(table["text"], table["toxic"].to_numpy().astype(np.int64), seed=seed)
 
 
