@@ -32,7 +32,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words of a `benchmark` item, or a shorter item."""
+    """Drop the documents that hold ten words in a row of a `benchmark` item, or a shorter item."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
