@@ -53,7 +53,7 @@ CLASSES = (
 ALLOWED = (
     r"^[0-9]+$",
     r"^\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}$",
-    r"^(?:[A-Z]?[a-z]{2,}+|[A-Z]++(?![a-z0-9])|[vV]?[0-9]++(?![A-Za-z])|[/_+-])++$",
+    r"^(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}(?![a-z0-9])|[vV]?[0-9]++(?![A-Za-z])|[/_+-])++$",
     r"(?i)example|sample|placeholder|changeme|dummy|xxxxx",
     r"(?i)abcdefgh|01234567",
 )
@@ -102,7 +102,7 @@ def peak_entropy(candidate: Column, alphabet: Column, window: int) -> Column:
         def step(state: Column, at: Column) -> Column:
             entering, leaving = symbols[at], F.coalesce(item(symbols, at - window), F.lit(-1))
             rising, falling = state.counts[entering], item(state.counts, leaving)
-            loss = F.coalesce(terms[falling] - terms[falling - 1], F.lit(0.0))
+            loss = F.when(at >= window, terms[falling] - terms[falling - 1]).otherwise(0.0)
             change = F.when(entering != leaving, terms[rising + 1] - terms[rising] - loss)
             total = state.total + change.otherwise(0.0)
             counts = F.transform(
