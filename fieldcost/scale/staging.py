@@ -51,11 +51,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Free the scratch space taken within the block, so that a long-running job stays small."""
+def scratch_scope() -> Iterator[ExitStack]:
+    """Free the scratch space taken within the block, so that a long-running job stays small.
+
+    `pop_all` on the stack that is yielded keeps the space until the returned stack is closed.
+    """
     with ExitStack() as scope:
-        scope.callback(_scope.reset, _scope.set(scope))
-        yield
+        outer = _scope.set(scope)
+        try:
+            yield scope
+        finally:
+            _scope.reset(outer)
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -65,5 +71,4 @@ def _shared_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if context.master != "local" and not context.master.startswith("local["):
         raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="fieldcost-"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"

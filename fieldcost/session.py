@@ -20,6 +20,7 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 _PARTITIONS = "spark.sql.shuffle.partitions"
+_SIZED_PARTITIONS = "spark.fieldcost.sizedPartitions"
 # Parquet of this size grows to a few hundred megabytes once it is unpacked for sorting.
 _INPUT_BYTES_PER_PARTITION = 64 << 20
 
@@ -37,8 +38,11 @@ def build_session(
 def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
     """Give shuffles enough partitions for the input and the cores, unless the user chose a number.
 
-    Adaptive execution merges partitions that turn out small, but does not split a window's.
+    Adaptive execution merges partitions that turn out small, but does not split a window's. The
+    readers of tables and CSV files call this, and it only ever raises the number.
     """
-    if spark.conf.get(_PARTITIONS, None) is None:
-        needed = input_bytes // _INPUT_BYTES_PER_PARTITION, spark.sparkContext.defaultParallelism
-        spark.conf.set(_PARTITIONS, max(int(spark.conf.get(_PARTITIONS)), *needed))
+    needed = max(input_bytes // _INPUT_BYTES_PER_PARTITION, spark.sparkContext.defaultParallelism)
+    chosen_by_user = spark.conf.get(_PARTITIONS, None) != spark.conf.get(_SIZED_PARTITIONS, None)
+    if not chosen_by_user and needed > int(spark.conf.get(_PARTITIONS)):
+        spark.conf.set(_PARTITIONS, needed)
+        spark.conf.set(_SIZED_PARTITIONS, needed)

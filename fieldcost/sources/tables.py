@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldcost.scale.skew import source_bytes
+from fieldcost.session import size_shuffles
 from fieldcost.sources.folders import Folder, row_group_sizes
 from fieldcost.sources.schemas import TABLE_COLUMNS
 
@@ -16,8 +17,10 @@ def table_path(data_dir: str, table: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read one of the input tables."""
-    return conform(spark.read.parquet(table_path(data_dir, table)), table)
+    """Read one of the input tables, and see that shuffles have enough partitions for it."""
+    stored = spark.read.parquet(table_path(data_dir, table))
+    size_shuffles(spark, source_bytes(stored))
+    return conform(stored, table)
 
 
 def read_lines(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

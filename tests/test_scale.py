@@ -165,7 +165,8 @@ def test_shuffles_are_sized_by_the_input_unless_the_user_chose(spark):
     size_shuffles(session, 1 << 40)
     assert session.conf.get(setting) == "5"
     session.conf.unset(setting)
-    size_shuffles(session, 1 << 40)
+    for size in (1 << 39, 1 << 40, 1):
+        size_shuffles(session, size)
     assert session.conf.get(setting) == "16384"
 
 
@@ -178,7 +179,9 @@ def test_note_pasted_as_a_name_is_listed_without_being_compared(spark):
     assert sorted(lengths.collect()) == [(4, "Ann"), (2_000_000, None)]
 
 
-def test_staged_rows_lie_in_the_shared_folder_until_their_scope_ends(spark):
+def test_staged_rows_lie_in_the_shared_folder_until_their_scope_ends(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(spark.conf, "get", {CHECKPOINT_SETTING: str(tmp_path)}.get)
+
     def staged_file() -> Path:
         return Path(stage(spark.range(3)).inputFiles()[0].removeprefix("file:"))
 
@@ -186,8 +189,7 @@ def test_staged_rows_lie_in_the_shared_folder_until_their_scope_ends(spark):
     with scratch_scope():
         passing = staged_file()
         assert passing.exists()
-    shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    assert lasting.is_relative_to(shared.removeprefix("file:"))
+    assert lasting.is_relative_to(tmp_path)
     assert (lasting.exists(), passing.exists()) == (True, False)
 
 
