@@ -32,6 +32,11 @@ def by_label(month: ColumnOrName) -> Column:
     return F.coalesce(month, F.lit(UNDATED))
 
 
+def by_hash(key: ColumnOrName, partitions: int) -> Column:
+    """Partition by a key that tells no date. These labels take the place of months."""
+    return F.format_string("hash-%d", F.pmod(F.xxhash64(key), F.lit(partitions)))
+
+
 class Load(NamedTuple):
     """The `rows` of one load, read back from where they were stored, and their `months`."""
 
@@ -51,6 +56,7 @@ class StoredTable:
         self._spark = spark
         self._path = path.rstrip("/")
         self._month = F.lit(UNDATED) if month is None else month
+        self._is_partitioned = month is not None
         self._versions = Folder(spark, f"{self._path}/versions")
 
     def version(self) -> int:
@@ -77,18 +83,24 @@ class StoredTable:
         ]
         return self._read_folders(chosen, StructType.fromJson(listing["schema"]))
 
-    def note(self) -> str | None:
+    def note(self) -> dict:
         """What the writer noted with the last update, if anything."""
-        return self._listing(self.version()).get("note")
+        return self._listing(self.version()).get("note") or {}
 
     def replace(
-        self, rows: DataFrame, months: Collection[str] | None = None, note: str | None = None
+        self, rows: DataFrame, months: Collection[str] | None = None, note: dict | None = None
     ) -> None:
         """Make `rows` the whole table, or replace only `months` by their share of `rows`."""
         if months is not None:
             rows = rows.where(self._month.isin(list(months)))
         self._update(rows, lambda month: months is not None and month not in months, note)
 
+    def replace_if_changed(self, rows: DataFrame) -> None:
+        """Make `rows` the whole table, unless it holds just those already."""
+        stored = self.read() if self.version() else None
+        if stored is None or not rows.exceptAll(stored).union(stored.exceptAll(rows)).isEmpty():
+            self.replace(rows)
+
     def append(self, rows: DataFrame) -> Load:
         """Add the rows."""
         written = self._update(rows, lambda month: True)
@@ -113,11 +125,14 @@ class StoredTable:
         return sorted(f"{self._path}/{folder}" for folder in present - in_use)
 
     def _update(
-        self, rows: DataFrame, keeps: Callable[[str], bool], note: str | None = None
+        self, rows: DataFrame, keeps: Callable[[str], bool], note: dict | None = None
     ) -> dict[str, str]:
         """Add the rows to the months that it `keeps`, and return the new folder of each month."""
         version, update = self.version(), f"data/{uuid.uuid4().hex}"
         labelled = rows.withColumn(_MONTH, self._month)
+        if self._is_partitioned:
+            # Otherwise every task would write a small file for every month.
+            labelled = labelled.hint("rebalance", _MONTH)
         labelled.write.partitionBy(_MONTH).parquet(f"{self._path}/{update}")
 
         months = {m: folders for m, folders in self._listing(version)["months"].items() if keeps(m)}
@@ -192,9 +207,12 @@ class KeyedTable:
         self._key = key
         self._table = MergedTable(stored, self._latest)
 
-    def upsert(self, rows: DataFrame, scope: DataFrame | None = None) -> None:
+    def upsert(
+        self, rows: DataFrame, scope: DataFrame | None = None, months: Collection[str] | None = None
+    ) -> None:
         """Add or replace rows, and delete any other stored rows that match `scope`.
 
+        If all of the scope lies in some `months`, only those are read.
         Within a scope, rows that are already stored as they are do not get written again. Months
         without a real change then gain no load, and need no compaction.
         """
@@ -206,7 +224,7 @@ class KeyedTable:
         changes = as_changes(rows, True)
         if scope is not None and version > 0:
             changes = self._latest(
-                changes.unionByName(as_changes(self.read(scope), False))
+                changes.unionByName(as_changes(self.read(scope, months), False))
                 .repartition(*self._key)
                 .groupBy(*rows.columns, "_version")
                 .agg(F.max("_present").alias("_present"), F.count("*").alias("_sides"))
@@ -215,9 +233,15 @@ class KeyedTable:
             )
         self._table.merge(changes)
 
-    def read(self, scope: DataFrame | None = None) -> DataFrame:
+    def read(
+        self, scope: DataFrame | None = None, months: Collection[str] | None = None
+    ) -> DataFrame:
         """The current rows, or those that match `scope`, a table of some of the key's columns."""
-        return self._table.read(keys=scope).where("_present").drop("_version", "_present")
+        return self._table.read(months, scope).where("_present").drop("_version", "_present")
+
+    def is_new(self) -> bool:
+        """Whether nothing has been stored yet."""
+        return self._table.stored.version() == 0
 
     def _latest(self, changes: DataFrame) -> DataFrame:
         return last_per_key(changes, self._key, ["_version", "_present"])

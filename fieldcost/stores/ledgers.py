@@ -30,13 +30,14 @@ class ShiftLedger:
         self._policy = policy
 
     @scratch_scope()
-    def load(self, lines: DataFrame) -> None:
-        """Merge in raw visit lines and restate the ledger in one step.
+    def load(self, *loads: DataFrame) -> None:
+        """Merge in each load of raw visit lines, and then restate the ledger once, in one step.
 
         All shifts are costed afresh. One new visit to a standing job changes the share of every
         shift that ever worked on it, so a load's reach is not confined to its own weeks.
         """
-        self._history.load(lines)
+        for lines in loads:
+            self._history.load(lines)
         costing = firm_costing(self._history.updates(), self._roster, self._policy)
         self._shifts.replace(costing.shifts(self._rate_changes).select(*SHIFT_LEDGER_COLUMNS))
 

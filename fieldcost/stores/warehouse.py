@@ -31,9 +31,16 @@ class Warehouse:
 
     @scratch_scope()
     def restate(self, roster: DataFrame, rate_changes: DataFrame, policy: PayPolicy) -> None:
-        """Cost the visits loaded so far. Both ledgers change in one step."""
-        self.roster.replace(roster)
-        self.rate_changes.replace(rate_changes)
+        """Cost the visits loaded so far. Both ledgers change in one step.
+
+        Nothing is written if the visits, roster, rates and policy are those that were last costed.
+        """
+        self.roster.replace_if_changed(roster)
+        self.rate_changes.replace_if_changed(rate_changes)
+        sources = self.visits.table.stored, self.roster, self.rate_changes
+        basis = {"policy": repr(policy), "versions": [table.version() for table in sources]}
+        if self._ledger.note() == basis:
+            return
         visits = costed_visits(
             self.visits.updates(), self.roster.read(), self.rate_changes.read(), policy
         )
@@ -42,11 +49,11 @@ class Warehouse:
             for name in SHIFT_LEDGER_COLUMNS
             if name not in VISIT_LEDGER_COLUMNS
         ]
-        self._ledger.replace(visits.select(*VISIT_LEDGER_COLUMNS, *measures), note=repr(policy))
+        self._ledger.replace(visits.select(*VISIT_LEDGER_COLUMNS, *measures), note=basis)
 
     def is_costed_under(self, policy: PayPolicy) -> bool:
         """Whether the ledgers were last restated with these settings."""
-        return self._ledger.note() == repr(policy)
+        return self._ledger.note().get("policy") == repr(policy)
 
     def visit_ledger(self) -> DataFrame:
         """The costed visits."""

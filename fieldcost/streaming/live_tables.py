@@ -7,20 +7,21 @@ and repeating a batch after a restart changes nothing.
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldcost.analytics.parts import weekly_usage
 from fieldcost.functions.text import is_label, strip, strip_to_null
-from fieldcost.functions.times import parse_time
+from fieldcost.functions.times import parse_time, week_start
 from fieldcost.operators.cleaning import UNUSED_COLUMNS, clean_visits
+from fieldcost.operators.history import standing_visits
 from fieldcost.operators.ledgers import timesheet
 from fieldcost.operators.parts import clean_part_lines
 from fieldcost.operators.visit_report import build_visit_report
 from fieldcost.scale.joins import having_keys, look_up
 from fieldcost.scale.staging import stage
 from fieldcost.settings import DEFAULT_POLICY, PayPolicy
-from fieldcost.sources.stored import KeyedTable, MergedTable, StoredTable, by_month
+from fieldcost.sources.stored import KeyedTable, MergedTable, StoredTable, by_hash, by_month
 from fieldcost.stores.history import PartHistory, VisitHistory
 from fieldcost.streaming.batches import for_each_batch
 
@@ -28,6 +29,7 @@ TIMESHEET_COLUMNS = """
     engineer business_date visits shift_start last_off_site shift_end
     on_site_hours shift_hours pay_month
 """.split()
+_BOARD_PARTITIONS = 32
 
 
 class LiveTable(ABC):
@@ -76,14 +78,15 @@ class LiveVisitReports(LiveTable):
         self._lines = MergedTable(
             self._table("lines", "received_at"), lambda lines: lines.distinct()
         )
+        self._months = MergedTable(self._table("months"), lambda entries: entries.distinct())
         self._reports = KeyedTable(self._table("reports", "received_at"), ["row_id"])
         self._terms = (roster, rate_changes, policy)
 
     def apply(self, batch: DataFrame) -> None:
-        exports = stage(self._lines.merge(batch).rows.select("batch_id").distinct())
-        # Two narrow columns tell in which months these exports have lines to be read in full.
-        months = self._lines.stored.months_of(having_keys(self._lines.stored.read(), exports))
-        lines = self._lines.read(months, exports)
+        loaded = self._lines.merge(batch).rows
+        filed = loaded.select("batch_id", by_month("received_at").alias("filed"))
+        exports = self._months.merge(filed.distinct()).rows.select("batch_id")
+        lines = self._lines.read(_filed_under(self._months.read(keys=exports)), exports)
         self._reports.upsert(build_visit_report(lines, *self._terms, carry=["received_at"]))
 
     def read(self) -> DataFrame:
@@ -91,23 +94,65 @@ class LiveVisitReports(LiveTable):
 
 
 class LiveTimesheet(LiveTable):
-    """The firm's shifts. A line can move its neighbours, so its engineer's are all redone."""
+    """The firm's shifts, of which a batch redoes only the weeks around its visits.
+
+    A visit can change its engineer's previous and next one, however far off they are. An index
+    finds them: it lists the weeks in which each engineer has ever set off, whether any of those
+    visits still stands, and under which month of the history they are filed.
+    """
+
+    _ENTRY = ("engineer", "filed", "week")
 
     def __init__(self, spark: SparkSession, path: str, policy: PayPolicy = DEFAULT_POLICY):
         super().__init__(spark, path)
         self._history = VisitHistory(spark, f"{path}/history")
+        self._weeks = KeyedTable(self._table("weeks"), self._ENTRY)
         self._shifts = KeyedTable(
-            self._table("shifts", "business_date"), ["engineer", "business_date"]
+            self._table("shifts", "week"), ["engineer", "week", "business_date"]
         )
         self._policy = policy
 
     def apply(self, batch: DataFrame) -> None:
-        engineers = stage(self._history.load(batch).rows.select("engineer").distinct())
-        shifts = timesheet(having_keys(self._history.updates(), engineers), self._policy)
-        self._shifts.upsert(shifts.select(*TIMESHEET_COLUMNS), scope=engineers)
+        weeks = stage(self._weeks_around(self._index(*self._history.load(batch))))
+        updates = self._history.table.stored.read(_filed_under(weeks))
+        shifts = timesheet(having_keys(updates, weeks.select("engineer")), self._policy)
+        shifts = shifts.select(*TIMESHEET_COLUMNS, week_start("business_date").alias("week"))
+        # Work in the night to Monday belongs to the week before.
+        own_or_before = F.explode(F.array("week", F.date_sub("week", 7))).alias("week")
+        scope = weeks.where("may_change").select("engineer", own_or_before)
+        months = _filed_under(scope.withColumn("filed", by_month("week")))
+        self._shifts.upsert(having_keys(shifts, scope), scope, months)
 
     def read(self) -> DataFrame:
-        return self._shifts.read()
+        return self._shifts.read().drop("week")
+
+    def _index(self, loaded: DataFrame, months: list[str]) -> DataFrame:
+        """Renew the entries of the engineers and months of a load, and return those two columns."""
+        filed = by_month("time_on_site").alias("filed")
+        touched = stage(loaded.select("engineer", filed).distinct())
+        visits = standing_visits(self._history.table.read(months, touched.select("engineer")))
+        entries = visits.select(
+            "engineer", filed, week_start("job_travel").alias("week"), F.lit(True).alias("stands")
+        )
+        if not self._weeks.is_new():
+            former = self._weeks.read(touched).withColumn("stands", F.lit(False))
+            entries = entries.unionByName(former)
+        self._weeks.upsert(entries.groupBy(*self._ENTRY).agg(F.max("stands").alias("stands")))
+        return touched
+
+    def _weeks_around(self, touched: DataFrame) -> DataFrame:
+        """The weeks whose visits `may_change`, and two more on each side to complete shifts."""
+        entries = self._weeks.read(touched.select("engineer"))
+        marked = look_up(entries, touched.withColumn("touched", F.lit(True)), touched.columns)
+        timeline = Window.partitionBy("engineer")
+        worked = F.collect_set(F.when(F.col("stands"), F.col("week")))
+        placed = marked.withColumn("place", F.size(worked.over(timeline.orderBy("week"))))
+
+        def is_within(worked_weeks: int) -> Column:
+            near = timeline.orderBy("place").rangeBetween(-worked_weeks, worked_weeks)
+            return F.count("touched").over(near) > 0
+
+        return placed.withColumns({"may_change": is_within(1), "near": is_within(3)}).where("near")
 
 
 class LiveCustomerActivity(LiveTable):
@@ -159,7 +204,8 @@ class LiveJobBoard(LiveTable):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self._board = KeyedTable(self._table("board"), ["job_number"])
+        stored = StoredTable(spark, f"{path}/board", by_hash("job_number", _BOARD_PARTITIONS))
+        self._board = KeyedTable(stored, ["job_number"])
 
     def events(self, lines: DataFrame) -> DataFrame:
         newest = F.max(
@@ -266,3 +312,8 @@ class LiveUnmatchedParts(LiveTable):
     def _days_around() -> Column:
         day = F.to_date("received_at")
         return F.array(F.date_sub(day, 1), day, F.date_add(day, 1))
+
+
+def _filed_under(entries: DataFrame) -> list[str]:
+    """The months that the entries of an index name."""
+    return entries.agg(F.collect_set("filed")).first()[0]

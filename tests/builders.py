@@ -68,6 +68,12 @@ def read_rows(data_dir: str | Path, table: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
 
+def report_parts(folder: Path) -> list[list[str]]:
+    """The lines of each part of a published report, which must be marked as whole."""
+    assert (folder / "_SUCCESS").is_file()
+    return [part.read_text().splitlines() for part in sorted(folder.glob("*.csv"))]
+
+
 def column(result: DataFrame, name: str, order: str = "row_id") -> list:
     """One column of a result, in the order of another."""
     return [row[name] for row in sorted(result.collect(), key=lambda row: row[order])]

@@ -8,6 +8,7 @@ import pytest
 from fieldcost.scale.skew import HOT_ROWS, SMALL_BYTES
 from fieldcost.session import build_session
 from tests.odd_rows import write_odd_tables
+from tests.worked import start_all
 
 
 @pytest.fixture(scope="session")
@@ -37,6 +38,8 @@ def splitting_spark(spark):
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder that holds the sample tables in three sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -51,3 +54,9 @@ def selected_cases(request) -> list[dict]:
     """The parameters of the module's tests that are going to run."""
     items = [item for item in request.session.items if item.module is request.module]
     return [item.callspec.params for item in items]
+
+
+@pytest.fixture(scope="module")
+def worked_results(spark, selected_cases, tmp_path_factory):
+    """The coming results of the module's hand-worked cases."""
+    return start_all(spark, [case["worked"] for case in selected_cases], tmp_path_factory)
