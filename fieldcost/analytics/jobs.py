@@ -7,11 +7,17 @@ from fieldcost.functions.columns import at_least, or_false, or_zero
 from fieldcost.functions.money import round_money, sum_money
 from fieldcost.functions.text import is_label
 from fieldcost.functions.times import DAY, HOUR, month_label, seconds_between
-from fieldcost.operators.history import KIND_OF_WORK, first_visits, timed_visits
+from fieldcost.operators.history import (
+    KIND_OF_WORK,
+    LONGEST_PLAUSIBLE_SECONDS,
+    first_visits,
+    timed_visits,
+)
 from fieldcost.operators.recalls import job_family
 from fieldcost.operators.timeline import on_site_seconds
 from fieldcost.scale.components import connected_components
 from fieldcost.scale.groups import Groups, with_group_totals, within_groups
+from fieldcost.scale.intervals import with_longest_open
 from fieldcost.scale.joins import look_up
 from fieldcost.scale.ordered import previous_row, total_before
 from fieldcost.scale.staging import stage, stage_if_large
@@ -63,17 +69,31 @@ def first_time_fix_rate(history: DataFrame) -> DataFrame:
     """Per trade and month, the share of call-outs that were fixed at the first attendance.
 
     A call-out is a job family whose first visit is reactive or an emergency. It was fixed first
-    time if it has no recall, and none of its visits began a day or more after the first.
+    time if it has no recall, and nobody arrived once everyone before them had left. A visit
+    without a believable end is taken to last until midnight.
     """
-    first = F.min_by(F.struct(*KIND_OF_WORK), F.struct("time_on_site", "row_id"))
-    recalled, revisited = F.col("recalled"), seconds_between("first_at", "last_at") >= DAY
+    first = F.min_by(F.struct(*KIND_OF_WORK), F.struct("start", "row_id"))
+    recalled, revisited = F.col("recalled"), F.col("attendances") > 1
+    midnight = F.date_add("time_on_site", 1).cast("timestamp_ntz")
+    end = F.when(on_site_seconds().between(1, LONGEST_PLAUSIBLE_SECONDS), F.col("time_off_site"))
+    visits = history.dropna(subset=["job_number", "time_on_site"]).select(
+        "row_id",
+        *KIND_OF_WORK,
+        job_family().alias("family"),
+        F.col("time_on_site").alias("start"),
+        end.otherwise(midnight).alias("end"),
+    )
+
+    def sweep(rows: DataFrame, families: Groups) -> DataFrame:
+        return with_longest_open(rows, families, unique="row_id", label="row_id")
+
     return (
-        history.dropna(subset=["job_number", "time_on_site"])
-        .groupBy(job_family().alias("family"))
+        within_groups(stage_if_large(visits), ["family"], sweep)
+        .groupBy("family")
         .agg(
             first.alias("first"),
-            F.min("time_on_site").alias("first_at"),
-            F.max("time_on_site").alias("last_at"),
+            F.min("start").alias("first_at"),
+            F.count_if(F.isnull("open")).alias("attendances"),
             F.bool_or(F.col("job_type").eqNullSafe("RECALL")).alias("recalled"),
         )
         .where(F.col("first.job_type").isin("REACTIVE", "EMERGENCY"))

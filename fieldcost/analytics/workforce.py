@@ -14,10 +14,12 @@ from fieldcost.operators.timeline import on_site_seconds
 from fieldcost.operators.wages import with_paid_hours
 from fieldcost.scale.components import connected_components
 from fieldcost.scale.groups import Groups, with_group_totals, within_groups
-from fieldcost.scale.intervals import overlaps_among, stretches
+from fieldcost.scale.intervals import overlaps_among, stretches, with_longest_open
 from fieldcost.scale.staging import stage, stage_if_large
 from fieldcost.settings import DEFAULT_POLICY, PayPolicy
 
+_PLACE = ["job_number", "site_name"]
+
 
 def rolling_weekly_hours(
     shifts: DataFrame, weeks: int = 4, long_week_hours: float = 45
@@ -191,11 +193,10 @@ def crew_pairs(history: DataFrame) -> DataFrame:
 def crew_networks(history: DataFrame) -> DataFrame:
     """Each engineer's network: everyone they are linked to, however indirectly, by meetings."""
     history = stage(history)
-    links = stage(_meetings(history).select("engineer_a", "engineer_b").distinct().toDF("a", "b"))
-    partners = (
-        links.select(F.explode(F.array("a", "b")).alias("engineer")).groupBy("engineer").count()
-    )
-    components = connected_components(links).withColumnRenamed("node", "engineer")
+    pairs = _meetings(history).select("engineer_a", "engineer_b").distinct()
+    both = F.explode(F.array("engineer_a", "engineer_b"))
+    partners = pairs.select(both.alias("engineer")).groupBy("engineer").count()
+    components = connected_components(_links(history)).withColumnRenamed("node", "engineer")
     members = stage_if_large(
         history.select("engineer")
         .dropna()
@@ -214,6 +215,16 @@ def crew_networks(history: DataFrame) -> DataFrame:
     )
 
 
+def _links(history: DataFrame) -> DataFrame:
+    """At most one link per visit, to an engineer who was already there. They span every network."""
+
+    def sweep(visits: DataFrame, places: Groups) -> DataFrame:
+        return with_longest_open(visits, places, unique="row_id", label="engineer")
+
+    periods = _on_site_periods(history, [*_PLACE, "engineer"], "row_id")
+    return within_groups(periods, _PLACE, sweep).select("engineer", "open").toDF("a", "b")
+
+
 def _meetings(history: DataFrame) -> DataFrame:
     """The stretches that two engineers spent at one place, with the `meetings` begun in each.
 
@@ -221,20 +232,19 @@ def _meetings(history: DataFrame) -> DataFrame:
     give at most twice as many rows as they have visits, rather than one for each pair of visits.
     Most places only ever see one engineer, and drop out before the join.
     """
-    place = ["job_number", "site_name"]
 
     def lay_flat(visits: DataFrame, places: Groups) -> DataFrame:
         ranged = places.totals(visits, [], first=F.min("engineer"), last=F.max("engineer"))
         shared = ranged.where(F.col("first") != F.col("last")).drop("first", "last")
         return stretches(shared, places, ["engineer"])
 
-    periods = stage_if_large(_on_site_periods(history, [*place, "engineer"]))
-    present = stage(within_groups(periods, place, lay_flat, F.struct("engineer", "start")))
+    periods = stage_if_large(_on_site_periods(history, [*_PLACE, "engineer"]))
+    present = stage(within_groups(periods, _PLACE, lay_flat, F.struct("engineer", "start")))
     outer, inner = F.col("outer"), F.col("inner")
     visit_pairs = outer.depth * inner.depth
     outer_new = F.when(outer.start == inner.start, outer.new).otherwise(0)
     already_met = (outer.depth - outer_new) * (inner.depth - inner.new)
-    return overlaps_among(present, place, "engineer").select(
+    return overlaps_among(present, _PLACE, "engineer").select(
         F.least(outer.engineer, inner.engineer).alias("engineer_a"),
         F.greatest(outer.engineer, inner.engineer).alias("engineer_b"),
         "job_number",

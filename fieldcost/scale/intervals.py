@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from fieldcost.functions.times import DAY, HOUR, epoch_seconds, seconds_between
 from fieldcost.scale.groups import Groups
-from fieldcost.scale.ordered import next_row, total_before
+from fieldcost.scale.ordered import least_before, next_row, total_before
+from fieldcost.scale.pairs import tiled_join
 
 # Time is cut into cells of four sizes, so that short periods do not crowd a cell, and a mistyped
 # year does not cover thousands. Each size, in seconds, takes the periods beyond a certain length.
@@ -24,8 +25,8 @@ def overlaps_among(periods: DataFrame, keys: Sequence[str], unique: str) -> Data
     their `overlap_end` and `overlap_seconds`. `outer` is the first by start, then by `unique`.
 
     Two periods overlap exactly when one starts during the other. A start lies in one cell of
-    each size, so every pair is found once and only near neighbours are ever compared. `periods`
-    are read three times.
+    each size, so every pair is found once and only near neighbours are ever compared. A crowded
+    cell is shared among tasks. `periods` are read several times.
     """
     size = F.lit(None)
     for length, cell in _CELL_BEYOND_LENGTH.items():
@@ -45,7 +46,7 @@ def overlaps_among(periods: DataFrame, keys: Sequence[str], unique: str) -> Data
     first, second = (F.struct(f"{side}.start", f"{side}.{unique}") for side in ("outer", "inner"))
     overlap_end = F.least("outer.end", "inner.end")
     return (
-        filed.join(probes, [*keys, "_size", "_cell"])
+        tiled_join(filed, probes, [*keys, "_size", "_cell"])
         .where((F.col("inner.start") < F.col("outer.end")) & (first < second))
         .select(
             *keys,
@@ -57,6 +58,18 @@ def overlaps_among(periods: DataFrame, keys: Sequence[str], unique: str) -> Data
     )
 
 
+def with_longest_open(periods: DataFrame, groups: Groups, unique: str, label: str) -> DataFrame:
+    """Add `open`: the `label` of the group's earlier period that lasts longest past this start.
+
+    It is null if all earlier periods have ended. Following it connects the same periods as all
+    overlaps do, with one link per period. Periods that start together are ordered by `unique`.
+    """
+    ending = F.struct((-epoch_seconds("end")).alias("minus_end"), F.col(label).alias("label"))
+    scanned = groups.scan(periods, ["start", unique], open=least_before(ending))
+    is_open = -F.col("open.minus_end") > epoch_seconds("start")
+    return scanned.withColumn("open", F.when(is_open, F.col("open.label")))
+
+
 def stretches(periods: DataFrame, groups: Groups, per: Sequence[str] = ()) -> DataFrame:
     """Cut the time covered by each group's periods at every start and end, so nothing overlaps.
 
