@@ -6,18 +6,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldcost.functions.columns import or_zero
-from fieldcost.functions.times import HOUR
+from fieldcost.functions.times import HOUR, week_start
 from fieldcost.operators.history import plausible_visits
 from fieldcost.scale.staging import stage
 
+# Older hours all weigh the same, since a smaller weight would soon round to nothing.
+_MOST_HALVINGS = 900
+# A weighted median takes whole numbers, so the weeks share this many votes.
+_VOTES = 10**6
+
 
 def forecast_daily_hours(
-    history: DataFrame, first_day: date, days: int = 14, recent_weeks: int = 13
+    history: DataFrame, first_day: date, days: int = 14, half_life_weeks: float = 13
 ) -> DataFrame:
     """Forecast `days` days from `first_day` for each trade seen before, beside the actual hours.
 
     The forecast is the firm's median hours on that day of the week, which holidays hardly move,
-    times the trade's share of all hours. Both come from the `recent_weeks` before `first_day`.
+    times the trade's share of all hours. Both come from the whole history before `first_day`,
+    in which an hour counts half as much for every `half_life_weeks` of its age.
     """
     day = F.col("calendar_date")
     daily = stage(
@@ -25,35 +31,43 @@ def forecast_daily_hours(
         .groupBy("job_category", F.to_date("time_on_site").alias("calendar_date"))
         .agg(F.sum("on_site_seconds").alias("seconds"))
     )
-    past = daily.where(day < first_day)
-    is_recent = day >= first_day - timedelta(weeks=recent_weeks)
-    recent_total = past.where(is_recent).agg(F.sum("seconds")).scalar()
+    halvings = F.datediff(F.lit(first_day), day) / (7 * half_life_weeks)
+    weight = F.col("seconds") * F.pow(0.5, F.least(halvings, F.lit(_MOST_HALVINGS)))
+    past = daily.where(day < first_day).withColumn("weight", weight)
     ahead = F.sequence(F.lit(first_day), F.lit(first_day + timedelta(days - 1)))
-    forecast = F.try_divide("trade_seconds", recent_total) * F.col("usual_seconds")
+    forecast = F.col("weight") / past.agg(F.sum("weight")).scalar() * F.col("usual_seconds")
     return (
         past.groupBy("job_category")
-        .agg(F.sum(F.when(is_recent, F.col("seconds"))).alias("trade_seconds"))
+        .agg(F.sum("weight").alias("weight"))
         .withColumn("calendar_date", F.explode(ahead))
         .withColumn("weekday", F.weekday(day))
-        .join(_usual_week(past.where(is_recent), first_day), "weekday", "left")
+        .join(_usual_week(past, first_day), "weekday", "left")
         .join(daily, ["job_category", "calendar_date"], "left")
         .select(
             "job_category",
             "calendar_date",
             (or_zero("seconds") / HOUR).alias("actual_hours"),
-            (or_zero(forecast) / HOUR).alias("forecast_hours"),
+            F.round(or_zero(forecast) / HOUR, 6).alias("forecast_hours"),
         )
     )
 
 
-def _usual_week(daily: DataFrame, before: date) -> DataFrame:
-    """The firm's median seconds for each day of the week. Idle days since the first count as 0."""
-    worked = daily.groupBy("calendar_date").agg(F.sum("seconds").alias("seconds"))
-    every_day = F.sequence(F.min("calendar_date"), F.lit(before - timedelta(1)))
+def _usual_week(past: DataFrame, before: date) -> DataFrame:
+    """The firm's median seconds for each day of the week, idle days counting as 0.
+
+    A week counts by the weight of its hours, so one that only a mistyped year fills hardly counts.
+    """
+    worked = past.groupBy("calendar_date").agg(F.sum("seconds").alias("seconds"))
+    weeks = past.groupBy(week_start("calendar_date").alias("monday")).agg(
+        F.sum("weight").alias("weight")
+    )
+    votes = F.ceil(_VOTES * F.col("weight") / past.agg(F.sum("weight")).scalar())
+    every_day = F.explode(F.sequence("monday", F.date_add("monday", 6)))
     return (
-        worked.agg(every_day.alias("days"))
-        .select(F.explode("days").alias("calendar_date"))
+        weeks.select("monday", votes.alias("votes"))
+        .withColumn("calendar_date", every_day)
+        .where(F.col("calendar_date") < before)
         .join(worked, "calendar_date", "left")
         .groupBy(F.weekday("calendar_date").alias("weekday"))
-        .agg(F.median(or_zero("seconds")).alias("usual_seconds"))
+        .agg(F.percentile(or_zero("seconds"), 0.5, F.col("votes")).alias("usual_seconds"))
     )

@@ -1,8 +1,5 @@
 """Separating each engineer's speed from the mix of work they are given."""
 
-import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,38 +9,32 @@ from fieldcost.operators.history import KIND_OF_WORK, plausible_visits
 from fieldcost.scale.joins import look_up
 from fieldcost.scale.staging import stage
 
-_SETTLED = 1e-10
+# The equations count as solved once their residual has shrunk by this factor.
+_SETTLED = 1e-9
 
 
-def engineer_pace(history: DataFrame, penalty: float = 5, common_kinds: int = 256) -> DataFrame:
+def engineer_pace(history: DataFrame, penalty: float = 5, most_rounds: int = 200) -> DataFrame:
     """Each engineer's factor on visit length; above 1 is slower than usual.
 
     This is ridge regression of log hours on one effect per engineer and one per kind of work.
-    The engineers, who grow with the data, are eliminated from the equations by aggregation. That
-    leaves a system in at most `common_kinds` unknowns, which is solved exactly. If there are
-    more kinds than that, the rarer ones are fitted in turn with the rest until nothing moves.
+    The engineers are eliminated from the equations by aggregation, and the kinds' effects are
+    found by conjugate gradients on tables, so either may be any number. Rather than return a
+    rough answer, it raises `ArithmeticError` if `most_rounds` are not enough.
     """
-    cells = _centred_cells(history, common_kinds)
-    while True:
-        cells = _fit_common_kinds(cells, penalty)
-        engineers = _effects(cells, ["engineer"], "kind_effect", penalty)
-        rare = cells.where(F.isnull("kind"))
-        if rare.isEmpty():
-            break
-        with_engineers = look_up(rare, engineers.select("engineer", "effect"), ["engineer"])
-        refitted = _effects(with_engineers, KIND_OF_WORK, "effect", penalty).drop("visits")
-        compared = stage(look_up(cells, refitted, KIND_OF_WORK))
-        if compared.where(F.abs(F.col("effect") - F.col("kind_effect")) > _SETTLED).isEmpty():
-            break
-        updated = F.coalesce("effect", "kind_effect")
-        cells = compared.withColumn("kind_effect", updated).drop("effect")
-    return engineers.select("engineer", "visits", F.exp("effect").alias("pace"))
-
-
-def _centred_cells(history: DataFrame, common_kinds: int) -> DataFrame:
+    cells = _centred_cells(history, penalty)
+    effects = _kind_effects(cells, penalty, most_rounds)
+    unexplained = (F.col("total") - F.col("visits") * F.col("effect")) / F.col("engineer_weight")
+    return (
+        look_up(cells, effects, KIND_OF_WORK)
+        .groupBy("engineer")
+        .agg(F.sum("visits").alias("visits"), F.exp(F.sum(unexplained)).alias("pace"))
+    )
+
+
+def _centred_cells(history: DataFrame, penalty: float) -> DataFrame:
     """Per engineer and kind of work, `visits` and the `total` of their log hours less the mean.
 
-    `kind` numbers the most common kinds from 0, and is null for the others.
+    `engineer_weight` is the number of all the engineer's visits, plus the penalty.
     """
     cells = stage(
         plausible_visits(history.dropna(subset="engineer"))
@@ -53,60 +44,58 @@ def _centred_cells(history: DataFrame, common_kinds: int) -> DataFrame:
             F.sum(F.log(F.col("on_site_seconds") / HOUR)).alias("total"),
         )
     )
-    numbered = (
-        cells.groupBy(*KIND_OF_WORK)
-        .agg(F.sum("visits").alias("visits"))
-        .orderBy(F.desc("visits"), *KIND_OF_WORK)
-        .limit(common_kinds)
-        .agg(F.sort_array(F.collect_list(F.struct(*KIND_OF_WORK))).alias("kinds"))
-        .select(F.posexplode("kinds").alias("kind", "work"))
-        .select("kind", "work.*")
-    )
+    weights = cells.groupBy("engineer").agg((F.sum("visits") + penalty).alias("engineer_weight"))
     mean = cells.agg(F.sum("total") / F.sum("visits")).scalar()
-    centred = {"total": F.col("total") - F.col("visits") * mean, "kind_effect": F.lit(0.0)}
-    return stage(look_up(cells, numbered, KIND_OF_WORK).withColumns(centred))
-
-
-def _fit_common_kinds(cells: DataFrame, penalty: float) -> DataFrame:
-    """Set `kind_effect` of the numbered kinds to its optimum, given that of the rare kinds."""
-    size = cells.agg(F.max("kind") + 1).first()[0]
-    if size is None:
-        return cells
-
-    is_common = F.col("kind").isNotNull()
-    explained = F.when(is_common, 0.0).otherwise(F.col("visits") * F.col("kind_effect"))
-    engineers = cells.groupBy("engineer").agg(
-        (F.sum("visits") + penalty).alias("weight"),
-        F.sum(F.col("total") - explained).alias("unexplained"),
-        F.collect_list(F.when(is_common, F.struct("kind", "visits", "total"))).alias("mix"),
-    )
-    counts = F.transform(
-        F.sequence(F.lit(0), F.lit(size - 1)), lambda k: or_zero(F.col("counts")[k])
-    )
-    equations = (
-        engineers.withColumn("counts", F.map_from_arrays("mix.kind", "mix.visits"))
-        .withColumn("terms", array_to_vector(F.concat(counts, F.array("unexplained"))))
-        .select("terms", "weight", F.inline("mix"))
-        .groupBy("kind")
-        .agg(
-            F.sum("visits").alias("visits"),
-            F.sum("total").alias("total"),
-            Summarizer.sum(F.col("terms"), F.col("visits") / F.col("weight")).alias("absorbed"),
-        )
-        .collect()
-    )
-    equations.sort(key=lambda row: row.kind)
-    absorbed = np.array([row.absorbed.toArray() for row in equations])
-    effects = np.linalg.solve(
-        np.diag([row.visits + penalty for row in equations]) - absorbed[:, :-1],
-        np.array([row.total for row in equations]) - absorbed[:, -1],
+    centred = F.col("total") - F.col("visits") * mean
+    return stage(look_up(cells, weights, ["engineer"]).withColumn("total", centred))
+
+
+def _kind_effects(cells: DataFrame, penalty: float, most_rounds: int) -> DataFrame:
+    """Each kind's `effect`. Scaling by the diagonal solves specialists' kinds in a single round."""
+    visits, direction, residual = F.col("visits"), F.col("direction"), F.col("residual")
+    scaled = residual / F.col("diagonal")
+    diagonal = F.sum(visits * (1 - visits / F.col("engineer_weight"))) + penalty
+    kinds = stage(
+        _less_engineers_share(cells, "total")
+        .groupBy(*KIND_OF_WORK)
+        .agg(F.sum("total").alias("residual"), diagonal.alias("diagonal"))
+        .withColumns({"effect": F.lit(0.0), "direction": scaled})
     )
-    return cells.withColumn("kind_effect", F.coalesce(F.get(F.lit(effects), "kind"), "kind_effect"))
 
+    def total(table: DataFrame, term) -> float:
+        return table.agg(or_zero(F.sum(term))).first()[0]
+
+    error, rounds = total(kinds, residual * scaled), 0
+    tolerated = _SETTLED**2 * max(error, 1)
+    while error > tolerated:
+        if (rounds := rounds + 1) > most_rounds:
+            raise ArithmeticError(f"the effects had not settled after {most_rounds} rounds")
+        probed = stage(_with_response(cells, kinds, penalty))
+        step = error / total(probed, direction * F.col("response"))
+        moved = probed.withColumns(
+            {
+                "effect": F.col("effect") + step * direction,
+                "residual": residual - step * F.col("response"),
+            }
+        ).drop("response")
+        last_error, error = error, total(moved, residual * scaled)
+        kinds = moved.withColumn("direction", scaled + error / last_error * direction)
+    return kinds.select(*KIND_OF_WORK, "effect")
 
-def _effects(cells: DataFrame, keys, other_effect: str, penalty: float) -> DataFrame:
-    """The best `effect` for each key, given the effects in the column `other_effect`."""
-    unexplained = F.sum(F.col("total") - F.col("visits") * F.col(other_effect))
-    return cells.groupBy(*keys).agg(
-        F.sum("visits").alias("visits"), (unexplained / (F.sum("visits") + penalty)).alias("effect")
+
+def _with_response(cells: DataFrame, kinds: DataFrame, penalty: float) -> DataFrame:
+    """Add `response`: the matrix of the kinds' equations times their `direction`."""
+    pushed = look_up(cells, kinds.select(*KIND_OF_WORK, "direction"), KIND_OF_WORK)
+    responses = (
+        _less_engineers_share(pushed.withColumn("push", F.expr("visits * direction")), "push")
+        .groupBy(*KIND_OF_WORK)
+        .agg((F.sum("push") + penalty * F.first("direction")).alias("response"))
     )
+    return look_up(kinds, responses, KIND_OF_WORK)
+
+
+def _less_engineers_share(cells: DataFrame, amount: str) -> DataFrame:
+    """Take from each cell's `amount` what its engineer's own best effect would explain."""
+    own = F.sum(F.col(amount) / F.col("engineer_weight")).alias("own_effect")
+    explained = look_up(cells, cells.groupBy("engineer").agg(own), ["engineer"])
+    return explained.withColumn(amount, F.col(amount) - F.col("visits") * F.col("own_effect"))

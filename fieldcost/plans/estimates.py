@@ -61,11 +61,14 @@ def predict_recall_risk(
 
 
 def forecast_daily_hours(
-    spark: SparkSession, data_dir: str, first_day: date = date(2026, 1, 12)
+    spark: SparkSession,
+    data_dir: str,
+    first_day: date = date(2026, 1, 12),
+    half_life_weeks: int = 13,
 ) -> DataFrame:
     """Each trade's daily on-site hours two weeks ahead, for staffing."""
     history = open_inputs(spark, data_dir).history("job_category", "time_off_site")
-    return daily_hours.forecast_daily_hours(history, first_day)
+    return daily_hours.forecast_daily_hours(history, first_day, half_life_weeks=half_life_weeks)
 
 
 def suggest_job_category(

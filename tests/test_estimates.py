@@ -5,6 +5,7 @@ from datetime import datetime
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from fieldcost.analytics.payroll import audit_sample
@@ -138,10 +139,34 @@ def test_pace_equals_dense_ridge_regression(spark, odd_dir):
     assert found == pytest.approx(pace_by_dense_ridge(plausible_visits(odd_dir)), rel=1e-10)
 
 
-def test_pace_is_the_same_with_more_kinds_than_are_solved_at_once(spark, odd_dir):
-    paces = engineer_pace(Inputs(spark, odd_dir).history(), common_kinds=50)
-    found = {row.engineer: row.pace for row in paces.collect()}
-    assert found == pytest.approx(pace_by_dense_ridge(plausible_visits(odd_dir)), rel=1e-8)
+def test_pace_of_many_specialists_settles_at_once(spark):
+    numbers = np.arange(300).repeat(2000)
+    names, minutes = numbers.astype(str), 30 + numbers + np.arange(len(numbers)) % 7
+    start = pd.Timestamp("2025-06-03")
+    visits = pd.DataFrame({"engineer": names, "job_type": names, "job_category": "Gas"}).assign(
+        time_on_site=start, time_off_site=start + pd.to_timedelta(minutes, "min")
+    )
+    paces = engineer_pace(spark.createDataFrame(pa.table(visits)), most_rounds=2).collect()
+    # An engineer and their kind share what their visits are off the mean, less the penalty.
+    centred = (np.log(minutes) - np.log(minutes).mean()).reshape(300, 2000)
+    expected = dict(zip(names[::2000], np.exp(centred.sum(axis=1) / (2 * 2000 + 5))))
+    assert {row.engineer: row.pace for row in paces} == pytest.approx(expected, rel=1e-10)
+
+
+def test_pace_that_has_not_settled_is_refused(spark, odd_dir):
+    with pytest.raises(ArithmeticError):
+        engineer_pace(Inputs(spark, odd_dir).history(), most_rounds=1)
+
+
+def test_forecast_remembers_a_trade_from_long_ago(spark, tmp_path):
+    mondays = {"Old": "06/01/2025", "New": "05/01/2026"}
+    received = {"received_at": datetime(2026, 1, 9)}
+    lines = [
+        visit("Ann", day, "- 9:00 17:30", job_category=x, **received) for x, day in mondays.items()
+    ]
+    found = estimates.forecast_daily_hours(spark, write_tables(tmp_path, visit_rows=lines))
+    on_monday = found.where("calendar_date = '2026-01-12'").select("job_category", "forecast_hours")
+    assert dict(on_monday.collect()) == {"OLD": 0.5, "NEW": 8}
 
 
 def test_visit_hours_beat_the_median(spark, data_dir, visits):
