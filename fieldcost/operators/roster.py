@@ -56,12 +56,19 @@ def roster_conflicts(roster: DataFrame, rate_changes: DataFrame) -> DataFrame:
         .groupBy("worker")
         .agg(F.bool_or("disagree").alias("changes_disagree"))
     )
+    unpaid = (
+        rate_periods(roster, rate_changes)
+        .where(F.least(*_RATES) <= 0)
+        .groupBy("worker")
+        .agg(F.min("period_no").alias("first_unpaid"), F.max("period_no").alias("last_unpaid"))
+    )
     subcontractor, special = F.col("is_subcontractor"), F.col("is_special_overhead")
     paid_by_the_hour = ~(subcontractor | special | F.col("is_management"))
     on_employee_terms = F.col("is_ten_hour") | F.col("is_on_site_pay") | F.col("is_management")
     conflicts = {
         "entered_twice": F.col("entries") > 1,
-        "no_base_rate": paid_by_the_hour & (or_zero("weekday_rate") <= 0),
+        "no_base_rate": paid_by_the_hour & (F.col("first_unpaid") == 0),
+        "change_leaves_no_rate": paid_by_the_hour & (F.col("last_unpaid") > 0),
         "promoted_but_never_assistant": F.isnotnull("promoted_on") & ~F.col("is_assistant"),
         "subcontractor_on_employee_terms": subcontractor & on_employee_terms,
         "special_and_zero_overhead": special & F.col("is_zero_overhead"),
@@ -69,9 +76,8 @@ def roster_conflicts(roster: DataFrame, rate_changes: DataFrame) -> DataFrame:
         "changes_disagree": F.col("changes_disagree"),
     }
     found = F.array_compact(F.array(*[F.when(holds, name) for name, holds in conflicts.items()]))
-    return roster.join(changes, "worker", "full").select(
-        "worker", F.explode(found).alias("conflict")
-    )
+    workers = roster.join(changes, "worker", "full").join(unpaid, "worker", "left")
+    return workers.select("worker", F.explode(found).alias("conflict"))
 
 
 def rate_periods(roster: DataFrame, rate_changes: DataFrame) -> DataFrame:
