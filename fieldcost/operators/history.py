@@ -41,16 +41,17 @@ LONGEST_PLAUSIBLE_SECONDS = 16 * HOUR
 _ARRIVAL_ORDER = ("received_at", "row_id")
 
 
-def visit_updates(lines: DataFrame) -> DataFrame:
-    """Raw lines as updates to visits: typed, with tidy text, cancellations in, bookings out."""
+def tidy_visits(lines: DataFrame) -> DataFrame:
+    """All raw lines typed, with text trimmed, blanks as null and the kind of work in upper case."""
     text = {name: strip_to_null(name) for name in VISIT_TEXT if name != "engineer"}
     text.update({name: F.upper(text[name]) for name in KIND_OF_WORK})
-    return (
-        type_visits(lines)
-        .where(~is_future())
-        .withColumns(text)
-        .select("row_id", "received_at", *VISIT_TEXT, *VISIT_TIMES, *VISIT_AMOUNTS)
-    )
+    return type_visits(lines).withColumns(text)
+
+
+def visit_updates(lines: DataFrame) -> DataFrame:
+    """Raw lines as updates to visits: typed, with tidy text, cancellations in, bookings out."""
+    current = tidy_visits(lines).where(~is_future())
+    return current.select("row_id", "received_at", *VISIT_TEXT, *VISIT_TIMES, *VISIT_AMOUNTS)
 
 
 def latest_updates(updates: DataFrame) -> DataFrame:

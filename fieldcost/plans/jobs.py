@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldcost.analytics import jobs, profitability
+from fieldcost.analytics import bridge, jobs, profitability
 from fieldcost.operators.cleaning import VISIT_AMOUNTS
 from fieldcost.operators.history import KIND_OF_WORK
 from fieldcost.plans.inputs import open_inputs
@@ -30,6 +30,13 @@ def work_mix_margins(
     return profitability.work_mix_margins(open_inputs(spark, data_dir).visit_ledger(policy))
 
 
+def profit_bridge(
+    spark: SparkSession, data_dir: str, policy: PayPolicy = DEFAULT_POLICY
+) -> DataFrame:
+    """Each pay month's change in profit, by hours, mix of work, prices, materials and staff."""
+    return bridge.profit_bridge(open_inputs(spark, data_dir).visit_ledger(policy))
+
+
 def recall_scorecard(
     spark: SparkSession, data_dir: str, policy: PayPolicy = DEFAULT_POLICY
 ) -> DataFrame:
@@ -57,7 +64,8 @@ def cost_reconciliation(
 
 def first_time_fix_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each trade's call-outs that needed no return visit, month by month."""
-    return jobs.first_time_fix_rate(open_inputs(spark, data_dir).history(*KIND_OF_WORK))
+    history = open_inputs(spark, data_dir).history("time_off_site", *KIND_OF_WORK)
+    return jobs.first_time_fix_rate(history)
 
 
 def unpriced_jobs(spark: SparkSession, data_dir: str) -> DataFrame:

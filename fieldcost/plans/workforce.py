@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldcost.analytics import workforce
+from fieldcost.analytics import bookings, workforce
 from fieldcost.plans.inputs import open_inputs
 from fieldcost.settings import DEFAULT_POLICY, PayPolicy
 
@@ -36,6 +36,11 @@ def forward_bookings(
     return workforce.forward_bookings(open_inputs(spark, data_dir).visit_lines, policy)
 
 
+def booking_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each visit booked ahead was kept, moved or never attended, by whom and how late."""
+    return bookings.booking_outcomes(open_inputs(spark, data_dir).visit_lines)
+
+
 def peak_engineers_on_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most engineers on site at once on each day, for capacity planning."""
     return workforce.peak_engineers_on_site(open_inputs(spark, data_dir).history("time_off_site"))
