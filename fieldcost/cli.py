@@ -8,6 +8,7 @@ from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
+from fieldcost.inbox.archive import ReportArchive
 from fieldcost.inbox.routing import route_files
 from fieldcost.plans.catalog import JOBS
 from fieldcost.plans.inputs import Inputs
@@ -16,6 +17,7 @@ from fieldcost.settings import DEFAULT_POLICY, PayPolicy
 from fieldcost.sources.csv_exports import describe_csv_files
 from fieldcost.sources.files import list_files
 from fieldcost.sources.folders import Folder
+from fieldcost.sources.stored import StoredTable
 from fieldcost.streaming.inbox import InboxIngest
 
 
@@ -58,7 +60,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     drain.add_argument("--data-dir", required=True, help="holds workers and rate_changes")
     drain.add_argument("--load-into", metavar="DATA_DIR", help="also fill the raw tables there")
-    drain.add_argument("--archive", help="where published exports go (default: INBOX/retired)")
+    drain.add_argument("--archive", help="where published exports go (default: INBOX-retired)")
     drain.add_argument("--time-zone", default="UTC", help="for the files' modification times")
     drain.add_argument("--every", type=float, metavar="SECONDS", help="keep looking, this often")
     drain.add_argument("--policy", default=DEFAULT_POLICY, **_OPTION_STYLES[PayPolicy])
@@ -69,6 +71,15 @@ def _parser() -> argparse.ArgumentParser:
     check.add_argument("--rows", type=int, default=100, help="how many files to show")
     check.set_defaults(command=_check)
 
+    rebuild = commands.add_parser("rebuild", help="Store the shifts found in published reports.")
+    rebuild.add_argument("reports")
+    rebuild.add_argument("out_dir")
+    rebuild.set_defaults(command=_rebuild)
+
+    unused = commands.add_parser("unused", help="List a stored table's superseded folders.")
+    unused.add_argument("table")
+    unused.set_defaults(command=_list_unused)
+
     for name, job in JOBS.items():
         run = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         run.add_argument("data_dir", help="the folder of input tables")
@@ -77,6 +88,8 @@ def _parser() -> argparse.ArgumentParser:
         )
         for setting in _settings_of(job):
             style = _OPTION_STYLES.get(setting.annotation, {})
+            if setting.name == "out_dir":
+                style = {"required": True, "help": "where the job keeps what it writes"}
             run.add_argument(
                 f"--{setting.name.replace('_', '-')}", default=setting.default, **style
             )
@@ -105,6 +118,20 @@ def _check(spark: SparkSession, options: argparse.Namespace) -> None:
     verdicts.orderBy(routed.problem.isNull(), "file_name").show(options.rows, truncate=False)
 
 
+def _rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
+    archive = ReportArchive(spark, options.out_dir)
+    archive.load(options.reports)
+    archive.read().groupBy("pay_month", "reported_again").count().orderBy("pay_month").show()
+
+
+def _list_unused(spark: SparkSession, options: argparse.Namespace) -> None:
+    table = StoredTable(spark, options.table)
+    if not table.version():
+        raise SystemExit(f"there is no stored table at {options.table}")
+    for folder in table.unused_folders():
+        print(folder)
+
+
 def _drain(spark: SparkSession, options: argparse.Namespace) -> None:
     inputs = Inputs(spark, options.data_dir)
     ingest = InboxIngest(

@@ -1,25 +1,22 @@
-"""Laying reports out as CSV lines, and publishing them as named files."""
+"""The CSV lines of the reports of scanned files, whose columns differ from file to file."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldcost.inbox.reports import (
     has,
+    part_lines_of_files,
     parts_layouts,
-    parts_report_of_files,
     visit_layouts,
     visit_report_of_files,
 )
 from fieldcost.operators.layout import PARTS_REPORT, VISIT_REPORT, VISIT_REPORT_MAIN, ReportColumn
 from fieldcost.scale.joins import look_up
 from fieldcost.settings import DEFAULT_POLICY, PayPolicy
-from fieldcost.sources.csv_exports import CsvScan, describe_csv_files
-from fieldcost.sources.csv_reports import PAGE_LINES
-from fieldcost.sources.files import write_files
-
-_PAGE_SUFFIX = r"_page\d+(?=\.csv\z)"
+from fieldcost.sources.csv_exports import CsvScan
+from fieldcost.sources.csv_reports import csv_cell, text_cell
 
 
 def report_lines(
@@ -29,74 +26,39 @@ def report_lines(
     rate_changes: DataFrame,
     policy: PayPolicy = DEFAULT_POLICY,
 ) -> tuple[DataFrame, DataFrame]:
-    """The CSV text of every report: a `header` per file, and each `csv_line` with its `line_no`."""
+    """The reports of the routed files and their lines, in the form that `publish` takes."""
     visit_files, parts_files = visit_layouts(routed), parts_layouts(routed)
     extra_headers = F.transform("extra_places", lambda at: F.element_at("header", at))
-    headers = _headers(visit_files, VISIT_REPORT, extra_headers).unionByName(
+    reports = _headers(visit_files, VISIT_REPORT, extra_headers).unionByName(
         _headers(parts_files, PARTS_REPORT)
     )
     visits = visit_report_of_files(scan, visit_files, roster, rate_changes, policy)
-    parts = parts_report_of_files(scan, parts_files)
-    lines = _lines(visits, VISIT_REPORT, F.col("extras")).unionByName(_lines(parts, PARTS_REPORT))
-    return headers, lines
-
-
-def paginate(headers: DataFrame, lines: DataFrame, page_lines: int = PAGE_LINES) -> DataFrame:
-    """The lines of each published file, named in `published_as`, with its header as line 0."""
-    page = F.ceil(F.col("line_no") / page_lines)
-    page_name = F.when(
-        page > 1,
-        F.regexp_replace("published_as", r"\.csv\z", F.format_string("_page%06d.csv", page)),
-    ).otherwise(F.col("published_as"))
-    columns = ["file_name", "published_as", "line_no", "csv_line"]
-    first_headers = headers.withColumns({"line_no": F.lit(0), "csv_line": F.col("header")})
-    opens_page = (page > 1) & ((F.col("line_no") - 1) % page_lines == 0)
-    line = F.struct("line_no", "csv_line")
-    header = F.struct(F.lit(0).cast("long").alias("line_no"), F.col("header").alias("csv_line"))
-    body = look_up(lines, headers, ["file_name"], "inner").select(
-        "file_name",
-        page_name.alias("published_as"),
-        F.inline(F.when(opens_page, F.array(header, line)).otherwise(F.array(line))),
+    lines = _lines(visits, VISIT_REPORT, F.lit(1), F.col("extras")).unionByName(
+        _lines(part_lines_of_files(scan, parts_files), PARTS_REPORT, F.col("quantity"))
     )
-    return first_headers.select(*columns).unionByName(body)
-
-
-def publish(pages: DataFrame, destinations: Sequence[str]) -> DataFrame:
-    """Write the paginated reports to every destination, creating it; list the files written."""
-    pieces = pages.select(
-        F.col("published_as").alias("file_name"),
-        F.col("line_no").alias("piece_no"),
-        F.concat("csv_line", F.lit("\n")).alias("text"),
-    )
-    return write_files(pieces, destinations)
-
-
-def count_published(written: DataFrame, destination: str) -> DataFrame:
-    """Read the written files back from one destination, and count each report's data `records`."""
-    published_as = F.regexp_replace("file_name", _PAGE_SUFFIX, "").alias("published_as")
-    found = describe_csv_files(written, destination)
-    return found.groupBy(published_as).agg(F.sum("records").alias("records"))
+    return reports, look_up(lines, reports, ["file_name"], "inner")
 
 
 def _headers(
     layouts: DataFrame, columns: tuple[ReportColumn, ...], extras: Column | None = None
 ) -> DataFrame:
     header = _join_cells(columns, lambda column: F.lit(column.header), extras)
-    return layouts.select("file_name", "published_as", header.alias("header"))
+    return layouts.select("file_name", "report_name", header.alias("header"))
 
 
 def _lines(
-    report: DataFrame, columns: tuple[ReportColumn, ...], extras: Column | None = None
+    report: DataFrame,
+    columns: tuple[ReportColumn, ...],
+    repeats: Column,
+    extras: Column | None = None,
 ) -> DataFrame:
-    is_text = {name for name, kind in report.dtypes if kind == "string"}
-
-    def cell(column: ReportColumn) -> Column:
-        if column.name in is_text:
-            return _csv_cell(F.col(column.name))
-        return F.coalesce(F.col(column.name).cast("string"), F.lit(""))
-
-    line = _join_cells(columns, cell, extras)
-    return report.select(F.col("batch_id").alias("file_name"), "line_no", line.alias("csv_line"))
+    line = _join_cells(columns, lambda column: csv_cell(report, column.name), extras)
+    return report.select(
+        F.col("batch_id").alias("file_name"),
+        "line_no",
+        repeats.alias("repeats"),
+        line.alias("csv_line"),
+    )
 
 
 def _join_cells(
@@ -105,12 +67,6 @@ def _join_cells(
     """One CSV record of the columns that the row's report has, with its unknown columns."""
     cells = [F.when(has(column.name), cell(column)) for column in columns]
     if extras is not None:
-        cells.insert(len(VISIT_REPORT_MAIN), F.transform(extras, _csv_cell))
+        cells.insert(len(VISIT_REPORT_MAIN), F.transform(extras, text_cell))
     # A record of one empty cell is written in quotes, or it would be skipped as an empty line.
     return F.coalesce(F.nullif(F.concat_ws(",", *cells), F.lit("")), F.lit('""'))
-
-
-def _csv_cell(text: Column) -> Column:
-    quote = F.lit('"')
-    quoted = F.concat(quote, F.replace(text, quote, F.lit('""')), quote)
-    return F.when(text.rlike(r'[",\r\n]'), quoted).otherwise(F.coalesce(text, F.lit("")))

@@ -14,7 +14,7 @@ from fieldcost.functions.text import strip
 from fieldcost.inbox.routing import reportable_files
 from fieldcost.operators.cleaning import UNUSED_COLUMNS
 from fieldcost.operators.layout import VISIT_REPORT
-from fieldcost.operators.parts import PRICES, TYPED_NAMES, build_parts_report
+from fieldcost.operators.parts import PRICES, TYPED_NAMES, build_parts_report, number_part_lines
 from fieldcost.operators.steps import Steps
 from fieldcost.operators.visit_report import build_visit_report
 from fieldcost.scale.codegen import compiled_apart
@@ -86,9 +86,12 @@ def visit_report_of_files(
 
 def parts_report_of_files(scan: CsvScan, layouts: DataFrame) -> DataFrame:
     """Each file's parts report, with its `absent`. A price without a column is null, not 0."""
-    records = scan.records(layouts, "modified_at", "places", "absent")
-    report = build_parts_report(as_raw_lines(records, PART_HEADERS, "absent"))
-    return report.withColumns({name: F.when(has(name), F.col(name)) for name in PRICES})
+    return _without_absent_prices(build_parts_report(_raw_part_lines(scan, layouts)))
+
+
+def part_lines_of_files(scan: CsvScan, layouts: DataFrame) -> DataFrame:
+    """The same report with one row per line, which has its `quantity` and first `line_no`."""
+    return _without_absent_prices(number_part_lines(_raw_part_lines(scan, layouts)))
 
 
 def as_raw_lines(records: DataFrame, headers: Mapping[str, str], *carry: ColumnOrName) -> DataFrame:
@@ -108,6 +111,15 @@ def has(name: str) -> Column:
     return F.expr(f"NOT array_contains(absent, '{name}')")
 
 
+def _raw_part_lines(scan: CsvScan, layouts: DataFrame) -> DataFrame:
+    records = scan.records(layouts, "modified_at", "places", "absent")
+    return as_raw_lines(records, PART_HEADERS, "absent")
+
+
+def _without_absent_prices(report: DataFrame) -> DataFrame:
+    return report.withColumns({name: F.when(has(name), F.col(name)) for name in PRICES})
+
+
 def _places(headers: Mapping[str, str]) -> Column:
     """Where each header first occurs, counting from 1; 0 if it does not."""
     wanted = F.lit(list(headers.values()))

@@ -4,12 +4,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldcost.sources.csv_exports import is_csv
+from fieldcost.sources.csv_reports import LONGEST_NAME, NAME_TOO_LONG
 
 _NEEDED_FOR_REPORT = ("Engineer", "Job Travel")
 _NEEDED_FOR_SHIFTS = ("Home Time", "Material Cost", "Material Sell")
 _NEEDED_WITH_SHIFTS = ("Time on Site", "Time off Site")
-# In bytes. It leaves room for a number and a page within the usual limit of 255.
-_LONGEST_NAME = 240
 
 
 def route_files(files: DataFrame) -> DataFrame:
@@ -45,24 +44,28 @@ def route_files(files: DataFrame) -> DataFrame:
     )
 
 
-def with_published_names(routed: DataFrame, taken: DataFrame | None = None) -> DataFrame:
-    """Add `published_as`, the file name for each report: its `report_name` wherever that will do.
+def with_unique_names(routed: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Make each `report_name` one that can be published.
 
-    Exports that differ only in the case of '.csv' and arrive in the same second share a report
-    name, so all but the first are numbered, counting on from the `report_name`s already `taken`.
-    A name too long for a file system is cut short around a hash of itself.
+    Exports that differ only in the case of '.csv' and arrive in the same second would share one,
+    so all but the first are numbered, counting on from the `earlier` files that got a report. A
+    file whose report's name is too long for a file system gets none, and is rejected.
     """
-    named = routed.select("file_name", "report_name").dropna()
-    if taken is not None:
-        named = named.unionByName(taken.select("report_name").dropna(), allowMissingColumns=True)
+    is_reported = F.col("report_name").isNotNull()
+    named = routed.where(is_reported).select("file_name", "report_name")
+    if earlier is not None:
+        taken = earlier.where(is_reported).select(_report_name().alias("report_name"))
+        named = named.unionByName(taken, allowMissingColumns=True)
     twin = F.row_number().over(Window.partitionBy("report_name").orderBy("file_name"))
-    stem = F.when(
-        F.octet_length("report_name") > _LONGEST_NAME,
-        F.concat(F.left("report_name", F.lit(40)), F.sha1("report_name")),
-    ).otherwise(_stem("report_name"))
-    published_as = F.concat(F.concat_ws("_", stem, F.when(twin > 1, twin)), F.lit(".csv"))
-    names = named.select("file_name", published_as.alias("published_as"))
-    return routed.join(names, "file_name", "left")
+    stem = F.concat_ws("_", _stem("report_name"), F.when(twin > 1, twin))
+    names = named.select("file_name", F.concat(stem, F.lit(".csv")).alias("report_name"))
+    refusal = {"report_name": None, "verdict": "rejected", "problem": NAME_TOO_LONG}
+    too_long = F.octet_length("report_name") > LONGEST_NAME
+    return (
+        routed.drop("report_name")
+        .join(names, "file_name", "left")
+        .withColumns({n: F.when(too_long, x).otherwise(F.col(n)) for n, x in refusal.items()})
+    )
 
 
 def failed_files(routed: DataFrame) -> DataFrame:

@@ -1,20 +1,17 @@
 """Warnings about rows that need someone's attention."""
 
 import logging
+from itertools import islice
 
 from pyspark.sql import DataFrame
 
-_EXAMPLES = 50
+_ROWS_PER_MESSAGE = 50
 
 logger = logging.getLogger("fieldcost")
 
 
 def warn_about(rows: DataFrame, subject: str) -> None:
-    """Log a warning that lists the rows, if there are any. A long list is cut short."""
-    examples = rows.take(_EXAMPLES + 1)
-    if not examples:
-        return
-    listed = [": ".join(map(str, row)) for row in examples[:_EXAMPLES]]
-    if len(examples) > _EXAMPLES:
-        listed.append(f"and {rows.count() - _EXAMPLES} more")
-    logger.warning("%s: %s", subject, "; ".join(listed))
+    """Log warnings that between them name every one of the rows, fetched a partition at a time."""
+    listed = (": ".join(map(str, row)) for row in rows.toLocalIterator())
+    while some := list(islice(listed, _ROWS_PER_MESSAGE)):
+        logger.warning("%s: %s", subject, "; ".join(some))

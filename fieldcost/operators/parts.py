@@ -63,23 +63,23 @@ def build_parts_report(lines: DataFrame, require_job: bool = False) -> DataFrame
 
     Prices are repeated on every unit. `require_job` keeps only lines booked to a job.
     """
-    if require_job:
-        lines = lines.withColumn("job_id", strip("job_id")).where(F.col("job_id") != "")
-    cleaned = clean_part_lines(lines)
-    numbers = lines.select(_quantity_text().alias("text"))
+    numbers = _wanted(lines, require_job).select(_quantity_text().alias("text"))
     quantities = numbers.select(_whole_quantity(F.col("text")).alias("quantity"))
-    # Lines are sorted, not units: a line's first number follows from the quantities before it.
+    return expand_units(number_part_lines(lines, require_job), measure=quantities)
+
+
+def number_part_lines(lines: DataFrame, require_job: bool = False) -> DataFrame:
+    """Clean raw part lines, and give each the `line_no` of its first unit in its file's report.
+
+    Lines are sorted, not units: a line's first number follows from the quantities before it.
+    """
+    cleaned = clean_part_lines(_wanted(lines, require_job))
     order = [*nulls_last("visit_start"), "row_id"]
-    numbered = scan_in_order(cleaned, ["batch_id"], order, _units_before=total_before("quantity"))
-    return (
-        expand_units(numbered, measure=quantities)
-        .withColumn("line_no", F.col("_units_before") + F.col("unit_no"))
-        .drop("_units_before")
-    )
+    return scan_in_order(cleaned, ["batch_id"], order, line_no=total_before("quantity", start=1))
 
 
 def expand_units(lines: DataFrame, measure: DataFrame | None = None) -> DataFrame:
-    """Repeat each line `quantity` times, with `unit_no` from 1.
+    """Repeat each numbered line `quantity` times, with `unit_no` from 1 and `line_no` running on.
 
     Large quantities are cut into lots that are spread over the tasks first, so none is too large
     for one task or one array. `measure` may be a cheaper table with the same quantities.
@@ -94,8 +94,17 @@ def expand_units(lines: DataFrame, measure: DataFrame | None = None) -> DataFram
         tasks = max(lines.sparkSession.sparkContext.defaultParallelism, units // _UNITS_PER_TASK)
         lots = lots.repartition(int(tasks), "row_id", "_first_unit")
     last_unit = F.least(F.col("_first_unit") + (_UNITS_PER_LOT - 1), "quantity")
-    expanded = lots.withColumn("unit_no", F.explode(F.sequence("_first_unit", last_unit)))
-    return expanded.drop("_first_unit", "quantity")
+    return (
+        lots.withColumn("unit_no", F.explode(F.sequence("_first_unit", last_unit)))
+        .withColumn("line_no", F.col("line_no") + F.col("unit_no") - 1)
+        .drop("_first_unit", "quantity")
+    )
+
+
+def _wanted(lines: DataFrame, require_job: bool) -> DataFrame:
+    if require_job:
+        return lines.withColumn("job_id", strip("job_id")).where(F.col("job_id") != "")
+    return lines
 
 
 def _quantity_text() -> Column:
@@ -105,10 +114,14 @@ def _quantity_text() -> Column:
 
 def _whole_quantity(number: Column) -> Column:
     """The number with its fraction cut off; 1 if it is null, below 1 or beyond 64 bits."""
-    without_fraction = F.regexp_replace(number, r"\.\d*\z", "")
-    # The range is tested on a double first, since a wild exponent would overwhelm a decimal.
+    # A cast would round, so the digits are cut or padded as text, to where the point falls.
+    digits = F.regexp_replace(number, r"[eE].*|\A[+0.]+|\.", "")
+    exponent = F.coalesce(F.regexp_extract(number, r"[eE](.*)", 1).try_cast("long"), F.lit(0))
+    before_point = F.length(F.regexp_extract(number, r"\A\+?0*(\d*)", 1))
+    zeros_after_point = F.length(F.regexp_extract(number, r"\A\+?0*\.(0*)", 1))
+    places = (before_point - zeros_after_point + exponent).try_cast("int")
+    # The range is tested on a double first, since a wild exponent would make a huge string.
     whole = F.when(F.length(number) == 1, number.try_cast("long")).when(
-        number.cast("double").between(1, 1e19),
-        without_fraction.try_cast("decimal(38,19)").try_cast("long"),
+        number.cast("double").between(1, 1e19), F.rpad(digits, places, F.lit("0")).try_cast("long")
     )
     return at_least(whole, 1)

@@ -6,14 +6,14 @@ To work on a real drop folder, use `fieldcost.streaming.inbox.InboxIngest`.
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldcost.inbox.loading import ExportLoader
-from fieldcost.inbox.publishing import paginate, report_lines
+from fieldcost.inbox.publishing import report_lines
 from fieldcost.inbox.reports import (
     parts_layouts,
     parts_report_of_files,
     visit_layouts,
     visit_report_of_files,
 )
-from fieldcost.inbox.routing import failed_files, route_files, with_published_names
+from fieldcost.inbox.routing import failed_files, route_files, with_unique_names
 from fieldcost.notices import warn_about
 from fieldcost.operators.allocation import SHARED_AMOUNTS
 from fieldcost.operators.layout import PARTS_REPORT
@@ -21,6 +21,7 @@ from fieldcost.plans.inputs import Inputs
 from fieldcost.scale.staging import scratch_folder, stage
 from fieldcost.settings import DEFAULT_POLICY, PayPolicy
 from fieldcost.sources.csv_exports import CsvScan, describe_csv_files, scan_csv_files
+from fieldcost.sources.csv_reports import laid_out
 from fieldcost.sources.files import unpack_files
 from fieldcost.sources.stored import StoredTable
 from fieldcost.sources.tables import read_table
@@ -47,6 +48,7 @@ def ingest_inbox(
         inputs.roster,
         inputs.rate_changes,
         policy,
+        archive=scratch_folder(spark, "retired"),
         arrivals=listing,
     )
     return ingest.drain().select(
@@ -60,10 +62,10 @@ def load_exports(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return loader.load(*_scan(spark, data_dir))
 
 
-def scan_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every cell of every readable export, as text, bound to its own file's header."""
+def scan_exports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every cell of every export, bound to its own file's header. Stores which are unreadable."""
     scan, routed = _scan(spark, data_dir)
-    warn_about(failed_files(routed.where("verdict = 'unreadable'")), "unreadable")
+    _store_failures(failed_files(routed.where("verdict = 'unreadable'")), out_dir, "unreadable")
     return scan.cells()
 
 
@@ -81,9 +83,7 @@ def partial_schema_report(
 ) -> DataFrame:
     """Cost each visit file as far as its columns allow, and store why any could not be costed."""
     inputs, (scan, routed) = Inputs(spark, data_dir), _scan(spark, data_dir)
-    failures = StoredTable(spark, out_dir or scratch_folder(spark, "not-costed"))
-    failures.replace(failed_files(routed.where("kind = 'visits'")))
-    warn_about(failures.read(), "not costed")
+    _store_failures(failed_files(routed.where("kind = 'visits'")), out_dir, "not costed")
     report = visit_report_of_files(
         scan, visit_layouts(routed), inputs.roster, inputs.rate_changes, policy
     )
@@ -117,10 +117,23 @@ def inbox_parts_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_layout(
     spark: SparkSession, data_dir: str, policy: PayPolicy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Every line of every report exactly as it is published, with the header as line 0."""
+    """Every line of every part of every report as it is published, with the header as line 0."""
+    return laid_out(*_report_lines(spark, data_dir, policy))
+
+
+def _report_lines(
+    spark: SparkSession, data_dir: str, policy: PayPolicy
+) -> tuple[DataFrame, DataFrame]:
     inputs, (scan, routed) = Inputs(spark, data_dir), _scan(spark, data_dir)
-    named = stage(with_published_names(routed))
-    return paginate(*report_lines(scan, named, inputs.roster, inputs.rate_changes, policy))
+    named = stage(with_unique_names(routed))
+    return report_lines(scan, named, inputs.roster, inputs.rate_changes, policy)
+
+
+def _store_failures(failures: DataFrame, out_dir: str | None, subject: str) -> None:
+    spark = failures.sparkSession
+    table = StoredTable(spark, out_dir or scratch_folder(spark, "failures"))
+    table.replace(failures)
+    warn_about(table.read(), subject)
 
 
 def _unpack(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:

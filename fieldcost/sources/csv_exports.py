@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from fieldcost.functions.columns import or_false, or_zero
 from fieldcost.scale.joins import look_up
 from fieldcost.scale.staging import stage
+from fieldcost.session import size_shuffles
 from fieldcost.sources import file_tasks
-from fieldcost.sources.files import in_tasks
+from fieldcost.sources.files import in_tasks, located
 
 BLOCK_BYTES = 16 << 20
 # What exports write in a cell for "nothing".
@@ -80,8 +81,9 @@ def cell_value(cell: Column) -> Column:
 def _parse_blocks(
     listing: DataFrame, folder: str, block_bytes: int, summary_only: bool = False
 ) -> DataFrame:
-    files = listing.where(is_csv() & (F.col("size") > 0))
+    files, folder = listing.where(is_csv() & (F.col("size") > 0)), located(listing, folder)
     all_bytes, largest = files.agg(or_zero(F.sum("size")), or_zero(F.max("size"))).first()
+    size_shuffles(listing.sparkSession, all_bytes)
     tasks = max(listing.sparkSession.sparkContext.defaultParallelism, all_bytes // _BYTES_PER_TASK)
     block_bytes = min(block_bytes, max(all_bytes // tasks, _SMALL_BLOCK_BYTES))
 

@@ -1,41 +1,38 @@
-"""What single tasks do with files: read a block of a CSV export, write a file, move a file.
+"""What single tasks do with files: list them, read a block of one, write one, move one.
 
 Spark's own file source cannot do this work. It hides empty files and names that start with '_'
 or '.', cannot split a CSV file that has quoted line breaks, and chooses its own output names.
 """
 
-import csv
 import os
+import posixpath
 import re
 import sys
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
-from io import BufferedReader, BytesIO, StringIO
-from itertools import groupby
+from io import BufferedReader
+from itertools import count, groupby, islice, takewhile
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import cloudpickle
 
+from fieldcost.sources.csv_blocks import count_records, parse_block, quote_states
+
 # Tasks carry this module with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Batches = Iterator[pa.RecordBatch]
 
-_BYTE_ORDER_MARK = b"\xef\xbb\xbf"
-# Text in which every quoted cell is closed. Only a quote at the start of a cell opens one.
-_CLOSED = re.compile(rb'(?:[^"]++|(?<![^,\n])"[^"]*+(?:""[^"]*+)*+"|(?<=[^,\n])")*+')
-# The csv module would end a record at a lone CR, so one is hidden as a code that UTF-8 never holds.
-_LONE_CR = re.compile(r"\r(?!\n)")
-_HIDDEN_CR = chr(0xDC0D)
-# Spark cannot hold a longer string.
-_LONGEST_CELL = 2**31 - 1
+PART_NAME = "part-%06d.csv"
 _RECORDS_PER_BATCH = 10_000
 # Errors that are the file's own. Any other fails the task, so that Spark tries it again.
 _PROBLEMS = {
     EOFError: "unclosed quote",
+    OverflowError: "a record is longer than 2 GiB",
     UnicodeDecodeError: "not UTF-8",
     FileNotFoundError: "gone before it could be read",
     PermissionError: "no permission to read",
@@ -57,6 +54,9 @@ RECORDS = pa.schema(
     }
 )
 WRITTEN = pa.schema({"file_name": pa.string(), "size": pa.int64()})
+REPORTS = pa.schema({"report_name": pa.string()})
+PARTS = pa.schema({"report_name": pa.string(), "file_name": pa.string(), "size": pa.int64()})
+COUNTED = pa.schema({"report_name": pa.string(), "records": pa.list_(pa.int64())})
 MOVED = pa.schema({"file_name": pa.string(), "problem": pa.string()})
 
 
@@ -71,14 +71,24 @@ class SharedFolder:
             self._files, root = fs.FileSystem.from_uri(re.sub(r"^s3a:", "s3:", location))
             self._root = root.rstrip("/")
 
-    def files(self) -> list[fs.FileInfo]:
-        """The files directly in the folder, by name."""
-        entries = self._files.get_file_info(fs.FileSelector(self._root))
-        return sorted((entry for entry in entries if entry.is_file), key=lambda e: e.base_name)
+    def entries(self, subfolder: str = "") -> Iterator[fs.FileInfo]:
+        """What lies directly in the folder or a subfolder. A mounted one is read entry by entry."""
+        path = posixpath.join(self._root, subfolder)
+        if isinstance(self._files, fs.LocalFileSystem):
+            return (self._files.get_file_info(entry.path) for entry in os.scandir(path))
+        return iter(self._files.get_file_info(fs.FileSelector(path)))
+
+    def info(self, name: str) -> fs.FileInfo:
+        """The kind, size and time of whatever has this name."""
+        return self._files.get_file_info(f"{self._root}/{name}")
+
+    def holds(self, name: str) -> bool:
+        """Whether there is a file of this name."""
+        return self.info(name).is_file
 
     def still_holds(self, file: dict) -> bool:
         """Whether a listed file is there, with the size and time that it was listed with."""
-        found = self._files.get_file_info(f"{self._root}/{file['file_name']}")
+        found = self.info(file["file_name"])
         return (found.size, found.mtime_ns) == (file["size"], file["modified_ns"])
 
     def open(self, name: str) -> BufferedReader:
@@ -94,8 +104,9 @@ class SharedFolder:
     @contextmanager
     def create(self, name: str) -> Iterator[pa.NativeFile]:
         """Write a file under a draft name first, so that it appears whole or not at all."""
-        self._files.create_dir(self._root)
-        draft = f"{self._root}/.draft-{uuid.uuid4().hex}"
+        parent = posixpath.dirname(f"{self._root}/{name}")
+        self._files.create_dir(parent)
+        draft = f"{parent}/.draft-{uuid.uuid4().hex}"
         try:
             with self._files.open_output_stream(draft) as stream:
                 yield stream
@@ -110,6 +121,40 @@ class SharedFolder:
         self._files.move(f"{self._root}/{name}", f"{target._root}/{name}")
 
 
+def list_files(_: Batches, location: str) -> Batches:
+    """The name, size and modification time of each file, in batches of bounded size."""
+    files = (entry for entry in SharedFolder(location).entries() if entry.is_file)
+    while some := list(islice(files, _RECORDS_PER_BATCH)):
+        entries = [(file.base_name, file.size, file.mtime_ns) for file in some]
+        yield pa.record_batch(list(map(list, zip(*entries))), schema=LISTED)
+
+
+def list_reports(_: Batches, location: str) -> Batches:
+    """The names of the files and folders that end in '.csv', in batches of bounded size."""
+    names = (entry.base_name for entry in SharedFolder(location).entries())
+    while some := list(islice(names, _RECORDS_PER_BATCH)):
+        yield pa.record_batch([[n for n in some if n.lower().endswith(".csv")]], schema=REPORTS)
+
+
+def list_parts(reports: Batches, location: str) -> Batches:
+    """The files of each report: itself if it is one, else its parts once they are all there."""
+    folder = SharedFolder(location)
+
+    def files_of(report: str) -> dict[str, fs.FileInfo]:
+        if folder.holds(report):
+            return {report: folder.info(report)}
+        inside = folder.entries(report) if folder.holds(f"{report}/_SUCCESS") else []
+        return {f"{report}/{x.base_name}": x for x in inside if x.base_name.startswith("part-")}
+
+    for batch in reports:
+        files = [
+            {"report_name": report, "file_name": name, "size": file.size}
+            for report in batch["report_name"].to_pylist()
+            for name, file in files_of(report).items()
+        ]
+        yield pa.RecordBatch.from_pylist(files, PARTS)
+
+
 def unchanged_files(files: Batches, location: str) -> Batches:
     """The listed files that have neither gone nor changed since."""
     folder = SharedFolder(location)
@@ -123,14 +168,11 @@ def find_quote_states(blocks: Batches, location: str) -> Batches:
     for block in _rows(blocks):
         try:
             with folder.open(block["file_name"]) as stream:
-                text = _read_lines(stream, block["start"], block["end"])
-        except (FileNotFoundError, PermissionError):
+                opens, stays_open = quote_states(stream, block["start"], block["end"])
+        except tuple(_PROBLEMS):
             # The failure is reported when the block's records are read.
-            text = b""
-        states = {
-            "opens": not _CLOSED.fullmatch(text),
-            "stays_open": not _CLOSED.fullmatch(b'"' + text),
-        }
+            opens, stays_open = False, True
+        states = {"opens": opens, "stays_open": stays_open}
         yield pa.RecordBatch.from_pylist([block | states], QUOTE_STATES)
 
 
@@ -140,26 +182,25 @@ def read_records(blocks: Batches, location: str, summary_only: bool = False) ->
     Each row also tells how many `records` its block has, and the cell count of the `widest`. With
     `summary_only`, a block is parsed in full, but only its first row is handed to Spark.
     """
-    csv.field_size_limit(_LONGEST_CELL)
     folder = SharedFolder(location)
     for block in _rows(blocks):
         problem = None
         try:
             with folder.open(block["file_name"]) as stream:
-                records = _parse_block(stream, block["start"], block["end"], block.get("in_quotes"))
+                records = parse_block(stream, block["start"], block["end"], block.get("in_quotes"))
         except tuple(_PROBLEMS) as error:
-            records, problem = [[]], _PROBLEMS[type(error)]
+            records, problem = pa.array([[]], pa.list_(pa.string())), _PROBLEMS[type(error)]
         summary = {
             "file_name": block["file_name"],
             "block": block["block"],
             "records": len(records),
-            "widest": max(map(len, records), default=0),
-            "problem": problem,
+            "widest": pc.max(records.value_lengths()).as_py() or 0,
+            "problem": pa.scalar(problem, pa.string()),
         }
         if summary_only:
             records = records[:1]
-        columns = {name: [value] * len(records) for name, value in summary.items()}
-        columns.update(number=range(len(records)), cells=records)
+        columns = {name: pa.repeat(value, len(records)) for name, value in summary.items()}
+        columns.update(number=np.arange(len(records)), cells=records)
         yield from pa.table(columns, RECORDS).to_batches(_RECORDS_PER_BATCH)
 
 
@@ -179,6 +220,29 @@ def write_files(pieces: Batches, locations: Sequence[str]) -> Batches:
     yield pa.RecordBatch.from_pylist(written, WRITTEN)
 
 
+def write_parts(pieces: Batches, locations: Sequence[str]) -> Batches:
+    """Like `write_files`, for parts of reports. Counts the data records found in each copy."""
+    folders = [SharedFolder(location) for location in locations]
+
+    def found(folder: SharedFolder, name: str) -> int:
+        with folder.open(name) as stream:
+            return count_records(stream) - 1
+
+    names = [part["file_name"] for part in _rows(write_files(pieces, locations))]
+    records = [[found(folder, name) for folder in folders] for name in names]
+    yield pa.record_batch([list(map(posixpath.dirname, names)), records], schema=COUNTED)
+
+
+def seal_reports(reports: Batches, locations: Sequence[str]) -> Batches:
+    """Reduce any files beyond each report's `parts` to its `header`, and mark it as whole."""
+    folders = [SharedFolder(location) for location in locations]
+    for batch in reports:
+        for report in batch.to_pylist():
+            for folder in folders:
+                _seal(folder, report["report_name"], report["parts"], report["header"])
+        yield batch.select(COUNTED.names)
+
+
 def archive_files(files: Batches, location: str, archive: str) -> Batches:
     """Move each file to its `shelf` in the archive, and list those that could not be moved.
 
@@ -209,48 +273,9 @@ def _chunks(pieces: Batches) -> Iterator[tuple[str, pa.Buffer]]:
             yield name.as_py(), text.as_buffer()
 
 
-def _seek_line(stream: BufferedReader, offset: int) -> int:
-    """Go to the first line that starts at or after `offset`, and return its position."""
-    stream.seek(0)
-    mark = len(_BYTE_ORDER_MARK)
-    if offset <= mark and stream.read(mark) == _BYTE_ORDER_MARK:
-        return mark
-    stream.seek(max(offset - 1, 0))
-    if offset > 0:
-        stream.readline()
-    return stream.tell()
-
-
-def _read_lines(stream: BufferedReader, start: int, end: int) -> bytes:
-    """The whole lines that start within the range of offsets."""
-    return stream.read(_seek_line(stream, end) - _seek_line(stream, start))
-
-
-def _rest_of_record(lines: Iterator[bytes]) -> bytes | None:
-    """From inside a quoted cell, take lines to the end of the record; None if it does not end."""
-    taken = bytearray()
-    for line in lines:
-        taken += line
-        if _CLOSED.fullmatch(b'"' + line):
-            return bytes(taken)
-        if len(taken) > _LONGEST_CELL:
-            break
-    return None
-
-
-def _parse_block(stream: BufferedReader, start: int, end: int, in_quotes: bool) -> list[tuple]:
-    """Parse the records whose first line starts in the block; the last may run on beyond it."""
-    block = BytesIO(_read_lines(stream, start, end))
-    if in_quotes:
-        _rest_of_record(block)
-    content = block.read()
-    if not _CLOSED.fullmatch(content):
-        if (rest := _rest_of_record(stream)) is None:
-            raise EOFError
-        content += rest
-
-    text, lone_crs = _LONE_CR.subn(_HIDDEN_CR, content.decode())
-    records = filter(None, csv.reader(StringIO(text, newline="\n")))
-    if lone_crs:
-        records = ([cell.replace(_HIDDEN_CR, "\r") for cell in record] for record in records)
-    return list(map(tuple, records))
+def _seal(folder: SharedFolder, report: str, parts: int, header: str) -> None:
+    for name in takewhile(folder.holds, (f"{report}/{PART_NAME % n}" for n in count(parts + 1))):
+        with folder.create(name) as stream:
+            stream.write(f"{header}\n".encode())
+    with folder.create(f"{report}/_SUCCESS"):
+        pass

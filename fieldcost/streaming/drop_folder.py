@@ -1,8 +1,11 @@
 """A stream of the files that appear in a drop folder."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldcost.sources.files import LISTING, FileEntry, as_listing, file_entries
+from fieldcost.scale.staging import scratch_scope, stage
+from fieldcost.sources.files import LISTING, file_entries
 
 
 class DropFolderQueue:
@@ -18,18 +21,21 @@ class DropFolderQueue:
         self._folder = folder
         self._queue = queue
         self._files_per_batch = files_per_batch
-        self._noted: set[FileEntry] = set()
+        self._last_look: DataFrame | None = None
+        self._its_scratch = ExitStack()
 
     def note_new_files(self) -> bool:
         """Queue the files that have come or changed since the last look; say if there were any."""
-        present = file_entries(self._folder)
-        new = [entry for entry in present if entry not in self._noted]
-        if new:
-            pages = 1 + (len(new) - 1) // self._files_per_batch
-            writer = as_listing(self._spark, new).coalesce(pages).write.mode("append")
-            writer.option("maxRecordsPerFile", self._files_per_batch).parquet(self._queue)
-        self._noted = set(present)
-        return bool(new)
+        with scratch_scope() as scratch:
+            present = file_entries(self._spark, self._folder)
+            new = present if self._last_look is None else stage(present.subtract(self._last_look))
+            if count := new.count():
+                pages = new.coalesce(1 + (count - 1) // self._files_per_batch)
+                writer = pages.write.mode("append")
+                writer.option("maxRecordsPerFile", self._files_per_batch).parquet(self._queue)
+            self._its_scratch.close()
+            self._last_look, self._its_scratch = present, scratch.pop_all()
+        return count > 0
 
     def stream(self) -> DataFrame:
         """The queued files, at most `files_per_batch` at a time."""

@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldcost.inbox.loading import ExportLoader
-from fieldcost.inbox.publishing import count_published, paginate, publish, report_lines
-from fieldcost.inbox.routing import failed_files, route_files, with_published_names
+from fieldcost.inbox.publishing import report_lines
+from fieldcost.inbox.routing import failed_files, route_files, with_unique_names
 from fieldcost.notices import warn_about
-from fieldcost.scale.joins import having_keys, lacking_keys, look_up
+from fieldcost.scale.joins import look_up
 from fieldcost.scale.staging import stage
 from fieldcost.settings import DEFAULT_POLICY, PayPolicy
 from fieldcost.sources.csv_exports import scan_csv_files
-from fieldcost.sources.csv_reports import PAGE_LINES
+from fieldcost.sources.csv_reports import PART_LINES, publish
 from fieldcost.sources.files import archive_files, unchanged_files, with_modified_at
 from fieldcost.sources.folders import Folder
 from fieldcost.sources.stored import MergedTable, StoredTable, by_month
@@ -26,7 +26,7 @@ from fieldcost.streaming.drop_folder import DropFolderQueue
 _IDENTITY = ("file_name", "size", "modified_ns")
 _JOURNAL = """
     file_name string, size bigint, modified_ns bigint, modified_at timestamp_ntz,
-    outcome string, problem string, report_name string, published_as string,
+    outcome string, problem string, report_name string,
     rows_in bigint, rows_out bigint, mirror_rows bigint
 """
 
@@ -36,8 +36,9 @@ class InboxIngest:
     """Publishes a report for each export in `inbox` to `destination` and `mirror`.
 
     Each batch of files is published, then entered in a journal under `state_dir`, and only then
-    moved to `archive`. Report names and contents follow from the file alone, so whatever step a
-    restart repeats has the same result. Failed and ignored files stay where they are.
+    moved to `archive`, by default `<inbox>-retired`. Report names and contents follow from the
+    file alone, so whatever step a restart repeats has the same result. Failed and ignored files
+    stay where they are.
 
     A file's modification time, on the clocks of `time_zone`, is "today" for its report. Where
     copying has lost those times, `arrivals` gives each `file_name` its `modified_at` instead.
@@ -57,7 +58,7 @@ class InboxIngest:
     time_zone: str = "UTC"
     arrivals: DataFrame | None = None
     files_per_batch: int = 100_000
-    page_lines: int = PAGE_LINES
+    part_lines: int = PART_LINES
     load_into: str | None = None
 
     def __post_init__(self) -> None:
@@ -97,22 +98,23 @@ class InboxIngest:
 
         A file that has changed since it was queued is skipped, since it is queued anew as it is.
         """
-        listing = stage(self._with_arrival_time(unchanged_files(queued, self.inbox)))
-        if listing.isEmpty():
-            return
-        waiting = lacking_keys(listing, self.journal().select(*_IDENTITY))
-        if not waiting.isEmpty():
-            self._journal_table().merge(self._publish(waiting))
-
-        published = self.journal().where(F.col("outcome") == "published").select(*_IDENTITY)
-        archive = self.archive or f"{self.inbox}/retired"
-        stuck = archive_files(having_keys(listing, published), self.inbox, archive)
-        warn_about(stuck, "published but could not be retired")
+        listing = self._with_arrival_time(unchanged_files(queued, self.inbox))
+        known = stage(look_up(listing, self.journal().select(*_IDENTITY, "outcome"), _IDENTITY))
+        is_new, is_published = F.isnull("outcome"), F.col("outcome") == "published"
+        new, unretired = known.agg(F.count_if(is_new), F.count_if(is_published)).first()
+        if new:
+            entries = self._publish(known.where(is_new).drop("outcome"))
+            self._journal_table().merge(entries)
+            known = known.unionByName(entries.select(*known.columns))
+        if new or unretired:
+            archive = self.archive or f"{Folder(self.spark, self.inbox).path}-retired"
+            stuck = archive_files(known.where(is_published), self.inbox, archive)
+            warn_about(stuck, "published but could not be retired")
 
     def _publish(self, waiting: DataFrame) -> DataFrame:
         """Write the reports of the files, and return their journal entries."""
         scan = scan_csv_files(waiting, self.inbox)
-        routed = stage(with_published_names(route_files(scan.files), self.journal()))
+        routed = stage(with_unique_names(route_files(scan.files), self.journal()))
         warn_about(failed_files(routed), "left in the inbox")
         if self.load_into:
             ExportLoader(self.spark, self.load_into).load(scan, routed)
@@ -126,12 +128,14 @@ class InboxIngest:
             }
         )
         if not routed.where(is_published).isEmpty():
-            folders = {"rows_out": self.destination, "mirror_rows": self.mirror}
-            headers, lines = report_lines(scan, routed, self.roster, self.rate_changes, self.policy)
-            written = publish(paginate(headers, lines, self.page_lines), list(folders.values()))
-            for count, folder in folders.items():
-                found = count_published(written, folder).withColumnRenamed("records", count)
-                entries = look_up(entries, found, ["published_as"])
+            reports, lines = report_lines(scan, routed, self.roster, self.rate_changes, self.policy)
+            folders = [self.destination, self.mirror]
+            found = publish(reports, lines, folders, self.part_lines).select(
+                "report_name",
+                F.col("records")[0].alias("rows_out"),
+                F.col("records")[1].alias("mirror_rows"),
+            )
+            entries = look_up(entries, found, ["report_name"])
         blank = self._blank_journal()
         return blank.unionByName(entries, allowMissingColumns=True).select(*blank.columns)
 

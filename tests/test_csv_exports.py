@@ -1,11 +1,13 @@
 """The block-parallel CSV reader against a character-by-character one, on made-up corrupt text."""
 
 import random
+from io import BytesIO
 from pathlib import Path
 
 import pytest
 
 from fieldcost.plans.inbox import scan_exports
+from fieldcost.sources import csv_blocks
 from fieldcost.sources.csv_exports import NULL_CELLS, scan_csv_files
 from fieldcost.sources.files import list_files
 from tests.builders import read_rows, write_tables
@@ -71,6 +73,23 @@ def test_any_text_in_any_blocks_reads_as_it_does_whole(spark, tmp_path, block_by
     assert sorted(found.collect()) == expected
 
 
+def test_arrow_parses_whatever_it_accepts_as_the_general_parser_does():
+    pick, accepted = random.Random(0), 0
+    pieces = ['"', '""', ",", ',"', "\n", "\r\n", "\r", "a", "a", " ", "é", "\\", "NA", "\0", BOM]
+    for _ in range(20_000):
+        content = "".join(pick.choices(pieces, k=pick.randrange(12))).encode()
+        is_open, _ = csv_blocks.quote_states(BytesIO(b"\n" + content), 0, len(content) + 1)
+        if not is_open and (regular := csv_blocks.parse_regular(content)) is not None:
+            assert regular == csv_blocks.parse_any(content), content
+            accepted += 1
+    assert accepted > 4000
+
+
+def test_records_are_counted_across_pieces_without_being_parsed(monkeypatch):
+    monkeypatch.setattr(csv_blocks, "_BYTES_AT_ONCE", 3)
+    assert csv_blocks.count_records(BytesIO(b'a,b\n"1\n""\n2",3\n""\n')) == 3
+
+
 def test_sample_exports_read_as_they_do_by_brute_force(spark, samples, caplog):
     data_dir = str(samples / "sf0.01")
     files = {row["file_name"]: row["file_text"] for row in read_rows(data_dir, "inbox_files")}

@@ -69,12 +69,15 @@ FILES = {
     "required, one column.csv": "Site\nNA\n",
     "empty.csv": "",
     "notes.txt": "hello",
+    "retired": "a stray file",
 }
 UNPUBLISHED = {
     "no engineer.csv": "failed",
     "no arrival.csv": "failed",
     "empty.csv": "failed",
+    "long" * 62 + ".csv": "failed",
     "notes.txt": "ignored",
+    "retired": "ignored",
 }
 
 
@@ -93,14 +96,16 @@ def ingest_at(spark, folder: Path, **options) -> InboxIngest:
     )
 
 
-def read_report(folder: Path, stem: str, page: str = "") -> tuple[list[str], list[dict]]:
-    with (folder / "first" / f"{stem}{STAMP}{page}.csv").open(newline="", encoding="utf-8") as text:
+def read_report(folder: Path, stem: str, part: int = 1) -> tuple[list[str], list[dict]]:
+    path = folder / "first" / f"{stem}{STAMP}.csv" / f"part-{part:06d}.csv"
+    with path.open(newline="", encoding="utf-8") as text:
         reader = csv.DictReader(text)
         return reader.fieldnames, list(reader)
 
 
 def contents(folder: Path) -> dict[str, bytes]:
-    return {file.name: file.read_bytes() for file in folder.iterdir() if file.is_file()}
+    files = filter(Path.is_file, folder.rglob("*"))
+    return {str(file.relative_to(folder)): file.read_bytes() for file in files}
 
 
 @pytest.fixture(scope="module")
@@ -111,7 +116,7 @@ def folder(tmp_path_factory):
 @pytest.fixture(scope="module")
 def journal(spark, folder):
     drop(folder, FILES)
-    ingest = ingest_at(spark, folder, page_lines=3, load_into=str(folder / "loaded"))
+    ingest = ingest_at(spark, folder, part_lines=3, load_into=str(folder / "loaded"))
     return {row.file_name: row for row in ingest.drain().collect()}
 
 
@@ -121,6 +126,7 @@ def test_every_file_has_an_outcome(journal):
         == dict.fromkeys(FILES, "published") | UNPUBLISHED
     )
     assert journal["no engineer.csv"].problem == "lacks Engineer,Time off Site"
+    assert "longer than 255 bytes" in journal["long" * 62 + ".csv"].problem
     assert journal["no home.CSV"].report_name == f"no home{STAMP}.csv"
 
 
@@ -139,7 +145,7 @@ def test_rows_are_counted_in_and_at_both_destinations(journal):
 def test_mirror_is_identical_and_only_published_files_are_retired(journal, folder):
     assert contents(folder / "first") == contents(folder / "second")
     assert contents(folder / "inbox").keys() == UNPUBLISHED.keys()
-    assert {file.name for file in folder.glob("inbox/retired/*/*")} == FILES.keys() - UNPUBLISHED
+    assert {file.name for file in folder.glob("inbox-retired/*/*")} == FILES.keys() - UNPUBLISHED
 
 
 def test_exports_with_shifts_are_also_loaded_into_the_raw_tables(journal, folder):
@@ -158,9 +164,8 @@ def test_unknown_columns_pass_through_before_the_tail(journal, folder):
 
 
 def test_exports_with_one_report_name_do_not_overwrite_each_other(journal):
-    assert journal["twin.CSV"].report_name == journal["twin.csv"].report_name
-    assert journal["twin.CSV"].published_as == f"twin{STAMP}.csv"
-    assert journal["twin.csv"].published_as == f"twin{STAMP}_2.csv"
+    assert journal["twin.CSV"].report_name == f"twin{STAMP}.csv"
+    assert journal["twin.csv"].report_name == f"twin{STAMP}_2.csv"
 
 
 def test_report_without_rows_is_just_a_header(journal, folder):
@@ -189,19 +194,17 @@ def test_steps_are_skipped_where_their_columns_are_missing(journal, folder, stem
     assert {name: last.get(name) for name in expected} == expected
 
 
-def test_long_report_continues_on_pages_with_their_own_header(journal, folder):
-    pages = [
-        read_report(folder, "Parts REQUIRED", page) for page in ("", "_page000002", "_page000003")
-    ]
+def test_every_part_of_a_report_has_the_header(journal, folder):
+    parts = [read_report(folder, "Parts REQUIRED", part) for part in (1, 2, 3)]
     unit = {"JobID": "007", "Part Sell": "0.0"}
-    assert pages == [(["JobID", "Part Sell"], [unit] * count) for count in (3, 3, 1)]
+    assert parts == [(["JobID", "Part Sell"], [unit] * count) for count in (3, 3, 1)]
 
 
 def test_restart_publishes_nothing_twice(spark, journal, folder):
-    written = {file: file.stat().st_mtime_ns for file in folder.glob("first/*")}
+    written = {file: file.stat().st_mtime_ns for file in folder.glob("first/*/*")}
     drop(folder, {"full.csv": FILES["full.csv"]})
     assert ingest_at(spark, folder, files_per_batch=2).drain().count() == len(FILES)
-    assert {file: file.stat().st_mtime_ns for file in folder.glob("first/*")} == written
+    assert {file: file.stat().st_mtime_ns for file in folder.glob("first/*/*")} == written
     assert contents(folder / "inbox").keys() == UNPUBLISHED.keys()
 
 
@@ -219,7 +222,7 @@ def test_failed_write_loses_no_file_and_failed_retirement_only_warns(spark, tmp_
         ("a.csv", 2),
         ("b.csv", None),
     ]
-    assert list(contents(tmp_path / "first")) == [f"a{STAMP}.csv"]
+    assert os.listdir(tmp_path / "first") == [f"a{STAMP}.csv"]
     assert "could not be retired: a.csv" in caplog.text
 
 
@@ -231,7 +234,7 @@ def test_file_replaced_while_the_job_was_down_is_published_only_as_it_is_now(spa
 
     (tmp_path / "inbox" / "withdrawn.csv").unlink()
     drop(tmp_path, {"a.csv": export(lines=3)})
-    entries = ingest_at(spark, tmp_path).drain().select("published_as", "rows_out")
+    entries = ingest_at(spark, tmp_path).drain().select("report_name", "rows_out")
     assert entries.collect() == [(f"a{STAMP}.csv", 3)]
 
 

@@ -37,15 +37,15 @@ def test_report_has_one_line_per_unit_in_visit_order(spark, tmp_path):
     ]
 
 
-def test_report_is_one_file_unless_it_outgrows_a_page(spark, tmp_path):
+def test_report_is_a_folder_of_ordered_parts_at_any_size(spark, tmp_path):
     lengths = {"long": 25, "full": 10, "short": 9}
     lines = [(name, n, str(n)) for name, length in lengths.items() for n in range(length, 0, -1)]
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     report = session.createDataFrame(lines, "batch_id string, line_no long, text string")
-    write_reports(report, report, [ReportColumn("text", "Line")], str(tmp_path), page_lines=10)
+    write_reports(report, report, [ReportColumn("text", "Line")], str(tmp_path), part_lines=10)
     for name, length in lengths.items():
-        pages = sorted(tmp_path.glob(f"batch_id={name}/*.csv"))
+        pages = sorted(tmp_path.glob(f"{name}/*.csv"))
         numbers = [str(n + 1) for n in range(length)]
         expected = [["Line", *numbers[first : first + 10]] for first in range(0, length, 10)]
         assert [page.read_text().split() for page in pages] == expected
@@ -63,9 +63,13 @@ def test_quantities(spark):
         " 7 ": 7,
         "1.5e2": 150,
         "2." + "9" * 30: 2,
+        "2.99999999999999999999e0": 2,
+        "0.0029999999999999999999999e4": 29,
+        "0012399999999999999999999999E-22": 1239,
+        "5.e3": 5000,
         str(2**63 - 1): 2**63 - 1,
     }
-    out_of_range = ["0", "-3", ".9", str(2**63), "1e999999999", "1e-999999999"]
+    out_of_range = ["0", "-3", ".9", "0." + "9" * 30, str(2**63), "1e999999999", "1e-999999999"]
     unusable = [None, "", "1,000", "2m", "2d", "inf", *out_of_range]
     lines = frame(spark, "part_lines", [{"quantity": text} for text in [*whole, *unusable]])
     assert column(clean_part_lines(lines), "quantity") == [*whole.values(), *[1] * len(unusable)]
