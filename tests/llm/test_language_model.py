@@ -49,11 +49,12 @@ def by_formula(rows, order: int) -> dict:
 
 @pytest.mark.parametrize(
     ("rows", "order"),
-    [*[(ROWS, n) for n in (1, 2, 3, 5)], ([row for row in ROWS if is_held_out(row[0])], 3), ([], 3)],
+    [*[(ROWS, n) for n in (1, 2, 3, 5)], ([x for x in ROWS if is_held_out(x[0])], 3), ([], 3)],
     ids=["1", "2", "3", "5", "nothing to train on", "empty"],
 )
 def test_scores_follow_the_formula(spark, rows, order):
-    found, expected = score_documents(documents(spark, rows), order).collect(), by_formula(rows, order)
+    found = score_documents(documents(spark, rows), order).collect()
+    expected = by_formula(rows, order)
     assert Counter(row.doc_id for row in found) == Counter(doc_id for doc_id, _ in rows)
     for row in found:
         assert row[1:7] == pytest.approx(expected[row.doc_id], rel=1e-11)

@@ -43,7 +43,9 @@ def test_each_notice_finds_itself(spark):
 
 
 def test_wording_may_vary_but_key_phrases_may_not(spark):
-    notice = Notice("made-up", "you may copy this fine work for any purpose", ("may copy", "purpose"))
+    notice = Notice(
+        "made-up", "you may copy this fine work for any purpose", ("may copy", "purpose")
+    )
     texts = [
         "You may copy this fine work for any purpose",
         "you may copy all of this fine work for any purpose",

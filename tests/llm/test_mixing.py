@@ -21,7 +21,9 @@ def reshared(sizes: dict, weights: dict, total: float) -> dict:
     capped = {}
     while True:
         free = {source: weight for source, weight in weights.items() if source not in capped}
-        shares = {s: (total - sum(capped.values())) * w / sum(free.values()) for s, w in free.items()}
+        shares = {
+            s: (total - sum(capped.values())) * w / sum(free.values()) for s, w in free.items()
+        }
         over = {source: 2 * sizes[source] for source in free if shares[source] > 2 * sizes[source]}
         if not over:
             return capped | shares

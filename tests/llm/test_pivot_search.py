@@ -58,7 +58,9 @@ def test_search_is_exact(spark, rows):
 
 def test_most_clustered_points_are_never_scored():
     draw = np.random.default_rng(1)
-    points = np.floor(1000 * draw.normal(size=(20, 16)).repeat(100, 0) + draw.normal(0, 30, (2000, 16)))
+    points = np.floor(
+        1000 * draw.normal(size=(20, 16)).repeat(100, 0) + draw.normal(0, 30, (2000, 16))
+    )
     pivots = np.vstack([np.zeros(16), points[::100]])
     table = np.linalg.norm(points[:, None] - pivots, axis=2)
     [bounds] = score_bounds(table[7:8], table)

@@ -37,7 +37,9 @@ def test_distinct_texts_are_cut_in_id_order_at_the_nearest_boundaries(unmerged_s
 
 
 def test_shards_are_balanced_though_a_third_of_the_texts_are_equal(unmerged_spark):
-    texts = [*ODD_TEXTS[:-1], *[prose(n % 550, n % 50) if n % 3 else "hot " * 30 for n in range(900)]]
+    texts = [
+        *ODD_TEXTS[:-1], *[prose(n % 550, n % 50) if n % 3 else "hot " * 30 for n in range(900)]
+    ]
     rows = [*numbered(texts), (None, "no id"), (5, "twice"), (5, "twice")]
     found = assign_shards(documents(unmerged_spark, rows), 24).collect()
     data = [(doc_id, (text or "").encode()) for doc_id, text in rows]

@@ -49,11 +49,13 @@ def test_any_tokenizer_works_even_with_nothing_remembered(monkeypatch, name):
 
 
 def test_files_hold_every_row_in_id_order(spark, tmp_path):
-    index = sorted(jobs.export_tokens(documents(spark, ROWS), str(tmp_path)).collect(), key=lambda r: r.start)
+    index = jobs.export_tokens(documents(spark, ROWS), str(tmp_path)).orderBy("start").collect()
     in_order = sorted(ROWS, key=lambda row: (row[0] is not None, row[0], row[1] or ""))
     ids = [np.array([*plain_ids(text), 0], "<u4") for _, text in in_order]
     starts = np.cumsum([0, *map(len, ids)])
-    assert index == [(row[0], at, len(x), zlib.crc32(x)) for row, at, x in zip(in_order, starts, ids)]
+    assert index == [
+        (row[0], at, len(x), zlib.crc32(x)) for row, at, x in zip(in_order, starts, ids)
+    ]
 
     mapped = []
     for part in sorted(tmp_path.glob("*.tokens")):
