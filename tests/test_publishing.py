@@ -20,7 +20,8 @@ STAMP = "_clean_20250630_180000"
 FITS, TOO_LONG = "f" * 220, "t" * 230
 FILES = [
     {
-        "file_name": "required.csv", "file_text": "JobID,Quantity,Cost\na,249999,12345678.9\nb,11,1\n"
+        "file_name": "required.csv",
+        "file_text": "JobID,Quantity,Cost\na,249999,12345678.9\nb,11,1\n",
     },
     {"file_name": f"{FITS}.csv", "file_text": export(engineer="NA ")},
     {"file_name": f"{TOO_LONG}.csv", "file_text": export()},

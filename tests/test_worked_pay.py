@@ -154,7 +154,8 @@ CASES = [
         (4, None, None, None, "pending"),
         visit_rows=[
             *[
-                call("Ann", day, job=job, **sent(10)) for job, day in zip("abcde", (11, 11, 29, 30, 20))
+                call("Ann", day, job=job, **sent(10))
+                for job, day in zip("abcde", (11, 11, 29, 30, 20))
             ],
             call("Ann", 20, job="e", status="Cancelled", **sent(12)),
             *[call("Bob", 11, "- 8:00", job="a"), call("Ann", 11, "- 10:00", job="a")],
