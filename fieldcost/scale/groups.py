@@ -133,7 +133,7 @@ class _SplitGroups:
         sliced = self._cut_into_slices(stage(rows, self.hot.rows_per_task), rank)
         dealt = sliced.repartitionById(self.hot.tasks, "_slice")
         within = _run(dealt, values, Window.partitionBy(*keys).orderBy(*order))
-        # Slices and hot groups are both bounded by the number of tasks, and so is this table.
+        # Slices and hot groups both have fixed limits, and this table has no more rows than both.
         carried = F.broadcast(self._carry_over(sliced, rank, values))
         whole = {n: value.combine(F.col(n), F.col(f"_carried.{n}")) for n, value in values.items()}
         return look_up(within, carried, keys).withColumns(whole).drop("_slice", "_carried")

@@ -20,6 +20,9 @@ _LEAST_CORES = 8
 _MOST_TASKS = 8192
 # A task is full at this many times HOT_ROWS.
 _FULL_TASK = 20
+# A group of this many times HOT_ROWS is split, however large the table and however few the tasks.
+_ALWAYS_HOT = 100
+_MOST_HOT_GROUPS = 100_000
 
 
 @dataclass(frozen=True)
@@ -43,8 +46,8 @@ class HotGroups:
 def find_hot_groups(rows: DataFrame, by: Sequence[str], unique: ColumnOrName) -> HotGroups | None:
     """The groups that each hold more than one task's fair share of the rows, if there are any.
 
-    There are fewer of those than tasks. They are found in a sample, drawn by the column that is
-    `unique` within a group. The sample decides only how work is split, never a result.
+    By default that is at most five million rows. They are found in a sample, drawn by the
+    column that is `unique` within a group. It decides only how work is split, never a result.
     """
     if is_small(rows):
         return None
@@ -58,11 +61,11 @@ def find_hot_groups(rows: DataFrame, by: Sequence[str], unique: ColumnOrName) ->
     # name goes in, since the records of CSV files are all numbered from 1.
     identity = [unique, "batch_id"] if "batch_id" in by else [unique]
     sample = rows.where(one_in(stride, *identity)).select(group_hash(by).alias("hash"))
-    sizes = dict(sample.rollup("hash").count().orderBy(F.desc("count")).take(most_tasks + 1))
+    sizes = dict(sample.rollup("hash").count().orderBy(F.desc("count")).take(_MOST_HOT_GROUPS))
     all_rows = stride * sizes.pop(None, 0)
     # Spark merges small partitions, so a modest table gets fewer tasks than the setting allows.
     tasks = min(most_tasks, max(cores, all_rows // (_FULL_TASK * least_rows)))
-    fair_share = max(all_rows // tasks, least_rows)
+    fair_share = min(max(all_rows // tasks, least_rows), _ALWAYS_HOT * least_rows)
     hot = {key: size for key, size in sizes.items() if stride * size > fair_share}
     if not hot:
         return None

@@ -30,7 +30,7 @@ from fieldcost.scale.ordered import (
     previous_row,
     total_before,
 )
-from fieldcost.scale.skew import SMALL_BYTES, find_hot_groups
+from fieldcost.scale.skew import HOT_ROWS, SMALL_BYTES, find_hot_groups
 from fieldcost.scale.staging import CHECKPOINT_SETTING, scratch_scope, stage
 from fieldcost.session import size_shuffles
 from tests.builders import assert_same_rows, stated_result
@@ -112,6 +112,12 @@ def test_no_task_gets_a_hot_group_whole(spark, sort_key):
     assert max(rows for _, rows, _ in per_task) < 40_000
 
 
+def test_huge_groups_are_split_even_if_each_is_a_small_share(spark):
+    session = session_with(spark, {SMALL_BYTES: 0, HOT_ROWS: 2})
+    rows = session.range(100 * 201).select(F.col("id").alias("row_id"), F.expr("id % 100 AS key"))
+    assert len(find_hot_groups(rows, ["key"], "row_id").hashes) == 100
+
+
 def test_spark_can_split_a_lookup_of_group_totals(spark, capsys):
     session = session_with(
         spark,
