@@ -12,6 +12,7 @@ from fieldcost.inbox.archive import ReportArchive
 from fieldcost.inbox.routing import route_files
 from fieldcost.plans.catalog import JOBS
 from fieldcost.plans.inputs import Inputs
+from fieldcost.scale.staging import scratch_scope
 from fieldcost.session import build_session, size_shuffles
 from fieldcost.settings import DEFAULT_POLICY, PayPolicy
 from fieldcost.sources.csv_exports import describe_csv_files
@@ -102,6 +103,7 @@ def _settings_of(job: Callable) -> list[inspect.Parameter]:
     return list(inspect.signature(job).parameters.values())[2:]
 
 
+@scratch_scope()
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
     settings = {s.name: getattr(options, s.name) for s in _settings_of(options.job)}
     size_shuffles(spark, Folder(spark, options.data_dir).size())
