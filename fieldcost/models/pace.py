@@ -13,16 +13,16 @@ from fieldcost.scale.staging import stage
 _SETTLED = 1e-9
 
 
-def engineer_pace(history: DataFrame, penalty: float = 5, most_rounds: int = 200) -> DataFrame:
+def engineer_pace(history: DataFrame, penalty: float = 5, most_steps: int = 200) -> DataFrame:
     """Each engineer's factor on visit length; above 1 is slower than usual.
 
     This is ridge regression of log hours on one effect per engineer and one per kind of work.
     The engineers are eliminated from the equations by aggregation, and the kinds' effects are
     found by conjugate gradients on tables, so either may be any number. Rather than return a
-    rough answer, it raises `ArithmeticError` if `most_rounds` are not enough.
+    rough answer, it raises `ArithmeticError` if `most_steps` are not enough.
     """
     cells = _centred_cells(history, penalty)
-    effects = _kind_effects(cells, penalty, most_rounds)
+    effects = _kind_effects(cells, penalty, most_steps)
     unexplained = (F.col("total") - F.col("visits") * F.col("effect")) / F.col("engineer_weight")
     return (
         look_up(cells, effects, KIND_OF_WORK)
@@ -50,8 +50,8 @@ def _centred_cells(history: DataFrame, penalty: float) -> DataFrame:
     return stage(look_up(cells, weights, ["engineer"]).withColumn("total", centred))
 
 
-def _kind_effects(cells: DataFrame, penalty: float, most_rounds: int) -> DataFrame:
-    """Each kind's `effect`. Scaling by the diagonal solves specialists' kinds in a single round."""
+def _kind_effects(cells: DataFrame, penalty: float, most_steps: int) -> DataFrame:
+    """Each kind's `effect`. Scaling by the diagonal solves specialists' kinds in a single step."""
     visits, direction, residual = F.col("visits"), F.col("direction"), F.col("residual")
     scaled = residual / F.col("diagonal")
     diagonal = F.sum(visits * (1 - visits / F.col("engineer_weight"))) + penalty
@@ -65,11 +65,11 @@ def _kind_effects(cells: DataFrame, penalty: float, most_rounds: int) -> DataFra
     def total(table: DataFrame, term) -> float:
         return table.agg(or_zero(F.sum(term))).first()[0]
 
-    error, rounds = total(kinds, residual * scaled), 0
+    error, taken = total(kinds, residual * scaled), 0
     tolerated = _SETTLED**2 * max(error, 1)
     while error > tolerated:
-        if (rounds := rounds + 1) > most_rounds:
-            raise ArithmeticError(f"the effects had not settled after {most_rounds} rounds")
+        if (taken := taken + 1) > most_steps:
+            raise ArithmeticError(f"the effects had not settled after {most_steps} steps")
         probed = stage(_with_response(cells, kinds, penalty))
         step = error / total(probed, direction * F.col("response"))
         moved = probed.withColumns(

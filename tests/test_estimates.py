@@ -146,7 +146,7 @@ def test_pace_of_many_specialists_settles_at_once(spark):
     visits = pd.DataFrame({"engineer": names, "job_type": names, "job_category": "Gas"}).assign(
         time_on_site=start, time_off_site=start + pd.to_timedelta(minutes, "min")
     )
-    paces = engineer_pace(spark.createDataFrame(pa.table(visits)), most_rounds=2).collect()
+    paces = engineer_pace(spark.createDataFrame(pa.table(visits)), most_steps=2).collect()
     # An engineer and their kind share what their visits are off the mean, less the penalty.
     centred = (np.log(minutes) - np.log(minutes).mean()).reshape(300, 2000)
     expected = dict(zip(names[::2000], np.exp(centred.sum(axis=1) / (2 * 2000 + 5))))
@@ -155,7 +155,7 @@ def test_pace_of_many_specialists_settles_at_once(spark):
 
 def test_pace_that_has_not_settled_is_refused(spark, odd_dir):
     with pytest.raises(ArithmeticError):
-        engineer_pace(Inputs(spark, odd_dir).history(), most_rounds=1)
+        engineer_pace(Inputs(spark, odd_dir).history(), most_steps=1)
 
 
 def test_forecast_remembers_a_trade_from_long_ago(spark, tmp_path):
