@@ -11,6 +11,8 @@ from fieldcost.sources.tables import table_path
 _BROADCAST_ROWS = 2_000_000
 _BROADCAST_BYTES = 32 << 20
 _ROW_GROUP_BYTES = 128 << 20
+# Even an empty text costs memory and time.
+_ROW_BYTES = 16
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -32,8 +34,8 @@ def id_and_text(docs: DataFrame) -> DataFrame:
 
 
 def text_bytes(docs: DataFrame) -> int:
-    """The size of all texts in UTF-8. Work is cut by this, as files compress by any factor."""
-    return docs.agg(F.sum(F.octet_length(text_or_empty()))).first()[0] or 0
+    """The size of all rows' texts. Work is cut by this, as files compress by any factor."""
+    return docs.agg(F.sum(F.octet_length(text_or_empty()) + _ROW_BYTES)).first()[0] or 0
 
 
 def task_count(spark: SparkSession) -> int:
