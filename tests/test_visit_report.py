@@ -82,7 +82,7 @@ EXPECTED = {
 def published(folder: Path, export: str) -> tuple[list[str], list[dict]]:
     """The header and the records of one export's report, read from its parts in name order."""
     records = []
-    for part in sorted((folder / f"batch_id={export}").glob("*.csv")):
+    for part in sorted((folder / export).glob("*.csv")):
         with part.open(newline="", encoding="utf-8") as text:
             reader = csv.DictReader(text)
             records += reader
