@@ -8,6 +8,8 @@ from fieldcost.scale.skew import source_bytes
 from fieldcost.scale.staging import stage
 from fieldcost.sources.tables import table_path
 
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_ARROW_BATCH_BYTES = 3 << 20
 _BROADCAST_ROWS = 2_000_000
 _BROADCAST_BYTES = 32 << 20
 _ROW_GROUP_BYTES = 128 << 20
@@ -44,6 +46,15 @@ def task_count(spark: SparkSession) -> int:
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Hand texts to Python a few megabytes at a time, unless the user chose a size.
+
+    Spark's own limit suits narrow rows. A batch is held both by Python and beside the JVM's heap.
+    """
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES)
+
+
 def join_side(rows: DataFrame) -> DataFrame:
     """Stage a side of a join. It is broadcast if it proves small, and else joined by shuffle."""
     staged = stage(rows)

@@ -25,18 +25,17 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from fieldcost.llm.arrays import run_starts, slices_by_bytes
-from fieldcost.llm.corpus import id_and_text, text_bytes
+from fieldcost.llm.corpus import id_and_text, limit_arrow_batches, text_bytes
 from fieldcost.llm.tokenizing import Encoder
 from fieldcost.sources.file_tasks import SharedFolder
 from fieldcost.sources.folders import Folder
 
 Batches = Iterator[pa.RecordBatch]
 
-_ENCODED_BYTES_AT_ONCE = 8 << 20
-_READ_IDS_AT_ONCE = 2 << 20
+_ENCODED_BYTES_AT_ONCE = 4 << 20
+_READ_IDS_AT_ONCE = 1 << 20
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -57,10 +56,11 @@ def write_token_files(
     target = Folder(spark, folder)
     if target.holds("manifest"):
         raise FileExistsError(f"{target.path} already holds token files")
-    definition = Path(vocabulary).read_text(encoding="utf-8")
-    highest = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
-    write = partial(_write_part, target.path, definition, end_id, 2 if highest < 2**16 else 4)
+    encoder = Encoder(Path(vocabulary).read_text(encoding="utf-8"))
+    id_bytes = np.result_type(np.uint16, encoder.id_type, np.min_scalar_type(end_id)).itemsize
+    write = partial(_write_part, target.path, encoder, end_id, id_bytes)
 
+    limit_arrow_batches(spark)
     count = max(-(-text_bytes(docs) // part_bytes), spark.sparkContext.defaultParallelism)
     ordered = id_and_text(docs).repartitionByRange(count, "doc_id")
     parts = ordered.sortWithinPartitions("doc_id", "text").mapInArrow(
@@ -84,15 +84,14 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _write_part(
-    location: str, definition: str, end_id: int, id_bytes: int, rows: Batches
+    location: str, encoder: Encoder, end_id: int, id_bytes: int, rows: Batches
 ) -> Batches:
     first = next(rows, None)
     if first is None:
         return
     # Spark already runs a task on every core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    folder, encoder = SharedFolder(location), Encoder(definition)
-    part = TaskContext.get().partitionId()
+    folder, part = SharedFolder(location), TaskContext.get().partitionId()
     n_documents = n_tokens = 0
     with (
         folder.create(_file(part, "tokens")) as tokens,

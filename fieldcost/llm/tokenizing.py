@@ -1,6 +1,7 @@
 """Encoding batches of texts with a `tokenizers` vocabulary, each distinct word only once."""
 
 import json
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
@@ -9,11 +10,11 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from fieldcost.llm.arrays import contiguous, ranges, run_totals, starts_of
+from fieldcost.llm.arrays import contiguous, run_totals, starts_of
 
 _PIECES_PER_CALL = 100
-_TEXTS_PER_CALL = 256
-_REMEMBERED_BYTES = 32 << 20
+_TEXTS_PER_CALL = 32
+_REMEMBERED_BYTES = 24 << 20
 
 
 class Encoder:
@@ -21,13 +22,13 @@ class Encoder:
 
     A plain byte-level tokenizer never looks across the point where a space follows a visible
     character. Texts are cut into pieces there, and only pieces not met before are encoded, which
-    is several times faster. Any other kind of tokenizer is given whole texts.
+    is several times faster. Any other kind of tokenizer is given whole texts. An encoder that has
+    not been used is small, and can be sent to tasks.
     """
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        self._definition = definition
+        self.id_type = np.min_scalar_type(max(Tokenizer.from_str(definition).get_vocab().values()))
         self._token_bytes = _bytes_per_token(json.loads(definition))
         self._forget()
 
@@ -42,13 +43,20 @@ class Encoder:
         cuts = np.flatnonzero(is_cut)
         pieces = _strings(data, cuts).dictionary_encode()
         entries = self._remember(pieces.dictionary)[pieces.indices.to_numpy()]
-        lengths = self._lengths[entries]
-        ids = self._ids[ranges(starts_of(self._lengths)[entries], lengths)]
+        lengths = self._bounds[entries + 1] - self._bounds[entries]
+        ids = pa.ListArray.from_arrays(self._bounds, self._ids).take(entries).values.to_numpy()
         return ids, run_totals(lengths, np.diff(np.searchsorted(cuts, bounds)), np.int64)
 
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
     def _forget(self) -> None:
         self._pieces = pa.array([], pa.large_string())
-        self._ids, self._lengths = np.zeros(0, np.uint32), np.zeros(0, np.int64)
+        self._ids, self._bounds = np.zeros(0, self.id_type), np.zeros(1, np.int32)
 
     def _remember(self, pieces: pa.Array) -> np.ndarray:
         """Encode those of the distinct pieces that are new, and say where each is remembered."""
@@ -64,18 +72,19 @@ class Encoder:
         data, bounds = _buffers(new)
         is_break = ~_safe_cuts(data)[bounds] | (np.arange(len(bounds)) % _PIECES_PER_CALL == 0)
         ids, _ = self._encode_whole(_strings(data, bounds[is_break]))
-        lengths = np.diff(np.searchsorted(starts_of(self._token_bytes[ids]), bounds))
+        ends = len(self._ids) + np.searchsorted(starts_of(self._token_bytes[ids]), bounds[1:])
         self._pieces = pa.concat_arrays([self._pieces, new])
-        self._ids, self._lengths = np.append(self._ids, ids), np.append(self._lengths, lengths)
+        self._ids = np.append(self._ids, ids)
+        self._bounds = np.append(self._bounds, ends.astype(np.int32))
         return entries
 
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        parts, lengths = [np.zeros(0, np.uint32)], []
+        parts, lengths = [np.zeros(0, self.id_type)], []
         for start in range(0, len(texts), _TEXTS_PER_CALL):
             batch = texts[start : start + _TEXTS_PER_CALL].to_pylist()
             encoded = self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
             ids = [encoding.ids for encoding in encoded]
-            parts.append(np.fromiter(chain.from_iterable(ids), np.uint32))
+            parts.append(np.fromiter(chain.from_iterable(ids), self.id_type))
             lengths += map(len, ids)
         return np.concatenate(parts), np.array(lengths, np.int64)
 

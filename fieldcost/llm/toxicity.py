@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldcost.llm.corpus import id_and_text, join_side
+from fieldcost.llm.corpus import id_and_text, join_side, limit_arrow_batches
 from fieldcost.llm.expressions import text_or_empty
 from fieldcost.llm.subwords import SubwordClassifier, fit
 from fieldcost.scale.staging import stage
@@ -57,6 +57,7 @@ def drop_toxic(docs: DataFrame, model: SubwordClassifier, threshold: float = 0.5
 
 
 def _score(docs: DataFrame, model: SubwordClassifier) -> Column:
+    limit_arrow_batches(docs.sparkSession)
     # The model's size is fixed by its buckets and dimensions.
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 
