@@ -2,8 +2,8 @@
 
 1. Each document is given the hubs where it must meet any similar one (see `SetProfiles`). Most
    documents have none. Those with equal sets go on as one.
-2. At a hub, sets are seated in bands by size. One that could match a set of the band below sits
-   there too, as a guest. Guests are not compared with each other.
+2. At a hub, sets are seated in bands by size. Where a set could only be the larger of a pair, as
+   in the band below its own, it is a guest. Guests are not compared with each other.
 3. A crowded band is cut into blocks, and each pair of blocks is a tile, which one task compares.
 4. Tiles are first compared by bitmaps alone, whose bit counts bound each overlap from above. Only
    sets that survive have their texts fetched, and their sorted shingles intersected.
@@ -29,6 +29,7 @@ from fieldcost.scale.staging import stage
 
 _BAND = ["hub", "band"]
 _SEAT = [*_BAND, "set_key", "guest"]
+_RESULT = ["doc_id", "n_shingles", "component_id"]
 _SHINGLES_PER_BLOCK = 1 << 18
 # With this many bits more than the corpus size has, about one shingle in a thousand clashes.
 _SPARE_KEY_BITS = 8
@@ -50,8 +51,11 @@ def jaccard_join(
     only the groups matter, `near_duplicate_groups` avoids that.
     """
     join = _Join(docs, threshold, width, sets_per_block)
-    links = join.links(join.seats, count_links=True)
-    return join.documents(links).select("doc_id", "n_shingles", "component_id", "n_links")
+    links = join.links(join.seats(), count_links=True)
+    partners = links.groupBy(F.col("a").alias("set_key")).agg(F.sum("n_links").alias("others"))
+    n_links = F.col("copies") - 1 + F.coalesce("others", F.lit(0))
+    sets = join.components(links).join(partners, "set_key", "left").withColumn("n_links", n_links)
+    return join.documents(sets).fillna({"n_links": 0}).select(*_RESULT, "n_links")
 
 
 def near_duplicate_groups(
@@ -59,7 +63,7 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """The result of `jaccard_join` without `n_links`, in linear time on a group of near copies."""
     join = _Join(docs, threshold, width, sets_per_block)
-    return join.documents(join.spanning_links()).select("doc_id", "n_shingles", "component_id")
+    return join.documents(join.groups()).select(*_RESULT)
 
 
 def drop_near_duplicates(
@@ -71,7 +75,7 @@ def drop_near_duplicates(
     so all of them stay.
     """
     join = _Join(docs, threshold, width, sets_per_block)
-    linked = join.documents(join.spanning_links()).where(F.col("n_links") > 0)
+    linked = join.documents(join.groups()).dropna(subset="component")
     rows = stage(linked.groupBy("component", "doc_id", "text_hash").count())
     identity = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
     keepers = rows.groupBy("component").agg(F.min(identity).alias("keeper"))
@@ -106,92 +110,107 @@ class _Join:
             )
         )
 
-    @property
     def seats(self) -> DataFrame:
-        """Each set at each of its hubs, in its own band and in those of its smaller partners."""
-        size = F.col("n_shingles")
-        least_partner = F.ceil(size * self._threshold.numerator / self._threshold.denominator)
-        return (
-            self._sets.withColumn("hub", F.explode("hubs"))
-            .withColumn("band", F.explode(F.sequence(_band(least_partner), _band(size))))
-            .select(*_BAND, "set_key", (F.col("band") < _band(size)).alias("guest"))
+        """Each set at each of its hubs, in its own band and in those of its smaller partners.
+
+        A set with too few shingles left to match even its band's smallest host is not seated.
+        """
+        size, above, below = F.col("n_shingles"), *self._threshold.as_integer_ratio()
+
+        def could_match(partner: Column) -> Column:
+            return F.col("rest") * (above + below) >= (size + partner) * above
+
+        bands = F.sequence(_band(F.ceil(size * above / below)), _band(size))
+        seats = (
+            self._sets.select("set_key", size, F.inline("hubs"))
+            .withColumn("band", F.explode(bands))
+            .withColumn("guest", (F.col("band") < _band(size)) | ~could_match(size))
         )
+        smallest = F.min(F.struct(size, "set_key")).alias("smallest")
+        hosts = seats.where("NOT guest").groupBy(*_BAND).agg(smallest, F.count("*").alias("hosts"))
+        seated = look_up(seats, hosts, _BAND, "inner", could_match(F.col("smallest.n_shingles")))
+        is_smallest = F.col("set_key") == F.col("smallest.set_key")
+        return stage(seated.select(*_SEAT, "hosts", is_smallest.alias("is_smallest")))
 
-    def in_blocks(self, seats: DataFrame) -> DataFrame:
-        """Deal each band's sets into blocks, the guests' last. Bands without a pair go."""
-        seats = seats.select(*_SEAT)
+    @property
+    def _block_capacity(self) -> Column:
         roomy = F.lit(_SHINGLES_PER_BLOCK) / F.pow(F.lit(2), "band")
-        capacity = F.least(F.greatest(roomy, F.lit(1)), F.lit(self._sets_per_block))
-        homes, guests = F.count_if(~F.col("guest")), F.count_if("guest")
+        return F.least(F.greatest(roomy, F.lit(1)), F.lit(self._sets_per_block))
+
+    def _in_blocks(self, seats: DataFrame) -> DataFrame:
+        """Deal each band's sets into blocks, the guests' last. Bands without a pair go."""
+        seats, capacity = seats.select(*_SEAT), self._block_capacity
+        hosts, guests = F.count_if(~F.col("guest")), F.count_if("guest")
         bands = seats.groupBy(*_BAND).agg(
-            F.ceil(homes / capacity).alias("home_blocks"),
+            F.ceil(hosts / capacity).alias("host_blocks"),
             F.ceil(guests / capacity).alias("guest_blocks"),
-            ((homes > 0) & (homes + guests > 1)).alias("has_pair"),
+            ((hosts > 0) & (hosts + guests > 1)).alias("has_pair"),
         )
         draw = F.xxhash64("set_key")
-        block = F.when(F.col("guest"), F.col("home_blocks") + F.pmod(draw, "guest_blocks"))
+        block = F.when(F.col("guest"), F.col("host_blocks") + F.pmod(draw, "guest_blocks"))
         return look_up(seats, bands.where("has_pair").drop("has_pair"), _BAND, "inner").withColumn(
-            "block", block.otherwise(F.pmod(draw, "home_blocks"))
+            "block", block.otherwise(F.pmod(draw, "host_blocks"))
         )
 
     def links(self, seats: DataFrame, count_links: bool) -> DataFrame:
         """Screen the seated sets by their bitmaps, and verify the survivors on their texts."""
         signatures = self._sets.select("set_key", "n_shingles", "bitmap")
         screen = partial(jaccard_tiles.screen, self._threshold)
-        screened = self.in_blocks(seats).join(signatures, "set_key")
+        screened = self._in_blocks(seats).join(signatures, "set_key")
         survivors = stage(_per_tile(screened, screen, jaccard_tiles.SEATS).distinct())
 
-        seat = F.struct(*_BAND, "guest", "block", "home_blocks", "guest_blocks")
+        seat = F.struct(*_BAND, "guest", "block", "host_blocks", "guest_blocks")
         finalists = join_side(
-            self.in_blocks(survivors)
+            self._in_blocks(survivors)
             .groupBy("set_key")
-            .agg(F.collect_list(seat).alias("seats"), F.collect_set("hub").alias("hubs"))
+            .agg(F.collect_list(seat).alias("seats"))
             .join(self._sets.select(*signatures.columns, "copies", "sample.*"), "set_key")
         )
         texts = self._docs.withColumn("text_hash", F.xxhash64("text"))
         seated = (
             look_up(texts, finalists, ["doc_id", "text_hash"], "inner")
             .dropDuplicates(["set_key"])
-            .select(*signatures.columns, "copies", "hubs", "text", F.inline("seats"))
+            .select(*signatures.columns, "copies", "seats", "text", F.inline("seats"))
         )
         verify = partial(jaccard_tiles.verify, self._threshold, self._width, count_links)
         return stage(_per_tile(seated, verify, jaccard_tiles.LINKS))
 
-    def spanning_links(self) -> DataFrame:
-        """Enough of the links to give the same components as all of them.
+    def components(self, links: DataFrame) -> DataFrame:
+        """Each set's `least_id` and `copies`, and the `component` that the links put it in."""
+        found = connected_components(links.select("a", "b")).withColumnRenamed("node", "set_key")
+        labelled = look_up(self._sets.select("set_key", "least_id", "copies"), found, ["set_key"])
+        return stage(labelled.withColumn("component", F.coalesce("component", "set_key")))
+
+    def groups(self) -> DataFrame:
+        """The `components` of all the links, without finding every one of those.
 
-        A crowded band is first compared with just one block of its sets. Those that this joins
-        into the band's largest component need not be compared with each other, so only the rest
-        are then compared with all.
+        A crowded band is first compared with just one block of its hosts, the smallest among them.
+        Sets that this joins into the band's largest component need not be compared with each
+        other, so only the rest are then compared with all.
         """
-        seats = stage(self.in_blocks(self.seats))
-        links = self.links(seats.withColumn("guest", F.col("block") > 0), count_links=False)
-        crowded = seats.where(F.col("home_blocks") > 1)
+        seats, blocks = self.seats(), F.ceil(F.col("hosts") / self._block_capacity)
+        waits = (F.pmod(F.hash("set_key"), blocks) > 0) & ~F.col("is_smallest")
+        links = self.links(seats.withColumn("guest", F.col("guest") | waits), count_links=False)
+        found, crowded = self.components(links), seats.where(blocks > 1)
         if crowded.isEmpty():
-            return links
-        labelled = stage(_with_component(crowded, links))
+            return found
+        labelled = crowded.join(found, "set_key")
         sizes = labelled.groupBy(*_BAND, "component").count()
         largest = sizes.groupBy(*_BAND).agg(F.max(F.struct("count", "component")).alias("largest"))
         settled = F.col("component") == F.col("largest.component")
         rest = stage(look_up(labelled, largest, _BAND).withColumn("guest", settled).select(*_SEAT))
-        return links.unionByName(self.links(rest, count_links=False))
-
-    def documents(self, links: DataFrame) -> DataFrame:
-        """Every document's profile, with the component and the links of its set."""
-        partners = links.groupBy(F.col("a").alias("set_key")).agg(F.sum("n_links").alias("others"))
-        n_links = F.col("copies") - 1 + F.coalesce("others", F.lit(0))
-        sets = stage(
-            _with_component(self._sets, links)
-            .join(partners, "set_key", "left")
-            .select("set_key", "least_id", "component", n_links.alias("n_links"))
-        )
+        if rest.where("NOT guest").isEmpty():
+            return found
+        more = self.links(rest, count_links=False).select("a", "b")
+        return self.components(more.union(found.select("set_key", "component")))
+
+    def documents(self, sets: DataFrame) -> DataFrame:
+        """Every document's profile and `component_id`, with the columns of its set, if any."""
         names = sets.groupBy("component").agg(F.min("least_id").alias("component_id"))
         has_set = F.col("set_key").isNotNull()
         named = look_up(sets, names, ["component"])
         met = look_up(self._profiles.where(has_set), named, ["set_key"])
-        alone = self._profiles.where(~has_set).withColumns(
-            {"component_id": F.col("doc_id"), "n_links": F.lit(0)}
-        )
+        alone = self._profiles.where(~has_set).withColumn("component_id", F.col("doc_id"))
         return met.unionByName(alone, allowMissingColumns=True)
 
 
@@ -202,25 +221,19 @@ def _band(size: Column) -> Column:
 
 def _per_tile(seated: DataFrame, compare: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     """Send each set to the tiles of its block, and apply `compare` to every tile."""
-    partners = F.col("home_blocks") + F.when(F.col("guest"), 0).otherwise(F.col("guest_blocks"))
+    partners = F.col("host_blocks") + F.when(F.col("guest"), 0).otherwise(F.col("guest_blocks"))
     tile = [*_BAND, "low_block", "high_block"]
     return (
         seated.withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
         .withColumn("low_block", F.least("block", "other"))
         .withColumn("high_block", F.greatest("block", "other"))
-        .drop("other", "home_blocks", "guest_blocks")
+        .drop("other", "host_blocks", "guest_blocks")
         .repartition(task_count(seated.sparkSession), *tile)
         .groupBy(*tile)
         .applyInArrow(lambda sets: compare(sets), schema)
     )
 
 
-def _with_component(sets: DataFrame, links: DataFrame) -> DataFrame:
-    components = connected_components(links.select("a", "b")).withColumnRenamed("node", "set_key")
-    labelled = look_up(sets, components, ["set_key"])
-    return labelled.withColumn("component", F.coalesce("component", "set_key"))
-
-
 def _one_row_each(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     identity = ["doc_id", "text_hash"]
     rows = docs.select("doc_id", F.xxhash64(text_or_empty()), F.struct("*")).toDF(*identity, "row")

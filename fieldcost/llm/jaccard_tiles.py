@@ -27,7 +27,7 @@ def verify(threshold: Fraction, width: int, count_links: bool, tile: pa.Table) -
     """
     possible = _possible_pairs(tile, threshold)
     if count_links:
-        possible &= ~_met_at_earlier_hub(tile)
+        possible &= ~_met_before(tile)
     sets = shingle_sets(tile["text"], width)
     starts, sizes, copies = starts_of(sets.sizes), sets.sizes, tile["copies"].to_numpy()
     group, links = np.arange(len(tile)), np.zeros(len(tile), np.int64)
@@ -73,12 +73,15 @@ def _suffices(overlap: np.ndarray, both_sizes: np.ndarray, threshold: Fraction)
     return overlap * threshold.denominator >= (both_sizes - overlap) * threshold.numerator
 
 
-def _met_at_earlier_hub(tile: pa.Table) -> np.ndarray:
-    lists = tile["hubs"].combine_chunks()
-    hubs, holder = lists.flatten().to_numpy(), owners(lists.value_lengths().to_numpy())
-    earlier, visitors = np.unique(hubs[hubs < tile["hub"][0].as_py()], return_counts=True)
+def _met_before(tile: pa.Table) -> np.ndarray:
+    """The pairs that sit together in this band of an earlier hub too, and not both as guests."""
+    lists = tile["seats"].combine_chunks()
+    hub, band, guest = (np.array(lists.flatten().field(x)) for x in ("hub", "band", "guest"))
+    holder = owners(lists.value_lengths().to_numpy())
+    is_earlier = (hub < tile["hub"][0].as_py()) & (band == tile["band"][0].as_py())
+    hubs, visitors = np.unique(hub[is_earlier], return_counts=True)
     met = np.zeros((len(tile), len(tile)), bool)
-    for hub in earlier[visitors > 1]:
-        there = holder[hubs == hub]
-        met[np.ix_(there, there)] = True
-    return met
+    for shared in hubs[visitors > 1]:
+        there = is_earlier & (hub == shared)
+        met[np.ix_(holder[there & ~guest], holder[there])] = True
+    return met | met.T

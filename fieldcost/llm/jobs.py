@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fieldcost.llm.corpus import read_documents, read_table
 from fieldcost.llm.decontamination import find_contamination
-from fieldcost.llm.jaccard import jaccard_join
+from fieldcost.llm.jaccard import near_duplicate_groups
 from fieldcost.llm.language_model import score_documents
 from fieldcost.llm.license_notices import FAMILY_NAMES
 from fieldcost.llm.licenses import scan_licenses
@@ -25,8 +25,8 @@ VOCABULARY = "byte_bpe_50k.json"
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of near duplicates, and how many documents it is linked with."""
-    return jaccard_join(read_table(spark, data_dir, "documents"))
+    """Each document's group of copies and near copies, named by its least id."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"))
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,7 +61,8 @@ class SetProfiles(Tally):
     the first n - ceil(t n) + 1 shingles of each (Bayardo, Ma and Srikant, "Scaling up all pairs
     similarity search", 2007). A shingle's hub is the first document that holds it, so they share a
     hub too. Shingles of like rarity are ordered by hub, which brings a group of near copies to a
-    handful of hubs. A document whose first shingles are all its own needs none.
+    handful of hubs. A document whose first shingles are all its own needs none. With each hub goes
+    `rest`, the number of shingles from there on: the most that sets which first meet there share.
 
     Shingles are counted by the top `key_bits` of their hashes. A clash there only makes a shingle
     seem commoner than it is, which costs a comparison and never a link.
@@ -74,7 +75,7 @@ class SetProfiles(Tally):
     reducers = (np.add, np.minimum)
     result_schema = (
         "doc_id long, text_hash long, n_shingles long, set_key binary, bitmap binary,"
-        " hubs array<long>"
+        " hubs array<struct<hub: long, rest: long>>"
     )
 
     def ask(self, chunk: int, docs: pa.Table) -> Question:
@@ -111,7 +112,9 @@ class SetProfiles(Tally):
         eligible = np.flatnonzero((holders > 1) & (needed[doc] > 0))
         doc, hub, (_, magnitude) = doc[eligible], hub[eligible], np.frexp(holders[eligible])
         prefix = np.lexsort((hub, magnitude, doc))[ranges(starts_of(shared * (needed > 0)), needed)]
-        prefix = prefix[np.lexsort((hub[prefix], doc[prefix]))]
-        prefix = prefix[run_starts(doc[prefix], hub[prefix])]
-        bounds = np.searchsorted(doc[prefix], np.arange(len(sizes) + 1))
-        return pa.ListArray.from_arrays(bounds.astype(np.int32), hub[prefix])
+        doc, hub, rest = doc[prefix], hub[prefix], -ranges(-shared, needed)
+        by_hub = np.lexsort((hub, doc))
+        firsts = by_hub[run_starts(doc[by_hub], hub[by_hub])]
+        bounds = np.searchsorted(doc[firsts], np.arange(len(sizes) + 1)).astype(np.int32)
+        found = pa.StructArray.from_arrays([hub[firsts], rest[firsts]], ["hub", "rest"])
+        return pa.ListArray.from_arrays(bounds, found)

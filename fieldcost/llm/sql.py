@@ -26,8 +26,7 @@ reached(doc_id, other) AS (
     SELECT doc_id, doc_id FROM documents
     UNION SELECT doc_id, b FROM reached JOIN links ON a = other
 )
-SELECT doc_id, coalesce(n, 0) AS n_shingles, min(other) AS component_id,
-    (SELECT count(*) FROM links WHERE a = reached.doc_id) AS n_links
+SELECT doc_id, coalesce(n, 0) AS n_shingles, min(other) AS component_id
 FROM reached LEFT JOIN sizes USING (doc_id) GROUP BY doc_id, n
 """
 
