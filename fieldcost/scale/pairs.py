@@ -55,6 +55,6 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
             .repartition(tasks, *tile)
         )
 
-    # A broadcast would leave the shuffle of one side pointless, and its size is not known.
+    # Spark would estimate a side's size without its copies, and might broadcast it.
     tiled = dealt(left, "_left", "_right").hint("merge").join(dealt(right, "_right", "_left"), tile)
     return tiled.drop("_left", "_right")

@@ -212,9 +212,9 @@ class KeyedTable:
     ) -> None:
         """Add or replace rows, and delete any other stored rows that match `scope`.
 
-        If all of the scope lies in some `months`, only those are read.
-        Within a scope, rows that are already stored as they are do not get written again. Months
-        without a real change then gain no load, and need no compaction.
+        If all of the scope lies in some `months`, only those are read. Within a scope, rows that
+        are already stored as they are do not get written again. Months without a real change then
+        gain no load, and need no compaction.
         """
         version = self._table.stored.version()
 

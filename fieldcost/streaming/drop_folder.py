@@ -3,6 +3,7 @@
 from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fieldcost.scale.staging import scratch_scope, stage
 from fieldcost.sources.files import LISTING, file_entries
@@ -30,14 +31,14 @@ class DropFolderQueue:
             present = file_entries(self._spark, self._folder)
             new = present if self._last_look is None else stage(present.subtract(self._last_look))
             if count := new.count():
-                pages = new.coalesce(1 + (count - 1) // self._files_per_batch)
-                writer = pages.write.mode("append")
-                writer.option("maxRecordsPerFile", self._files_per_batch).parquet(self._queue)
+                # Names that differ only in case share a batch, since their reports are numbered.
+                listings = new.repartition(-(-count // self._files_per_batch), F.lower("file_name"))
+                listings.write.mode("append").parquet(self._queue)
             self._its_scratch.close()
             self._last_look, self._its_scratch = present, scratch.pop_all()
         return count > 0
 
     def stream(self) -> DataFrame:
-        """The queued files, at most `files_per_batch` at a time."""
+        """The queued files, about `files_per_batch` at a time."""
         reader = self._spark.readStream.schema(LISTING).option("maxFilesPerTrigger", 1)
         return reader.parquet(self._queue)
