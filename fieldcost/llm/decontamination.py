@@ -86,15 +86,15 @@ def _occurrences(docs: DataFrame, windows: DataFrame, size: int, gram: int) -> D
     # For each number of words per hash, the hashes in the shortest window that uses it.
     schemes = {min(n, gram): n - min(n, gram) + 1 for n in sorted(lengths, reverse=True)}
 
-    def all_fingerprints(words: Column) -> Column:
-        return F.concat(*[_fingerprints(words, *scheme) for scheme in schemes.items()])
+    def all_fingerprints(hashes: Column) -> Column:
+        return F.concat(*[_fingerprints(hashes, *scheme) for scheme in schemes.items()])
 
     # A fingerprint travels with the words around it, so extending it needs no second reading.
     origin = F.greatest(F.col("print.at") - (max(schemes.values()) - 1), F.lit(0))
     prints = (
         id_and_text(docs)
         .withColumns({"text_hash": F.xxhash64("text"), "words": plain_words(F.col("text"))})
-        .withColumn("prints", let(F.col("words"), all_fingerprints))
+        .withColumn("prints", let(_hashed(F.col("words")), all_fingerprints))
         .select(*_DOCUMENT, "words", F.posexplode_outer("prints").alias("number", "print"))
         .select(
             *_DOCUMENT,
@@ -130,13 +130,14 @@ def _matching(rows: DataFrame, table: DataFrame, key: str, value: str) -> DataFr
 
 def _seeds(windows: DataFrame, schemes: dict[int, int], gram: int) -> DataFrame:
     """The windows' first fingerprints, each with its few places and lengths among them."""
-    words = F.split("window", " ")
-    chosen = F.coalesce(
-        *[
-            F.when(F.least("length", F.lit(gram)) == k, _fingerprints(words, k, spread)[0])
-            for k, spread in schemes.items()
-        ]
-    )
+
+    def first_fingerprint(hashes: Column) -> Column:
+        own = F.least("length", F.lit(gram))
+        return F.coalesce(
+            *[F.when(own == k, _fingerprints(hashes, k, n)[0]) for k, n in schemes.items()]
+        )
+
+    chosen = let(_hashed(F.split("window", " ")), first_fingerprint)
     reach = F.struct(F.col("print.at").alias("offset"), "length")
     return (
         windows.select("length", chosen.alias("print"))
@@ -145,29 +146,33 @@ def _seeds(windows: DataFrame, schemes: dict[int, int], gram: int) -> DataFrame:
     )
 
 
-def _fingerprints(words: Column, gram: int, spread: int) -> Column:
+def _hashed(words: Column) -> Column:
+    return F.transform(words, lambda word: F.xxhash64(word))
+
+
+def _fingerprints(word_hashes: Column, gram: int, spread: int) -> Column:
     """The least `fingerprint` of every `spread` neighbouring hashes, and the word it starts `at`.
 
-    Of equal hashes the leftmost is chosen.
+    Hashes compete by half of their bits, with their place in the other half. So one `least` finds
+    the winner and its place, and of equal hashes the leftmost wins.
     """
 
-    def gram_hashes(word_hashes: Column) -> Column:
-        return F.transform(
-            indices(F.size(word_hashes) - gram + 1),
-            lambda at: F.xxhash64(F.slice(word_hashes, at + 1, gram)),
-        )
+    def hash_at(at: Column) -> Column:
+        return F.xxhash64(*[word_hashes[at + step] for step in range(gram)])
 
-    def winnow(hashes: Column) -> Column:
-        def place_of_least(at: Column) -> Column:
-            neighbours = F.slice(hashes, at + 1, spread)
-            return at + F.array_position(neighbours, F.array_min(neighbours)).cast("int") - 1
+    def winners(entries: Column) -> Column:
+        def least_from(at: Column) -> Column:
+            return F.least(*[entries[at + step] for step in range(spread)])
 
-        places = F.array_distinct(F.transform(indices(F.size(hashes) - spread + 1), place_of_least))
-        return F.transform(
-            places, lambda at: F.struct(hashes[at].alias("fingerprint"), at.alias("at"))
-        )
+        return F.array_distinct(F.transform(indices(F.size(entries) - spread + 1), least_from))
+
+    def fingerprint(winner: Column) -> Column:
+        at = winner.bitwiseAND(2**32 - 1).cast("int")
+        return F.struct(hash_at(at).alias("fingerprint"), at.alias("at"))
 
-    return let(let(F.transform(words, lambda word: F.xxhash64(word)), gram_hashes), winnow)
+    places = indices(F.size(word_hashes) - gram + 1)
+    entries = F.transform(places, lambda at: F.shiftleft(hash_at(at), 32) + at)
+    return F.transform(let(entries, winners) if spread > 1 else entries, fingerprint)
 
 
 def _passage(words: Column, start: Column, length: Column) -> Column:

@@ -6,9 +6,9 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A word that ends at ASCII white space, and one that ends at ASCII punctuation too.
-SPACED_WORD = r"[^\x20\x09-\x0D]+"
-PLAIN_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# A word that ends at any ASCII character but a letter or digit. Java matches characters that are
+# listed one by one much faster than ranges.
+PLAIN_WORD = "[^" + "".join(rf"\x{n:02x}" for n in range(128) if not chr(n).isalnum()) + "]+"
 
 
 def text_or_empty() -> Column:
@@ -31,7 +31,7 @@ def plain_words(text: Column) -> Column:
 
 def word_count(text: Column) -> Column:
     """The number of runs of characters other than ASCII white space."""
-    return F.regexp_count(text, F.lit(SPACED_WORD)).cast("long")
+    return F.regexp_count(text, F.lit(r"\S+")).cast("long")
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
