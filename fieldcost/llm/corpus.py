@@ -58,8 +58,12 @@ def limit_arrow_batches(spark: SparkSession) -> None:
 def join_side(rows: DataFrame) -> DataFrame:
     """Stage a side of a join. It is broadcast if it proves small, and else joined by shuffle."""
     staged = stage(rows)
-    small = source_bytes(staged) <= _BROADCAST_BYTES and staged.count() <= _BROADCAST_ROWS
-    return F.broadcast(staged) if small else staged
+    return F.broadcast(staged) if can_broadcast(staged) else staged
+
+
+def can_broadcast(staged: DataFrame) -> bool:
+    """Whether a stored table is within the fixed limits on rows and bytes."""
+    return source_bytes(staged) <= _BROADCAST_BYTES and staged.count() <= _BROADCAST_ROWS
 
 
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:

@@ -10,12 +10,13 @@ word for word. See Schleimer, Wilkerson and Aiken, "Winnowing" (2003).
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldcost.llm.corpus import id_and_text, join_side, without_documents
+from fieldcost.llm.corpus import can_broadcast, id_and_text, without_documents
 from fieldcost.llm.expressions import indices, item, let, plain_words, text_or_empty
 from fieldcost.scale.joins import look_up
 from fieldcost.scale.staging import stage
 
 _DOCUMENT = ["doc_id", "text_hash"]
+_FILTER_SLOT_BITS = 21
 
 
 def find_contamination(
@@ -123,11 +124,29 @@ def _occurrences(docs: DataFrame, windows: DataFrame, size: int, gram: int) -> D
 
 
 def _matching(rows: DataFrame, table: DataFrame, key: str, value: str) -> DataFrame:
-    """Look up the table's value by key. Rows without one go, except each document's first."""
-    joined = rows.join(join_side(table), key, "left")
+    """Look up the table's value by key. Rows without one go, except each document's first.
+
+    A table too large to broadcast is joined by shuffle, behind a Bloom filter of fixed size.
+    """
+    table = stage(table)
+    if can_broadcast(table):
+        joined = rows.join(F.broadcast(table), key, "left")
+    else:
+        joined = _perhaps_in(rows, table, key).join(table, key, "left")
     return joined.where(F.col(value).isNotNull() | F.col("is_first"))
 
 
+def _perhaps_in(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Each of the table's keys sets two bits of one slot. A row can match only if its two are."""
+    slot = F.shiftrightunsigned(F.xxhash64(key), 64 - _FILTER_SLOT_BITS).alias("slot")
+    first, second = (F.expr(f"shiftleft(1L, int(xxhash64({key}) >> {n} & 63))") for n in (0, 6))
+    bits = first.bitwiseOR(second)
+    bloom = table.groupBy(slot).agg(F.bit_or(bits).alias("bits"))
+    probed = rows.select("*", slot).join(F.broadcast(bloom), "slot", "left")
+    passes = F.col("bits").bitwiseAND(bits) == bits
+    return probed.where(passes | F.col("is_first")).select(*rows.columns)
+
+
 def _seeds(windows: DataFrame, schemes: dict[int, int], gram: int) -> DataFrame:
     """The windows' first fingerprints, each with its few places and lengths among them."""
 
