@@ -83,6 +83,24 @@ def run_totals(values: np.ndarray, lengths: np.ndarray, dtype=np.float64) -> np.
     return totals
 
 
+def grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order that sorts unsigned 64-bit keys, where each value starts in it, and the ranks.
+
+    Sorting numbers is far quicker than sorting indices. So the keys' leading bits are sorted with
+    their indices attached, which leaves a merge sort next to nothing to put right.
+    """
+    index_mask = np.uint64(2 ** len(keys).bit_length() - 1)
+    leading = keys << np.uint64(64 - int(keys.max(initial=1)).bit_length()) & ~index_mask
+    order = (np.sort(leading | np.arange(len(keys), dtype=np.uint64)) & index_mask).view(np.int64)
+    in_order = keys[order]
+    if (in_order[1:] < in_order[:-1]).any():
+        repair = np.argsort(in_order, kind="stable")
+        order, in_order = order[repair], in_order[repair]
+    is_new, ranks = run_starts(in_order), np.empty(len(keys), np.int32)
+    ranks[order] = np.cumsum(is_new, dtype=np.int32) - 1
+    return order, np.flatnonzero(is_new), ranks
+
+
 def run_starts(*columns: np.ndarray) -> np.ndarray:
     """Whether each row differs from the one before it. The first does."""
     differs = np.zeros(len(columns[0]), bool)

@@ -9,7 +9,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 
-from fieldcost.llm.arrays import extend_hash, split_words
+from fieldcost.llm.arrays import extend_hash, grouped, split_words
 
 ROOT = 0
 # No word is a line break, so its code can stand for the end of a text.
@@ -39,14 +39,13 @@ class NGrams:
         for length in range(1, order + 1):
             places = np.flatnonzero(leading >= 0)
             codes = self.code(leading[places], self.tape[places])
-            codes, found = np.unique(codes, return_inverse=True)
-            context, token = np.array(np.divmod(codes, self.end + 1), np.int32)
-            suffix = np.empty(len(codes), np.int32)
-            suffix[found] = ending[places]
-            count = np.bincount(found[is_counted[places]], minlength=len(codes)).astype(np.int32)
+            in_order, starts, found = grouped(codes.view(np.uint64))
+            examples = places[in_order[starts]]
+            context, token, suffix = leading[examples], self.tape[examples], ending[examples]
+            count = np.bincount(found[is_counted[places]], minlength=len(starts)).astype(np.int32)
 
             first = len(self.hash)
-            self.by_length.append(slice(first, first + len(codes)))
+            self.by_length.append(slice(first, first + len(starts)))
             self.hash = np.append(self.hash, extend_hash(self.hash[context], token_hashes[token]))
             self.context = np.append(self.context, context)
             self.token = np.append(self.token, token)
@@ -113,8 +112,11 @@ class Automaton:
         """Move each state over its token, failing as often as needed. Returns the weights."""
         weights, waiting = np.zeros(len(states)), np.arange(len(states))
         while len(waiting):
+            # Arcs are found much faster in their own order.
+            wanted = self._grams.code(states[waiting], tokens[waiting])
+            order, *_ = grouped(wanted.view(np.uint64))
+            waiting, wanted = waiting[order], wanted[order]
             state = states[waiting]
-            wanted = self._grams.code(state, tokens[waiting])
             arc = np.minimum(np.searchsorted(self._codes, wanted), len(self._codes) - 1)
             exists = self._codes[arc] == wanted
             weights[waiting] += np.where(exists, self._weight[arc], self._failure_weight[state])

@@ -17,7 +17,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldcost.llm.arrays import run_starts
+from fieldcost.llm.arrays import grouped
 
 # Blocks number the square of the chunks, so within these bounds a chunk grows with the square
 # root of the corpus, and a block stands for about `_BLOCK_BYTES` of text.
@@ -141,11 +141,7 @@ def _question(tally: Tally, docs: pa.Table) -> tuple[int, Question]:
 
 def _reduce(tally: Tally, keys: np.ndarray, values: np.ndarray):
     """The distinct keys in order, their combined values, and each given key's place among them."""
-    order = np.argsort(keys)
-    is_new = run_starts(keys[order])
-    places = np.empty(len(keys), np.int32)
-    places[order] = np.cumsum(is_new, dtype=np.int32) - 1
-    starts = np.flatnonzero(is_new)
+    order, starts, places = grouped(keys)
     totals = np.empty((len(values), len(starts)), np.int64)
     for reducer, given, total in zip(tally.reducers, values, totals):
         reducer.reduceat(given[order], starts, out=total)
