@@ -46,8 +46,8 @@ class HotGroups:
 def find_hot_groups(rows: DataFrame, by: Sequence[str], unique: ColumnOrName) -> HotGroups | None:
     """The groups that each hold more than one task's fair share of the rows, if there are any.
 
-    By default that is at most five million rows. They are found in a sample, drawn by the
-    column that is `unique` within a group. It decides only how work is split, never a result.
+    By default, a share is at most five million rows. The groups are found in a sample, drawn by
+    the column that is `unique` within a group. It decides only how work is split, never a result.
     """
     if is_small(rows):
         return None
