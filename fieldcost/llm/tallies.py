@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldcost.llm.arrays import grouped
+from fieldcost.llm.memory import returned_memory
 
 # Blocks number the square of the chunks, so within these bounds a chunk grows with the square
 # root of the corpus, and a block stands for about `_BLOCK_BYTES` of text.
@@ -70,14 +71,18 @@ def apply_tally(docs: DataFrame, tally: Tally, corpus_bytes: int) -> DataFrame:
         chunk = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int")
         return by(docs.select(chunk, "doc_id", "text").toDF("chunk", "doc_id", "text"), "chunk")
 
-    questions = chunks().applyInArrow(lambda texts: _ask(tally, count, texts), _BLOCKS)
+    def run(step: Callable[..., pa.Table], *arguments) -> pa.Table:
+        with returned_memory():
+            return step(tally, *arguments)
+
+    questions = chunks().applyInArrow(lambda texts: run(_ask, count, texts), _BLOCKS)
     answers = by(questions, "key_range").applyInArrow(
-        lambda blocks: _answer(tally, blocks), f"{_BLOCKS}, summary array<long>"
+        lambda blocks: run(_answer, blocks), f"{_BLOCKS}, summary array<long>"
     )
     return (
         chunks()
         .cogroup(by(answers, "chunk"))
-        .applyInArrow(lambda texts, blocks: _finish(tally, texts, blocks), tally.result_schema)
+        .applyInArrow(lambda texts, blocks: run(_finish, texts, blocks), tally.result_schema)
     )
 
 

@@ -16,6 +16,7 @@ every executor. A task that is run again writes the same bytes, and renames them
 
 import os
 from collections.abc import Iterator
+from copy import copy
 from functools import partial
 from itertools import chain
 from pathlib import Path
@@ -28,6 +29,7 @@ from pyspark.sql import functions as F
 
 from fieldcost.llm.arrays import run_starts, slices_by_bytes
 from fieldcost.llm.corpus import id_and_text, limit_arrow_batches, text_bytes
+from fieldcost.llm.memory import returned_memory
 from fieldcost.llm.tokenizing import Encoder
 from fieldcost.sources.file_tasks import SharedFolder
 from fieldcost.sources.folders import Folder
@@ -56,9 +58,13 @@ def write_token_files(
     target = Folder(spark, folder)
     if target.holds("manifest"):
         raise FileExistsError(f"{target.path} already holds token files")
-    encoder = Encoder(Path(vocabulary).read_text(encoding="utf-8"))
+    location, encoder = target.path, Encoder(Path(vocabulary).read_text(encoding="utf-8"))
     id_bytes = np.result_type(np.uint16, encoder.id_type, np.min_scalar_type(end_id)).itemsize
-    write = partial(_write_part, target.path, encoder, end_id, id_bytes)
+
+    def write(rows: Batches) -> Batches:
+        # The copy and all that it remembers are gone before memory is given back.
+        with returned_memory():
+            yield from _write_part(location, copy(encoder), end_id, id_bytes, rows)
 
     limit_arrow_batches(spark)
     count = max(-(-text_bytes(docs) // part_bytes), spark.sparkContext.defaultParallelism)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fieldcost.llm.corpus import id_and_text, join_side, limit_arrow_batches
 from fieldcost.llm.expressions import text_or_empty
+from fieldcost.llm.memory import returned_memory
 from fieldcost.llm.subwords import SubwordClassifier, fit
 from fieldcost.scale.staging import stage
 
@@ -63,6 +64,7 @@ def _score(docs: DataFrame, model: SubwordClassifier) -> Column:
 
     @F.arrow_udf("double")
     def toxicity(texts: pa.Array) -> pa.Array:
-        return pa.array(SubwordClassifier(**shared.value).probabilities(texts))
+        with returned_memory():
+            return pa.array(SubwordClassifier(**shared.value).probabilities(texts))
 
     return toxicity(text_or_empty())
