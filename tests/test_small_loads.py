@@ -11,7 +11,7 @@ from fieldcost.plans.ledgers import refresh_warehouse, shift_ledger
 from fieldcost.sources.stored import StoredTable
 from fieldcost.streaming import live_tables
 from tests.builders import frame, visit, worker, write_tables
-from tests.worked import SHORT_DAY, call, sent
+from tests.worked import call, sent
 
 LATER = {"received_at": datetime(2026, 1, 1)}
 
