@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fieldcost.llm.expressions import text_or_empty
 from fieldcost.scale.skew import source_bytes
 from fieldcost.scale.staging import stage
+from fieldcost.session import size_shuffles
 from fieldcost.sources.tables import table_path
 
 _ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -18,8 +19,10 @@ _ROW_BYTES = 16
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One of the Parquet tables in a data folder."""
-    return spark.read.parquet(table_path(data_dir, table))
+    """One of the Parquet tables in a data folder. Shuffles are given enough partitions for it."""
+    rows = spark.read.parquet(table_path(data_dir, table))
+    size_shuffles(spark, source_bytes(rows))
+    return rows
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:

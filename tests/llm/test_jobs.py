@@ -52,3 +52,11 @@ def test_scan_reads_two_columns_and_shuffles_nothing(spark, samples, scan):
     plan = plan_of(scan(read_table(spark, str(samples / "sf0.001"), "documents")))
     assert "Exchange" not in plan
     assert "ReadSchema: struct<doc_id:bigint,text:string>" in plan
+
+
+def test_reading_a_large_table_raises_the_number_of_shuffle_partitions(spark, samples):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.shuffle.partitions")
+    with patch("fieldcost.llm.corpus.source_bytes", return_value=1 << 40):
+        read_table(session, str(samples / "sf0.001"), "documents")
+    assert int(session.conf.get("spark.sql.shuffle.partitions")) > 10_000
