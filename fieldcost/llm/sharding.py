@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fieldcost.llm.corpus import id_and_text
 from fieldcost.llm.expressions import text_or_empty
 from fieldcost.llm.prefix_sums import with_totals_before
-from fieldcost.scale.joins import look_up
+from fieldcost.scale.joins import first_per_key, look_up
 from fieldcost.scale.staging import stage
 
 
@@ -19,7 +19,7 @@ def assign_shards(docs: DataFrame, shards: int, overhead: int = 8) -> DataFrame:
 
     Returns a row for each row of `docs`: `doc_id`, `text_hash`, `size`, `text_crc32`, `shard` and
     `slot`, which counts from 0 within the shard. A null text is empty, and null ids come first.
-    Rows that repeat both id and text stay together. With few documents, shards may be empty.
+    Repeated rows are treated like any equal texts. With few documents, shards may be empty.
     """
     if shards < 1 or overhead < 1:
         raise ValueError("the number of shards and the overhead must be positive")
@@ -37,10 +37,12 @@ def assign_shards(docs: DataFrame, shards: int, overhead: int = 8) -> DataFrame:
         .agg(F.min("doc_id"), F.sum("size"), F.count("*"))
         .toDF("text_hash", "first_id", "bytes", "copies")
         .where((F.col("copies") > 1) & (F.col("bytes") <= (largest or 0)))
-        .select("text_hash", "first_id")
+        .select("text_hash", "first_id", "copies")
     )
     placed = look_up(sized, small_groups, ["text_hash"]).select(
-        *sized.columns, F.coalesce("first_id", "doc_id").alias("place")
+        *sized.columns,
+        F.coalesce("first_id", "doc_id").alias("place"),
+        F.isnull("copies").alias("goes_alone"),
     )
     amounts = {"bytes_before": F.col("size"), "rows_before": F.lit(1)}
     summed = with_totals_before(placed, ["place", "text_hash", "doc_id"], amounts)
@@ -53,12 +55,12 @@ def assign_shards(docs: DataFrame, shards: int, overhead: int = 8) -> DataFrame:
 def write_shards(docs: DataFrame, folder: str, shards: int) -> None:
     """Write a new Parquet table with a subfolder per `shard`, whose files follow the slots' order.
 
-    Each row has its `slot`, and all the columns of `docs` in the struct `document`. Repeated rows
-    share the first of their slots.
+    Each row has its `slot`, and all the columns of `docs` in the struct `document`. Rows that
+    repeat both id and text share the first of their shards and slots.
     """
     identity = ["doc_id", "text_hash"]
-    assigned = assign_shards(docs, shards)
-    places = assigned.groupBy(*identity, "shard").agg(F.min("slot").alias("slot"))
+    assigned = assign_shards(docs, shards).select(*identity, "shard", "slot")
+    places = first_per_key(assigned, identity, ["shard", "slot"])
     rows = docs.select("doc_id", F.xxhash64(text_or_empty()), F.struct("*"))
     placed = look_up(rows.toDF(*identity, "document"), places, identity).drop(*identity)
     ordered = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
@@ -66,7 +68,9 @@ def write_shards(docs: DataFrame, folder: str, shards: int) -> None:
 
 
 def _shard_of_midpoint(total: int, shards: int) -> Column:
-    together = Window.partitionBy("place", "text_hash")
+    """The shard that holds the middle of a row, or of its small group of equal texts."""
+    own_number = F.when(F.col("goes_alone"), F.col("rows_before"))
+    together = Window.partitionBy("text_hash", own_number)
     twice_midpoint = 2 * F.min("bytes_before").over(together) + F.sum("size").over(together)
     scaled = twice_midpoint.cast("decimal(20, 0)") * shards
     return F.call_function("div", scaled, F.lit(2 * total)).cast("int")

@@ -59,6 +59,19 @@ def test_shards_are_balanced_though_a_third_of_the_texts_are_equal(unmerged_spar
         assert len({row.shard for row in group}) == 1 or sum(row.size for row in group) > largest
 
 
+def test_a_row_that_makes_up_half_the_table_is_spread_over_shards(unmerged_spark):
+    rows = [(None, "again")] * 40 + [(n, f"no {n:02d}") for n in range(40)]
+    found = assign_shards(documents(unmerged_spark, rows), 8).select("shard", "slot")
+    assert sorted(found.collect()) == [(shard, slot) for shard in range(8) for slot in range(10)]
+
+
+def test_repeated_rows_are_each_written_once(spark, tmp_path):
+    rows = [(1, "again", source) for source in "abcdef"] + [(2, "other", "g")]
+    write_shards(documents(spark, rows), str(tmp_path / "out"), 3)
+    stored = pq.read_table(tmp_path / "out")["document"].to_pylist()
+    assert sorted(x["source"] for x in stored) == list("abcdefg")
+
+
 def test_written_shards_keep_every_column_in_slot_order(spark, tmp_path):
     rows = [(n, f"text {n:02d}") for n in range(30)]
     write_shards(documents(spark, rows[::-1]), str(tmp_path / "out"), 3)
