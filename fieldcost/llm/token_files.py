@@ -37,6 +37,8 @@ from fieldcost.sources.folders import Folder
 Batches = Iterator[pa.RecordBatch]
 
 _ENCODED_BYTES_AT_ONCE = 4 << 20
+# Parts are cut at sampled keys, which must stay small however long the texts are.
+_CUT_KEY_CHARACTERS = 32
 _READ_IDS_AT_ONCE = 1 << 20
 
 
@@ -51,8 +53,8 @@ def write_token_files(
     """Encode each whole text with the `tokenizers` file `vocabulary`, add `end_id`, and write all.
 
     A part holds about `part_bytes` of text. A null or empty text is the end id alone. Every row is
-    written, so rows that share an id follow each other, in the order of their texts. A folder that
-    already has a manifest is refused.
+    written. Rows that share an id, or lack one, follow each other in the order of their texts, over
+    as many parts as they need. A folder that already has a manifest is refused.
     """
     spark = docs.sparkSession
     target = Folder(spark, folder)
@@ -68,7 +70,8 @@ def write_token_files(
 
     limit_arrow_batches(spark)
     count = max(-(-text_bytes(docs) // part_bytes), spark.sparkContext.defaultParallelism)
-    ordered = id_and_text(docs).repartitionByRange(count, "doc_id")
+    opening = F.left("text", F.lit(_CUT_KEY_CHARACTERS))
+    ordered = id_and_text(docs).repartitionByRange(count, "doc_id", opening)
     parts = ordered.sortWithinPartitions("doc_id", "text").mapInArrow(
         write, "part long, id_bytes long, n_documents long, n_tokens long"
     )

@@ -66,6 +66,18 @@ def test_files_hold_every_row_in_id_order(spark, tmp_path):
     assert len(list(tmp_path.glob("*.tokens"))) > 1
 
 
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_rows_that_share_an_id_fill_many_parts_in_text_order(spark, tmp_path, doc_id):
+    texts = [prose(n, 30) for n in range(200)]
+    docs = documents(spark, [(doc_id, text) for text in texts])
+    write_token_files(docs, str(tmp_path), VOCABULARY, part_bytes=4000)
+    stored = read_token_files(spark, str(tmp_path)).collect()
+    ids = [np.frombuffer(row.ids, "<u4").tolist() for row in sorted(stored, key=lambda x: x.start)]
+    assert ids == [[*plain_ids(text), 0] for text in sorted(texts)]
+    assert {row.doc_id for row in stored} == {doc_id}
+    assert len(list(tmp_path.glob("*.tokens"))) > 4
+
+
 def test_ids_are_widened_where_needed_and_a_finished_folder_is_refused(spark, tmp_path):
     docs = documents(spark, [(1, "a")])
     write_token_files(docs, str(tmp_path), VOCABULARY, end_id=70_000)
