@@ -19,9 +19,13 @@ from fieldcost.llm.corpus import task_count
 from fieldcost.scale.staging import stage
 
 _PIVOT_SAMPLE = 1024
-_QUERIES_AT_ONCE = 32
-# Bounds are floats, and are loosened by this share of the squared lengths involved.
-_ROUNDING = 1e-9
+_QUERIES_AT_ONCE = 16
+_TILES_PER_TASK = 32
+_MOST_TASKS = 1 << 20
+# Distances have single precision, so bounds are loosened by this share of their squares.
+_ROUNDING = 2e-6
+# The quickest types first, each with the size below which it multiplies and adds integers exactly.
+_EXACT_BELOW = {np.float32: 2**23, np.float64: 2**52, np.int64: 2**62}
 _LONGS = np.iinfo(np.int64)
 
 
@@ -50,7 +54,7 @@ def top_inner_products(
     points = _quantised(vectors, is_query, scale)
     sample = points.orderBy(F.xxhash64("vec_id")).limit(_PIVOT_SAMPLE).select("point").toArrow()
     measure = partial(_with_distances, _farthest_first(_matrix(sample["point"]), pivots))
-    table = stage(points.mapInArrow(measure, f"{points.schema.toDDL()}, distances array<double>"))
+    table = stage(points.mapInArrow(measure, f"{points.schema.toDDL()}, distances array<float>"))
 
     n_rows, n_queries = table.agg(F.count("*"), F.count_if("is_query")).first()
     query_blocks = max(-(-n_queries // queries_per_block), 1)
@@ -79,7 +83,7 @@ def search(
     while scored < len(order) and bounds[order[scored]] >= floor:
         batch = order[scored : 4 * (scored + k)]
         batch = batch[bounds[batch] >= floor]
-        scores = np.clip(points[batch] @ query, _LONGS.min, _LONGS.max).astype(np.int64)
+        scores = np.clip(points.take(batch, 0) @ query, _LONGS.min, _LONGS.max).astype(np.int64)
         good = scores >= floor
         contenders = np.append(best_ids, ids[batch[good]]), np.append(best, scores[good])
         best_ids, best = _best(*contenders, k)
@@ -89,11 +93,13 @@ def search(
 
 def score_bounds(queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
     """Upper bounds of all scores, from rows of the pivot table. The first pivot is the origin."""
-    gap = np.zeros((len(queries), len(candidates)))
-    for of_queries, of_candidates in zip(queries.T, np.ascontiguousarray(candidates.T)):
-        np.maximum(gap, np.abs(of_queries[:, None] - of_candidates), out=gap)
-    own, theirs = (x[:, 0] ** 2 + _ROUNDING * x.max(axis=1) ** 2 for x in (queries, candidates))
-    return np.maximum((own[:, None] + theirs - gap**2) / 2, _LONGS.min)
+    widest, gap = np.zeros((2, len(queries), len(candidates)), candidates.dtype)
+    for of_queries, of_candidates in zip(queries.T, candidates.T):
+        np.subtract(of_queries[:, None], of_candidates, out=gap)
+        np.maximum(widest, np.abs(gap, out=gap), out=widest)
+    squared = partial(np.square, dtype=float)
+    own, theirs = (squared(x[:, 0]) + _ROUNDING * squared(x.max(1)) for x in (queries, candidates))
+    return np.maximum((own[:, None] + theirs - squared(widest)) / 2, _LONGS.min)
 
 
 def _quantised(vectors: DataFrame, is_query: Column, scale: int) -> DataFrame:
@@ -121,16 +127,18 @@ def _with_distances(pivots: np.ndarray, rows: Iterator[pa.RecordBatch]) -> Itera
         points, padded = _same_width(_matrix(batch["point"]).astype(float), pivots)
         distances = np.column_stack([np.linalg.norm(points - pivot, axis=1) for pivot in padded])
         bounds = np.arange(len(batch) + 1, dtype=np.int32) * len(pivots)
-        yield batch.append_column("distances", pa.ListArray.from_arrays(bounds, distances.ravel()))
+        listed = pa.ListArray.from_arrays(bounds, distances.astype(np.float32).ravel())
+        yield batch.append_column("distances", listed)
 
 
 def _in_tiles(rows: DataFrame, blocks: dict[str, int], own: str, other: str):
     """Deal the rows into blocks by id, and group a copy with each block of the other side."""
+    tasks = min(blocks[own] * blocks[other] // _TILES_PER_TASK, _MOST_TASKS)
     return (
         rows.select(*[F.col(name).alias(name) for name in ("vec_id", "point", "distances")])
         .withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(blocks[own])).cast("int"))
         .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1))))
-        .repartition(task_count(rows.sparkSession), *blocks)
+        .repartition(max(tasks, task_count(rows.sparkSession)), *blocks)
         .groupBy(*blocks)
     )
 
@@ -149,10 +157,10 @@ def _search_tile(k: int, queries: pa.Table, candidates: pa.Table) -> pa.Table:
 
 def _search_each(queries: pa.Table, candidates: pa.Table, k: int):
     query_ids, ids = queries["vec_id"].to_numpy(), candidates["vec_id"].to_numpy()
-    query_table, table = _matrix(queries["distances"]), _matrix(candidates["distances"])
-    # Floats multiply fastest, and are exact while no score can reach 2**53.
-    reach = query_table[:, 0].max() * table[:, 0].max()
-    exact_type = float if reach < 2**52 else np.int64 if reach < 2**62 else object
+    query_table, table = (np.asfortranarray(_matrix(x["distances"])) for x in (queries, candidates))
+    # No partial sum of a score exceeds the product of the two lengths.
+    reach = float(query_table[:, 0].max()) * float(table[:, 0].max())
+    exact_type = next((kind for kind, limit in _EXACT_BELOW.items() if reach < limit), object)
     both = _same_width(_matrix(queries["point"]), _matrix(candidates["point"]))
     query_points, points = (matrix.astype(exact_type) for matrix in both)
     for first in range(0, len(queries), _QUERIES_AT_ONCE):

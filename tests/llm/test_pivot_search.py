@@ -44,10 +44,11 @@ def all_pairs(rows, k: int) -> list[tuple]:
         ROWS,
         ROWS[:4],
         [],
+        [(n, [1 + n % 7 / 1024, 1 - n % 11 / 1024]) for n in range(200)],
         [(n, [2.0**20 + n / 1024, 1.0]) for n in range(30)],
         [(0, [1e12]), (1, [-1e12]), (2, [1e12]), (10, [0.5])],
     ],
-    ids=["ties and odd rows", "fewer than k", "empty", "beyond floats", "beyond longs"],
+    ids=["ties and odd rows", "fewer than k", "empty", "close", "beyond floats", "beyond longs"],
 )
 def test_search_is_exact(spark, rows):
     vectors = spark.createDataFrame([(*row, 0, 0, 0) for row in rows], SCHEMA)
@@ -68,3 +69,11 @@ def test_most_clustered_points_are_never_scored():
     ids, _, scored = search(points[7], points, np.arange(2000), bounds, 10)
     assert ids.tolist() == np.argsort(-points @ points[7])[:10].tolist()
     assert scored <= 200
+
+
+@pytest.mark.parametrize("length", [1e3, 1e5, 1e7])
+def test_rounded_distances_still_bound_points_in_line_with_a_pivot(length):
+    points = np.floor(np.random.default_rng(2).uniform(-length, length, (500, 1))) * [1, 2, 3]
+    pivots = np.vstack([np.zeros(3), points[:8]])
+    table = np.linalg.norm(points[:, None] - pivots, axis=2).astype(np.float32)
+    assert (score_bounds(table, table) >= points @ points.T).all()
