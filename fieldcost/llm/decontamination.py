@@ -32,8 +32,6 @@ def find_contamination(
     texts have no words. Rows with the same id and text, a null id too, are reported once. Items
     that share an id count as one; an item without an id is searched for, but not listed.
     """
-    if not 1 <= gram <= window:
-        raise ValueError("a hash must cover at least one word and at most a window")
     windows = stage(_windows(benchmark, window))
     found = stage(_occurrences(docs, windows, window, gram))
     hits = found.where(F.col("window").isNotNull())
@@ -61,8 +59,8 @@ def find_contamination(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """The rows of `docs`, with all their columns, in which `find_contamination` finds nothing."""
-    found = find_contamination(docs, benchmark, window, gram=(window + 1) // 2)
-    return without_documents(docs, found.where(F.col("n_hit") > 0))
+    found = _occurrences(docs, stage(_windows(benchmark, window)), window, (window + 1) // 2)
+    return without_documents(docs, found.dropna(subset="window").select(*_DOCUMENT).distinct())
 
 
 def _windows(benchmark: DataFrame, size: int) -> DataFrame:
@@ -83,6 +81,8 @@ def _occurrences(docs: DataFrame, windows: DataFrame, size: int, gram: int) -> D
 
     With a benchmark small enough to broadcast, this is one pass over the texts without a shuffle.
     """
+    if not 1 <= gram <= size:
+        raise ValueError("a hash must cover at least one word and at most a window")
     lengths = [row.length for row in windows.select("length").distinct().collect()] or [size]
     # For each number of words per hash, the hashes in the shortest window that uses it.
     schemes = {min(n, gram): n - min(n, gram) + 1 for n in sorted(lengths, reverse=True)}
