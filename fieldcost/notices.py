@@ -12,6 +12,7 @@ logger = logging.getLogger("fieldcost")
 
 def warn_about(rows: DataFrame, subject: str) -> None:
     """Log warnings that between them name every one of the rows, fetched a partition at a time."""
-    listed = (": ".join(map(str, row)) for row in rows.toLocalIterator())
+    # Each partition is fetched by a job of its own, and most would be empty.
+    listed = (": ".join(map(str, row)) for row in rows.hint("rebalance").toLocalIterator())
     while some := list(islice(listed, _ROWS_PER_MESSAGE)):
         logger.warning("%s: %s", subject, "; ".join(some))
