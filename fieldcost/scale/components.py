@@ -15,6 +15,9 @@ from fieldcost.scale.staging import stage
 # Tasks carry `_offer_hubs` with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# The size of Spark's Arrow batches, by default.
+_LINKS_PER_BATCH = 10_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Label the nodes of the undirected links (`a`, `b`) as (`node`, `component`).
@@ -24,14 +27,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     In each pass, every node merges into the node with the least hash that it can reach within
     one batch of links, which includes all its neighbours. Fresh hashes shrink any graph by a
     steady factor per pass, even a long chain, so passes are few and each is cheaper than the
-    last. Finished components drop out. See Bögeholz, Brand and Todor, "In-database connected
-    component analysis" (2020).
+    last. Finished components drop out, and fewer tasks share what remains, so that batches stay
+    full. See Bögeholz, Brand and Todor, "In-database connected component analysis" (2020).
     """
     links = stage(_distinct_links(links))
     merges: list[DataFrame] = []
-    while not merges or not links.isEmpty():
+    while True:
         merges.append(_merge_targets(links, seed=len(merges)))
         links = stage(_distinct_links(_relabel(_relabel(links, "a", merges[-1]), "b", merges[-1])))
+        if not (remaining := links.count()):
+            break
+        links = links.coalesce(-(-remaining // _LINKS_PER_BATCH))
 
     components = merges.pop()
     for earlier in reversed(merges):
