@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 PLAIN_WORD = "[^" + "".join(rf"\x{n:02x}" for n in range(128) if not chr(n).isalnum()) + "]+"
 
 
-def text_or_empty() -> Column:
-    """The column `text`, with null as the empty string."""
-    return F.coalesce(F.col("text").cast("string"), F.lit(""))
+def text_or_empty(name: str = "text") -> Column:
+    """A column of texts, with null as the empty string."""
+    return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
 def ascii_lower(text: Column) -> Column:
