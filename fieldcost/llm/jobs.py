@@ -1,10 +1,12 @@
 """The corpus operators as ready-made jobs over a data folder, each returning a summary per row."""
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldcost.llm.clustering import cluster_vectors
 from fieldcost.llm.corpus import read_documents, read_table
 from fieldcost.llm.decontamination import find_contamination
 from fieldcost.llm.jaccard import near_duplicate_groups
@@ -64,6 +66,31 @@ def nearest_vectors(spark: SparkSession, data_dir: str, query_stride: int = 100)
     return top_inner_products(vectors, F.col("vec_id") % query_stride == 0)
 
 
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's cluster among 16, with a digest of its centroid and the summed distances.
+
+    A sum that is too large for a long is null.
+    """
+    clustering = cluster_vectors(read_table(spark, data_dir, "embeddings"), 16, 64, rounds=3)
+    inertias = clustering.inertias()
+    written = (",".join(map(str, centroid)) for centroid in clustering.centroids)
+    digests = [F.lit(hashlib.sha256(text.encode()).hexdigest()) for text in written]
+
+    def as_long(total: int | None) -> Column:
+        return F.lit(total if total is not None and total < 2**63 else None).cast("long")
+
+    def of_cluster(values: list[Column], kind: str) -> Column:
+        return F.array(values).cast(f"array<{kind}>")[F.col("cluster")]
+
+    return clustering.assignments.withColumns(
+        {
+            "cluster_inertia": of_cluster([*map(as_long, inertias)], "long"),
+            "inertia": as_long(None if None in inertias else sum(inertias)),
+            "centroid_sha256": of_cluster(digests, "string"),
+        }
+    )
+
+
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's licences and best match, and where it names one of the main families."""
 

@@ -76,3 +76,42 @@ SELECT query_id,
     vec_id, score
 FROM scores QUALIFY rank <= 10
 """
+
+_ASSIGNED = """
+assigned_{n} AS (
+    SELECT vec_id, cluster, sum((p.x - c.x) * (p.x - c.x)) AS distance
+    FROM points p JOIN centroids_{n} c USING (axis) GROUP BY vec_id, cluster
+    QUALIFY row_number() OVER (PARTITION BY vec_id ORDER BY distance, cluster) = 1
+),"""
+_MOVED = """
+centroids_{next} AS (
+    SELECT cluster, axis, coalesce((total - (total % n + n) % n) // n, x) AS x
+    FROM centroids_{n} LEFT JOIN (
+        SELECT cluster, axis, sum(x) AS total, count(*) AS n
+        FROM assigned_{n} JOIN points USING (vec_id) GROUP BY cluster, axis
+    ) USING (cluster, axis)
+),"""
+
+VECTOR_CLUSTERS = f"""
+WITH
+kept AS (
+    SELECT vec_id, embedding, row_number() OVER (ORDER BY sha256('1:' || vec_id)) - 1 AS turn
+    FROM embeddings WHERE len(embedding) = 64 AND len([x FOR x IN embedding IF isfinite(x)]) = 64
+),
+points AS (
+    SELECT vec_id, turn, unnest(range(64)) AS axis,
+        floor(64 * unnest(embedding)::DOUBLE)::HUGEINT AS x
+    FROM kept
+),
+centroids_0 AS (SELECT turn::INTEGER AS cluster, axis, x FROM points WHERE turn < 16),
+{"".join((_ASSIGNED + _MOVED).format(n=n, next=n + 1) for n in range(3))}
+{_ASSIGNED.format(n=3)}
+digests AS (
+    SELECT cluster, sha256(string_agg(x::VARCHAR, ',' ORDER BY axis)) AS centroid_sha256
+    FROM centroids_3 GROUP BY cluster
+)
+SELECT vec_id, cluster, distance::BIGINT AS distance,
+    sum(distance) OVER (PARTITION BY cluster)::BIGINT AS cluster_inertia,
+    sum(distance) OVER ()::BIGINT AS inertia, centroid_sha256
+FROM assigned_3 JOIN digests USING (cluster)
+"""

@@ -24,8 +24,9 @@ def plan_of(rows) -> str:
         (jobs.near_duplicates, sql.NEAR_DUPLICATES),
         (jobs.benchmark_overlap, sql.BENCHMARK_OVERLAP),
         (jobs.nearest_vectors, sql.NEAREST_VECTORS),
+        (jobs.vector_clusters, sql.VECTOR_CLUSTERS),
     ],
-    ids=["near duplicates", "benchmark overlap", "nearest vectors"],
+    ids=["near duplicates", "benchmark overlap", "nearest vectors", "vector clusters"],
 )
 def test_job_matches_its_statement(spark, samples, job, statement):
     found = job(spark, str(samples / "sf0.01")).collect()
