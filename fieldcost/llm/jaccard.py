@@ -45,7 +45,9 @@ def jaccard_join(
 
     Words end at ASCII white space, and the case of A to Z is ignored. A text of fewer words than
     `width` is one shingle. One that is null or has no words is linked with nothing. Repeated rows
-    are linked like any copies. A null id is linked as usual, but never names a component.
+    are linked like any copies. A null id is linked as usual, but never names a component. A text
+    is never split, and needs about 50 times its size in a Python worker. An empty table gives no
+    rows, and other columns are ignored.
 
     Counting links means comparing all distinct near copies in a group, over many tasks. Where
     only the groups matter, `near_duplicate_groups` avoids that.

@@ -18,10 +18,7 @@ from fieldcost.llm.backoff import Automaton, NGrams
 from fieldcost.llm.corpus import id_and_text, text_bytes
 from fieldcost.llm.tallies import Question, Tally, apply_tally
 
-# Words are counted by 63 bits of their hashes. Longer n-grams, which make up most of the shuffle,
-# take this many bits more than the corpus size has, so that about one in a million clashes.
-_SPARE_KEY_BITS = 18
-_LEAST_KEY_BITS = 48
+# The last bit of a key tells words from longer n-grams. The other 63 are those of the hash.
 _WORD_FLAG = np.uint64(1)
 
 
@@ -42,14 +39,13 @@ def score_documents(
     Returns a row for each row of `docs`: `doc_id`, `held_out`, `n_tokens`, `n_known` (tokens seen
     in training), `train_tokens`, `base_score` (log10 probability by add-one word counts), `score`
     (log10 probability by the model) and `perplexity`. A null or empty text is the end token alone.
-    A row with a null id is trained on, and a repeated row is trained on each time.
+    A row with a null id is trained on, and a repeated row is trained on each time. A text is never
+    split, and needs about 50 times its size in a Python worker. An empty table gives no rows.
     """
     if order < 1 or smoothing <= 0:
         raise ValueError("the order and the smoothing must be positive")
-    size = text_bytes(docs)
-    key_bits = min(max(size.bit_length() + _SPARE_KEY_BITS, _LEAST_KEY_BITS), 63)
-    tally = _Scores(order, folds, held_out_fold, smoothing, key_bits)
-    return apply_tally(id_and_text(docs), tally, size)
+    tally = _Scores(order, folds, held_out_fold, smoothing)
+    return apply_tally(id_and_text(docs), tally, text_bytes(docs))
 
 
 @dataclass(frozen=True)
@@ -58,8 +54,9 @@ class _Scores(Tally):
     folds: int
     held_out_fold: int | None
     smoothing: float
-    key_bits: int
 
+    # Larger chunks repeat more of their n-grams, and so send fewer.
+    chunk_bytes = 6 << 20
     result_schema = (
         "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long,"
         " base_score double, score double, perplexity double"
@@ -70,7 +67,7 @@ class _Scores(Tally):
         grams = NGrams(docs["text"], self.order, counted=~held_out)
         keys, words = grams.hash, grams.by_length[0]
         keys[words] |= _WORD_FLAG
-        keys[words.stop :] &= np.uint64(2**64 - 2 ** (64 - self.key_bits))
+        keys[words.stop :] &= ~_WORD_FLAG
         finish = partial(self._score, docs["doc_id"], held_out, grams)
         return Question(keys, grams.count[None], finish)
 

@@ -2,31 +2,38 @@
 
 This is a grouping by n-gram that is joined back to the texts, without a row for every word. A
 chunk totals its own n-grams and sends them in packed blocks, one to each range of keys. A range
-adds up the blocks of all chunks and answers each in the order asked, so answers need no keys.
-However frequent an n-gram is, it arrives once per chunk, and nothing is broadcast.
+adds up the blocks that it gets and answers each in the order asked, so answers need no keys.
+However frequent an n-gram is, it arrives once per block, and nothing is broadcast.
+
+Chunks have a fixed size. Where they are too many for each to write to every range, the totals are
+gathered in several steps, as in a tree aggregation, and the answers go back the same way. So the
+bytes and the blocks that one task holds have limits that do not depend on the corpus.
 """
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from fieldcost.llm.arrays import grouped
+from fieldcost.llm.arrays import grouped, slices_by_bytes
+from fieldcost.llm.corpus import limit_arrow_batches, task_count
 from fieldcost.llm.memory import returned_memory
 
-# Blocks number the square of the chunks, so within these bounds a chunk grows with the square
-# root of the corpus, and a block stands for about `_BLOCK_BYTES` of text.
-_LEAST_CHUNK_BYTES = 4 << 20
-_MOST_CHUNK_BYTES = 64 << 20
-_BLOCK_BYTES = 1024
+FAN_OUT = 4096
+_PIECES_PER_CHUNK = 32
+_GOLDEN_SECTION = (math.sqrt(5) - 1) / 2
 _HALF = np.uint64(32)
-_BLOCKS = "chunk int, key_range int, block binary"
+_BLOCKS = "sender int, receiver int, block binary"
+_ANSWERS = f"{_BLOCKS}, summary array<long>"
+_TEXTS = pa.schema({"doc_id": pa.int64(), "text": pa.large_string()})
 
 
 @dataclass(frozen=True)
@@ -39,13 +46,17 @@ class Question:
 
     keys: np.ndarray
     values: np.ndarray
-    finish: Callable[[np.ndarray, np.ndarray], pa.Table]
+    finish: Callable[[np.ndarray, list[int]], pa.Table]
 
 
 class Tally(ABC):
-    """What to gather for each key. `reducers` say how each row of values is combined."""
+    """What to gather for each key. `reducers` say how each row of values is combined.
+
+    A Python worker needs about 50 times `chunk_bytes`, or 50 times the longest text.
+    """
 
     reducers: Sequence[np.ufunc] = (np.add,)
+    chunk_bytes = 4 << 20
     result_schema: str
 
     @abstractmethod
@@ -57,91 +68,164 @@ class Tally(ABC):
         return []
 
 
-def apply_tally(docs: DataFrame, tally: Tally, corpus_bytes: int) -> DataFrame:
-    """The results of all chunks of `docs`, which has `doc_id` and a `text` that is never null."""
-    chunk_bytes = math.isqrt(corpus_bytes * _BLOCK_BYTES)
-    chunk_bytes = min(max(chunk_bytes, _LEAST_CHUNK_BYTES), _MOST_CHUNK_BYTES)
-    count = max(-(-corpus_bytes // chunk_bytes), docs.sparkSession.sparkContext.defaultParallelism)
+@dataclass(frozen=True)
+class Route:
+    """How chunks reach as many ranges of keys in some `steps`, each to `fan_out` receivers.
 
-    def by(rows: DataFrame, number: str):
-        return rows.repartitionById(count, number).groupBy(number)
+    Nodes are numbered with one digit for each step. In a step, a node writes to those that differ
+    from it only in that digit, and each of them takes one part of its range of keys.
+    """
 
-    def chunks():
-        # Both readers have the same plan, so Spark shuffles the texts once.
-        chunk = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int")
-        return by(docs.select(chunk, "doc_id", "text").toDF("chunk", "doc_id", "text"), "chunk")
+    fan_out: int
+    steps: int
 
-    def run(step: Callable[..., pa.Table], *arguments) -> pa.Table:
-        with returned_memory():
-            return step(tally, *arguments)
+    @classmethod
+    def between(cls, chunks: int) -> "Route":
+        """The shortest route for at least so many chunks that keeps within `FAN_OUT`."""
+        steps = next(steps for steps in count(1) if FAN_OUT**steps >= chunks)
+        return cls(next(width for width in count(1) if width**steps >= chunks), steps)
 
-    questions = chunks().applyInArrow(lambda texts: run(_ask, count, texts), _BLOCKS)
-    answers = by(questions, "key_range").applyInArrow(
-        lambda blocks: run(_answer, blocks), f"{_BLOCKS}, summary array<long>"
-    )
-    return (
-        chunks()
-        .cogroup(by(answers, "chunk"))
-        .applyInArrow(lambda texts, blocks: run(_finish, texts, blocks), tally.result_schema)
-    )
+    @property
+    def nodes(self) -> int:
+        """The number of chunks, and of receivers in each step."""
+        return self.fan_out**self.steps
+
+    def receivers(self, node: int, step: int) -> np.ndarray:
+        """The nodes that this one writes to, in the order of their keys."""
+        unit = self.fan_out**step
+        return node + (np.arange(self.fan_out, dtype=np.int32) - node // unit % self.fan_out) * unit
 
+    def cuts(self, keys: np.ndarray, step: int) -> np.ndarray:
+        """Where a node's sorted keys pass from one receiver's part to the next."""
+        part = (keys >> _HALF) * np.uint64(self.fan_out ** (step + 1)) >> _HALF
+        return np.searchsorted(part.view(np.int64) % self.fan_out, np.arange(1, self.fan_out))
 
-def _ask(tally: Tally, key_ranges: int, docs: pa.Table) -> pa.Table:
-    chunk, question = _question(tally, docs)
-    keys, values, _ = _reduce(tally, question.keys, question.values)
-    high = keys >> _HALF
-    cuts = np.searchsorted(high * np.uint64(key_ranges) >> _HALF, np.arange(1, key_ranges))
-    blocks = np.split(np.vstack([keys.view(np.int64), values]), cuts, axis=1)
-    compressor = zstandard.ZstdCompressor(level=1)
+
+def apply_tally(docs: DataFrame, tally: Tally, corpus_bytes: int) -> DataFrame:
+    """The results of all chunks of `docs`, which has `doc_id` and a `text` that is never null."""
+    spark = docs.sparkSession
+    chunks = max(-(-corpus_bytes // tally.chunk_bytes), spark.sparkContext.defaultParallelism)
+    route = Route.between(chunks)
+    tasks = min(route.nodes, max(task_count(spark), FAN_OUT))
+
+    def delivered(rows: DataFrame):
+        # Renaming lets both sides of a cogroup stem from one table. Spark still shuffles it once.
+        return rows.toDF(*rows.columns).repartitionById(tasks, "receiver").groupBy("receiver")
+
+    def run(work: Callable[..., pa.Table], *arguments) -> pa.Table:
+        with returned_memory():
+            return work(tally, *arguments)
+
+    def forwarded(blocks: DataFrame, step: int) -> DataFrame:
+        return delivered(blocks).applyInArrow(lambda got: run(_forward, route, step, got), _BLOCKS)
+
+    def answered(asked: DataFrame, answers: DataFrame, work: Callable, schema: str) -> DataFrame:
+        both = delivered(asked).cogroup(delivered(answers))
+        return both.applyInArrow(lambda got, told: run(work, got, told), schema)
+
+    limit_arrow_batches(spark)
+    deal = partial(_deal, route.nodes, corpus_bytes // (route.nodes * _PIECES_PER_CHUNK) + 1)
+    # Sorted rows make the same pieces when a task is run again.
+    in_order = docs.select(*_TEXTS.names).sortWithinPartitions(*_TEXTS.names)
+    texts = in_order.mapInArrow(deal, "receiver int, block binary")
+    questions = [delivered(texts).applyInArrow(lambda pieces: run(_ask, route, pieces), _BLOCKS)]
+    for step in range(1, route.steps):
+        questions.append(forwarded(questions[-1], step))
+    answers = delivered(questions.pop()).applyInArrow(lambda got: run(_answer, got), _ANSWERS)
+    for asked in reversed(questions):
+        answers = answered(asked, answers, _answer, _ANSWERS)
+    return answered(texts, answers, _finish, tally.result_schema)
+
+
+def _deal(
+    chunks: int, piece_bytes: int, rows: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Deal compressed runs of rows to the chunks in turn, so that even equal rows are spread."""
+    turns = count(int(TaskContext.get().partitionId() * _GOLDEN_SECTION * chunks))
+    compressor = zstandard.ZstdCompressor(level=5)
+    for batch in rows:
+        runs = (batch[some].cast(_TEXTS) for some in slices_by_bytes(batch["text"], piece_bytes))
+        pieces = pa.array([compressor.compress(run.serialize()) for run in runs], pa.binary())
+        receivers = pa.array([next(turns) % chunks for _ in pieces], pa.int32())
+        yield pa.record_batch({"receiver": receivers, "block": pieces})
+
+
+def _ask(tally: Tally, route: Route, pieces: pa.Table) -> pa.Table:
+    question = _question(tally, pieces)
+    return _send(tally, route, 0, _node(pieces), question.keys, question.values)
+
+
+def _forward(tally: Tally, route: Route, step: int, questions: pa.Table) -> pa.Table:
+    keys, values, _ = _asked(tally, questions)
+    return _send(tally, route, step, _node(questions), keys, values)
+
+
+def _send(
+    tally: Tally, route: Route, step: int, node: int, keys: np.ndarray, values: np.ndarray
+) -> pa.Table:
+    keys, values, _ = _reduce(tally, keys, values)
+    blocks = np.split(np.vstack([keys.view(np.int64), values]), route.cuts(keys, step), axis=1)
     for block in blocks:
         # Sorted keys are close together, so their upper halves go as steps from the key before.
         block[0, 1:] -= block[0, :-1] >> 32 << 32
     return pa.table(
         {
-            "chunk": np.full(key_ranges, chunk, np.int32),
-            "key_range": np.arange(key_ranges, dtype=np.int32),
-            "block": [_pack(compressor, block) for block in blocks],
+            "sender": np.full(route.fan_out, node, np.int32),
+            "receiver": route.receivers(node, step),
+            "block": _pack(blocks),
         }
     )
 
 
-def _answer(tally: Tally, questions: pa.Table) -> pa.Table:
-    """Tell each chunk how far the totals are from its own values, which is mostly not at all."""
+def _asked(tally: Tally, questions: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The keys and values of all the blocks, end to end, and where one block meets the next."""
     blocks = _unpack(questions["block"], 1 + len(tally.reducers))
     for block in blocks:
         block[0, 1:] += np.cumsum(block[0, :-1] >> 32 << 32)
     cuts = np.cumsum([block.shape[1] for block in blocks[:-1]], dtype=np.int64)
     asked = np.hstack(blocks)
-    blocks.clear()
-    keys, totals, places = _reduce(tally, asked[0].view(np.uint64), asked[1:])
-    changes = np.split(totals[:, places] - asked[1:], cuts, axis=1)
-    compressor = zstandard.ZstdCompressor(level=1)
-    summaries = [tally.summarise(keys, totals)] * len(questions)
+    return asked[0].view(np.uint64), asked[1:], cuts
+
+
+def _answer(tally: Tally, questions: pa.Table, answers: pa.Table | None = None) -> pa.Table:
+    """Tell each sender how far the totals are from its own values, which is mostly not at all."""
+    keys, values, cuts = _asked(tally, questions)
+    totals, summary = _totals(tally, keys, values, answers)
     return pa.table(
         {
-            "chunk": questions["chunk"],
-            "key_range": questions["key_range"],
-            "block": [_pack(compressor, block) for block in changes],
-            "summary": pa.array(summaries, pa.list_(pa.int64())),
+            "sender": questions["receiver"],
+            "receiver": questions["sender"],
+            "block": _pack(np.split(totals - values, cuts, axis=1)),
+            "summary": pa.array([summary] * len(questions), pa.list_(pa.int64())),
         }
     )
 
 
-def _finish(tally: Tally, docs: pa.Table, answers: pa.Table) -> pa.Table:
-    _, question = _question(tally, docs)
-    summary = np.sum(answers["summary"].to_pylist(), axis=0)
-    return question.finish(_totals(tally, question, answers), summary)
+def _finish(tally: Tally, pieces: pa.Table, answers: pa.Table) -> pa.Table:
+    question = _question(tally, pieces)
+    return question.finish(*_totals(tally, question.keys, question.values, answers))
+
 
+def _totals(
+    tally: Tally, keys: np.ndarray, values: np.ndarray, answers: pa.Table | None
+) -> tuple[np.ndarray, list[int]]:
+    """The corpus-wide totals of the keys, and the summary. The last step needs no `answers`."""
+    distinct, totals, places = _reduce(tally, keys, values)
+    if answers is None:
+        return totals[:, places], tally.summarise(distinct, totals)
+    totals += np.hstack(_unpack(answers.sort_by("sender")["block"], len(totals)))
+    return totals[:, places], [*map(sum, zip(*answers["summary"].to_pylist()))]
 
-def _totals(tally: Tally, question: Question, answers: pa.Table) -> np.ndarray:
-    _, totals, places = _reduce(tally, question.keys, question.values)
-    totals += np.hstack(_unpack(answers.sort_by("key_range")["block"], len(totals)))
-    return totals[:, places]
 
+def _question(tally: Tally, pieces: pa.Table) -> Question:
+    unpacked = map(zstandard.decompress, pieces["block"].to_pylist())
+    docs = pa.Table.from_batches([pa.ipc.read_record_batch(run, _TEXTS) for run in unpacked])
+    docs = docs.sort_by([(name, "ascending") for name in _TEXTS.names])
+    return tally.ask(_node(pieces), docs)
 
-def _question(tally: Tally, docs: pa.Table) -> tuple[int, Question]:
-    chunk = docs["chunk"][0].as_py()
-    return chunk, tally.ask(chunk, docs.sort_by([("doc_id", "ascending"), ("text", "ascending")]))
+
+def _node(received: pa.Table) -> int:
+    return received["receiver"][0].as_py()
 
 
 def _reduce(tally: Tally, keys: np.ndarray, values: np.ndarray):
@@ -153,14 +237,20 @@ def _reduce(tally: Tally, keys: np.ndarray, values: np.ndarray):
     return keys[order[starts]], totals, places
 
 
-def _pack(compressor: zstandard.ZstdCompressor, block: np.ndarray) -> bytes:
+def _pack(blocks: list[np.ndarray]) -> list[bytes]:
     """Compress the first bytes of a row's numbers, then the second and so on, all apart."""
-    rows, size = block.shape
-    planes = np.ascontiguousarray(block).view(np.uint8).reshape(rows, size, 8).transpose(0, 2, 1)
-    stream, parts = compressor.compressobj(size=block.nbytes), []
-    for plane in planes.reshape(rows * 8, size):
-        parts += stream.compress(plane.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
-    return b"".join(parts) + stream.flush()
+    # Short repeats among small numbers come by chance, and cost more to name than to spell out.
+    settings = zstandard.ZstdCompressionParameters.from_level(1, min_match=7, hash_log=6)
+    compressor, packed = zstandard.ZstdCompressor(compression_params=settings), []
+    for block in blocks:
+        rows, size = block.shape
+        numbers = np.ascontiguousarray(block).view(np.uint8).reshape(rows, size, 8)
+        stream, parts = compressor.compressobj(size=block.nbytes), []
+        for plane in numbers.transpose(0, 2, 1).reshape(rows * 8, size):
+            parts.append(stream.compress(plane.tobytes()))
+            parts.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
+        packed.append(b"".join(parts) + stream.flush())
+    return packed
 
 
 def _unpack(packed: pa.ChunkedArray, rows: int) -> list[np.ndarray]:
