@@ -5,9 +5,11 @@ all pivots bounds that distance from below, and so bounds the inner product, whi
 (|q|^2 + |x|^2 - d(q, x)^2) / 2, from above. Candidates are scored in the order of their bounds
 until the next cannot reach the k-th best score. See Micó, Oncina and Vidal, "A new version of the
 nearest-neighbour approximating and eliminating search algorithm" (1994).
+
+A query first searches its own region (see `regions`). The k-th score found there decides which
+other regions it is sent to, and is the score to beat in them.
 """
 
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -15,18 +17,24 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldcost.llm.corpus import task_count
+from fieldcost.llm.regions import Regions, Tiling, sample_points
+from fieldcost.llm.vectors import (
+    LONGS,
+    Batches,
+    as_lists,
+    as_longs,
+    as_matrix,
+    as_points,
+    exact_up_to,
+    is_finite,
+    same_width,
+)
 from fieldcost.scale.staging import stage
 
-_PIVOT_SAMPLE = 1024
 _QUERIES_AT_ONCE = 16
-_TILES_PER_TASK = 32
-_MOST_TASKS = 1 << 20
 # Distances have single precision, so bounds are loosened by this share of their squares.
 _ROUNDING = 2e-6
-# The quickest types first, each with the size below which it multiplies and adds integers exactly.
-_EXACT_BELOW = {np.float32: 2**23, np.float64: 2**52, np.int64: 2**62}
-_LONGS = np.iinfo(np.int64)
+_SCORES = "query_id long, vec_id long, score long"
 
 
 def top_inner_products(
@@ -42,48 +50,55 @@ def top_inner_products(
 
     `vectors` has `vec_id` and `embedding`. A component x counts as floor(`scale` * x), and a score
     is the integer inner product. Returns `query_id`, `rank` from 1, `vec_id` and `score`; ties go
-    to the smaller id. Each block of queries meets each block of candidates in a task of its own.
-    Pivots are chosen from a sample of 1,024 rows, and affect only the speed.
+    to the smaller id. Pivots and regions are chosen from a sample of 4,096 rows, and affect only
+    the speed.
 
-    Rows take no part if the id or vector is null, or a component is null, not finite, or too large
-    for a long. Shorter vectors are padded with zeros. A score beyond the range of a long is held
-    at its limit. Where rows share an id, a pair of ids has the best of its scores.
+    Rows take no part if the id or vector is null, or a component is null or not finite. Shorter
+    vectors are padded with zeros. A score beyond the range of a long is held at its limit. Where
+    rows share an id, a pair of ids has the best of its scores. An empty table gives no rows.
     """
-    if min(k, pivots, queries_per_block, candidates_per_block) < 1:
-        raise ValueError("k, the number of pivots and the block sizes must be positive")
-    points = _quantised(vectors, is_query, scale)
-    sample = points.orderBy(F.xxhash64("vec_id")).limit(_PIVOT_SAMPLE).select("point").toArrow()
-    measure = partial(_with_distances, _farthest_first(_matrix(sample["point"]), pivots))
-    table = stage(points.mapInArrow(measure, f"{points.schema.toDDL()}, distances array<float>"))
-
-    n_rows, n_queries = table.agg(F.count("*"), F.count_if("is_query")).first()
-    query_blocks = max(-(-n_queries // queries_per_block), 1)
-    candidate_blocks = max(-(-n_rows // candidates_per_block), 1)
-    blocks = {"query_block": query_blocks, "candidate_block": candidate_blocks}
-    queries = _in_tiles(table.where("is_query"), blocks, "query_block", "candidate_block")
-    candidates = _in_tiles(table, blocks, "candidate_block", "query_block")
-    found = queries.cogroup(candidates).applyInArrow(
-        partial(_search_tile, k), "query_id long, vec_id long, score long"
+    if min(k, pivots) < 1:
+        raise ValueError("k and the number of pivots must be positive")
+    tiling = Tiling(queries_per_block, candidates_per_block)
+    rows = vectors.where(F.col("vec_id").isNotNull() & is_finite(scale)).select(
+        F.col("vec_id").cast("long").alias("vec_id"), is_query.alias("is_query"), "embedding"
     )
-    best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = found.withColumn("rank", F.row_number().over(best_first))
-    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    sample = sample_points(rows, scale)
+    measure = partial(_with_distances, _farthest_first(sample, pivots), scale)
+    table = rows.mapInArrow(measure, f"{rows.schema.toDDL()}, distances array<float>")
+    regions = Regions(table, sample, -(-vectors.count() // candidates_per_block), scale)
+
+    def scored(queries: DataFrame) -> DataFrame:
+        return tiling.apply(queries, regions.rows, partial(_search_tile, k, scale), _SCORES)
+
+    queries = regions.rows.where("is_query").withColumn("floor", F.lit(LONGS.min))
+    nearby = stage(_ranked(scored(queries), k))
+    last = nearby.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), "score")
+    seeded = queries.join(last, "vec_id", "left").withColumn("floor", F.coalesce("score", "floor"))
+    routed = regions.in_reach(seeded.withColumnRenamed("region", "home").drop("score"), "floor")
+    elsewhere = scored(routed.where(F.col("region") != F.col("home")))
+    return _ranked(nearby.drop("rank").unionByName(elsewhere), k)
 
 
 def search(
-    query: np.ndarray, points: np.ndarray, ids: np.ndarray, bounds: np.ndarray, k: int
+    query: np.ndarray,
+    points: np.ndarray,
+    ids: np.ndarray,
+    bounds: np.ndarray,
+    k: int,
+    floor: int = LONGS.min,
 ) -> tuple[np.ndarray, np.ndarray, int]:
-    """The ids and scores of the `k` best points, and how many had to be scored.
+    """The ids and scores of the `k` best points that reach `floor`, and how many had to be scored.
 
     `bounds` are upper bounds of the scores. A point whose bound is minus infinity is left out.
     """
-    order = np.argsort(-bounds)[: np.count_nonzero(bounds > -np.inf)]
-    best_ids, best = ids[:0], ids[:0]
-    scored, floor = 0, _LONGS.min
+    order = np.flatnonzero(bounds >= floor)
+    order = order[np.argsort(-bounds[order])]
+    best_ids, best, scored = ids[:0], ids[:0], 0
     while scored < len(order) and bounds[order[scored]] >= floor:
         batch = order[scored : 4 * (scored + k)]
         batch = batch[bounds[batch] >= floor]
-        scores = np.clip(points.take(batch, 0) @ query, _LONGS.min, _LONGS.max).astype(np.int64)
+        scores = as_longs(points.take(batch, 0) @ query)
         good = scores >= floor
         contenders = np.append(best_ids, ids[batch[good]]), np.append(best, scores[good])
         best_ids, best = _best(*contenders, k)
@@ -99,17 +114,15 @@ def score_bounds(queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
         np.maximum(widest, np.abs(gap, out=gap), out=widest)
     squared = partial(np.square, dtype=float)
     own, theirs = (squared(x[:, 0]) + _ROUNDING * squared(x.max(1)) for x in (queries, candidates))
-    return np.maximum((own[:, None] + theirs - squared(widest)) / 2, _LONGS.min)
+    bounds = np.maximum((own[:, None] + theirs - squared(widest)) / 2, LONGS.min)
+    # A distance too large for its precision gives no number, and rules out nothing.
+    return np.fmin(bounds, np.inf)
 
 
-def _quantised(vectors: DataFrame, is_query: Column, scale: int) -> DataFrame:
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    usable = F.col("vec_id").isNotNull() & F.forall(scaled, lambda x: F.abs(x) < 2.0**63)
-    return vectors.where(usable).select(
-        F.col("vec_id").cast("long").alias("vec_id"),
-        F.coalesce(is_query, F.lit(False)).alias("is_query"),
-        F.transform(scaled, lambda x: F.floor(x)).alias("point"),
-    )
+def _ranked(scores: DataFrame, k: int) -> DataFrame:
+    best = scores.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
 def _farthest_first(sample: np.ndarray, count: int) -> np.ndarray:
@@ -122,32 +135,18 @@ def _farthest_first(sample: np.ndarray, count: int) -> np.ndarray:
     return np.array(chosen)
 
 
-def _with_distances(pivots: np.ndarray, rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _with_distances(pivots: np.ndarray, scale: int, rows: Batches) -> Batches:
     for batch in rows:
-        points, padded = _same_width(_matrix(batch["point"]).astype(float), pivots)
+        points, padded = same_width(as_points(batch["embedding"], scale), pivots)
         distances = np.column_stack([np.linalg.norm(points - pivot, axis=1) for pivot in padded])
-        bounds = np.arange(len(batch) + 1, dtype=np.int32) * len(pivots)
-        listed = pa.ListArray.from_arrays(bounds, distances.astype(np.float32).ravel())
-        yield batch.append_column("distances", listed)
-
-
-def _in_tiles(rows: DataFrame, blocks: dict[str, int], own: str, other: str):
-    """Deal the rows into blocks by id, and group a copy with each block of the other side."""
-    tasks = min(blocks[own] * blocks[other] // _TILES_PER_TASK, _MOST_TASKS)
-    return (
-        rows.select(*[F.col(name).alias(name) for name in ("vec_id", "point", "distances")])
-        .withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(blocks[own])).cast("int"))
-        .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1))))
-        .repartition(max(tasks, task_count(rows.sparkSession)), *blocks)
-        .groupBy(*blocks)
-    )
+        yield batch.append_column("distances", as_lists(distances.astype(np.float32)))
 
 
-def _search_tile(k: int, queries: pa.Table, candidates: pa.Table) -> pa.Table:
+def _search_tile(k: int, scale: int, queries: pa.Table, candidates: pa.Table) -> pa.Table:
     found = [np.zeros((3, 0), np.int64)]
     if len(queries) and len(candidates):
         best = {}
-        for query_id, ids, scores in _search_each(queries, candidates, k):
+        for query_id, ids, scores in _search_each(queries, candidates, k, scale):
             if query_id in best:
                 ids, scores = _best(*np.hstack([best[query_id], (ids, scores)]), k)
             best[query_id] = ids, scores
@@ -155,20 +154,21 @@ def _search_tile(k: int, queries: pa.Table, candidates: pa.Table) -> pa.Table:
     return pa.table(list(np.hstack(found)), names=["query_id", "vec_id", "score"])
 
 
-def _search_each(queries: pa.Table, candidates: pa.Table, k: int):
-    query_ids, ids = queries["vec_id"].to_numpy(), candidates["vec_id"].to_numpy()
-    query_table, table = (np.asfortranarray(_matrix(x["distances"])) for x in (queries, candidates))
-    # No partial sum of a score exceeds the product of the two lengths.
-    reach = float(query_table[:, 0].max()) * float(table[:, 0].max())
-    exact_type = next((kind for kind, limit in _EXACT_BELOW.items() if reach < limit), object)
-    both = _same_width(_matrix(queries["point"]), _matrix(candidates["point"]))
-    query_points, points = (matrix.astype(exact_type) for matrix in both)
+def _search_each(queries: pa.Table, candidates: pa.Table, k: int, scale: int):
+    sides = queries, candidates
+    query_ids, ids = (side["vec_id"].to_numpy() for side in sides)
+    query_table, table = (np.asfortranarray(as_matrix(side["distances"])) for side in sides)
+    # Neither a component nor a partial sum of a score exceeds this.
+    reach = (float(query_table[:, 0].max()) + 1) * (float(table[:, 0].max()) + 1)
+    both = same_width(*(as_points(side["embedding"], scale) for side in sides))
+    query_points, points = (exact_up_to(reach, matrix) for matrix in both)
+    floors = queries["floor"].to_numpy()
     for first in range(0, len(queries), _QUERIES_AT_ONCE):
         some = slice(first, first + _QUERIES_AT_ONCE)
         all_bounds = score_bounds(query_table[some], table)
         all_bounds[query_ids[some, None] == ids] = -np.inf
-        for query_id, query, bounds in zip(query_ids[some], query_points[some], all_bounds):
-            yield query_id, *search(query, points, ids, bounds, k)[:2]
+        for at, bounds in enumerate(all_bounds, first):
+            yield query_ids[at], *search(query_points[at], points, ids, bounds, k, floors[at])[:2]
 
 
 def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -176,17 +176,3 @@ def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.n
     order = np.lexsort((ids, ~scores))
     chosen = order[np.sort(np.unique(ids[order], return_index=True)[1])[:k]]
     return ids[chosen], scores[chosen]
-
-
-def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """The lists as rows, padded with zeros."""
-    lists = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists
-    values, lengths = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
-    matrix = np.zeros((len(lists), lengths.max(initial=1)), values.dtype)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
-    return matrix
-
-
-def _same_width(*matrices: np.ndarray) -> list[np.ndarray]:
-    width = max(matrix.shape[1] for matrix in matrices)
-    return [np.pad(matrix, ((0, 0), (0, width - matrix.shape[1]))) for matrix in matrices]

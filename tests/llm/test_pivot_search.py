@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldcost.llm.pivot_search import score_bounds, search, top_inner_products
+from tests.llm import embeddings
 
 SCHEMA = "vec_id long, embedding array<double>, score int, point int, is_query int"
 NOISE = np.random.default_rng(0).normal(size=(300, 6))
@@ -23,7 +24,7 @@ def all_pairs(rows, k: int) -> list[tuple]:
     points = [
         (vec_id, [math.floor(1024 * x) for x in vector])
         for vec_id, vector in rows
-        if None not in (vec_id, vector) and all(x is not None and abs(x) < 2**53 for x in vector)
+        if None not in (vec_id, vector) and all(x is not None and math.isfinite(x) for x in vector)
     ]
     scores = defaultdict(dict)
     for query_id, query in points:
@@ -46,7 +47,7 @@ def all_pairs(rows, k: int) -> list[tuple]:
         [],
         [(n, [1 + n % 7 / 1024, 1 - n % 11 / 1024]) for n in range(200)],
         [(n, [2.0**20 + n / 1024, 1.0]) for n in range(30)],
-        [(0, [1e12]), (1, [-1e12]), (2, [1e12]), (10, [0.5])],
+        [(0, [1e12]), (1, [-1e12]), (2, [1e12]), (10, [0.5]), (3, [0.25, 1e300])],
     ],
     ids=["ties and odd rows", "fewer than k", "empty", "close", "beyond floats", "beyond longs"],
 )
@@ -57,6 +58,15 @@ def test_search_is_exact(spark, rows):
     assert sorted(map(tuple, found.collect())) == all_pairs(rows, 10)
 
 
+def test_clustered_queries_meet_few_of_the_rows(spark):
+    rows = list(enumerate(embeddings.clustered(21, 80, 16, 0.03).tolist()))
+    vectors, is_query = embeddings.vectors(spark, rows), F.col("vec_id") % 10 == 0
+    with embeddings.pairs_in_tiles(spark) as pairs:
+        found = top_inner_products(vectors, is_query, candidates_per_block=40).collect()
+    assert sorted(found) == all_pairs(rows, 10)
+    assert pairs.value < 0.07 * 168 * 1680
+
+
 def test_most_clustered_points_are_never_scored():
     draw = np.random.default_rng(1)
     points = np.floor(
