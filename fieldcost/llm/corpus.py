@@ -43,6 +43,19 @@ def text_bytes(docs: DataFrame) -> int:
     return docs.agg(F.sum(F.octet_length(text_or_empty()) + _ROW_BYTES)).first()[0] or 0
 
 
+def told_apart(rows: DataFrame, most_bytes: int = 0) -> DataFrame:
+    """Add `copy`, by which rows that share or lack a `doc_id` can be dealt to different tasks.
+
+    It is 0 unless some such rows have more than `most_bytes` of `text` between them. Then every row
+    gets a number of its own, and is stored with it, so that a task run again sees the same one.
+    """
+    size = F.sum(F.octet_length(text_or_empty()) + _ROW_BYTES)
+    crowds = rows.groupBy("doc_id").agg(((F.count("*") > 1) & (size > most_bytes)).alias("crowded"))
+    if not crowds.agg(F.bool_or("crowded")).first()[0]:
+        return rows.withColumn("copy", F.lit(0))
+    return stage(rows.withColumn("copy", F.monotonically_increasing_id()))
+
+
 def task_count(spark: SparkSession) -> int:
     """Partitions for a shuffle whose few bytes make much work, and so must not be merged."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -1,76 +1,64 @@
 """Cutting a corpus into contiguous shards of nearly equal size."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldcost.llm.corpus import id_and_text
+from fieldcost.llm.corpus import id_and_text, told_apart
 from fieldcost.llm.expressions import text_or_empty
 from fieldcost.llm.prefix_sums import with_totals_before
-from fieldcost.scale.joins import first_per_key, look_up
+from fieldcost.scale.joins import look_up
 from fieldcost.scale.staging import stage
 
+_ORDER = ["doc_id", "text_hash", "copy"]
+
 
 def assign_shards(docs: DataFrame, shards: int, overhead: int = 8) -> DataFrame:
     """Lay the documents end to end by id, and cut at the boundaries nearest to equal shares.
 
-    A document's size is its text in UTF-8 plus `overhead` bytes. Equal texts follow the first of
-    them into its shard, unless together they outweigh the largest document. So no shard is further
-    from an equal share than that document's size, however many copies a text has.
+    A document's size is its text in UTF-8 plus `overhead` bytes, and its shard is the one that
+    holds its middle. So shards are ranges of ids, and none is further from an equal share than the
+    size of the largest document. Equal texts are placed by their ids like any others.
 
     Returns a row for each row of `docs`: `doc_id`, `text_hash`, `size`, `text_crc32`, `shard` and
     `slot`, which counts from 0 within the shard. A null text is empty, and null ids come first.
-    Repeated rows are treated like any equal texts. With few documents, shards may be empty.
+    Rows that share an id, repeated ones too, each take a place, in the order of `text_hash`. A very
+    long text, or a lack of documents, leaves shards empty. Other columns are ignored.
     """
+    rows = id_and_text(docs).withColumn("copy", F.monotonically_increasing_id())
+    return _cut(rows, shards, overhead).drop("copy")
+
+
+def write_shards(docs: DataFrame, folder: str, shards: int, overhead: int = 8) -> None:
+    """Write a new Parquet table with a subfolder per `shard`, whose files follow the slots' order.
+
+    Each row has the `slot` that `assign_shards` gives it, and all the columns of `docs` in the
+    struct `document`.
+    """
+    whole = docs.select(F.col("doc_id").cast("long"), text_or_empty(), F.struct("*"))
+    rows = told_apart(whole.toDF("doc_id", "text", "document"))
+    places = _cut(rows, shards, overhead).select(*_ORDER, "shard", "slot")
+    placed = look_up(rows.withColumn("text_hash", F.xxhash64("text")), places, _ORDER)
+    ordered = placed.select("document", "shard", "slot").repartitionByRange("shard", "slot")
+    ordered.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
+
+
+def _cut(rows: DataFrame, shards: int, overhead: int) -> DataFrame:
     if shards < 1 or overhead < 1:
         raise ValueError("the number of shards and the overhead must be positive")
     sized = stage(
-        id_and_text(docs).select(
+        rows.select(
             "doc_id",
             F.xxhash64("text").alias("text_hash"),
+            "copy",
             (F.octet_length("text").cast("long") + overhead).alias("size"),
             F.crc32(F.col("text").cast("binary")).alias("text_crc32"),
         )
     )
-    total, largest = sized.agg(F.sum("size"), F.max("size")).first()
-    small_groups = (
-        sized.groupBy("text_hash")
-        .agg(F.min("doc_id"), F.sum("size"), F.count("*"))
-        .toDF("text_hash", "first_id", "bytes", "copies")
-        .where((F.col("copies") > 1) & (F.col("bytes") <= (largest or 0)))
-        .select("text_hash", "first_id", "copies")
-    )
-    placed = look_up(sized, small_groups, ["text_hash"]).select(
-        *sized.columns,
-        F.coalesce("first_id", "doc_id").alias("place"),
-        F.isnull("copies").alias("goes_alone"),
-    )
+    total = sized.agg(F.sum("size")).first()[0] or 1
     amounts = {"bytes_before": F.col("size"), "rows_before": F.lit(1)}
-    summed = with_totals_before(placed, ["place", "text_hash", "doc_id"], amounts)
-    cut = stage(summed.withColumn("shard", _shard_of_midpoint(total or 1, shards)))
+    twice_middle = (2 * F.col("bytes_before") + F.col("size")).cast("decimal(20, 0)")
+    shard = F.call_function("div", twice_middle * shards, F.lit(2 * total)).cast("int")
+    cut = stage(with_totals_before(sized, _ORDER, amounts).withColumn("shard", shard))
     firsts = cut.groupBy("shard").agg(F.min("rows_before").alias("first_row"))
     slot = (F.col("rows_before") - F.col("first_row")).alias("slot")
     return look_up(cut, stage(firsts), ["shard"]).select(*sized.columns, "shard", slot)
-
-
-def write_shards(docs: DataFrame, folder: str, shards: int) -> None:
-    """Write a new Parquet table with a subfolder per `shard`, whose files follow the slots' order.
-
-    Each row has its `slot`, and all the columns of `docs` in the struct `document`. Rows that
-    repeat both id and text share the first of their shards and slots.
-    """
-    identity = ["doc_id", "text_hash"]
-    assigned = assign_shards(docs, shards).select(*identity, "shard", "slot")
-    places = first_per_key(assigned, identity, ["shard", "slot"])
-    rows = docs.select("doc_id", F.xxhash64(text_or_empty()), F.struct("*"))
-    placed = look_up(rows.toDF(*identity, "document"), places, identity).drop(*identity)
-    ordered = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
-    ordered.write.partitionBy("shard").parquet(folder)
-
-
-def _shard_of_midpoint(total: int, shards: int) -> Column:
-    """The shard that holds the middle of a row, or of its small group of equal texts."""
-    own_number = F.when(F.col("goes_alone"), F.col("rows_before"))
-    together = Window.partitionBy("text_hash", own_number)
-    twice_midpoint = 2 * F.min("bytes_before").over(together) + F.sum("size").over(together)
-    scaled = twice_midpoint.cast("decimal(20, 0)") * shards
-    return F.call_function("div", scaled, F.lit(2 * total)).cast("int")

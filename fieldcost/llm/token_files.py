@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldcost.llm.arrays import run_starts, slices_by_bytes
-from fieldcost.llm.corpus import id_and_text, limit_arrow_batches, text_bytes
+from fieldcost.llm.corpus import id_and_text, limit_arrow_batches, text_bytes, told_apart
 from fieldcost.llm.memory import returned_memory
 from fieldcost.llm.tokenizing import Encoder
 from fieldcost.sources.file_tasks import SharedFolder
@@ -53,8 +53,10 @@ def write_token_files(
     """Encode each whole text with the `tokenizers` file `vocabulary`, add `end_id`, and write all.
 
     A part holds about `part_bytes` of text. A null or empty text is the end id alone. Every row is
-    written. Rows that share an id, or lack one, follow each other in the order of their texts, over
-    as many parts as they need. A folder that already has a manifest is refused.
+    written. Rows that share an id, or lack one, follow each other by their first 32 characters and
+    then by a hash, over as many parts as they need, even if they are all equal. A text is never
+    split between parts, and is held in memory whole with its ids. An empty table gives an empty
+    manifest. A folder that already has a manifest is refused.
     """
     spark = docs.sparkSession
     target = Folder(spark, folder)
@@ -69,10 +71,11 @@ def write_token_files(
             yield from _write_part(location, copy(encoder), end_id, id_bytes, rows)
 
     limit_arrow_batches(spark)
-    count = max(-(-text_bytes(docs) // part_bytes), spark.sparkContext.defaultParallelism)
-    opening = F.left("text", F.lit(_CUT_KEY_CHARACTERS))
-    ordered = id_and_text(docs).repartitionByRange(count, "doc_id", opening)
-    parts = ordered.sortWithinPartitions("doc_id", "text").mapInArrow(
+    size = text_bytes(docs)
+    count = max(-(-size // part_bytes), spark.sparkContext.defaultParallelism)
+    order = ["doc_id", F.left("text", F.lit(_CUT_KEY_CHARACTERS)), F.xxhash64("text")]
+    ordered = told_apart(id_and_text(docs), size // count).repartitionByRange(count, *order, "copy")
+    parts = ordered.sortWithinPartitions(*order).mapInArrow(
         write, "part long, id_bytes long, n_documents long, n_tokens long"
     )
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)

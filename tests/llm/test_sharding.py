@@ -2,15 +2,17 @@
 
 import random
 import zlib
-from collections import Counter, defaultdict
+from collections import Counter
+from fractions import Fraction
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from fieldcost.llm import jobs
 from fieldcost.llm.prefix_sums import with_totals_before
 from fieldcost.llm.sharding import assign_shards, write_shards
-from tests.llm.corpora import ODD_TEXTS, documents, numbered, prose
+from tests.llm.corpora import ODD_TEXTS, documents, documents_table, numbered, prose, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -36,27 +38,25 @@ def test_distinct_texts_are_cut_in_id_order_at_the_nearest_boundaries(unmerged_s
     assert sorted(found.collect()) == [(0, 0, 0), (1, 0, 1), (2, 2, 0), (3, 3, 0), (4, 3, 1)]
 
 
-def test_shards_are_balanced_though_a_third_of_the_texts_are_equal(unmerged_spark):
-    texts = [
-        *ODD_TEXTS[:-1], *[prose(n % 550, n % 50) if n % 3 else "hot " * 30 for n in range(900)]
-    ]
+@pytest.mark.parametrize("odd_texts", [ODD_TEXTS[:-1], ODD_TEXTS], ids=["short", "one very long"])
+def test_job_equals_a_sequential_cut_though_a_third_of_the_texts_are_equal(
+    unmerged_spark, tmp_path, odd_texts
+):
+    texts = [*odd_texts, *[prose(n % 550, n % 50) if n % 3 else "hot " * 30 for n in range(900)]]
     rows = [*numbered(texts), (None, "no id"), (5, "twice"), (5, "twice")]
-    found = assign_shards(documents(unmerged_spark, rows), 24).collect()
-    data = [(doc_id, (text or "").encode()) for doc_id, text in rows]
-    assert Counter((row.doc_id, row.size, row.text_crc32) for row in found) == Counter(
-        (doc_id, len(text) + 8, zlib.crc32(text)) for doc_id, text in data
-    )
-
-    share, largest = sum(row.size for row in found) / 24, max(row.size for row in found)
-    for shard in range(24):
-        members = [row for row in found if row.shard == shard]
-        assert sorted(row.slot for row in members) == list(range(len(members)))
-        assert abs(sum(row.size for row in members) - share) <= largest
-    copies = defaultdict(list)
-    for row in found:
-        copies[row.text_hash].append(row)
-    for group in copies.values():
-        assert len({row.shard for row in group}) == 1 or sum(row.size for row in group) > largest
+    in_order = sorted(rows, key=lambda row: (row[0] is not None, row[0]))
+    data = [(doc_id, (text or "").encode()) for doc_id, text in in_order]
+    total, expected, sizes, slots = sum(len(text) + 8 for _, text in data), [], Counter(), Counter()
+    for doc_id, text in data:
+        size = len(text) + 8
+        shard = int((sizes.total() + Fraction(size, 2)) * 24 / total)
+        expected.append((doc_id, size, zlib.crc32(text), "bytes", shard, slots[shard], None))
+        sizes[shard], slots[shard] = sizes[shard] + size, slots[shard] + 1
+
+    data_dir = write_tables(tmp_path, documents=documents_table(rows))
+    assert Counter(jobs.balanced_shards(unmerged_spark, data_dir).collect()) == Counter(expected)
+    largest = max(size for _, size, *_ in expected)
+    assert all(abs(sizes[shard] - total / 24) <= largest for shard in range(24))
 
 
 def test_a_row_that_makes_up_half_the_table_is_spread_over_shards(unmerged_spark):
@@ -65,11 +65,12 @@ def test_a_row_that_makes_up_half_the_table_is_spread_over_shards(unmerged_spark
     assert sorted(found.collect()) == [(shard, slot) for shard in range(8) for slot in range(10)]
 
 
-def test_repeated_rows_are_each_written_once(spark, tmp_path):
-    rows = [(1, "again", source) for source in "abcdef"] + [(2, "other", "g")]
+def test_repeated_rows_are_each_written_once_and_fill_all_shards(spark, tmp_path):
+    rows = [(1, "again", source) for source in "abcdefgh"] + [(2, "other", "i")]
     write_shards(documents(spark, rows), str(tmp_path / "out"), 3)
-    stored = pq.read_table(tmp_path / "out")["document"].to_pylist()
-    assert sorted(x["source"] for x in stored) == list("abcdefg")
+    stored = pq.read_table(tmp_path / "out").to_pylist()
+    assert sorted(x["document"]["source"] for x in stored) == list("abcdefghi")
+    assert sorted((x["shard"], x["slot"]) for x in stored) == [divmod(n, 3) for n in range(9)]
 
 
 def test_written_shards_keep_every_column_in_slot_order(spark, tmp_path):

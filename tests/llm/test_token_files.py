@@ -78,6 +78,14 @@ def test_rows_that_share_an_id_fill_many_parts_in_text_order(spark, tmp_path, do
     assert len(list(tmp_path.glob("*.tokens"))) > 4
 
 
+def test_rows_that_are_all_equal_fill_many_parts(spark, tmp_path):
+    docs = documents(spark, [(7, prose(1, 30))] * 400)
+    write_token_files(docs, str(tmp_path), VOCABULARY, part_bytes=4000)
+    counts = [part.n_documents for part in spark.read.parquet(f"{tmp_path}/manifest").collect()]
+    assert sum(counts) == 400
+    assert max(counts) < 80
+
+
 def test_ids_are_widened_where_needed_and_a_finished_folder_is_refused(spark, tmp_path):
     docs = documents(spark, [(1, "a")])
     write_token_files(docs, str(tmp_path), VOCABULARY, end_id=70_000)
