@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldcost.llm.corpus import join_side, task_count
 from fieldcost.llm.expressions import indices, text_or_empty, word_count
 from fieldcost.llm.prefix_sums import with_totals_before
 from fieldcost.scale.joins import look_up
@@ -14,6 +15,9 @@ Weights = Mapping[str | None, float] | Sequence[float]
 
 # Decimals add up to the same in any order, so reruns agree whatever the partitioning.
 _EXACT = "decimal(20, 9)"
+# Expected copies are counted in whole billionths, so no boundary is ever crossed by rounding.
+_ONE_COPY = 10**9
+_COPIES_PER_LOT = 10_000
 _IDENTITY = ["doc_id", "text_hash", "source"]
 
 
@@ -32,7 +36,8 @@ def plan_mix(
 
     Returns a row for each row of `docs`: `doc_id`, `text_hash`, `source`, `size` (its words),
     `source_size`, `target` and `copies`. A null source is a source of its own, and a null text has
-    no words. Nothing is taken from a source without words. Repeated rows each count.
+    no words. Nothing is taken from a source without words. Repeated rows each count, a text of any
+    length is counted whole, other columns are ignored, and an empty table gives no rows.
     """
     values = weights.values() if isinstance(weights, Mapping) else weights
     if not values or min(*values, scale, max_copies) < 0:
@@ -41,14 +46,15 @@ def plan_mix(
     sources = stage(sized.groupBy("source").agg(F.sum("size").alias("source_size")))
     targets = stage(_targets(_weighted(sources, weights), scale, max_copies))
 
-    expected = F.coalesce(F.try_divide("target", "source_size"), F.lit(0)).cast(_EXACT)
+    rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0))
+    expected = F.rint(rate * _ONE_COPY).cast("decimal(20, 0)")
     drawn = sized.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id"))
     lined_up = look_up(drawn, targets, ["source"])
     order = ["size", "draw", "doc_id", "text_hash"]
     summed = with_totals_before(lined_up, order, {"before": expected}, within=["source"])
-    offset = F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(10**9)) / 10**9
-    start = F.col("before") + offset.cast(_EXACT)
-    copies = (F.floor(start + expected) - F.floor(start)).cast("int")
+    start = F.col("before") + F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(_ONE_COPY))
+    first, last = (F.call_function("div", x, F.lit(_ONE_COPY)) for x in (start, start + expected))
+    copies = (last - first).cast("int")
     return summed.select(*sized.columns, "source_size", "target", copies.alias("copies"))
 
 
@@ -57,17 +63,32 @@ def mix_sources(
 ) -> DataFrame:
     """The rows of `docs`, with all their columns, each as often as `plan_mix` says.
 
-    Rows that repeat id, text and source are drawn as any one of them.
+    Rows that repeat id, text and source are drawn as any one of them. The copies of a row keep its
+    `doc_id`, so whatever orders the mix by id puts them side by side: shuffle before training.
     """
     plan = plan_mix(docs, weights, scale, max_copies, seed)
-    copies = plan.groupBy(*_IDENTITY).agg(F.sum("copies").cast("int").alias("copies"))
     # As a struct, the identity is equal to itself even where it holds nulls.
-    wanted = copies.where(F.col("copies") > 0).select(F.struct(*_IDENTITY).alias("key"), "copies")
+    wanted = stage(
+        plan.groupBy(F.struct(*_IDENTITY).alias("key"))
+        .agg(F.sum("copies").alias("copies"), (F.count("*") > 1).alias("is_repeated"))
+        .where(F.col("copies") > 0)
+    )
     rows = docs.select(F.struct(*_identity()).alias("key"), F.struct("*").alias("row"))
-    drawn = rows.join(wanted, "key").dropDuplicates(["key"])
+    drawn = rows.join(join_side(wanted.where("NOT is_repeated")), "key").select("row", "copies")
+    if not (repeated := wanted.where("is_repeated")).isEmpty():
+        one_each = rows.join(join_side(repeated), "key").dropDuplicates(["key"])
+        drawn = drawn.union(_in_lots(one_each))
     return drawn.select("row", F.explode(indices(F.col("copies")))).select("row.*")
 
 
+def _in_lots(drawn: DataFrame) -> DataFrame:
+    """Share out the `copies` of each `row`, so that no one task has to write a great many."""
+    firsts = F.sequence(F.lit(0), F.col("copies") - 1, F.lit(_COPIES_PER_LOT))
+    lots = drawn.withColumn("first", F.explode(firsts))
+    copies = F.least(F.col("copies") - F.col("first"), F.lit(_COPIES_PER_LOT))
+    return lots.repartition(task_count(drawn.sparkSession), "key", "first").select("row", copies)
+
+
 def _identity() -> list[Column]:
     return [
         F.col("doc_id").cast("long").alias("doc_id"),

@@ -11,7 +11,7 @@ from fieldcost.llm import jobs, sql
 from fieldcost.llm.corpus import read_table
 from fieldcost.llm.licenses import scan_licenses
 from fieldcost.llm.secrets import scan_secrets
-from tests.llm.corpora import stated_rows
+from tests.llm.corpora import documents_table, stated_rows, write_tables
 
 
 def plan_of(rows) -> str:
@@ -48,6 +48,12 @@ def test_job_runs_no_python_and_no_cross_join(spark, samples, job):
     assert not re.search("Python|Pandas|Arrow|ExistingRDD|Cartesian|NestedLoop", "".join(plans))
 
 
+@pytest.mark.parametrize("job", [jobs.benchmark_overlap, jobs.source_mix])
+def test_job_returns_no_rows_without_documents(spark, samples, tmp_path, job):
+    (tmp_path / "benchmark.parquet").symlink_to(samples / "sf0.001/benchmark.parquet")
+    assert job(spark, write_tables(tmp_path, documents=documents_table([]))).collect() == []
+
+
 @pytest.mark.parametrize("scan", [scan_licenses, scan_secrets])
 def test_scan_reads_two_columns_and_shuffles_nothing(spark, samples, scan):
     plan = plan_of(scan(read_table(spark, str(samples / "sf0.001"), "documents")))

@@ -5,8 +5,11 @@ from collections import Counter
 from itertools import cycle
 
 import pytest
+import xxhash
 
+from fieldcost.llm import jobs
 from fieldcost.llm.mixing import mix_sources, plan_mix
+from tests.llm import corpora
 from tests.llm.corpora import ODD_TEXTS, documents, kept_rows, prose, spaced_words
 
 SOURCES = ["hot"] * 6 + ["", "Z", "a", "b", "b", "é", "￿", "😀", None]
@@ -49,6 +52,38 @@ def test_each_source_comes_within_one_document_of_its_target(plan):
         assert abs(taken - target) <= max(row.size for row in members)
 
 
+def seeded_hash(value: bytes | None, seed: int = xxhash.xxh64_intdigest(bytes(4), 42)) -> int:
+    """Spark's `xxhash64(0, value)`, which passes over a null."""
+    hashed = seed if value is None else xxhash.xxh64_intdigest(value, seed)
+    return (hashed + 2**63) % 2**64 - 2**63
+
+
+def test_job_takes_the_copies_of_one_sequential_pass(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    data_dir = corpora.write_tables(tmp_path, documents=corpora.documents_table(ROWS))
+    found = jobs.source_mix(session, data_dir).collect()
+
+    def turn(row) -> tuple:
+        as_bytes = None if row.doc_id is None else row.doc_id.to_bytes(8, "little")
+        return row.size, seeded_hash(as_bytes)
+
+    reached, expected = {}, Counter()
+    for row in sorted(found, key=turn):
+        offset = seeded_hash(None if row.source is None else row.source.encode()) % 10**9
+        start = reached.get(row.source, offset)
+        reached[row.source] = start + round(row.target / (row.source_size or 1) * 10**9)
+        copies = reached[row.source] // 10**9 - start // 10**9
+        expected[row.doc_id, copies, copies * row.size] += 1
+    assert Counter((row.doc_id, row.copies, row.taken) for row in found) == expected
+
+
+def test_offset_next_to_a_whole_number_gives_no_third_copy(spark):
+    rows = [(n, "a b c", "src8022655" if n < 10 else "zzz") for n in range(110)]
+    found = plan_mix(documents(spark, rows), [5, 2, 1], scale=1.5).where("doc_id < 10")
+    assert [row.copies for row in found.collect()] == [2] * 10
+
+
 def test_mix_repeats_rows_as_planned_whatever_the_partitioning(spark, plan):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
