@@ -3,13 +3,14 @@
 import math
 import string
 from collections.abc import Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldcost.llm.corpus import id_and_text
-from fieldcost.llm.expressions import indices, item, let, running_totals
+from fieldcost.llm.expressions import let, running_totals
 
 
 class Form(NamedTuple):
@@ -55,8 +56,9 @@ ALLOWED = (
     r"^\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}$",
     r"^(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}(?![a-z0-9])|[vV]?[0-9]++(?![A-Za-z])|[/_+-])++$",
     r"(?i)example|sample|placeholder|changeme|dummy|xxxxx",
-    r"(?i)abcdefgh|01234567",
+    r"(?i)abcdefgh(ijklmnopqrstuvwxyz)?|01234567(89)?",
 )
+_WINDOWS_PER_PIECE = 64
 
 
 def scan_secrets(
@@ -69,13 +71,15 @@ def scan_secrets(
     """Find the strings that have one of the `forms`, and those that are too random to be text.
 
     Candidates for the second kind are the runs of at least `window` characters of the last class.
-    Each is judged in the first class that holds all its characters, by the highest Shannon entropy
-    of any window in it, so padding does not hide a key. Candidates in which one of the `allowed`
-    patterns is found are passed over; matches of a form never are.
+    Whatever the `allowed` patterns match is cut out of a candidate, though never out of a form.
+    Each stretch that is left is judged in the first class that holds all its characters, by the
+    highest Shannon entropy of any window in it, and one random stretch marks the whole candidate.
+    So neither padding nor a harmless word hides a key.
 
     Returns a row for each row of `docs`, repeated or not: `doc_id` and `spans` of `kind`, `start`,
     exclusive `end` (both in code points) and `entropy` (null for forms). They are ordered by start,
-    then as the kinds are listed. A null text has none. Nothing is shuffled.
+    then as the kinds are listed. A null text has none, and an empty table gives no rows. Candidates
+    of any length are judged whole, in linear time. Nothing is shuffled.
     """
     text = F.col("text")
     found = [_of_form(text, form, rank) for rank, form in enumerate(forms)]
@@ -90,37 +94,38 @@ def scan_secrets(
     return id_and_text(docs).select("doc_id", F.explode(F.array(spans)).alias("spans"))
 
 
-def peak_entropy(candidate: Column, alphabet: Column, window: int) -> Column:
+def peak_entropy(text: Column, window: int) -> Column:
     """The most bits per character in any `window` of a string, which has at least one window.
 
-    The window slides one character at a time, carrying the count of each character and the sum of
-    c log2 c over those counts. A step changes two counts, and the sum by their two terms.
+    The window slides one character at a time, carrying the sum of c log2 c over its characters'
+    counts. A step raises one count and lowers another, and the characters that stay tell what those
+    two were. The string is taken in overlapping pieces, so a step costs the same in a long one.
     """
-    terms = F.lit([0.0, *(count * math.log2(count) for count in range(1, window + 1))])
-
-    def slide(symbols: Column) -> Column:
-        def step(state: Column, at: Column) -> Column:
-            entering, leaving = symbols[at], F.coalesce(item(symbols, at - window), F.lit(-1))
-            rising, falling = state.counts[entering], item(state.counts, leaving)
-            loss = F.when(at >= window, terms[falling] - terms[falling - 1]).otherwise(0.0)
-            change = F.when(entering != leaving, terms[rising + 1] - terms[rising] - loss)
-            total = state.total + change.otherwise(0.0)
-            counts = F.transform(
-                state.counts,
-                lambda count, n: count + (n == entering).cast("int") - (n == leaving).cast("int"),
-            )
-            least = F.when(at >= window - 1, F.least(state.least, total))
-            return F.struct(counts.alias("counts"), total.alias("total"), least.alias("least"))
-
-        empty = F.struct(
-            F.array_repeat(F.lit(0), F.length(alphabet)).alias("counts"),
-            F.lit(0.0).alias("total"),
-            F.lit(None).cast("double").alias("least"),
-        )
-        return math.log2(window) - F.aggregate(indices(F.size(symbols)), empty, step).least / window
-
-    characters = F.regexp_extract_all(candidate, F.lit("."), 0)
-    return let(F.transform(characters, lambda c: F.position(c, alphabet) - 1), slide)
+    terms = [0.0, *(count * math.log2(count) for count in range(1, window + 1))]
+    rises = F.lit([more - less for less, more in pairwise(terms)])
+
+    def changes(piece: Column) -> Column:
+        def change(at: Column) -> Column:
+            staying = piece.substr(F.greatest(at - window, F.lit(0)) + 1, F.least(at, full) - 1)
+
+            def rise(place: Column) -> Column:
+                others = F.replace(staying, F.substring(piece, place, 1))
+                return rises[F.least(at, full) - 1 - F.length(others)]
+
+            return rise(at) - F.when(at > window, rise(at - window)).otherwise(0.0)
+
+        return F.transform(F.sequence(F.lit(1), F.length(piece)), change)
+
+    def step(state: Column, change: Column) -> Column:
+        total, seen = state.total + change, state.seen + 1
+        least = F.when(seen >= window, F.least(state.least, total))
+        return F.struct(seen.alias("seen"), total.alias("total"), least.alias("least"))
+
+    full, empty = F.lit(window), F.expr("struct(0 AS seen, 0D AS total, double(NULL) AS least)")
+    overlapping = f"(?s)(?=(.{{{window},{window + _WINDOWS_PER_PIECE - 1}}}))"
+    pieces = F.regexp_extract_all(text, F.lit(f"{overlapping}.{{1,{_WINDOWS_PER_PIECE}}}"), 1)
+    sums = F.transform(pieces, lambda piece: F.aggregate(changes(piece), empty, step).least)
+    return math.log2(window) - F.array_min(sums) / window
 
 
 def _of_form(text: Column, form: Form, rank: int) -> Column:
@@ -138,23 +143,26 @@ def _random_strings(
     window: int,
     first_rank: int,
 ) -> Column:
-    alphabets, bits = F.lit([c.alphabet for c in classes]), F.lit([c.bits for c in classes])
+    bits = F.lit([c.bits for c in classes])
+    harmless = "|".join(f"(?:{pattern})" for pattern in allowed) or "(?!)"
+
+    def is_suspect(stretch: Column) -> Column:
+        return (F.length(stretch) >= window) & ~stretch.rlike(harmless)
+
+    def rate(stretch: Column) -> Column:
+        fits = [stretch.rlike(f"^{_any_of(c.alphabet)}++$") for c in classes]
+        narrowest = F.array_position(F.array(*fits), True).cast("int") - 1
+        entropy = F.round(peak_entropy(stretch, window), 6)
+        return F.struct(entropy.alias("entropy"), narrowest.alias("kind"))
 
     def judge(candidate: Column) -> Column:
-        fits = [candidate.text.rlike(f"^{_any_of(c.alphabet)}+$") for c in classes]
-        return let(
-            F.array_position(F.array(*fits), True).cast("int") - 1,
-            lambda n: _span(
-                candidate, n + first_rank, peak_entropy(candidate.text, alphabets[n], window)
-            ),
-        )
+        rated = F.transform(F.filter(F.split(candidate.text, harmless), is_suspect), rate)
+        worst = F.array_max(F.filter(rated, lambda x: x.entropy >= bits[x.kind]))
+        return let(worst, lambda x: _span(candidate, x.kind + first_rank, x.entropy))
 
     symbol = _any_of(classes[-1].alphabet)
-    candidates = _matches(text, f"(?<!{symbol}){symbol}{{{window},}}")
-    for pattern in allowed:
-        candidates = F.filter(candidates, lambda candidate: ~candidate.text.rlike(pattern))
-    judged = F.transform(candidates, judge)
-    return F.filter(judged, lambda span: span.entropy >= bits[span.rank - first_rank])
+    judged = F.transform(_matches(text, f"(?<!{symbol}){symbol}{{{window},}}"), judge)
+    return F.filter(judged, lambda span: span.entropy.isNotNull())
 
 
 def _any_of(alphabet: str) -> str:
@@ -178,5 +186,5 @@ def _span(match: Column, rank: Column, entropy: Column) -> Column:
         (match.end - F.length(match.text)).alias("start"),
         rank.alias("rank"),
         match.end.alias("end"),
-        F.round(entropy.cast("double"), 6).alias("entropy"),
+        entropy.cast("double").alias("entropy"),
     )
