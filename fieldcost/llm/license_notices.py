@@ -56,6 +56,16 @@ STANDARD_NOTICES = (
         " permitted provided that the following conditions are met",
         ("source and binary forms", "are permitted"),
     ),
+    Notice(
+        "bsd-2-clause",
+        "other materials provided with the distribution. THIS SOFTWARE IS PROVIDED",
+    ),
+    Notice(
+        "bsd-3-clause",
+        "may be used to endorse or promote products derived from this software without specific"
+        " prior written permission",
+        ("endorse or promote products", "prior written permission"),
+    ),
     Notice(
         "isc",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or"
@@ -77,4 +87,30 @@ STANDARD_NOTICES = (
     Notice("all-rights-reserved", "All rights reserved"),
 )
 
-NOTICES = FAMILY_NAMES + STANDARD_NOTICES
+# Widely used identifiers of the SPDX list. One with '-only' or '-or-later' matches its stem.
+SPDX_IDENTIFIERS = """
+    0BSD AGPL-3.0 Apache-2.0 Artistic-2.0 BSD-2-Clause BSD-3-Clause BSL-1.0 CC-BY-4.0 CC-BY-SA-4.0
+    CC0-1.0 EPL-1.0 EPL-2.0 GPL-2.0 GPL-3.0 ISC LGPL-2.1 LGPL-3.0 MIT MPL-2.0 Unlicense Zlib
+""".split()
+
+# How licences are named for short in running text.
+SHORT_NAMES = {
+    "agpl-3.0": ("AGPLv3", "AGPL v3", "AGPL 3.0"),
+    "apache-2.0": ("Apache 2.0",),
+    "bsd-2-clause": ("BSD 2-Clause", "2-Clause BSD", "Simplified BSD License"),
+    "bsd-3-clause": ("BSD 3-Clause", "3-Clause BSD", "New BSD License"),
+    "gpl-2.0": ("GPLv2", "GPL v2", "GPL 2.0"),
+    "gpl-3.0": ("GPLv3", "GPL v3", "GPL 3.0"),
+    "isc": ("ISC License",),
+    "lgpl-2.1": ("LGPLv2.1", "LGPL v2.1", "LGPL 2.1"),
+    "lgpl-3.0": ("LGPLv3", "LGPL v3", "LGPL 3.0"),
+    "mit": ("MIT licence", "MIT licensed"),
+    "mpl-2.0": ("MPL 2.0",),
+}
+
+NOTICES = (
+    *FAMILY_NAMES,
+    *STANDARD_NOTICES,
+    *(Notice(name.lower(), f"SPDX-License-Identifier: {name}") for name in SPDX_IDENTIFIERS),
+    *(Notice(label, name) for label, names in SHORT_NAMES.items() for name in names),
+)

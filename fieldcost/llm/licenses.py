@@ -38,7 +38,8 @@ def scan_licenses(
 
     Returns a row for each row of `docs`, repeated or not: `doc_id`, `n_words`, and `matches` with
     `start` (in words from 0), `notice` (its place in `notices`), `label` and `score`, in that
-    order. A null text has no words.
+    order. A null text has no words, a text of any length is scanned whole, and an empty table gives
+    no rows.
     """
     postings, templates = _index(notices, slack)
 

@@ -42,6 +42,26 @@ def test_each_notice_finds_itself(spark):
         assert (1, row.doc_id, NOTICES[row.doc_id].label, 1.0) in row.matches
 
 
+def test_tags_short_names_and_clauses_tell_licences_apart(spark):
+    clause = "other materials provided with the distribution.\n\n"
+    third = (
+        "3. Neither the name of its owner nor the names of its contributors may be used to endorse"
+        " or promote products derived from this software without specific prior written permission."
+    )
+    expected = {
+        "// SPDX-License-Identifier: MIT": {"mit"},
+        "# SPDX-License-Identifier: Apache-2.0": {"apache-2.0"},
+        "SPDX-License-Identifier: LGPL-2.1-or-later": {"lgpl-2.1"},
+        "BSD 3-Clause License": {"bsd-3-clause"},
+        "released under GPLv3": {"gpl-3.0"},
+        f"{clause}THIS SOFTWARE IS PROVIDED AS IS": {"bsd-2-clause"},
+        f"{clause}{third} THIS SOFTWARE IS PROVIDED AS IS": {"bsd-3-clause"},
+        "mit dem Zug um 2.03, clause 3": set(),
+    }
+    found = sorted(scan_licenses(documents(spark, enumerate(expected))).collect())
+    assert dict(zip(expected, ({match.label for match in x.matches} for x in found))) == expected
+
+
 def test_wording_may_vary_but_key_phrases_may_not(spark):
     notice = Notice(
         "made-up", "you may copy this fine work for any purpose", ("may copy", "purpose")
