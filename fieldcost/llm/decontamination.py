@@ -30,7 +30,8 @@ def find_contamination(
     Returns `doc_id`, `text_hash`, `n_words`, `n_hit` (words within any occurrence), `spans` (the
     `start` and exclusive `end` of each run of such words) and the sorted `item_ids`. Null and empty
     texts have no words. Rows with the same id and text, a null id too, are reported once. Items
-    that share an id count as one; an item without an id is searched for, but not listed.
+    that share an id count as one; an item without an id is searched for, but not listed. Texts of
+    any length are searched whole. Without documents there are no rows, and without items no hits.
     """
     windows = stage(_windows(benchmark, window))
     found = stage(_occurrences(docs, windows, window, gram))
@@ -132,8 +133,11 @@ def _matching(rows: DataFrame, table: DataFrame, key: str, value: str) -> DataFr
     if can_broadcast(table):
         joined = rows.join(F.broadcast(table), key, "left")
     else:
-        joined = _perhaps_in(rows, table, key).join(table, key, "left")
-    return joined.where(F.col(value).isNotNull() | F.col("is_first"))
+        # Most documents come this far without a key, and must not all go to one task.
+        lane = F.when(F.isnull(key), F.xxhash64(*_DOCUMENT)).otherwise(F.xxhash64(key))
+        probes = _perhaps_in(rows, table, key).withColumn("lane", lane)
+        joined = probes.join(table.withColumn("lane", F.xxhash64(key)), [key, "lane"], "left")
+    return joined.where(F.col(value).isNotNull() | F.col("is_first")).drop("lane")
 
 
 def _perhaps_in(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
