@@ -17,7 +17,6 @@ from fieldcost.llm.mixing import plan_mix
 from fieldcost.llm.pivot_search import top_inner_products
 from fieldcost.llm.secrets import FORMS, scan_secrets
 from fieldcost.llm.sharding import assign_shards
-from fieldcost.llm.subwords import SubwordClassifier
 from fieldcost.llm.token_files import read_token_files, tokenizer_file, write_token_files
 from fieldcost.llm.toxicity import score_toxicity, train_classifier
 from fieldcost.scale.staging import scratch_folder
@@ -44,15 +43,11 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> SubwordClassifier:
-    """A classifier of the documents, from four fifths of `labels`. The rest are kept to test it."""
-    return train_classifier(docs, read_table(spark, data_dir, "labels").where(~_is_held_out()))
-
-
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's toxicity, and whether its label was held out of training."""
+    """Each document's toxicity, learned from four fifths of `labels`. The rest are held out."""
     docs = read_documents(spark, data_dir)
-    return score_toxicity(docs, toxicity_model(spark, docs, data_dir)).select(
+    model = train_classifier(docs, read_table(spark, data_dir, "labels").where(~_is_held_out()))
+    return score_toxicity(docs, model).select(
         "doc_id",
         _is_held_out().alias("held_out"),
         "score",

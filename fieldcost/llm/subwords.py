@@ -12,10 +12,9 @@ import pyarrow.compute as pc
 
 from fieldcost.llm import arrays
 
-_GRAM_LENGTHS = (3, 4, 5)
+# Shorter runs are shared with too many harmless words, and would decide a short text's label.
+_GRAM_LENGTHS = (5, 6)
 _BUCKET_BITS = 20
-# Smaller bags are padded with zero vectors, so that noise in a few words does not decide a label.
-_LEAST_BAG = 1000
 _SCORED_BYTES_AT_ONCE = 2 << 20
 _BATCH_TEXTS = 32
 _LEAST_STEPS = 300
@@ -24,10 +23,12 @@ _EMBEDDING_RATE = 5.0
 _FAINT_GRADIENT = 2e-3
 # The number of imagined texts with the overall mix of labels that every subword starts from.
 _PRIOR_TEXTS = 4
+# How many standard errors a subword's labels must be from that mix before it is trained at all.
+_DOUBT = 2
 
 
 class Bags:
-    """The subwords of some texts: each word whole, and its runs of three to five characters.
+    """The subwords of some texts: each word whole, and its runs of five and six characters.
 
     Words are marked at both ends first, and subwords are hashed into buckets. Those are listed
     once for each distinct word, so a frequent word costs little.
@@ -54,7 +55,7 @@ class Bags:
         self._per_word = 1 + sum(np.maximum(lengths - n + 1, 0) for n in _GRAM_LENGTHS)
         self._word_ids, self._per_text = words.ids, words.lengths
         sizes = arrays.run_totals(self._per_word[words.ids], words.lengths)
-        self._sizes = np.maximum(sizes, _LEAST_BAG)
+        self._sizes = np.maximum(sizes, 1)
 
     def average(self, values: np.ndarray) -> np.ndarray:
         """Each text's mean of the `values` of its buckets; 0 for a text without words."""
@@ -158,7 +159,7 @@ def _lopsidedness(batches: list) -> np.ndarray:
     overall = holders.sum(axis=0, dtype=float) + 1
     holders += _PRIOR_TEXTS * overall / overall.sum()
     log_odds = np.log(holders[:, 1] / holders[:, 0] * overall[0] / overall[1])
-    return np.maximum(np.abs(log_odds) - np.sqrt((1 / holders).sum(axis=1)), 0)
+    return np.maximum(np.abs(log_odds) - _DOUBT * np.sqrt((1 / holders).sum(axis=1)), 0)
 
 
 def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

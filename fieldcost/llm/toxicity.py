@@ -9,6 +9,7 @@ from fieldcost.llm.corpus import id_and_text, join_side, limit_arrow_batches
 from fieldcost.llm.expressions import text_or_empty
 from fieldcost.llm.memory import returned_memory
 from fieldcost.llm.subwords import SubwordClassifier, fit
+from fieldcost.notices import logger
 from fieldcost.scale.staging import stage
 
 
@@ -25,6 +26,9 @@ def train_classifier(
     `bytes_per_label`. So the model does not depend on how rare toxicity is, and only those bytes
     leave the executors. Null ids and labels are ignored, and any label but 0 means toxic, even if
     another row says otherwise. Repeated rows count once.
+
+    Nothing can be learned without texts of both labels. Then there is a warning, and a classifier
+    that scores every text one third, so that none is dropped.
     """
     marked = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int") != 0).alias("toxic"))
     texts = id_and_text(docs).withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "text"))
@@ -41,13 +45,18 @@ def train_classifier(
     # The labels were drawn at different rates, so a second hash is needed to mix them.
     mixed = sample.select(F.xxhash64("draw").alias("turn"), "text", "toxic")
     table = mixed.toArrow().sort_by("turn")
+    if len(table["toxic"].unique()) < 2:
+        logger.warning("no text will count as toxic, as there are not examples of both labels")
+        table = table[:0]
     return fit(table["text"], table["toxic"].to_numpy().astype(np.int64), seed=seed)
 
 
 def score_toxicity(docs: DataFrame, model: SubwordClassifier) -> DataFrame:
     """For each row of `docs`, its `doc_id` and the `score` from 0 to 1 of its whole text.
 
-    Null and empty texts all get the same score, from the model's bias. Nothing is shuffled.
+    Null and empty texts all get the same score, from the model's bias. Repeated rows are each
+    scored, and an empty table gives no rows. A very long text is averaged whole, and needs up to
+    about 50 times its size in a Python worker. Nothing is shuffled.
     """
     return docs.select("doc_id", _score(docs, model).alias("score"))
 

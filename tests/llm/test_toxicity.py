@@ -1,17 +1,21 @@
 """The subword classifier, on made-up insults and on held-out labels."""
 
+import string
 from collections import Counter
+from functools import reduce
 from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 
 from fieldcost.llm import jobs, subwords
+from fieldcost.llm.arrays import extend_hash
 from fieldcost.llm.toxicity import drop_toxic, score_toxicity, train_classifier
 from tests.llm import corpora
-from tests.llm.corpora import ODD_TEXTS, documents, kept_rows, numbered, prose
+from tests.llm.corpora import ODD_TEXTS, documents, kept_rows, numbered, prose, spaced_words
 
 # Made-up words that stand for insults.
 INSULTS = ["grumblewort", "snarkfiddle", "blatherskunk"]
@@ -33,6 +37,57 @@ def test_unseen_misspellings_are_caught_by_their_subwords(model):
     assert (model.probabilities(pa.array([prose(n, 60) for n in range(500, 600)])) < 0.5).all()
 
 
+def buckets(text: str | None) -> list[int]:
+    def run_hash(run: str) -> int:
+        characters = np.array([[ord(character)] for character in run], np.uint64)
+        return int(reduce(extend_hash, characters, np.zeros(1, np.uint64))[0])
+
+    hashes = []
+    for word in filter(None, (x.strip(string.punctuation.encode()) for x in spaced_words(text))):
+        marked = f"<{word.decode()}>"
+        hashes.append(xxhash.xxh3_64_intdigest(word))
+        for n in (5, 6):
+            hashes += [run_hash(marked[at : at + n]) for at in range(len(marked) - n + 1)]
+    return [value >> 44 for value in hashes]
+
+
+def test_job_scores_are_the_softmax_of_each_texts_mean_embedding(spark, tmp_path, model):
+    diluted = [insulting(1, "snarkfiddle") + " w1" * 99 * n for n in range(9)]
+    texts = [*ODD_TEXTS[:-1], "grumble", *diluted]
+    docs = corpora.documents_table(enumerate(texts))
+    data_dir = corpora.write_tables(tmp_path, documents=docs, labels=pa.table({"doc_id": [1]}))
+    with patch("fieldcost.llm.jobs.train_classifier", return_value=model):
+        found = sorted(jobs.toxicity_scores(spark, data_dir).collect())
+    for text, row in zip(texts, found, strict=True):
+        bag = model.embeddings[buckets(text)].astype(float)
+        logits = bag.sum(axis=0) / max(len(bag), 1) @ model.output + model.bias
+        odds = np.exp(logits - logits.max())
+        assert row.score == pytest.approx(odds[1] / odds.sum(), rel=1e-3)
+
+
+def test_gradients_are_shared_out_as_the_mean_weighs_each_subword():
+    texts, errors = ["grumblewort and grumble", "", "and and"], [0.5, 9.0, -0.25]
+    expected = Counter()
+    for text, error in zip(texts, errors):
+        for bucket in buckets(text):
+            expected[bucket] += error / len(buckets(text))
+    shares = subwords.Bags(pa.array(texts)).spread(np.array(errors))
+    assert {bucket: shares[bucket] for bucket in np.flatnonzero(shares)} == pytest.approx(expected)
+
+
+def test_lone_words_that_only_begin_like_an_insult_stay_clean(model):
+    assert (model.probabilities(pa.array(["grub", "snack", "blank", "fiddy", "worth"])) < 0.5).all()
+
+
+@pytest.mark.parametrize("marks", [[1, 1], [0, 0], []], ids=["all toxic", "all clean", "none"])
+def test_labels_of_one_kind_warn_and_drop_nothing(spark, caplog, marks):
+    rows = [(n, insulting(n, "snarkfiddle")) for n in range(4)]
+    docs = documents(spark, rows)
+    labels = spark.createDataFrame(list(enumerate(marks)), "doc_id long, toxic int")
+    assert kept_rows(drop_toxic(docs, train_classifier(docs, labels))) == Counter(rows)
+    assert "not examples of both labels" in caplog.text
+
+
 def test_the_end_of_a_long_text_counts(model):
     clean = prose(1, 600_000)
     without, with_insults = model.probabilities(pa.array([clean, clean + " grumblewort" * 30_000]))
