@@ -16,35 +16,56 @@ from fieldcost.llm.corpus import read_documents, read_table
 from fieldcost.llm.decontamination import drop_contaminated
 from fieldcost.llm.jaccard import drop_near_duplicates
 from fieldcost.llm.mixing import mix_sources
-from fieldcost.llm.toxicity import drop_toxic
+from fieldcost.llm.toxicity import drop_toxic, train_classifier
 from fieldcost.scale.staging import scratch_folder, scratch_scope
 from fieldcost.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier trained on `labels` finds toxic. No labels drop none."""
-    return drop_toxic(docs, jobs.toxicity_model(spark, docs, sf_dir))
+    """Drop the documents that a classifier trained on `labels` finds toxic.
+
+    Without labelled documents of both kinds, none is dropped. Each row is judged by its whole text
+    alone, a null text as the empty one, so repeated rows stay or go together. Other columns pass
+    through, null or not, and an empty table stays empty.
+    """
+    return drop_toxic(docs, train_classifier(docs, read_table(spark, sf_dir, "labels")))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of copies and near copies, and all without words."""
+    """Keep the document with the least id of each group of copies and near copies.
+
+    Texts are compared whole. Those that are null or have no words all stay, and of other repeated
+    rows one does. A null id comes last. Other columns pass through, and an empty table stays empty.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten words in a row of a `benchmark` item, or a shorter item."""
+    """Drop the documents that hold ten words in a row of a `benchmark` item, or a shorter item.
+
+    Texts are searched whole. Null and empty ones stay, and repeated rows stay or go together. Other
+    columns pass through, null or not, and an empty table stays empty.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document up to twice, under its own id, so that sources meet their targets."""
+    """Take each document up to twice, under its own id, so that sources meet their targets.
+
+    A document is taken whole or not at all. A null source is a source of its own, a null text has
+    no words, and repeated rows each count. Other columns pass through, and an empty table stays so.
+    """
     return mix_sources(docs, **jobs.MIX)
 
 
 def write_tokens(
     spark: SparkSession, docs: DataFrame, sf_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Write every row's token ids, a null text's being just the end id, and return their index."""
+    """Write the token ids of every row's whole text in the order of ids, and return their index.
+
+    So a document's two copies lie side by side, and null ids come first. A null or empty text is
+    just the end id. Other columns are ignored, and an empty table gives an empty index.
+    """
     return jobs.export_tokens(docs, out_dir)
 
 
