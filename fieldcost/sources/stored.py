@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 
@@ -17,6 +18,8 @@ from fieldcost.sources.folders import Folder
 UNDATED = "undated"
 _MONTH = "stored_month"
 _LIKELY_YEARS = (1990, 2099)
+# A load is merged with the later ones only once they hold this share of its rows.
+_WORTH_MERGING = 0.5
 
 
 def by_month(moment: ColumnOrName) -> Column:
@@ -84,7 +87,7 @@ class StoredTable:
         return self._read_folders(chosen, StructType.fromJson(listing["schema"]))
 
     def note(self) -> dict:
-        """What the writer noted with the last update, if anything."""
+        """What writers have noted with their updates. The latest value of each entry counts."""
         return self._listing(self.version()).get("note") or {}
 
     def replace(
@@ -93,7 +96,7 @@ class StoredTable:
         """Make `rows` the whole table, or replace only `months` by their share of `rows`."""
         if months is not None:
             rows = rows.where(self._month.isin(list(months)))
-        self._update(rows, lambda month: months is not None and month not in months, note)
+        self._update(rows, lambda month, _: months is not None and month not in months, note)
 
     def replace_if_changed(self, rows: DataFrame) -> None:
         """Make `rows` the whole table, unless it holds just those already."""
@@ -101,11 +104,24 @@ class StoredTable:
         if stored is None or not rows.exceptAll(stored).union(stored.exceptAll(rows)).isEmpty():
             self.replace(rows)
 
-    def append(self, rows: DataFrame) -> Load:
+    def append(self, rows: DataFrame, note: dict | None = None) -> Load:
         """Add the rows."""
-        written = self._update(rows, lambda month: True)
+        written = self._update(rows, lambda month, folder: True, note)
         return Load(self._read_folders(written.values(), rows.schema), list(written))
 
+    def rewrite(
+        self, folders: Collection[str], change: Callable[[DataFrame], DataFrame], note: dict
+    ) -> None:
+        """Replace some of the `folders` by one for each month, with `change` of their rows."""
+        rows = self._read_folders(folders, self.read([]).schema)
+        self._update(change(rows), lambda _, folder: folder not in folders, note)
+
+    def count_rows(self, folders: Collection[str]) -> dict[str, int]:
+        """How many rows each of some `folders` holds. No column is read."""
+        files = self._read_folders(folders, self.read([]).schema).groupBy("_metadata.file_path")
+        folder = F.regexp_extract("file_path", r"(data/[^/]+/[^/]+)/[^/]+$", 1)
+        return dict(files.count().groupBy(folder).sum("count").collect())
+
     def months_of(self, rows: DataFrame) -> list[str]:
         """The months that the rows would fall in."""
         return rows.agg(F.collect_set(self._month)).first()[0]
@@ -125,9 +141,9 @@ class StoredTable:
         return sorted(f"{self._path}/{folder}" for folder in present - in_use)
 
     def _update(
-        self, rows: DataFrame, keeps: Callable[[str], bool], note: dict | None = None
+        self, rows: DataFrame, keeps: Callable[[str, str], bool], note: dict | None
     ) -> dict[str, str]:
-        """Add the rows to the months that it `keeps`, and return the new folder of each month."""
+        """Add the rows to the months' folders that it `keeps`, and return each month's new one."""
         version, update = self.version(), f"data/{uuid.uuid4().hex}"
         labelled = rows.withColumn(_MONTH, self._month)
         if self._is_partitioned:
@@ -135,7 +151,11 @@ class StoredTable:
             labelled = labelled.hint("rebalance", _MONTH)
         labelled.write.partitionBy(_MONTH).parquet(f"{self._path}/{update}")
 
-        months = {m: folders for m, folders in self._listing(version)["months"].items() if keeps(m)}
+        former, months = self._listing(version), {}
+        for month, folders in former["months"].items():
+            if kept := [folder for folder in folders if keeps(month, folder)]:
+                months[month] = kept
+        note = (former.get("note") or {}) | (note or {})
         written = {name.partition("=")[2]: f"{update}/{name}" for name in self._names_in(update)}
         for month, folder in written.items():
             months.setdefault(month, []).append(folder)
@@ -160,8 +180,9 @@ class MergedTable:
     """A stored table that holds `reduce` of all the rows ever merged into it.
 
     Rewriting a month for every late row would cost far more than the load itself. So a load is
-    only appended, and months with several loads are reduced when they are read. A month is
-    rewritten once it has more than `most_loads`.
+    only appended, and months with several loads are reduced when they are read. Once a month has
+    more than `most_loads`, its small loads are merged with each other. A large one is left alone
+    until the later ones hold half as many rows, so a row is rewritten only a few times in all.
 
     `reduce` must work month by month, and ignore both repeated rows and the order of loads.
     Merging the same rows twice then changes nothing.
@@ -174,16 +195,17 @@ class MergedTable:
         self._reduce = reduce
         self._most_loads = most_loads
 
-    def merge(self, reduced: DataFrame) -> Load:
+    def merge(self, reduced: DataFrame, note: dict | None = None) -> Load:
         """Add rows that are already reduced among themselves."""
-        load = self.stored.append(reduced)
-        self.compact(self._most_loads)
+        load = self.stored.append(reduced, note)
+        if crowded := [x for x in self.stored.folders().values() if len(x) > self._most_loads]:
+            self._thin_out(crowded)
         return load
 
-    def compact(self, most_loads: int = 1) -> None:
-        """Rewrite the months that have more loads than this in their reduced form."""
-        if crowded := [m for m, loads in self.stored.folders().items() if len(loads) > most_loads]:
-            self.stored.replace(self._reduce(self.stored.read(crowded)), crowded)
+    def compact(self) -> None:
+        """Rewrite every month that has several loads in its reduced form."""
+        if unreduced := [month for month, loads in self.stored.folders().items() if len(loads) > 1]:
+            self.stored.replace(self._reduce(self.stored.read(unreduced)), unreduced)
 
     def read(
         self, months: Collection[str] | None = None, keys: DataFrame | None = None
@@ -199,6 +221,18 @@ class MergedTable:
         settled = rows_of(folders.keys() - unreduced)
         return settled.unionByName(self._reduce(rows_of(unreduced))) if unreduced else settled
 
+    def _thin_out(self, months: list[list[str]]) -> None:
+        """Merge the latest loads of each month. Those that stay need never be counted again."""
+        sizes, merged = Counter(self.stored.note().get("rows")), set()
+        if uncounted := [load for loads in months for load in loads if load not in sizes]:
+            sizes.update(self.stored.count_rows(uncounted))
+        for oldest, *later in months:
+            while len(later) > 1 and sum(sizes[x] for x in later) < _WORTH_MERGING * sizes[oldest]:
+                oldest, *later = later
+            merged.update([oldest, *later])
+        staying = {load: size for load, size in sizes.items() if load not in merged}
+        self.stored.rewrite(merged, self._reduce, {"rows": staying})
+
 
 class KeyedTable:
     """A merged table in which the latest row for each `key` counts. The key decides the month."""

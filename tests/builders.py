@@ -1,8 +1,11 @@
 """Building small input tables, and reading results. All names and figures are made up."""
 
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -11,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fieldcost.plans.sql import statement
 from fieldcost.sources.schemas import ROSTER_FLAGS, TABLE_COLUMNS
+from fieldcost.sources.stored import StoredTable
 
 RECEIVED = datetime(2025, 6, 30, 18)
 
@@ -74,6 +78,19 @@ def report_parts(folder: Path) -> list[list[str]]:
     return [part.read_text().splitlines() for part in sorted(folder.glob("*.csv"))]
 
 
+@contextmanager
+def months_read() -> Iterator[dict[str, set[str]]]:
+    """Gather the months that are read of each stored table, under the last part of its path."""
+    months, read = defaultdict(set), StoredTable._read_folders
+
+    def noted(table: StoredTable, folders, schema) -> DataFrame:
+        months[Path(table._path).name].update(folder.partition("=")[2] for folder in folders)
+        return read(table, folders, schema)
+
+    with patch.object(StoredTable, "_read_folders", noted):
+        yield months
+
+
 def column(result: DataFrame, name: str, order: str = "row_id") -> list:
     """One column of a result, in the order of another."""
     return [row[name] for row in sorted(result.collect(), key=lambda row: row[order])]

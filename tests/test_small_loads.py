@@ -2,7 +2,6 @@
 
 import random
 from datetime import datetime, timedelta
-from unittest.mock import patch
 
 from fieldcost.operators.history import visit_updates
 from fieldcost.operators.ledgers import timesheet
@@ -10,7 +9,7 @@ from fieldcost.plans.inputs import Inputs
 from fieldcost.plans.ledgers import refresh_warehouse, shift_ledger
 from fieldcost.sources.stored import StoredTable
 from fieldcost.streaming import live_tables
-from tests.builders import frame, visit, worker, write_tables
+from tests.builders import frame, months_read, visit, worker, write_tables
 from tests.worked import call, sent
 
 LATER = {"received_at": datetime(2026, 1, 1)}
@@ -26,20 +25,17 @@ def at(moment: datetime, engineer="Ann", **cells) -> dict:
 YEAR = [at(datetime(2024, 1, 3, 9) + timedelta(weeks=week)) for week in range(52)]
 
 
-def months_read(spark, table: live_tables.LiveTable, stored_as: str, line: dict) -> set[str]:
+def read_for(spark, table: live_tables.LiveTable, stored_as: str, line: dict) -> set[str]:
     table.apply(frame(spark, "visit_rows", YEAR))
-    with patch.object(
-        StoredTable, "_read_folders", autospec=True, side_effect=StoredTable._read_folders
-    ) as read:
+    with months_read() as months:
         table.apply(frame(spark, "visit_rows", [{**line, "row_id": 99}]))
-    reads = [call.args[1] for call in read.call_args_list if call.args[0]._path.endswith(stored_as)]
-    return {folder.partition("=")[2] for folders in reads for folder in folders}
+    return months[stored_as]
 
 
 def test_timesheet_reads_only_the_months_around_a_late_line(spark, tmp_path):
     table = live_tables.LiveTimesheet(spark, str(tmp_path))
     late = at(datetime(2024, 6, 13, 9), **LATER)
-    assert months_read(spark, table, "history", late) == {"2024-05", "2024-06", "2024-07"}
+    assert read_for(spark, table, "history", late) == {"2024-05", "2024-06", "2024-07"}
     assert table.read().count() == 53
 
 
@@ -68,7 +64,7 @@ def test_reports_read_only_the_months_of_the_export(spark, tmp_path):
     inputs = Inputs(spark, write_tables(tmp_path))
     table = live_tables.LiveVisitReports(spark, str(tmp_path), inputs.roster, inputs.rate_changes)
     late = at(datetime(2024, 1, 3, 12), **LATER)
-    assert months_read(spark, table, "lines", late) == {"2024-01", "2026-01"}
+    assert read_for(spark, table, "lines", late) == {"2024-01", "2026-01"}
 
 
 def test_one_changed_job_touches_one_partition_of_the_board(spark, tmp_path):
@@ -81,6 +77,21 @@ def test_one_changed_job_touches_one_partition_of_the_board(spark, tmp_path):
     assert sorted(map(len, loads)) == [1] * 31 + [2]
 
 
+def test_twenty_small_batches_do_not_rewrite_a_large_board(spark, tmp_path):
+    def changed_jobs(jobs: int, batch: int):
+        return spark.range(jobs, numPartitions=1).selectExpr("string(id) job_number", f"{batch} n")
+
+    board = live_tables.LiveJobBoard(spark, str(tmp_path))
+    stored = StoredTable(spark, f"{tmp_path}/board")
+    board.apply(changed_jobs(100_000, 0))
+    first = stored.folders()
+    for batch in range(1, 21):
+        board.apply(changed_jobs(200, batch))
+    assert {partition: loads[:1] for partition, loads in stored.folders().items()} == first
+    assert max(map(len, stored.folders().values())) == 6
+    assert dict(board.read().groupBy("n").count().collect()) == {0: 99_800, 20: 200}
+
+
 def test_shift_ledger_is_costed_once_for_all_loads(spark, tmp_path):
     lines = [call("Ann", day, **sent(day)) for day in (3, 20)]
     assert shift_ledger(spark, write_tables(tmp_path, visit_rows=lines), str(tmp_path)).count() == 2

@@ -75,6 +75,18 @@ def test_loads_are_appended_until_their_month_is_crowded(spark, table):
     assert column(merged.read(["2025-02"]), "row_id") == [2]
 
 
+def test_large_load_is_rewritten_only_once_later_ones_hold_half_as_many_rows(spark, tmp_path):
+    stored = StoredTable(spark, str(tmp_path))
+    merged = MergedTable(stored, lambda rows: rows.distinct(), most_loads=2)
+    merged.merge(spark.range(20))
+    [large], still_there = stored.folders()["undated"], []
+    for first in (20, 23, 26, 29):
+        merged.merge(spark.range(first, first + 3))
+        still_there.append(large in stored.folders()["undated"])
+    assert still_there == [True, True, True, False]
+    assert column(merged.read(), "id", "id") == list(range(32))
+
+
 def test_upsert_replaces_by_key_and_deletes_within_its_scope(spark, tmp_path):
     def rows(*values):
         return spark.createDataFrame(list(values), "team string, day int, hours int")
