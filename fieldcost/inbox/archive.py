@@ -1,7 +1,5 @@
 """Rebuilding the history of costed shifts from published reports, once the exports are gone."""
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,14 +7,14 @@ from fieldcost.functions.columns import or_false
 from fieldcost.functions.text import empty_to_null
 from fieldcost.notices import warn_about
 from fieldcost.operators.layout import VISIT_REPORT
-from fieldcost.scale.joins import lacking_keys, look_up
+from fieldcost.scale.joins import having_keys, lacking_keys, look_up
 from fieldcost.scale.staging import scratch_scope, stage
-from fieldcost.sources import file_tasks
-from fieldcost.sources.csv_exports import CsvScan, scan_csv_files
-from fieldcost.sources.files import dealt_by, in_tasks, located
-from fieldcost.sources.stored import MergedTable, StoredTable, by_month
+from fieldcost.sources.csv_exports import CsvScan, is_csv, scan_csv_files
+from fieldcost.sources.published import published_parts, with_faults
+from fieldcost.sources.stored import KeyedTable, MergedTable, StoredTable, by_month
 
 _HEADERS = {column.name: column.header for column in VISIT_REPORT}
+_EDITION = ("report_name", "edition")
 _SHIFT = {"engineer": "string", "real_date_each_row": "date"}
 _MEASURES = {
     "pay_month": "string",
@@ -33,46 +31,50 @@ _STAMP = r"(?s)\A.*_clean_(\d{4})(\d\d)(\d\d)_(\d\d)(\d\d)(\d\d).*"
 
 
 class ReportArchive:
-    """The shifts of all the visit reports loaded so far, as published, stored under `path`."""
+    """The shifts of all the visit reports loaded so far, as published, stored under `path`.
+
+    Shifts are stored with the edition of their report, and count from the moment when that is
+    entered as the current one. So a stopped load shows nothing, and a new edition replaces the old.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         shifts = StoredTable(spark, f"{path}/shifts", by_month("published_at"))
-        loaded = StoredTable(spark, f"{path}/loaded")
         self._shifts = MergedTable(shifts, lambda rows: rows.distinct())
-        self._loaded = MergedTable(loaded, lambda rows: rows.distinct())
+        self._editions = KeyedTable(StoredTable(spark, f"{path}/editions"), ["report_name"])
 
     @scratch_scope()
     def load(self, folder: str) -> None:
-        """Add the reports in the folder that are new, each a single file or a folder of parts.
+        """Take in the folder's new and replaced reports, each a single file or a folder of parts.
 
-        A report that is still being written, or cannot be read, is left for a later load.
+        Just the parts that a report's marker lists are read, and then held against it, so parts of
+        two runs are never mixed. A report that is unfinished, damaged, or replaced meanwhile is
+        warned about and left for a later load. Until then, any edition loaded earlier stands.
         """
-        scan = scan_csv_files(self._new_files(folder), folder)
-        broken = scan.files.dropna(subset="problem").select("report_name", "problem")
+        parts = published_parts(self._spark, folder).where(is_csv("report_name"))
+        if not self._editions.is_new():
+            parts = lacking_keys(parts, self._editions.read())
+        parts = stage(parts)
+        scan = scan_csv_files(parts.dropna(subset="edition"), folder)
+
+        fault = F.coalesce("fault", F.when(F.isnull("edition"), "unfinished")).alias("problem")
+        faults = with_faults(parts, folder).select("report_name", fault)
+        broken = stage(faults.union(scan.files.select(*faults.columns)).dropna())
         warn_about(broken, "not loaded")
         files = lacking_keys(scan.files, broken.select("report_name"))
-        if not (self._loaded.stored.version() and files.isEmpty()):
+        if self._editions.is_new() or not files.isEmpty():
             self._shifts.merge(_shifts_in(scan, files))
-            self._loaded.merge(files.select("report_name").distinct())
+            self._editions.upsert(files.select(*_EDITION).distinct())
 
     def read(self) -> DataFrame:
         """The shifts, each `reported_again` if a later report has one of its engineer and date."""
-        shifts, day = self._shifts.read(), ["engineer", "business_date"]
+        shifts = having_keys(self._shifts.read(), self._editions.read()).drop("edition")
+        day = ["engineer", "business_date"]
         report = F.struct("published_at", "report_name")
         latest = shifts.dropna(subset=day).groupBy(*day).agg(F.max(report).alias("latest"))
         again = or_false(report < F.col("latest")).alias("reported_again")
         return look_up(shifts, latest, day).select(*shifts.columns, again)
 
-    def _new_files(self, folder: str) -> DataFrame:
-        once = self._spark.range(1, numPartitions=1)
-        place = {"location": located(once, folder)}
-        reports = in_tasks(once, partial(file_tasks.list_reports, **place), file_tasks.REPORTS)
-        if self._loaded.stored.version():
-            reports = lacking_keys(reports, self._loaded.read())
-        look_inside = partial(file_tasks.list_parts, **place)
-        return stage(in_tasks(dealt_by(reports, "report_name"), look_inside, file_tasks.PARTS))
-
 
 def _shifts_in(scan: CsvScan, files: DataFrame) -> DataFrame:
     """A shift is a report's records of one engineer and date. The last has its measures."""
@@ -88,16 +90,16 @@ def _shifts_in(scan: CsvScan, files: DataFrame) -> DataFrame:
     }
     line_no = F.col("lines_before") + F.col("record_no")
     return (
-        scan.records(parts, "report_name", "lines_before", "places")
+        scan.records(parts, *_EDITION, "lines_before", "places")
         .withColumns(cells)
-        .groupBy("report_name", "engineer", F.col("real_date_each_row").alias("business_date"))
+        .groupBy(*_EDITION, "engineer", F.col("real_date_each_row").alias("business_date"))
         .agg(
             F.count("*").alias("visits"),
             F.max(line_no).alias("line_no"),
             F.max_by(F.struct(*_MEASURES), line_no).alias("last"),
         )
         .select(
-            "report_name",
+            *_EDITION,
             "line_no",
             _published_at().alias("published_at"),
             "engineer",

@@ -68,9 +68,9 @@ def describe_csv_files(listing: DataFrame, folder: str) -> DataFrame:
     return _describe(listing, _parse_blocks(listing, folder, BLOCK_BYTES, summary_only=True))
 
 
-def is_csv() -> Column:
-    """Whether `file_name` ends in '.csv', in any case."""
-    return F.col("file_name").rlike(r"(?i)\.csv\z")
+def is_csv(name: str = "file_name") -> Column:
+    """Whether the name in this column ends in '.csv', in any case."""
+    return F.col(name).rlike(r"(?i)\.csv\z")
 
 
 def cell_value(cell: Column) -> Column:

@@ -9,10 +9,11 @@ import posixpath
 import re
 import sys
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
+from copy import copy
 from io import BufferedReader
-from itertools import count, groupby, islice, takewhile
+from itertools import groupby, islice
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Batches = Iterator[pa.RecordBatch]
 
-PART_NAME = "part-%06d.csv"
 _RECORDS_PER_BATCH = 10_000
 # Errors that are the file's own. Any other fails the task, so that Spark tries it again.
 _PROBLEMS = {
@@ -38,6 +38,7 @@ _PROBLEMS = {
     PermissionError: "no permission to read",
 }
 
+NAMED = pa.schema({"file_name": pa.string()})
 LISTED = pa.schema({"file_name": pa.string(), "size": pa.int64(), "modified_ns": pa.int64()})
 QUOTE_STATES = pa.schema(
     {"file_name": pa.string(), "block": pa.int64(), "opens": pa.bool_(), "stays_open": pa.bool_()}
@@ -54,9 +55,6 @@ RECORDS = pa.schema(
     }
 )
 WRITTEN = pa.schema({"file_name": pa.string(), "size": pa.int64()})
-REPORTS = pa.schema({"report_name": pa.string()})
-PARTS = pa.schema({"report_name": pa.string(), "file_name": pa.string(), "size": pa.int64()})
-COUNTED = pa.schema({"report_name": pa.string(), "records": pa.list_(pa.int64())})
 MOVED = pa.schema({"file_name": pa.string(), "problem": pa.string()})
 
 
@@ -71,12 +69,20 @@ class SharedFolder:
             self._files, root = fs.FileSystem.from_uri(re.sub(r"^s3a:", "s3:", location))
             self._root = root.rstrip("/")
 
-    def entries(self, subfolder: str = "") -> Iterator[fs.FileInfo]:
-        """What lies directly in the folder or a subfolder. A mounted one is read entry by entry."""
-        path = posixpath.join(self._root, subfolder)
-        if isinstance(self._files, fs.LocalFileSystem):
-            return (self._files.get_file_info(entry.path) for entry in os.scandir(path))
-        return iter(self._files.get_file_info(fs.FileSelector(path)))
+    def subfolder(self, name: str) -> "SharedFolder":
+        """The folder of this name within this one, which need not exist yet."""
+        inner = copy(self)
+        inner._root = f"{self._root}/{name}"
+        return inner
+
+    def names(self) -> Iterator[str]:
+        """What lies directly in the folder. Only a mounted one is read entry by entry.
+
+        A name that is not Unicode is passed over, as nothing here could open it.
+        """
+        if not isinstance(self._files, fs.LocalFileSystem):
+            return (x.base_name for x in self._files.get_file_info(fs.FileSelector(self._root)))
+        return (x.name for x in os.scandir(self._root) if not re.search(r"[\ud800-\udfff]", x.name))
 
     def info(self, name: str) -> fs.FileInfo:
         """The kind, size and time of whatever has this name."""
@@ -115,44 +121,23 @@ class SharedFolder:
             if self._files.get_file_info(draft).is_file:
                 self._files.delete_file(draft)
 
-    def move(self, name: str, target: "SharedFolder") -> None:
-        """Move a file to another folder of the same file system."""
+    def move(self, name: str, target: "SharedFolder", new_name: str | None = None) -> None:
+        """Move a file to a folder of the same file system, perhaps under a new name."""
         self._files.create_dir(target._root)
-        self._files.move(f"{self._root}/{name}", f"{target._root}/{name}")
+        self._files.move(f"{self._root}/{name}", f"{target._root}/{new_name or name}")
 
 
-def list_files(_: Batches, location: str) -> Batches:
-    """The name, size and modification time of each file, in batches of bounded size."""
-    files = (entry for entry in SharedFolder(location).entries() if entry.is_file)
-    while some := list(islice(files, _RECORDS_PER_BATCH)):
-        entries = [(file.base_name, file.size, file.mtime_ns) for file in some]
-        yield pa.record_batch(list(map(list, zip(*entries))), schema=LISTED)
+def list_names(_: Batches, location: str) -> Batches:
+    """The `file_name` of each entry of the folder, in batches of bounded size."""
+    return as_batches(({"file_name": name} for name in SharedFolder(location).names()), NAMED)
 
 
-def list_reports(_: Batches, location: str) -> Batches:
-    """The names of the files and folders that end in '.csv', in batches of bounded size."""
-    names = (entry.base_name for entry in SharedFolder(location).entries())
-    while some := list(islice(names, _RECORDS_PER_BATCH)):
-        yield pa.record_batch([[n for n in some if n.lower().endswith(".csv")]], schema=REPORTS)
-
-
-def list_parts(reports: Batches, location: str) -> Batches:
-    """The files of each report: itself if it is one, else its parts once they are all there."""
+def describe_files(names: Batches, location: str) -> Batches:
+    """The size and modification time of each of the named entries that is a file."""
     folder = SharedFolder(location)
-
-    def files_of(report: str) -> dict[str, fs.FileInfo]:
-        if folder.holds(report):
-            return {report: folder.info(report)}
-        inside = folder.entries(report) if folder.holds(f"{report}/_SUCCESS") else []
-        return {f"{report}/{x.base_name}": x for x in inside if x.base_name.startswith("part-")}
-
-    for batch in reports:
-        files = [
-            {"report_name": report, "file_name": name, "size": file.size}
-            for report in batch["report_name"].to_pylist()
-            for name, file in files_of(report).items()
-        ]
-        yield pa.RecordBatch.from_pylist(files, PARTS)
+    entries = ((row, folder.info(row["file_name"])) for row in as_rows(names))
+    files = (row | {"size": x.size, "modified_ns": x.mtime_ns} for row, x in entries if x.is_file)
+    return as_batches(files, LISTED)
 
 
 def unchanged_files(files: Batches, location: str) -> Batches:
@@ -165,7 +150,7 @@ def unchanged_files(files: Batches, location: str) -> Batches:
 def find_quote_states(blocks: Batches, location: str) -> Batches:
     """For each block, whether it ends inside quotes: begun outside them, and begun inside."""
     folder = SharedFolder(location)
-    for block in _rows(blocks):
+    for block in as_rows(blocks):
         try:
             with folder.open(block["file_name"]) as stream:
                 opens, stays_open = quote_states(stream, block["start"], block["end"])
@@ -183,7 +168,7 @@ def read_records(blocks: Batches, location: str, summary_only: bool = False) ->
     `summary_only`, a block is parsed in full, but only its first row is handed to Spark.
     """
     folder = SharedFolder(location)
-    for block in _rows(blocks):
+    for block in as_rows(blocks):
         problem = None
         try:
             with folder.open(block["file_name"]) as stream:
@@ -208,11 +193,11 @@ def write_files(pieces: Batches, locations: Sequence[str]) -> Batches:
     """Write each run of (`file_name`, `text`) rows as that file, in every one of the folders."""
     folders = [SharedFolder(location) for location in locations]
     written = []
-    for name, chunks in groupby(_chunks(pieces), key=lambda chunk: chunk[0]):
+    for name, texts in texts_by_file(pieces):
         size = 0
         with ExitStack() as files:
             streams = [files.enter_context(folder.create(name)) for folder in folders]
-            for _, text in chunks:
+            for text in texts:
                 size += text.size
                 for stream in streams:
                     stream.write(text)
@@ -220,29 +205,6 @@ def write_files(pieces: Batches, locations: Sequence[str]) -> Batches:
     yield pa.RecordBatch.from_pylist(written, WRITTEN)
 
 
-def write_parts(pieces: Batches, locations: Sequence[str]) -> Batches:
-    """Like `write_files`, for parts of reports. Counts the data records found in each copy."""
-    folders = [SharedFolder(location) for location in locations]
-
-    def found(folder: SharedFolder, name: str) -> int:
-        with folder.open(name) as stream:
-            return count_records(stream) - 1
-
-    names = [part["file_name"] for part in _rows(write_files(pieces, locations))]
-    records = [[found(folder, name) for folder in folders] for name in names]
-    yield pa.record_batch([list(map(posixpath.dirname, names)), records], schema=COUNTED)
-
-
-def seal_reports(reports: Batches, locations: Sequence[str]) -> Batches:
-    """Reduce any files beyond each report's `parts` to its `header`, and mark it as whole."""
-    folders = [SharedFolder(location) for location in locations]
-    for batch in reports:
-        for report in batch.to_pylist():
-            for folder in folders:
-                _seal(folder, report["report_name"], report["parts"], report["header"])
-        yield batch.select(COUNTED.names)
-
-
 def archive_files(files: Batches, location: str, archive: str) -> Batches:
     """Move each file to its `shelf` in the archive, and list those that could not be moved.
 
@@ -250,7 +212,7 @@ def archive_files(files: Batches, location: str, archive: str) -> Batches:
     """
     folder = SharedFolder(location)
     failures = []
-    for file in _rows(files):
+    for file in as_rows(files):
         name = file["file_name"]
         try:
             if folder.still_holds(file):
@@ -260,10 +222,23 @@ def archive_files(files: Batches, location: str, archive: str) -> Batches:
     yield pa.RecordBatch.from_pylist(failures, MOVED)
 
 
-def _rows(batches: Batches) -> Iterator[dict]:
+def as_rows(batches: Batches) -> Iterator[dict]:
+    """The rows one by one."""
     return (row for batch in batches for row in batch.to_pylist())
 
 
+def as_batches(rows: Iterator[dict], schema: pa.Schema) -> Batches:
+    """The rows in batches of bounded size. Columns that a row lacks are null."""
+    while some := list(islice(rows, _RECORDS_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(some, schema)
+
+
+def texts_by_file(pieces: Batches) -> Iterator[tuple[str, Iterable[pa.Buffer]]]:
+    """The name of each run of (`file_name`, `text`) rows, and its texts, to be read in turn."""
+    for name, chunks in groupby(_chunks(pieces), key=lambda chunk: chunk[0]):
+        yield name, (text for _, text in chunks)
+
+
 def _chunks(pieces: Batches) -> Iterator[tuple[str, pa.Buffer]]:
     """The name and joined text of each run of rows for one file within a batch."""
     for batch in pieces:
@@ -271,11 +246,3 @@ def _chunks(pieces: Batches) -> Iterator[tuple[str, pa.Buffer]]:
         texts = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], batch["text"])
         for name, text in zip(runs.values, pc.binary_join(texts, "")):
             yield name.as_py(), text.as_buffer()
-
-
-def _seal(folder: SharedFolder, report: str, parts: int, header: str) -> None:
-    for name in takewhile(folder.holds, (f"{report}/{PART_NAME % n}" for n in count(parts + 1))):
-        with folder.create(name) as stream:
-            stream.write(f"{header}\n".encode())
-    with folder.create(f"{report}/_SUCCESS"):
-        pass

@@ -1,13 +1,13 @@
 """Folder housekeeping on any file system that Spark can write to."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder reached through the session's Hadoop settings. For small metadata files only."""
+    """A folder reached through the session's Hadoop settings. For names and small files only."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
@@ -63,6 +63,16 @@ class Folder:
         if self.holds(name) or not self._files.rename(draft, self._child(name)):
             raise FileExistsError(f"{self.path}/{name}")
 
+    def is_mounted(self) -> bool:
+        """Whether the folder is part of the machines' own file tree, rather than a remote store."""
+        return self.path.startswith("file:")
+
+    def names(self) -> Iterator[str]:
+        """What lies directly in the folder. A remote store is asked for one page at a time."""
+        entries = self._files.listStatusIterator(self._location)
+        while entries.hasNext():
+            yield entries.next().getPath().getName()
+
     def subfolders(self) -> list[str]:
         """The names of the folders directly in this one."""
         entries = self._files.listStatus(self._location)

@@ -3,7 +3,7 @@
 import pyarrow as pa
 import pytest
 
-from fieldcost.sources.file_tasks import archive_files, list_files, write_files
+from fieldcost.sources.file_tasks import archive_files, describe_files, list_names, write_files
 
 
 def texts_in(folder) -> dict[str, str]:
@@ -30,7 +30,7 @@ def test_stopped_write_leaves_no_half_file_and_its_retry_doubles_nothing(tmp_pat
 def test_repeated_retirement_leaves_a_newer_file_of_the_same_name_alone(tmp_path):
     for name in ("a.csv", "b.csv"):
         (tmp_path / name).write_text("old")
-    [listed] = list_files(iter(()), str(tmp_path))
+    [listed] = describe_files(list_names(iter(()), str(tmp_path)), str(tmp_path))
     for _ in range(2):
         files = [listed.append_column("shelf", pa.array(["june"] * 2))]
         [failures] = archive_files(files, str(tmp_path), str(tmp_path / "archive"))
