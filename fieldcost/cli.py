@@ -9,6 +9,7 @@ from datetime import date, datetime
 from pyspark.sql import SparkSession
 
 from fieldcost.inbox.archive import ReportArchive
+from fieldcost.inbox.journal import Journal
 from fieldcost.inbox.routing import route_files
 from fieldcost.plans.catalog import JOBS
 from fieldcost.plans.inputs import Inputs
@@ -18,6 +19,7 @@ from fieldcost.settings import DEFAULT_POLICY, PayPolicy
 from fieldcost.sources.csv_exports import describe_csv_files
 from fieldcost.sources.files import list_files
 from fieldcost.sources.folders import Folder
+from fieldcost.sources.published import audit_reports
 from fieldcost.sources.stored import StoredTable
 from fieldcost.streaming.inbox import InboxIngest
 
@@ -34,6 +36,7 @@ _OPTION_STYLES = {
     bool: {"action": "store_true"},
     int: {"type": int},
     date: {"type": date.fromisoformat},
+    date | None: {"type": date.fromisoformat},
     datetime: {"type": datetime.fromisoformat},
     PayPolicy: {"type": _policy_file, "metavar": "JSON_FILE"},
 }
@@ -72,6 +75,19 @@ def _parser() -> argparse.ArgumentParser:
     check.add_argument("--rows", type=int, default=100, help="how many files to show")
     check.set_defaults(command=_check)
 
+    backlog = commands.add_parser("backlog", help="Say why each file is still in a drop folder.")
+    backlog.add_argument("inbox")
+    backlog.add_argument("--state-dir", required=True, help="as given to `drain`")
+    backlog.add_argument("--time-zone", default="UTC", help="for the files' modification times")
+    backlog.add_argument("--rows", type=int, default=100, help="how many of the oldest to show")
+    backlog.set_defaults(command=_backlog)
+
+    audit = commands.add_parser("audit", help="Check published reports against their markers.")
+    audit.add_argument("destination")
+    audit.add_argument("mirror", nargs="?", help="also check that this holds the same reports")
+    audit.add_argument("--rows", type=int, default=100, help="how many faulty reports to show")
+    audit.set_defaults(command=_audit)
+
     rebuild = commands.add_parser("rebuild", help="Store the shifts found in published reports.")
     rebuild.add_argument("reports")
     rebuild.add_argument("out_dir")
@@ -120,6 +136,24 @@ def _check(spark: SparkSession, options: argparse.Namespace) -> None:
     verdicts.orderBy(routed.problem.isNull(), "file_name").show(options.rows, truncate=False)
 
 
+def _backlog(spark: SparkSession, options: argparse.Namespace) -> None:
+    present = list_files(spark, options.inbox, options.time_zone)
+    backlog = Journal(spark, options.state_dir).backlog(present)
+    backlog.groupBy("state").count().orderBy("state").show()
+    backlog.orderBy("modified_at", "file_name").show(options.rows, truncate=False)
+
+
+def _audit(spark: SparkSession, options: argparse.Namespace) -> None:
+    if not Folder(spark, options.destination).exists():
+        raise SystemExit(f"there is no folder at {options.destination}")
+    reports = audit_reports(spark, options.destination, options.mirror)
+    faulty = reports.where("NOT in_step" if options.mirror else "state != 'finished'")
+    if count := faulty.count():
+        faulty.orderBy("report_name").show(options.rows, truncate=False)
+        raise SystemExit(f"{count} of {reports.count()} reports need attention")
+    print(f"all {reports.count()} reports are whole")
+
+
 def _rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
     archive = ReportArchive(spark, options.out_dir)
     archive.load(options.reports)

@@ -26,7 +26,8 @@ class ExportLoader:
 
     Each export is first given a range of `row_id`s in a register, and then those of its lines are
     added that the table does not hold yet. So a load can be repeated, or stopped at any point,
-    without doubling or losing a line. Only one load may run at a time.
+    without doubling or losing a line. Only one load may run at a time. It reads just its own months
+    of the register, and looks into the tables only if it has been begun before.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
@@ -42,34 +43,40 @@ class ExportLoader:
         known values in the history.
         """
         accepted = routed.where((F.col("verdict") == "accepted") & (F.col("records") > 0))
-        self._reserve_row_ids(accepted.select(*_IDENTITY, "kind", "records"))
-        files = stage(look_up(accepted, self._register.read(), _IDENTITY))
-        self._append_lines(scan, visit_layouts(files), VISIT_HEADERS, "visit_rows")
-        self._append_lines(scan, parts_layouts(files), PART_HEADERS, "part_lines")
+        months = self._register.stored.months_of(accepted)
+        taken = self._reserve_row_ids(accepted.select(*_IDENTITY, "kind", "records"), months)
+        entries = self._register.read(months, accepted.select(*_IDENTITY))
+        files = stage(look_up(accepted, entries, _IDENTITY))
+        self._append_lines(scan, visit_layouts(files), VISIT_HEADERS, "visit_rows", taken)
+        self._append_lines(scan, parts_layouts(files), PART_HEADERS, "part_lines", taken)
         return files.select("file_name", "kind", "batch_id", "first_row_id", "last_row_id")
 
-    def _reserve_row_ids(self, files: DataFrame) -> None:
-        taken = 0
-        if self._register.stored.version():
-            known = self._register.read()
-            files = lacking_keys(files, known.select(*_IDENTITY))
-            taken = known.agg(or_zero(F.max("last_row_id"))).first()[0]
+    def _reserve_row_ids(self, files: DataFrame, months: list[str]) -> int:
+        """Enter the files that are new, and return the last id that was taken before them."""
+        taken = self._last_row_id()
+        if taken:
+            files = lacking_keys(files, self._register.stored.read(months).select(*_IDENTITY))
         numbered = scan_in_order(
             files, ["kind"], ["modified_at", "file_name"], before=total_before("records", taken)
         )
         first_row_id = F.col("before") + 1
-        self._register.merge(
-            numbered.select(
-                *_IDENTITY,
-                # A name may be used again, and each export must still be costed by itself.
-                F.concat_ws("@", "file_name", first_row_id).alias("batch_id"),
-                first_row_id.alias("first_row_id"),
-                (F.col("before") + F.col("records")).alias("last_row_id"),
-            )
+        entries = numbered.select(
+            *_IDENTITY,
+            # A name may be used again, and each export must still be costed by itself.
+            F.concat_ws("@", "file_name", first_row_id).alias("batch_id"),
+            first_row_id.alias("first_row_id"),
+            (F.col("before") + F.col("records")).alias("last_row_id"),
         )
+        self._register.merge(entries, {"last_row_id": max(_last_of(entries), taken)})
+        return taken
+
+    def _last_row_id(self) -> int:
+        stored = self._register.stored
+        noted = stored.note().get("last_row_id") if stored.version() else 0
+        return _last_of(stored.read()) if noted is None else noted
 
     def _append_lines(
-        self, scan: CsvScan, layouts: DataFrame, headers: Mapping[str, str], table: str
+        self, scan: CsvScan, layouts: DataFrame, headers: Mapping[str, str], table: str, taken: int
     ) -> None:
         records = scan.records(layouts, "modified_at", "places", "batch_id", "first_row_id")
         row_id = F.col("first_row_id") + F.col("record_no") - 1
@@ -80,7 +87,12 @@ class ExportLoader:
             least_id = layouts.agg(F.min("first_row_id")).first()[0]
             if least_id is None:
                 return
-            # Ids grow from load to load, so Parquet's statistics rule out all older lines.
-            present = self._spark.read.schema("row_id bigint").parquet(path)
-            lines = lines.join(present.where(F.col("row_id") >= least_id), "row_id", "left_anti")
+            if least_id <= taken:
+                # Ids grow from load to load, so Parquet's statistics rule out all older lines.
+                ids = self._spark.read.schema("row_id bigint").parquet(path)
+                lines = lines.join(ids.where(F.col("row_id") >= least_id), "row_id", "left_anti")
         lines.write.mode("append").parquet(path)
+
+
+def _last_of(entries: DataFrame) -> int:
+    return entries.agg(or_zero(F.max("last_row_id"))).first()[0]

@@ -2,7 +2,7 @@
 
 from contextlib import ExitStack
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldcost.scale.staging import scratch_scope, stage
@@ -31,8 +31,7 @@ class DropFolderQueue:
             present = file_entries(self._spark, self._folder)
             new = present if self._last_look is None else stage(present.subtract(self._last_look))
             if count := new.count():
-                # Names that differ only in case share a batch, since their reports are numbered.
-                listings = new.repartition(-(-count // self._files_per_batch), F.lower("file_name"))
+                listings = _in_batches(new, -(-count // self._files_per_batch))
                 listings.write.mode("append").parquet(self._queue)
             self._its_scratch.close()
             self._last_look, self._its_scratch = present, scratch.pop_all()
@@ -42,3 +41,15 @@ class DropFolderQueue:
         """The queued files, about `files_per_batch` at a time."""
         reader = self._spark.readStream.schema(LISTING).option("maxFilesPerTrigger", 1)
         return reader.parquet(self._queue)
+
+
+def _in_batches(files: DataFrame, batches: int) -> DataFrame:
+    """Cut a backlog by time of arrival, so that each batch concerns as few months as it can.
+
+    Names that differ only in case share a batch, since their reports are numbered.
+    """
+    if batches == 1:
+        return files.coalesce(1)
+    folded = F.lower("file_name")
+    timed = files.withColumn("since", F.min("modified_ns").over(Window.partitionBy(folded)))
+    return timed.repartitionByRange(batches, "since", folded).drop("since")

@@ -7,6 +7,7 @@ from typing import NoReturn
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldcost.inbox.journal import IDENTITY, Journal
 from fieldcost.inbox.loading import ExportLoader
 from fieldcost.inbox.publishing import report_lines
 from fieldcost.inbox.routing import failed_files, route_files, with_unique_names
@@ -16,20 +17,11 @@ from fieldcost.scale.staging import stage
 from fieldcost.settings import DEFAULT_POLICY, PayPolicy
 from fieldcost.sources.csv_exports import scan_csv_files
 from fieldcost.sources.csv_reports import PART_LINES, publish
-from fieldcost.sources.files import archive_files, unchanged_files, with_modified_at
+from fieldcost.sources.files import archive_files, file_entries, unchanged_files, with_modified_at
 from fieldcost.sources.folders import Folder
-from fieldcost.sources.stored import MergedTable, StoredTable, by_month
 from fieldcost.streaming.batches import for_each_batch
 from fieldcost.streaming.drop_folder import DropFolderQueue
 
-# A file that is dropped again with another size or time is a new file.
-_IDENTITY = ("file_name", "size", "modified_ns")
-_JOURNAL = """
-    file_name string, size bigint, modified_ns bigint, modified_at timestamp_ntz,
-    outcome string, problem string, report_name string,
-    rows_in bigint, rows_out bigint, mirror_rows bigint
-"""
-
 
 @dataclass(frozen=True)
 class InboxIngest:
@@ -38,7 +30,8 @@ class InboxIngest:
     Each batch of files is published, then entered in a journal under `state_dir`, and only then
     moved to `archive`, by default `<inbox>-retired`. Report names and contents follow from the
     file alone, so whatever step a restart repeats has the same result. Failed and ignored files
-    stay where they are.
+    stay where they are. A batch looks up only its own months and names in the journal, so it costs
+    the same however long the inbox has been in use.
 
     A file's modification time, on the clocks of `time_zone`, is "today" for its report. Where
     copying has lost those times, `arrivals` gives each `file_name` its `modified_at` instead.
@@ -82,8 +75,12 @@ class InboxIngest:
 
     def journal(self) -> DataFrame:
         """What became of every file seen so far: its outcome, report, row counts and problem."""
-        table = self._journal_table()
-        return table.read() if table.stored.version() else self._blank_journal()
+        return Journal(self.spark, self.state_dir).read()
+
+    def backlog(self) -> DataFrame:
+        """The files that are in the inbox now, each with the reason: see `Journal.backlog`."""
+        present = self._with_arrival_time(file_entries(self.spark, self.inbox))
+        return Journal(self.spark, self.state_dir).backlog(present)
 
     def _queue(self) -> DropFolderQueue:
         listings = f"{self.state_dir}/queue/listings"
@@ -98,23 +95,24 @@ class InboxIngest:
 
         A file that has changed since it was queued is skipped, since it is queued anew as it is.
         """
-        listing = self._with_arrival_time(unchanged_files(queued, self.inbox))
-        known = stage(look_up(listing, self.journal().select(*_IDENTITY, "outcome"), _IDENTITY))
+        journal = Journal(self.spark, self.state_dir)
+        listing = stage(self._with_arrival_time(unchanged_files(queued, self.inbox)))
+        earlier = journal.concerning(listing)
+        known = look_up(listing, earlier.select(*IDENTITY, "outcome"), IDENTITY)
         is_new, is_published = F.isnull("outcome"), F.col("outcome") == "published"
         new, unretired = known.agg(F.count_if(is_new), F.count_if(is_published)).first()
         if new:
-            entries = self._publish(known.where(is_new).drop("outcome"))
-            self._journal_table().merge(entries)
+            entries = journal.record(self._publish(known.where(is_new).drop("outcome"), earlier))
             known = known.unionByName(entries.select(*known.columns))
         if new or unretired:
             archive = self.archive or f"{Folder(self.spark, self.inbox).path}-retired"
             stuck = archive_files(known.where(is_published), self.inbox, archive)
             warn_about(stuck, "published but could not be retired")
 
-    def _publish(self, waiting: DataFrame) -> DataFrame:
-        """Write the reports of the files, and return their journal entries."""
+    def _publish(self, waiting: DataFrame, earlier: DataFrame) -> DataFrame:
+        """Write the files' reports under names that no `earlier` entry has, and return theirs."""
         scan = scan_csv_files(waiting, self.inbox)
-        routed = stage(with_unique_names(route_files(scan.files), self.journal()))
+        routed = stage(with_unique_names(route_files(scan.files), earlier))
         warn_about(failed_files(routed), "left in the inbox")
         if self.load_into:
             ExportLoader(self.spark, self.load_into).load(scan, routed)
@@ -136,8 +134,7 @@ class InboxIngest:
                 F.col("records")[1].alias("mirror_rows"),
             )
             entries = look_up(entries, found, ["report_name"])
-        blank = self._blank_journal()
-        return blank.unionByName(entries, allowMissingColumns=True).select(*blank.columns)
+        return entries
 
     def _with_arrival_time(self, listing: DataFrame) -> DataFrame:
         timed = with_modified_at(listing, self.time_zone)
@@ -145,12 +142,5 @@ class InboxIngest:
             return timed
         recorded = self.arrivals.select("file_name", F.col("modified_at").alias("recorded_at"))
         return timed.join(recorded, "file_name", "left").select(
-            *_IDENTITY, F.coalesce("recorded_at", "modified_at").alias("modified_at")
+            *IDENTITY, F.coalesce("recorded_at", "modified_at").alias("modified_at")
         )
-
-    def _blank_journal(self) -> DataFrame:
-        return self.spark.createDataFrame([], _JOURNAL).limit(0)
-
-    def _journal_table(self) -> MergedTable:
-        stored = StoredTable(self.spark, f"{self.state_dir}/journal", by_month("modified_at"))
-        return MergedTable(stored, lambda entries: entries.distinct())
