@@ -5,6 +5,7 @@ and merge them on the way. Updates have no `batch_id`, so timelines, shifts and
 the files.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -58,12 +59,14 @@ def costed_visits(
     rate_changes: DataFrame,
     policy: PayPolicy = DEFAULT_POLICY,
     blame_recalls: bool = True,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Each visit with the `VISIT_LEDGER_COLUMNS`, and the `SHIFT_LEDGER_COLUMNS` of its shift.
 
     Without `blame_recalls`, `engineer_recall` is left out and job families need no ordering.
+    `carry` names further columns of the updates to keep.
     """
-    costing = _MergingCosting(narrowed(updates, _VISIT_LEDGER_INPUTS), roster, policy)
+    costing = _MergingCosting(narrowed(updates, (*_VISIT_LEDGER_INPUTS, *carry)), roster, policy)
     revenue = to_penny(or_zero("labour") + or_zero("material_sell"))
     return costing.visits(rate_changes, blame_recalls).withColumn("revenue", revenue)
 

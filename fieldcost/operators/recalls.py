@@ -29,15 +29,21 @@ def with_family(visits: DataFrame) -> DataFrame:
     return visits.withColumns({"family": job_family(), "family_seq": place})
 
 
-def with_recall_blame(visits: DataFrame, families: Groups) -> DataFrame:
+def with_recall_blame(visits: DataFrame, families: Groups, **also: str) -> DataFrame:
     """Add `engineer_recall` to each lead visit that is a recall.
 
     Blame falls on the nearest named lead before it in the same family and file, even one on the
-    same job or the same person. Assistants neither take blame nor pass it on.
+    same job or the same person. Assistants neither take blame nor pass it on. `also` names further
+    columns to add, each with the column of the blamed visit that it is taken from.
     """
     leads = ~F.col("assisting") & F.col("family").isNotNull()
+    can_be_blamed = leads & F.col("engineer").isNotNull()
+    is_recall = leads & is_label("job_type", "RECALL")
     order = ["family_seq", *nulls_last("engineer", "job_travel"), "row_id"]
-    last_lead = last_known_before(F.when(leads, F.col("engineer")))
-    return families.scan(visits, order, engineer_recall=last_lead).withColumn(
-        "engineer_recall", F.when(leads & is_label("job_type", "RECALL"), F.col("engineer_recall"))
+    of_last_lead = {
+        name: last_known_before(F.when(can_be_blamed, F.col(source)))
+        for name, source in {"engineer_recall": "engineer", **also}.items()
+    }
+    return families.scan(visits, order, **of_last_lead).withColumns(
+        {name: F.when(is_recall, F.col(name)) for name in of_last_lead}
     )

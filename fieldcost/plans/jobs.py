@@ -1,10 +1,14 @@
 """Jobs, customers and sites: their profit, and patterns in the work."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fieldcost.analytics import bridge, jobs, profitability
+from fieldcost.analytics import bridge, chargebacks, jobs, profitability, quotes
 from fieldcost.operators.cleaning import VISIT_AMOUNTS
 from fieldcost.operators.history import KIND_OF_WORK
+from fieldcost.operators.ledgers import costed_visits
 from fieldcost.plans.inputs import open_inputs
 from fieldcost.settings import DEFAULT_POLICY, PayPolicy
 
@@ -45,6 +49,29 @@ def recall_scorecard(
     return profitability.recall_scorecard(ledger)
 
 
+def recall_chargebacks(
+    spark: SparkSession, data_dir: str, policy: PayPolicy = DEFAULT_POLICY
+) -> DataFrame:
+    """Move each recall's loss to the shift blamed for it, and restate profit and bonus of both."""
+    inputs = open_inputs(spark, data_dir)
+    visits = inputs.firm_costing(policy).visits(inputs.rate_changes, blame_recalls=False)
+    return chargebacks.recall_chargebacks(visits, policy)
+
+
+def quote_conversion(
+    spark: SparkSession,
+    data_dir: str,
+    policy: PayPolicy = DEFAULT_POLICY,
+    today: date | None = None,
+) -> DataFrame:
+    """Each quote's origin, wait and winnings. Open ones age until `today`, or the last export."""
+    inputs = open_inputs(spark, data_dir)
+    today = today or inputs.visit_lines.agg(F.to_date(F.max("received_at"))).first()[0]
+    terms = inputs.roster, inputs.rate_changes, policy
+    visits = costed_visits(inputs.updates, *terms, blame_recalls=False, carry=["quote_number"])
+    return quotes.quote_conversion(visits, today)
+
+
 def revenue_reconciliation(
     spark: SparkSession, data_dir: str, policy: PayPolicy = DEFAULT_POLICY
 ) -> DataFrame:

@@ -1,12 +1,13 @@
-"""The stored shift ledger and payroll."""
+"""The stored shift ledger, payroll and month-end journal."""
 
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fieldcost.analytics import accounts
 from fieldcost.analytics.payroll import monthly_payroll
 from fieldcost.operators.ledgers import SHIFT_LEDGER_COLUMNS, firm_costing
-from fieldcost.scale.staging import scratch_scope
+from fieldcost.scale.staging import scratch_scope, stage
 from fieldcost.settings import DEFAULT_POLICY, PayPolicy
 from fieldcost.sources.stored import StoredTable, by_label
 from fieldcost.stores.history import VisitHistory
@@ -59,3 +60,26 @@ class Payroll:
     def read(self) -> DataFrame:
         """The payroll of every month that has been run."""
         return self._table.read()
+
+
+class MonthEndJournal:
+    """The double-entry postings of all shifts, by calendar month."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._table = StoredTable(spark, path)
+
+    @scratch_scope()
+    def post(self, shifts: DataFrame) -> None:
+        """Replace the postings by those of the costed shifts, which include their `part_cost`.
+
+        Nothing is written unless every period balances, and shows the profit of its shifts.
+        """
+        totals = stage(accounts.monthly_totals(shifts))
+        journal = accounts.postings(totals)
+        if wrong := accounts.discrepancies(journal, totals).orderBy("period").first():
+            raise ValueError(f"the journal was not posted, as it does not add up: {wrong.asDict()}")
+        self._table.replace(journal)
+
+    def read(self) -> DataFrame:
+        """The postings."""
+        return self._table.read()
