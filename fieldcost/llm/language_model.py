@@ -27,14 +27,14 @@ def score_documents(
     order: int = 3,
     folds: int = 7,
     held_out_fold: int | None = 2,
-    smoothing: float = 20.0,
+    smoothing: float = 2.0,
 ) -> DataFrame:
     """Score every text by a model of all those outside the held-out fold.
 
     A document's fold is the CRC-32 of its id, as text, modulo `folds`. Its tokens are its words,
     which end at ASCII white space and ignore the case of A to Z, and then one end token. A context
-    seen c times borrows `smoothing` * c ** 0.75 observations from the next shorter one, as the
-    number of different tokens after a context grows about so.
+    seen c times borrows `smoothing` * c ** 0.9 observations from the next shorter one. That stands
+    in for Witten and Bell's count of the different tokens after it, which would need another pass.
 
     Returns a row for each row of `docs`: `doc_id`, `held_out`, `n_tokens`, `n_known` (tokens seen
     in training), `train_tokens`, `base_score` (log10 probability by add-one word counts), `score`
@@ -82,7 +82,7 @@ class _Scores(Tally):
     def _score(self, ids, held_out, grams: NGrams, totals: np.ndarray, summary) -> pa.Table:
         (counts,), (train_tokens, different) = totals, summary
         add_one_total = train_tokens + different + 1
-        model = Automaton(grams, counts, add_one_total, lambda seen: self.smoothing * seen**0.75)
+        model = Automaton(grams, counts, add_one_total, lambda seen: self.smoothing * seen**0.9)
         scores = run_totals(model.traverse(), grams.lengths)
         word_counts = counts[grams.by_length[0]][grams.tape]
         add_one_weights = np.log10((word_counts + 1) / add_one_total)

@@ -36,7 +36,7 @@ def by_formula(rows, order: int) -> dict:
     def chance(gram: tuple) -> float:
         if len(gram) == 1:
             return (counts[gram] + 1) / add_one_total
-        lent = 20 * max(contexts[gram[:-1]], 1) ** 0.75
+        lent = 2 * max(contexts[gram[:-1]], 1) ** 0.9
         return (counts[gram] + lent * chance(gram[1:])) / (contexts[gram[:-1]] + lent)
 
     def figures(doc_id: int | None, grams: list[tuple]) -> tuple:
