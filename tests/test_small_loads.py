@@ -77,10 +77,11 @@ def test_one_changed_job_touches_one_partition_of_the_board(spark, tmp_path):
     assert sorted(map(len, loads)) == [1] * 31 + [2]
 
 
-def test_twenty_small_batches_do_not_rewrite_a_large_board(spark, tmp_path):
+def test_twenty_small_batches_do_not_rewrite_a_large_board(spark, tmp_path, monkeypatch):
     def changed_jobs(jobs: int, batch: int):
         return spark.range(jobs, numPartitions=1).selectExpr("string(id) job_number", f"{batch} n")
 
+    monkeypatch.setattr(live_tables, "_BOARD_PARTITIONS", 4)
     board = live_tables.LiveJobBoard(spark, str(tmp_path))
     stored = StoredTable(spark, f"{tmp_path}/board")
     board.apply(changed_jobs(100_000, 0))
