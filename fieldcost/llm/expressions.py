@@ -61,10 +61,11 @@ def running_totals(numbers: Column) -> Column:
 
     def add_earlier(totals: Column, doubling: Column) -> Column:
         gap = F.call_function("shiftleft", F.lit(1), doubling)
-        return F.transform(totals, lambda x, at: x + F.coalesce(item(totals, at - gap), F.lit(0)))
+        earlier = F.concat(F.array_repeat(F.lit(0), gap), F.slice(totals, 1, F.size(totals) - gap))
+        return F.zip_with(totals, earlier, lambda own, before: own + before)
 
     def scan(values: Column) -> Column:
-        passes = F.ceil(F.log2(F.size(values) + 1)).cast("int")
+        passes = F.ceil(F.log2(F.size(values))).cast("int")
         return F.aggregate(indices(passes), values, add_earlier)
 
     return let(numbers, scan)

@@ -24,8 +24,8 @@ from fieldcost.llm.expressions import indices, item, let, running_totals, text_o
 from fieldcost.scale.joins import first_per_key, having_keys
 from fieldcost.scale.staging import stage
 
-_PARAGRAPH = r"[^\n]++[\r\n]*+|[\r\n]++"
-_SENTENCE = r"(?s).{1,16}+[^.!?。]*+[.!?。 \t\r\n]*+"
+_PARAGRAPH = r"[^\n]+[\r\n]*|[\r\n]+"
+_SENTENCE = r"(?s).{1,16}[^.!?。]*[.!?。 \t\r\n]*"
 # Digests are the first 128 bits of SHA-256, in hexadecimal.
 _DIGITS = 32
 # Two of the sixteen first digits lie below this one.
@@ -125,20 +125,23 @@ def _with_edits(rows: DataFrame, pairs: Column) -> DataFrame:
     """
 
     def at_roots(pair: Column) -> Column:
-        sides = F.transform(pair, lambda tree: F.array(_placed(tree, F.lit(0))))
+        sides = F.transform(pair, lambda tree: F.create_map(tree.digest, _placed(tree, tree.size)))
         whole = pair[0].size.cast("long") + pair[1].size
         return F.struct(whole.alias("whole"), sides.alias("sides"))
 
     def step(change: Callable[[Column], Column]) -> Column:
         return F.transform("edits", lambda pair: pair.withField("sides", change(pair.sides)))
 
+    def open_both(sides: Column) -> Column:
+        return F.transform(F.transform(sides, _opened), _by_digest)
+
     def verdict(pair: Column) -> Column:
         old, new = pair.sides[0], pair.sides[1]
         kept = pair.whole - _total(old.node.size) - _total(new.node.size)
         likeness = F.coalesce(F.try_divide(kept, pair.whole), F.lit(1.0)).alias("likeness")
         return F.struct(likeness, _runs(old).alias("removed"), _runs(new).alias("added"))
 
-    pair_off, descend = step(_unpaired), step(lambda sides: F.transform(sides, _opened))
+    pair_off, descend = step(_unpaired), step(open_both)
     steps = [F.transform(pairs, at_roots), pair_off, *[descend, pair_off] * _LEVELS_BELOW_ROOT]
     for edits in [*steps, F.transform("edits", verdict)]:
         rows = rows.withColumn("edits", edits)
@@ -182,34 +185,42 @@ def _sections(lines: Column, paragraphs: Column) -> Column:
     return let(F.filter(indices(F.size(lines)), is_last), cut)
 
 
-def _placed(node: Column, start: Column) -> Column:
-    return F.struct(node.digest.alias("digest"), start.alias("start"), node.alias("node"))
+def _placed(node: Column, end: Column) -> Column:
+    return F.struct(node.digest.alias("digest"), end.alias("end"), node.alias("node"))
 
 
 def _opened(nodes: Column) -> Column:
-    """The parts of some placed nodes, placed in turn, in the order of their digests."""
+    """The parts of some placed nodes, placed in turn."""
 
     def parts_of(parent: Column) -> Column:
-        parts = parent.node.parts
-        return F.zip_with(
-            parts,
-            running_totals(parts.size),
-            lambda part, end: _placed(part, parent.start + end - part.size),
-        )
+        parts, start = parent.node.parts, parent.end - parent.node.size
+        return F.zip_with(parts, running_totals(parts.size), lambda x, end: _placed(x, start + end))
+
+    return F.flatten(F.transform(nodes, parts_of))
+
+
+def _by_digest(nodes: Column) -> Column:
+    """A map of placed nodes by digest. Where that repeats, all but the first are numbered."""
 
-    return F.sort_array(F.flatten(F.transform(nodes, parts_of)))
+    def numbered(in_order: Column) -> Column:
+        def key(node: Column, at: Column) -> Column:
+            is_repeat = item(in_order, at - 1).digest == node.digest
+            number = F.when(is_repeat, at - _count_below(in_order, node.digest))
+            return F.concat_ws("-", node.digest, number)
+
+        return F.map_from_arrays(F.transform(in_order, key), in_order)
+
+    repeats = F.size(F.array_distinct(nodes.digest)) < F.size(nodes)
+    plain = F.map_from_arrays(nodes.digest, nodes)
+    return F.when(repeats, let(F.sort_array(nodes), numbered)).otherwise(plain)
 
 
 def _unpaired(sides: Column) -> Column:
-    """What is left of two sorted arrays of nodes once equal ones are paired off, one for one."""
+    """The nodes of each of two maps whose keys the other lacks."""
 
     def surplus(own: Column, side: Column) -> Column:
-        def is_single(node: Column, at: Column) -> Column:
-            other, repeats = sides[1 - side], at - _count_below(own, node.digest)
-            partner = item(other, _count_below(other, node.digest) + repeats)
-            return ~partner.digest.eqNullSafe(node.digest)
-
-        return F.filter(own, is_single)
+        single = F.map_zip_with(own, sides[1 - side], lambda _, x, twin: F.when(twin.isNull(), x))
+        return F.array_compact(F.map_values(single))
 
     return F.transform(sides, surplus)
 
@@ -227,7 +238,7 @@ def _count_below(nodes: Column, digest: Column) -> Column:
 
 def _runs(nodes: Column) -> Column:
     """The stretches of text that some placed nodes cover, neighbours being joined."""
-    starts, ends = nodes.start, F.transform(nodes, lambda x: x.start + x.node.size)
+    starts, ends = F.transform(nodes, lambda x: x.end - x.node.size), nodes.end
     return F.zip_with(
         F.sort_array(F.array_except(starts, ends)),
         F.sort_array(F.array_except(ends, starts)),
