@@ -58,7 +58,7 @@ ALLOWED = (
     r"(?i)example|sample|placeholder|changeme|dummy|xxxxx",
     r"(?i)abcdefgh(ijklmnopqrstuvwxyz)?|01234567(89)?",
 )
-_WINDOWS_PER_PIECE = 64
+_WINDOWS_PER_PIECE = 1024
 
 
 def scan_secrets(
@@ -99,33 +99,36 @@ def peak_entropy(text: Column, window: int) -> Column:
 
     The window slides one character at a time, carrying the sum of c log2 c over its characters'
     counts. A step raises one count and lowers another, and the characters that stay tell what those
-    two were. The string is taken in overlapping pieces, so a step costs the same in a long one.
+    two were. The string is taken in overlapping pieces, so a long one needs little memory. Each
+    piece starts from a window of blanks, which counts for nothing until they have all left.
     """
     terms = [0.0, *(count * math.log2(count) for count in range(1, window + 1))]
-    rises = F.lit([more - less for less, more in pairwise(terms)])
+    # What a character adds to the sum, by the number of those staying that differ from it.
+    rises = F.lit([more - less for less, more in pairwise(terms)][::-1])
 
-    def changes(piece: Column) -> Column:
-        def change(at: Column) -> Column:
-            staying = piece.substr(F.greatest(at - window, F.lit(0)) + 1, F.least(at, full) - 1)
+    def change(step: Column) -> Column:
+        def rise(place: int) -> Column:
+            return rises[F.length(F.replace(step.substr(2, window - 1), step.substr(place, 1)))]
 
-            def rise(place: Column) -> Column:
-                others = F.replace(staying, F.substring(piece, place, 1))
-                return rises[F.least(at, full) - 1 - F.length(others)]
+        return rise(window + 1) - rise(1)
 
-            return rise(at) - F.when(at > window, rise(at - window)).otherwise(0.0)
+    def least_sum(changes: Column) -> Column:
+        first = F.aggregate(F.slice(changes, 1, window), F.lit(terms[-1]), lambda a, b: a + b)
+        last_first = F.reverse(F.slice(changes, window + 1, F.size(changes)))
+        return first + F.aggregate(last_first, level, lambda dip, x: F.least(dip + x, level))
 
-        return F.transform(F.sequence(F.lit(1), F.length(piece)), change)
+    def slide(piece: Column) -> Column:
+        steps = _overlapping(F.concat(F.lit(" " * window), piece), window + 1, 1)
+        return let(F.transform(steps, change), least_sum)
 
-    def step(state: Column, change: Column) -> Column:
-        total, seen = state.total + change, state.seen + 1
-        least = F.when(seen >= window, F.least(state.least, total))
-        return F.struct(seen.alias("seen"), total.alias("total"), least.alias("least"))
+    level, pieces = F.lit(0.0), _overlapping(text, window, _WINDOWS_PER_PIECE)
+    return math.log2(window) - F.array_min(F.transform(pieces, slide)) / window
 
-    full, empty = F.lit(window), F.expr("struct(0 AS seen, 0D AS total, double(NULL) AS least)")
-    overlapping = f"(?s)(?=(.{{{window},{window + _WINDOWS_PER_PIECE - 1}}}))"
-    pieces = F.regexp_extract_all(text, F.lit(f"{overlapping}.{{1,{_WINDOWS_PER_PIECE}}}"), 1)
-    sums = F.transform(pieces, lambda piece: F.aggregate(changes(piece), empty, step).least)
-    return math.log2(window) - F.array_min(sums) / window
+
+def _overlapping(text: Column, length: int, count: int) -> Column:
+    """Pieces that each hold the next `count` of the text's runs of this length, or the rest."""
+    pattern = f"(?s)(?=(.{{{length},{length + count - 1}}})).{{1,{count}}}"
+    return F.regexp_extract_all(text, F.lit(pattern), 1)
 
 
 def _of_form(text: Column, form: Form, rank: int) -> Column:
