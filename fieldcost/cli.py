@@ -19,7 +19,7 @@ from fieldcost.settings import DEFAULT_POLICY, PayPolicy
 from fieldcost.sources.csv_exports import describe_csv_files
 from fieldcost.sources.files import list_files
 from fieldcost.sources.folders import Folder
-from fieldcost.sources.published import audit_reports
+from fieldcost.sources.published import audit_reports, repair_reports
 from fieldcost.sources.stored import StoredTable
 from fieldcost.streaming.inbox import InboxIngest
 
@@ -88,6 +88,12 @@ def _parser() -> argparse.ArgumentParser:
     audit.add_argument("--rows", type=int, default=100, help="how many faulty reports to show")
     audit.set_defaults(command=_audit)
 
+    repair = commands.add_parser("repair", help="Mend faulty reports from their other copy.")
+    repair.add_argument("destination")
+    repair.add_argument("mirror")
+    repair.add_argument("--rows", type=int, default=100, help="how many unmended reports to show")
+    repair.set_defaults(command=_repair)
+
     rebuild = commands.add_parser("rebuild", help="Store the shifts found in published reports.")
     rebuild.add_argument("reports")
     rebuild.add_argument("out_dir")
@@ -154,6 +160,17 @@ def _audit(spark: SparkSession, options: argparse.Namespace) -> None:
     print(f"all {reports.count()} reports are whole")
 
 
+def _repair(spark: SparkSession, options: argparse.Namespace) -> None:
+    if not any(Folder(spark, path).exists() for path in (options.destination, options.mirror)):
+        raise SystemExit(f"there is no folder at {options.destination} or at {options.mirror}")
+    reports = repair_reports(spark, options.destination, options.mirror)
+    reports.groupBy("outcome").count().orderBy("outcome").show()
+    unmended = reports.where(reports.outcome.isin("lost", "unverified"))["report_name", "outcome"]
+    if count := unmended.count():
+        unmended.orderBy("report_name").show(options.rows, truncate=False)
+        raise SystemExit(f"{count} of {reports.count()} reports could not be repaired")
+
+
 def _rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
     archive = ReportArchive(spark, options.out_dir)
     archive.load(options.reports)

@@ -1,4 +1,4 @@
-"""Finding the finished reports at a destination, and checking them against their markers."""
+"""Finding the finished reports at a destination, checking them, and repairing them from a copy."""
 
 from functools import partial
 
@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldcost.functions.columns import or_false
+from fieldcost.scale.joins import having_keys
 from fieldcost.scale.staging import stage
 from fieldcost.sources import report_folders
+from fieldcost.sources.csv_reports import sealed
 from fieldcost.sources.files import dealt_by, entry_names, in_tasks, located
 from fieldcost.sources.folders import Folder
 
@@ -37,26 +39,64 @@ def audit_reports(spark: SparkSession, destination: str, mirror: str | None = No
     mirror, `mirror_state` and `mirror_fault` say the same of that copy, a copy that is not there is
     'missing', and `in_step` tells whether both are finished and equal.
     """
-    first = _states(spark, destination)
+    first = _states(_checked_parts(spark, destination))
     if mirror is None:
         return stage(first.drop("edition"))
-    copied = ("state", "fault", "edition")
-    second = _states(spark, mirror).select(
-        "report_name", *[F.col(name).alias(f"mirror_{name}") for name in copied]
+    both = _side_by_side(first, _states(_checked_parts(spark, mirror)))
+    return stage(both.drop("mirror_parts", "mirror_records"))
+
+
+def repair_reports(spark: SparkSession, destination: str, mirror: str) -> DataFrame:
+    """Bring the two copies of every report back in step, from whichever of them is whole.
+
+    Returns each `report_name` with its `outcome`: 'in_step' already, 'mirrored' from the
+    destination, 'restored' from the mirror, or 'lost' if neither copy is whole. If both are whole
+    but differ, the destination's counts, since it is always committed first. A copy that another
+    tool wrote, and so has no digests, is neither trusted nor replaced: that report is 'unverified'.
+    A repaired report also has the number of its `parts_copied` and of all its data `records`.
+
+    Only missing and changed parts are copied, by many tasks, and they are committed as a published
+    report's are. So a repair can be stopped and run again, but must not run beside a publisher.
+    """
+    parts = {place: stage(_checked_parts(spark, place)) for place in (destination, mirror)}
+    is_whole, mirror_is_whole = F.col("state") == "finished", F.col("mirror_state") == "finished"
+    is_foreign = is_whole & F.isnull("records") | mirror_is_whole & F.isnull("mirror_records")
+    outcome = (
+        F.when(F.col("in_step"), "in_step")
+        .when(is_foreign, "unverified")
+        .when(is_whole, "mirrored")
+        .when(mirror_is_whole, "restored")
+        .otherwise("lost")
     )
-    return stage(
-        first.join(second, "report_name", "full")
-        .fillna("missing", ["state", "mirror_state"])
-        .withColumn("in_step", or_false(F.col("edition") == F.col("mirror_edition")))
-        .drop("edition", "mirror_edition")
+    both = _side_by_side(_states(parts[destination]), _states(parts[mirror]))
+    reports = stage(both.select("report_name", outcome.alias("outcome")))
+
+    def repaired(outcome: str, source: str, target: str) -> DataFrame:
+        names = reports.where(F.col("outcome") == outcome).select("report_name")
+        return _copy_reports(having_keys(parts[source], names), source, target)
+
+    mirrored = repaired("mirrored", destination, mirror)
+    restored = repaired("restored", mirror, destination)
+    return reports.join(mirrored.union(restored), "report_name", "left")
+
+
+def _copy_reports(parts: DataFrame, source: str, target: str) -> DataFrame:
+    places = {"source": located(parts, source), "target": located(parts, target)}
+    copy = partial(report_folders.copy_parts, **places)
+    copied = stage(in_tasks(dealt_by(parts, "file_name"), copy, report_folders.COPIED))
+    sealed(copied, [places["target"]])
+    return copied.groupBy("report_name").agg(
+        F.count_if("was_copied").alias("parts_copied"), F.sum(F.col("records")[0]).alias("records")
     )
 
 
-def _states(spark: SparkSession, destination: str) -> DataFrame:
-    if Folder(spark, destination).exists():
-        parts = with_faults(published_parts(spark, destination), destination)
-    else:
-        parts = spark.createDataFrame(report_folders.PARTS.empty_table())
+def _checked_parts(spark: SparkSession, destination: str) -> DataFrame:
+    if not Folder(spark, destination).exists():
+        return spark.createDataFrame(report_folders.PARTS.empty_table())
+    return with_faults(published_parts(spark, destination), destination)
+
+
+def _states(parts: DataFrame) -> DataFrame:
     fault, edition = F.min("fault"), F.max("edition")
     state = F.when(fault.isNotNull(), "damaged").when(edition.isNull(), "unfinished")
     figures = {"parts": F.count("*"), "records": F.sum("listed_records"), "edition": edition}
@@ -65,3 +105,13 @@ def _states(spark: SparkSession, destination: str) -> DataFrame:
         fault.alias("fault"),
         *[F.when(state.isNull(), figure).alias(name) for name, figure in figures.items()],
     )
+
+
+def _side_by_side(first: DataFrame, mirror: DataFrame) -> DataFrame:
+    second = mirror.toDF("report_name", *[f"mirror_{name}" for name in mirror.columns[1:]])
+    return (
+        first.join(second, "report_name", "full")
+        .fillna("missing", ["state", "mirror_state"])
+        .withColumn("in_step", or_false(F.col("edition") == F.col("mirror_edition")))
+        .drop("edition", "mirror_edition")
+    )
