@@ -4,10 +4,14 @@ A search for the best few rows is a window of scores to be filled from the top.
 with a high threshold is cheap: most regions are out of reach, and most of each vector is left out
 of the index (see `regions` and `suffix_index`). So each window is first searched just below its
 top. Only those that do not fill go on, with a lower threshold, until it is the window's bottom.
+
+A tile lowers its thresholds by itself, so the vectors are shuffled three times at most: by label
+for the positives, and by region for the top of the negatives' windows and for the rest. The rest
+has a join of its own, since it reaches far more regions, and few windows need it.
 """
 
-from collections.abc import Callable, Iterator
-from functools import partial, reduce
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,18 +21,20 @@ from pyspark.sql import functions as F
 from fieldcost.llm.arrays import owners, ranges
 from fieldcost.llm.regions import Regions, Tiling, sample_points
 from fieldcost.llm.suffix_index import SuffixIndex
-from fieldcost.llm.vectors import LONGS, as_points, is_finite, same_width
+from fieldcost.llm.vectors import LONGS, as_matrix, as_points, is_finite, same_width
 from fieldcost.scale.joins import first_per_key
 from fieldcost.scale.staging import stage
 
 # Positives are sought above these shares of the anchor's score with itself, and then anywhere.
 _POSITIVE_THRESHOLDS = (0.7, 0.25)
 # Negatives are sought in the top sixteenth of their window, then its top quarter, then all of it.
-_WINDOW_PARTS = (16, 4, 1)
+_TOP_PARTS = (16, 4)
 _ANCHORS_AT_ONCE = 32
 _MOST_LABEL_REGIONS = 1 << 16
 
 _WINDOW = ["anchor_id", "positive_id", "positive_score"]
+# A window that has `filled` rows already, to be searched from its ceiling to each floor in turn.
+_SEARCH = [*_WINDOW, "filled", "ceiling", "floors"]
 _MATCH = [*_WINDOW, "filled", "vec_id", "score"]
 
 
@@ -58,30 +64,36 @@ def mine_hard_negatives(
     """
     if min(positives, negatives) < 1 or not 0 <= percent[0] <= percent[1] <= 100:
         raise ValueError("both counts must be positive, and the percentages rise within 0 to 100")
-    usable = vectors.where(is_finite(scale)).select(
+    usable = vectors.where(is_finite(scale)).dropna(subset=["vec_id", "label"])
+    rows = usable.select(
         F.col("vec_id").cast("long").alias("vec_id"),
         "label",
         "embedding",
         F.coalesce(is_anchor, F.lit(False)).alias("is_anchor"),
     )
-    rows = stage(first_per_key(usable.dropna(), ["vec_id"], usable.columns))
-    blocks = max(-(-rows.count() // tiling.candidates_per_block), 1)
+    count, ids = rows.agg(F.count("*"), F.count_distinct("vec_id")).first()
+    if ids < count:
+        rows = stage(first_per_key(rows, ["vec_id"], rows.columns))
+    blocks = max(-(-ids // tiling.candidates_per_block), 1)
     regions = Regions(rows, sample_points(rows, scale), blocks, scale)
     anchors = stage(regions.rows.where("is_anchor"))
     candidates = regions.rows.select("vec_id", "label", "embedding", "region")
 
-    def join(same_label: bool, wanted: int, windows: DataFrame) -> DataFrame:
-        queries = _with_windows(anchors, windows)
+    def join(same_label: bool, wanted: int, searches: DataFrame) -> DataFrame:
+        queries = _with_searches(anchors, searches)
         if same_label:
             by_label = F.pmod(F.xxhash64("label"), F.lit(min(blocks, _MOST_LABEL_REGIONS)))
             sides = [side.withColumn("region", by_label) for side in (queries, candidates)]
         else:
             sides = [regions.in_reach(queries, "floor"), candidates]
         schema = ", ".join(f"{name} long" for name in _MATCH)
-        return tiling.apply(*sides, partial(_join_tile, same_label, wanted, scale), schema)
+        matches = tiling.apply(*sides, partial(_join_tile, same_label, wanted, scale), schema)
+        return _ranked(matches, wanted)
 
-    pairs = _fill(_open_windows(anchors), positives, partial(join, True))
-    return _fill(_windows_below(pairs, percent), negatives, partial(join, False)).select(
+    windows = _windows_below(stage(join(True, positives, _all_scores(anchors))), percent)
+    hardest = stage(join(False, negatives, _tops(windows)))
+    others = join(False, negatives, _unfilled(windows, hardest, negatives))
+    return hardest.union(others).select(
         "anchor_id",
         "positive_id",
         F.col("rank").cast("int"),
@@ -91,65 +103,59 @@ def mine_hard_negatives(
     )
 
 
-def _open_windows(anchors: DataFrame) -> DataFrame:
-    """A window of all scores for each anchor, which stands in as its own positive."""
+def _all_scores(anchors: DataFrame) -> DataFrame:
+    """A search of all scores for each anchor, which stands in as its own positive."""
     own_score = F.least(F.col("length") ** 2, F.lit(2.0**62))
     steps = [(own_score * share).cast("long") for share in _POSITIVE_THRESHOLDS]
-    return anchors.select(
-        "vec_id",
-        "vec_id",
-        own_score.cast("long"),
-        F.lit(LONGS.max),
-        F.array(*steps, F.lit(LONGS.min)),
-    ).toDF(*_WINDOW, "ceiling", "thresholds")
+    limits = F.lit(LONGS.max), F.array(*steps, F.lit(LONGS.min))
+    searches = anchors.select("vec_id", "vec_id", own_score.cast("long"), F.lit(0), *limits)
+    return searches.toDF(*_SEARCH)
 
 
 def _windows_below(pairs: DataFrame, percent: tuple[int, int]) -> DataFrame:
-    """The window of scores that each pair of an anchor and a positive allows its negatives."""
+    """The scores from `bottom` to `top` that each anchor and positive allow their negatives."""
     low, high = (F.col("score").cast("decimal(19, 0)") * share / 100 for share in percent)
     bottom, top = F.ceil(low).cast("long"), F.floor(high).cast("long")
-    steps = [top - F.call_function("div", top - bottom, F.lit(parts)) for parts in _WINDOW_PARTS]
-    windows = pairs.where(bottom <= top).select("anchor_id", "vec_id", "score", top, F.array(steps))
-    return windows.toDF(*_WINDOW, "ceiling", "thresholds")
+    windows = pairs.where(bottom <= top).select("anchor_id", "vec_id", "score", bottom, top)
+    return windows.toDF(*_WINDOW, "bottom", "top")
 
 
-def _fill(
-    windows: DataFrame, wanted: int, join: Callable[[int, DataFrame], DataFrame]
-) -> DataFrame:
-    """The best rows of each window, with their `rank`, from one join for each of its `thresholds`.
+def _tops(windows: DataFrame) -> DataFrame:
+    """A search of the top of each window."""
+    floors = F.array(*map(_floor, _TOP_PARTS))
+    return windows.select(*_WINDOW, F.lit(0), "top", floors).toDF(*_SEARCH)
 
-    Each join takes up where the last left off, so it only adds rows below those already found.
-    """
-    found, windows = [], windows.withColumn("filled", F.lit(0).cast("long"))
-    place = F.row_number().over(Window.partitionBy(*_WINDOW).orderBy(F.desc("score"), "vec_id"))
-    while not (found and windows.isEmpty()):
-        bands = windows.withColumn("floor", F.col("thresholds")[0])
-        best = join(wanted, bands).withColumn("place", place).where(F.col("place") <= wanted)
-        ranked = best.withColumn("rank", F.col("filled") + F.col("place"))
-        found.append(stage(ranked.where(F.col("rank") <= wanted)))
-
-        reached = found[-1].groupBy(*_WINDOW).agg(F.max("rank").alias("reached"))
-        lower = F.filter("thresholds", lambda threshold: threshold < F.col("floor"))
-        rest = bands.join(reached, _WINDOW, "left").select(
-            *_WINDOW,
-            F.try_subtract("floor", F.lit(1)).alias("ceiling"),
-            lower.alias("thresholds"),
-            F.coalesce("reached", "filled").alias("filled"),
-        )
-        windows = stage(rest.where((F.col("filled") < wanted) & (F.size("thresholds") > 0)))
-    return reduce(DataFrame.union, found)
-
-
-def _with_windows(anchors: DataFrame, windows: DataFrame) -> DataFrame:
-    """The anchors that have open `windows`, with the `floor` and `ceiling` of them all."""
-    listed = windows.groupBy(F.col("anchor_id").alias("vec_id")).agg(
-        F.collect_list(F.struct(*_WINDOW, "filled", "floor", "ceiling")).alias("windows"),
-        F.min("floor").alias("floor"),
-        F.max("ceiling").alias("ceiling"),
+
+def _unfilled(windows: DataFrame, found: DataFrame, wanted: int) -> DataFrame:
+    """A search of the rest of each window in whose top too few rows were found."""
+    counted = windows.join(found.groupBy(*_WINDOW).count(), _WINDOW, "left")
+    filled = F.coalesce("count", F.lit(0))
+    ceiling = F.try_subtract(_floor(_TOP_PARTS[-1]), F.lit(1))
+    still_open = counted.where((filled < wanted) & (F.col("bottom") <= ceiling))
+    return still_open.select(*_WINDOW, filled, ceiling, F.array("bottom")).toDF(*_SEARCH)
+
+
+def _floor(parts: int) -> Column:
+    """The least score in the highest of so many equal parts of a window."""
+    return F.col("top") - F.call_function("div", F.col("top") - F.col("bottom"), F.lit(parts))
+
+
+def _with_searches(anchors: DataFrame, searches: DataFrame) -> DataFrame:
+    """The anchors that have `searches`, with the lowest `floor` of them all."""
+    listed = searches.groupBy(F.col("anchor_id").alias("vec_id")).agg(
+        F.collect_list(F.struct(*_SEARCH)).alias("searches"),
+        F.min(F.array_min("floors")).alias("floor"),
     )
     return anchors.select("vec_id", "label", "embedding").join(listed, "vec_id")
 
 
+def _ranked(matches: DataFrame, wanted: int) -> DataFrame:
+    """The best of all tiles' matches in each window, with their `rank` after those it had."""
+    place = F.row_number().over(Window.partitionBy(*_WINDOW).orderBy(F.desc("score"), "vec_id"))
+    best = matches.withColumn("place", place).where(F.col("place") <= wanted)
+    return best.withColumn("rank", F.col("filled") + F.col("place")).where(F.col("rank") <= wanted)
+
+
 def _join_tile(
     same_label: bool, wanted: int, scale: int, anchors: pa.Table, candidates: pa.Table
 ) -> pa.Table:
@@ -164,32 +170,52 @@ def _best_in_windows(
     same_label: bool, wanted: int, scale: int, anchors: pa.Table, candidates: pa.Table
 ) -> Iterator[np.ndarray]:
     queries, points = same_width(*(as_points(x["embedding"], scale) for x in (anchors, candidates)))
-    anchor_ids, floors, ceilings = (anchors[x].to_numpy() for x in ("vec_id", "floor", "ceiling"))
-    ids = candidates["vec_id"].to_numpy()
+    lengths = np.linalg.norm(queries, axis=1).clip(min=1)
+    anchor_ids, ids = anchors["vec_id"].to_numpy(), candidates["vec_id"].to_numpy()
     labels = pa.concat_arrays(anchors["label"].chunks + candidates["label"].chunks)
     anchor_labels, labels = np.split(labels.dictionary_encode().indices.to_numpy(), [len(anchors)])
-    index = SuffixIndex(points, (floors / np.linalg.norm(queries, axis=1).clip(min=1)).min())
-    for first in range(0, len(anchors), _ANCHORS_AT_ONCE):
-        some = slice(first, first + _ANCHORS_AT_ONCE)
-        allowed = (labels[:, None] == anchor_labels[some]) == same_label
-        allowed &= ids[:, None] != anchor_ids[some]
-        anchor, row, scores = index.matches(queries[some], floors[some], ceilings[some], allowed)
-        windows = anchors["windows"][some].combine_chunks()
-        yield _share_out(windows, anchor, ids[row], scores, wanted)
-
-
-def _share_out(
-    windows: pa.ListArray, anchor: np.ndarray, ids: np.ndarray, scores: np.ndarray, wanted: int
-) -> np.ndarray:
-    """Give each anchor's windows the best of its matches that they have room for."""
-    *names, filled, floors, ceilings = (field.to_numpy() for field in windows.flatten().flatten())
-    best_first = np.lexsort((ids, ~scores, anchor))
-    starts = np.searchsorted(anchor[best_first], np.arange(len(windows) + 1))
-    owner = owners(windows.value_lengths().to_numpy())
-    counts = np.diff(starts)[owner]
-    window, match = owners(counts), best_first[ranges(starts[owner], counts)]
-    inside = (floors[window] <= scores[match]) & (scores[match] <= ceilings[window])
-    window, match = window[inside], match[inside]
-    has_room = filled[window] + np.arange(len(window)) - np.searchsorted(window, window) < wanted
-    window, match = window[has_room], match[has_room]
-    return np.vstack([*(field[window] for field in (*names, filled)), ids[match], scores[match]])
+    searches = _Searches(anchors["searches"].combine_chunks(), wanted)
+    for waiting, floors, ceilings in searches.lowered():
+        index = SuffixIndex(points, (floors / lengths[waiting]).min())
+        for first in range(0, len(waiting), _ANCHORS_AT_ONCE):
+            turn = slice(first, first + _ANCHORS_AT_ONCE)
+            some, limits = waiting[turn], (floors[turn], ceilings[turn])
+            allowed = (labels[:, None] == anchor_labels[some]) == same_label
+            allowed &= ids[:, None] != anchor_ids[some]
+            anchor, row, scores = index.matches(queries[some], *limits, allowed)
+            yield searches.take(some[anchor], ids[row], scores)
+
+
+class _Searches:
+    """The searches of one tile's anchors: how far down each has come, and the room it has left."""
+
+    def __init__(self, listed: pa.ListArray, wanted: int):
+        *names, ceilings, floors = listed.flatten().flatten()
+        self._names = np.array([name.to_numpy() for name in names], np.int64)
+        self._anchor = owners(listed.value_lengths().to_numpy())
+        self._room = wanted - self._names[_SEARCH.index("filled")]
+        self._steps = as_matrix(floors).T
+        self._floors, self._ceilings = self._steps[0], ceilings.to_numpy()
+
+    def lowered(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """At each step down, the anchors that still have room, and the scores that each needs."""
+        for floors in self._steps:
+            self._floors = floors
+            is_open = (self._room > 0) & (floors <= self._ceilings)
+            if is_open.any():
+                waiting, starts = np.unique(self._anchor[is_open], return_index=True)
+                lowest = np.minimum.reduceat(floors[is_open], starts)
+                yield waiting, lowest, np.maximum.reduceat(self._ceilings[is_open], starts)
+            self._ceilings = np.minimum(self._ceilings, floors - 1)
+
+    def take(self, anchor: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> np.ndarray:
+        """Give each search the best of its anchor's matches at this step that it has room for."""
+        best_first = np.lexsort((ids, ~scores, anchor))
+        starts, ends = np.searchsorted(anchor[best_first], [self._anchor, self._anchor + 1])
+        search, match = owners(ends - starts), best_first[ranges(starts, ends - starts)]
+        inside = (self._floors[search] <= scores[match]) & (scores[match] <= self._ceilings[search])
+        search, match = search[inside], match[inside]
+        fits = np.arange(len(search)) - np.searchsorted(search, search) < self._room[search]
+        search, match = search[fits], match[fits]
+        self._room -= np.bincount(search, minlength=len(self._room))
+        return np.vstack([self._names[:, search], ids[match], scores[match]])
