@@ -6,7 +6,7 @@ plus the squared difference of those residual norms, and never exceeds the point
 centroid has been measured, only those whose sketches are no further off need to be.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -36,6 +36,7 @@ _NUMBERS_AT_ONCE = 1 << 21
 _ROUNDING = 1e-6
 # Components count as no larger than this when the axes are chosen.
 _LARGEST_MOMENT = 2.0**40
+_ASSIGNMENTS = "vec_id long, cluster int, distance long"
 
 
 class Clustering(NamedTuple):
@@ -76,13 +77,10 @@ def cluster_vectors(
     rows each count. A row without an id is clustered, but is the last to start a centroid. A
     distance too large for a long is null. Other columns are ignored.
     """
-    if min(k, dimensions, leading) < 1 or rounds < 0:
-        raise ValueError("k and both numbers of dimensions must be positive, and rounds at least 0")
-    if max(k, dimensions) * dimensions > _MOST_NUMBERS:
-        raise ValueError(f"the centroids or the rotation would exceed {_MOST_NUMBERS} numbers")
-    rows = vectors.where((F.size("embedding") == dimensions) & is_finite(scale)).select(
-        F.col("vec_id").cast("long").alias("vec_id"), "embedding"
-    )
+    if rounds < 0:
+        raise ValueError("the number of rounds must be at least 0")
+    _check_size(k, dimensions, leading)
+    rows = _usable(vectors, dimensions, scale)
     moments = _summed(rows, partial(_moments, dimensions, scale), "double", (dimensions + 1) ** 2)
     rotation = Rotation.of(moments.reshape(dimensions + 1, -1), leading)
     schema = f"{rows.schema.toDDL()}, sketch array<float>"
@@ -96,8 +94,27 @@ def cluster_vectors(
         if (former == centroids).all():
             break
     assign = Centroids(centroids, rotation, scale).assign
-    assignments = table.mapInArrow(assign, "vec_id long, cluster int, distance long")
-    return Clustering(centroids.tolist(), stage(assignments))
+    return Clustering(centroids.tolist(), stage(table.mapInArrow(assign, _ASSIGNMENTS)))
+
+
+def assign_to_centroids(
+    vectors: DataFrame, centroids: Sequence[Sequence[int]], scale: int = 64, leading: int = 16
+) -> DataFrame:
+    """Each row's `vec_id`, `cluster` and `distance` among the `centroids` of an earlier clustering.
+
+    The `scale` must be the one that they were found with. Rows are treated as in `cluster_vectors`,
+    and the result is just as exact. The axes are those of the centroids themselves, so this is one
+    pass that stores and shuffles nothing, and `vectors` may be a stream.
+    """
+    exact = np.array(centroids, object)
+    if exact.ndim != 2:
+        raise ValueError("there must be some centroids, all of one length")
+    _check_size(*exact.shape, leading)
+    rotation = Rotation.of(_outer_products(exact.astype(float)), leading)
+    assign = Centroids(exact, rotation, scale).assign
+    return _usable(vectors, exact.shape[1], scale).mapInArrow(
+        lambda rows: assign(_with_sketches(rotation, scale, rows)), _ASSIGNMENTS
+    )
 
 
 @dataclass(frozen=True)
@@ -184,6 +201,18 @@ class Centroids:
         return (gaps * gaps).sum(axis=1)
 
 
+def _check_size(k: int, dimensions: int, leading: int) -> None:
+    if min(k, dimensions, leading) < 1:
+        raise ValueError("k and both numbers of dimensions must be positive")
+    if max(k, dimensions) * dimensions > _MOST_NUMBERS:
+        raise ValueError(f"the centroids or the rotation would exceed {_MOST_NUMBERS} numbers")
+
+
+def _usable(vectors: DataFrame, dimensions: int, scale: int) -> DataFrame:
+    rows = vectors.where((F.size("embedding") == dimensions) & is_finite(scale))
+    return rows.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")
+
+
 def _moved(table: DataFrame, centroids: Centroids) -> np.ndarray:
     """The centroids after one round."""
     k, width = centroids.points.shape
@@ -212,12 +241,15 @@ def _summed(
 def _moments(dimensions: int, scale: int, rows: Batches) -> np.ndarray:
     moments = np.zeros((dimensions + 1, dimensions + 1))
     for batch in in_slices(rows, max(_NUMBERS_AT_ONCE // dimensions, 1)):
-        points = as_points(batch["embedding"], scale).clip(-_LARGEST_MOMENT, _LARGEST_MOMENT)
-        counted = np.insert(points, 0, 1, axis=1)
-        moments += counted.T @ counted
+        moments += _outer_products(as_points(batch["embedding"], scale))
     return moments
 
 
+def _outer_products(points: np.ndarray) -> np.ndarray:
+    counted = np.insert(points.clip(-_LARGEST_MOMENT, _LARGEST_MOMENT), 0, 1, axis=1)
+    return counted.T @ counted
+
+
 def _with_sketches(rotation: Rotation, scale: int, rows: Batches) -> Batches:
     for batch in in_slices(rows, max(_NUMBERS_AT_ONCE // len(rotation.mean), 1)):
         sketches = rotation.sketch(as_points(batch["embedding"], scale), np.float32)

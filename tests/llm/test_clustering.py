@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from fieldcost.llm import jobs
-from fieldcost.llm.clustering import Centroids, Rotation, cluster_vectors
+from fieldcost.llm.clustering import Centroids, Rotation, assign_to_centroids, cluster_vectors
 from tests.llm.corpora import write_tables
 from tests.llm.embeddings import broken, clustered, point, vectors
 
@@ -50,6 +50,33 @@ def test_clustering_is_exact(spark, rows, leading):
     assert (found.centroids, Counter(found.assignments.collect())) == by_measuring_all(rows, 7, 2)
 
 
+@pytest.mark.parametrize(
+    "rows",
+    [ROWS, GRID, FAR_OUT, HUGE, ROWS[:1]],
+    ids=["odd rows", "ties", "far from the origin", "beyond longs", "one centroid"],
+)
+def test_assigning_to_given_centroids_is_exact(spark, rows):
+    centroids, expected = by_measuring_all(rows, 7, 1)
+    found = assign_to_centroids(vectors(spark, rows), centroids, leading=2)
+    assert Counter(found.collect()) == expected
+
+
+def test_stream_of_vectors_is_assigned_like_a_table(spark, tmp_path):
+    (centroids, expected), table = by_measuring_all(ROWS, 7, 1), vectors(spark, ROWS)
+    table.write.parquet(f"{tmp_path}/in")
+    stream = spark.readStream.schema(table.schema).parquet(f"{tmp_path}/in")
+    writer = assign_to_centroids(stream, centroids).writeStream.trigger(availableNow=True)
+    writer.start(f"{tmp_path}/out", checkpointLocation=f"{tmp_path}/state").awaitTermination()
+    assert Counter(spark.read.parquet(f"{tmp_path}/out").collect()) == expected
+    assert assign_to_centroids(vectors(spark, []), centroids).collect() == []
+
+
+@pytest.mark.parametrize("centroids", [[], [[]], [[1, 2], [3]]], ids=str)
+def test_missing_or_ragged_centroids_are_refused(spark, centroids):
+    with pytest.raises(ValueError):
+        assign_to_centroids(vectors(spark, []), centroids)
+
+
 def test_sketches_rule_out_most_centroids_and_never_the_nearest():
     draw = np.random.default_rng(0)
     flat = draw.normal(size=(3000, 6)) @ draw.normal(size=(6, 64))
