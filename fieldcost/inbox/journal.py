@@ -1,10 +1,12 @@
 """The record of what became of every file that was ever found in a drop folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldcost.scale.joins import having_keys, look_up
+from fieldcost.functions.columns import or_false
+from fieldcost.scale.joins import having_keys, last_per_key, look_up
 from fieldcost.scale.staging import stage
+from fieldcost.sources.file_tasks import PASSING_PROBLEMS
 from fieldcost.sources.files import modified_in_utc
 from fieldcost.sources.stored import MergedTable, StoredTable, by_month
 
@@ -37,7 +39,7 @@ class Journal:
 
     def read(self) -> DataFrame:
         """Every file's outcome, report, row counts and problem."""
-        return self._table.read() if self._stored.version() else self._blank
+        return _standing(self._table.read()) if self._stored.version() else self._blank
 
     def concerning(self, files: DataFrame) -> DataFrame:
         """The entries that bear on some listed files, which are read twice.
@@ -54,7 +56,7 @@ class Journal:
         entries = self._stored.read(self._stored.months_of(arrivals))
         folded = F.lower("file_name").alias("folded_name")
         namesakes = having_keys(entries.select("*", folded), files.select(folded))
-        return stage(namesakes.select(*entries.columns).distinct())
+        return stage(_standing(namesakes.select(*entries.columns)))
 
     def backlog(self, files: DataFrame) -> DataFrame:
         """Why each of the listed files is still in the inbox.
@@ -67,3 +69,14 @@ class Journal:
         state = F.when(outcome == "published", "unretired").otherwise(outcome).alias("state")
         known = look_up(files, entries, IDENTITY)
         return known.select("file_name", "size", "modified_at", state, "problem")
+
+
+def is_final() -> Column:
+    """Whether an entry settles its file. One that could not be opened is worth another try."""
+    return ~or_false(F.col("problem").isin(*PASSING_PROBLEMS))
+
+
+def _standing(entries: DataFrame) -> DataFrame:
+    """One entry for each file, however often it was tried: its final one, if it has that."""
+    marked = entries.withColumn("is_final", is_final())
+    return last_per_key(marked, IDENTITY, ["is_final", "problem", "modified_at"]).drop("is_final")

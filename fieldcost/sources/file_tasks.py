@@ -37,6 +37,8 @@ _PROBLEMS = {
     FileNotFoundError: "gone before it could be read",
     PermissionError: "no permission to read",
 }
+# These can pass while the file keeps its size and time.
+PASSING_PROBLEMS = (_PROBLEMS[FileNotFoundError], _PROBLEMS[PermissionError])
 
 NAMED = pa.schema({"file_name": pa.string()})
 LISTED = pa.schema({"file_name": pa.string(), "size": pa.int64(), "modified_ns": pa.int64()})

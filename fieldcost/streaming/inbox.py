@@ -7,7 +7,7 @@ from typing import NoReturn
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldcost.inbox.journal import IDENTITY, Journal
+from fieldcost.inbox.journal import IDENTITY, Journal, is_final
 from fieldcost.inbox.loading import ExportLoader
 from fieldcost.inbox.publishing import report_lines
 from fieldcost.inbox.routing import failed_files, route_files, with_unique_names
@@ -30,8 +30,9 @@ class InboxIngest:
     Each batch of files is published, then entered in a journal under `state_dir`, and only then
     moved to `archive`, by default `<inbox>-retired`. Report names and contents follow from the
     file alone, so whatever step a restart repeats has the same result. Failed and ignored files
-    stay where they are. A batch looks up only its own months and names in the journal, so it costs
-    the same however long the inbox has been in use.
+    stay where they are, and one that could not be opened is tried whenever it is queued again. A
+    batch looks up only its own months and names in the journal, so it costs the same however long
+    the inbox has been in use.
 
     A file's modification time, on the clocks of `time_zone`, is "today" for its report. Where
     copying has lost those times, `arrivals` gives each `file_name` its `modified_at` instead.
@@ -91,14 +92,14 @@ class InboxIngest:
             for_each_batch(queue.stream(), self._process, f"{self.state_dir}/queue/checkpoint")
 
     def _process(self, queued: DataFrame) -> None:
-        """Publish the queued files that are not yet in the journal, and retire the published.
+        """Publish the queued files that the journal has not settled, and retire the published.
 
         A file that has changed since it was queued is skipped, since it is queued anew as it is.
         """
         journal = Journal(self.spark, self.state_dir)
         listing = stage(self._with_arrival_time(unchanged_files(queued, self.inbox)))
         earlier = journal.concerning(listing)
-        known = look_up(listing, earlier.select(*IDENTITY, "outcome"), IDENTITY)
+        known = look_up(listing, earlier.where(is_final()).select(*IDENTITY, "outcome"), IDENTITY)
         is_new, is_published = F.isnull("outcome"), F.col("outcome") == "published"
         new, unretired = known.agg(F.count_if(is_new), F.count_if(is_published)).first()
         if new:

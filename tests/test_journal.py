@@ -3,6 +3,7 @@
 import os
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -10,10 +11,11 @@ import pytest
 
 from fieldcost.cli import main
 from fieldcost.inbox.journal import Journal
+from fieldcost.sources.file_tasks import SharedFolder
 from fieldcost.sources.files import with_modified_at
 from fieldcost.streaming.drop_folder import DropFolderQueue
 from tests.builders import months_read, read_rows
-from tests.test_inbox import export, ingest_at
+from tests.test_inbox import DROPPED, STAMP, export, ingest_at
 
 YEAR = {f"export {month}.csv": datetime(2024, month, 15, 12, tzinfo=UTC) for month in range(1, 13)}
 
@@ -69,6 +71,21 @@ def test_backlog_says_why_each_file_is_still_there(spark, ingest, folder, tmp_pa
     assert "2024-05-15 12:00:00|unretired" in shown and "2024-02-15 12:00:00|waiting" in shown
 
 
+def test_file_that_could_not_be_opened_is_published_as_of_its_arrival_once_it_can(spark, tmp_path):
+    def drained() -> list:
+        entries = ingest_at(spark, tmp_path).drain()
+        return entries.select("outcome", "problem", "report_name", "rows_out").collect()
+
+    def refuse(_folder, name):
+        raise PermissionError(name)
+
+    drop(tmp_path, {"a.csv": DROPPED})
+    with patch.object(SharedFolder, "open", refuse):
+        assert drained() == [("failed", "no permission to read", None, None)]
+    assert drained() == [("published", None, f"a{STAMP}.csv", 2)]
+    assert not os.listdir(tmp_path / "inbox")
+
+
 def test_only_namesakes_leave_the_scan_and_a_new_time_zone_hides_none(spark, tmp_path):
     midnight = {"a.csv": datetime(2024, 3, 31, 23, tzinfo=UTC)}
     others = {name: datetime(2024, 3, 15, tzinfo=UTC) for name in ("A.CSV", "b.csv", "c.csv")}
