@@ -1,6 +1,7 @@
 """A stream of the files that appear in a drop folder."""
 
 from contextlib import ExitStack
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,7 +14,10 @@ class DropFolderQueue:
     """Notes new files in listings under `queue`, which Spark's file source then streams.
 
     Streaming the drop folder itself would offer each path once, and never an empty or hidden file.
-    Every file must be accounted for, including a corrected one that takes an old name. A new queue
+    Every file must be accounted for, including a corrected one that takes an old name.
+
+    Spark lists and remembers every listing of a stream, so each day, by UTC, has a stream and a
+    checkpoint of its own, and those of earlier days are never read again. A new day or a new queue
     object notes all waiting files again, so the consumer must skip those it has dealt with.
     """
 
@@ -22,25 +26,39 @@ class DropFolderQueue:
         self._folder = folder
         self._queue = queue
         self._files_per_batch = files_per_batch
+        self._day = _today()
         self._last_look: DataFrame | None = None
         self._its_scratch = ExitStack()
 
     def note_new_files(self) -> bool:
         """Queue the files that have come or changed since the last look; say if there were any."""
+        if (today := _today()) != self._day:
+            self._day, self._last_look = today, None
         with scratch_scope() as scratch:
             present = file_entries(self._spark, self._folder)
             new = present if self._last_look is None else stage(present.subtract(self._last_look))
             if count := new.count():
                 listings = _in_batches(new, -(-count // self._files_per_batch))
-                listings.write.mode("append").parquet(self._queue)
+                listings.write.mode("append").parquet(self._of_the_day("listings"))
             self._its_scratch.close()
             self._last_look, self._its_scratch = present, scratch.pop_all()
         return count > 0
 
     def stream(self) -> DataFrame:
-        """The queued files, about `files_per_batch` at a time."""
+        """The files queued on the day of the last look, about `files_per_batch` at a time."""
         reader = self._spark.readStream.schema(LISTING).option("maxFilesPerTrigger", 1)
-        return reader.parquet(self._queue)
+        return reader.parquet(self._of_the_day("listings"))
+
+    def checkpoint(self) -> str:
+        """Where the consumer of that stream is to keep its place."""
+        return self._of_the_day("checkpoint")
+
+    def _of_the_day(self, folder: str) -> str:
+        return f"{self._queue}/{folder}/day={self._day}"
+
+
+def _today() -> date:
+    return datetime.now(UTC).date()
 
 
 def _in_batches(files: DataFrame, batches: int) -> DataFrame:

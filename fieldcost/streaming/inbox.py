@@ -84,12 +84,12 @@ class InboxIngest:
         return Journal(self.spark, self.state_dir).backlog(present)
 
     def _queue(self) -> DropFolderQueue:
-        listings = f"{self.state_dir}/queue/listings"
-        return DropFolderQueue(self.spark, self.inbox, listings, self.files_per_batch)
+        queue = f"{self.state_dir}/queue"
+        return DropFolderQueue(self.spark, self.inbox, queue, self.files_per_batch)
 
     def _work_off(self, queue: DropFolderQueue) -> None:
         while queue.note_new_files():
-            for_each_batch(queue.stream(), self._process, f"{self.state_dir}/queue/checkpoint")
+            for_each_batch(queue.stream(), self._process, queue.checkpoint())
 
     def _process(self, queued: DataFrame) -> None:
         """Publish the queued files that the journal has not settled, and retire the published.

@@ -238,7 +238,8 @@ def test_file_replaced_while_the_job_was_down_is_published_only_as_it_is_now(spa
     assert entries.collect() == [(f"a{STAMP}.csv", 3)]
 
 
-def test_watching_takes_up_later_files_and_queues_each_once(spark, tmp_path):
+def test_watching_takes_up_later_files_and_queues_each_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("fieldcost.streaming.drop_folder._today", DROPPED.date)
     later = [{"c.txt": ""}, {}]
 
     def pause(_seconds):

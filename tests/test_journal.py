@@ -1,7 +1,7 @@
 """A batch of files costs what it brings, however long the drop folder has been in use."""
 
 import os
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from pathlib import Path
 from unittest.mock import patch
 
@@ -13,6 +13,7 @@ from fieldcost.cli import main
 from fieldcost.inbox.journal import Journal
 from fieldcost.sources.file_tasks import SharedFolder
 from fieldcost.sources.files import with_modified_at
+from fieldcost.streaming.batches import for_each_batch
 from fieldcost.streaming.drop_folder import DropFolderQueue
 from tests.builders import months_read, read_rows
 from tests.test_inbox import DROPPED, STAMP, export, ingest_at
@@ -101,8 +102,27 @@ def test_only_namesakes_leave_the_scan_and_a_new_time_zone_hides_none(spark, tmp
 def test_backlog_of_many_months_is_queued_in_batches_of_few(spark, tmp_path):
     drop(tmp_path, YEAR | {"EXPORT 1.csv": YEAR["export 12.csv"]}, "")
     DropFolderQueue(spark, f"{tmp_path}/inbox", f"{tmp_path}/queue", 4).note_new_files()
-    listings = sorted(tmp_path.glob("queue/*.parquet"))
+    listings = sorted(tmp_path.glob("queue/listings/*/*.parquet"))
     batches = [pq.read_table(listing)["file_name"].to_pylist() for listing in listings]
     months = [sorted({YEAR[name.lower()].month for name in batch}) for batch in batches]
     assert len(months) == 4
     assert sum(months, []) == list(range(1, 13))
+
+
+def test_new_day_offers_the_waiting_files_again_and_reads_nothing_of_the_old(spark, tmp_path):
+    queue = DropFolderQueue(spark, f"{tmp_path}/inbox", f"{tmp_path}/queue", 10)
+
+    def offered(day: int) -> list[str]:
+        rows = []
+        with patch("fieldcost.streaming.drop_folder._today", lambda: date(2025, 1, day)):
+            queue.note_new_files()
+        for_each_batch(queue.stream(), lambda x: rows.extend(x.collect()), queue.checkpoint())
+        return sorted(row.file_name for row in rows)
+
+    drop(tmp_path, {"a.csv": YEAR["export 1.csv"]})
+    assert offered(1) == ["a.csv"]
+    drop(tmp_path, {"b.csv": YEAR["export 2.csv"]})
+    assert offered(1) == ["b.csv"]
+    for file in filter(Path.is_file, (tmp_path / "queue").rglob("*")):
+        file.write_text("made unreadable for the test")
+    assert offered(2) == ["a.csv", "b.csv"]
