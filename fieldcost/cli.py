@@ -67,6 +67,9 @@ def _parser() -> argparse.ArgumentParser:
     drain.add_argument("--archive", help="where published exports go (default: INBOX-retired)")
     drain.add_argument("--time-zone", default="UTC", help="for the files' modification times")
     drain.add_argument("--every", type=float, metavar="SECONDS", help="keep looking, this often")
+    drain.add_argument(
+        "--settle", type=float, default=0, metavar="SECONDS", help="how long a file must lie still"
+    )
     drain.add_argument("--policy", default=DEFAULT_POLICY, **_OPTION_STYLES[PayPolicy])
     drain.set_defaults(command=_drain)
 
@@ -199,6 +202,7 @@ def _drain(spark: SparkSession, options: argparse.Namespace) -> None:
         options.archive,
         options.time_zone,
         load_into=options.load_into,
+        settle_seconds=options.settle,
     )
     if options.every:
         ingest.watch(options.every)

@@ -13,7 +13,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from copy import copy
 from io import BufferedReader
-from itertools import groupby, islice
+from itertools import count, groupby, islice
 
 import numpy as np
 import pyarrow as pa
@@ -210,15 +210,16 @@ def write_files(pieces: Batches, locations: Sequence[str]) -> Batches:
 def archive_files(files: Batches, location: str, archive: str) -> Batches:
     """Move each file to its `shelf` in the archive, and list those that could not be moved.
 
-    A file that has gone, or has changed since it was listed, is left alone.
+    A file that has gone, or has changed since it was listed, is left alone. Nothing in the archive
+    is replaced: where the name is taken, the file goes to `<shelf>_2`, `<shelf>_3` and so on.
     """
-    folder = SharedFolder(location)
+    folder, shelves = SharedFolder(location), SharedFolder(archive)
     failures = []
     for file in as_rows(files):
         name = file["file_name"]
         try:
             if folder.still_holds(file):
-                folder.move(name, SharedFolder(f"{archive}/{file['shelf']}"))
+                folder.move(name, _free_shelf(shelves, file["shelf"], name))
         except OSError as error:
             failures.append({"file_name": name, "problem": str(error)})
     yield pa.RecordBatch.from_pylist(failures, MOVED)
@@ -241,6 +242,11 @@ def texts_by_file(pieces: Batches) -> Iterator[tuple[str, Iterable[pa.Buffer]]]:
         yield name, (text for _, text in chunks)
 
 
+def _free_shelf(archive: SharedFolder, shelf: str, file_name: str) -> SharedFolder:
+    shelves = (archive.subfolder(shelf if n == 1 else f"{shelf}_{n}") for n in count(1))
+    return next(found for found in shelves if not found.holds(file_name))
+
+
 def _chunks(pieces: Batches) -> Iterator[tuple[str, pa.Buffer]]:
     """The name and joined text of each run of rows for one file within a batch."""
     for batch in pieces:

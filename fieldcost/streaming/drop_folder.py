@@ -6,7 +6,9 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fieldcost.scale.joins import lacking_keys
 from fieldcost.scale.staging import scratch_scope, stage
+from fieldcost.sources.csv_exports import is_csv
 from fieldcost.sources.files import LISTING, file_entries
 
 
@@ -31,12 +33,12 @@ class DropFolderQueue:
         self._its_scratch = ExitStack()
 
     def note_new_files(self) -> bool:
-        """Queue the files that have come or changed since the last look; say if there were any."""
+        """Queue the new files and changed exports since the last look; say if there were any."""
         if (today := _today()) != self._day:
             self._day, self._last_look = today, None
         with scratch_scope() as scratch:
             present = file_entries(self._spark, self._folder)
-            new = present if self._last_look is None else stage(present.subtract(self._last_look))
+            new = present if self._last_look is None else stage(_news(present, self._last_look))
             if count := new.count():
                 listings = _in_batches(new, -(-count // self._files_per_batch))
                 listings.write.mode("append").parquet(self._of_the_day("listings"))
@@ -61,6 +63,12 @@ def _today() -> date:
     return datetime.now(UTC).date()
 
 
+def _news(present: DataFrame, last_look: DataFrame) -> DataFrame:
+    """Only an export is news again when it changes. Another file, say a log, may never rest."""
+    others = last_look.where(~is_csv()).select("file_name")
+    return lacking_keys(present.subtract(last_look), others)
+
+
 def _in_batches(files: DataFrame, batches: int) -> DataFrame:
     """Cut a backlog by time of arrival, so that each batch concerns as few months as it can.
 

@@ -12,7 +12,7 @@ from fieldcost.inbox.loading import ExportLoader
 from fieldcost.inbox.publishing import report_lines
 from fieldcost.inbox.routing import failed_files, route_files, with_unique_names
 from fieldcost.notices import warn_about
-from fieldcost.scale.joins import look_up
+from fieldcost.scale.joins import having_keys, look_up
 from fieldcost.scale.staging import stage
 from fieldcost.settings import DEFAULT_POLICY, PayPolicy
 from fieldcost.sources.csv_exports import scan_csv_files
@@ -37,6 +37,10 @@ class InboxIngest:
     A file's modification time, on the clocks of `time_zone`, is "today" for its report. Where
     copying has lost those times, `arrivals` gives each `file_name` its `modified_at` instead.
 
+    Where exports are uploaded in place, set `settle_seconds` above the longest pause of an upload.
+    A file is read only once it has kept its size and time for that long, by Spark's own clock, so
+    the uploader's clock does not matter. All the files of one look share a single wait.
+
     With `load_into`, the exports' lines are also added to the raw tables in that folder.
     """
 
@@ -54,8 +58,11 @@ class InboxIngest:
     files_per_batch: int = 100_000
     part_lines: int = PART_LINES
     load_into: str | None = None
+    settle_seconds: float = 0
 
     def __post_init__(self) -> None:
+        if self.settle_seconds < 0:
+            raise ValueError("the time for files to settle cannot be negative")
         inbox, *outputs = (
             Folder(self.spark, path).path for path in (self.inbox, self.destination, self.mirror)
         )
@@ -89,12 +96,14 @@ class InboxIngest:
 
     def _work_off(self, queue: DropFolderQueue) -> None:
         while queue.note_new_files():
+            time.sleep(self.settle_seconds)
             for_each_batch(queue.stream(), self._process, queue.checkpoint())
 
     def _process(self, queued: DataFrame) -> None:
         """Publish the queued files that the journal has not settled, and retire the published.
 
-        A file that has changed since it was queued is skipped, since it is queued anew as it is.
+        A file that changes between being queued and being read to its end is skipped, since it is
+        queued anew as it is.
         """
         journal = Journal(self.spark, self.state_dir)
         listing = stage(self._with_arrival_time(unchanged_files(queued, self.inbox)))
@@ -113,7 +122,8 @@ class InboxIngest:
     def _publish(self, waiting: DataFrame, earlier: DataFrame) -> DataFrame:
         """Write the files' reports under names that no `earlier` entry has, and return theirs."""
         scan = scan_csv_files(waiting, self.inbox)
-        routed = stage(with_unique_names(route_files(scan.files), earlier))
+        steady = stage(unchanged_files(waiting.select(*IDENTITY), self.inbox).select("file_name"))
+        routed = stage(with_unique_names(route_files(having_keys(scan.files, steady)), earlier))
         warn_about(failed_files(routed), "left in the inbox")
         if self.load_into:
             ExportLoader(self.spark, self.load_into).load(scan, routed)
