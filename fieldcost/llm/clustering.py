@@ -31,7 +31,9 @@ from fieldcost.scale.staging import stage
 
 # The centroids and the rotation go to every task, so each may have no more numbers than this.
 _MOST_NUMBERS = 1 << 24
-_NUMBERS_AT_ONCE = 1 << 21
+_NUMBERS_AT_ONCE = 1 << 19
+# Survivors are measured in pieces that fit a processor's cache, however many there are.
+_GAPS_AT_ONCE = 1 << 15
 # Sketches are stored in single precision, so bounds are loosened by this share of their squares.
 _ROUNDING = 1e-6
 # Components count as no larger than this when the axes are chosen.
@@ -152,7 +154,7 @@ class Centroids:
     def nearest(self, points: np.ndarray, sketches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The nearest centroid of each integer point, and the squared distance to it."""
         row, cluster = self.survivors(points, sketches)
-        distances = self._distances(points[row], cluster)
+        distances = self._distances(points, row, cluster)
         least = np.minimum.reduceat(distances, np.flatnonzero(run_starts(row)))
         winners = np.flatnonzero(distances == least[row])
         return cluster[winners[run_starts(row[winners])]], least
@@ -162,7 +164,7 @@ class Centroids:
         own, theirs = (np.square(x, dtype=float).sum(axis=1) for x in (sketches, self._sketches))
         bounds = (1 - _ROUNDING) * (own[:, None] + theirs) - 2 * (sketches @ self._sketches.T)
         bounds[~np.isfinite(bounds)] = 0
-        limits = self._distances(points, bounds.argmin(axis=1))
+        limits = self._distances(points, np.arange(len(points)), bounds.argmin(axis=1))
         return np.nonzero(bounds <= limits[:, None])
 
     def assign(self, rows: Batches) -> Batches:
@@ -188,7 +190,7 @@ class Centroids:
         return np.array(digits, np.int64)
 
     def _assigned(self, rows: Batches):
-        for batch in in_slices(rows, max(_NUMBERS_AT_ONCE // max(self.points.size, 1), 1)):
+        for batch in in_slices(rows, max(_NUMBERS_AT_ONCE // max(self.points.shape), 1)):
             points = as_points(batch["embedding"], self._scale)
             with np.errstate(all="ignore"):
                 reach = points.shape[1] * np.square(np.abs(points).max() + self._largest)
@@ -196,9 +198,15 @@ class Centroids:
                 found = self.nearest(points, as_matrix(batch["sketch"]))
             yield batch, points, *found
 
-    def _distances(self, points: np.ndarray, cluster: np.ndarray) -> np.ndarray:
-        gaps = points - self.points[cluster].astype(points.dtype)
-        return (gaps * gaps).sum(axis=1)
+    def _distances(self, points: np.ndarray, row: np.ndarray, cluster: np.ndarray) -> np.ndarray:
+        distances = np.empty(len(row), points.dtype)
+        pairs = max(_GAPS_AT_ONCE // points.shape[1], 1)
+        for first in range(0, len(row), pairs):
+            some = slice(first, first + pairs)
+            gaps = points[row[some]]
+            gaps -= self.points[cluster[some]].astype(points.dtype, copy=False)
+            distances[some] = np.einsum("ij,ij->i", gaps, gaps)
+        return distances
 
 
 def _check_size(k: int, dimensions: int, leading: int) -> None:

@@ -1,13 +1,16 @@
 """Filtered k-means against measuring every distance in Python's integers."""
 
 import hashlib
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from fieldcost.llm import jobs
 from fieldcost.llm.clustering import Centroids, Rotation, assign_to_centroids, cluster_vectors
+from fieldcost.llm.vectors import as_lists
 from tests.llm.corpora import write_tables
 from tests.llm.embeddings import broken, clustered, point, vectors
 
@@ -93,6 +96,26 @@ def test_sketches_rule_out_most_centroids_and_never_the_nearest():
     assert len(centroids.survivors(exact, sketches)[0]) < 0.02 * distances.size
 
 
+def test_large_model_takes_many_rows_at_once_in_little_memory_though_no_bound_prunes():
+    points = np.random.default_rng(0).integers(-500, 500, (1000, 512))
+    rotation, own, others = Rotation(np.zeros(512), np.eye(512), 2), points[:500], points[500:]
+    rows = {
+        "vec_id": np.arange(len(others)),
+        "embedding": as_lists(others / 64),
+        "sketch": as_lists(rotation.sketch(others, np.float32)),
+    }
+    centroids = Centroids(own.astype(object), rotation, 64)
+    tracemalloc.start()
+    batches = list(centroids.assign([pa.record_batch(rows)]))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+
+    distances = np.array([np.square(own - x).sum(axis=1) for x in others])
+    assert len(batches) == 1 and peak < 32 << 20
+    assert batches[0]["cluster"].to_pylist() == distances.argmin(axis=1).tolist()
+    assert batches[0]["distance"].to_pylist() == distances.min(axis=1).tolist()
+
+
 @pytest.mark.parametrize(("k", "dimensions"), [(0, 6), (2, 0), (1 << 20, 64)])
 def test_impossible_or_unbounded_models_are_refused(spark, k, dimensions):
     with pytest.raises(ValueError):
