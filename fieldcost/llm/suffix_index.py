@@ -7,6 +7,7 @@ postings, and a pair goes on through the suffix only while its remaining norms l
 See Anastasiu and Karypis, "L2AP: fast cosine similarity search with prefix L-2 norm bounds" (2014).
 """
 
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -32,10 +33,7 @@ class SuffixIndex:
         self._bands = [slice(*ends) for ends in pairwise(self._edges)]
         self._rests = self._remaining_norms(self._points)
         self.indexed_bands = np.count_nonzero(self._rests[:-1] >= ratio, axis=0)
-        self._postings = []
-        for number, band in enumerate(self._bands):
-            rows = np.flatnonzero((number < self.indexed_bands) & self._points[:, band].any(axis=1))
-            self._postings.append((rows, self._points[rows, band]))
+        self._postings = list(self._posting_lists())
 
     def matches(
         self, queries: np.ndarray, floors: np.ndarray, ceilings: np.ndarray, allowed: np.ndarray
@@ -68,13 +66,22 @@ class SuffixIndex:
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Like `matches`, but from the postings alone: the pairs still in play, partly scored."""
         queries, partial = queries[:, self._order], np.zeros(allowed.shape)
-        for band, (rows, values) in zip(self._bands, self._postings):
-            partial[rows] += values @ queries[:, band].T
+        for dimensions, rows, values in self._postings:
+            partial[rows] += values @ queries[:, dimensions].T
         omitted = self._rests[self.indexed_bands, np.arange(len(self._points))]
         unknown = omitted[:, None] * self._remaining_norms(queries)[self.indexed_bands]
         row, query = np.nonzero(allowed & _may_lie_within(partial, unknown, floors, ceilings))
         return query, row, partial[row, query]
 
+    def _posting_lists(self) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """Dimensions, points and values. Neighbouring bands of the same points make one list."""
+        posted = np.logical_or.reduceat(self._points != 0, self._edges[:-1], axis=1)
+        posted &= np.arange(len(self._bands)) < self.indexed_bands[:, None]
+        changes = np.flatnonzero(np.diff(posted).any(axis=0)) + 1
+        for first, end in pairwise([0, *changes, len(self._bands)]):
+            dimensions, rows = slice(*self._edges[[first, end]]), np.flatnonzero(posted[:, first])
+            yield dimensions, rows, self._points[rows, dimensions]
+
     def _remaining_norms(self, points: np.ndarray) -> np.ndarray:
         """The norm of each point from each band on, and after the last, with room for rounding."""
         squares = np.add.reduceat(np.square(points), self._edges[:-1], axis=1).T
