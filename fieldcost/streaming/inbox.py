@@ -96,7 +96,8 @@ class InboxIngest:
 
     def _work_off(self, queue: DropFolderQueue) -> None:
         while queue.note_new_files():
-            time.sleep(self.settle_seconds)
+            if self.settle_seconds:
+                time.sleep(self.settle_seconds)
             for_each_batch(queue.stream(), self._process, queue.checkpoint())
 
     def _process(self, queued: DataFrame) -> None:
