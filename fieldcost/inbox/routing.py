@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fieldcost.functions.columns import or_zero
 from fieldcost.sources.csv_exports import is_csv
 from fieldcost.sources.csv_reports import LONGEST_NAME, NAME_TOO_LONG
 
@@ -79,6 +80,11 @@ def reportable_files(routed: DataFrame, kind: str) -> DataFrame:
     return routed.where(F.col("report_name").isNotNull() & (F.col("kind") == kind))
 
 
+def reported_records(routed: DataFrame) -> int:
+    """The number of data records in all the files that get a report."""
+    return routed.where(F.col("report_name").isNotNull()).agg(or_zero(F.sum("records"))).first()[0]
+
+
 def _missing(headers: tuple[str, ...]) -> Column:
     return F.array_except(F.lit(list(headers)), "header")
 

@@ -13,7 +13,7 @@ from fieldcost.inbox.reports import (
     visit_layouts,
     visit_report_of_files,
 )
-from fieldcost.inbox.routing import failed_files, route_files, with_unique_names
+from fieldcost.inbox.routing import failed_files, reported_records, route_files, with_unique_names
 from fieldcost.notices import warn_about
 from fieldcost.operators.allocation import SHARED_AMOUNTS
 from fieldcost.operators.layout import PARTS_REPORT
@@ -118,15 +118,10 @@ def report_layout(
     spark: SparkSession, data_dir: str, policy: PayPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Every line of every part of every report as it is published, with the header as line 0."""
-    return laid_out(*_report_lines(spark, data_dir, policy))
-
-
-def _report_lines(
-    spark: SparkSession, data_dir: str, policy: PayPolicy
-) -> tuple[DataFrame, DataFrame]:
     inputs, (scan, routed) = Inputs(spark, data_dir), _scan(spark, data_dir)
     named = stage(with_unique_names(routed))
-    return report_lines(scan, named, inputs.roster, inputs.rate_changes, policy)
+    reports, lines = report_lines(scan, named, inputs.roster, inputs.rate_changes, policy)
+    return laid_out(reports, lines, row_count=reported_records(named))
 
 
 def _store_failures(failures: DataFrame, out_dir: str | None, subject: str) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fieldcost.inbox.journal import IDENTITY, Journal, is_final
 from fieldcost.inbox.loading import ExportLoader
 from fieldcost.inbox.publishing import report_lines
-from fieldcost.inbox.routing import failed_files, route_files, with_unique_names
+from fieldcost.inbox.routing import failed_files, reported_records, route_files, with_unique_names
 from fieldcost.notices import warn_about
 from fieldcost.scale.joins import having_keys, look_up
 from fieldcost.scale.staging import stage
@@ -139,8 +139,8 @@ class InboxIngest:
         )
         if not routed.where(is_published).isEmpty():
             reports, lines = report_lines(scan, routed, self.roster, self.rate_changes, self.policy)
-            folders = [self.destination, self.mirror]
-            found = publish(reports, lines, folders, self.part_lines).select(
+            folders, row_count = [self.destination, self.mirror], reported_records(routed)
+            found = publish(reports, lines, folders, self.part_lines, row_count).select(
                 "report_name",
                 F.col("records")[0].alias("rows_out"),
                 F.col("records")[1].alias("mirror_rows"),
