@@ -14,6 +14,7 @@ from fieldcost.inbox.reports import (
 )
 from fieldcost.operators.layout import PARTS_REPORT, VISIT_REPORT, VISIT_REPORT_MAIN, ReportColumn
 from fieldcost.scale.joins import look_up
+from fieldcost.scale.staging import stage
 from fieldcost.settings import DEFAULT_POLICY, PayPolicy
 from fieldcost.sources.csv_exports import CsvScan
 from fieldcost.sources.csv_reports import csv_cell, text_cell
@@ -27,11 +28,11 @@ def report_lines(
     policy: PayPolicy = DEFAULT_POLICY,
 ) -> tuple[DataFrame, DataFrame]:
     """The reports of the routed files and their lines, in the form that `publish` takes."""
-    visit_files, parts_files = visit_layouts(routed), parts_layouts(routed)
+    # Layouts and headers are costly to work out, and several branches read each of them.
+    visit_files, parts_files = stage(visit_layouts(routed)), stage(parts_layouts(routed))
     extra_headers = F.transform("extra_places", lambda at: F.element_at("header", at))
-    reports = _headers(visit_files, VISIT_REPORT, extra_headers).unionByName(
-        _headers(parts_files, PARTS_REPORT)
-    )
+    visit_headers = _headers(visit_files, VISIT_REPORT, extra_headers)
+    reports = stage(visit_headers.unionByName(_headers(parts_files, PARTS_REPORT)))
     visits = visit_report_of_files(scan, visit_files, roster, rate_changes, policy)
     lines = _lines(visits, VISIT_REPORT, F.lit(1), F.col("extras")).unionByName(
         _lines(part_lines_of_files(scan, parts_files), PARTS_REPORT, F.col("quantity"))
