stream_visit_reports: store lines and reports without shuffling them

Symptom: 39 MB of export lines (0.99 million) caused 606 MB of shuffle, written and read.
Evidence: 139 MB of raw lines and 198 MB of finished report rows were shuffled only to gather them by month before they were stored.
Fix: The tasks that hold the rows now write them, with one small-buffered file open per month, so no sort replaces the shuffle. Merging loads still gathers their files. Nothing new is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 969 -> 1033 s, shuffle 4.45 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 1.32 GB, longest task 12 -> 17 s, peak JVM execution memory of a task 391 -> 391 MB; at 6 GB of input CPU 3889 -> 3394 s, shuffle 36.92 -> 16.10 GB, spill 0.00 -> 0.00 GB, read 6.46 -> 7.95 GB, longest task 32 -> 28 s, peak JVM execution memory of a task 877 -> 709 MB; with hot keys, at 1 GB of input CPU 1033 -> 837 s, shuffle 4.48 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 1.32 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 391 -> 391 MB.

@@ -1,6 +1,7 @@
 """A Spark session with the settings these jobs run best under."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -23,6 +24,7 @@ _PARTITIONS = "spark.sql.shuffle.partitions"
 _SIZED_PARTITIONS = "spark.fieldcost.sizedPartitions"
 # Parquet of this size grows to a few hundred megabytes once it is unpacked for sorting.
 _INPUT_BYTES_PER_PARTITION = 64 << 20
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 def build_session(
@@ -46,3 +48,19 @@ def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
     if not chosen_by_user and needed > int(spark.conf.get(_PARTITIONS)):
         spark.conf.set(_PARTITIONS, needed)
         spark.conf.set(_SIZED_PARTITIONS, needed)
+
+
+@contextmanager
+def open_files_per_task(spark: SparkSession, most: int) -> Iterator[None]:
+    """Within the block, a task writes to up to `most` partitions at once, without sorting its rows.
+
+    A task that meets more partitions sorts its remaining rows. A limit that the user chose stands.
+    """
+    if spark.conf.get(_OPEN_FILES, None) is not None:
+        yield
+        return
+    spark.conf.set(_OPEN_FILES, most)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_OPEN_FILES)

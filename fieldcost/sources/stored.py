@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from fieldcost.functions.columns import ColumnOrName
 from fieldcost.functions.times import month_label
 from fieldcost.scale.joins import having_keys, last_per_key
+from fieldcost.session import open_files_per_task
 from fieldcost.sources.folders import Folder
 
 UNDATED = "undated"
@@ -20,6 +21,15 @@ _MONTH = "stored_month"
 _LIKELY_YEARS = (1990, 2099)
 # A load is merged with the later ones only once they hold this share of its rows.
 _WORTH_MERGING = 0.5
+# A task that writes in place has a file open for each month, up to a backlog of two years.
+_MOST_OPEN_MONTHS = 24
+# Each open file buffers a row group, and a page and a dictionary for every column. At these sizes,
+# all the row groups together take less than one file's usual 128 MB.
+_SMALL_BUFFERS = {
+    "parquet.block.size": 4 << 20,
+    "parquet.page.size": 32 << 10,
+    "parquet.dictionary.page.size": 32 << 10,
+}
 
 
 def by_month(moment: ColumnOrName) -> Column:
@@ -53,13 +63,24 @@ class StoredTable:
     An update writes to a new folder, then adds a numbered version file that lists the folders of
     every month. Readers see all of an update or none of it, which overwriting in place cannot
     promise. Nothing is deleted: see `unused_folders`.
+
+    An update is shuffled by month, so that it makes few files. With `append_in_place`, appended
+    rows are instead written by the tasks that hold them, to a file for each task and month. That
+    suits wide rows whose loads mostly lie in a month or two.
     """
 
-    def __init__(self, spark: SparkSession, path: str, month: Column | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        month: Column | None = None,
+        append_in_place: bool = False,
+    ):
         self._spark = spark
         self._path = path.rstrip("/")
         self._month = F.lit(UNDATED) if month is None else month
         self._is_partitioned = month is not None
+        self._append_in_place = append_in_place
         self._versions = Folder(spark, f"{self._path}/versions")
 
     def version(self) -> int:
@@ -106,7 +127,7 @@ class StoredTable:
 
     def append(self, rows: DataFrame, note: dict | None = None) -> Load:
         """Add the rows."""
-        written = self._update(rows, lambda month, folder: True, note)
+        written = self._update(rows, lambda month, folder: True, note, self._append_in_place)
         return Load(self._read_folders(written.values(), rows.schema), list(written))
 
     def rewrite(
@@ -141,15 +162,15 @@ class StoredTable:
         return sorted(f"{self._path}/{folder}" for folder in present - in_use)
 
     def _update(
-        self, rows: DataFrame, keeps: Callable[[str, str], bool], note: dict | None
+        self,
+        rows: DataFrame,
+        keeps: Callable[[str, str], bool],
+        note: dict | None,
+        in_place: bool = False,
     ) -> dict[str, str]:
         """Add the rows to the months' folders that it `keeps`, and return each month's new one."""
         version, update = self.version(), f"data/{uuid.uuid4().hex}"
-        labelled = rows.withColumn(_MONTH, self._month)
-        if self._is_partitioned:
-            # Otherwise every task would write a small file for every month.
-            labelled = labelled.hint("rebalance", _MONTH)
-        labelled.write.partitionBy(_MONTH).parquet(f"{self._path}/{update}")
+        self._write(rows.withColumn(_MONTH, self._month), f"{self._path}/{update}", in_place)
 
         former, months = self._listing(version), {}
         for month, folders in former["months"].items():
@@ -163,6 +184,16 @@ class StoredTable:
         self._versions.add_text(_version_file(version + 1), json.dumps(listing))
         return written
 
+    def _write(self, labelled: DataFrame, path: str, in_place: bool) -> None:
+        if in_place:
+            with open_files_per_task(labelled.sparkSession, _MOST_OPEN_MONTHS):
+                labelled.write.options(**_SMALL_BUFFERS).partitionBy(_MONTH).parquet(path)
+            return
+        if self._is_partitioned:
+            # Otherwise every task would write a small file for every month.
+            labelled = labelled.hint("rebalance", _MONTH)
+        labelled.write.partitionBy(_MONTH).parquet(path)
+
     def _read_folders(self, folders: Collection[str], schema: StructType) -> DataFrame:
         paths = [f"{self._path}/{folder}" for folder in folders]
         return self._spark.read.schema(schema).parquet(*paths)

@@ -6,6 +6,7 @@ and repeating a batch after a restart changes nothing.
 """
 
 from abc import ABC, abstractmethod
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -58,13 +59,19 @@ class LiveTable(ABC):
     def read(self) -> DataFrame:
         """The current result."""
 
-    def _table(self, name: str, dated_by: str | None = None) -> StoredTable:
+    def _table(
+        self, name: str, dated_by: str | None = None, append_in_place: bool = False
+    ) -> StoredTable:
         month = by_month(dated_by) if dated_by else None
-        return StoredTable(self._spark, f"{self._path}/{name}", month)
+        return StoredTable(self._spark, f"{self._path}/{name}", month, append_in_place)
 
 
 class LiveVisitReports(LiveTable):
-    """Each export's visit report, rebuilt whenever more of that export's lines arrive."""
+    """Each export's visit report, rebuilt whenever more of that export's lines arrive.
+
+    Lines and reports are filed under the month of their arrival. A batch seldom spans many of
+    those, so neither is shuffled to be stored.
+    """
 
     def __init__(
         self,
@@ -75,11 +82,10 @@ class LiveVisitReports(LiveTable):
         policy: PayPolicy = DEFAULT_POLICY,
     ):
         super().__init__(spark, path)
-        self._lines = MergedTable(
-            self._table("lines", "received_at"), lambda lines: lines.distinct()
-        )
+        by_arrival = partial(self._table, dated_by="received_at", append_in_place=True)
+        self._lines = MergedTable(by_arrival("lines"), lambda lines: lines.distinct())
         self._months = MergedTable(self._table("months"), lambda entries: entries.distinct())
-        self._reports = KeyedTable(self._table("reports", "received_at"), ["row_id"])
+        self._reports = KeyedTable(by_arrival("reports"), ["row_id"])
         self._terms = (roster, rate_changes, policy)
 
     def apply(self, batch: DataFrame) -> None:
