@@ -2,11 +2,13 @@
 
 from unittest.mock import patch
 
+import pytest
 from pyspark.sql import functions as F
 
 from fieldcost.operators.layout import ReportColumn
 from fieldcost.plans.inbox import report_layout
 from fieldcost.scale.skew import SMALL_BYTES, TASK_ROWS
+from fieldcost.scale.staging import stage
 from fieldcost.sources import csv_reports
 from tests.builders import report_parts, write_tables
 
@@ -39,6 +41,32 @@ def test_many_reports_are_written_by_many_tasks(spark, tmp_path):
         assert report_parts(tmp_path / str(n)) == [["Pay", str(2 * n), str(2 * n + 1)]]
 
 
+def test_report_is_read_only_once(spark, tmp_path):
+    session, _ = session_and_reports(spark)
+    rows_read = session.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    lines = session.range(6).selectExpr("'a' AS batch_id", "id + 1 AS line_no", "id AS pay")
+    report = lines.mapInArrow(counted, lines.schema)
+    csv_reports.write_reports(report, lines, [ReportColumn("pay", "Pay")], str(tmp_path))
+    assert report_parts(tmp_path / "a") == [["Pay", *"012345"]]
+    assert rows_read.value == 6
+
+
+@pytest.mark.parametrize("names", [[], ["a", "a", None]])
+def test_exports_without_report_rows_get_only_their_header(spark, tmp_path, names):
+    session, _ = session_and_reports(spark)
+    exports = stage(session.createDataFrame([[name] for name in names], "batch_id string"))
+    report = exports.limit(0).selectExpr("batch_id", "1 AS line_no", "0 AS pay")
+    csv_reports.write_reports(report, exports, [ReportColumn("pay", "Pay")], str(tmp_path))
+    written = {folder.name: report_parts(folder) for folder in tmp_path.iterdir()}
+    assert written == {name: [["Pay"]] for name in names if name}
+
+
 def test_reports_of_many_files_are_laid_out_by_many_tasks(spark, tmp_path):
     session, reports = session_and_reports(spark)
     files = [
