@@ -24,7 +24,7 @@ from fieldcost.scale.staging import stage
 from fieldcost.settings import DEFAULT_POLICY, PayPolicy
 from fieldcost.sources.stored import KeyedTable, MergedTable, StoredTable, by_hash, by_month
 from fieldcost.stores.history import PartHistory, VisitHistory
-from fieldcost.streaming.batches import for_each_batch
+from fieldcost.streaming.batches import for_each_batch, planned_adaptively
 
 TIMESHEET_COLUMNS = """
     engineer business_date visits shift_start last_off_site shift_end
@@ -235,7 +235,8 @@ class LiveJobBoard(LiveTable):
         )
 
     def apply(self, batch: DataFrame) -> None:
-        self._board.upsert(batch)
+        with planned_adaptively(batch):
+            self._board.upsert(batch)
 
     def read(self) -> DataFrame:
         return self._board.read()
